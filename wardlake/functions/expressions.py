@@ -1,0 +1,38 @@
+"""Small helpers for writing column expressions as SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns from SQL text: to ``agg`` what ``selectExpr`` is to ``select``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def literal(value: str | float | date | datetime) -> str:
+    """A Python value as a SQL literal. Times carry no zone, so the session's zone never shifts them."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def nulls_last(columns: Iterable[str]) -> str:
+    """A struct that compares like ``ORDER BY columns NULLS LAST``, for ``min``, ``min_by`` and ``<``."""
+    fields = (f"{column} IS NULL AS null_{i}, {column} AS value_{i}" for i, column in enumerate(columns))
+    return f"struct({', '.join(fields)})"
+
+
+def labels_where(**conditions: str) -> str:
+    """The array of those labels whose condition is true, in the order given."""
+    cases = ", ".join(f"IF({condition}, '{label}', NULL)" for label, condition in conditions.items())
+    return f"array_compact(array({cases}))"

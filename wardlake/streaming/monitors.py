@@ -1,0 +1,154 @@
+"""Streams that watch the readings: hourly figures, monitoring sessions and alerts."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from wardlake.entities import ENCOUNTERS, OBSERVATIONS
+from wardlake.functions.expressions import exprs
+from wardlake.functions.times import day_of, hour_of, plus_hours
+from wardlake.operators.joins import salted_join
+from wardlake.plans.silver import identified
+from wardlake.session import run_together
+from wardlake.sources.lake import Lake
+from wardlake.sources.scratch import snapshot
+from wardlake.sources.table import Table
+from wardlake.streaming.running import drain, each_batch
+
+_READING = {"observation_id": "string", "encounter_id": "string", "patient_id": "string", "effective_time": "timestamp_ntz"}
+_ADMISSION = {"encounter_id": "string", "patient_id": "string", "provider_id": "string", "admit_time": "timestamp_ntz"}
+
+
+def hourly_vitals(lake: Lake) -> Table:
+    """Counts and value ranges per hour, vital sign and unit."""
+    keys = {"hour_start": "timestamp_ntz", "observation_code": "string", "unit": "string"}
+    counts = {"readings": "bigint", "abnormal_readings": "bigint"}
+    values = {"min_value": "double", "avg_value": "double", "max_value": "double"}
+    return lake.table("gold/hourly_vitals", {**keys, **counts, **values}, list(keys))
+
+
+def aggregate_hourly_vitals(lake: Lake, raw: DataFrame, max_delay_hours: int = 168) -> None:
+    """Keep ``hourly_vitals`` current, and send late and future-dated rows to ``quarantine/untimely_observations``.
+
+    Lateness is judged per row against its own landing time. A watermark would judge it against the other rows,
+    and one future-dated reading would make all the rest late. The state is one row per hour and vital sign.
+    """
+    readings = identified(raw, OBSERVATIONS).where("effective_time IS NOT NULL")
+    timely = f"landed_at BETWEEN effective_time AND {plus_hours('effective_time', max_delay_hours)}"
+    hours = (
+        readings.where(timely)
+        .groupBy(*exprs(f"{hour_of('effective_time')} AS hour_start", "observation_code", "unit"))
+        .agg(
+            *exprs(
+                "count(*) AS readings",
+                "count_if(abnormal_flag) AS abnormal_readings",
+                *(f"{kind}(observation_value) AS {kind}_value" for kind in ("min", "avg", "max")),
+            )
+        )
+    )
+    untimely = readings.where(f"NOT ({timely})").writeStream.format("parquet")
+    drain(
+        lake,
+        hourly_vitals=each_batch(hours, hourly_vitals(lake).create().upsert).outputMode("update"),
+        untimely_observations=untimely.option("path", lake.path("quarantine/untimely_observations")),
+    )
+
+
+def monitoring_sessions(lake: Lake) -> Table:
+    """Each patient's stretches of readings without a long silence."""
+    times = {"session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
+    schema = {"patient_id": "string", **times, "readings": "bigint", "abnormal_readings": "bigint"}
+    return lake.table("gold/monitoring_sessions", schema, ["patient_id"])
+
+
+def track_sessions(lake: Lake, raw: DataFrame, max_gap_minutes: int = 30) -> None:
+    """Keep ``monitoring_sessions`` current. A late reading may extend a stored session or unite two."""
+    seen = lake.table("silver/session_readings", OBSERVATIONS.schema, filed_by="effective_time").create()
+    sessions = monitoring_sessions(lake).create()
+
+    def apply(rows: DataFrame) -> None:
+        seen.append_unseen(rows)
+        fresh, note = seen.changes_since(sessions.head().note.get("readings")), {"readings": seen.head().cursor}
+        if fresh is None:
+            sessions.replace(_join_pieces(_pieces(seen.read(), max_gap_minutes), max_gap_minutes), note)
+            return
+        pieces = snapshot(_pieces(fresh, max_gap_minutes)).rows
+        stored = sessions.read().join(pieces.select("patient_id").distinct(), "patient_id", "left_semi")
+        sessions.upsert(_join_pieces(pieces.unionByName(stored), max_gap_minutes), note=note)
+
+    readings = identified(raw.select(*OBSERVATIONS.columns), OBSERVATIONS).where("effective_time IS NOT NULL")
+    drain(lake, monitoring_sessions=each_batch(readings, apply))
+
+
+def _pieces(readings: DataFrame, minutes: int) -> DataFrame:
+    """Readings in one slot of the gap's length always share a session, so the busiest patient has one row per slot."""
+    slot = f"(hour(effective_time) * 60 + minute(effective_time)) DIV {minutes} AS slot"
+    return (
+        readings.groupBy(*exprs("patient_id", f"{day_of('effective_time')} AS day", slot))
+        .agg(
+            *exprs(
+                "min(effective_time) AS session_start",
+                "max(effective_time) AS session_end",
+                "count(*) AS readings",
+                "count_if(abnormal_flag) AS abnormal_readings",
+            )
+        )
+        .drop("day", "slot")
+    )
+
+
+def _join_pieces(pieces: DataFrame, minutes: int) -> DataFrame:
+    in_time = "PARTITION BY patient_id ORDER BY session_start"
+    heard_until = f"max(session_end) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        pieces.selectExpr("*", f"session_start > {heard_until} + INTERVAL {minutes} MINUTES AS after_silence")
+        .selectExpr("*", f"count_if(after_silence) OVER ({in_time}) AS session")
+        .groupBy("patient_id", "session")
+        .agg(
+            *exprs(
+                "min(session_start) AS session_start",
+                "max(session_end) AS session_end",
+                "sum(readings) AS readings",
+                "sum(abnormal_readings) AS abnormal_readings",
+            )
+        )
+    )
+
+
+def alerts(lake: Lake) -> Table:
+    """One row per abnormal reading in the first day of a stay and provider to be told."""
+    ids = dict.fromkeys(("observation_id", "encounter_id", "patient_id", "provider_id"), "string")
+    return lake.table("gold/abnormal_alerts", {**ids, "effective_time": "timestamp_ntz"})
+
+
+def raise_alerts(lake: Lake, raw_encounters: DataFrame, raw_observations: DataFrame) -> None:
+    """Append each alert once, whichever of the reading and the admission arrives first and by whatever margin."""
+    seen_readings = lake.table("silver/alert_readings", _READING).create()
+    seen_admissions = lake.table("silver/alert_admissions", _ADMISSION).create()
+    raised = alerts(lake).create()
+
+    def apply(rows: DataFrame) -> None:
+        batch = snapshot(rows).rows
+        readings = batch.where("effective_time IS NOT NULL").select(*_READING)
+        admissions = batch.where("admit_time IS NOT NULL").select(*_ADMISSION)
+        matches = _match(readings, admissions.union(seen_admissions.read())).union(_match(seen_readings.read(), admissions))
+        additions = ((raised, matches), (seen_readings, readings), (seen_admissions, admissions))
+        run_together(lake.spark, [partial(table.append_unseen, new) for table, new in additions])
+
+    abnormal = identified(raw_observations, OBSERVATIONS).where("abnormal_flag").select(*_READING).dropna()
+    attended = identified(raw_encounters, ENCOUNTERS).select(*_ADMISSION).dropna()
+    drain(lake, abnormal_alerts=each_batch(abnormal.unionByName(attended, allowMissingColumns=True), apply))
+
+
+def _match(readings: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The first 24 hours of one day's admission times form one period, so a reading meets two rows per provider."""
+    periods = (
+        admissions.groupBy(*exprs("encounter_id", "patient_id", "provider_id", f"{day_of('admit_time')} AS admit_day"))
+        .agg(*exprs("min(admit_time) AS opens", f"{plus_hours('max(admit_time)', 24)} AS closes"))
+        .selectExpr("*", "explode(array(admit_day, admit_day + 1)) AS day")
+    )
+    dated = readings.selectExpr("*", f"{day_of('effective_time')} AS day")
+    pairs = salted_join(dated, periods, ["encounter_id", "patient_id", "day"], ["observation_id", "effective_time"])
+    return pairs.where("effective_time BETWEEN opens AND closes")
