@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.functions.parsing import read_date
 
 RESOURCE_SCHEMA = (
-    "resourceType: string, id: string, name: array<struct<given: array<string>, family: string>>, "
-    "gender: string, birthDate: string, address: array<struct<city: string>>"
+    "resourceType string, id string, name array<struct<given: array<string>, family: string>>, "
+    "gender string, birthDate string, address array<struct<city: string>>"
 )
 
 DEMOGRAPHICS = ("given_name", "family_name", "gender", "birth_date", "city")
