@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlake.definitions import definition
 from wardlake.sources.datasets import SCHEMAS
 
+_TOLERANCE = 1e-9
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each dataset that the folder holds."""
@@ -29,12 +33,17 @@ def defined_rows(data_dir: str | Path, name: str) -> pa.Table:
     return connect(data_dir).sql(definition(name)).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as plain tuples. Going through Arrow keeps the machine's time zone out of it."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def records_of(result: DataFrame) -> list[SimpleNamespace]:
+    """Rows whose columns are attributes."""
+    return [SimpleNamespace(**row) for row in result.toArrow().to_pylist()]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both sides hold the same rows equally often, in any order."""
     actual, expected = (
@@ -52,7 +61,23 @@ def assert_as_defined(result: DataFrame, data_dir: str | Path, name: str) -> Non
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    if not _plainly_equal(actual, expected):
+        assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def _plainly_equal(one: pa.Table, other: pa.Table) -> bool:
+    """A quick test for large flat tables. Whatever it cannot confirm is compared row by row."""
+    if one.num_rows != other.num_rows or any(pa.types.is_nested(field.type) for field in one.schema):
+        return False
+    order = [(field.name, "ascending") for field in sorted(one.schema, key=lambda f: pa.types.is_floating(f.type))]
+    return all(map(_same_column, one.sort_by(order).columns, other.sort_by(order).columns))
+
+
+def _same_column(one: pa.ChunkedArray, other: pa.ChunkedArray) -> bool:
+    if not pa.types.is_floating(one.type):
+        return one.equals(other)
+    values = (column.fill_null(0).to_numpy() for column in (one, other))
+    return one.is_null().equals(other.is_null()) and np.allclose(*values, rtol=_TOLERANCE / 2, atol=_TOLERANCE / 2)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -62,5 +87,5 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same_value(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(one, other, rel_tol=_TOLERANCE, abs_tol=_TOLERANCE)
     return one == other

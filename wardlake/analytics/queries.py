@@ -1,4 +1,4 @@
-"""The clinical and operational reports over a folder of input datasets, whose raw rows are cleaned on the fly."""
+"""The clinical and operational reports over a data folder."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.analytics import estimates, flow, networks, stays, utilization, vitals
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS
-from wardlake.plans.silver import silver_rows, silver_tables
-from wardlake.sources.datasets import read_raw
+from wardlake.plans.inputs import raw_rows, silver_rows, silver_tables
 from wardlake.sources.lake import Lake
 
 
@@ -165,4 +164,4 @@ def approx_patients_served(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the patient ids that take an outsized share of the raw observation feed."""
-    return estimates.heavy_hitter_patients(read_raw(spark, data_dir, OBSERVATIONS))
+    return estimates.heavy_hitter_patients(raw_rows(spark, data_dir, OBSERVATIONS, to_parse=False))

@@ -42,6 +42,16 @@ def month_of(time: str) -> str:
     return f"trunc({day_of(time)}, 'MONTH')"
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The time in UTC that lies so many microseconds after the start of 1970."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL 1 MICROSECOND)"
+
+
+def in_utc(instant: str) -> str:
+    """What a clock in UTC shows at an instant, such as the present or a file's modification time."""
+    return from_epoch_micros(f"unix_micros({instant})")
+
+
 def age_in_years(birth_date: str, time: str) -> str:
     """Completed years at ``time``, null before birth. A 29 February birthday otherwise falls on 1 March."""
     day = day_of(time)
@@ -49,4 +59,5 @@ def age_in_years(birth_date: str, time: str) -> str:
     return f"IF({birth_date} <= {day}, year({day}) - year({birth_date}) - int({birthday_ahead}), NULL)"
 
 
+UTC_NOW = in_utc("current_timestamp()")
 STAY_HOURS = hours_between("admit_time", "discharge_time")

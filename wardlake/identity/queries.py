@@ -1,4 +1,4 @@
-"""The identity jobs over a folder of input datasets."""
+"""The identity jobs over a data folder."""
 
 from __future__ import annotations
 
@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.entities import ENCOUNTERS, PATIENTS
 from wardlake.identity import duplicates, history
 from wardlake.identity.linkage import probabilistic_linkage
-from wardlake.plans.silver import silver_rows
-from wardlake.sources.datasets import read_raw
+from wardlake.plans.inputs import raw_rows, silver_rows
 from wardlake.sources.lake import Lake
 
 
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each patient's demographics with the period in which it was current."""
     table = history.history_table(Lake.scratch(spark))
-    table.replace(history.patient_history(read_raw(spark, data_dir, PATIENTS)))
+    table.replace(history.patient_history(raw_rows(spark, data_dir, PATIENTS)))
     return table.read()
 
 
 def encounters_with_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each encounter the patient's demographics as they stood at admission."""
-    versions = history.patient_history(read_raw(spark, data_dir, PATIENTS))
+    versions = history.patient_history(raw_rows(spark, data_dir, PATIENTS))
     return history.encounters_with_patient_as_of(silver_rows(spark, data_dir, ENCOUNTERS), versions)
 
 

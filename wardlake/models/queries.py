@@ -1,4 +1,4 @@
-"""The models, fitted and evaluated on a folder of input datasets."""
+"""The models, fitted and evaluated on a data folder."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.analytics.vitals import encounter_vitals
 from wardlake.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS
 from wardlake.models import forecast, length_of_stay, outliers, readmission, segments
+from wardlake.plans.inputs import silver_rows, silver_tables
 from wardlake.plans.marts import patient_summary
-from wardlake.plans.silver import silver_rows, silver_tables
 from wardlake.sources.scratch import scratch_path
 
 

@@ -1,4 +1,4 @@
-"""The monitoring reports over a folder of input datasets."""
+"""The monitoring reports over a data folder."""
 
 from __future__ import annotations
 
@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import OBSERVATIONS
 from wardlake.monitoring import feeds, jobs
-from wardlake.plans.silver import silver_rows
-from wardlake.sources.datasets import read_all_raw, read_dataset, read_raw
+from wardlake.plans.inputs import dataset, raw_rows, raw_tables, silver_rows
 
 
 def reconcile_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's logged row count with the rows that bronze holds."""
-    log = read_dataset(spark, data_dir, "ingestion_log")
-    return feeds.reconcile_ingestion_log(log, read_all_raw(spark, data_dir).values())
+    log = dataset(spark, data_dir, "ingestion_log")
+    return feeds.reconcile_ingestion_log(log, raw_tables(spark, data_dir, to_parse=False).values())
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a feed brought no new file, and the feeds that are still silent."""
-    return feeds.delivery_gaps(read_dataset(spark, data_dir, "ingestion_log"))
+    return feeds.delivery_gaps(dataset(spark, data_dir, "ingestion_log"))
 
 
 def delivery_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each feed's daily volume against its own recent deliveries."""
-    return feeds.delivery_volume_anomalies(read_dataset(spark, data_dir, "ingestion_log"))
+    return feeds.delivery_volume_anomalies(dataset(spark, data_dir, "ingestion_log"))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long observations take to reach bronze."""
-    return feeds.arrival_lateness(read_raw(spark, data_dir, OBSERVATIONS))
+    return feeds.arrival_lateness(raw_rows(spark, data_dir, OBSERVATIONS))
 
 
 def vital_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +37,9 @@ def vital_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the run log per job."""
-    return jobs.job_run_health(read_dataset(spark, data_dir, "job_runs"))
+    return jobs.job_run_health(dataset(spark, data_dir, "job_runs"))
 
 
 def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each job's streaks of failed runs and the time it took to recover."""
-    return jobs.job_outages(read_dataset(spark, data_dir, "job_runs"))
+    return jobs.job_outages(dataset(spark, data_dir, "job_runs"))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from wardlake.entities import Entity
 from wardlake.functions import csv_text
+from wardlake.functions.times import UTC_NOW, day_of
 from wardlake.operators.ranking import first_per_key
 from wardlake.plans.ingest import NEWEST_FIRST, TOP_LEVEL
-from wardlake.session import run_together
+from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import checkpoint
 from wardlake.sources.table import Note
@@ -50,12 +51,12 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
 def store_records(lake: Lake, entity: Entity, files: DataFrame, note: Note | None = None) -> None:
     """Put well-formed records into bronze and the others into quarantine, in place of those of the same files."""
     names = files.where(is_delivery_of(entity)).selectExpr("file_path AS file_name")
-    records = checkpoint(read_records(files, entity).selectExpr("*", "current_date() AS ingest_date")).rows
+    records = checkpoint(read_records(files, entity).selectExpr("*", f"{day_of(UTC_NOW)} AS ingest_date")).rows
     lake.malformed_records(entity).create().upsert(records.where("NOT well_formed"), dropping=names)
     lake.bronze_records(entity).create().upsert(records.where("well_formed"), dropping=names, note=note)
 
 
-def unpack_bronze_files(lake: Lake, entities: tuple[Entity, ...]) -> None:
+def unpack_bronze_files(lake: Lake, entities: Sequence[Entity]) -> None:
     """Store the records of the files that bronze has gained since this job last finished."""
     files = lake.bronze_files()
     cursor = files.head().cursor
@@ -64,7 +65,7 @@ def unpack_bronze_files(lake: Lake, entities: tuple[Entity, ...]) -> None:
         gained = files.changes_since(lake.bronze_records(entity).create().head().note.get("files"))
         store_records(lake, entity, files.read() if gained is None else gained.drop("previous"), {"files": cursor})
 
-    run_together(lake.spark, [partial(unpack, entity) for entity in entities])
+    for_each(lake.spark, entities, unpack)
 
 
 def stored_records(lake: Lake, entity: Entity) -> DataFrame:

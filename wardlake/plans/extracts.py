@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.entities import Entity
+from wardlake.entities import ENTITIES, Entity
 from wardlake.functions.parsing import write_as
-from wardlake.session import run_together
+from wardlake.session import for_each
 from wardlake.sources.csv_files import read_csv, write_csv
 
 
@@ -18,10 +17,9 @@ def as_text(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.selectExpr(*(f"{write_as(name, data_type)} AS {name}" for name, data_type in entity.schema.items()))
 
 
-def export_extracts(spark: SparkSession, silver: Mapping[Entity, DataFrame], folder: str) -> None:
-    """Replace ``<folder>/<entity>`` with CSV files of each entity's rows."""
-    writes = [partial(write_csv, as_text(rows, entity), f"{folder}/{entity.name}") for entity, rows in silver.items()]
-    run_together(spark, writes)
+def export_extracts(spark: SparkSession, silver: Callable[[Entity], DataFrame], folder: str) -> None:
+    """Replace ``<folder>/<entity>`` with CSV files of the rows that ``silver`` gives for each entity."""
+    for_each(spark, ENTITIES, lambda entity: write_csv(as_text(silver(entity), entity), f"{folder}/{entity.name}"))
 
 
 def read_extract(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:

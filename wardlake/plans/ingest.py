@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import csv_text
 from wardlake.functions.expressions import literal
+from wardlake.functions.times import UTC_NOW, day_of
 from wardlake.operators.ranking import first_per_key
 from wardlake.session import run_together
 from wardlake.sources.lake import Lake
+from wardlake.sources.landing import list_landing_folder, with_file_text
+from wardlake.sources.scratch import snapshot
 
 DEFAULT_SOURCE = "synthetic_generator"
 
@@ -20,7 +23,12 @@ OBJECT_PATH = "concat('bronze/', file_path) AS object_path"
 NEWEST_FIRST = ("landed_at DESC", "file_id DESC")
 
 _FILE_FORMAT = r"regexp_extract(file_path, r'(?s)^.+\.([^.]*)\z', 1)"
-_UTC_NOW = "(TIMESTAMP_NTZ '1970-01-01' + unix_micros(current_timestamp()) * INTERVAL 1 MICROSECOND)"
+
+
+def ingest_folder(lake: Lake, folder: str, source_name: str = DEFAULT_SOURCE) -> None:
+    """Ingest a landing folder. Only files that are not registered yet are opened, and each of them once."""
+    new = _unregistered(lake.create(), list_landing_folder(lake.spark, folder))
+    ingest(lake, snapshot(with_file_text(new, folder)).rows, source_name)
 
 
 def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> None:
@@ -31,14 +39,14 @@ def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> N
     """
     registry, log = lake.create().file_registry(), lake.ingestion_log()
     head = registry.head()
-    new = files.where(TOP_LEVEL).join(registry.read().selectExpr("id AS file_id"), "file_id", "left_anti")
+    new = _unregistered(lake, files.where(TOP_LEVEL))
     identity = ("file_id AS id", f"{literal(source_name)} AS source_name")
     registered = new.selectExpr(
         *identity,
         OBJECT_PATH,
         f"{_FILE_FORMAT} AS file_format",
-        f"CAST({_UTC_NOW} AS DATE) AS ingest_date",
-        f"{_UTC_NOW} AS created_at",
+        f"{day_of(UTC_NOW)} AS ingest_date",
+        f"{UTC_NOW} AS created_at",
     )
     logged = new.selectExpr(
         *identity,
@@ -53,6 +61,10 @@ def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> N
     registry.commit_appended(head, folder)
 
 
+def _unregistered(lake: Lake, files: DataFrame) -> DataFrame:
+    return files.join(lake.file_registry().read().selectExpr("id AS file_id"), "file_id", "left_anti")
+
+
 def _store_newest(lake: Lake, files: DataFrame) -> None:
     """Upsert the files that are newer than any of their name. They are chosen by id, so no text is sorted."""
     bronze, stamp = lake.bronze_files(), ("file_path", "file_id", "landed_at")
@@ -72,7 +84,8 @@ def ingested_files(lake: Lake) -> DataFrame:
 def bronze_objects(lake: Lake) -> DataFrame:
     """Every object in bronze with the number of deliveries under its name, and the facts of the one held."""
     deliveries = lake.file_registry().read().groupBy("object_path").agg(F.expr("count(*) AS deliveries"))
-    held = lake.bronze_files().read().selectExpr("file_id", "landed_at", "bigint(octet_length(file_text)) AS size_bytes")
+    size = "bigint(octet_length(file_text)) AS size_bytes"
+    held = lake.bronze_files().read().selectExpr("file_id", "landed_at", size)
     return (
         held.join(_audit_trail(lake), "file_id")
         .join(deliveries, "object_path")

@@ -1,4 +1,4 @@
-"""The batch jobs, each run from a folder of input datasets against a scratch lake or warehouse.
+"""The batch jobs, each run from a data folder against a scratch lake or warehouse.
 
 Every function returns what its job stored. To keep the tables, call the jobs with a ``Lake`` of your own.
 """
@@ -6,21 +6,21 @@ Every function returns what its job stored. To keep the tables, call the jobs wi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, Entity
+from wardlake.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, Entity
 from wardlake.functions.expressions import literal
 from wardlake.plans import backfill, deliveries, extracts, ingest, merges, resources, warehousing
+from wardlake.plans.drill import run_restart_drill
 from wardlake.plans.full_run import run_bronze_to_gold
 from wardlake.plans.gold import PATIENT_360, PATIENT_SUMMARY, PROVIDER_UTILIZATION, GoldTable
+from wardlake.plans.inputs import dataset, raw_rows, silver_rows
 from wardlake.plans.run_log import read_run_log
-from wardlake.plans.silver import rebuild_silver, silver_rows, write_bronze_extract
-from wardlake.session import run_together
-from wardlake.sources.datasets import read_dataset, read_raw
+from wardlake.plans.silver import rebuild_silver
+from wardlake.plans.workspaces import bronze_lake, loaded_warehouse, silver_lake
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import scratch_path
 from wardlake.sources.warehouse import CatalogWarehouse
@@ -28,38 +28,17 @@ from wardlake.sources.warehouse import CatalogWarehouse
 REFRESH_CUTOFF = datetime(2026, 6, 24)
 
 
-def bronze_lake(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Lake:
-    """A scratch lake whose bronze area holds the raw datasets as CSV."""
-    lake = Lake.scratch(spark)
-    run_together(spark, [partial(write_bronze_extract, lake, each, read_raw(spark, data_dir, each)) for each in entities])
-    return lake
-
-
-def silver_lake(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Lake:
-    """A scratch lake whose silver area holds the cleaned raw datasets."""
-    lake = Lake.scratch(spark)
-    run_together(spark, [partial(lake.silver(each).replace, silver_rows(spark, data_dir, each)) for each in entities])
-    return lake
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> CatalogWarehouse:
-    """A scratch warehouse whose silver tables hold the cleaned raw datasets."""
-    warehouse = CatalogWarehouse.scratch(spark)
-    warehousing.load_rows(spark, warehouse, {entity: silver_rows(spark, data_dir, entity) for entity in entities})
-    return warehouse
-
-
 def ingest_landing_files(spark: SparkSession, data_dir: str, source_name: str = ingest.DEFAULT_SOURCE) -> DataFrame:
     """Copy the landed files to bronze, register each one and log its row count."""
     lake = Lake.scratch(spark)
-    ingest.ingest(lake, read_dataset(spark, data_dir, "landing_files"), source_name)
+    ingest.ingest(lake, dataset(spark, data_dir, "landing_files"), source_name)
     return ingest.ingested_files(lake)
 
 
 def read_landed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read landed observation files into bronze by their own headers, and set malformed records aside."""
     lake = Lake.scratch(spark)
-    deliveries.store_records(lake, OBSERVATIONS, read_dataset(spark, data_dir, "landing_files"))
+    deliveries.store_records(lake, OBSERVATIONS, dataset(spark, data_dir, "landing_files"))
     return deliveries.stored_records(lake, OBSERVATIONS)
 
 
@@ -128,25 +107,10 @@ def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return PATIENT_360.table(lake).read()
 
 
-class StagedOutage(ConnectionError):
-    """The failure that a restart drill stages."""
-
-
-class _WarehouseWithOutage(CatalogWarehouse):
-    """Takes the patients and then goes away, which leaves a load half done."""
-
-    def load(self, name: str, rows: DataFrame) -> int:
-        if name != PATIENTS.warehouse_table:
-            raise StagedOutage("the warehouse went away during a restart drill")
-        return super().load(name, rows)
-
-
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a run in the middle of its warehouse load, resume it, and return the run log."""
-    lake, warehouse = bronze_lake(spark, data_dir), CatalogWarehouse.scratch(spark)
-    with suppress(StagedOutage):
-        run_bronze_to_gold(lake, _WarehouseWithOutage(spark, warehouse.database, warehouse.location), "drill")
-    run_bronze_to_gold(lake, warehouse, "drill")
+    lake = bronze_lake(spark, data_dir)
+    run_restart_drill(lake, CatalogWarehouse.scratch(spark), "drill")
     return read_run_log(lake, "drill").select("attempt", "job_name", "status", "records_processed", "error_message")
 
 
@@ -161,20 +125,20 @@ def export_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three silver tables as CSV extracts, and read the encounters back."""
     folder = scratch_path(spark, "extracts")
-    extracts.export_extracts(spark, {entity: silver_rows(spark, data_dir, entity) for entity in ENTITIES}, folder)
+    extracts.export_extracts(spark, partial(silver_rows, spark, data_dir), folder)
     return extracts.read_extract(spark, folder, ENCOUNTERS)
 
 
 def flatten_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the received Patient documents to patient rows."""
-    flat = resources.flatten_resources(read_dataset(spark, data_dir, "patient_documents"))
+    flat = resources.flatten_resources(dataset(spark, data_dir, "patient_documents"))
     return flat.select("document_id", "patient_id", *resources.DEMOGRAPHICS)
 
 
 def upsert_file_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the file registry to one row per object and merge the landed files into it."""
     lake = Lake.scratch(spark)
-    registrations, files = (read_dataset(spark, data_dir, name) for name in ("raw_file_registry", "landing_files"))
+    registrations, files = (dataset(spark, data_dir, name) for name in ("raw_file_registry", "landing_files"))
     merges.upsert_object_registry(lake, registrations, files)
     return merges.object_registry(lake).read()
 
@@ -183,7 +147,7 @@ def upsert_landed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed encounter files into silver, and mark what that changed."""
     lake = silver_lake(spark, data_dir, [ENCOUNTERS])
     before = lake.silver(ENCOUNTERS).head().cursor
-    merges.upsert_deliveries(lake, ENCOUNTERS, read_dataset(spark, data_dir, "landing_files"))
+    merges.upsert_deliveries(lake, ENCOUNTERS, dataset(spark, data_dir, "landing_files"))
     return merges.with_change_labels(lake.silver(ENCOUNTERS), before)
 
 
@@ -191,7 +155,7 @@ def merge_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the received Patient documents into silver, and mark what that changed."""
     lake = silver_lake(spark, data_dir, [PATIENTS])
     before = lake.silver(PATIENTS).head().cursor
-    merges.merge_resources(lake, read_dataset(spark, data_dir, "patient_documents"))
+    merges.merge_resources(lake, dataset(spark, data_dir, "patient_documents"))
     return merges.with_change_labels(lake.silver(PATIENTS), before)
 
 
@@ -208,7 +172,7 @@ def refresh_provider_utilization(spark: SparkSession, data_dir: str, cutoff: dat
 
 
 def _refreshed(spark: SparkSession, data_dir: str, mart: GoldTable, cutoff: datetime, old: Sequence[str]) -> DataFrame:
-    lake, raw = Lake.scratch(spark), {entity: read_raw(spark, data_dir, entity) for entity in mart.inputs}
+    lake, raw = Lake.scratch(spark), {entity: raw_rows(spark, data_dir, entity) for entity in mart.inputs}
     mart.apply_landed(lake, raw, before=cutoff)
     old_counts = mart.table(lake).read().selectExpr(mart.key, *old)
     mart.apply_landed(lake, raw)
@@ -217,6 +181,6 @@ def _refreshed(spark: SparkSession, data_dir: str, mart: GoldTable, cutoff: date
 
 def backfill_late_observations(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
     """Store the observations by day as of the cutoff, fold in what landed later, and report the rewritten days."""
-    lake, raw = Lake.scratch(spark), read_raw(spark, data_dir, OBSERVATIONS)
+    lake, raw = Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS)
     backfill.store_by_day(lake, raw.where(f"landed_at < {literal(cutoff)}"))
     return backfill.backfill(lake, raw.where(f"landed_at >= {literal(cutoff)}"))

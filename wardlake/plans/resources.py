@@ -26,9 +26,13 @@ def to_resources(patients: DataFrame) -> DataFrame:
     )
 
 
-def export_resources(patients: DataFrame, path: str) -> None:
-    """Replace a folder with one document per line; a file per patient would swamp any file system."""
-    to_resources(patients).write.mode("overwrite").json(path, ignoreNullFields=False)
+def export_resources(patients: DataFrame, path: str, limit: int | None = None) -> None:
+    """Replace a folder with one document per line; a file per patient would swamp any file system.
+
+    ``limit`` makes the export a sample: that many patients, those with the smallest ids.
+    """
+    chosen = patients if limit is None else patients.orderBy("patient_id").limit(limit)
+    to_resources(chosen).write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
 def read_exported_resources(spark: SparkSession, path: str) -> DataFrame:
@@ -45,11 +49,12 @@ def read_documents(documents: DataFrame) -> DataFrame:
     # Spark's JSON parsers stop after the first value. Text that is exactly one value is recognised by putting it
     # in a list with its own hash, which is the second element only if nothing came between.
     wrapped = "try_parse_json(concat('[', json_text, ',', xxhash64(json_text), ']'))"
+    one_value = "try_variant_get(parsed, '$[1]', 'bigint') <=> xxhash64(json_text)"
     return (
         documents.selectExpr("*", f"{wrapped} AS parsed")
         .selectExpr(
             "*",
-            r"json_text RLIKE r'^\s*\{' AND try_variant_get(parsed, '$[1]', 'bigint') <=> xxhash64(json_text) AS is_object",
+            rf"json_text RLIKE r'^\s*\{{' AND {one_value} AS is_object",
             f"try_variant_get(parsed, '$[0]', 'struct<{RESOURCE_SCHEMA}>') AS resource",
             "schema_of_variant(try_variant_get(parsed, '$[0].id')) AS id_type",
         )

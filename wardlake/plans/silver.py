@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wardlake.entities import Entity
 from wardlake.functions.expressions import nulls_last
 from wardlake.functions.parsing import read_as
+from wardlake.functions.times import in_utc
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.csv_files import read_csv, write_csv
-from wardlake.sources.datasets import read_raw
 from wardlake.sources.lake import Lake
 
 
@@ -41,31 +41,28 @@ def clean(raw: DataFrame, entity: Entity, within: Sequence[str] = ()) -> DataFra
     return first_per_key(rows, [entity.key, *within], precedence(entity))
 
 
-def silver_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """The silver rows of a data folder's raw dataset, cleaned on the fly."""
-    return clean(read_raw(spark, data_dir, entity), entity)
-
-
-def silver_tables(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    """``silver_rows`` of several entities."""
-    return [silver_rows(spark, data_dir, entity) for entity in entities]
-
-
 def write_bronze_extract(lake: Lake, entity: Entity, raw: DataFrame) -> None:
     """Replace ``bronze/<entity>`` with raw rows as CSV, the way a bulk extract or a restored archive enters a lake."""
     write_csv(raw.selectExpr(*entity.columns), lake.path(f"bronze/{entity.name}"))
 
 
 def read_bronze(lake: Lake, entity: Entity) -> DataFrame:
-    """All of an entity's bronze rows: the CSV extracts in ``bronze/<entity>`` and the records of ingested files."""
-    extracts, records, found = f"bronze/{entity.name}", lake.bronze_records(entity), []
-    if lake.folder(extracts).exists():
-        found.append(read_csv(lake.spark, lake.path(extracts), entity.text_schema))
+    """All of an entity's bronze rows as text, with their ``source_file`` and ``landed_at``.
+
+    They are the records of ingested files, and any CSV extract at ``bronze/<entity>`` or ``bronze/<entity>.csv``.
+    """
+    origin = ("_metadata.file_name AS source_file", f"{in_utc('_metadata.file_modification_time')} AS landed_at")
+    found = [
+        read_csv(lake.spark, lake.path(extract), entity.text_schema).selectExpr(*entity.columns, *origin)
+        for extract in (f"bronze/{entity.name}", f"bronze/{entity.name}.csv")
+        if lake.folder(extract).exists()
+    ]
+    records = lake.bronze_records(entity)
     if records.exists():
-        found.append(records.read().select(*entity.columns))
+        found.append(records.read().selectExpr(*entity.columns, "file_name AS source_file", "landed_at"))
     if not found:
         raise FileNotFoundError(f"the lake at {lake.root} has no bronze {entity.name}")
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.union, found)
 
 
 def rebuild_silver(lake: Lake, entity: Entity) -> int:

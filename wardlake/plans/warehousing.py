@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, Entity
 from wardlake.functions.times import midnight
 from wardlake.plans import marts
-from wardlake.session import run_together
+from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.warehouse import Warehouse
 
 
-def load_rows(spark: SparkSession, warehouse: Warehouse, silver: Mapping[Entity, DataFrame]) -> int:
-    """Replace the rows of the warehouse's silver tables and return how many were written in all."""
-    loads = [partial(warehouse.load, entity.warehouse_table, rows) for entity, rows in silver.items()]
-    return sum(run_together(spark, loads))
+def load_rows(
+    spark: SparkSession, warehouse: Warehouse, silver: Callable[[Entity], DataFrame], entities: Sequence[Entity]
+) -> int:
+    """Replace the rows of the entities' tables with those that ``silver`` gives, and return how many they are."""
+    return sum(for_each(spark, entities, lambda entity: warehouse.load(entity.warehouse_table, silver(entity))))
 
 
 def load_silver(lake: Lake, warehouse: Warehouse) -> int:
     """Load the three silver folders. The tables are kept, so grants and views on them survive."""
-    return load_rows(lake.spark, warehouse, {entity: lake.silver(entity).read() for entity in ENTITIES})
+    return load_rows(lake.spark, warehouse, lambda entity: lake.silver(entity).read(), ENTITIES)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -82,4 +83,4 @@ def build_provider_utilization(warehouse: Warehouse) -> int:
 def build_models(spark: SparkSession, warehouse: Warehouse) -> None:
     """Publish the staging views, then rebuild both marts."""
     publish_staging_views(warehouse)
-    run_together(spark, [partial(build, warehouse) for build in (build_patient_summary, build_provider_utilization)])
+    for_each(spark, (build_patient_summary, build_provider_utilization), lambda build: build(warehouse))

@@ -1,4 +1,4 @@
-"""The quality reports over a folder of input datasets."""
+"""The quality reports over a data folder."""
 
 from __future__ import annotations
 
@@ -8,13 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, Entity
-from wardlake.plans.queries import loaded_warehouse
-from wardlake.plans.silver import silver_rows, silver_tables
+from wardlake.plans.inputs import dataset, raw_rows, raw_tables, silver_rows, silver_tables
 from wardlake.plans.warehousing import build_models
+from wardlake.plans.workspaces import loaded_warehouse
 from wardlake.quality import integrity, profiling, rejects, suites
 from wardlake.quality.stored_rules import run_stored_rules
-from wardlake.session import run_together
-from wardlake.sources.datasets import read_all_raw, read_dataset, read_raw
+from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 
 
@@ -36,27 +35,27 @@ def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the suites stored in ``quality_rules`` on the bronze rows, before cleaning drops any."""
-    return run_stored_rules(read_dataset(spark, data_dir, "quality_rules"), read_all_raw(spark, data_dir))
+    return run_stored_rules(dataset(spark, data_dir, "quality_rules"), raw_tables(spark, data_dir))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three raw sources."""
-    return _per_entity(lambda entity: profiling.column_profile(read_raw(spark, data_dir, entity), entity))
+    return _per_entity(lambda entity: profiling.column_profile(raw_rows(spark, data_dir, entity), entity))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, to show where an inferred schema would vary."""
-    return _per_entity(lambda entity: profiling.infer_column_types(read_raw(spark, data_dir, entity), entity))
+    return _per_entity(lambda entity: profiling.infer_column_types(raw_rows(spark, data_dir, entity), entity))
 
 
 def repair_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the ids that break the house format to their proper form."""
-    return profiling.misformed_ids(read_all_raw(spark, data_dir))
+    return profiling.misformed_ids(raw_tables(spark, data_dir, to_parse=False))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the landed CSV files whose header departs from their entity's schema."""
-    return profiling.header_drift(read_dataset(spark, data_dir, "landing_files"))
+    return profiling.header_drift(dataset(spark, data_dir, "landing_files"))
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,20 +63,21 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
 
     def store(entity: Entity) -> None:
-        rejects.quarantine(lake, entity).replace(rejects.rejected_rows(read_raw(spark, data_dir, entity), entity))
+        raw = raw_rows(spark, data_dir, entity, to_parse=False)
+        rejects.quarantine(lake, entity).replace(rejects.rejected_rows(raw, entity))
 
-    run_together(spark, [partial(store, entity) for entity in ENTITIES])
+    for_each(spark, ENTITIES, store)
     return _per_entity(partial(rejects.quarantine_index, lake))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that were delivered with contradicting content."""
-    return _per_entity(lambda entity: rejects.conflicting_duplicates(read_raw(spark, data_dir, entity), entity))
+    return _per_entity(lambda entity: rejects.conflicting_duplicates(raw_rows(spark, data_dir, entity), entity))
 
 
 def gate_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each delivered observation file by itself and publish only those that pass."""
-    return rejects.gate_deliveries(Lake.scratch(spark), read_raw(spark, data_dir, OBSERVATIONS))
+    return rejects.gate_deliveries(Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS))
 
 
 def abnormal_flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +102,4 @@ def observation_encounter_mismatches(spark: SparkSession, data_dir: str) -> Data
 
 def validate_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every received JSON document against the shape of a Patient resource."""
-    return integrity.resource_problems(read_dataset(spark, data_dir, "patient_documents"))
+    return integrity.resource_problems(dataset(spark, data_dir, "patient_documents"))

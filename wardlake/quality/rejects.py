@@ -13,21 +13,18 @@ from wardlake.operators.joins import salted_join
 from wardlake.plans.silver import clean, parse
 from wardlake.session import run_together
 from wardlake.sources.lake import Lake
-from wardlake.sources.scratch import checkpoint
+from wardlake.sources.scratch import checkpoint, snapshot
 from wardlake.sources.table import Table
 
-# Names a row of a Parquet scan, and so tells apart copies that agree in every column.
-PARQUET_ROW_ID = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row)"
 
-
-def rejected_rows(raw: DataFrame, entity: Entity, row_id: str = PARQUET_ROW_ID) -> DataFrame:
+def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every raw row that is not the source of a silver row, unchanged, with the ``reason``.
 
     The reasons are 'null_id', 'null_patient', 'repeat' and 'conflict'. Of several rows equal to the silver row,
     the one that landed first is its source.
     """
     content = nulls_last(read_as(name, entity.schema[name]) for name in entity.attributes)
-    rows = raw.selectExpr("*", f"{read_text(entity.key)} AS record_id", f"{row_id} AS row_id")
+    rows = raw.selectExpr("*", f"{read_text(entity.key)} AS record_id")
     has_ids = f"{entity.key} != '' AND patient_id != ''"
     incomplete = rows.where(f"({has_ids}) IS NOT TRUE").selectExpr(
         *raw.columns, "IF(record_id IS NULL, 'null_id', 'null_patient') AS reason"
@@ -35,9 +32,13 @@ def rejected_rows(raw: DataFrame, entity: Entity, row_id: str = PARQUET_ROW_ID)
 
     # Most ids come once, so the whole rows are compared only for the few that a narrow count shows to be repeated.
     complete = rows.where(has_ids)
-    repeated = checkpoint(complete.groupBy("record_id").count().where("count > 1").drop("count"))
-    contested = salted_join(complete, repeated, ["record_id"], ["row_id"], "left_semi")
-    contested = checkpoint(contested.selectExpr("*", f"{content} AS content")).rows
+    repeated = snapshot(complete.groupBy("record_id").count().where("count > 1").drop("count")).rows
+    # Copies may agree in every column. Their numbers tell them apart, and are fixed once they are stored.
+    contested = checkpoint(
+        complete.join(repeated, "record_id", "left_semi").selectExpr(
+            "*", f"{content} AS content", "monotonically_increasing_id() AS row_id"
+        )
+    ).rows
     kept = contested.groupBy("record_id").agg(*exprs("min(struct(content, landed_at, source_file, row_id)) AS kept"))
     surplus = (
         salted_join(contested, kept, ["record_id"], ["row_id"])

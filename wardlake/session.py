@@ -1,14 +1,16 @@
-"""The Spark session of the command line, and the one setting that the library adds to Spark's."""
+"""The Spark session: starting one, the settings that the library reads, and running jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 MIN_SPLIT_ROWS = "spark.wardlake.minSplitRows"
@@ -24,8 +26,7 @@ _SETTINGS = {
 
 def start_session(app_name: str = "wardlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, storage credentials and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    conf = SparkConf().setAll(list({**_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,3 +44,8 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, items: Iterable[S], job: Callable[[S], T]) -> list[T]:
+    """``run_together`` for one job on several items."""
+    return run_together(spark, [partial(job, item) for item in items])

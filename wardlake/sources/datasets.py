@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENTITIES, LINEAGE, Entity, Schema, ddl
+from wardlake.sources.files import Folder
+
+# Files of these sizes hold seconds of parsing, yet Spark gives them no more than a task or two.
+_UNSPLIT_FILE_BYTES = range(2 << 20, 12 << 20)
 
 SCHEMAS: dict[str, Schema] = {
     **{f"raw_{entity.name}": {**entity.text_schema, **LINEAGE} for entity in ENTITIES},
@@ -59,14 +63,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """Every delivered row of an entity, as text, with the file and time it arrived in."""
-    return read_dataset(spark, data_dir, f"raw_{entity.name}")
-
-
-def read_all_raw(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
-    """The delivered rows of all three entities."""
-    return {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
+def read_raw_dataset(spark: SparkSession, data_dir: str, entity: Entity, to_parse: bool) -> DataFrame:
+    """An entity's delivered rows. Rows ``to_parse`` are shared among the cores if Spark would scan them on one."""
+    name = f"raw_{entity.name}"
+    rows = read_dataset(spark, data_dir, name)
+    if to_parse and (Folder(spark, data_dir).file_size(f"{name}.parquet") or 0) in _UNSPLIT_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
+    return rows
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folder listings and small marker files on whichever file system Spark is configured for."""
+"""Folders and small marker files on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -21,6 +21,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._as_path(self._path, name))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes of a file in this folder; None for a subfolder or a name that it does not hold."""
+        child = self._as_path(self._path, name)
+        return self._fs.getFileStatus(child).getLen() if self._fs.isFile(child) else None
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 

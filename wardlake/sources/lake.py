@@ -37,6 +37,10 @@ class Lake:
     def table(self, name: str, schema: Schema, keys: Sequence[str] = (), filed_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, keys, filed_by)
 
+    def exists(self) -> bool:
+        """Whether anything has been landed below the root."""
+        return self.folder("bronze").exists()
+
     def create(self) -> Lake:
         """Make whichever areas and audit tables are missing."""
         for name in (*AREAS, "audit/raw_file_registry", "audit/ingestion_log", "audit/job_runs"):
@@ -74,4 +78,5 @@ class Lake:
 
 
 def _record_schema(entity: Entity) -> Schema:
-    return {"file_name": "string", "record_number": "bigint", **entity.text_schema, "ingest_date": "date"}
+    origin = {"file_name": "string", "record_number": "bigint", "landed_at": "timestamp_ntz", "ingest_date": "date"}
+    return {**origin, **entity.text_schema}

@@ -1,4 +1,4 @@
-"""A real landing folder as rows of ``file_id, file_path, landed_at, file_text``."""
+"""Folders into which the care sites drop their files."""
 
 from __future__ import annotations
 
@@ -9,39 +9,59 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.times import from_epoch_micros, in_utc
 from wardlake.session import shuffle_partitions
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List the top-level files of a folder and read them on the executors.
+def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-level files as ``file_id, file_path, landed_at``, without opening any.
 
-    Spark's own file sources skip hidden and empty files, which the audit trail must show, so the files are
-    opened through Arrow. A file keeps its id for as long as its name, time and size stay the same.
+    Spark's file sources skip hidden and empty files, which the audit trail must show, so the folder is reached
+    through Arrow. A file keeps its id for as long as its name, time and size stay the same.
     """
-    uri = folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder)
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = _locate(folder)
     files = [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.is_file]
     listing = pa.table(
         {
             "file_path": pa.array([info.base_name for info in files], pa.string()),
-            "micros": pa.array([info.mtime_ns // 1000 for info in files], pa.int64()),
+            "modified": pa.array([info.mtime_ns // 1000 for info in files], pa.int64()),
+            "size": pa.array([info.size for info in files], pa.int64()),
         }
     )
+    return spark.createDataFrame(listing).selectExpr(
+        "xxhash64(file_path, modified, size) AS file_id", "file_path", f"{from_epoch_micros('modified')} AS landed_at"
+    )
+
+
+def with_file_text(listing: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_text`` to listed files. The executors read them, and each task holds one file at a time."""
+    file_system, path = _locate(folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, name in enumerate(batch["file_path"].to_pylist()):
+            for row, name in enumerate(batch["file_path"].to_pylist()):
                 with file_system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                    yield batch.take([i]).append_column("content", pa.array([stream.read()], pa.binary()))
+                    yield batch.take([row]).append_column("content", pa.array([stream.read()], pa.binary()))
 
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in listing.dtypes)
     return (
-        spark.createDataFrame(listing)
-        .repartition(shuffle_partitions(spark), "file_path")
-        .mapInArrow(read_files, "file_path string, micros bigint, content binary")
-        .selectExpr(
-            "xxhash64(file_path, micros, length(content)) AS file_id",
-            "file_path",
-            "TIMESTAMP_NTZ '1970-01-01' + micros * INTERVAL 1 MICROSECOND AS landed_at",
-            "CAST(content AS STRING) AS file_text",
-        )
+        listing.repartition(shuffle_partitions(listing.sparkSession), "file_id")
+        .mapInArrow(read_files, f"{columns}, content binary")
+        .selectExpr(*listing.columns, "CAST(content AS STRING) AS file_text")
+    )
+
+
+def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder with one JSON document per file, as ``document_id, file_name, landed_at, json_text``."""
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS document_id",
+        "_metadata.file_name",
+        f"{in_utc('_metadata.file_modification_time')} AS landed_at",
+        "value AS json_text",
     )
+
+
+def _locate(folder: str) -> tuple[fs.FileSystem, str]:
+    if ":/" not in folder:
+        return fs.LocalFileSystem(), os.path.abspath(folder)
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
