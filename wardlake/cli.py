@@ -166,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--documents", required=True, help="a folder with one document per .json file")
 
     command = add(export_resources, lake)
-    command.add_argument("--output", required=True, help="the folder to replace")
+    command.add_argument("--output", required=True, help="gets the subfolder Patient")
     command.add_argument("--limit", type=int, help="export only this many patients, those with the smallest ids")
 
     command = add(export_csv, lake)

@@ -34,9 +34,10 @@ def read_number(column: str) -> str:
 
 
 def read_flag(column: str) -> str:
-    """'true' or 'false' in any case."""
+    """'true' or 'false' in any case. The usual spellings are tried first, which spares nearly every row a pattern."""
     return (
-        rf"CASE WHEN {column} RLIKE r'^ *(?i:false) *\z' THEN false "
+        f"CASE WHEN {column} = 'False' THEN false WHEN {column} = 'True' THEN true "
+        rf"WHEN {column} RLIKE r'^ *(?i:false) *\z' THEN false "
         rf"WHEN {column} RLIKE r'^ *(?i:true) *\z' THEN true END"
     )
 

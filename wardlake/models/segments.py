@@ -26,7 +26,7 @@ def patient_segments(summary: DataFrame, segments: int = 5, seed: int = 0, start
     """
     moments = {f"{kind}_{name}": f"{kind}(log1p({name}))" for name in COUNTS for kind in ("avg", "stddev_pop")}
     patients = checkpoint(summary.select("patient_id", *COUNTS), **moments)
-    if not patients.count:
+    if not any(patients.metrics[f"stddev_pop_{name}"] for name in COUNTS):
         return patients.rows.withColumn("segment", F.lit(0))
 
     def standardized(name: str) -> str:

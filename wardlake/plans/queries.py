@@ -65,9 +65,9 @@ def _cleaned(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def load_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver folders into the warehouse and return the control totals of what it then holds."""
-    warehouse = CatalogWarehouse.scratch(spark)
-    warehousing.load_silver(silver_lake(spark, data_dir), warehouse)
-    return warehousing.control_totals(warehouse)
+    with CatalogWarehouse.scratch(spark) as warehouse:
+        warehousing.load_silver(silver_lake(spark, data_dir), warehouse)
+        return warehousing.control_totals(warehouse)
 
 
 def patient_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,38 +79,40 @@ def patient_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging views and report what each of them exposes."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    warehousing.publish_staging_views(warehouse)
-    return warehousing.describe_staging_views(warehouse)
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        warehousing.publish_staging_views(warehouse)
+        return warehousing.describe_staging_views(warehouse)
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the patient mart in the warehouse."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    warehousing.publish_staging_views(warehouse)
-    warehousing.build_patient_summary(warehouse)
-    return warehouse.read("patient_summary")
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        warehousing.publish_staging_views(warehouse)
+        warehousing.build_patient_summary(warehouse)
+        return warehouse.read("patient_summary")
 
 
 def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the provider mart in the warehouse."""
-    warehouse = loaded_warehouse(spark, data_dir, [ENCOUNTERS])
-    warehousing.publish_staging_views(warehouse, [ENCOUNTERS])
-    warehousing.build_provider_utilization(warehouse)
-    return warehouse.read("provider_utilization")
+    with loaded_warehouse(spark, data_dir, [ENCOUNTERS]) as warehouse:
+        warehousing.publish_staging_views(warehouse, [ENCOUNTERS])
+        warehousing.build_provider_utilization(warehouse)
+        return warehouse.read("provider_utilization")
 
 
 def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the bronze CSV sources to the gold patient table."""
     lake = bronze_lake(spark, data_dir)
-    run_bronze_to_gold(lake, CatalogWarehouse.scratch(spark))
+    with CatalogWarehouse.scratch(spark) as warehouse:
+        run_bronze_to_gold(lake, warehouse)
     return PATIENT_360.table(lake).read()
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a run in the middle of its warehouse load, resume it, and return the run log."""
     lake = bronze_lake(spark, data_dir)
-    run_restart_drill(lake, CatalogWarehouse.scratch(spark), "drill")
+    with CatalogWarehouse.scratch(spark) as warehouse:
+        run_restart_drill(lake, warehouse, "drill")
     return read_run_log(lake, "drill").select("attempt", "job_name", "status", "records_processed", "error_message")
 
 

@@ -26,18 +26,18 @@ def to_resources(patients: DataFrame) -> DataFrame:
     )
 
 
-def export_resources(patients: DataFrame, path: str, limit: int | None = None) -> None:
-    """Replace a folder with one document per line; a file per patient would swamp any file system.
+def export_resources(patients: DataFrame, folder: str, limit: int | None = None) -> None:
+    """Replace ``<folder>/Patient`` with one document per line; a file per patient would swamp any file system.
 
     ``limit`` makes the export a sample: that many patients, those with the smallest ids.
     """
     chosen = patients if limit is None else patients.orderBy("patient_id").limit(limit)
-    to_resources(chosen).write.mode("overwrite").json(path, ignoreNullFields=False)
+    to_resources(chosen).write.mode("overwrite").json(f"{folder}/Patient", ignoreNullFields=False)
 
 
-def read_exported_resources(spark: SparkSession, path: str) -> DataFrame:
+def read_exported_resources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of an export."""
-    return spark.read.schema(RESOURCE_SCHEMA).json(path, mode="FAILFAST")
+    return spark.read.schema(RESOURCE_SCHEMA).json(f"{folder}/Patient", mode="FAILFAST")
 
 
 def read_documents(documents: DataFrame) -> DataFrame:

@@ -1,17 +1,6 @@
--- uses: silver_cells
-WITH layouts (entity, names) AS (
-    VALUES
-        ('patients', ['patient_id', 'given_name', 'family_name', 'gender', 'birth_date', 'city', 'source_system']),
-        ('encounters', [
-            'encounter_id', 'patient_id', 'provider_id', 'encounter_type', 'admit_time', 'discharge_time',
-            'hospital_unit'
-        ]),
-        ('observations', [
-            'observation_id', 'patient_id', 'encounter_id', 'observation_code', 'observation_value', 'unit',
-            'effective_time', 'abnormal_flag'
-        ])
-)
-SELECT 'stg_' || entity AS view_name, column_name, position, count(cells.entity) AS row_count, count(value) AS filled_count
-FROM (SELECT entity, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS position FROM layouts)
+-- uses: entity_columns, silver_cells
+SELECT
+    'stg_' || entity AS view_name, column_name, position, count(cells.entity) AS row_count, count(value) AS filled_count
+FROM entity_columns
 LEFT JOIN silver_cells AS cells USING (entity, column_name)
 GROUP BY ALL

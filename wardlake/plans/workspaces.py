@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ from wardlake.plans.silver import write_bronze_extract
 from wardlake.plans.warehousing import load_rows
 from wardlake.session import for_each
 from wardlake.sources.lake import Lake
-from wardlake.sources.warehouse import CatalogWarehouse
+from wardlake.sources.warehouse import CatalogWarehouse, Warehouse
 
 
 def bronze_lake(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Lake:
@@ -30,8 +31,9 @@ def silver_lake(spark: SparkSession, data_dir: str, entities: Sequence[Entity] =
     return lake
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> CatalogWarehouse:
+@contextmanager
+def loaded_warehouse(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Iterator[Warehouse]:
     """A scratch warehouse whose silver tables hold the cleaned rows."""
-    warehouse = CatalogWarehouse.scratch(spark)
-    load_rows(spark, warehouse, partial(silver_rows, spark, data_dir), entities)
-    return warehouse
+    with CatalogWarehouse.scratch(spark) as warehouse:
+        load_rows(spark, warehouse, partial(silver_rows, spark, data_dir), entities)
+        yield warehouse

@@ -23,14 +23,15 @@ def _per_entity(report: Callable[[Entity], DataFrame]) -> DataFrame:
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the expectations on the warehouse's silver tables and report each, whether or not they hold."""
-    return suites.validate_silver(loaded_warehouse(spark, data_dir))
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        return suites.validate_silver(warehouse)
 
 
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging views and both marts, then run their declared tests."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    build_models(spark, warehouse)
-    return suites.check_models(warehouse)
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        build_models(spark, warehouse)
+        return suites.check_models(warehouse)
 
 
 def stored_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:

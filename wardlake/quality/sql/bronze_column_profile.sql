@@ -1,4 +1,4 @@
--- uses: raw_cells
+-- uses: entity_columns, raw_cells
 SELECT
     entity,
     column_name,
@@ -10,5 +10,10 @@ SELECT
     max(length(value))::INT AS max_length,
     first(value ORDER BY copies DESC, value) FILTER (value IS NOT NULL) AS top_value,
     max(IF(value IS NULL, 0, copies)) AS top_count
-FROM (SELECT entity, column_name, value, count(*) AS copies FROM raw_cells GROUP BY ALL)
+FROM (
+    SELECT entity, column_name, value, count(source_file) AS copies
+    FROM entity_columns
+    LEFT JOIN raw_cells USING (entity, column_name)
+    GROUP BY ALL
+)
 GROUP BY ALL

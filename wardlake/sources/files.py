@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,33 +13,34 @@ class Folder:
     """A folder on a local disk, HDFS or an object store, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._as_path(path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self.path = spark, path
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._locate())
 
     def holds(self, name: str) -> bool:
-        return self._fs.exists(self._as_path(self._path, name))
+        return self._fs.exists(self._locate(name))
 
     def file_size(self, name: str) -> int | None:
         """The bytes of a file in this folder; None for a subfolder or a name that it does not hold."""
-        child = self._as_path(self._path, name)
+        child = self._locate(name)
         return self._fs.getFileStatus(child).getLen() if self._fs.isFile(child) else None
 
+    def modified_millis(self, name: str) -> int:
+        return self._fs.getFileStatus(self._locate(name)).getModificationTime()
+
     def create(self) -> None:
-        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._locate())
 
     def create_temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends, and return its path."""
-        child = self._as_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        child = self._locate(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
-        return child.toString()
+        return self._fs.makeQualified(child).toString()
 
     def read(self, name: str) -> str:
-        stream = self._fs.open(self._as_path(self._path, name))
+        stream = self._fs.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -45,11 +48,23 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._as_path(self._path, f".{uuid.uuid4().hex}.draft")
+        draft = self._locate(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._as_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+        if self.holds(name) or not self._fs.rename(draft, self._locate(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    @cached_property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same whatever the working directory."""
+        return self._fs.makeQualified(self._locate()).toString()
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._locate().getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _locate(self, name: str = "") -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

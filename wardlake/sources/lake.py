@@ -34,8 +34,8 @@ class Lake:
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, self.path(name))
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str] = (), filed_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema, keys, filed_by)
+    def table(self, name: str, schema: Schema, keys: Sequence[str] = (), sorted_by: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), schema, keys, sorted_by)
 
     def exists(self) -> bool:
         """Whether anything has been landed below the root."""
@@ -43,10 +43,10 @@ class Lake:
 
     def create(self) -> Lake:
         """Make whichever areas and audit tables are missing."""
-        for name in (*AREAS, "audit/raw_file_registry", "audit/ingestion_log", "audit/job_runs"):
-            self.folder(name).create()
         self.file_registry().create()
         self.bronze_files().create()
+        for name in (*AREAS, "audit/raw_file_registry", "audit/ingestion_log", "audit/job_runs"):
+            self.folder(name).create()
         return self
 
     def bronze_files(self) -> Table:

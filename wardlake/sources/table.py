@@ -3,6 +3,9 @@
 ``replace`` writes ordinary Parquet into the folder. Later writes add a folder under ``_changes`` and then a
 numbered file under ``_commits`` that names the folders which now make up the table. Readers follow the last such
 file, so a job that stops midway leaves the table as it was. A table has one writer at a time.
+
+This is the least that the merges and streams need where no table format is on Spark's class path. All rows are
+read, joined and written by Spark; only the folder names pass through here.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from wardlake.sources.scratch import measured, snapshot
 
 Note = Mapping[str, Any]
 
+# Once this many upserts have piled up they are folded into one, so that a long-running stream stays cheap to read.
+MAX_UPSERT_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -49,7 +55,7 @@ class Commit:
 class Table:
     """A stored table. An upsert replaces all rows that share its ``keys``, which need not be unique.
 
-    ``filed_by`` names a time column; added rows are then kept in one subfolder per month of it.
+    ``sorted_by`` names a time column; added rows are then sorted by its month, so that lookups skip other months.
     """
 
     def __init__(
@@ -58,20 +64,23 @@ class Table:
         path: str,
         schema: Schema,
         keys: Sequence[str] = (),
-        filed_by: str | None = None,
+        sorted_by: str | None = None,
         commits: str | None = None,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._month = filed_by and f"coalesce(year({filed_by}) * 100 + month({filed_by}), 0)"
+        self._month = sorted_by and f"coalesce(year({sorted_by}) * 100 + month({sorted_by}), 0)"
+        self._folder = Folder(spark, path)
         self._commits = Folder(spark, commits or f"{path}/_commits")
-        self._change_schema = {**schema, "_deleted": "boolean", "previous": f"struct<{ddl(schema)}>"}
+        self._change_schema = {**schema, "previous": f"struct<{ddl(schema)}>", "_deleted": "boolean", "_commit": "int"}
 
     def exists(self) -> bool:
-        return self._commits.holds("0.json") or Folder(self.spark, self.path).holds("_SUCCESS")
+        return self._commits.holds("0.json") or self._folder.holds("_SUCCESS")
 
     def create(self) -> Table:
-        """Make an empty table unless there is one."""
+        """Make an empty table unless there is one. The remains of a failed ``replace`` are not mistaken for none."""
         if not self.exists():
+            if self._folder.exists() and not self._commits.exists():
+                raise FileNotFoundError(f"the last rebuild of {self.path} did not finish; run it again first")
             self._publish(Commit(0, uuid.uuid4().hex, []))
         return self
 
@@ -87,7 +96,8 @@ class Table:
             return self._commit(number)
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return Commit(0, "plain", [""])
+        # Plain Parquet from another tool is a new generation each time it is written.
+        return Commit(0, f"plain-{self._folder.modified_millis('_SUCCESS')}", [""])
 
     def read(self) -> DataFrame:
         """The current rows. Later appends and upserts do not change what the result shows."""
@@ -95,13 +105,8 @@ class Table:
         rows = self._scan(head.parts, self.schema)
         if not head.upserts:
             return rows
-        changes = latest = self._scan(head.upserts, self._change_schema)
-        if len(head.upserts) > 1:
-            number = r"int(regexp_extract(_metadata.file_path, r'/(\d+)-\w+/[^/]+\z', 1))"
-            age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {number} DESC)"
-            latest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        current = latest.where("_deleted IS NULL").select(*self.schema)
-        return without_matches(rows, changes, self.keys).unionByName(current)
+        untouched = without_matches(rows, self._scan(head.upserts, self.schema), self.keys)
+        return untouched.union(self._latest_upserts(head).where("_deleted IS NULL").selectExpr(*self.schema))
 
     def changes_since(self, cursor: str | None) -> DataFrame | None:
         """The rows written after a state, or None if the table does not descend from that state.
@@ -114,7 +119,7 @@ class Table:
             return None
         written = [self._commit(n).written for n in range(int(number) + 1, head.number + 1)]
         changes = self._scan([folder for folder in written if folder], self._change_schema)
-        return changes.where("_deleted IS NULL").drop("_deleted")
+        return changes.where("_deleted IS NULL").drop("_deleted", "_commit")
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Overwrite the whole folder with plain Parquet and return the number of rows."""
@@ -123,31 +128,35 @@ class Table:
         self._publish(Commit(0, uuid.uuid4().hex, [""], note=note or {}))
         return observation.get["count"]
 
-    def append(self, rows: DataFrame, note: Note | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
         head = self.head()
-        self.commit_appended(head, self.stage(rows, self.next_folder(head)), note)
+        self.commit_appended(head, self.stage(rows, self.next_folder(head)))
 
-    def append_unseen(self, rows: DataFrame, note: Note | None = None) -> None:
-        """Add the distinct rows that the table does not hold yet, so that offering rows twice is harmless."""
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add the distinct rows that have not been added before, so that offering rows twice is harmless."""
         head = self.head()
         rows = rows.selectExpr(*self.schema).distinct()
         if not head.is_blank:
-            offered, held = snapshot(rows, months=f"collect_set({self._month or 0})"), self.read()
-            if self._month:
-                months = "|".join(map(str, offered.metrics["months"]))
-                held = held.where(f"_metadata.file_path NOT RLIKE '/month=(?!(?:{months})/)[0-9]+/[^/]+$'")
+            offered = snapshot(rows, months=f"collect_set({self._month or 0})")
+            if not offered.count:
+                return
+            in_offered_months = F.col("_month").isNull() | F.col("_month").isin(offered.metrics["months"])
+            held = self._scan(head.parts, {**self.schema, "_month": "int"}).where(in_offered_months)
             # The small side filters the table where it lies; only the rows already held are shuffled.
             rows = without_matches(offered.rows, with_matches(held, offered.rows, self.schema), self.schema)
-        self.append(rows, note)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, dropping: DataFrame | None = None, note: Note | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and remove those of keys found only in ``dropping``."""
         head = self.head()
         if dropping is not None:
             rows = rows.unionByName(dropping.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
-        folder = self.stage(rows, self.next_folder(head))
-        upserts = [*head.upserts, folder]
+        earlier = head.upserts
+        if len(earlier) >= MAX_UPSERT_FOLDERS:
+            earlier = [self.stage(self._latest_upserts(head).drop("previous"), self.next_folder(head))]
+        folder = self.stage(rows.selectExpr("*", f"{head.number + 1} AS _commit"), self.next_folder(head))
+        upserts = [*earlier, folder]
         self._publish(Commit(head.number + 1, head.generation, head.parts, upserts, folder, note or head.note))
 
     def merge(self, rows: DataFrame, update: Mapping[str, str] | None = None, when: str = "true") -> None:
@@ -184,18 +193,24 @@ class Table:
 
     def stage(self, rows: DataFrame, folder: str) -> str:
         """Write rows that no reader sees until a commit names their folder."""
-        columns = [name for name in self._change_schema if name in self.schema or name in rows.columns]
+        rows = rows.selectExpr(*(name for name in self._change_schema if name in self.schema or name in rows.columns))
         if self._month:
-            writer = rows.selectExpr(*columns, f"{self._month} AS month").write.partitionBy("month")
-        else:
-            writer = rows.selectExpr(*columns).write
-        writer.parquet(f"{self.path}/{folder}")
+            rows = rows.selectExpr("*", f"{self._month} AS _month").sortWithinPartitions("_month")
+        rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def commit_appended(self, head: Commit, folder: str, note: Note | None = None) -> None:
+    def commit_appended(self, head: Commit, folder: str) -> None:
         """Show a staged folder, at once in all the tables that share this one's ``commits``."""
         parts = [*head.parts, folder]
-        self._publish(Commit(head.number + 1, head.generation, parts, head.upserts, folder, note or head.note))
+        self._publish(Commit(head.number + 1, head.generation, parts, head.upserts, folder, head.note))
+
+    def _latest_upserts(self, head: Commit) -> DataFrame:
+        """For each upserted key, the rows and deletion marks of the last commit that touched it."""
+        changes = self._scan(head.upserts, self._change_schema)
+        if len(head.upserts) == 1:
+            return changes
+        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _commit DESC)"
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
 
     def _commit(self, number: int) -> Commit:
         return Commit(**json.loads(self._commits.read(f"{number}.json")))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.expressions import literal
-from wardlake.sources.scratch import measured, scratch_path
+from wardlake.sources.files import Folder
+from wardlake.sources.scratch import measured, scratch_path, snapshot
 
 
 class Warehouse(Protocol):
@@ -19,30 +24,35 @@ class Warehouse(Protocol):
         """The current rows of a table or view."""
 
     def load(self, name: str, rows: DataFrame) -> int:
-        """Replace a table's rows without dropping it, creating it if it is missing. Returns the rows written."""
+        """Replace a table's rows with distinct ``rows`` and return their number.
+
+        A missing table is created; an existing one is never dropped.
+        """
 
     def create_view(self, name: str, table: str, columns: Sequence[str]) -> None:
         """Create or replace a view that shows some columns of a table and stores no rows."""
 
 
 class CatalogWarehouse:
-    """Parquet tables and views in a database of the session's catalog. It scales as far as the lake does."""
+    """External Parquet tables and views in a database of the session's catalog. It scales as far as the lake does."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
-        self.spark, self.database, self.location = spark, database, location
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(location)}")
+        self.spark, self.database, self.location = spark, database, Folder(spark, location).uri
+        # Dropping a database deletes its own folder, so the tables lie beside that folder rather than in it.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(self.location + '/_database')}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> CatalogWarehouse:
-        """An empty warehouse in shared scratch space."""
-        return cls(spark, f"wardlake_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[CatalogWarehouse]:
+        """An empty warehouse that leaves the catalog after the block. DataFrames read from it stay usable."""
+        warehouse = cls(spark, f"wardlake_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+        try:
+            yield warehouse
+        finally:
+            spark.sql(f"DROP DATABASE `{warehouse.database}` CASCADE")
 
     def read(self, name: str) -> DataFrame:
-        table = self._qualified(name)
-        if not self.spark.catalog.tableExists(table):
-            # Without a metastore the catalog forgets its tables between applications, while their files remain.
-            self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet")
-        return self.spark.table(table)
+        return self.spark.table(self._registered(name))
 
     def load(self, name: str, rows: DataFrame) -> int:
         table = self._qualified(name)
@@ -54,15 +64,22 @@ class CatalogWarehouse:
         return observation.get["count"]
 
     def create_view(self, name: str, table: str, columns: Sequence[str]) -> None:
-        select = f"SELECT {', '.join(columns)} FROM {self._qualified(table)}"
+        select = f"SELECT {', '.join(columns)} FROM {self._registered(table)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {select}")
 
+    def _registered(self, name: str) -> str:
+        """Without a metastore the catalog forgets its tables between applications, while their files remain."""
+        table = self._qualified(name)
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet")
+        return table
+
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
 
 class JdbcWarehouse:
-    """Tables in a relational database. Views are evaluated by Spark and last as long as this object.
+    """Tables and views in a relational database.
 
     ``options`` are Spark's JDBC options, credentials included. ``table_options`` adds more for single tables,
     such as ``createTableColumnTypes``, or ``partitionColumn`` and its bounds for a parallel read.
@@ -75,28 +92,68 @@ class JdbcWarehouse:
         options: Mapping[str, str] | None = None,
         table_options: Mapping[str, Mapping[str, str]] | None = None,
     ):
-        self.spark = spark
-        self._options = {"url": url, "batchsize": "10000", "fetchsize": "10000", **(options or {})}
-        self._table_options = table_options or {}
-        self._views: dict[str, tuple[str, Sequence[str]]] = {}
+        self.spark, self._url = spark, url
+        self._options, self._table_options = options or {}, table_options or {}
 
     def read(self, name: str) -> DataFrame:
-        table, columns = self._views.get(name, (name, ["*"]))
-        reader = self.spark.read.format("jdbc").option("preferTimestampNTZ", True)
-        return reader.options(**self._options_for(table)).load().select(*columns)
+        return self._read(self._options_for(name))
 
     def load(self, name: str, rows: DataFrame) -> int:
-        observed, observation = measured(rows)
-        writer = observed.write.format("jdbc").mode("overwrite").option("truncate", True)
-        writer.options(**self._options_for(name)).save()
+        """The executors fill a side table, whose rows then replace the table's in one transaction.
+
+        Readers therefore never see half a load, and a failed one leaves the old rows in place.
+        """
+        options, side_table = self._options_for(name), f"{name}_loading"
+        side_options = {**options, "dbtable": side_table}
+        stored = snapshot(rows)
+        stored.rows.write.format("jdbc").options(**side_options).mode("overwrite").save()
+        stored.rows.where("false").write.format("jdbc").options(**options).mode("ignore").save()
+
         # An executor that is lost just after its transaction commits has its rows written again.
-        written, held = observation.get["count"], self.read(name).count()
-        if held != written:
-            raise RuntimeError(f"{name} holds {held} rows after a load of {written}; load it again")
-        return written
+        select = "SELECT" if self._read(side_options).count() == stored.count else "SELECT DISTINCT"
+        with self._transaction() as statement:
+            columns = _quoted(statement, rows.columns)
+            statement.execute(f"DELETE FROM {name}")
+            statement.execute(f"INSERT INTO {name} ({columns}) {select} {columns} FROM {side_table}")
+            statement.execute(f"DROP TABLE {side_table}")
+        return stored.count
 
     def create_view(self, name: str, table: str, columns: Sequence[str]) -> None:
-        self._views[name] = (table, columns)
+        """A view that has these columns already is kept, since not every database can replace one."""
+        try:
+            shown = self.read(name).columns
+        except (Py4JJavaError, PySparkException):
+            shown = None
+        if shown != list(columns):
+            with self._transaction() as statement:
+                create = "CREATE VIEW" if shown is None else "CREATE OR REPLACE VIEW"
+                statement.execute(f"{create} {name} AS SELECT {_quoted(statement, columns)} FROM {table}")
 
     def _options_for(self, table: str) -> dict[str, str]:
-        return {**self._options, "dbtable": table, **self._table_options.get(table, {})}
+        defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        return {**defaults, **self._options, **self._table_options.get(table, {}), "url": self._url, "dbtable": table}
+
+    def _read(self, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**options).load()
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends normally."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self._options.items():
+            properties.setProperty(key, str(value))
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        connection.setAutoCommit(False)
+        try:
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+def _quoted(statement: JavaObject, columns: Sequence[str]) -> str:
+    """Spark quotes the columns that it creates, which makes their case matter."""
+    quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+    return ", ".join(f"{quote}{column}{quote}" for column in columns)

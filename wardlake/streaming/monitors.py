@@ -65,7 +65,7 @@ def monitoring_sessions(lake: Lake) -> Table:
 
 def track_sessions(lake: Lake, raw: DataFrame, max_gap_minutes: int = 30) -> None:
     """Keep ``monitoring_sessions`` current. A late reading may extend a stored session or unite two."""
-    seen = lake.table("silver/session_readings", OBSERVATIONS.schema, filed_by="effective_time").create()
+    seen = lake.table("silver/session_readings", OBSERVATIONS.schema, sorted_by="effective_time").create()
     sessions = monitoring_sessions(lake).create()
 
     def apply(rows: DataFrame) -> None:

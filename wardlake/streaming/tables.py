@@ -25,7 +25,7 @@ def land_files(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE)
 
 def observation_records(lake: Lake) -> Table:
     """Every distinct observation record, corrections included. Rows are only ever added."""
-    return lake.table("silver/observation_records", OBSERVATIONS.schema, filed_by="effective_time")
+    return lake.table("silver/observation_records", OBSERVATIONS.schema, sorted_by="effective_time")
 
 
 def append_observations(lake: Lake, raw: DataFrame) -> None:
