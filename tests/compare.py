@@ -35,13 +35,12 @@ def defined_rows(data_dir: str | Path, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as plain tuples. Going through Arrow keeps the machine's time zone out of it."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
-def records_of(result: DataFrame) -> list[SimpleNamespace]:
+def records_of(result: DataFrame | pa.Table) -> list[SimpleNamespace]:
     """Rows whose columns are attributes."""
-    return [SimpleNamespace(**row) for row in result.toArrow().to_pylist()]
+    return [SimpleNamespace(**row) for row in _as_arrow(result).to_pylist()]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
@@ -55,9 +54,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_as_defined(result: DataFrame, data_dir: str | Path, name: str) -> None:
+def assert_as_defined(result: DataFrame | pa.Table, data_dir: str | Path, name: str) -> None:
     """A result has the columns, types and rows of a SQL definition."""
-    actual, expected = result.toArrow(), defined_rows(data_dir, name)
+    actual, expected = _as_arrow(result), defined_rows(data_dir, name)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"
@@ -65,6 +64,10 @@ def assert_as_defined(result: DataFrame, data_dir: str | Path, name: str) -> Non
         assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plainly_equal(one: pa.Table, other: pa.Table) -> bool:
     """A quick test for large flat tables. Whatever it cannot confirm is compared row by row."""
     if one.num_rows != other.num_rows or any(pa.types.is_nested(field.type) for field in one.schema):
