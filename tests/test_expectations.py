@@ -10,15 +10,15 @@ from tests.compare import assert_same_rows, records_of
 from tests.frames import frame
 from wardlake.quality import suites
 from wardlake.quality.expectations import (
+    Between,
+    InSet,
+    NotNull,
     QualityError,
-    between,
+    RowCount,
+    TimeOrder,
+    Unique,
     evaluate,
-    in_set,
-    not_null,
     require,
-    row_count,
-    time_order,
-    unique,
 )
 
 SCHEMA = "code string, value int, limit int"
@@ -26,20 +26,20 @@ ROWS = [("a", 0, 0), ("a", 300, 1), ("a", 301, None), ("", 1, 2), (None, None, 0
 
 # Each expectation with the rows it checks, those it finds unexpected, and its verdict on ROWS.
 CASES = [
-    (not_null("code"), 6, 2, False),
-    (not_null("limit", mostly=0.8), 6, 1, True),
-    (unique("code"), 4, 3, False),
-    (unique("value"), 4, 0, True),
-    (between("value", 0, 300), 4, 1, False),
-    (between("value", 0, 300, mostly=0.75), 4, 1, True),
-    (between("value", 0, 300, mostly=0.76), 4, 1, False),
-    (between("value", 0, None), 4, 0, True),
-    (in_set("code", ["a", ""]), 4, 0, True),
-    (in_set("code", ["A"]), 4, 4, False),
-    (in_set("code", []), 4, 4, False),
-    (time_order("value", "limit"), 6, 1, False),
-    (row_count(6, 6), 6, 0, True),
-    (row_count(1, 5), 6, 0, False),
+    (NotNull("code"), 6, 2, False),
+    (NotNull("limit", mostly=0.8), 6, 1, True),
+    (Unique("code"), 4, 3, False),
+    (Unique("value"), 4, 0, True),
+    (Between("value", 0, 300), 4, 1, False),
+    (Between("value", 0, 300, mostly=0.75), 4, 1, True),
+    (Between("value", 0, 300, mostly=0.76), 4, 1, False),
+    (Between("value", 0, None), 4, 0, True),
+    (InSet("code", ["a", ""]), 4, 0, True),
+    (InSet("code", ["A"]), 4, 4, False),
+    (InSet("code", []), 4, 4, False),
+    (TimeOrder("value", "limit"), 6, 1, False),
+    (RowCount(6, 6), 6, 0, True),
+    (RowCount(1, 5), 6, 0, False),
 ]
 EXPECTATIONS = {number: expectation for number, (expectation, *_) in enumerate(CASES)}
 
@@ -60,7 +60,7 @@ def warehouse(spark):
 
 
 def test_the_gate_runs_every_suite_and_then_fails(warehouse):
-    report = suites.validate_silver(warehouse, {"first": [unique("code")], "second": [unique("value")]})
+    report = suites.validate_silver(warehouse, {"first": [Unique("code")], "second": [Unique("value")]})
     verdicts = report.select("table_name", "total", "success", "gate_passed")
     assert_same_rows(verdicts, [("first", 6, False, False), ("second", 6, True, False)])
     with pytest.raises(QualityError, match="first"):
@@ -68,7 +68,7 @@ def test_the_gate_runs_every_suite_and_then_fails(warehouse):
 
 
 def test_the_gate_passes_when_every_suite_does(warehouse):
-    report = suites.validate_silver(warehouse, {"only": [unique("value"), row_count(1, None)]})
+    report = suites.validate_silver(warehouse, {"only": [Unique("value"), RowCount(1, None)]})
     assert_same_rows(report.select("gate_passed"), [(True,), (True,)])
     require(report, "success")
 

@@ -7,12 +7,12 @@ import io
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.frames import frame
 from tests.messy_data import AWKWARD_TEXTS
 from wardlake.functions import csv_text, times
-from wardlake.functions.expressions import literal
 from wardlake.functions.parsing import read_as, write_as
 
 READINGS = {
@@ -41,7 +41,7 @@ READINGS = {
 
 
 def evaluate(spark, expression, data_type, values):
-    return [value for (value,) in rows_of(frame(spark, f"x {data_type}", zip(values)).selectExpr(expression))]
+    return [value for (value,) in rows_of(frame(spark, f"x {data_type}", zip(values)).select(expression))]
 
 
 @pytest.mark.parametrize("data_type", READINGS)
@@ -62,28 +62,28 @@ def test_times_are_written_with_no_or_six_decimals(spark):
     assert written == ["2026-03-08T02:30:00", "2026-03-08T02:30:00.500000"]
 
 
-def test_literals_carry_any_value_unchanged(spark):
-    values = [*AWKWARD_TEXTS, "'; DROP TABLE x; --", 0.1, 1e-300, date(2026, 3, 8), datetime(2026, 3, 8, 2, 30)]
-    assert rows_of(spark.range(1).selectExpr(*map(literal, values))) == [tuple(values)]
+def test_fixed_times_and_instants_do_not_move_with_the_zone(spark):
+    skipped = datetime(2026, 3, 8, 2, 30)
+    fixed = spark.range(1).select(times.time_literal(skipped), times.in_utc(F.timestamp_seconds(F.lit(60))))
+    assert rows_of(fixed) == [(skipped, datetime(1970, 1, 1, 0, 1))]
 
 
 def test_time_arithmetic_ignores_clock_changes(spark):
     before_the_change = [datetime(2026, 3, 8, 1, 30)]
     later = times.plus_hours("x", 1)
     assert evaluate(spark, times.hour_of(later), "timestamp_ntz", before_the_change) == [datetime(2026, 3, 8, 2)]
-    until_noon = times.hours_between("x", literal(datetime(2026, 3, 8, 12)))
+    until_noon = times.hours_between("x", times.time_literal(datetime(2026, 3, 8, 12)))
     assert evaluate(spark, until_noon, "timestamp_ntz", before_the_change) == [10.5]
 
 
 def test_a_leap_day_birthday_counts_from_the_first_of_march(spark):
     days = [datetime(2000, 2, 28), datetime(2001, 2, 28), datetime(2001, 3, 1), datetime(2004, 2, 29)]
-    age = times.age_in_years(literal(date(2000, 2, 29)), "x")
+    age = times.age_in_years(F.lit(date(2000, 2, 29)), "x")
     assert evaluate(spark, age, "timestamp_ntz", days) == [None, 0, 1, 4]
 
 
 def parsed_csv(spark, *texts):
-    table = f"transform({csv_text.records('x')}, record -> {csv_text.fields('record')})"
-    return evaluate(spark, table, "string", texts)
+    return evaluate(spark, F.transform(csv_text.records("x"), csv_text.fields), "string", texts)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

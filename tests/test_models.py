@@ -70,6 +70,23 @@ def test_length_of_stay_beats_the_median_of_the_type_and_scores_new_admissions(s
     assert 0 < length_of_stay.score(PipelineModel.load(path), features).first().predicted_hours < 1000
 
 
+def test_without_training_rows_the_models_warn_and_predict_a_constant(spark, small_dir):
+    with pytest.warns(UserWarning, match="no rows to learn from"):
+        risks = table_of(queries.readmission_risk_model(spark, small_dir, train_before=datetime(1900, 1, 1))).risk
+        hours = table_of(queries.length_of_stay_model(spark, small_dir, datetime(1900, 1, 1))).predicted_hours
+    assert risks.unique().tolist() == [0.5]
+    assert hours.unique().tolist() == [pytest.approx(24, rel=1e-4)]
+
+
+def test_readmission_risk_is_low_where_nobody_was_ever_readmitted(spark, tmp_path):
+    admitted = datetime(2026, 1, 1)
+    stays = [(f"E{day}", f"P{day}", None, "inpatient", admitted, admitted.replace(day=day)) for day in range(1, 20)]
+    tables = zip((PATIENTS, ENCOUNTERS, OBSERVATIONS), ([], stays, []))
+    features = readmission.discharge_features(*(frame(spark, entity.schema, rows) for entity, rows in tables))
+    scored = readmission.backtest(features, str(tmp_path / "model"), datetime(2026, 1, 15), datetime(2026, 2, 1))
+    assert table_of(scored).risk.between(0, 0.01).all()
+
+
 def test_segments_are_tight_and_repeatable(spark, medium_dir):
     result = table_of(queries.patient_segments(spark, medium_dir))
     summary = defined_rows(medium_dir, "patient_summary").select(["patient_id", *segments.COUNTS])

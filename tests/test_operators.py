@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
@@ -95,7 +96,7 @@ def test_a_hot_key_is_joined_by_many_tasks(shuffling_spark):
     rows = hot_range(shuffling_spark)
     counts = rows.groupBy("key").count()
     assert largest_task_share(rows.join(counts, "key")) > 0.33
-    assert largest_task_share(salted_join(rows, counts, ["key"], ["id"])) < 0.1
+    assert largest_task_share(salted_join(rows, counts, ["key"], spread_by=["id"])) < 0.1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -103,8 +104,8 @@ def test_salting_does_not_change_a_join(splitting_spark, how):
     left = frame(splitting_spark, EVENTS, skewed_events(3))
     right = frame(splitting_spark, "key string, label int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)])
     expected = rows_of(left.join(right, "key", how))
-    assert_same_rows(salted_join(left, right, ["key"], ["id"], how), expected)
-    assert_same_rows(salted_join(left, checkpoint(right), ["key"], ["id"], how), expected)
+    assert_same_rows(salted_join(left, right, ["key"], how, spread_by=["id"]), expected)
+    assert_same_rows(salted_join(left, checkpoint(right), ["key"], how, spread_by=["id"]), expected)
 
 
 def test_matching_treats_null_as_equal_to_null(spark):
@@ -115,7 +116,7 @@ def test_matching_treats_null_as_equal_to_null(spark):
 
 
 def test_top_rows_are_chosen_before_the_shuffle_too(spark):
-    top = top_per_key(hot_range(spark), ["key"], ["id DESC"], 2)
+    top = top_per_key(hot_range(spark), ["key"], [F.desc("id")], 2)
     assert "row_number(), 2, Partial" in top._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(top.where("key = 0").select("id", "place"), [(59_997, 1), (59_994, 2)])
 
@@ -137,18 +138,19 @@ def test_as_of_lookups_equal_a_search_through_all_events(splitting_spark):
 def test_sliding_sums_equal_a_range_frame(splitting_spark):
     events = frame(splitting_spark, EVENTS, skewed_events(6))
     last_five = "OVER (PARTITION BY key ORDER BY instant RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING)"
-    summed = window_sums(events, ["key"], "instant", "instant + 5", n="1", total="payload")
+    summed = window_sums(events, ["key"], F.col("instant"), F.col("instant") + 5, n=F.lit(1), total=F.col("payload"))
     expected = events.selectExpr("id", f"count(*) {last_five}", f"coalesce(sum(payload) {last_five}, 0)")
     assert_same_rows(summed.select("id", "n", "total"), expected)
 
 
 def test_quantiles_are_exact(splitting_spark):
     events = skewed_events(7)
-    counted = distribution(frame(splitting_spark, EVENTS, events).where("key = 'hot'"), ["key"], "double(instant)")
+    hot_events = frame(splitting_spark, EVENTS, events).where("key = 'hot'")
+    counted = distribution(hot_events, ["key"], F.col("instant").cast("double"))
     values, percents = [instant for key, instant, *_ in events if key == "hot"], [1, 50, 90, 99, 100]
-    assert_same_rows(counted.selectExpr(*map(percentile, percents)), [np.percentile(values, percents).tolist()])
+    assert_same_rows(counted.select(*map(percentile, percents)), [np.percentile(values, percents).tolist()])
     nearest = np.percentile(values, percents, method="inverted_cdf").astype(float).tolist()
-    assert_same_rows(counted.selectExpr(*map(nearest_rank, percents)), [nearest])
+    assert_same_rows(counted.select(*map(nearest_rank, percents)), [nearest])
 
 
 def edit_distance(one, other):

@@ -10,7 +10,7 @@ from tests.compare import assert_as_defined
 from wardlake.catalog import QUERIES, purpose
 from wardlake.definitions import is_defined
 
-NEED_TRAINING_ROWS = {"readmission_risk_model", "length_of_stay_model"}
+pytestmark = pytest.mark.filterwarnings("ignore:there are no rows to learn from")
 
 
 @pytest.fixture(scope="module")
@@ -35,11 +35,6 @@ def outcomes(request, spark, splitting_spark, folders):
 @pytest.mark.parametrize("data", ["realistic", "hostile", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, folders, name, data):
-    if data == "empty" and name in NEED_TRAINING_ROWS:
-        with pytest.raises(ValueError, match="no rows to learn from"):
-            outcomes[name, data].result()
-        return
-
     result, plan = outcomes[name, data].result()
     if is_defined(name):
         assert_as_defined(result, folders[data], name)

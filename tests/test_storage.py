@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import frame
@@ -67,7 +68,8 @@ def test_a_merge_writes_only_what_changes(table, rows):
 
 
 def test_a_merge_can_combine_or_refuse_arriving_values(table, rows):
-    table.merge(rows(("a", 5), ("b", -5), ("c", -1)), update={"value": "value + previous.value"}, when="value > 0")
+    added_up = {"value": F.col("value") + F.col("previous.value")}
+    table.merge(rows(("a", 5), ("b", -5), ("c", -1)), update=added_up, when=F.col("value") > 0)
     assert_same_rows(table.read(), [("a", 6), ("b", 2), ("c", -1), (None, 3)])
 
 
@@ -128,7 +130,7 @@ def test_rows_offered_again_are_not_added_again(spark, lake):
 def test_intermediate_results_go_to_the_shared_folder(spark, store):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/*"))
-    stored = store(spark.range(5), top="max(id)")
+    stored = store(spark.range(5), top=F.max("id"))
     assert (stored.count, stored.metrics["top"], stored.rows.count()) == (5, 4, 5)
     assert set(folder.glob("*/*")) - before
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from wardlake.analytics.utilization import ADMIT_MONTH
-from wardlake.functions.expressions import exprs
-from wardlake.functions.times import day_of
+from wardlake.functions.times import day_of, month_of
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 
-# 2^14 registers give a standard error of 0.8% in at most 16 KiB. Ids are hashed first, since the sketch skips ''.
-_PATIENT_SKETCH = ("count(*) AS encounters", "hll_sketch_agg(xxhash64(patient_id), 14) AS patients")
+# 2^14 registers give a standard error of 0.8% in at most 16 KiB.
+_SKETCH_BITS = 14
+
+_QUANTILES = {"p025": 0.025, "p500": 0.5, "p975": 0.975}
+
+
+def _sketch_patients(encounters: GroupedData) -> DataFrame:
+    """Ids are hashed first, since the sketch would skip ''."""
+    patients = F.hll_sketch_agg(F.xxhash64("patient_id"), _SKETCH_BITS)
+    return encounters.agg(F.count("*").alias("encounters"), patients.alias("patients"))
 
 
 def provider_month_sketches(lake: Lake) -> Table:
@@ -24,39 +30,40 @@ def provider_month_sketches(lake: Lake) -> Table:
 def sketch_provider_months(encounters: DataFrame) -> DataFrame:
     """The rows of ``provider_month_sketches``."""
     dated = encounters.dropna(subset=["provider_id", "admit_time"])
-    return dated.groupBy(*exprs("provider_id", ADMIT_MONTH)).agg(*exprs(*_PATIENT_SKETCH))
+    return _sketch_patients(dated.groupBy("provider_id", month_of("admit_time").alias("month_start")))
 
 
 def patients_served(sketches: DataFrame) -> DataFrame:
     """Estimated distinct patients per provider and month, per provider, per month and overall."""
-    merged = exprs("sum(encounters) AS encounters", "hll_sketch_estimate(hll_union_agg(patients)) AS patients_estimate")
-    return sketches.cube("provider_id", "month_start").agg(*merged)
+    return sketches.cube("provider_id", "month_start").agg(
+        F.sum("encounters").alias("encounters"),
+        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients_estimate"),
+    )
 
 
 def rolling_active_patients(encounters: DataFrame) -> DataFrame:
-    """For each unit and day with an admission, its encounters and estimated distinct patients in the last 30 days."""
-    days = (
-        encounters.dropna(subset=["hospital_unit", "admit_time"])
-        .groupBy(*exprs("hospital_unit", f"{day_of('admit_time')} AS admit_day"))
-        .agg(*exprs(*_PATIENT_SKETCH))
-    )
-    period = "OVER (PARTITION BY hospital_unit ORDER BY admit_day RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)"
-    return days.selectExpr(
+    """For each unit and day with an admission, its encounters and estimated distinct patients in the last 30 days.
+
+    The window merges one sketch per day, so no encounter is copied into the 30 periods that it belongs to.
+    """
+    dated = encounters.dropna(subset=["hospital_unit", "admit_time"])
+    days = _sketch_patients(dated.groupBy("hospital_unit", day_of("admit_time").alias("admit_day")))
+    period = Window.partitionBy("hospital_unit").orderBy(F.unix_date("admit_day")).rangeBetween(-29, Window.currentRow)
+    return days.select(
         "hospital_unit",
         "admit_day",
-        f"sum(encounters) {period} AS encounters_30d",
-        f"hll_sketch_estimate(hll_union_agg(patients) {period}) AS patients_30d_estimate",
+        F.sum("encounters").over(period).alias("encounters_30d"),
+        F.hll_sketch_estimate(F.hll_union_agg("patients").over(period)).alias("patients_30d_estimate"),
     )
 
 
 def vital_quantiles(observations: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Each vital sign's median and central 95% range, off by at most ``1 / accuracy`` of its readings in rank."""
-    quantiles = f"percentile_approx(observation_value, array(0.025, 0.5, 0.975), {accuracy}) AS quantiles"
+    quantiles = F.percentile_approx("observation_value", list(_QUANTILES.values()), accuracy)
     return (
         observations.where("observation_value IS NOT NULL")
         .groupBy("observation_code", "unit")
-        .agg(*exprs("count(*) AS readings", quantiles))
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p025", "quantiles[1] AS p500", "quantiles[2] AS p975")
+        .agg(F.count("*").alias("readings"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)))
     )
 
 
@@ -65,9 +72,9 @@ def heavy_hitter_patients(raw_observations: DataFrame, one_in: int = 1000) -> Da
 
     A patient's readings arrive together, so the map tasks' counts are few and the figures can be exact.
     """
-    counts = raw_observations.where("patient_id != ''").groupBy(F.expr("trim(patient_id) AS patient_id")).count()
+    counts = raw_observations.where("patient_id != ''").groupBy(F.trim("patient_id").alias("patient_id")).count()
     return (
-        counts.withColumn("total_rows", counts.selectExpr("sum(count)").scalar())
-        .where(f"count * {one_in} >= total_rows")
+        counts.withColumn("total_rows", counts.select(F.sum("count")).scalar())
+        .where(F.col("count") * one_in >= F.col("total_rows"))
         .withColumnRenamed("count", "rows_estimate")
     )

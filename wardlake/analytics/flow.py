@@ -1,37 +1,39 @@
-"""How patients move through the hospital, and whom they meet on the way."""
+"""How patients move through the hospital."""
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlake.analytics.stays import BY_ADMISSION, STAY
-from wardlake.functions.expressions import exprs
 from wardlake.functions.times import hours_between, seconds_between
 from wardlake.operators.joins import salted_join
-from wardlake.operators.ordered import following, in_order, max_before, next_known, position, previous
-from wardlake.operators.sweep import BEFORE_PROBES, sweep
-from wardlake.session import run_together
+from wardlake.operators.ordered import following, in_order, position, previous
 from wardlake.sources.scratch import Stored, checkpoint, snapshot
 
-FEVER = "observation_code = 'temperature' AND unit = 'C' AND observation_value BETWEEN 38.5 AND 45"
+# The order of a patient's events at one and the same time.
+_EVENT_KINDS = ["admit", "observation", "discharge"]
 
 
 def patient_timelines(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """Each patient's admissions, observations and discharges as one numbered timeline."""
-    doors = encounters.selectExpr(
-        "encounter_id AS event_id", "patient_id", "posexplode(array(admit_time, NULL, discharge_time)) AS (kind, event_time)"
+    admit, observation, discharge = map(F.lit, range(len(_EVENT_KINDS)))
+    both_ends = F.stack(F.lit(2), admit, "admit_time", discharge, "discharge_time").alias("kind", "event_time")
+    events = (
+        encounters.select(F.col("encounter_id").alias("event_id"), "patient_id", both_ends)
+        .union(observations.select("observation_id", "patient_id", observation, "effective_time"))
+        .where("event_time IS NOT NULL")
     )
-    events = doors.union(observations.selectExpr("observation_id", "patient_id", "1", "effective_time"))
-    timelines = in_order(events.where("event_time IS NOT NULL"), ["patient_id"], ["event_time", "kind", "event_id"])
-    return timelines.scan(position=position(), previous_time=previous("event_time")).rows.selectExpr(
-        "array('admit', 'observation', 'discharge')[kind] AS event_kind",
+    timelines = in_order(events, ["patient_id"], ["event_time", "kind", "event_id"])
+    return timelines.scan(position=position(), previous_time=previous("event_time")).rows.select(
+        F.get(F.lit(_EVENT_KINDS), "kind").alias("event_kind"),
         "event_id",
         "patient_id",
         "event_time",
         "position",
-        f"double({seconds_between('previous_time', 'event_time')}) AS seconds_since_previous",
+        seconds_between("previous_time", "event_time").cast("double").alias("seconds_since_previous"),
     )
 
 
@@ -41,13 +43,13 @@ def unit_transitions(encounters: DataFrame) -> DataFrame:
     moves = in_order(stays, ["patient_id"], BY_ADMISSION).scan(
         from_unit=previous("to_unit"), left_at=previous("discharge_time")
     )
-    gap = f"IF(left_at > admit_time, 0, {hours_between('left_at', 'admit_time')})"
-    share = "transitions / sum(transitions) OVER (PARTITION BY from_unit) AS share"
+    gap = F.when(F.col("left_at") > F.col("admit_time"), 0).otherwise(hours_between("left_at", "admit_time"))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_unit"))
     return (
         moves.rows.where("from_unit IS NOT NULL")
         .groupBy("from_unit", "to_unit")
-        .agg(*exprs("count(*) AS transitions", f"avg({gap}) AS avg_gap_hours"))
-        .selectExpr("from_unit", "to_unit", "transitions", share, "avg_gap_hours")
+        .agg(F.count("*").alias("transitions"), F.avg(gap).alias("avg_gap_hours"))
+        .select("from_unit", "to_unit", "transitions", share.alias("share"), "avg_gap_hours")
     )
 
 
@@ -57,75 +59,38 @@ def frequent_care_paths(encounters: DataFrame, max_length: int = 4, min_percent:
     Paths grow by one unit per pass. For each patient and frequent path only the earliest stay that completes the
     path is kept, so no patient's stays are ever gathered into one row, as MLlib's PrefixSpan would need.
     """
-    stays = encounters.dropna(subset=["admit_time", "hospital_unit"]).selectExpr(
-        "patient_id", "array(hospital_unit) AS step", "struct(admit_time, encounter_id) AS stay"
+    stays = encounters.dropna(subset=["admit_time", "hospital_unit"]).select(
+        "patient_id", F.array("hospital_unit").alias("step"), F.struct(*BY_ADMISSION).alias("stay")
     )
-    returns = in_order(stays, ["patient_id", "step"], ["stay"]).scan(last_stay=previous("stay"), again=following("true"))
-    visits = checkpoint(returns.rows).rows
+    in_unit = in_order(stays, ["patient_id", "step"], ["stay"])
+    visits = checkpoint(in_unit.scan(last_stay=previous("stay"), returns=following(F.lit(True))).rows).rows
     progress = visits.where("last_stay IS NULL").selectExpr("patient_id", "step AS path", "stay AS reached")
     population = progress.select("patient_id").distinct().count()
 
     def frequent_among(rows: DataFrame) -> Stored:
-        return checkpoint(rows.groupBy("path").count().where(f"count * 100 >= {population}L * {min_percent}"))
+        return checkpoint(rows.groupBy("path").count().where(F.col("count") * 100 >= population * min_percent))
 
     levels = [frequent_among(progress)]
-    units = levels[0].derive(levels[0].rows.selectExpr("path AS step"))
-    visits = salted_join(visits, units, ["step"], ["stay"], "left_semi")
+    frequent_units = levels[0].derive(levels[0].rows.selectExpr("path AS step"))
+    visits = salted_join(visits, frequent_units, ["step"], "left_semi", spread_by=["stay"])
     for length in range(2, max_length + 1):
-        promising = salted_join(progress, levels[-1], ["path"], ["patient_id"], "left_semi")
+        promising = salted_join(progress, levels[-1], ["path"], "left_semi", spread_by=["patient_id"])
         progress = _extend(promising, visits, final=length == max_length)
         levels.append(frequent_among(progress))
-    paths = reduce(DataFrame.union, (level.rows for level in levels)).where("size(path) > 1")
-    columns = (f"get(path, {i}) AS unit_{i + 1}" for i in range(max_length))
-    return paths.selectExpr(*columns, "count AS patients", f"count / {population} AS support")
+
+    paths = reduce(DataFrame.union, (level.rows for level in levels))
+    return paths.where("size(path) > 1").select(
+        *(F.get("path", place).alias(f"unit_{place + 1}") for place in range(max_length)),
+        F.col("count").alias("patients"),
+        (F.col("count") / population).alias("support"),
+    )
 
 
 def _extend(progress: DataFrame, visits: DataFrame, final: bool) -> DataFrame:
     """Continue each path by the patient's next stay in each unit. For a last step it is enough that there is one."""
-    pairs = salted_join(visits.where("again IS NULL") if final else visits, progress, ["patient_id"], ["stay"])
-    fitting = pairs.where("stay > reached" if final else "stay > reached AND (last_stay > reached) IS NOT TRUE")
-    longer = fitting.selectExpr("patient_id", "concat(path, step) AS path", "stay AS reached")
-    return longer if final else snapshot(longer).rows
-
-
-def exposure_tracing(encounters: DataFrame, observations: DataFrame, max_hops: int = 3) -> DataFrame:
-    """The patients exposed to a feverish one through at most ``max_hops`` contacts in the order of time.
-
-    A contact is an overlap of stays with the same provider in the same unit. Contacts are never listed, as a busy
-    ward has too many: each hop sweeps once through every ward and asks when a stay first met an exposed patient.
-    """
-    wards = encounters.dropna(subset=["provider_id", "hospital_unit"]).where("admit_time < discharge_time")
-    sources = (
-        observations.where(f"{FEVER} AND effective_time IS NOT NULL")
-        .groupBy("patient_id")
-        .agg(*exprs("0 AS hops", "min(effective_time) AS exposed_at", "true AS changed"))
-    )
-    settle = partial(snapshot, changes="count_if(changed)")
-    stays, exposed = run_together(
-        encounters.sparkSession, [partial(checkpoint, wards.drop("encounter_type")), partial(settle, sources)]
-    )
-    for hop in range(1, max_hops + 1):
-        if not exposed.metrics["changes"]:
-            break
-        met = _first_meetings(stays, exposed).selectExpr("patient_id", str(hop), "exposed_at", "true")
-        earliest = exprs(
-            "min(hops) AS hops", "min(exposed_at) AS exposed_at", f"min(struct(exposed_at, hops)).hops = {hop} AS changed"
-        )
-        exposed = settle(exposed.rows.union(met).groupBy("patient_id").agg(*earliest))
-    return exposed.rows.drop("changed")
-
-
-def _first_meetings(stays: Stored, exposed: Stored) -> DataFrame:
-    """When each stay first overlaps one of a newly exposed patient. Meeting oneself never improves on anything."""
-    ward = ["provider_id", "hospital_unit"]
-    carriers = exposed.derive(exposed.rows.where("changed").select("patient_id", "exposed_at"))
-    contagious = (
-        salted_join(stays.rows, carriers, ["patient_id"], ["encounter_id"])
-        .where("exposed_at < discharge_time")
-        .selectExpr("*", "greatest(admit_time, exposed_at) AS since")
-        .selectExpr(*ward, "since AS instant", "encounter_id AS id", f"{BEFORE_PROBES} AS phase", "since", "discharge_time AS until")
-    )
-    arrivals = stays.rows.selectExpr(*ward, "admit_time AS instant", "encounter_id AS id", "patient_id", "discharge_time")
-    swept = sweep(stays.derive(arrivals), contagious, ward, present_until=max_before("until"), coming=next_known("since"))
-    met = swept.selectExpr("*", "IF(present_until > instant, instant, coming) AS exposed_at")
-    return met.where("exposed_at < discharge_time")
+    candidates = visits.where("returns IS NULL") if final else visits
+    later = salted_join(candidates, progress, ["patient_id"], spread_by=["stay"]).where("stay > reached")
+    longer = ("patient_id", F.concat("path", "step").alias("path"), F.col("stay").alias("reached"))
+    if final:
+        return later.select(*longer)
+    return snapshot(later.where("last_stay IS NULL OR last_stay <= reached").select(*longer)).rows

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.analytics.stays import BY_ADMISSION
-from wardlake.functions.expressions import exprs
 from wardlake.operators.graph import communities, page_rank
 from wardlake.operators.joins import salted_join
 from wardlake.operators.ordered import in_order, previous
@@ -20,13 +19,15 @@ def handoff_network(encounters: DataFrame) -> tuple[Stored, DataFrame]:
     """
     visits = encounters.dropna(subset=["provider_id", "admit_time"]).select("patient_id", "provider_id", *BY_ADMISSION)
     steps = in_order(visits, ["patient_id"], BY_ADMISSION).scan(last_provider=previous("provider_id")).rows
-    arrivals = steps.groupBy(*exprs("nullif(last_provider, provider_id) AS source", "provider_id AS target"))
-    counted = snapshot(arrivals.agg(F.expr("count_if(last_provider != provider_id) AS weight"))).rows
+    # A visit that is no handoff has no source. It weighs nothing, but keeps its provider in the network.
+    arrivals = steps.selectExpr("nullif(last_provider, provider_id) AS source", "provider_id AS target")
+    counted = snapshot(arrivals.groupBy("source", "target").agg(F.count("source").alias("weight"))).rows
     providers = (
         counted.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, incoming, outgoing)")
         .where("node IS NOT NULL")
         .groupBy("node")
-        .agg(*exprs("sum(incoming) AS in_weight", "sum(outgoing) AS out_weight", "sum(incoming + outgoing) AS degree"))
+        .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight"))
+        .withColumn("degree", F.col("in_weight") + F.col("out_weight"))
     )
     return snapshot(providers), counted.where("source IS NOT NULL")
 
@@ -47,27 +48,22 @@ def provider_communities(encounters: DataFrame, seed: int = 0) -> DataFrame:
     providers, handoffs = handoff_network(encounters)
     members = communities(providers, handoffs, seed)
 
-    def labelled(rows: DataFrame, end: str, other: str) -> DataFrame:
-        labels = members.derive(members.rows.selectExpr(f"node AS {end}", f"community AS {end}_community"))
-        return salted_join(rows, labels, [end], [other])
-
+    for end in ("source", "target"):
+        labels = members.derive(members.rows.toDF(end, f"{end}_community"))
+        handoffs = salted_join(handoffs, labels, [end], spread_by=["source", "target"])
     within = (
-        labelled(labelled(handoffs, "source", "target"), "target", "source")
-        .where("source_community = target_community")
-        .selectExpr("explode(array(source, target)) AS node", "weight")
+        handoffs.where("source_community = target_community")
+        .select(F.explode(F.array("source", "target")).alias("node"), "weight")
         .groupBy("node")
-        .agg(F.expr("sum(weight) AS within"))
+        .agg(F.sum("weight").alias("handoffs_within"))
+    )
+    networks = members.rows.groupBy("community").agg(
+        F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    networks = members.rows.groupBy("community").agg(*exprs("min(node) AS community_id", "count(*) AS community_size"))
     return (
-        salted_join(members.rows, members.derive(networks), ["community"], ["node"])
+        salted_join(members.rows, members.derive(networks), ["community"], spread_by=["node"])
         .join(providers.rows, "node")
         .join(within, "node", "left")
-        .selectExpr(
-            "node AS provider_id",
-            "community_id",
-            "community_size",
-            "degree AS handoffs",
-            "coalesce(within, 0) AS handoffs_within",
-        )
+        .selectExpr("node AS provider_id", "community_id", "community_size", "degree AS handoffs", "handoffs_within")
+        .fillna(0, ["handoffs_within"])
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.analytics import estimates, flow, networks, stays, utilization, vitals
+from wardlake.analytics import census, estimates, exposure, flow, networks, series, stays, utilization, vitals
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS
 from wardlake.plans.inputs import raw_rows, silver_rows, silver_tables
 from wardlake.sources.lake import Lake
@@ -27,12 +27,17 @@ def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vitals_rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every reading against the same patient's readings in the 24 hours before."""
-    return vitals.vitals_rolling_baseline(silver_rows(spark, data_dir, OBSERVATIONS))
+    return series.vitals_rolling_baseline(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def sustained_high_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spells in which a patient's heart rate stays high."""
-    return vitals.sustained_high_heart_rate(silver_rows(spark, data_dir, OBSERVATIONS))
+    return series.sustained_high_heart_rate(silver_rows(spark, data_dir, OBSERVATIONS))
+
+
+def early_warning_scores(spark: SparkSession, data_dir: str, alert_score: int = 5) -> DataFrame:
+    """Find the encounters whose four vital signs together point to a patient getting worse."""
+    return series.early_warning_scores(silver_rows(spark, data_dir, OBSERVATIONS), alert_score)
 
 
 def attribute_unlinked_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def attribute_unlinked_observations(spark: SparkSession, data_dir: str) -> DataF
 
 def hourly_heart_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample each encounter's heart rate to whole hours."""
-    return vitals.hourly_heart_rate_series(silver_rows(spark, data_dir, OBSERVATIONS))
+    return series.hourly_heart_rate_series(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def abnormal_rate_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def frequent_emergency_patients(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unit_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each unit's daily admissions, discharges and occupancy."""
-    return stays.unit_daily_census(silver_rows(spark, data_dir, ENCOUNTERS))
+    return census.unit_daily_census(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def utilization_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +137,7 @@ def frequent_care_paths(spark: SparkSession, data_dir: str, max_length: int = 4)
 
 def exposure_tracing(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
     """Trace who was exposed to a feverish patient, directly or through others."""
-    return flow.exposure_tracing(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS), max_hops=max_hops)
+    return exposure.exposure_tracing(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS), max_hops=max_hops)
 
 
 def provider_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +160,9 @@ def approx_vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.vital_quantiles(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
-def approx_patients_served(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patients_served(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a sketch of the patients per provider and month, and estimate all totals from the stored sketches."""
-    sketches = estimates.provider_month_sketches(Lake.scratch(spark))
+    sketches = estimates.provider_month_sketches(lake or Lake.scratch(spark))
     sketches.replace(estimates.sketch_provider_months(silver_rows(spark, data_dir, ENCOUNTERS)))
     return estimates.patients_served(sketches.read())
 

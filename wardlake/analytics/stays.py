@@ -1,19 +1,19 @@
-"""Reports on stays: how long they last, how they follow one another and how full they keep the units."""
+"""Reports on stays: how long they last and how they follow one another."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.entities import COMPLETED_STAY, READMISSION_HOURS
-from wardlake.functions.expressions import exprs
-from wardlake.functions.times import STAY_HOURS, day_of, hours_between, midnight, plus_hours, seconds_between
+from wardlake.functions.clinical import READMISSION_HOURS, is_completed_stay, is_inpatient, stay_hours
+from wardlake.functions.columns import is_true, or_zero
+from wardlake.functions.times import hours_between, plus_hours, seconds_between
 from wardlake.operators.graph import follow_chains
 from wardlake.operators.joins import salted_join
 from wardlake.operators.ordered import in_order, last_known, max_before, running_sum
 from wardlake.operators.quantiles import distribution, nearest_rank, percentile
 from wardlake.operators.sweep import first_after, window_sums
-from wardlake.sources.scratch import checkpoint
+from wardlake.sources.scratch import Stored, checkpoint
 
 STAY = ("encounter_id", "patient_id", "admit_time", "discharge_time")
 BY_ADMISSION = ("admit_time", "encounter_id")
@@ -23,50 +23,58 @@ def length_of_stay_percentiles(encounters: DataFrame) -> DataFrame:
     """The exact distribution of the length of completed stays, by encounter type and unit."""
     group = ["encounter_type", "hospital_unit"]
     return (
-        distribution(encounters.where(COMPLETED_STAY), group, STAY_HOURS)
+        distribution(encounters.where(is_completed_stay()), group, stay_hours())
         .groupBy(*group)
         .agg(
-            *exprs(
-                "sum(frequency) AS stays",
-                "sum(value * frequency) / sum(frequency) AS mean_hours",
-                *(f"{percentile(percent)} AS p{percent}_hours" for percent in (50, 90, 99)),
-                "max(value) AS max_hours",
-            )
+            F.sum("frequency").alias("stays"),
+            (F.sum(F.col("value") * F.col("frequency")) / F.sum("frequency")).alias("mean_hours"),
+            *(percentile(percent).alias(f"p{percent}_hours") for percent in (50, 90, 99)),
+            F.max("value").alias("max_hours"),
         )
     )
 
 
 def estimate_missing_discharges(encounters: DataFrame) -> DataFrame:
     """An expected discharge for each open stay, from the median stay of its type and unit in whole hours."""
-    stays = checkpoint(encounters.selectExpr(*STAY, "struct(encounter_type, hospital_unit) AS kind")).rows
-    whole_hours = f"bigint(ceil({seconds_between('admit_time', 'discharge_time')} / 3600))"
+    # Inside a struct a null type or unit matches another null.
+    stays = checkpoint(encounters.select(*STAY, F.struct("encounter_type", "hospital_unit").alias("kind"))).rows
+    whole_hours = F.ceil(seconds_between("admit_time", "discharge_time") / 3600).cast("bigint")
     typical = (
-        distribution(stays.where(COMPLETED_STAY), ["kind"], whole_hours)
+        distribution(stays.where(is_completed_stay()), ["kind"], whole_hours)
         .groupBy("kind")
-        .agg(*exprs("sum(frequency) AS peers", f"{nearest_rank(50)} AS typical_hours"))
+        .agg(F.sum("frequency").alias("peers"), nearest_rank(50).alias("typical_hours"))
     )
     still_open = stays.where("admit_time IS NOT NULL AND discharge_time IS NULL")
-    return salted_join(still_open, checkpoint(typical), ["kind"], ["encounter_id"], "left").selectExpr(
+    return salted_join(still_open, checkpoint(typical), ["kind"], "left", spread_by=["encounter_id"]).select(
         "encounter_id",
         "admit_time",
-        "coalesce(peers, 0) AS peer_count",
+        or_zero("peers").alias("peer_count"),
         "typical_hours",
-        f"{plus_hours('admit_time', 'typical_hours')} AS expected_discharge_time",
+        plus_hours("admit_time", F.col("typical_hours")).alias("expected_discharge_time"),
     )
 
 
+def _next_admissions(stays: Stored, after: Column) -> DataFrame:
+    """For each completed stay, as ``id``, the patient's first admission after an ``instant``, as ``found``."""
+    identity = "patient_id", F.col("encounter_id").alias("id")
+    probes = stays.rows.where(is_completed_stay()).select(*identity, after.alias("instant"))
+    admissions = stays.rows.select(
+        *identity, F.col("admit_time").alias("instant"), F.struct(*BY_ADMISSION).alias("payload")
+    )
+    return first_after(stays.derive(probes), admissions, ["patient_id"])
+
+
 def readmissions(encounters: DataFrame, hours: int = READMISSION_HOURS) -> DataFrame:
     """Each completed inpatient stay with the patient's next inpatient admission, if that comes within ``hours``."""
-    stays = checkpoint(encounters.where("encounter_type = 'inpatient'").select(*STAY))
-    discharges = stays.rows.where(COMPLETED_STAY).selectExpr("patient_id", "discharge_time AS instant", "encounter_id AS id")
-    soon = f"found.admit_time <= {plus_hours('instant', hours)}"
-    return first_after(stays.derive(discharges), _admissions(stays.rows), ["patient_id"]).selectExpr(
-        "id AS encounter_id",
+    stays = checkpoint(encounters.where(is_inpatient()).select(*STAY))
+    comes_soon = F.col("found.admit_time") <= plus_hours("instant", hours)
+    return _next_admissions(stays, after=F.col("discharge_time")).select(
+        F.col("id").alias("encounter_id"),
         "patient_id",
-        "instant AS discharge_time",
-        f"({soon}) IS TRUE AS readmitted",
-        f"IF({soon}, found.encounter_id, NULL) AS readmission_id",
-        f"IF({soon}, {hours_between('instant', 'found.admit_time')}, NULL) AS hours_to_readmission",
+        F.col("instant").alias("discharge_time"),
+        is_true(comes_soon).alias("readmitted"),
+        F.when(comes_soon, F.col("found.encounter_id")).alias("readmission_id"),
+        F.when(comes_soon, hours_between("instant", "found.admit_time")).alias("hours_to_readmission"),
     )
 
 
@@ -76,44 +84,39 @@ def index_admissions(encounters: DataFrame, hours: int = READMISSION_HOURS) -> D
     Whether a stay is an index stay depends on all stays before it. But which stay would be the next index stay
     after a given one does not, so the index stays are the chain of those links from each patient's first stay.
     """
-    stays = checkpoint(encounters.where(f"encounter_type = 'inpatient' AND {COMPLETED_STAY}").select(*STAY))
-    period_ends = stays.rows.selectExpr(
-        "patient_id", f"{plus_hours('discharge_time', hours)} AS instant", "encounter_id AS id"
-    )
-    links = first_after(stays.derive(period_ends), _admissions(stays.rows), ["patient_id"])
-    firsts = stays.rows.groupBy("patient_id").agg(F.expr("min(struct(admit_time, encounter_id)).encounter_id AS node"))
+    stays = checkpoint(encounters.where(is_inpatient() & is_completed_stay()).select(*STAY))
+    links = _next_admissions(stays, after=plus_hours("discharge_time", hours))
+    firsts = stays.rows.groupBy("patient_id").agg(F.min_by("encounter_id", F.struct(*BY_ADMISSION)).alias("node"))
     chain = follow_chains(links.selectExpr("id AS node", "found.encounter_id AS successor"), firsts).rows
-    marked = stays.rows.join(chain, F.expr("encounter_id = node"), "left").selectExpr("*", "node IS NOT NULL AS is_index")
-    numbered = in_order(stays.derive(marked), ["patient_id"], BY_ADMISSION).scan(
-        index_encounter_id=last_known("node"), number=running_sum("int(is_index)")
-    )
-    return numbered.rows.selectExpr(
-        "encounter_id", "patient_id", "is_index", "index_encounter_id", "int(number) AS index_number"
-    )
 
-
-def _admissions(stays: DataFrame) -> DataFrame:
-    return stays.selectExpr(
-        "patient_id", "admit_time AS instant", "encounter_id AS id", "struct(admit_time, encounter_id) AS payload"
+    marked = stays.derive(stays.rows.join(chain, F.col("encounter_id") == F.col("node"), "left"))
+    is_index = F.isnotnull("node")
+    numbered = in_order(marked, ["patient_id"], BY_ADMISSION).scan(
+        index_encounter_id=last_known("node"), index_number=running_sum(is_index.cast("int"))
+    )
+    return numbered.rows.select(
+        "encounter_id",
+        "patient_id",
+        is_index.alias("is_index"),
+        "index_encounter_id",
+        F.col("index_number").cast("int"),
     )
 
 
 def care_episodes(encounters: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """A patient's overlapping and back-to-back encounters, such as transfers, merged into episodes of care."""
-    stays = encounters.where(COMPLETED_STAY).select(*STAY, "provider_id")
-    continues = f"admit_time <= {plus_hours('in_care_until', max_gap_hours)}"
+    stays = encounters.where(is_completed_stay()).select(*STAY, "provider_id")
+    continues = is_true(F.col("admit_time") <= plus_hours("in_care_until", max_gap_hours))
     episodes = (
         in_order(stays, ["patient_id"], BY_ADMISSION)
         .scan(in_care_until=max_before("discharge_time"))
-        .scan(first_encounter_id=last_known(f"IF({continues}, NULL, encounter_id)"))
+        .scan(first_encounter_id=last_known(F.when(~continues, F.col("encounter_id"))))
     )
     return episodes.rows.groupBy("first_encounter_id", "patient_id").agg(
-        *exprs(
-            "min(admit_time) AS episode_start",
-            "max(discharge_time) AS episode_end",
-            "count(*) AS encounters",
-            "count(DISTINCT provider_id) AS providers",
-        )
+        F.min("admit_time").alias("episode_start"),
+        F.max("discharge_time").alias("episode_end"),
+        F.count("*").alias("encounters"),
+        F.count_distinct("provider_id").alias("providers"),
     )
 
 
@@ -121,58 +124,14 @@ def frequent_emergency_patients(encounters: DataFrame, min_visits: int = 3, hour
     """Patients with ``min_visits`` or more emergency visits within some period of ``hours``, and their busiest one."""
     emergencies = encounters.where("encounter_type = 'emergency' AND admit_time IS NOT NULL")
     visits = emergencies.selectExpr("patient_id", "admit_time AS instant", "encounter_id AS id")
+    # A visit counts in the periods that start less than ``hours`` before it.
+    periods = window_sums(visits, ["patient_id"], plus_hours("instant", -hours), F.col("instant"), visits=F.lit(1))
     return (
-        window_sums(visits, ["patient_id"], plus_hours("instant", -hours), "instant", visits="1")
-        .groupBy("patient_id")
+        periods.groupBy("patient_id")
         .agg(
-            *exprs(
-                "max(visits) AS peak_visits",
-                "min(struct(-visits, instant)).instant AS peak_start",
-                "count(*) AS total_visits",
-            )
-        )
-        .where(f"peak_visits >= {min_visits}")
-    )
-
-
-def unit_daily_census(encounters: DataFrame) -> DataFrame:
-    """Daily admissions, discharges, midnight census, peak occupancy and occupied hours of each unit.
-
-    A stay is two changes of its unit's occupancy, so a year-long stay costs no more than a short one.
-    """
-    changes = (
-        encounters.where("hospital_unit IS NOT NULL AND admit_time < discharge_time")
-        .selectExpr("hospital_unit", "stack(2, admit_time, 1, discharge_time, -1) AS (instant, change)")
-        .groupBy("hospital_unit", "instant")
-        .agg(*exprs("count_if(change > 0) AS admissions", "sum(change) AS change"))
-    )
-    occupancy = in_order(changes, ["hospital_unit"], ["instant"]).scan(present=running_sum("change")).rows
-    busy_days = (
-        occupancy.selectExpr("*", f"{day_of('instant')} AS day")
-        .groupBy("hospital_unit", "day")
-        .agg(
-            *exprs(
-                "sum(admissions) AS admissions",
-                "sum(change) AS change",
-                f"sum(IF(instant = {midnight('day')}, change, 0)) AS change_at_midnight",
-                f"double(sum(change * {seconds_between('instant', midnight('day + 1'))})) / 3600 AS change_in_hours",
-                "max(present) AS peak",
-            )
-        )
-    )
-    # Each day with a change also stands for the quiet days that follow it.
-    by_day = "OVER (PARTITION BY hospital_unit ORDER BY day)"
-    return (
-        busy_days.selectExpr("*", f"sum(change) {by_day} AS closing", f"lead(day) {by_day} AS next_day")
-        .selectExpr("*", "closing - change AS opening")
-        .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, day) - 1, 0))) AS quiet")
-        .selectExpr(
-            "hospital_unit",
-            "date_add(day, quiet) AS census_day",
-            "IF(quiet > 0, 0, admissions) AS admissions",
-            "IF(quiet > 0, 0, admissions - change) AS discharges",
-            "IF(quiet > 0, closing, opening + change_at_midnight) AS midnight_census",
-            "IF(quiet > 0, closing, greatest(opening + change_at_midnight, peak)) AS peak_census",
-            "IF(quiet > 0, closing * 24, opening * 24 + change_in_hours) AS occupied_hours",
+            F.max("visits").alias("peak_visits"),
+            F.min_by("instant", F.struct(-F.col("visits"), "instant")).alias("peak_start"),
+            F.count("*").alias("total_visits"),
         )
+        .where(F.col("peak_visits") >= min_visits)
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs
-from wardlake.functions.times import STAY_HOURS, month_of
+from wardlake.functions.clinical import stay_hours
+from wardlake.functions.columns import or_zero
+from wardlake.functions.times import month_of
 from wardlake.operators.ranking import first_per_key, top_per_key
 
-ADMIT_MONTH = f"{month_of('admit_time')} AS month_start"
+
+def _by_month(encounters: DataFrame) -> DataFrame:
+    return encounters.withColumn("month_start", month_of("admit_time"))
 
 
 def utilization_cube(encounters: DataFrame) -> DataFrame:
@@ -18,41 +21,45 @@ def utilization_cube(encounters: DataFrame) -> DataFrame:
     ``total_level`` adds 4, 2 and 1 for a month, type and unit that is summed over.
     """
     dimensions = ["month_start", "encounter_type", "hospital_unit"]
-    measures = exprs(
-        "int(grouping_id()) AS total_level",
-        "count(*) AS encounters",
-        "count(DISTINCT patient_id) AS patients",
-        "avg(hours) AS avg_length_of_stay_hours",
+    return (
+        _by_month(encounters)
+        .withColumn("hours", stay_hours())
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            F.count("*").alias("encounters"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.avg("hours").alias("avg_length_of_stay_hours"),
+        )
+        .select("total_level", *dimensions, "encounters", "patients", "avg_length_of_stay_hours")
     )
-    cube = encounters.selectExpr("*", ADMIT_MONTH, f"{STAY_HOURS} AS hours").cube(*dimensions).agg(*measures)
-    return cube.selectExpr("total_level", "* EXCEPT (total_level)")
 
 
 def provider_monthly_trend(encounters: DataFrame) -> DataFrame:
     """Each provider's encounters, patients and new patients per month, idle months included, with the trend."""
     # Both windows run over months, after the encounters have been counted.
-    months = (
-        encounters.dropna(subset=["provider_id", "admit_time"])
-        .groupBy(*exprs("provider_id", "patient_id", ADMIT_MONTH))
+    first_month = F.min("month_start").over(Window.partitionBy("provider_id", "patient_id"))
+    by_month = Window.partitionBy("provider_id").orderBy("month_start")
+    counts = {"encounters": F.sum("count"), "patients": F.count("*"), "new_patients": F.count_if("is_new")}
+    busy_months = (
+        _by_month(encounters.dropna(subset=["provider_id", "admit_time"]))
+        .groupBy("provider_id", "patient_id", "month_start")
         .count()
-        .selectExpr("*", "month_start = min(month_start) OVER (PARTITION BY provider_id, patient_id) AS is_new")
+        .withColumn("is_new", F.col("month_start") == first_month)
         .groupBy("provider_id", "month_start")
-        .agg(*exprs("sum(count) AS encounters", "count(*) AS patients", "count_if(is_new) AS new_patients"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    by_month = "OVER (PARTITION BY provider_id ORDER BY month_start)"
-    filled = (
-        months.selectExpr("*", f"int(months_between(lead(month_start) {by_month}, month_start)) AS step")
-        .selectExpr("*", "explode(sequence(0, coalesce(step, 1) - 1)) AS idle")
-        .selectExpr(
+    idle_months = or_zero(F.months_between(F.lead("month_start").over(by_month), "month_start").cast("int") - 1)
+    return (
+        busy_months.withColumn("idle_months", idle_months)
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), "idle_months")))
+        .select(
             "provider_id",
-            "add_months(month_start, idle) AS month_start",
-            *(f"IF(idle = 0, {name}, 0) AS {name}" for name in ("encounters", "patients", "new_patients")),
+            F.add_months("month_start", "months_later").alias("month_start"),
+            *(F.when(F.col("months_later") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
         )
-    )
-    return filled.selectExpr(
-        "*",
-        f"encounters - lag(encounters) {by_month} AS encounter_change",
-        f"sum(encounters) {by_month} AS encounters_to_date",
+        .withColumn("encounter_change", F.col("encounters") - F.lag("encounters").over(by_month))
+        .withColumn("encounters_to_date", F.sum("encounters").over(by_month))
     )
 
 
@@ -60,13 +67,16 @@ def top_providers_per_unit(encounters: DataFrame, places: int = 10) -> DataFrame
     """The busiest providers of each unit and month, with their share of its encounters."""
     group = ["hospital_unit", "month_start"]
     workloads = (
-        encounters.dropna(subset=["provider_id", "hospital_unit", "admit_time"])
-        .groupBy(*exprs("hospital_unit", ADMIT_MONTH, "provider_id"))
-        .count()
+        _by_month(encounters.dropna(subset=["provider_id", "hospital_unit", "admit_time"]))
+        .groupBy(*group, "provider_id")
+        .agg(F.count("*").alias("encounters"))
+    )
+    totals = workloads.groupBy(*group).agg(F.sum("encounters").alias("total"))
+    return (
+        top_per_key(workloads, group, [F.desc("encounters"), "provider_id"], places)
+        .join(totals, group)
+        .select(*group, "place", "provider_id", "encounters", (F.col("encounters") / F.col("total")).alias("share"))
     )
-    totals = workloads.groupBy(*group).agg(F.expr("sum(count) AS total"))
-    busiest = top_per_key(workloads, group, ["count DESC", "provider_id"], places).join(totals, group)
-    return busiest.selectExpr(*group, "place", "provider_id", "count AS encounters", "count / total AS share")
 
 
 def primary_provider(patients: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -74,17 +84,17 @@ def primary_provider(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     pairs = (
         encounters.where("provider_id IS NOT NULL")
         .groupBy("patient_id", "provider_id")
-        .agg(*exprs("count(*) AS visits", "max(admit_time) AS last_seen"))
+        .agg(F.count("*").alias("visits"), F.max("admit_time").alias("last_seen"))
     )
-    totals = pairs.groupBy("patient_id").agg(*exprs("sum(visits) AS total", "count(*) AS providers"))
-    favourites = first_per_key(pairs, ["patient_id"], ["visits DESC", "last_seen DESC NULLS LAST", "provider_id"])
-    return patients.join(totals.join(favourites, "patient_id"), "patient_id", "left").selectExpr(
+    totals = pairs.groupBy("patient_id").agg(F.sum("visits").alias("total"), F.count("*").alias("providers"))
+    favourites = first_per_key(pairs, ["patient_id"], [F.desc("visits"), F.desc_nulls_last("last_seen"), "provider_id"])
+    return patients.join(totals.join(favourites, "patient_id"), "patient_id", "left").select(
         "patient_id",
-        "coalesce(total, 0) AS encounters",
-        "coalesce(providers, 0) AS providers_seen",
+        or_zero("total").alias("encounters"),
+        or_zero("providers").alias("providers_seen"),
         "provider_id",
-        "coalesce(visits, 0) AS provider_encounters",
-        "visits / total AS continuity",
+        or_zero("visits").alias("provider_encounters"),
+        (F.col("visits") / F.col("total")).alias("continuity"),
     )
 
 
@@ -94,14 +104,15 @@ def cohort_return_rates(encounters: DataFrame) -> DataFrame:
     active_months = (
         encounters.where("admit_time IS NOT NULL")
         .groupBy("patient_id")
-        .agg(F.expr(f"collect_set({month_of('admit_time')}) AS months"))
+        .agg(F.collect_set(month_of("admit_time")).alias("months"))
     )
     return (
-        active_months.selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
-        .groupBy(*exprs("cohort_month", "int(months_between(month, cohort_month)) AS months_later"))
-        .count()
-        .selectExpr("*", "max(count) OVER (PARTITION BY cohort_month) AS cohort_size")
-        .selectExpr("* EXCEPT (count)", "count AS active_patients", "count / cohort_size AS return_rate")
+        active_months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("active_patients"))
+        .withColumn("cohort_size", F.max("active_patients").over(Window.partitionBy("cohort_month")))
+        .select("cohort_month", "months_later", "cohort_size", "active_patients")
+        .withColumn("return_rate", F.col("active_patients") / F.col("cohort_size"))
     )
 
 
@@ -111,7 +122,11 @@ def chart_review_sample(encounters: DataFrame, size: int = 5, seed: int = 0) ->
     The draw is a seeded hash of the encounter id, so it depends on neither row order nor task retries.
     """
     attended = encounters.where("provider_id IS NOT NULL").select("encounter_id", "provider_id", "patient_id")
-    drawn = top_per_key(attended, ["provider_id"], [f"xxhash64({seed}L, encounter_id)", "encounter_id"], size)
-    return drawn.join(attended.groupBy("provider_id").count(), "provider_id").selectExpr(
-        *attended.columns, "count AS provider_encounters", f"count / least(count, {size}) AS weight"
+    totals = attended.groupBy("provider_id").agg(F.count("*").alias("provider_encounters"))
+    lot = F.xxhash64(F.lit(seed).cast("bigint"), "encounter_id")
+    return (
+        top_per_key(attended, ["provider_id"], [lot, "encounter_id"], size)
+        .join(totals, "provider_id")
+        .select(*attended.columns, "provider_encounters")
+        .withColumn("weight", F.col("provider_encounters") / F.least("provider_encounters", F.lit(size)))
     )

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.entities import COMPLETED_STAY, HIGH_HEART_RATE, PLAUSIBLE_VALUE
-from wardlake.functions.expressions import exprs
-from wardlake.functions.times import age_in_years, hour_of, hours_between, plus_hours
+from wardlake.functions.clinical import is_completed_stay, is_plausible, is_reading_of
+from wardlake.functions.times import age_in_years
 from wardlake.operators.joins import salted_join
-from wardlake.operators.ordered import in_order, last_known, max_before, previous, running_sum
+from wardlake.operators.ordered import max_before, running_sum
 from wardlake.operators.ranking import top_per_key
-from wardlake.operators.sweep import AFTER_PROBES, BEFORE_PROBES, sweep, window_sums
-
-_HEART_RATES = f"observation_code = 'heart_rate' AND effective_time IS NOT NULL AND {PLAUSIBLE_VALUE}"
+from wardlake.operators.sweep import AFTER_PROBES, BEFORE_PROBES, sweep
+from wardlake.sources.scratch import checkpoint
 
 
 def standardize_temperatures(observations: DataFrame) -> DataFrame:
@@ -22,37 +20,32 @@ def standardize_temperatures(observations: DataFrame) -> DataFrame:
     The conversion is done in decimals: in binary, 98.69 F falls just short of the half that it is.
     """
 
-    def celsius(value: str) -> str:
-        return f"""CASE
-            WHEN unit IN ('C', 'c') THEN double(bround({value}, 1))
-            WHEN unit IN ('F', 'f') THEN double(bround(({value} - 32) * 5 / 9, 1)) END"""
+    def celsius(value: Column) -> Column:
+        return (
+            F.when(F.col("unit").isin("C", "c"), F.bround(value, 1).cast("double"))
+            .when(F.col("unit").isin("F", "f"), F.bround((value - 32) * 5 / 9, 1).cast("double"))
+        )
 
-    exact = celsius("try_cast(observation_value AS DECIMAL(31, 18))")
-    return observations.where("observation_code = 'temperature'").selectExpr(
-        "observation_id",
-        "patient_id",
-        "observation_value",
-        "unit",
-        f"coalesce({exact}, {celsius('observation_value')}) AS celsius",
+    value = F.col("observation_value")
+    converted = F.coalesce(celsius(value.try_cast("decimal(31, 18)")), celsius(value))
+    return observations.where(is_reading_of("temperature")).select(
+        "observation_id", "patient_id", "observation_value", "unit", converted.alias("celsius")
     )
 
 
 def encounter_vitals(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per encounter that summarizes the plausible readings of its four vital signs."""
 
-    def reading(code: str, also: str = "true") -> str:
-        return f"IF(observation_code = '{code}' AND {also} AND {PLAUSIBLE_VALUE}, observation_value, NULL)"
+    def reading(code: str, unit: str | None = None) -> Column:
+        return F.when(is_reading_of(code, unit) & is_plausible(), F.col("observation_value"))
 
-    in_celsius = "unit = 'C'"
     vitals = observations.groupBy("encounter_id").agg(
-        *exprs(
-            "count(*) AS observation_count",
-            "count_if(abnormal_flag) AS abnormal_count",
-            f"avg({reading('heart_rate')}) AS avg_heart_rate",
-            f"min({reading('spo2')}) AS min_spo2",
-            f"max({reading('temperature', in_celsius)}) AS max_temperature",
-            f"avg({reading('resp_rate')}) AS avg_resp_rate",
-        )
+        F.count("*").alias("observation_count"),
+        F.count_if("abnormal_flag").alias("abnormal_count"),
+        F.avg(reading("heart_rate")).alias("avg_heart_rate"),
+        F.min(reading("spo2")).alias("min_spo2"),
+        F.max(reading("temperature", "C")).alias("max_temperature"),
+        F.avg(reading("resp_rate")).alias("avg_resp_rate"),
     )
     joined = encounters.select("encounter_id", "patient_id").join(vitals, "encounter_id", "left")
     return joined.fillna(0, ["observation_count", "abnormal_count"])
@@ -62,61 +55,23 @@ def latest_vitals(observations: DataFrame) -> DataFrame:
     """Each patient's most recent reading of each vital sign, with the reading before it."""
     series = ["patient_id", "observation_code"]
     readings = observations.dropna(subset=["observation_code", "observation_value", "effective_time"])
-    reading = "struct(observation_id, effective_time, observation_value, unit)"
-    last_two = (
-        top_per_key(readings, series, ["effective_time DESC", "observation_id DESC"], 2)
-        .groupBy(*series)
-        .agg(*exprs(f"max(IF(place = 1, {reading}, NULL)) AS latest", f"max(IF(place = 2, {reading}, NULL)) AS prior"))
-    )
-    return last_two.join(readings.groupBy(*series).count(), series).selectExpr(
-        *series,
-        "count AS readings",
-        "latest.*",
-        "prior.effective_time AS previous_time",
-        "prior.observation_value AS previous_value",
-    )
-
-
-def vitals_rolling_baseline(observations: DataFrame, hours: int = 24) -> DataFrame:
-    """Every plausible reading beside the count and mean of the same series in the hours strictly before it."""
-    series = ["patient_id", "observation_code", "unit"]
-    readings = (
-        observations.dropna(subset=[*series, "effective_time"])
-        .where(PLAUSIBLE_VALUE)
-        .selectExpr(*series, "observation_id AS id", "effective_time AS instant", "observation_value")
-    )
-    value = "CAST(observation_value AS DECIMAL(18, 15))"
-    windows = window_sums(readings, series, "instant", plus_hours("instant", hours), baseline_count="1", total=value)
-    return windows.selectExpr(
-        "id AS observation_id",
-        "observation_value",
-        "baseline_count",
-        "try_divide(double(total), nullif(baseline_count, 0)) AS baseline_mean",
-    )
 
+    def reading_at(place: int) -> Column:
+        reading = F.struct("observation_id", "effective_time", "observation_value", "unit")
+        return F.max(F.when(F.col("place") == place, reading))
 
-def sustained_high_heart_rate(observations: DataFrame, min_readings: int = 3, max_gap_hours: int = 6) -> DataFrame:
-    """Spells of consecutive high heart rate readings, each no more than ``max_gap_hours`` after the one before."""
-    readings = observations.where(_HEART_RATES).select("patient_id", "effective_time", "observation_id", "observation_value")
-    high = f"observation_value > {HIGH_HEART_RATE}"
-    continues = f"effective_time <= {plus_hours('previous_high', max_gap_hours)}"
-    spells = (
-        in_order(readings, ["patient_id"], ["effective_time", "observation_id"])
-        .scan(previous_high=previous(f"IF({high}, effective_time, NULL)"))
-        .where(high)
-        .scan(first_observation_id=last_known(f"IF({continues}, NULL, observation_id)"))
-    )
     return (
-        spells.rows.groupBy("first_observation_id", "patient_id")
-        .agg(
-            *exprs(
-                "min(effective_time) AS started_at",
-                "max(effective_time) AS ended_at",
-                "count(*) AS readings",
-                "max(observation_value) AS peak_value",
-            )
+        top_per_key(readings, series, [F.desc("effective_time"), F.desc("observation_id")], 2)
+        .groupBy(*series)
+        .agg(reading_at(1).alias("latest"), reading_at(2).alias("prior"))
+        .join(readings.groupBy(*series).agg(F.count("*").alias("readings")), series)
+        .select(
+            *series,
+            "readings",
+            "latest.*",
+            F.col("prior.effective_time").alias("previous_time"),
+            F.col("prior.observation_value").alias("previous_value"),
         )
-        .where(f"readings >= {min_readings}")
     )
 
 
@@ -125,58 +80,42 @@ def attribute_unlinked_observations(encounters: DataFrame, observations: DataFra
 
     Admissions less discharges so far give the number of such stays. If there is one, it is the one that ends last.
     """
-    readings = observations.selectExpr("encounter_id", "patient_id", "effective_time AS instant", "observation_id AS id")
-    unlinked = salted_join(readings, encounters.select("encounter_id"), ["encounter_id"], ["id"], "left_anti")
-    doors = encounters.where(COMPLETED_STAY).selectExpr(
+    stays = checkpoint(encounters.select("encounter_id", "patient_id", "admit_time", "discharge_time"))
+    known = stays.derive(stays.rows.select("encounter_id"))
+    unlinked = salted_join(observations, known, ["encounter_id"], "left_anti", spread_by=["observation_id"])
+    admission = "admit_time", F.lit(BEFORE_PROBES), F.lit(1)
+    discharge = "discharge_time", F.lit(AFTER_PROBES), F.lit(-1)
+    comings_and_goings = stays.rows.where(is_completed_stay()).select(
         "patient_id",
-        "encounter_id AS id",
-        "struct(discharge_time, encounter_id) AS stay",
-        f"stack(2, admit_time, {BEFORE_PROBES}, 1, discharge_time, {AFTER_PROBES}, -1) AS (instant, phase, change)",
+        F.col("encounter_id").alias("id"),
+        F.struct("discharge_time", "encounter_id").alias("stay"),
+        F.stack(F.lit(2), *admission, *discharge).alias("instant", "phase", "change"),
     )
-    swept = sweep(unlinked, doors, ["patient_id"], candidate_count=running_sum("change"), longest=max_before("stay"))
-    return swept.selectExpr(
-        "id AS observation_id",
+    return sweep(
+        unlinked.selectExpr("patient_id", "effective_time AS instant", "observation_id AS id"),
+        comings_and_goings,
+        ["patient_id"],
+        candidate_count=running_sum("change"),
+        ends_last=max_before("stay"),
+    ).select(
+        F.col("id").alias("observation_id"),
         "patient_id",
         "candidate_count",
-        "IF(candidate_count = 1, longest.encounter_id, NULL) AS matched_encounter_id",
-    )
-
-
-def hourly_heart_rate_series(observations: DataFrame, max_stale_hours: int = 4) -> DataFrame:
-    """Each encounter's mean heart rate per clock hour, carried forward into the first hours of a gap."""
-    hours = (
-        observations.where(f"{_HEART_RATES} AND encounter_id IS NOT NULL")
-        .groupBy("encounter_id", F.expr(f"{hour_of('effective_time')} AS hour"))
-        .agg(*exprs("count(*) AS readings", "avg(observation_value) AS heart_rate"))
-    )
-    # The window sees one row per hour, however many readings an encounter has.
-    gap = hours_between("hour", "lead(hour) OVER (PARTITION BY encounter_id ORDER BY hour)")
-    return (
-        hours.selectExpr("*", f"coalesce(int({gap}) - 1, 0) AS empty_hours")
-        .selectExpr("*", f"explode(sequence(0, least(empty_hours, {max_stale_hours}))) AS hours_stale")
-        .selectExpr(
-            "encounter_id",
-            f"{plus_hours('hour', 'hours_stale')} AS hour_start",
-            "IF(hours_stale = 0, readings, 0) AS readings",
-            "heart_rate",
-            "hours_stale",
-        )
+        F.when(F.col("candidate_count") == 1, F.col("ends_last.encounter_id")).alias("matched_encounter_id"),
     )
 
 
 def abnormal_rate_by_demographics(patients: DataFrame, observations: DataFrame) -> DataFrame:
     """The share of readings flagged abnormal, by vital sign, gender and decade of age at the time."""
-    readings = observations.select("patient_id", "observation_id", "observation_code", "effective_time", "abnormal_flag")
-    decade = f"int({age_in_years('birth_date', 'effective_time')} DIV 10 * 10) AS age_decade"
+    people = checkpoint(patients.select("patient_id", "gender", "birth_date"))
+    decade = (age_in_years("birth_date", "effective_time") / 10).cast("int") * 10
     return (
-        salted_join(readings, patients.select("patient_id", "gender", "birth_date"), ["patient_id"], ["observation_id"])
-        .groupBy(*exprs("observation_code", "gender", decade))
+        salted_join(observations, people, ["patient_id"], spread_by=["observation_id"])
+        .groupBy("observation_code", "gender", decade.alias("age_decade"))
         .agg(
-            *exprs(
-                "count(*) AS observations",
-                "count(DISTINCT patient_id) AS patients",
-                "count_if(abnormal_flag) AS abnormal_observations",
-                "avg(int(abnormal_flag)) AS abnormal_rate",
-            )
+            F.count("*").alias("observations"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.count_if("abnormal_flag").alias("abnormal_observations"),
+            F.avg(F.col("abnormal_flag").cast("int")).alias("abnormal_rate"),
         )
     )

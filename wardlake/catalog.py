@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.analytics import queries as analytics
 from wardlake.identity import queries as identity
@@ -13,6 +14,7 @@ from wardlake.models import queries as models
 from wardlake.monitoring import queries as monitoring
 from wardlake.plans import queries as plans
 from wardlake.quality import queries as quality
+from wardlake.sources.lake import Lake
 from wardlake.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -26,3 +28,26 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 def purpose(name: str) -> str:
     """What a query is for, in one line."""
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
+
+
+def options(name: str) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    _, _, *optional = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in optional}
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, settings: Mapping[str, str]) -> DataFrame:
+    """Run a query whose options are given as text: numbers, ISO dates and times, or paths."""
+    defaults = options(name)
+
+    def value_of(option: str, text: str) -> object:
+        if option not in defaults:
+            raise ValueError(f"{name} has no option {option}; it has: {', '.join(defaults) or 'none'}")
+        if option == "lake":
+            return Lake(spark, text)
+        default = defaults[option]
+        if isinstance(default, date):
+            return default.fromisoformat(text)
+        return text if default is None else type(default)(text)
+
+    return QUERIES[name](spark, data_dir, **{option: value_of(option, text) for option, text in settings.items()})

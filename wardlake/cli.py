@@ -7,17 +7,20 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.catalog import QUERIES, purpose
-from wardlake.entities import ENTITIES, PATIENTS
-from wardlake.plans import deliveries, extracts, merges, resources, warehousing
+from wardlake.catalog import QUERIES, options, purpose, run_query
+from wardlake.entities import ENTITIES, OBSERVATIONS, PATIENTS
+from wardlake.models import length_of_stay, readmission
+from wardlake.plans import backfill, deliveries, extracts, merges, resources, warehousing
 from wardlake.plans.full_run import run_bronze_to_gold
 from wardlake.plans.gold import GOLD_TABLES, PATIENT_360
 from wardlake.plans.ingest import DEFAULT_SOURCE, ingest_folder
-from wardlake.plans.silver import rebuild_silver
+from wardlake.plans.silver import landed_between, read_bronze, rebuild_silver
 from wardlake.quality import suites
 from wardlake.quality.expectations import QualityError, require
 from wardlake.session import for_each, start_session
@@ -51,12 +54,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def gold(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a gold table from silver, or refresh only its rows that silver's changes touch."""
-    table, lake = _GOLD_TABLES[args.table], Lake(spark, args.lake)
-    if args.refresh:
-        table.refresh(lake)
-    else:
-        table.rebuild(lake)
+    """Rebuild a gold table from silver."""
+    _GOLD_TABLES[args.table].rebuild(Lake(spark, args.lake))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Fold newly landed bronze rows into silver, and update only the gold rows that have changed."""
+    _GOLD_TABLES[args.table].apply_bronze(Lake(spark, args.lake))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +80,19 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     _gate(suites.validate_silver(_warehouse(spark, args)), "success")
 
 
+def merge_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite silver rows with the last record delivered for their id."""
+    lake = Lake(spark, args.lake)
+    merges.upsert_deliveries(lake, _ENTITIES[args.entity], landed_between(lake.bronze_files().read(), args.since))
+
+
+def by_day(spark: SparkSession, args: Namespace) -> None:
+    """Store the observations by the day they were measured, or backfill the days that later deliveries change."""
+    lake = Lake(spark, args.lake)
+    job = backfill.backfill if args.since else backfill.store_by_day
+    job(lake, landed_between(read_bronze(lake, OBSERVATIONS), args.since))
+
+
 def merge_resources(spark: SparkSession, args: Namespace) -> None:
     """Upsert silver patients from a folder of Patient JSON documents."""
     merges.merge_resources(Lake(spark, args.lake), read_document_folder(spark, args.documents))
@@ -106,9 +123,23 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder or a lake, and show its first rows or write them all."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(run_query(spark, args.name, args.data, dict(args.set)), args.output)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score the silver encounters with a stored model, without training."""
+    lake, model = Lake(spark, args.lake), PipelineModel.load(args.model)
+    patients, encounters, observations = (lake.silver(entity).read() for entity in ENTITIES)
+    if args.kind == "readmission":
+        scored = readmission.score(model, readmission.discharge_features(patients, encounters, observations))
+    else:
+        scored = length_of_stay.score(model, length_of_stay.admission_features(patients, encounters))
+    _deliver(scored, args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(_ROWS_SHOWN)
 
@@ -132,10 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     kind.add_argument("--warehouse", help="where a warehouse in Spark's catalog keeps its tables")
     kind.add_argument("--jdbc", type=Path, help="a JSON file with a database's url, options and table_options")
     warehouse.add_argument("--database", default="warehouse", help="the name of a warehouse in Spark's catalog")
+    since = argparse.ArgumentParser(add_help=False)
+    since.add_argument("--since", type=datetime.fromisoformat, help="take only what landed from this time on (UTC)")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new Parquet folder for the result; default: show the first rows")
 
     parser = argparse.ArgumentParser(prog="wardlake", description="A clinical lakehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries.")
+    commands.add_parser("list", help="List the queries and their options.")
 
     def add(job: Callable[..., None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
@@ -152,9 +187,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, lake, warehouse)
 
-    command = add(gold, lake)
-    command.add_argument("--table", choices=_GOLD_TABLES, default=PATIENT_360.name)
-    command.add_argument("--refresh", action="store_true")
+    for job in (gold, refresh):
+        add(job, lake).add_argument("--table", choices=_GOLD_TABLES, default=PATIENT_360.name)
 
     command = add(run, lake, warehouse)
     command.add_argument("--run-name", help="default: a new run")
@@ -162,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     add(models, warehouse)
     add(validate, warehouse)
 
+    add(merge_deliveries, lake, since).add_argument("--entity", required=True, choices=_ENTITIES)
+    add(by_day, lake, since)
+
     command = add(merge_resources, lake)
     command.add_argument("--documents", required=True, help="a folder with one document per .json file")
 
@@ -178,10 +215,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--data", required=True, help="the folder of the datasets to follow")
 
-    command = add(query)
+    command = add(query, output)
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     command.add_argument("--data", required=True, help="a folder of Parquet datasets, or a lake's root")
-    command.add_argument("--output", help="a new Parquet folder for the result")
+    command.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"))
+
+    command = add(score, lake, output)
+    command.add_argument("kind", choices=["readmission", "length-of-stay"])
+    command.add_argument("--model", required=True, help="the model_path that the model was trained with")
     return parser
 
 
@@ -189,7 +230,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a quality check failed."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        print("\n".join(f"{name:36} {purpose(name)}" for name in QUERIES))
+        for name in QUERIES:
+            print(f"{name:33} {purpose(name)}", *(f"[{option}]" for option in options(name)))
         return 0
     try:
         args.job(SparkSession.getActiveSession() or start_session(f"wardlake {args.command}"), args)

@@ -94,12 +94,3 @@ OBSERVATIONS = Entity(
 )
 
 ENTITIES = (PATIENTS, ENCOUNTERS, OBSERVATIONS)
-
-# Clinical constants: the range of a believable vital sign, the heart rate above which a reading is abnormal,
-# and the hours after a discharge within which an admission is a readmission.
-PLAUSIBLE_MIN, PLAUSIBLE_MAX = 0, 300
-HIGH_HEART_RATE = 120
-READMISSION_HOURS = 720
-
-PLAUSIBLE_VALUE = f"observation_value BETWEEN {PLAUSIBLE_MIN} AND {PLAUSIBLE_MAX}"
-COMPLETED_STAY = "admit_time <= discharge_time"

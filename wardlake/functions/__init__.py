@@ -1 +1 @@
-"""Column expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Column expressions. They are all built from Spark's own functions, so no row leaves the JVM."""

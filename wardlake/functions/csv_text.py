@@ -7,24 +7,34 @@ quantifiers are possessive: matching takes linear time and no stack, however lon
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardlake.functions.columns import ColumnOrName
+
+# A quoted part, in which anything may occur, and then whatever comes before the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BLANK_LINES = r"(?: *+\r?\n)*+"
 _RECORD = rf"\G(?:\A\uFEFF)?+{_BLANK_LINES}(?! *+\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def records(text: str) -> str:
+def records(text: ColumnOrName) -> Column:
     """The array of a file's records, header included, without byte order mark, blank lines and line ends."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 1)"
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
-def header(text: str) -> str:
+def header(text: ColumnOrName) -> Column:
     """The names in a file's first record; none if the file has no record."""
-    first = f"regexp_extract({text}, r'{_RECORD}', 1)"
-    return f"IF({first} = '', array(), {fields(first)})"
+    first = F.regexp_extract(text, _RECORD, 1)
+    return F.when(first == "", F.array()).otherwise(fields(first))
 
 
-def fields(record: str) -> str:
+def fields(record: ColumnOrName) -> Column:
     """The array of a record's fields, unquoted. A record without quotes is simply split."""
-    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    quoted = f"transform(regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1), field -> {unquoted})"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(F.contains(record, F.lit('"')), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

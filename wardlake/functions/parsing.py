@@ -6,39 +6,47 @@ spelling that the feeds are meant to use.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardlake.functions.columns import ColumnOrName, as_column
+
 _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _DATE = rf"^ *{_DAY}(?:[T ]|\z)"
 _TIME = rf"^ *{_DAY}(?:[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)? *\z"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def read_text(column: str) -> str:
+def read_text(text: Column) -> Column:
     """Empty text is null; otherwise outer spaces go, while tabs, case and Unicode stay."""
-    return f"IF({column} = '', NULL, trim({column}))"
+    return F.when(text != "", F.trim(text))
 
 
-def read_date(column: str) -> str:
+def read_date(text: Column) -> Column:
     """The ISO date that the text starts with; a time of day after it is ignored."""
-    return f"IF({column} RLIKE r'{_DATE}', try_cast({column} AS DATE), NULL)"
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def read_time(column: str) -> str:
+def read_time(text: Column) -> Column:
     """An ISO date or date and time, without a zone."""
-    return f"IF({column} RLIKE r'{_TIME}', try_cast({column} AS TIMESTAMP_NTZ), NULL)"
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
-def read_number(column: str) -> str:
+def read_number(text: Column) -> Column:
     """A finite decimal number. Adding zero folds '-0' into 0, so that equal numbers are also identical."""
-    number = f"try_cast({column} AS DOUBLE)"
-    return f"IF({column} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf'), {number} + 0D, NULL)"
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number + 0.0)
 
 
-def read_flag(column: str) -> str:
+def read_flag(text: Column) -> Column:
     """'true' or 'false' in any case. The usual spellings are tried first, which spares nearly every row a pattern."""
     return (
-        f"CASE WHEN {column} = 'False' THEN false WHEN {column} = 'True' THEN true "
-        rf"WHEN {column} RLIKE r'^ *(?i:false) *\z' THEN false "
-        rf"WHEN {column} RLIKE r'^ *(?i:true) *\z' THEN true END"
+        F.when(text == "False", False)
+        .when(text == "True", True)
+        .when(text.rlike(r"^ *(?i:false) *\z"), False)
+        .when(text.rlike(r"^ *(?i:true) *\z"), True)
     )
 
 
@@ -51,16 +59,17 @@ _READERS = {
 }
 
 
-def read_as(column: str, data_type: str) -> str:
+def read_as(text: ColumnOrName, data_type: str) -> Column:
     """Delivered text as a value of a silver type."""
-    return _READERS[data_type](column)
+    return _READERS[data_type](as_column(text))
 
 
-def write_as(column: str, data_type: str) -> str:
+def write_as(value: ColumnOrName, data_type: str) -> Column:
     """A silver value as the feeds spell it: ISO times with no or six decimals, flags as True or False."""
+    text = as_column(value).cast("string")
     if data_type == "timestamp_ntz":
-        text = f"replace(CAST({column} AS STRING), ' ', 'T')"
-        return f"IF(contains({text}, '.'), rpad({text}, 26, '0'), {text})"
+        iso = F.replace(text, F.lit(" "), F.lit("T"))
+        return F.when(iso.contains("."), F.rpad(iso, len("yyyy-MM-ddTHH:mm:ss.SSSSSS"), "0")).otherwise(iso)
     if data_type == "boolean":
-        return f"CASE {column} WHEN true THEN 'True' WHEN false THEN 'False' END"
-    return f"CAST({column} AS STRING)"
+        return F.when(text == "true", "True").when(text == "false", "False")
+    return text

@@ -1,63 +1,77 @@
 """Arithmetic on times without a zone.
 
-``date_trunc``, ``timestampdiff`` and ``date_format`` pass such times through the session's zone and move those
+``date_trunc``, ``timestamp_diff`` and ``date_format`` pass such times through the session's zone and move those
 that fall into a clock change. Nothing here depends on that zone.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 
-def seconds_between(start: str, end: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardlake.functions.columns import ColumnOrName, as_column
+
+_EPOCH = datetime(1970, 1, 1)
+
+
+def time_literal(time: datetime) -> Column:
+    """A fixed time. ``F.lit`` would read it in the machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact seconds from ``start`` to ``end`` as a decimal; negative if ``end`` is the earlier."""
-    return f"CAST(({end}) - ({start}) AS DECIMAL(18, 6))"
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Unrounded hours from ``start`` to ``end``."""
-    return f"(CAST({seconds_between(start, end)} AS DOUBLE) / 3600)"
+    return seconds_between(start, end).cast("double") / 3600
 
 
-def plus_hours(time: str, hours: str | int) -> str:
+def plus_hours(time: ColumnOrName, hours: Column | int) -> Column:
     """``time`` moved by whole hours."""
-    return f"({time} + make_dt_interval(0, CAST({hours} AS INT)))"
+    return as_column(time) + F.make_dt_interval(hours=F.lit(hours).cast("int"))
+
+
+def latest_first(time: ColumnOrName) -> Column:
+    """A value that is smallest for the latest time, for descending order inside a struct."""
+    return time_literal(_EPOCH) - as_column(time)
 
 
-def day_of(time: str) -> str:
+def day_of(time: ColumnOrName) -> Column:
     """The calendar date of a time."""
-    return f"CAST({time} AS DATE)"
+    return as_column(time).cast("date")
 
 
-def midnight(day: str) -> str:
+def midnight(day: ColumnOrName) -> Column:
     """The first instant of a date."""
-    return f"CAST({day} AS TIMESTAMP_NTZ)"
+    return as_column(day).cast("timestamp_ntz")
 
 
-def hour_of(time: str) -> str:
+def hour_of(time: ColumnOrName) -> Column:
     """The start of the clock hour that holds a time."""
-    return plus_hours(midnight(day_of(time)), f"hour({time})")
+    return plus_hours(midnight(day_of(time)), F.hour(time))
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the month that holds a time."""
-    return f"trunc({day_of(time)}, 'MONTH')"
+    return F.trunc(day_of(time), "month")
 
 
-def from_epoch_micros(micros: str) -> str:
-    """The time in UTC that lies so many microseconds after the start of 1970."""
-    return f"(TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL 1 MICROSECOND)"
+def in_utc(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant, such as a file's modification time."""
+    return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def in_utc(instant: str) -> str:
-    """What a clock in UTC shows at an instant, such as the present or a file's modification time."""
-    return from_epoch_micros(f"unix_micros({instant})")
+def utc_now() -> Column:
+    return in_utc(F.current_timestamp())
 
 
-def age_in_years(birth_date: str, time: str) -> str:
+def age_in_years(birth_date: ColumnOrName, time: ColumnOrName) -> Column:
     """Completed years at ``time``, null before birth. A 29 February birthday otherwise falls on 1 March."""
-    day = day_of(time)
-    birthday_ahead = f"month({day}) * 100 + day({day}) < month({birth_date}) * 100 + day({birth_date})"
-    return f"IF({birth_date} <= {day}, year({day}) - year({birth_date}) - int({birthday_ahead}), NULL)"
-
-
-UTC_NOW = in_utc("current_timestamp()")
-STAY_HOURS = hours_between("admit_time", "discharge_time")
+    born, day = as_column(birth_date), day_of(time)
+    birthday_ahead = F.month(day) * 100 + F.day(day) < F.month(born) * 100 + F.day(born)
+    return F.when(born <= day, F.year(day) - F.year(born) - birthday_ahead.cast("int"))

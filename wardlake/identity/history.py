@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import PATIENTS
 from wardlake.operators.ordered import following, in_order, position, previous
@@ -29,22 +30,22 @@ def history_table(lake: Lake) -> Table:
 
 def patient_history(raw_patients: DataFrame) -> DataFrame:
     """A slowly changing dimension of type 2: a version opens whenever a delivery differs from the one before."""
-    content = f"struct({', '.join(PATIENTS.attributes)})"
+    content = F.struct(*PATIENTS.attributes)
     parsed = identified(raw_patients.drop("source_file"), PATIENTS)
     deliveries = first_per_key(parsed, ["patient_id", "landed_at"], precedence(PATIENTS))
     versions = (
         in_order(deliveries, ["patient_id"], ["landed_at"])
         .scan(last_content=previous(content))
-        .where(f"{content} IS DISTINCT FROM last_content")
+        .where(~F.equal_null(content, "last_content"))
         .scan(version=position(), valid_to=following("landed_at"))
     )
-    return versions.rows.selectExpr(
+    return versions.rows.select(
         "patient_id",
-        "int(version) AS version",
+        F.col("version").cast("int"),
         *PATIENTS.attributes,
-        "landed_at AS valid_from",
+        F.col("landed_at").alias("valid_from"),
         "valid_to",
-        "valid_to IS NULL AS is_current",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
@@ -54,14 +55,14 @@ def encounters_with_patient_as_of(encounters: DataFrame, history: DataFrame) ->
     Registrations land after the fact, so the first version also covers all the time before it.
     """
     admissions = encounters.selectExpr("patient_id", "admit_time AS instant", "encounter_id AS id")
-    versions = history.selectExpr(
+    versions = history.select(
         "patient_id",
-        "IF(version = 1, NULL, valid_from) AS instant",
-        "'' AS id",
-        "struct(version, family_name, city, source_system) AS payload",
+        F.when(F.col("version") > 1, F.col("valid_from")).alias("instant"),
+        F.col("version").cast("string").alias("id"),
+        F.struct("version", "family_name", "city", "source_system").alias("payload"),
     )
     return (
         latest_at_or_before(admissions, versions, ["patient_id"])
-        .selectExpr("*", "IF(instant IS NULL, NULL, found) AS as_of")
+        .withColumn("as_of", F.when(F.isnotnull("instant"), F.col("found")))
         .selectExpr("id AS encounter_id", "patient_id", "instant AS admit_time", "as_of.*")
     )

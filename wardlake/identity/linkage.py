@@ -8,15 +8,13 @@ both kinds of pair to counts of at most 4^5 patterns of outcomes, and only those
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import literal
-from wardlake.identity.duplicates import folded, links_to_first, name_blocks
+from wardlake.identity.duplicates import comparable, links_to_first, name_blocks
 from wardlake.operators.joins import salted_join
 from wardlake.operators.similarity import near_texts
 from wardlake.session import run_together
@@ -24,9 +22,12 @@ from wardlake.sources.scratch import Stored, checkpoint
 
 # The compared fields, with the number of edits that still counts as close.
 CLOSE_EDITS = {"given_name": 2, "family_name": 2, "birth_date": 1, "gender": 0, "city": 2}
-OUTCOMES = ("different", "close", "equal", "unknown")
-_UNKNOWN = OUTCOMES.index("unknown")
+OUTCOMES = ["different", "close", "equal", "unknown"]
+_DIFFERENT, _CLOSE, _EQUAL, _UNKNOWN = range(len(OUTCOMES))
 
+_IDENTIFYING = ("given_name", "family_name", "birth_date", "city")
+
+# About this many random pairs are drawn where the table allows, from hash buckets of this size.
 _STRANGER_PAIRS = 250_000
 _BUCKET_SIZE = 1000
 
@@ -41,33 +42,23 @@ class LinkageModel:
 
 def probabilistic_linkage(patients: DataFrame, min_probability: float = 0.5) -> tuple[DataFrame, LinkageModel]:
     """The likely duplicates with the outcome of each comparison, their weight and probability; and the model."""
-    people = checkpoint(
-        patients.selectExpr(
-            "patient_id",
-            "source_system",
-            "string(birth_date) AS birth_date",
-            "CASE WHEN lower(gender) IN ('m', 'male') THEN 'm' WHEN lower(gender) IN ('f', 'female') THEN 'f' END AS gender",
-            *map(folded, ("given_name", "family_name", "city")),
-        )
-    )
+    gender = F.when(F.lower("gender").isin("m", "male"), "m").when(F.lower("gender").isin("f", "female"), "f")
+    as_text = {"gender": gender, "birth_date": F.col("birth_date").cast("string")}
+    people = checkpoint(comparable(patients).withColumns(as_text))
     candidates, strangers = run_together(
         patients.sparkSession,
-        [lambda: checkpoint(_compare(_candidates(people))).rows, partial(_pattern_counts, _compare(_strangers(people)))],
+        [lambda: checkpoint(_compare(_candidates(people))).rows, lambda: _pattern_counts(_compare(_strangers(people)))],
     )
     model = _fit(_pattern_counts(candidates), strangers, people.count * (people.count - 1) / 2)
 
-    evidence = " + ".join(f"array({', '.join(map(literal, model.weights[name]))})[{name}]" for name in CLOSE_EDITS)
-    labels = f"array({', '.join(map(literal, OUTCOMES))})"
-    scored = candidates.selectExpr(
-        "a.patient_id AS patient_id_a",
-        "b.patient_id AS patient_id_b",
-        "a.source_system AS source_system_a",
-        "b.source_system AS source_system_b",
-        *(f"{labels}[{name}] AS {name}_agreement" for name in CLOSE_EDITS),
-        f"{evidence} AS match_weight",
-        f"1 / (1 + pow(2, -({evidence} + {literal(model.prior_weight)}))) AS match_probability",
+    evidence = sum(F.get(F.lit(model.weights[name]), name) for name in CLOSE_EDITS)
+    scored = candidates.select(
+        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("patient_id", "source_system") for side in "ab"),
+        *(F.get(F.lit(OUTCOMES), name).alias(f"{name}_agreement") for name in CLOSE_EDITS),
+        evidence.alias("match_weight"),
+        (1 / (1 + F.pow(2.0, -(evidence + model.prior_weight)))).alias("match_probability"),
     )
-    return scored.where(f"match_probability >= {literal(min_probability)}"), model
+    return scored.where(F.col("match_probability") >= min_probability), model
 
 
 def _candidates(people: Stored) -> DataFrame:
@@ -75,41 +66,48 @@ def _candidates(people: Stored) -> DataFrame:
 
     Registrations that agree are each paired with the first of them, which links the group without all its pairs.
     """
-    identifying = ("given_name", "family_name", "birth_date", "city")
-
-    def typing_errors() -> DataFrame:
-        spellings = name_blocks(people.rows).groupBy("block", "text").agg(F.expr("min(patient_id) AS id"))
-        return near_texts(checkpoint(spellings).rows).selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)")
-
-    rules = [identifying, *combinations(identifying, 3)]
-    agreeing, mistyped = run_together(people.rows.sparkSession, [partial(links_to_first, people.rows, rules), typing_errors])
-    pairs = agreeing.union(mistyped).distinct().toDF("id_a", "id_b")
-    for side, other in (("a", "b"), ("b", "a")):
-        records = people.derive(people.rows.selectExpr(f"patient_id AS id_{side}", f"struct(*) AS {side}"))
-        pairs = salted_join(pairs, records, [f"id_{side}"], [f"id_{other}"])
+
+    def agreeing() -> DataFrame:
+        return links_to_first(people.rows, [_IDENTIFYING, *combinations(_IDENTIFYING, 3)])
+
+    def mistyped() -> DataFrame:
+        spellings = name_blocks(people.rows).groupBy("block", "text").agg(F.min("patient_id").alias("id"))
+        return near_texts(checkpoint(spellings).rows).select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
+
+    exact, near = run_together(people.rows.sparkSession, [agreeing, mistyped])
+    pairs = exact.union(near).distinct().toDF("id_a", "id_b")
+    for side in ("a", "b"):
+        records = people.derive(people.rows.select(F.col("patient_id").alias(f"id_{side}"), F.struct("*").alias(side)))
+        pairs = salted_join(pairs, records, [f"id_{side}"], spread_by=["id_a", "id_b"])
     return pairs
 
 
 def _strangers(people: Stored) -> DataFrame:
     """Random pairs: each person with the next few of their hash bucket. A large table needs only one each."""
     partners = min(max(_STRANGER_PAIRS // max(people.count, 1), 1), 16)
-    buckets = people.count // _BUCKET_SIZE + 1
-    shuffled = f"PARTITION BY pmod(xxhash64(patient_id), {buckets}) ORDER BY hash(patient_id), patient_id"
-    others = f"collect_list(a) OVER ({shuffled} ROWS BETWEEN 1 FOLLOWING AND {partners} FOLLOWING)"
-    records = people.rows.selectExpr("patient_id", "struct(*) AS a")
-    return records.selectExpr("a", f"{others} AS others").selectExpr("a", "explode(others) AS b")
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(people.count // _BUCKET_SIZE + 1))
+    next_few = Window.partitionBy(bucket).orderBy(F.hash("patient_id"), "patient_id").rowsBetween(1, partners)
+    return (
+        people.rows.select("patient_id", F.struct("*").alias("a"))
+        .withColumn("others", F.collect_list("a").over(next_few))
+        .select("a", F.explode("others").alias("b"))
+    )
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
     """Add each field's outcome as its place in ``OUTCOMES``."""
-    outcomes = (
-        f"""CASE
-            WHEN a.{name} IS NULL OR b.{name} IS NULL THEN {_UNKNOWN}
-            WHEN a.{name} = b.{name} THEN 2
-            ELSE int(levenshtein(a.{name}, b.{name}, {edits}) > 0) END AS {name}"""
-        for name, edits in CLOSE_EDITS.items()
+
+    def outcome(a: Column, b: Column, close_edits: int) -> Column:
+        return (
+            F.when(a.isNull() | b.isNull(), _UNKNOWN)
+            .when(a == b, _EQUAL)
+            .when(F.levenshtein(a, b, threshold=close_edits) > 0, _CLOSE)
+            .otherwise(_DIFFERENT)
+        )
+
+    return pairs.withColumns(
+        {name: outcome(F.col(f"a.{name}"), F.col(f"b.{name}"), edits) for name, edits in CLOSE_EDITS.items()}
     )
-    return pairs.selectExpr("a", "b", *outcomes)
 
 
 def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.entities import ENCOUNTERS, PATIENTS
+from wardlake.entities import ENCOUNTERS, ENTITIES, PATIENTS
 from wardlake.identity import duplicates, history
 from wardlake.identity.linkage import probabilistic_linkage
-from wardlake.plans.inputs import raw_rows, silver_rows
+from wardlake.plans.inputs import raw_rows, silver_rows, silver_tables
+from wardlake.plans.marts import patient_summary
 from wardlake.sources.lake import Lake
 
 
-def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store every version of each patient's demographics with the period in which it was current."""
-    table = history.history_table(Lake.scratch(spark))
+    table = history.history_table(lake or Lake.scratch(spark))
     table.replace(history.patient_history(raw_rows(spark, data_dir, PATIENTS)))
     return table.read()
 
@@ -34,6 +35,13 @@ def master_patient_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.master_patient_index(silver_rows(spark, data_dir, PATIENTS))
 
 
+def person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the patient mart per person, across all the ids under which they were registered."""
+    patients, encounters, observations = silver_tables(spark, data_dir, *ENTITIES)
+    summary = patient_summary(patients, encounters, observations)
+    return duplicates.person_summary(duplicates.master_patient_index(patients), summary)
+
+
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how strongly each field indicates one person, and score the likely duplicates."""
     pairs, _ = probabilistic_linkage(silver_rows(spark, data_dir, PATIENTS))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.times import age_in_years
+from wardlake.functions.times import age_in_years, time_literal
 from wardlake.operators.joins import salted_join
+from wardlake.sources.scratch import checkpoint
 
 AGE_FEATURES = ("age", "age_unknown")
 
@@ -19,26 +23,39 @@ _OLDEST = 110
 
 def with_age(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Add ``AGE_FEATURES``: the age at admission, or 0 and a flag where it is unknown or cannot be true."""
-    born = salted_join(encounters, patients.select("patient_id", "birth_date"), ["patient_id"], ["encounter_id"], "left")
-    return born.selectExpr("*", f"{age_in_years('birth_date', 'admit_time')} AS years").selectExpr(
+    births = checkpoint(patients.select("patient_id", "birth_date"))
+    years = age_in_years("birth_date", "admit_time")
+    return salted_join(encounters, births, ["patient_id"], "left", spread_by=["encounter_id"]).select(
         *encounters.columns,
-        f"IF(years <= {_OLDEST}, years, 0) AS age",
-        f"IF(years <= {_OLDEST}, 0, 1) AS age_unknown",
+        F.when(years <= _OLDEST, years).otherwise(0).alias("age"),
+        F.when(years <= _OLDEST, 0).otherwise(1).alias("age_unknown"),
     )
 
 
-def category(column: str) -> str:
+def category(column: str) -> Column:
     """A category without the case and stray white space that some sites add."""
-    return rf"coalesce(lower(btrim({column}, ' \t ')), '')"
+    return F.coalesce(F.lower(F.btrim(column, F.lit(" \t\N{NO-BREAK SPACE}"))), F.lit(""))
 
 
-def fit_and_store(rows: DataFrame, inputs: Sequence[str], estimator: Estimator, path: str) -> PipelineModel:
-    """Fit an estimator, store it at a new path, and return it as any later job would load it from there.
+def with_split(stays: DataFrame, train_before: datetime) -> DataFrame:
+    """Add ``split``: 'train' for the stays discharged before a time, 'test' for the others. The rows are stored."""
+    split = F.when(F.col("discharge_time") < time_literal(train_before), "train").otherwise("test")
+    return checkpoint(stays.withColumn("split", split)).rows
+
+
+def fit_and_store(
+    rows: DataFrame, inputs: Sequence[str], estimator: Estimator, path: str, neutral_label: float
+) -> PipelineModel:
+    """Fit an estimator to the ``label`` and store it at a new path, from which ``PipelineModel.load`` reads it.
 
     Hashing the inputs needs no pass over the data and has a place for categories that training never saw.
+    Without any rows to learn from, as in a new lake, the model predicts ``neutral_label`` for everybody.
     """
     if rows.isEmpty():
-        raise ValueError("there are no rows to learn from before the training cutoff")
+        warnings.warn("there are no rows to learn from, so the model predicts a constant", stacklevel=2)
+        neutral = rows.sparkSession.range(1).select(F.lit(neutral_label).alias("label"))
+        rows = rows.unionByName(neutral, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=512)
-    Pipeline(stages=[hasher, estimator]).fit(rows).save(path)
-    return PipelineModel.load(path)
+    model = Pipeline(stages=[hasher, estimator]).fit(rows)
+    model.save(path)
+    return model

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs, literal
+from wardlake.functions.columns import or_zero, sum_where
 from wardlake.functions.times import day_of
+from wardlake.sources.scratch import checkpoint
 
 # Each week of history weighs this much of the week after it.
 _WEEKLY_DECAY = 0.8
@@ -17,46 +19,43 @@ _BASELINE_DAYS = 28
 
 
 def admissions_forecast(encounters: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """Forecast ``days`` from ``start`` on from the admissions before it, beside the actual ones and a flat baseline.
-
-    All that the model needs of a unit is a few sums, so any number of units is fitted in one aggregation.
-    """
-    decay = literal(_WEEKLY_DECAY)
-    daily = (
+    """Forecast ``days`` from ``start`` on from the admissions before it, beside the actual ones and a flat baseline."""
+    daily = checkpoint(
         encounters.dropna(subset=["hospital_unit", "admit_time"])
-        .groupBy(*exprs("hospital_unit", f"datediff({day_of('admit_time')}, {literal(start)}) AS day"))
+        .groupBy("hospital_unit", F.datediff(day_of("admit_time"), F.lit(start)).alias("day"))
         .count()
-    )
-
-    def admissions(condition: str) -> str:
-        return f"sum(IF({condition}, count, 0))"
-
-    by_weekday = ", ".join(admissions(f"day < 0 AND pmod(day, 7) = {weekday}") for weekday in range(7))
-    weeks_back = "((-1 - day) DIV 7)"
-    # Decimals make the sum independent of the order in which its terms arrive.
-    weighted = f"sum(IF(day < 0, count * CAST(pow({decay}, {weeks_back}) AS DECIMAL(13, 12)), 0))"
-    units = daily.groupBy("hospital_unit").agg(
-        *exprs(
-            f"{admissions('day < 0')} AS history",
-            f"array({by_weekday}) AS profile",
-            f"{weighted} AS weighted",
-            f"max({weeks_back}) + 1 AS weeks",
-            f"{admissions(f'day BETWEEN -{_BASELINE_DAYS} AND -1')} / {_BASELINE_DAYS} AS baseline_admissions",
-            f"array({', '.join(admissions(f'day = {day}') for day in range(days))}) AS actuals",
-        )
-    )
-    pooled = daily.selectExpr(f"struct(array({by_weekday}) AS profile, {admissions('day < 0')} AS history)").scalar()
-    level = f"weighted * (1 - {decay}) / (1 - pow({decay}, weeks))"
-    prior = f"{_PROFILE_PRIOR} * pooled.profile[pmod(day, 7)] / pooled.history"
+    ).rows
+    weekday = F.col("day") % 7
+    prior = _PROFILE_PRIOR * F.get("pooled.by_weekday", weekday) / F.col("pooled.admissions")
+    weekday_share = (F.get("by_weekday", weekday) + prior) / (F.col("admissions") + _PROFILE_PRIOR)
     return (
-        units.where("history > 0")
-        .withColumn("pooled", pooled)
-        .selectExpr("*", "posexplode(actuals) AS (day, actual_admissions)")
-        .selectExpr(
+        _fit_units(daily.where("day < 0"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .join(daily, ["hospital_unit", "day"], "left")
+        .select(
             "hospital_unit",
-            f"date_add({literal(start)}, day) AS forecast_day",
-            "actual_admissions",
+            F.date_add(F.lit(start), "day").alias("forecast_day"),
+            or_zero("count").alias("actual_admissions"),
             "baseline_admissions",
-            f"{level} * (profile[pmod(day, 7)] + {prior}) / (history + {_PROFILE_PRIOR}) AS forecast_admissions",
+            (F.col("weekly_level") * weekday_share).alias("forecast_admissions"),
         )
     )
+
+
+def _fit_units(history: DataFrame) -> DataFrame:
+    """All that the model needs of a unit is a few sums, so any number of units is fitted in one aggregation."""
+    day, count = F.col("day"), F.col("count")
+    profile = (
+        F.sum(count).alias("admissions"),
+        F.array(*(sum_where(F.pmod(day, F.lit(7)) == weekday, count) for weekday in range(7))).alias("by_weekday"),
+    )
+    weeks_back = F.floor((-1 - day) / 7)
+    # Decimals make the sum independent of the order in which its terms arrive.
+    weighted = F.sum(count * F.pow(_WEEKLY_DECAY, weeks_back).cast("decimal(13, 12)"))
+    sum_of_weights = (1 - F.pow(_WEEKLY_DECAY, F.max(weeks_back) + 1)) / (1 - _WEEKLY_DECAY)
+    units = history.groupBy("hospital_unit").agg(
+        *profile,
+        (weighted / sum_of_weights).alias("weekly_level"),
+        (sum_where(day >= -_BASELINE_DAYS, count) / _BASELINE_DAYS).alias("baseline_admissions"),
+    )
+    return units.withColumn("pooled", history.select(F.struct(*profile)).scalar())

@@ -2,49 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import literal
-from wardlake.functions.times import STAY_HOURS, day_of
-from wardlake.models.features import AGE_FEATURES, category, fit_and_store, with_age
-from wardlake.sources.scratch import checkpoint
+from wardlake.functions.clinical import stay_hours
+from wardlake.functions.times import day_of
+from wardlake.models.features import AGE_FEATURES, category, fit_and_store, with_age, with_split
 
 _INPUTS = (*AGE_FEATURES, "type_name", "unit_name", "type_in_unit", "weekend", "night")
 
 
 def admission_features(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """One row per admitted encounter: what is known at admission, and ``actual_hours`` once it has ended."""
-    return with_age(encounters.where("admit_time IS NOT NULL"), patients).selectExpr(
+    kind, unit = category("encounter_type"), category("hospital_unit")
+    return with_age(encounters.where("admit_time IS NOT NULL"), patients).select(
         "encounter_id",
         "discharge_time",
-        f"{STAY_HOURS} AS actual_hours",
+        stay_hours().alias("actual_hours"),
         *AGE_FEATURES,
-        f"{category('encounter_type')} AS type_name",
-        f"{category('hospital_unit')} AS unit_name",
-        "concat(type_name, '/', unit_name) AS type_in_unit",
-        f"int(weekday({day_of('admit_time')}) >= 5) AS weekend",
-        "int(hour(admit_time) NOT BETWEEN 6 AND 21) AS night",
+        kind.alias("type_name"),
+        unit.alias("unit_name"),
+        F.concat_ws("/", kind, unit).alias("type_in_unit"),
+        (F.weekday(day_of("admit_time")) >= 5).cast("int").alias("weekend"),
+        (~F.hour("admit_time").between(6, 21)).cast("int").alias("night"),
     )
 
 
 def train(features: DataFrame, path: str) -> PipelineModel:
     """Fit the model on finished stays in one pass, and store it."""
-    labelled = features.selectExpr("*", "ln(actual_hours) AS label")
-    return fit_and_store(labelled, _INPUTS, LinearRegression(solver="normal", regParam=0.002), path)
+    labelled = features.withColumn("label", F.log("actual_hours"))
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=0.002)
+    return fit_and_store(labelled, _INPUTS, regression, path, neutral_label=math.log(24))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``predicted_hours``. Rounding hides the last bits, which depend on the order in which tasks finish."""
-    return model.transform(features).selectExpr(*features.columns, "exp(round(prediction, 5)) AS predicted_hours")
+    return model.transform(features).select(*features.columns, F.exp(F.round("prediction", 5)).alias("predicted_hours"))
 
 
 def backtest(features: DataFrame, path: str, train_before: datetime) -> DataFrame:
     """Train on the stays discharged before ``train_before``, and predict all finished stays."""
-    split = f"IF(discharge_time < {literal(train_before)}, 'train', 'test') AS split"
-    stays = checkpoint(features.where("actual_hours > 0").selectExpr("*", split)).rows
+    stays = with_split(features.where("actual_hours > 0"), train_before)
     model = train(stays.where("split = 'train'"), path)
     return score(model, stays).select("encounter_id", "split", "actual_hours", "predicted_hours")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import literal
 from wardlake.sources.scratch import checkpoint
 
 VITALS = ("avg_heart_rate", "min_spo2", "max_temperature", "avg_resp_rate")
@@ -21,18 +21,18 @@ def vital_outlier_scores(encounter_vitals: DataFrame, threshold: float = OUTLIER
     """Score the encounters that have all four vital signs. Scores are null if the covariance has no inverse."""
     points = checkpoint(
         encounter_vitals.select("encounter_id", *VITALS).dropna(subset=VITALS),
-        mean=f"array({', '.join(f'avg({name})' for name in VITALS)})",
-        covariance=f"array({', '.join(f'covar_pop({a}, {b})' for a in VITALS for b in VITALS)})",
+        mean=F.array(*map(F.avg, VITALS)),
+        covariance=F.array(*(F.covar_pop(a, b) for a in VITALS for b in VITALS)),
     )
     score = None
     if points.count > len(VITALS):
         covariance = np.reshape(points.metrics["covariance"], (len(VITALS), -1))
         score = _distance(np.array(points.metrics["mean"]), covariance)
-    scored = points.rows.selectExpr("encounter_id", f"double({score or 'NULL'}) AS score")
-    return scored.selectExpr("*", f"score > {literal(threshold)} AS is_outlier")
+    scored = points.rows.select("encounter_id", F.lit(score).cast("double").alias("score"))
+    return scored.withColumn("is_outlier", F.col("score") > threshold)
 
 
-def _distance(mean: np.ndarray, covariance: np.ndarray) -> str | None:
+def _distance(mean: np.ndarray, covariance: np.ndarray) -> Column | None:
     """The distance as a sum of squares along the principal axes, which cannot turn negative by rounding."""
     spread = np.sqrt(np.diag(covariance))
     if (spread <= _NOISE * np.abs(mean)).any():
@@ -41,6 +41,6 @@ def _distance(mean: np.ndarray, covariance: np.ndarray) -> str | None:
     if variances[0] <= _NOISE * variances[-1]:
         return None
     whitening = (axes / np.sqrt(variances)).T / spread
-    centred = [f"({name} - {literal(centre)})" for name, centre in zip(VITALS, mean)]
-    along_axes = (" + ".join(f"{literal(w)} * {value}" for w, value in zip(row, centred)) for row in whitening)
-    return " + ".join(f"pow({coordinate}, 2)" for coordinate in along_axes)
+    centred = [F.col(name) - centre for name, centre in zip(VITALS, mean.tolist())]
+    coordinates = (sum(value * weight for value, weight in zip(centred, axis)) for axis in whitening.tolist())
+    return sum(coordinate**2 for coordinate in coordinates)

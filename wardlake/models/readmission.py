@@ -5,94 +5,95 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.entities import COMPLETED_STAY, PLAUSIBLE_VALUE, READMISSION_HOURS
-from wardlake.functions.expressions import exprs, literal
-from wardlake.functions.times import STAY_HOURS, plus_hours
-from wardlake.models.features import AGE_FEATURES, category, fit_and_store, with_age
+from wardlake.functions import clinical
+from wardlake.functions.columns import is_true, or_zero
+from wardlake.functions.times import plus_hours, time_literal
+from wardlake.models.features import AGE_FEATURES, category, fit_and_store, with_age, with_split
 from wardlake.operators.joins import salted_join
 from wardlake.operators.ordered import next_known, running_sum
-from wardlake.operators.sweep import BEFORE_PROBES, sweep
-from wardlake.sources.scratch import checkpoint
+from wardlake.operators.sweep import sweep
+from wardlake.sources.scratch import Stored, checkpoint
 
-# Each vital sign's unit, and the ordinary value that stands in when a stay has no reading of it.
-_VITALS = {"heart_rate": ("bpm", 80), "spo2": ("%", 97), "temperature": ("C", 37), "resp_rate": ("breaths/min", 16)}
+# The ordinary value of each vital sign, which stands in when a stay has no reading of it.
+_ORDINARY = {"heart_rate": 80, "spo2": 97, "temperature": 37, "resp_rate": 16}
 
-_INPUTS = (*AGE_FEATURES, *_VITALS, "unit_name", "log_hours", "log_stays", "log_visits", "log_abnormal", "unmonitored")
+_STAY_FEATURES = ("unit_name", "log_hours", "log_stays", "log_visits", "log_abnormal", "unmonitored")
+_INPUTS = (*AGE_FEATURES, *_ORDINARY, *_STAY_FEATURES)
 
 
 def discharge_features(patients: DataFrame, encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per completed inpatient stay: what was known at its discharge, and the outcome ``readmitted``."""
-    known = checkpoint(encounters.where("admit_time IS NOT NULL").drop("provider_id"))
-    stays = known.rows.where(f"encounter_type = 'inpatient' AND {COMPLETED_STAY}")
-    admissions = known.rows.selectExpr(
-        "patient_id",
-        "admit_time AS instant",
-        "encounter_id AS id",
-        f"{BEFORE_PROBES} AS phase",
-        "encounter_type <=> 'inpatient' AS inpatient",
-    )
-    in_context = sweep(
-        known.derive(stays.selectExpr("*", "discharge_time AS instant", "encounter_id AS id")),
-        admissions,
-        ["patient_id"],
-        stays_so_far=running_sum("int(inpatient)"),
-        visits_so_far=running_sum("int(NOT inpatient)"),
-        next_stay=next_known("IF(inpatient, instant, NULL)"),
-    )
-    ages = with_age(stays, patients).select("encounter_id", *AGE_FEATURES)
+    admitted = checkpoint(encounters.where("admit_time IS NOT NULL").drop("provider_id"))
+    stays = admitted.derive(admitted.rows.where(clinical.is_inpatient() & clinical.is_completed_stay()))
+    readmitted = F.col("next_stay") <= plus_hours("discharge_time", clinical.READMISSION_HOURS)
     return (
-        in_context.join(ages, "encounter_id")
+        with_age(_with_other_encounters(stays, admitted.rows), patients)
         .join(_vitals_until_discharge(stays, observations), "encounter_id", "left")
-        .selectExpr(
+        .select(
             "encounter_id",
             "discharge_time",
-            f"(next_stay <= {plus_hours('discharge_time', READMISSION_HOURS)}) IS TRUE AS readmitted",
+            is_true(readmitted).alias("readmitted"),
             *AGE_FEATURES,
-            *(f"coalesce({code} - {ordinary}, 0) AS {code}" for code, (_, ordinary) in _VITALS.items()),
-            f"{category('hospital_unit')} AS unit_name",
-            f"log1p({STAY_HOURS}) AS log_hours",
-            "ln(stays_so_far) AS log_stays",
-            "log1p(visits_so_far) AS log_visits",
-            "log1p(coalesce(abnormal, 0)) AS log_abnormal",
-            "int(abnormal IS NULL) AS unmonitored",
+            *(or_zero(F.col(code) - ordinary).alias(code) for code, ordinary in _ORDINARY.items()),
+            category("hospital_unit").alias("unit_name"),
+            F.log1p(clinical.stay_hours()).alias("log_hours"),
+            F.log("stays_so_far").alias("log_stays"),
+            F.log1p("visits_so_far").alias("log_visits"),
+            F.log1p(or_zero("abnormal")).alias("log_abnormal"),
+            F.isnull("abnormal").cast("int").alias("unmonitored"),
         )
     )
 
 
-def _vitals_until_discharge(stays: DataFrame, observations: DataFrame) -> DataFrame:
-    readings = observations.where(f"encounter_id IS NOT NULL AND observation_value != 0 AND {PLAUSIBLE_VALUE}")
+def _with_other_encounters(stays: Stored, admitted: DataFrame) -> DataFrame:
+    """Add the patient's inpatient stays and other visits up to each discharge, and the next inpatient admission."""
+    inpatient = F.col("inpatient")
+    discharges = stays.rows.selectExpr("*", "discharge_time AS instant", "encounter_id AS id")
+    admissions = admitted.withColumn("inpatient", is_true(clinical.is_inpatient()))
+    return sweep(
+        stays.derive(discharges),
+        admissions.selectExpr("patient_id", "admit_time AS instant", "encounter_id AS id", "inpatient"),
+        ["patient_id"],
+        stays_so_far=running_sum(inpatient.cast("int")),
+        visits_so_far=running_sum((~inpatient).cast("int")),
+        next_stay=next_known(F.when(inpatient, F.col("instant"))),
+    )
+
+
+def _vitals_until_discharge(stays: Stored, observations: DataFrame) -> DataFrame:
+    value = F.col("observation_value")
+    readings = observations.where(F.isnotnull("encounter_id") & clinical.is_plausible() & (value != 0))
+    discharges = stays.derive(stays.rows.select("encounter_id", "discharge_time"))
     means = (
-        f"avg(observation_value) FILTER (WHERE observation_code = '{code}' AND unit = '{unit}') AS {code}"
-        for code, (unit, _) in _VITALS.items()
+        F.avg(F.when(clinical.is_reading_of(code, unit), value)).alias(code)
+        for code, unit in clinical.VITAL_UNITS.items()
     )
     return (
-        salted_join(readings, stays.select("encounter_id", "discharge_time"), ["encounter_id"], ["observation_id"])
+        salted_join(readings, discharges, ["encounter_id"], spread_by=["observation_id"])
         .where("effective_time <= discharge_time")
         .groupBy("encounter_id")
-        .agg(*exprs(*means, "count_if(abnormal_flag) AS abnormal"))
+        .agg(*means, F.count_if("abnormal_flag").alias("abnormal"))
     )
 
 
 def train(features: DataFrame, path: str) -> PipelineModel:
-    """Fit the model on stays whose outcome is known, and store it."""
-    labelled = features.selectExpr("*", "double(readmitted) AS label")
-    return fit_and_store(labelled, _INPUTS, LogisticRegression(regParam=0.01), path)
+    """Fit the model on stays whose outcome is known, and store it. Reweighted least squares needs only a few passes."""
+    labelled = features.withColumn("label", F.col("readmitted").cast("double"))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01)
+    return fit_and_store(labelled, _INPUTS, regression, path, neutral_label=0.5)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``risk``. Six decimals hide the last bits, which depend on the order in which tasks finish."""
-    risk = F.round(vector_to_array(F.col("probability"))[1], 6).alias("risk")
-    return model.transform(features).select(*features.columns, risk)
+    return model.transform(features).select(*features.columns, F.round("prediction", 6).alias("risk"))
 
 
 def backtest(features: DataFrame, path: str, train_before: datetime, known_before: datetime) -> DataFrame:
     """Train on the discharges before ``train_before``, and score all of those before ``known_before``."""
-    split = f"IF(discharge_time < {literal(train_before)}, 'train', 'test') AS split"
-    stays = checkpoint(features.where(f"discharge_time < {literal(known_before)}").selectExpr("*", split)).rows
+    stays = with_split(features.where(F.col("discharge_time") < time_literal(known_before)), train_before)
     model = train(stays.where("split = 'train'"), path)
     return score(model, stays).select("encounter_id", "split", "readmitted", "risk")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import literal
+from wardlake.functions.columns import or_zero
 from wardlake.session import run_together
 from wardlake.sources.scratch import checkpoint
 
@@ -24,16 +24,19 @@ def patient_segments(summary: DataFrame, segments: int = 5, seed: int = 0, start
     Many patients share the same counts, so the clustering runs on the distinct points, weighted. The best of
     several starts is kept, and segments are numbered from the lightest use of care to the heaviest.
     """
-    moments = {f"{kind}_{name}": f"{kind}(log1p({name}))" for name in COUNTS for kind in ("avg", "stddev_pop")}
-    patients = checkpoint(summary.select("patient_id", *COUNTS), **moments)
-    if not any(patients.metrics[f"stddev_pop_{name}"] for name in COUNTS):
+    logarithms = [F.log1p(name) for name in COUNTS]
+    # Rounding hides the last bits, which depend on the order in which tasks finish.
+    patients = checkpoint(
+        summary.select("patient_id", *COUNTS),
+        means=F.array(*(F.round(F.avg(value), 10) for value in logarithms)),
+        spreads=F.array(*(F.round(F.stddev_pop(value), 10) for value in logarithms)),
+    )
+    if not any(patients.metrics["spreads"]):
         return patients.rows.withColumn("segment", F.lit(0))
 
-    def standardized(name: str) -> str:
-        mean, spread = (round(patients.metrics[f"{kind}_{name}"], 10) for kind in ("avg", "stddev_pop"))
-        return f"(log1p({name}) - {literal(mean)}) / {literal(spread)}" if spread else "0D"
-
-    features = array_to_vector(F.expr(f"array({', '.join(map(standardized, COUNTS))})"))
+    scales = zip(logarithms, patients.metrics["means"], patients.metrics["spreads"])
+    standardized = (or_zero(F.try_divide(value - mean, F.lit(spread))) for value, mean, spread in scales)
+    features = array_to_vector(F.array(*standardized))
     # The seeded starts are drawn by position, so the points are laid out in a way that only they determine.
     points = patients.rows.groupBy(*COUNTS).count().repartition(patients.count // _PATIENTS_PER_PARTITION + 1, *COUNTS)
     points = checkpoint(points.sortWithinPartitions(*COUNTS)).rows.withColumn("features", features)
@@ -46,5 +49,6 @@ def patient_segments(summary: DataFrame, segments: int = 5, seed: int = 0, start
 
     centres = best.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
-    segment = f"int(array_position(array({', '.join(map(str, by_use))}), prediction)) - 1 AS segment"
-    return best.transform(patients.rows.withColumn("features", features)).selectExpr("patient_id", *COUNTS, segment)
+    segment = F.array_position(F.lit(by_use), F.col("prediction")).cast("int") - 1
+    clustered = best.transform(patients.rows.withColumn("features", features))
+    return clustered.select("patient_id", *COUNTS, segment.alias("segment"))

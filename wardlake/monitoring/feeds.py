@@ -1,82 +1,77 @@
-"""Whether the sites' feeds arrive: completely, daily, in the usual volume, on time and with the usual values."""
+"""Whether the sites' feeds arrive: daily, in the usual volume, on time and with the usual values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.entities import OBSERVATIONS
-from wardlake.functions.expressions import exprs
+from wardlake.functions.columns import sum_where
 from wardlake.functions.times import day_of, hours_between, month_of
 from wardlake.operators.ordered import in_order, running_sum, total
 from wardlake.operators.quantiles import distribution, nearest_rank
 from wardlake.operators.ranking import first_per_key
 from wardlake.plans.silver import parse
 
-_INGESTED_CSV = "status = 'INGESTED' AND endswith(file_name, '.csv')"
-_FEED_AND_DAY = (
-    "source_name",
-    "regexp_extract(file_name, '^[^_.]*', 0) AS entity",
-    f"{day_of('landed_at')} AS delivery_day",
-)
-# A feed has one row per day by the time this window sees it.
-_FEED_BY_DAY = "PARTITION BY source_name, entity ORDER BY delivery_day"
-
-
-def reconcile_ingestion_log(log: DataFrame, raw: Iterable[DataFrame]) -> DataFrame:
-    """Each CSV file's latest logged row count beside the rows that bronze holds of it."""
-    latest = first_per_key(log.where(_INGESTED_CSV), ["file_name"], ["landed_at DESC", "id DESC"])
-    files = reduce(DataFrame.union, (rows.selectExpr("source_file AS file_name") for rows in raw))
-    outcome = """CASE
-        WHEN id IS NULL THEN 'not_logged'
-        WHEN row_count IS NULL THEN 'no_count'
-        WHEN row_count = coalesce(count, 0) THEN 'match'
-        ELSE 'mismatch' END AS outcome"""
-    both = latest.join(files.groupBy("file_name").count(), "file_name", "full")
-    return both.selectExpr("file_name", "bigint(row_count) AS logged_rows", "coalesce(count, 0) AS bronze_rows", outcome)
+_FEED_DAY = ("source_name", "entity", "delivery_day")
+
+
+def ingested_csv_files(log: DataFrame) -> DataFrame:
+    """The log's entries for CSV files that were taken in."""
+    return log.where("status = 'INGESTED' AND endswith(file_name, '.csv')")
+
+
+def _with_feed_day(entries: DataFrame) -> DataFrame:
+    """A feed is a source and the entity that its file names start with."""
+    entity = F.regexp_extract("file_name", "^[^_.]*", 0)
+    return entries.withColumns({"entity": entity, "delivery_day": day_of("landed_at")})
+
+
+def _feed_by_day() -> WindowSpec:
+    """A feed has one row per day by the time this window sees it."""
+    return Window.partitionBy("source_name", "entity").orderBy("delivery_day")
 
 
 def delivery_gaps(log: DataFrame) -> DataFrame:
     """The runs of days on which a feed brought no new file, up to the last day in the log."""
-    first_entries = log.where(_INGESTED_CSV).groupBy("source_name", "file_name").agg(F.expr("min(landed_at) AS landed_at"))
+    files = ingested_csv_files(log).groupBy("source_name", "file_name").agg(F.min("landed_at").alias("landed_at"))
+    last_day = log.select(day_of(F.max("landed_at"))).scalar()
     return (
-        first_entries.selectExpr(*_FEED_AND_DAY)
+        _with_feed_day(files)
+        .select(*_FEED_DAY)
         .distinct()
-        .selectExpr("*", f"lead(delivery_day) OVER ({_FEED_BY_DAY}) AS next_day")
-        .withColumn("last_day", log.selectExpr(day_of("max(landed_at)")).scalar())
-        .selectExpr("*", "coalesce(date_sub(next_day, 1), last_day) AS last_missing_day")
+        .withColumn("next_day", F.lead("delivery_day").over(_feed_by_day()))
+        .withColumn("last_missing_day", F.coalesce(F.date_sub("next_day", 1), last_day))
         .where("last_missing_day > delivery_day")
-        .selectExpr(
+        .select(
             "source_name",
             "entity",
-            "date_add(delivery_day, 1) AS first_missing_day",
+            F.date_add("delivery_day", 1).alias("first_missing_day"),
             "last_missing_day",
-            "datediff(last_missing_day, delivery_day) AS missing_days",
-            "next_day IS NULL AS ongoing",
+            F.datediff("last_missing_day", "delivery_day").alias("missing_days"),
+            F.isnull("next_day").alias("ongoing"),
         )
     )
 
 
 def delivery_volume_anomalies(log: DataFrame, history: int = 7, factor: int = 3) -> DataFrame:
     """Each feed's daily rows against the median of its ``history`` preceding delivery days."""
-    counted = log.where(f"{_INGESTED_CSV} AND row_count IS NOT NULL")
-    recent = f"collect_list(delivered_rows) OVER ({_FEED_BY_DAY} ROWS BETWEEN {history} PRECEDING AND 1 PRECEDING)"
-    median = f"IF(size(recent) = {history}, sort_array(recent)[{history // 2}], NULL)"
-    verdict = f"""CASE
-        WHEN baseline_rows IS NULL THEN 'no_baseline'
-        WHEN delivered_rows > {factor} * baseline_rows THEN 'spike'
-        WHEN {factor} * delivered_rows < baseline_rows THEN 'drop'
-        ELSE 'normal' END AS verdict"""
+    counted = ingested_csv_files(log).where("row_count IS NOT NULL")
+    first_entries = first_per_key(counted, ["source_name", "file_name"], ["landed_at", "id"])
+    delivered, baseline = F.col("delivered_rows"), F.col("baseline_rows")
+    recent = F.collect_list(delivered).over(_feed_by_day().rowsBetween(-history, -1))
+    verdict = (
+        F.when(baseline.isNull(), "no_baseline")
+        .when(delivered > factor * baseline, "spike")
+        .when(factor * delivered < baseline, "drop")
+        .otherwise("normal")
+    )
     return (
-        first_per_key(counted, ["source_name", "file_name"], ["landed_at", "id"])
-        .groupBy(*exprs(*_FEED_AND_DAY))
-        .agg(F.expr("sum(row_count) AS delivered_rows"))
-        .selectExpr("*", f"{recent} AS recent")
-        .selectExpr("* EXCEPT (recent)", f"{median} AS baseline_rows")
-        .selectExpr("*", verdict)
+        _with_feed_day(first_entries)
+        .groupBy(*_FEED_DAY)
+        .agg(F.sum("row_count").alias("delivered_rows"))
+        .withColumn("baseline_rows", F.when(F.size(recent) == history, F.sort_array(recent)[history // 2]))
+        .withColumn("verdict", verdict)
     )
 
 
@@ -84,19 +79,17 @@ def arrival_lateness(raw_observations: DataFrame, late_hours: int = 48) -> DataF
     """Per landing day, how long observations took from their measurement to their first arrival."""
     dated = parse(raw_observations.where("observation_id != ''"), OBSERVATIONS).where("effective_time IS NOT NULL")
     first = first_per_key(dated, ["observation_id"], ["landed_at", "effective_time"])
-    arrivals = first.selectExpr("*", f"{day_of('landed_at')} AS landing_day")
+    arrivals, delay = first.withColumn("landing_day", day_of("landed_at")), F.col("value")
     return (
         distribution(arrivals, ["landing_day"], hours_between("effective_time", "landed_at"))
         .groupBy("landing_day")
         .agg(
-            *exprs(
-                "sum(frequency) AS arrivals",
-                f"sum(IF(value > {late_hours}, frequency, 0)) AS late_arrivals",
-                "sum(IF(value < 0, frequency, 0)) AS future_dated",
-                f"{nearest_rank(50)} AS median_delay_hours",
-                f"{nearest_rank(95)} AS p95_delay_hours",
-                "max(value) AS max_delay_hours",
-            )
+            F.sum("frequency").alias("arrivals"),
+            sum_where(delay > late_hours, "frequency").alias("late_arrivals"),
+            sum_where(delay < 0, "frequency").alias("future_dated"),
+            nearest_rank(50).alias("median_delay_hours"),
+            nearest_rank(95).alias("p95_delay_hours"),
+            F.max(delay).alias("max_delay_hours"),
         )
     )
 
@@ -106,24 +99,25 @@ def vital_distribution_drift(observations: DataFrame) -> DataFrame:
     group = ["observation_code", "unit", "month_start"]
     histogram = (
         observations.dropna(subset=["observation_code", "unit", "observation_value", "effective_time"])
-        .groupBy("observation_code", "unit", "observation_value", F.expr(f"{month_of('effective_time')} AS month"))
+        .groupBy("observation_code", "unit", "observation_value", month_of("effective_time").alias("month"))
         .count()
     )
     # A month's counts serve twice: as its own, and as what the next month is held against.
-    both_roles = "stack(2, month, count, 0L, add_months(month, 1), 0L, count) AS (month_start, now, before)"
+    is_own = F.col("month") == F.col("month_start")
     paired = (
-        histogram.selectExpr("observation_code", "unit", "observation_value", both_roles)
+        histogram.withColumn("month_start", F.explode(F.array("month", F.add_months("month", 1))))
         .groupBy(*group, "observation_value")
-        .agg(*exprs("sum(now) AS now", "sum(before) AS before"))
+        .agg(sum_where(is_own, "count").alias("own"), sum_where(~is_own, "count").alias("before"))
     )
     cumulative = in_order(paired, group, ["observation_value"]).scan(
-        now_through=running_sum("now"),
+        own_through=running_sum("own"),
         before_through=running_sum("before"),
-        readings=total("now"),
+        readings=total("own"),
         previous_readings=total("before"),
     )
+    difference = F.col("own_through") / F.col("readings") - F.col("before_through") / F.col("previous_readings")
     return (
         cumulative.rows.where("readings > 0 AND previous_readings > 0")
         .groupBy(*group, "readings", "previous_readings")
-        .agg(F.expr("max(abs(now_through / readings - before_through / previous_readings)) AS distance"))
+        .agg(F.max(F.abs(difference)).alias("distance"))
     )

@@ -3,55 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs
+from wardlake.functions.columns import sum_where
 from wardlake.functions.times import hours_between, seconds_between
 from wardlake.operators.ordered import in_order, running_sum
 
-_RUN_ORDER = "struct(started_at, run_id)"
+_RUN_ORDER = ("started_at", "run_id")
 
 
 def job_run_health(runs: DataFrame) -> DataFrame:
     """Per job: its outcomes, the duration and records of its successful runs, and its latest state and error."""
-    seconds = f"double({seconds_between('started_at', 'completed_at')})"
-    timed = "FILTER (WHERE status = 'SUCCESS' AND completed_at >= started_at)"
-    first_line = r"substring_index(error_message, '\n', 1)"
+    succeeded, failed, order = F.col("status") == "SUCCESS", F.col("status") == "FAILED", F.struct(*_RUN_ORDER)
+    duration = seconds_between("started_at", "completed_at").cast("double")
+    seconds = F.when(succeeded & (duration >= 0), duration)
     return runs.groupBy("job_name").agg(
-        *exprs(
-            "count(*) AS runs",
-            "count_if(status = 'SUCCESS') AS succeeded",
-            "count_if(status = 'FAILED') AS failed",
-            "coalesce(sum(records_processed) FILTER (WHERE status = 'SUCCESS'), 0) AS records_processed",
-            f"avg({seconds}) {timed} AS avg_seconds",
-            f"max({seconds}) {timed} AS max_seconds",
-            f"max_by(status, {_RUN_ORDER}) AS last_status",
-            f"max_by({first_line}, {_RUN_ORDER}) FILTER (WHERE status = 'FAILED') AS last_error",
-        )
+        F.count("*").alias("runs"),
+        F.count_if(succeeded).alias("succeeded"),
+        F.count_if(failed).alias("failed"),
+        sum_where(succeeded, "records_processed").alias("records_processed"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.max(seconds).alias("max_seconds"),
+        F.max_by("status", order).alias("last_status"),
+        F.max_by(F.substring_index("error_message", "\n", 1), F.when(failed, order)).alias("last_error"),
     )
 
 
 def job_outages(runs: DataFrame) -> DataFrame:
     """Each streak of failed runs, with the successful run that ended it."""
-    ended = runs.where("status IN ('SUCCESS', 'FAILED')")
-    outcomes = ended.selectExpr("job_name", "started_at", "run_id", "status = 'FAILED' AS failed")
-    counted = in_order(outcomes, ["job_name"], ["started_at", "run_id"]).scan(successes=running_sum("int(NOT failed)"))
+    ended = runs.where("status IN ('SUCCESS', 'FAILED')").select("job_name", *_RUN_ORDER, "status")
+    succeeded = F.col("status") == "SUCCESS"
+    counted = in_order(ended, ["job_name"], _RUN_ORDER).scan(successes=running_sum(succeeded.cast("int"))).rows
     # A streak and the success that ends it have the same number of successes before them.
     return (
-        counted.rows.groupBy(*exprs("job_name", "successes - int(NOT failed) AS streak"))
+        counted.groupBy("job_name", F.col("successes") - succeeded.cast("int"))
         .agg(
-            *exprs(
-                f"min({_RUN_ORDER}) AS first_run",
-                "count_if(failed) AS failed_runs",
-                "min(started_at) FILTER (WHERE NOT failed) AS recovered_at",
-            )
+            F.min_by("run_id", F.struct(*_RUN_ORDER)).alias("first_run_id"),
+            F.min("started_at").alias("failed_since"),
+            F.count_if(~succeeded).alias("failed_runs"),
+            F.min(F.when(succeeded, F.col("started_at"))).alias("recovered_at"),
         )
         .where("failed_runs > 0")
-        .selectExpr(
-            "first_run.run_id AS first_run_id",
-            "job_name",
-            "first_run.started_at AS failed_since",
-            "failed_runs",
-            "recovered_at",
-            f"{hours_between('first_run.started_at', 'recovered_at')} AS outage_hours",
-        )
+        .select("first_run_id", "job_name", "failed_since", "failed_runs", "recovered_at")
+        .withColumn("outage_hours", hours_between("failed_since", "recovered_at"))
     )

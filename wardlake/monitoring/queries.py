@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import OBSERVATIONS
-from wardlake.monitoring import feeds, jobs
+from wardlake.monitoring import feeds, jobs, reconciliation
 from wardlake.plans.inputs import dataset, raw_rows, raw_tables, silver_rows
+from wardlake.plans.workspaces import gold_lake
 
 
 def reconcile_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's logged row count with the rows that bronze holds."""
     log = dataset(spark, data_dir, "ingestion_log")
-    return feeds.reconcile_ingestion_log(log, raw_tables(spark, data_dir, to_parse=False).values())
+    return reconciliation.reconcile_ingestion_log(log, raw_tables(spark, data_dir, to_parse=False).values())
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every bronze row on its way through silver to the gold patient table."""
+    return reconciliation.reconcile_layers(raw_tables(spark, data_dir, to_parse=False), gold_lake(spark, data_dir))
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,14 @@
 """Iterative graph algorithms on DataFrames.
 
-Every iteration ends in a snapshot in shared storage, so plans stay small and a lost executor costs one iteration
-at most. Hubs are handled by ``salted_join`` and by aggregating in the map tasks.
+Every pass ends in a snapshot in shared storage, so plans stay small and a lost executor costs one pass at most.
+Hubs are handled by ``salted_join`` and by aggregating in the map tasks.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs, literal
 from wardlake.operators.joins import salted_join
 from wardlake.sources.scratch import Stored, snapshot
 
@@ -19,31 +16,31 @@ from wardlake.sources.scratch import Stored, snapshot
 def connected_components(edges: DataFrame) -> Stored:
     """``node, component`` for every node on an edge ``a, b`` between different nodes; the label is some member.
 
-    Each pass merges every node into the first of its neighbourhood. Going by id collapses a star at once, and
-    going by a fresh hash shortens any chain by a constant factor, so the two alternate.
+    Each pass merges every node into the first of its neighbourhood, until no edge is left. Going by id collapses a
+    star at once, and going by a fresh hash shortens any chain by a constant factor, so the two alternate.
     """
     merges: list[Stored] = []
     remaining = snapshot(edges.where("a != b").select("a", "b"))
-    for iteration in count():
-        if merges and not remaining.count:
-            break
-        rank = f"xxhash64({iteration}, other)" if iteration % 2 else "0"
-        neighbours = remaining.rows.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        merge = snapshot(neighbours.groupBy("node").agg(F.expr(f"min(struct({rank}, other)).other AS component")))
-        moved = _relabel(_relabel(remaining.rows, "a", merge, "b"), "b", merge, "a").where("a != b")
-        remaining = snapshot(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    while remaining.count or not merges:
+        rank = F.xxhash64(F.lit(len(merges)), "other") if len(merges) % 2 else F.lit(0)
+        first = F.min_by("other", F.struct(rank, "other"))
+        neighbourhoods = remaining.rows.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
+        merge = snapshot(neighbourhoods.groupBy("node").agg(first.alias("component")))
+        moved = _relabel(_relabel(remaining.rows, "a", merge), "b", merge).where("a != b")
+        remaining = snapshot(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         merges.append(merge)
 
     labels = merges.pop()
     while merges:
-        labels = snapshot(_relabel(merges.pop().rows, "component", labels, "node"))
+        labels = snapshot(_relabel(merges.pop().rows, "component", labels))
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: Stored, spread_by: str) -> DataFrame:
-    lookup = labels.derive(labels.rows.selectExpr(f"node AS {column}", "component AS _label"))
-    joined = salted_join(rows, lookup, [column], [spread_by], "left")
-    return joined.selectExpr(spread_by, f"coalesce(_label, {column}) AS {column}")
+def _relabel(rows: DataFrame, column: str, labels: Stored) -> DataFrame:
+    """Replace the nodes in a column by their labels, if they have one."""
+    lookup = labels.derive(labels.rows.toDF(column, "_label"))
+    joined = salted_join(rows, lookup, [column], "left", spread_by=rows.columns)
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def follow_chains(links: DataFrame, starts: DataFrame) -> Stored:
@@ -52,54 +49,57 @@ def follow_chains(links: DataFrame, starts: DataFrame) -> Stored:
     Each pass doubles the length of every link, so a chain of n nodes takes log n passes.
     """
 
-    def settle(rows: DataFrame) -> Stored:
-        state = rows.groupBy("node").agg(*exprs("max(successor) AS successor", "bool_or(reached) AS reached"))
-        live = state.where("reached OR successor IS NOT NULL")
-        return snapshot(live, unfinished="count_if(reached AND successor IS NOT NULL)")
+    def settle(linked: DataFrame, reached: DataFrame) -> Stored:
+        state = (
+            linked.unionByName(reached.withColumn("reached", F.lit(True)), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("successor").alias("successor"), F.bool_or("reached").alias("reached"))
+            .where("reached OR successor IS NOT NULL")
+        )
+        return snapshot(state, unfinished=F.count_if(F.col("reached") & F.isnotnull("successor")))
 
-    unreached = links.selectExpr("node", "successor", "false AS reached")
-    state = settle(unreached.union(starts.selectExpr("node", "NULL", "true")))
+    state = settle(links.select("node", "successor"), starts.select("node"))
     while state.metrics["unfinished"]:
-        linked = state.rows.where("successor IS NOT NULL")
-        onward = state.derive(linked.selectExpr("node AS successor", "successor AS beyond"))
-        doubled = salted_join(linked, onward, ["successor"], ["node"]).selectExpr("node", "beyond AS successor", "reached")
-        ends = "explode(array_compact(array(node, successor)))"
-        state = settle(doubled.union(state.rows.where("reached").selectExpr(ends, "NULL", "true")))
+        linked = state.rows.where("successor IS NOT NULL").select("node", "successor")
+        onward = state.derive(linked.toDF("successor", "beyond"))
+        doubled = salted_join(linked, onward, ["successor"], spread_by=["node"])
+        both_ends = F.explode(F.array_compact(F.array("node", "successor"))).alias("node")
+        state = settle(doubled.selectExpr("node", "beyond AS successor"), state.rows.where("reached").select(both_ends))
     return state.derive(state.rows.where("reached").select("node"))
 
 
 def page_rank(
     nodes: Stored, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps_per_pass: int = 6
 ) -> DataFrame:
-    """``node, score`` with a mean of 1, for ``node, out_weight`` and the edges ``source, target, weight``.
+    """``node, score`` with a mean of 1, for ``node, out_weight`` and edges ``source, target, weight`` without loops.
 
     The scores are proportional to the solution of ``x - damping * P'x = base`` for any constant base, which also
     covers nodes without outgoing edges. If that left side varies by a factor of at most ``1 + tolerance`` over the
     nodes, every single score is within ``tolerance`` of its limit; that is the stopping rule.
     """
-    scores = nodes.rows.selectExpr("node", "1D AS score")
+    scores = nodes.rows.select("node", F.lit(1.0).alias("score"))
     if not nodes.count:
         return scores
     totals = nodes.derive(nodes.rows.selectExpr("node AS source", "out_weight"))
-    shares = salted_join(edges, totals, ["source"], ["target"]).selectExpr(
-        "source", "target", f"{literal(damping)} * weight / out_weight AS share"
+    shares = salted_join(edges, totals, ["source"], spread_by=["target"]).select(
+        "source", F.col("target").alias("node"), (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     # A weightless loop keeps a node that nobody points to, and hands each node its own previous score.
-    links = snapshot(shares.union(nodes.rows.selectExpr("node", "node", "0D"))).rows
+    links = snapshot(shares.union(nodes.rows.select("node", "node", F.lit(0.0)))).rows
+    received = F.sum(F.col("share") * F.col("score"))
+    old_score = F.max(F.when(F.col("source") == F.col("node"), F.col("score"))).alias("old_score")
 
     base = 1 - damping
     while True:
         for _ in range(steps_per_pass):
             senders = nodes.derive(scores.selectExpr("node AS source", "score"))
-            scores = (
-                salted_join(links, senders, ["source"], ["target"])
-                .groupBy(F.expr("target AS node"))
-                .agg(*exprs(f"{literal(base)} + sum(share * score) AS score", "max(IF(source = target, score, 0)) AS old"))
-            )
-        left_side = f"{literal(base)} + old - score"
-        state = snapshot(scores, low=f"min({left_side})", high=f"max({left_side})", base=f"avg({left_side})", mean="avg(score)")
+            sent = salted_join(links, senders, ["source"], spread_by=["node"])
+            scores = sent.groupBy("node").agg((base + received).alias("score"), old_score)
+        left_side = base + F.col("old_score") - F.col("score")
+        bounds = {"low": F.min(left_side), "high": F.max(left_side)}
+        state = snapshot(scores, **bounds, base=F.avg(left_side), mean=F.avg("score"))
         if state.metrics["high"] <= state.metrics["low"] * (1 + tolerance):
-            return state.rows.selectExpr("node", f"score / {literal(state.metrics['mean'])} AS score")
+            return state.rows.select("node", (F.col("score") / state.metrics["mean"]).alias("score"))
         scores, base = state.rows, state.metrics["base"]
 
 
@@ -111,39 +111,41 @@ def communities(nodes: Stored, edges: DataFrame, seed: int = 0, max_passes: int
     sits out each pass, and of two lone nodes only the greater joins the smaller.
     """
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
-    with_loops = ends.union(nodes.rows.selectExpr("node", "node", "0L"))
+    # A weightless loop makes every node's own community one of its options.
+    with_loops = ends.union(nodes.rows.select("node", "node", F.lit(0)))
     degrees = nodes.derive(nodes.rows.select("node", "degree"))
-    links = snapshot(salted_join(with_loops, degrees, ["node"], ["other"]), total="greatest(sum(weight), 1)")
+    links = snapshot(salted_join(with_loops, degrees, ["node"], spread_by=["other"]), total=F.sum("weight"))
+
     state = nodes.derive(nodes.rows.selectExpr("node", "degree", "node AS community"))
-    for iteration in range(max_passes):
-        choices = _best_communities(links, state, f"{seed}, {iteration}")
-        state = snapshot(choices, restless="count_if(restless)")
+    for number in range(max_passes):
+        state = snapshot(_move_nodes(links, state, F.lit(f"{seed}/{number}")), restless=F.count_if("restless"))
         if state.metrics["restless"] * 1000 < max(state.count, 1):
             break
     return state.derive(state.rows.select("node", "community"))
 
 
-def _best_communities(links: Stored, state: Stored, salt: str) -> DataFrame:
-    sizes = state.rows.groupBy("community").agg(*exprs("sum(degree) AS volume", "count(*) AS members"))
+def _move_nodes(links: Stored, state: Stored, dice: Column) -> DataFrame:
+    """One pass: each node's next community, and whether it was ``restless``, that is, had a better one than its own."""
     labels = state.derive(state.rows.selectExpr("node AS other", "community"))
     ties = (
-        salted_join(links.rows, labels, ["other"], ["node"])
+        salted_join(links.rows, labels, ["other"], spread_by=["node"])
         .groupBy("node", "degree", "community")
-        .agg(*exprs("sum(weight) AS weight", "bool_or(node = other) AS own"))
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("node") == F.col("other")).alias("own"))
     )
-    gain = f"weight - double(degree) * (volume - IF(own, degree, 0)) / {links.metrics['total']}"
-    option = f"struct({gain} AS gain, own, xxhash64({salt}, community) AS lot, community, members)"
-    return (
-        salted_join(ties, state.derive(sizes), ["community"], ["node"])
+    sizes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("members"))
+
+    own, degree = F.col("own"), F.col("degree")
+    volume_of_others = F.col("volume") - F.when(own, degree).otherwise(0)
+    gain = F.col("weight") - degree / (links.metrics["total"] or 1) * volume_of_others
+    option = F.struct(gain, "own", F.xxhash64(dice, "community"), "community", "members")
+    choices = (
+        salted_join(ties, state.derive(sizes), ["community"], spread_by=["node"])
         .groupBy("node", "degree")
-        .agg(*exprs(f"max({option}) AS best", f"max(IF(own, {option}, NULL)) AS home"))
-        .selectExpr(
-            "node",
-            "degree",
-            "NOT best.own AS restless",
-            f"""IF(
-                pmod(xxhash64({salt}, node, 1), 10) = 0
-                    OR (best.members = 1 AND home.members = 1 AND best.community > home.community),
-                home.community, best.community) AS community""",
-        )
+        .agg(F.max(option).alias("best"), F.max(F.when(own, option)).alias("home"))
     )
+
+    best, home = F.col("best.community"), F.col("home.community")
+    sits_out = F.xxhash64("node", dice) % 10 == 0
+    awaits_partner = (F.greatest("best.members", "home.members") == 1) & (best > home)
+    community = F.when(sits_out | awaits_partner, home).otherwise(best)
+    return choices.select("node", "degree", community.alias("community"), (best != home).alias("restless"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.session import min_split_rows, shuffle_partitions
@@ -18,7 +18,7 @@ _BROADCAST_SPLITS = 100
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame | Stored, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame | Stored, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``left`` are shared among many tasks.
 
@@ -29,37 +29,33 @@ def salted_join(
 
     A ``right`` that has been stored and counted as small is broadcast instead.
     """
-    spark, keys = left.sparkSession, list(keys)
     if isinstance(right, Stored):
-        if right.count <= _BROADCAST_SPLITS * min_split_rows(spark):
-            return left.join(F.broadcast(right.rows), keys, how)
+        if right.count <= _BROADCAST_SPLITS * min_split_rows(left.sparkSession):
+            return left.join(F.broadcast(right.rows), list(keys), how)
         right = right.rows
 
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key"
-    row_hash = f"xxhash64({', '.join(spread_by)})"
-    hot = F.broadcast(_hot_keys(left, key_hash, row_hash))
-    spread = (
-        left.selectExpr("*", key_hash)
-        .join(hot, "_key", "left")
-        .selectExpr("* EXCEPT (_key, _salts)", f"pmod({row_hash}, coalesce(_salts, 1)) AS _salt")
-    )
-    copied = (
-        right.selectExpr("*", key_hash)
-        .join(hot, "_key", "left")
-        .selectExpr("* EXCEPT (_key, _salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
-    )
+    key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*spread_by)
+    hot_keys, salts = F.broadcast(_hot_keys(left, key_hash, row_hash)), F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    spread = salted(left, F.pmod(row_hash, salts))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, row_hash: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:
     """Keys with more than ``1 / shares`` of a repeatable sample, of which there are fewer than ``shares``."""
     shares = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(1.0, _SIGHTINGS / min_split_rows(rows.sparkSession))
-    counts = rows.where(f"abs(double({row_hash})) <= {rate * 2**63}").selectExpr(key_hash).groupBy("_key").count()
+    counts = rows.where(F.abs(row_hash / 2.0**63) <= rate).groupBy(key_hash.alias("_key")).count()
+    sampled = counts.select(F.sum("count")).scalar()
     return (
-        counts.withColumn("total", counts.selectExpr("sum(count)").scalar())
-        .where(f"count >= {_SIGHTINGS} AND count * {shares} > total")
-        .selectExpr("_key", f"ceil(count * {shares} / total) AS _salts")
+        counts.where(F.col("count") >= _SIGHTINGS)
+        .select("_key", F.ceil(F.col("count") * shares / sampled).alias("_salts"))
+        .where("_salts > 1")
     )
 
 
@@ -74,5 +70,5 @@ def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _null_safe_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+    renamed = others.select(*keys).toDF(*(f"_other_{key}" for key in keys))
+    return rows.join(renamed, [F.equal_null(key, f"_other_{key}") for key in keys], how)

@@ -1,95 +1,125 @@
 """Window functions that never put a whole hot key into one task.
 
-``PARTITION BY patient_id`` sends all of a patient's rows to one task, and a placeholder id can hold a third of a
-table. Here a sample finds such keys and cuts each into slices of consecutive rows. Window functions run within a
-slice; one summary row per slice then tells the other slices what they missed. The cuts follow the data rather
-than the calendar, so a burst at a single instant is split as well. They affect the balance, never the result.
+``Window.partitionBy("patient_id")`` sends all of a patient's rows to one task, and a placeholder id can hold a
+third of a table. Here a sample finds such keys and cuts each into slices of consecutive rows. Window functions run
+within a slice; one summary row per slice then tells the other slices what they missed. The cuts follow the data
+rather than the calendar, so a burst at a single instant is split as well. They affect the balance, never the result.
 
-    in_order(events, ["patient_id"], ["event_time", "event_id"]).scan(n=position(), last=previous("event_time")).rows
+    timeline = in_order(events, ["patient_id"], ["event_time", "event_id"])
+    timeline.scan(number=position(), last_time=previous("event_time")).rows
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs
+from wardlake.functions.columns import ColumnOrName, or_zero
 from wardlake.session import min_split_rows, shuffle_partitions
 from wardlake.sources.scratch import Stored, checkpoint
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Measure:
     """A window function, taken apart so that it can be computed slice by slice.
 
-    ``own`` (a function and its frame) runs over the rows of a slice, and ``summary`` aggregates them. ``carried``
-    runs over the summaries of a key, which stand in for ``{}``. ``combine`` puts the two results together.
+    ``own`` runs over the rows of a slice, and ``summary`` aggregates them, with their order in the column ``_place``.
+    ``carried`` runs over the summaries of a key's slices. ``combine`` puts a row's own and carried result together.
     """
 
-    own: tuple[str, str]
-    summary: str
-    carried: tuple[str, str]
-    combine: str = "coalesce({own}, {carried})"
+    own: Callable[[WindowSpec], Column]
+    summary: Column
+    carried: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
 def position() -> Measure:
     """The row's number within its key, from 1."""
-    return Measure(("row_number()", ""), "count(*)", ("sum({})", _BEFORE), "{own} + coalesce({carried}, 0L)")
+    return running_sum(F.lit(1))
 
 
-def running_sum(value: str) -> Measure:
+def running_sum(value: ColumnOrName) -> Measure:
     """The sum up to and including the row; 0 if there are only nulls."""
-    combine = "coalesce({own}, 0) + coalesce({carried}, 0)"
-    return Measure((f"sum({value})", _SO_FAR), f"sum({value})", ("sum({})", _BEFORE), combine)
+    return Measure(
+        own=lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
+        summary=F.sum(value),
+        carried=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_BEFORE)),
+        combine=lambda own, carried: or_zero(own) + or_zero(carried),
+    )
 
 
-def total(value: str) -> Measure:
+def total(value: ColumnOrName) -> Measure:
     """The sum over all rows of the key."""
-    return Measure((f"sum({value})", _ALL), f"sum({value})", ("sum({})", _ALL), "coalesce({carried}, {own})")
+    return Measure(
+        own=lambda rows: F.sum(value).over(rows.rowsBetween(*_ALL)),
+        summary=F.sum(value),
+        carried=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_ALL)),
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
 
 
-def max_before(value: str) -> Measure:
+def max_before(value: ColumnOrName) -> Measure:
     """The greatest value among the earlier rows."""
-    return Measure((f"max({value})", _BEFORE), f"max({value})", ("max({})", _BEFORE), "greatest({own}, {carried})")
+    return Measure(
+        own=lambda rows: F.max(value).over(rows.rowsBetween(*_BEFORE)),
+        summary=F.max(value),
+        carried=lambda maxima, slices: F.max(maxima).over(slices.rowsBetween(*_BEFORE)),
+        combine=F.greatest,
+    )
 
 
-def previous(value: str) -> Measure:
+def previous(value: ColumnOrName) -> Measure:
     """The value in the row before."""
-    return _neighbour("lag", "max_by", value)
+    return _neighbour(value, F.lag, F.max_by)
 
 
-def following(value: str) -> Measure:
+def following(value: ColumnOrName) -> Measure:
     """The value in the row after."""
-    return _neighbour("lead", "min_by", value)
+    return _neighbour(value, F.lead, F.min_by)
 
 
-def _neighbour(offset: str, edge: str, value: str) -> Measure:
+def _neighbour(value: ColumnOrName, step: Callable[..., Column], at_edge: Callable[..., Column]) -> Measure:
     # The struct tells a neighbour whose value is null from a neighbour that lies in another slice.
-    boxed = f"struct({value} AS value)"
-    combine = "coalesce({own}, {carried}).value"
-    return Measure((f"{offset}({boxed})", ""), f"{edge}({boxed}, _place)", (offset + "({})", ""), combine)
+    boxed = F.named_struct(F.lit("value"), value)
+    return Measure(
+        own=lambda rows: step(boxed).over(rows),
+        summary=at_edge(boxed, "_place"),
+        carried=lambda edges, slices: step(edges).over(slices),
+        combine=lambda own, carried: F.coalesce(own, carried)["value"],
+    )
 
 
-def last_known(value: str) -> Measure:
+def last_known(value: ColumnOrName) -> Measure:
     """The latest non-null value up to and including the row."""
-    summary = f"max_by({value}, _place) FILTER (WHERE ({value}) IS NOT NULL)"
-    return Measure((f"last({value}, true)", _SO_FAR), summary, ("last({}, true)", _BEFORE))
+    return Measure(
+        own=lambda rows: F.last(value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR)),
+        summary=F.max_by(value, F.when(F.isnotnull(value), F.col("_place"))),
+        carried=lambda lasts, slices: F.last(lasts, ignorenulls=True).over(slices.rowsBetween(*_BEFORE)),
+    )
 
 
-def next_known(value: str) -> Measure:
+def next_known(value: ColumnOrName) -> Measure:
     """The first non-null value after the row."""
-    summary = f"min_by({value}, _place) FILTER (WHERE ({value}) IS NOT NULL)"
-    return Measure((f"lead({value}) IGNORE NULLS", ""), summary, ("lead({}) IGNORE NULLS", ""))
+    return Measure(
+        own=lambda rows: _lead_ignoring_nulls(value).over(rows),
+        summary=F.min_by(value, F.when(F.isnotnull(value), F.col("_place"))),
+        carried=lambda firsts, slices: _lead_ignoring_nulls(firsts).over(slices),
+    )
+
+
+def _lead_ignoring_nulls(value: ColumnOrName) -> Column:
+    """``F.lead`` lacks this option, and ``F.first`` over all following rows takes quadratic time."""
+    return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -105,7 +135,7 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self._rows.drop("_hot", "_slice") if self.sliced else self._rows
 
-    def where(self, condition: str) -> OrderedRows:
+    def where(self, condition: Column | str) -> OrderedRows:
         """Leave out rows; later scans see only the rest."""
         return replace(self, _rows=self._rows.where(condition))
 
@@ -116,26 +146,20 @@ class OrderedRows:
             # One row per slice of a hot key, and there are only a few slices for each shuffle partition.
             rows = rows.join(F.broadcast(self._carries(measures)), ["_hot", "_slice"], "left")
             partition += ["_hot", "_slice"]
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self._order)}"
-        columns = []
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        added = []
         for name, measure in measures.items():
-            own = _over(*measure.own, window)
-            carried = f"_carried_{name}" if self.sliced else "NULL"
-            columns.append(f"{measure.combine.format(own=own, carried=carried)} AS {name}")
-        return replace(self, _rows=rows.selectExpr(*self._rows.columns, *columns))
+            carried = F.col(f"_carried_{name}") if self.sliced else F.lit(None)
+            added.append(measure.combine(measure.own(window), carried).alias(name))
+        return replace(self, _rows=rows.select(*self._rows.columns, *added))
 
     def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
-        summaries = (
-            self._rows.where("_hot IS NOT NULL")
-            .selectExpr("*", f"{_struct(self._order)} AS _place")
-            .groupBy("_hot", "_slice")
-            .agg(*exprs(*(f"{measure.summary} AS {name}" for name, measure in measures.items())))
-        )
-        carries = (
-            _over(*measure.carried, "PARTITION BY _hot ORDER BY _slice").format(name) + f" AS _carried_{name}"
-            for name, measure in measures.items()
-        )
-        return summaries.selectExpr("_hot", "_slice", *carries)
+        """What each slice of a hot key has to know about the key's other slices."""
+        summaries = (measure.summary.alias(name) for name, measure in measures.items())
+        slices = Window.partitionBy("_hot").orderBy("_slice")
+        carries = (measure.carried(F.col(name), slices).alias(f"_carried_{name}") for name, measure in measures.items())
+        hot_rows = self._rows.where("_hot IS NOT NULL").withColumn("_place", F.struct(*self._order))
+        return hot_rows.groupBy("_hot", "_slice").agg(*summaries).select("_hot", "_slice", *carries)
 
 
 def in_order(rows: DataFrame | Stored, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -144,42 +168,35 @@ def in_order(rows: DataFrame | Stored, keys: Sequence[str], order: Sequence[str]
     The rows are read up to three times, so they are checkpointed unless they already are.
     """
     stored = rows if isinstance(rows, Stored) else checkpoint(rows)
-    spark = stored.rows.sparkSession
+    spark, key, place = stored.rows.sparkSession, F.struct(*keys), F.struct(*order)
     slice_rows = max(min_split_rows(spark), stored.count // (_SLICES_PER_TASK * shuffle_partitions(spark)))
-    cuts = _cuts(stored.rows, keys, order, slice_rows) if stored.count > slice_rows else None
+    cuts = _cuts(stored.rows, key, place, slice_rows) if stored.count > slice_rows else None
     if cuts is None or not cuts.count:
         return OrderedRows(stored.rows, keys, order, sliced=False)
 
     # There is one cut per slice, so the number of shuffle partitions bounds this broadcast.
-    sliced = stored.rows.join(F.broadcast(cuts.rows), F.expr(f"{_struct(keys)} = _key"), "left")
-    sliced = sliced.withColumn("_slice", F.lit(0))
+    sliced = stored.rows.join(F.broadcast(cuts.rows), key == F.col("_key"), "left").withColumn("_slice", F.lit(0))
     # A binary search for the number of cuts at or before each row, one bit at a time.
     for bit in reversed(range(cuts.metrics["most"].bit_length())):
-        passed = f"get(_cuts, _slice + {2**bit - 1}) <= {_struct(order)}"
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({passed}, {2**bit}, 0)"))
+        further = F.col("_slice") + 2**bit
+        reached = F.try_element_at("_cuts", further) <= place
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
     return OrderedRows(sliced.drop("_key", "_cuts"), keys, order, sliced=True)
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> Stored:
-    """For each key with more than about ``slice_rows`` rows, the places at which a new slice starts."""
+def _cuts(rows: DataFrame, key: Column, place: Column, slice_rows: int) -> Stored:
+    """For each key with more than about ``slice_rows`` rows, a number ``_hot`` and the places where slices start.
+
+    The sample holds a fixed number of rows per slice, so its size follows the shuffle partitions and not the data.
+    """
     stride = min(slice_rows, _SAMPLES_PER_SLICE)
     cuts = (
         rows.sample(stride / slice_rows, seed=0)
-        .selectExpr(f"{_struct(keys)} AS _key", f"{_struct(order)} AS _place")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY _key ORDER BY _place) DIV {stride} AS _slice")
-        .where("_slice > 0")
-        .groupBy("_key", "_slice")
-        .agg(F.expr("min(_place) AS _place"))
+        .select(key.alias("_key"), place.alias("_place"))
+        .withColumn("_number", F.row_number().over(Window.partitionBy("_key").orderBy("_place")))
+        .where(F.col("_number") % stride == 0)
         .groupBy("_key")
-        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
-        .selectExpr("*", "monotonically_increasing_id() AS _hot")
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .withColumn("_hot", F.monotonically_increasing_id())
     )
-    return checkpoint(cuts, most="max(size(_cuts))")
-
-
-def _struct(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(columns)})"
-
-
-def _over(function: str, frame: str, window: str) -> str:
-    return f"{function} OVER ({window} {frame})"
+    return checkpoint(cuts, most=F.max(F.size("_cuts")))

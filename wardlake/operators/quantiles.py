@@ -4,33 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.ordered import in_order, running_sum, total
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct ``value``, to be aggregated with ``value_at`` and ``percentile``.
+def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """One row per group and distinct ``value``, to be aggregated with ``nearest_rank`` and ``percentile``.
 
     ``frequency`` counts the rows with that value, ``through`` those with at most that value, ``n`` the group's.
     """
-    histogram = rows.groupBy(*keys, F.expr(f"{value} AS value")).agg(F.expr("count(*) AS frequency"))
+    histogram = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("frequency"))
     return in_order(histogram, keys, ["value"]).scan(through=running_sum("frequency"), n=total("frequency")).rows
 
 
-def value_at(place: str) -> str:
-    """The value at a place in ascending order, counted from 1; ``place`` may refer to ``n``."""
-    return f"min(IF(through >= {place}, value, NULL))"
+def nearest_rank(percent: int) -> Column:
+    """The value at place ``ceil(percent * n / 100)`` in ascending order."""
+    return _value_from(F.col("n") * percent)
 
 
-def nearest_rank(percent: int) -> str:
-    """The value at place ``ceil(percent * n / 100)``."""
-    return value_at(f"({percent} * n + 99) DIV 100")
+def percentile(percent: int) -> Column:
+    """The value at place ``1 + percent / 100 * (n - 1)``, interpolated between its neighbours."""
+    hundredths = (F.col("n") - 1) * percent + 100
+    lower, upper = _value_from(hundredths - 99), _value_from(hundredths)
+    return lower + (upper - lower) * F.max(hundredths % 100) / 100
 
 
-def percentile(percent: int) -> str:
-    """The value at place ``1 + percent / 100 * (n - 1)``, interpolated between its neighbours."""
-    lower = value_at(f"1 + {percent} * (n - 1) DIV 100")
-    upper = value_at(f"1 + ({percent} * (n - 1) + 99) DIV 100")
-    return f"{lower} + ({upper} - {lower}) * pmod({percent} * (max(n) - 1), 100) / 100"
+def _value_from(hundredths: Column) -> Column:
+    """The first value at or after a place, which is given in hundredths so that no rounding enters."""
+    return F.min(F.when(F.col("through") * 100 >= hundredths, F.col("value")))

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from wardlake.functions.columns import ColumnOrName
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in ``place``.
 
     Spark plans this as a group limit on both sides of the shuffle: every map task sends at most ``count`` rows
     per key, so a key with a third of all rows costs the receiving task next to nothing.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One whole row per key: the first in ``order``."""
     return top_per_key(rows, keys, order, 1).drop("place")

@@ -1,20 +1,21 @@
 """As-of joins, interval joins and sliding windows as one pass through time, without pairing rows.
 
 Joining on a key and filtering on time builds every pair within the key. Here both sides are merged into one
-sequence per key instead, and each probe reads what the events before or after it add up to. The work is a sort,
-and hot keys are split as in ``ordered``.
+sequence per key instead. The rows that ask a question (probes) each read what the other rows (events) before or
+after them add up to. The work is a sort, and hot keys are split as in ``ordered``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.operators.ordered import Measure, in_order, last_known, next_known, running_sum
 from wardlake.sources.scratch import Stored, checkpoint
 
-# Where an event stands relative to a probe at the very same instant.
+# The phase of a row: where it stands among the rows of the very same instant.
 BEFORE_PROBES, PROBE, AFTER_PROBES = -1, 0, 1
 
 _ORDER = ("instant", "phase", "id")
@@ -23,34 +24,43 @@ _ORDER = ("instant", "phase", "id")
 def sweep(probes: DataFrame | Stored, events: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """Add to each probe the measures taken over its key's events.
 
-    Both sides have the ``keys``, an ``instant`` and an ``id`` that breaks ties; events also have a ``phase``.
-    Columns of one side are null in the rows of the other. Stored probes say that both sides are cheap to read again.
+    Both sides have the ``keys``, an ``instant`` and an ``id`` that breaks ties. An event comes before the probes of
+    its instant, unless it has a ``phase`` that says otherwise. Columns of one side are null in the rows of the other.
+    Stored probes say that both sides are cheap to read again.
     """
     rows = probes.rows if isinstance(probes, Stored) else probes
-    merged = rows.selectExpr("*", f"{PROBE} AS phase").unionByName(events, allowMissingColumns=True)
+    if "phase" not in events.columns:
+        events = events.withColumn("phase", F.lit(BEFORE_PROBES))
+    merged = rows.withColumn("phase", F.lit(PROBE)).unionByName(events, allowMissingColumns=True)
     sequence = in_order(probes.derive(merged, growth=2) if isinstance(probes, Stored) else merged, keys, _ORDER)
-    return sequence.scan(**measures).rows.where(f"phase = {PROBE}").selectExpr(*rows.columns, *measures)
+    return sequence.scan(**measures).rows.where(F.col("phase") == PROBE).select(*rows.columns, *measures)
 
 
 def latest_at_or_before(probes: DataFrame | Stored, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``found``: the ``payload`` of the last event not after the probe. A null instant precedes all others."""
-    return sweep(probes, events.selectExpr("*", f"{BEFORE_PROBES} AS phase"), keys, found=last_known("payload"))
+    return sweep(probes, events, keys, found=last_known("payload"))
 
 
 def first_after(probes: DataFrame | Stored, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``found``: the ``payload`` of the first event strictly after the probe; ties go to the smallest id."""
-    return sweep(probes, events.selectExpr("*", f"{BEFORE_PROBES} AS phase"), keys, found=next_known("payload"))
+    return sweep(probes, events, keys, found=next_known("payload"))
 
 
-def window_sums(rows: DataFrame, keys: Sequence[str], after: str, through: str, **values: str) -> DataFrame:
+def window_sums(rows: DataFrame, keys: Sequence[str], after: Column, through: Column, **values: Column) -> DataFrame:
     """Sliding sums: a row counts for those rows of its key whose ``instant`` lies in its ``(after, through]``.
 
-    Each row is added once and taken out once, so the cost does not grow with the width of the window as that of
-    a RANGE frame does. The ``values`` must be integers or decimals, for which taking out is exact.
+    Each row enters the sums once and leaves them once, so the cost does not grow with the width of the window as
+    that of a range frame does. The ``values`` must be integers or decimals, for which taking out is exact.
     """
     stored = checkpoint(rows)
-    roles = f"instant, {PROBE}, 0, {after}, {AFTER_PROBES}, 1, {through}, {AFTER_PROBES}, -1"
-    steps = stored.rows.selectExpr("* EXCEPT (instant)", f"stack(3, {roles}) AS (instant, phase, sign)")
-    sums = {name: running_sum(f"CASE sign WHEN 1 THEN {sql} WHEN -1 THEN -{sql} END") for name, sql in values.items()}
+    asks = (F.col("instant"), F.lit(PROBE), F.lit(0))
+    enters = (after, F.lit(AFTER_PROBES), F.lit(1))
+    leaves = (through, F.lit(AFTER_PROBES), F.lit(-1))
+    steps = stored.rows.select(
+        *(name for name in rows.columns if name != "instant"),
+        F.stack(F.lit(3), *asks, *enters, *leaves).alias("instant", "phase", "sign"),
+    )
+    sign = F.col("sign")
+    sums = {name: running_sum(F.when(sign > 0, value).when(sign < 0, -value)) for name, value in values.items()}
     summed = in_order(stored.derive(steps, growth=3), keys, [*_ORDER, "sign"]).scan(**sums).rows
-    return summed.where(f"phase = {PROBE}").drop("phase", "sign")
+    return summed.where(sign == 0).drop("phase", "sign")

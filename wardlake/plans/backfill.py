@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlake.entities import OBSERVATIONS, ddl
-from wardlake.functions.expressions import exprs, literal
 from wardlake.functions.times import day_of
 from wardlake.operators.joins import without_matches
 from wardlake.plans.silver import clean, precedence
@@ -31,46 +29,54 @@ def store_by_day(lake: Lake, raw: DataFrame) -> None:
 def backfill(lake: Lake, raw: DataFrame) -> DataFrame:
     """Fold more raw rows in, rewriting only the days that change, and report those days.
 
-    A correction can move a reading to another day, which then changes both.
+    A correction can move a reading to another day, which then changes both. A backfill that was stopped is
+    completed by running it again.
     """
-    stored, arriving = read_by_day(lake), snapshot(_dated(raw)).rows
-    rivals = stored.join(arriving, "observation_id", "left_semi").selectExpr("*", "false AS added")
-    # An id has one stored and one arriving row at most. On a tie the stored row stays and nothing moves.
-    place = f"row_number() OVER (PARTITION BY observation_id ORDER BY {', '.join(precedence(OBSERVATIONS))}, added)"
-    contest = rivals.unionByName(arriving.selectExpr("*", "true AS added")).selectExpr("*", f"{place} = 1 AS wins")
-    moves = snapshot(contest.where("wins = added").drop("wins")).rows
-
-    # The calendar bounds this list, and naming the days lets Spark skip the folders of all others.
-    days = [row.effective_date for row in moves.select("effective_date").distinct().collect()]
-    before = stored.where(_is_one_of(days))
-    report = checkpoint(_day_counts(before, moves), emptied="collect_list(IF(rows_after = 0, struct(effective_date), NULL))")
-
-    kept = without_matches(before, moves.where("NOT added"), ["observation_id", "effective_date"])
-    _write_days(lake, kept.unionByName(moves.where("added").drop("added")), "dynamic")
+    stored, day_name = read_by_day(lake), F.coalesce(F.col("effective_date").cast("string"), F.lit(_NULL_PARTITION))
+    # The calendar bounds the list of days, and naming them lets Spark skip the folders of all others.
+    moves = snapshot(_moves(stored, snapshot(_dated(raw)).rows), days=F.array_join(F.collect_set(day_name), " "))
+    before = stored.where(F.array_contains(F.split(F.lit(moves.metrics["days"]), " "), day_name))
+    emptied = F.collect_list(F.when(F.col("rows_after") == 0, day_name))
+    report = checkpoint(_day_counts(before, moves.rows), emptied=emptied)
+
+    kept = without_matches(before, moves.rows.where("NOT added"), ["observation_id", "effective_date"])
+    _write_days(lake, kept.unionByName(moves.rows.where("added").drop("added")), "dynamic")
     # A dynamic overwrite leaves alone the days for which it has no rows.
-    for (day,) in report.metrics["emptied"]:
-        folder = lake.path(f"{_FOLDER}/effective_date={day or _NULL_PARTITION}")
-        arriving.drop("effective_date").where("false").write.mode("overwrite").parquet(folder)
+    for day in report.metrics["emptied"]:
+        no_rows = moves.rows.select(*OBSERVATIONS.columns).where("false")
+        no_rows.write.mode("overwrite").parquet(lake.path(f"{_FOLDER}/effective_date={day}"))
     return report.rows
 
 
 def _dated(raw: DataFrame) -> DataFrame:
-    return clean(raw, OBSERVATIONS).selectExpr("*", f"{day_of('effective_time')} AS effective_date")
+    return clean(raw, OBSERVATIONS).withColumn("effective_date", day_of("effective_time"))
+
 
+def _moves(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The arriving rows that win their id, marked as ``added``, and the stored rows that lose theirs.
 
-def _is_one_of(days: list[date | None]) -> str:
-    listed = ", ".join(literal(day) for day in days if day) or "NULL"
-    return f"effective_date IN ({listed}) OR ({None in days} AND effective_date IS NULL)"
+    Both sides are clean, so an id has one row on each at most. On a tie the stored row stays and nothing moves.
+    """
+    rivals = stored.join(arriving, "observation_id", "left_semi").withColumn("added", F.lit(False))
+    contest = Window.partitionBy("observation_id").orderBy(*precedence(OBSERVATIONS), "added")
+    return (
+        rivals.unionByName(arriving.withColumn("added", F.lit(True)))
+        .withColumn("wins", F.row_number().over(contest) == 1)
+        .where("wins = added")
+        .drop("wins")
+    )
 
 
 def _day_counts(before: DataFrame, moves: DataFrame) -> DataFrame:
-    rows = before.selectExpr("effective_date", "NULL AS added").union(moves.select("effective_date", "added"))
-    return rows.groupBy("effective_date").agg(
-        *exprs(
-            "count_if(added IS NULL) AS rows_before",
-            "count_if(added IS NULL) + count_if(added) - count_if(NOT added) AS rows_after",
-            "count_if(added) AS rows_added",
-            "count_if(NOT added) AS rows_removed",
+    held, added, removed = F.count_if(F.isnull("added")), F.count_if("added"), F.count_if(~F.col("added"))
+    return (
+        before.unionByName(moves, allowMissingColumns=True)
+        .groupBy("effective_date")
+        .agg(
+            held.alias("rows_before"),
+            (held + added - removed).alias("rows_after"),
+            added.alias("rows_added"),
+            removed.alias("rows_removed"),
         )
     )
 

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import Entity
 from wardlake.functions import csv_text
-from wardlake.functions.times import UTC_NOW, day_of
+from wardlake.functions.file_names import is_delivery_of, newest_first
+from wardlake.functions.times import day_of, utc_now
 from wardlake.operators.ranking import first_per_key
-from wardlake.plans.ingest import NEWEST_FIRST, TOP_LEVEL
 from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import checkpoint
 from wardlake.sources.table import Note
 
 
-def is_delivery_of(entity: Entity) -> str:
-    """Whether a landed file is a CSV delivery of an entity, judged by its name."""
-    return f"({TOP_LEVEL} AND startswith(file_path, '{entity.name}') AND endswith(file_path, '.csv'))"
-
-
 def read_records(files: DataFrame, entity: Entity) -> DataFrame:
     """One row per record in the newest delivery of each file name, with the entity's columns as untrimmed text.
 
@@ -29,29 +25,34 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
     fields as its header.
     """
     deliveries = files.where(is_delivery_of(entity))
-    newest = first_per_key(deliveries.drop("file_text"), ["file_path"], NEWEST_FIRST)
-    origin = ("file_name", "file_id", "landed_at")
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in entity.columns)
-    return (
+    newest = first_per_key(deliveries.drop("file_text"), ["file_path"], newest_first())
+    places = F.array(*(F.array_position("header", name) for name in entity.columns)).cast("array<int>")
+    records = (
         deliveries.join(newest, "file_id", "left_semi")
-        .selectExpr("*", "file_path AS file_name", f"{csv_text.header('file_text')} AS header")
-        .selectExpr(*origin, "file_text", "size(header) AS width", f"array({places}) AS places")
-        .selectExpr("* EXCEPT (file_text)", f"posexplode({csv_text.records('file_text')}) AS (line, record)")
+        .withColumn("header", csv_text.header("file_text"))
+        .withColumns({"places": places, "width": F.size("header")})
+        .select("*", F.posexplode(csv_text.records("file_text")).alias("line", "record"))
         .where("line > 0")
-        .selectExpr("*", f"{csv_text.fields('record')} AS fields")
-        .selectExpr(
-            *origin,
-            "bigint(line) AS record_number",
-            *(f"nullif(get(fields, places[{i}]), '') AS {name}" for i, name in enumerate(entity.columns)),
-            "size(fields) = width AS well_formed",
-        )
+        .withColumn("fields", csv_text.fields("record"))
+    )
+
+    def field(column_number: int) -> Column:
+        return F.nullif(F.get("fields", F.get("places", column_number) - 1), F.lit(""))
+
+    return records.select(
+        F.col("file_path").alias("file_name"),
+        "file_id",
+        "landed_at",
+        F.col("line").cast("bigint").alias("record_number"),
+        *(field(number).alias(name) for number, name in enumerate(entity.columns)),
+        (F.size("fields") == F.col("width")).alias("well_formed"),
     )
 
 
 def store_records(lake: Lake, entity: Entity, files: DataFrame, note: Note | None = None) -> None:
     """Put well-formed records into bronze and the others into quarantine, in place of those of the same files."""
-    names = files.where(is_delivery_of(entity)).selectExpr("file_path AS file_name")
-    records = checkpoint(read_records(files, entity).selectExpr("*", f"{day_of(UTC_NOW)} AS ingest_date")).rows
+    names = files.where(is_delivery_of(entity)).select(F.col("file_path").alias("file_name")).distinct()
+    records = checkpoint(read_records(files, entity).withColumn("ingest_date", day_of(utc_now()))).rows
     lake.malformed_records(entity).create().upsert(records.where("NOT well_formed"), dropping=names)
     lake.bronze_records(entity).create().upsert(records.where("well_formed"), dropping=names, note=note)
 
@@ -62,14 +63,16 @@ def unpack_bronze_files(lake: Lake, entities: Sequence[Entity]) -> None:
     cursor = files.head().cursor
 
     def unpack(entity: Entity) -> None:
-        gained = files.changes_since(lake.bronze_records(entity).create().head().note.get("files"))
-        store_records(lake, entity, files.read() if gained is None else gained.drop("previous"), {"files": cursor})
+        unpacked = lake.bronze_records(entity).create().head().note.get("files")
+        if unpacked != cursor:
+            gained = files.changes_since(unpacked)
+            store_records(lake, entity, files.read() if gained is None else gained.drop("previous"), {"files": cursor})
 
     for_each(lake.spark, entities, unpack)
 
 
 def stored_records(lake: Lake, entity: Entity) -> DataFrame:
     """The records in bronze and in quarantine, told apart by ``well_formed``."""
-    columns = ("file_name", "record_number", *entity.columns)
-    accepted = lake.bronze_records(entity).read().selectExpr(*columns, "true AS well_formed")
-    return accepted.union(lake.malformed_records(entity).read().selectExpr(*columns, "false AS well_formed"))
+    accepted = lake.bronze_records(entity).read().withColumn("well_formed", F.lit(True))
+    malformed = lake.malformed_records(entity).read().withColumn("well_formed", F.lit(False))
+    return accepted.union(malformed).drop("landed_at", "ingest_date")

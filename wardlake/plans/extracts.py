@@ -14,7 +14,7 @@ from wardlake.sources.csv_files import read_csv, write_csv
 
 def as_text(rows: DataFrame, entity: Entity) -> DataFrame:
     """Silver rows with ISO dates and times, and flags as True or False."""
-    return rows.selectExpr(*(f"{write_as(name, data_type)} AS {name}" for name, data_type in entity.schema.items()))
+    return rows.select(*(write_as(name, data_type).alias(name) for name, data_type in entity.schema.items()))
 
 
 def export_extracts(spark: SparkSession, silver: Callable[[Entity], DataFrame], folder: str) -> None:

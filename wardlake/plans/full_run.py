@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from wardlake.entities import ENTITIES
-from wardlake.functions.expressions import exprs
 from wardlake.plans.gold import PATIENT_360
 from wardlake.plans.run_log import has_started, read_run_log, run_logged
 from wardlake.plans.silver import rebuild_silver
@@ -38,6 +39,6 @@ def _progress(lake: Lake, run_name: str) -> tuple[int, set[str]]:
     """The attempts made at a run so far, and the tasks that have succeeded."""
     if not has_started(lake, run_name):
         return 0, set()
-    outcomes = exprs("max(attempt) AS attempt", "bool_or(status = 'SUCCESS') AS finished")
+    outcomes = F.max("attempt").alias("attempt"), F.bool_or(F.col("status") == "SUCCESS").alias("finished")
     tasks = read_run_log(lake, run_name).groupBy("job_name").agg(*outcomes).collect()
     return max((task.attempt for task in tasks), default=0), {task.job_name for task in tasks if task.finished}

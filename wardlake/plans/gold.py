@@ -8,13 +8,14 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, PATIENTS, Entity, Schema
-from wardlake.functions.expressions import literal
+from wardlake.functions.clinical import ENCOUNTER_TYPES
 from wardlake.operators.joins import salted_join
 from wardlake.plans import marts
-from wardlake.plans.silver import absorb
-from wardlake.session import run_together
+from wardlake.plans.silver import absorb, landed_between, read_bronze
+from wardlake.session import for_each, run_together
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import snapshot
 from wardlake.sources.table import Note, Table
@@ -44,8 +45,7 @@ class GoldTable:
         A corrected row touches both its new key and the one it was taken from. How far silver has been applied is
         committed together with the rows, so a refresh that is stopped or repeated counts nothing twice.
         """
-        table = self.table(lake)
-        applied = table.head().note if table.exists() else {}
+        applied = self._note(lake)
         note = {**applied, **(note or {}), **self._cursors(lake)}
         if note == applied:
             return
@@ -53,29 +53,48 @@ class GoldTable:
         if any(rows is None for rows in changes):
             self.rebuild(lake, note)
             return
-        both_keys = f"explode(array_compact(array({self.key}, previous.{self.key}))) AS {self.key}"
-        touched = snapshot(reduce(DataFrame.union, (rows.selectExpr(both_keys) for rows in changes)).distinct())
-        inputs = (
-            salted_join(lake.silver(entity).read(), touched, [self.key], [entity.key], "left_semi")
-            for entity in self.inputs
-        )
-        table.upsert(self.build(*inputs), dropping=touched.rows, note=note)
+        both_keys = F.explode(F.array_compact(F.array(self.key, f"previous.{self.key}"))).alias(self.key)
+        touched = snapshot(reduce(DataFrame.union, (rows.select(both_keys) for rows in changes)).distinct())
+
+        def touched_rows(entity: Entity) -> DataFrame:
+            return lake.silver(entity).read(
+                lambda rows: salted_join(rows, touched, [self.key], "left_semi", spread_by=[entity.key])
+            )
+
+        self.table(lake).upsert(self.build(*map(touched_rows, self.inputs)), dropping=touched.rows, note=note)
 
     def apply_landed(self, lake: Lake, raw: Mapping[Entity, DataFrame], before: datetime | None = None) -> None:
         """Bring silver and this table up to date with the raw rows that have landed since the last call.
 
         Rows at the stored mark itself are read again, which is harmless and catches late files of that instant.
         """
-        table = self.table(lake)
-        mark = table.head().note.get("landed_through") if table.exists() else None
-        bounds = [f"landed_at >= {literal(datetime.fromisoformat(mark))}"] if mark else []
-        bounds += [f"landed_at < {literal(before)}"] if before else []
-        landed = {entity: raw[entity].where(" AND ".join(bounds) or "true") for entity in self.inputs}
+        mark = self._note(lake).get("landed_through")
+        since = datetime.fromisoformat(mark) if mark else None
+        landed = {entity: landed_between(raw[entity], since, before) for entity in self.inputs}
         times = reduce(DataFrame.union, (rows.select("landed_at") for rows in landed.values()))
         merges = [partial(absorb, lake, entity, rows) for entity, rows in landed.items()]
-        (latest,), *_ = run_together(lake.spark, [times.selectExpr("max(landed_at)").first, *merges])
+        (latest,), *_ = run_together(lake.spark, [times.select(F.max("landed_at")).first, *merges])
         self.refresh(lake, {"landed_through": latest.isoformat() if latest else mark})
 
+    def apply_bronze(self, lake: Lake) -> None:
+        """Bring silver and this table up to date with the records that the lake has ingested since the last call.
+
+        They are found by bronze's commits rather than by time, as a file can be dropped with an old modification time.
+        """
+        applied = self._note(lake)
+
+        def absorb_new(entity: Entity) -> tuple[str, str]:
+            records, mark = lake.bronze_records(entity).create(), f"bronze_{entity.name}"
+            cursor, gained = records.head().cursor, records.changes_since(applied.get(mark))
+            absorb(lake, entity, read_bronze(lake, entity) if gained is None else gained)
+            return mark, cursor
+
+        self.refresh(lake, dict(for_each(lake.spark, self.inputs, absorb_new)))
+
+    def _note(self, lake: Lake) -> Note:
+        table = self.table(lake)
+        return table.head().note if table.exists() else {}
+
     def _cursors(self, lake: Lake) -> Note:
         return {entity.name: lake.silver(entity).head().cursor for entity in self.inputs}
 
@@ -116,7 +135,7 @@ PROVIDER_UTILIZATION = GoldTable(
         "provider_id": "string",
         "total_encounters": "bigint",
         "total_patients_served": "bigint",
-        **{f"{kind}_encounters": "bigint" for kind in marts.ENCOUNTER_TYPES},
+        **{f"{kind}_encounters": "bigint" for kind in ENCOUNTER_TYPES},
         "avg_length_of_stay_hours": "double",
     },
     [ENCOUNTERS],

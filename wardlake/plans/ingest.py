@@ -8,27 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import csv_text
-from wardlake.functions.expressions import literal
-from wardlake.functions.times import UTC_NOW, day_of
+from wardlake.functions.file_names import file_format, is_top_level, newest_first, object_path
+from wardlake.functions.times import day_of, utc_now
 from wardlake.operators.ranking import first_per_key
 from wardlake.session import run_together
 from wardlake.sources.lake import Lake
 from wardlake.sources.landing import list_landing_folder, with_file_text
 from wardlake.sources.scratch import snapshot
 
+# The source that files are registered under unless another is named.
 DEFAULT_SOURCE = "synthetic_generator"
 
-TOP_LEVEL = "NOT contains(file_path, '/')"
-OBJECT_PATH = "concat('bronze/', file_path) AS object_path"
-NEWEST_FIRST = ("landed_at DESC", "file_id DESC")
-
-_FILE_FORMAT = r"regexp_extract(file_path, r'(?s)^.+\.([^.]*)\z', 1)"
-
 
 def ingest_folder(lake: Lake, folder: str, source_name: str = DEFAULT_SOURCE) -> None:
     """Ingest a landing folder. Only files that are not registered yet are opened, and each of them once."""
-    new = _unregistered(lake.create(), list_landing_folder(lake.spark, folder))
-    ingest(lake, snapshot(with_file_text(new, folder)).rows, source_name)
+    unregistered = _unregistered(lake.create(), list_landing_folder(lake.spark, folder))
+    files = snapshot(with_file_text(unregistered, folder))
+    if files.count:
+        ingest(lake, files.rows, source_name)
 
 
 def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> None:
@@ -39,53 +36,49 @@ def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> N
     """
     registry, log = lake.create().file_registry(), lake.ingestion_log()
     head = registry.head()
-    new = _unregistered(lake, files.where(TOP_LEVEL))
-    identity = ("file_id AS id", f"{literal(source_name)} AS source_name")
-    registered = new.selectExpr(
-        *identity,
-        OBJECT_PATH,
-        f"{_FILE_FORMAT} AS file_format",
-        f"{day_of(UTC_NOW)} AS ingest_date",
-        f"{UTC_NOW} AS created_at",
-    )
-    logged = new.selectExpr(
-        *identity,
-        "file_path AS file_name",
+    new = _unregistered(lake, files.where(is_top_level()))
+    data_records = F.greatest(F.size(csv_text.records("file_text")) - 1, F.lit(0))
+    entries = new.select(
+        F.col("file_id").alias("id"),
+        F.lit(source_name).alias("source_name"),
+        F.col("file_path").alias("file_name"),
+        object_path().alias("object_path"),
+        file_format().alias("file_format"),
+        F.when(file_format() == "csv", data_records).otherwise(1).alias("row_count"),
+        F.lit("INGESTED").alias("status"),
         "landed_at",
-        f"IF({_FILE_FORMAT} = 'csv', greatest(size({csv_text.records('file_text')}) - 1, 0), 1) AS row_count",
-        "'INGESTED' AS status",
+        utc_now().alias("created_at"),
+        day_of(utc_now()).alias("ingest_date"),
     )
     folder = registry.next_folder(head)
-    staging = [partial(registry.stage, registered, folder), partial(log.stage, logged, folder)]
+    staging = [partial(table.stage, entries, folder) for table in (registry, log)]
     run_together(lake.spark, [partial(_store_newest, lake, new), *staging])
     registry.commit_appended(head, folder)
 
 
 def _unregistered(lake: Lake, files: DataFrame) -> DataFrame:
-    return files.join(lake.file_registry().read().selectExpr("id AS file_id"), "file_id", "left_anti")
+    return files.join(lake.file_registry().read(), F.col("file_id") == F.col("id"), "left_anti")
 
 
 def _store_newest(lake: Lake, files: DataFrame) -> None:
     """Upsert the files that are newer than any of their name. They are chosen by id, so no text is sorted."""
     bronze, stamp = lake.bronze_files(), ("file_path", "file_id", "landed_at")
-    arriving = files.selectExpr(*stamp, "true AS arriving")
-    held = bronze.read().selectExpr(*stamp, "false AS arriving")
-    newest = first_per_key(arriving.union(held), ["file_path"], [*NEWEST_FIRST, "arriving"]).where("arriving")
+    arriving = files.select(*stamp, F.lit(True).alias("arriving"))
+    held = bronze.read().select(*stamp, F.lit(False).alias("arriving"))
+    newest = first_per_key(arriving.union(held), ["file_path"], [*newest_first(), "arriving"]).where("arriving")
     bronze.upsert(files.join(newest, "file_id", "left_semi"))
 
 
 def ingested_files(lake: Lake) -> DataFrame:
     """Every registered file with its logged row count, and whether it is the one that bronze holds."""
-    held = lake.bronze_files().read().selectExpr("file_id", "true AS held")
-    audit = _audit_trail(lake)
-    return audit.join(held, "file_id", "left").selectExpr(*audit.columns, "held IS NOT NULL AS in_bronze")
+    held = lake.bronze_files().read().select("file_id", F.lit(True).alias("in_bronze"))
+    return _audit_trail(lake).join(held, "file_id", "left").fillna(False, ["in_bronze"])
 
 
 def bronze_objects(lake: Lake) -> DataFrame:
     """Every object in bronze with the number of deliveries under its name, and the facts of the one held."""
-    deliveries = lake.file_registry().read().groupBy("object_path").agg(F.expr("count(*) AS deliveries"))
-    size = "bigint(octet_length(file_text)) AS size_bytes"
-    held = lake.bronze_files().read().selectExpr("file_id", "landed_at", size)
+    deliveries = lake.file_registry().read().groupBy("object_path").agg(F.count("*").alias("deliveries"))
+    held = lake.bronze_files().read().withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
     return (
         held.join(_audit_trail(lake), "file_id")
         .join(deliveries, "object_path")
@@ -95,12 +88,12 @@ def bronze_objects(lake: Lake) -> DataFrame:
 
 def _audit_trail(lake: Lake) -> DataFrame:
     entries = lake.file_registry().read().join(lake.ingestion_log().read().drop("source_name"), "id")
-    return entries.selectExpr(
-        "id AS file_id",
+    return entries.select(
+        F.col("id").alias("file_id"),
         "source_name",
         "file_name",
         "object_path",
         "file_format",
-        "bigint(row_count) AS row_count",
+        F.col("row_count").cast("bigint"),
         "status",
     )

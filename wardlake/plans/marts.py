@@ -8,28 +8,25 @@ its partitioning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs
-from wardlake.functions.times import STAY_HOURS
-
-ENCOUNTER_TYPES = ("inpatient", "outpatient", "emergency")
+from wardlake.functions.clinical import ENCOUNTER_TYPES, stay_hours
 
 
 def patient_summary(patients: DataFrame, encounters: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each patient's demographics, encounter count, first and last admission, and observation figures."""
+    """Each patient's demographics, encounter count, first and last admission, and observation figures.
+
+    Rows of unknown patients appear nowhere, and the mean runs over all codes and units.
+    """
     visits = encounters.groupBy("patient_id").agg(
-        *exprs(
-            "count(*) AS total_encounters",
-            "min(admit_time) AS first_admit_time",
-            "max(admit_time) AS last_admit_time",
-        )
+        F.count("*").alias("total_encounters"),
+        F.min("admit_time").alias("first_admit_time"),
+        F.max("admit_time").alias("last_admit_time"),
     )
     readings = observations.groupBy("patient_id").agg(
-        *exprs(
-            "count(*) AS total_observations",
-            "avg(observation_value) AS avg_observation_value",
-            "count_if(abnormal_flag) AS abnormal_observation_count",
-        )
+        F.count("*").alias("total_observations"),
+        F.avg("observation_value").alias("avg_observation_value"),
+        F.count_if("abnormal_flag").alias("abnormal_observation_count"),
     )
     joined = patients.join(visits, "patient_id", "left").join(readings, "patient_id", "left")
     return joined.fillna(0, ["total_encounters", "total_observations", "abnormal_observation_count"])
@@ -42,16 +39,17 @@ def patient_360(patients: DataFrame, encounters: DataFrame, observations: DataFr
 
 
 def provider_utilization(encounters: DataFrame) -> DataFrame:
-    """Each provider's encounters, distinct patients, encounters by type and mean length of stay."""
+    """Each provider's encounters, distinct patients, encounters by type and mean length of stay.
+
+    Other types count in the total only, and reversed stays enter the mean with their negative length.
+    """
     return (
         encounters.where("provider_id IS NOT NULL")
         .groupBy("provider_id")
         .agg(
-            *exprs(
-                "count(*) AS total_encounters",
-                "count(DISTINCT patient_id) AS total_patients_served",
-                *(f"count_if(encounter_type = '{kind}') AS {kind}_encounters" for kind in ENCOUNTER_TYPES),
-                f"avg({STAY_HOURS}) AS avg_length_of_stay_hours",
-            )
+            F.count("*").alias("total_encounters"),
+            F.count_distinct("patient_id").alias("total_patients_served"),
+            *(F.count_if(F.col("encounter_type") == kind).alias(f"{kind}_encounters") for kind in ENCOUNTER_TYPES),
+            F.avg(stay_hours()).alias("avg_length_of_stay_hours"),
         )
     )

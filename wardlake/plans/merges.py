@@ -3,38 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import PATIENTS, Entity
-from wardlake.functions.expressions import exprs
+from wardlake.functions.file_names import is_top_level, newest_first, object_path
+from wardlake.operators.joins import salted_join
 from wardlake.operators.ranking import first_per_key
 from wardlake.plans.deliveries import read_records
-from wardlake.plans.ingest import NEWEST_FIRST, OBJECT_PATH, TOP_LEVEL
-from wardlake.plans.resources import DEMOGRAPHICS, flatten_resources
+from wardlake.plans.resources import flatten_resources
 from wardlake.plans.silver import identified
 from wardlake.sources.lake import Lake
+from wardlake.sources.scratch import checkpoint
 from wardlake.sources.table import Table
 
 
 def upsert_deliveries(lake: Lake, entity: Entity, files: DataFrame) -> None:
     """Insert or overwrite silver rows from landed CSV files; the last record delivered for an id wins."""
     changes = identified(read_records(files, entity).where("well_formed"), entity)
-    last = first_per_key(changes, [entity.key], [*NEWEST_FIRST, "record_number DESC"])
+    last = first_per_key(changes, [entity.key], [*newest_first(), F.desc("record_number")])
     lake.silver(entity).create().merge(last)
 
 
 def merge_resources(lake: Lake, documents: DataFrame) -> None:
     """Upsert silver patients from each id's latest JSON resource. What a document leaves out stays as it is."""
-    latest = first_per_key(flatten_resources(documents), ["patient_id"], ["landed_at DESC", "document_id DESC"])
-    patients = latest.selectExpr("patient_id", *DEMOGRAPHICS, "CAST(NULL AS STRING) AS source_system")
-    keep_known = {name: f"coalesce({name}, previous.{name})" for name in PATIENTS.attributes}
+    latest = first_per_key(flatten_resources(documents), ["patient_id"], [F.desc("landed_at"), F.desc("document_id")])
+    patients = latest.withColumn("source_system", F.lit(None).cast("string"))
+    keep_known = {name: F.coalesce(name, f"previous.{name}") for name in PATIENTS.attributes}
     lake.silver(PATIENTS).create().merge(patients, update=keep_known)
 
 
 def with_change_labels(table: Table, cursor: str) -> DataFrame:
     """A table's rows, each marked 'inserted', 'updated' or 'unchanged' by the merges since an earlier state."""
-    changed = table.changes_since(cursor).groupBy(*table.keys).agg(*exprs("bool_or(previous IS NULL) AS inserted"))
-    label = "CASE inserted WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'unchanged' END AS change"
-    return table.read().join(changed, table.keys, "left").selectExpr(*table.schema, label)
+    label = F.when(F.bool_or(F.isnull("previous")), "inserted").otherwise("updated")
+    changed = table.changes_since(cursor).groupBy(*table.keys).agg(label.alias("change"))
+    return table.read().join(changed, table.keys, "left").fillna("unchanged", ["change"])
 
 
 def object_registry(lake: Lake) -> Table:
@@ -57,20 +59,19 @@ def upsert_object_registry(lake: Lake, registrations: DataFrame, files: DataFram
     """
     schema = {"object_path": "string", "seen_at": "timestamp_ntz", "landed": "boolean"}
     sightings, registry = lake.table("audit/object_sightings", schema).create(), object_registry(lake).create()
-    offered = registrations.selectExpr("object_path", "created_at AS seen_at", "false AS landed").union(
-        files.where(TOP_LEVEL).selectExpr(OBJECT_PATH, "landed_at", "true")
-    )
-    sightings.append_unseen(offered)
+    registered = registrations.select("object_path", "created_at", F.lit(False))
+    landed = files.where(is_top_level()).select(object_path(), "landed_at", F.lit(True))
+    sightings.append_unseen(registered.union(landed).toDF(*schema))
 
     relevant, added = sightings.read(), sightings.changes_since(registry.head().note.get("sightings"))
     if added is not None:
-        relevant = relevant.join(added.select("object_path").distinct(), "object_path", "left_semi")
+        touched = checkpoint(added.select("object_path").distinct())
+        relevant = salted_join(relevant, touched, ["object_path"], "left_semi", spread_by=["seen_at"])
+    change = F.when(F.bool_and("landed"), "inserted").when(F.bool_or("landed"), "updated").otherwise("unchanged")
     objects = relevant.groupBy("object_path").agg(
-        *exprs(
-            "min(seen_at) AS first_seen_at",
-            "max(seen_at) AS last_seen_at",
-            "count(DISTINCT seen_at) AS times_seen",
-            "CASE WHEN every(landed) THEN 'inserted' WHEN some(landed) THEN 'updated' ELSE 'unchanged' END AS change",
-        )
+        F.min("seen_at").alias("first_seen_at"),
+        F.max("seen_at").alias("last_seen_at"),
+        F.count_distinct("seen_at").alias("times_seen"),
+        change.alias("change"),
     )
     registry.upsert(objects, note={"sightings": sightings.head().cursor})

@@ -12,14 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, Entity
-from wardlake.functions.expressions import literal
 from wardlake.plans import backfill, deliveries, extracts, ingest, merges, resources, warehousing
 from wardlake.plans.drill import run_restart_drill
 from wardlake.plans.full_run import run_bronze_to_gold
 from wardlake.plans.gold import PATIENT_360, PATIENT_SUMMARY, PROVIDER_UTILIZATION, GoldTable
 from wardlake.plans.inputs import dataset, raw_rows, silver_rows
 from wardlake.plans.run_log import read_run_log
-from wardlake.plans.silver import rebuild_silver
+from wardlake.plans.silver import landed_between, rebuild_silver
 from wardlake.plans.workspaces import bronze_lake, loaded_warehouse, silver_lake
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import scratch_path
@@ -184,5 +183,5 @@ def _refreshed(spark: SparkSession, data_dir: str, mart: GoldTable, cutoff: date
 def backfill_late_observations(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
     """Store the observations by day as of the cutoff, fold in what landed later, and report the rewritten days."""
     lake, raw = Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS)
-    backfill.store_by_day(lake, raw.where(f"landed_at < {literal(cutoff)}"))
-    return backfill.backfill(lake, raw.where(f"landed_at >= {literal(cutoff)}"))
+    backfill.store_by_day(lake, landed_between(raw, before=cutoff))
+    return backfill.backfill(lake, landed_between(raw, since=cutoff))

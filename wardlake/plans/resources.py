@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import read_date
 
@@ -16,13 +17,13 @@ DEMOGRAPHICS = ("given_name", "family_name", "gender", "birth_date", "city")
 
 def to_resources(patients: DataFrame) -> DataFrame:
     """One resource per patient. Unknown values stay null inside their entries."""
-    return patients.selectExpr(
-        "'Patient' AS resourceType",
-        "patient_id AS id",
-        "array(struct(array(given_name) AS given, family_name AS family)) AS name",
+    return patients.select(
+        F.lit("Patient").alias("resourceType"),
+        F.col("patient_id").alias("id"),
+        F.array(F.struct(F.array("given_name").alias("given"), F.col("family_name").alias("family"))).alias("name"),
         "gender",
-        "CAST(birth_date AS STRING) AS birthDate",
-        "array(struct(city)) AS address",
+        F.col("birth_date").cast("string").alias("birthDate"),
+        F.array(F.struct("city")).alias("address"),
     )
 
 
@@ -41,33 +42,31 @@ def read_exported_resources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
-    """Add to each received ``json_text`` what it says: ``is_object``, ``resource_type`` and the patient columns.
+    """Replace each received ``json_text`` by what it says: ``is_object``, ``resource_type`` and the patient columns.
 
     ``from_json`` would lose a whole list over one wrongly shaped entry. Casting a variant to the declared schema
     nulls only the member concerned.
     """
     # Spark's JSON parsers stop after the first value. Text that is exactly one value is recognised by putting it
     # in a list with its own hash, which is the second element only if nothing came between.
-    wrapped = "try_parse_json(concat('[', json_text, ',', xxhash64(json_text), ']'))"
-    one_value = "try_variant_get(parsed, '$[1]', 'bigint') <=> xxhash64(json_text)"
+    text_hash = F.xxhash64("json_text")
+    wrapped = F.concat(F.lit("["), "json_text", F.lit(","), text_hash.cast("string"), F.lit("]"))
+    is_one_value = F.try_variant_get("parsed", "$[1]", "bigint").eqNullSafe(text_hash)
+    has_text_id = F.schema_of_variant(F.try_variant_get("parsed", "$[0].id", "variant")) == "STRING"
+    first_name_entry = F.get("resource.name", 0)
     return (
-        documents.selectExpr("*", f"{wrapped} AS parsed")
-        .selectExpr(
-            "*",
-            rf"json_text RLIKE r'^\s*\{{' AND {one_value} AS is_object",
-            f"try_variant_get(parsed, '$[0]', 'struct<{RESOURCE_SCHEMA}>') AS resource",
-            "schema_of_variant(try_variant_get(parsed, '$[0].id')) AS id_type",
-        )
-        .selectExpr(
+        documents.withColumn("parsed", F.try_parse_json(wrapped))
+        .withColumn("resource", F.try_variant_get("parsed", "$[0]", f"struct<{RESOURCE_SCHEMA}>"))
+        .select(
             *(name for name in documents.columns if name != "json_text"),
-            "is_object",
-            "resource.resourceType AS resource_type",
-            "IF(id_type = 'STRING', trim(resource.id), NULL) AS patient_id",
-            "trim(get(get(resource.name, 0).given, 0)) AS given_name",
-            "trim(get(resource.name, 0).family) AS family_name",
-            "trim(resource.gender) AS gender",
-            f"{read_date('resource.birthDate')} AS birth_date",
-            "trim(get(resource.address, 0).city) AS city",
+            (F.col("json_text").rlike(r"^\s*\{") & is_one_value).alias("is_object"),
+            F.col("resource.resourceType").alias("resource_type"),
+            F.when(has_text_id, F.trim("resource.id")).alias("patient_id"),
+            F.trim(F.get(first_name_entry["given"], 0)).alias("given_name"),
+            F.trim(first_name_entry["family"]).alias("family_name"),
+            F.trim("resource.gender").alias("gender"),
+            read_date(F.col("resource.birthDate")).alias("birth_date"),
+            F.trim(F.get("resource.address", 0)["city"]).alias("city"),
         )
     )
 
@@ -75,7 +74,7 @@ def read_documents(documents: DataFrame) -> DataFrame:
 def flatten_resources(documents: DataFrame) -> DataFrame:
     """One patient row per sound Patient document that has an id; other documents give no row and no error."""
     read = read_documents(documents)
-    kept = [name for name in read.columns if name not in ("is_object", "resource_type")]
-    sound = "is_object AND resource_type = 'Patient' AND patient_id IS NOT NULL"
+    row = F.struct(*(name for name in read.columns if name not in ("is_object", "resource_type")))
+    is_sound = F.col("is_object") & (F.col("resource_type") == "Patient") & F.isnotnull("patient_id")
     # A filter would be pushed below the parsing and repeat it for every condition; a generator is left in place.
-    return read.selectExpr(f"inline(IF({sound}, array(struct({', '.join(kept)})), NULL))")
+    return read.select(F.inline(F.when(is_sound, F.array(row))))

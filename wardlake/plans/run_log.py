@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import ddl
 from wardlake.operators.ranking import first_per_key
@@ -44,7 +45,7 @@ def read_run_log(lake: Lake, run_name: str | None = None) -> DataFrame:
     """One row per started task, of one run or of all."""
     path = lake.path("audit/job_runs" if run_name is None else _folder_of(run_name))
     entries = lake.spark.read.schema(ddl(_SCHEMA)).json(path, recursiveFileLookup=True)
-    return first_per_key(entries, ["run_id"], ["completed_at NULLS LAST"])
+    return first_per_key(entries, ["run_id"], [F.asc_nulls_last("completed_at")])
 
 
 def _folder_of(run_name: str) -> str:

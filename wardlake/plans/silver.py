@@ -3,33 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from datetime import datetime
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import Entity
-from wardlake.functions.expressions import nulls_last
+from wardlake.functions.columns import nulls_last
 from wardlake.functions.parsing import read_as
-from wardlake.functions.times import in_utc
+from wardlake.functions.times import in_utc, time_literal
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.csv_files import read_csv, write_csv
 from wardlake.sources.lake import Lake
 
 
-def parse(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Trim and type the entity's columns. No row is dropped, and other columns pass through."""
-    typed = (f"{read_as(name, data_type)} AS {name}" for name, data_type in entity.schema.items())
-    return raw.selectExpr(*typed, *(name for name in raw.columns if name not in entity.schema))
+@cache
+def typed_columns(entity: Entity) -> dict[str, Column]:
+    """Each of an entity's columns as read from the delivered text."""
+    return {name: read_as(name, data_type) for name, data_type in entity.schema.items()}
 
 
-def identified(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The parsed rows that have both their own id and a patient id. The test is on the text, so it reaches the scan."""
-    return parse(raw.where(f"{entity.key} != '' AND patient_id != ''"), entity)
+@cache
+def has_ids(entity: Entity) -> Column:
+    """Whether a raw row has both its own id and a patient id. The test is on the text, so it reaches the scan."""
+    return (F.col(entity.key) != "") & (F.col("patient_id") != "")
 
 
-def precedence(entity: Entity) -> list[str]:
+@cache
+def precedence(entity: Entity) -> tuple[Column, ...]:
     """The order that decides among the rows of one id. It looks at content only, never at arrival."""
-    return [f"{name} NULLS LAST" for name in entity.attributes]
+    return tuple(F.asc_nulls_last(name) for name in entity.attributes)
+
+
+def parse(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Trim and type the entity's columns. No row is dropped, and other columns pass through."""
+    return raw.withColumns(typed_columns(entity))
+
+
+def identified(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The parsed rows that have both their own id and a patient id."""
+    return parse(raw.where(has_ids(entity)), entity)
 
 
 def clean(raw: DataFrame, entity: Entity, within: Sequence[str] = ()) -> DataFrame:
@@ -37,13 +51,13 @@ def clean(raw: DataFrame, entity: Entity, within: Sequence[str] = ()) -> DataFra
 
     A row without a patient comes last among its id's rows, so dropping it before the choice changes nothing.
     """
-    rows = identified(raw.selectExpr(*entity.columns, *within), entity)
+    rows = identified(raw.select(*entity.columns, *within), entity)
     return first_per_key(rows, [entity.key, *within], precedence(entity))
 
 
 def write_bronze_extract(lake: Lake, entity: Entity, raw: DataFrame) -> None:
     """Replace ``bronze/<entity>`` with raw rows as CSV, the way a bulk extract or a restored archive enters a lake."""
-    write_csv(raw.selectExpr(*entity.columns), lake.path(f"bronze/{entity.name}"))
+    write_csv(raw.select(*entity.columns), lake.path(f"bronze/{entity.name}"))
 
 
 def read_bronze(lake: Lake, entity: Entity) -> DataFrame:
@@ -51,20 +65,29 @@ def read_bronze(lake: Lake, entity: Entity) -> DataFrame:
 
     They are the records of ingested files, and any CSV extract at ``bronze/<entity>`` or ``bronze/<entity>.csv``.
     """
-    origin = ("_metadata.file_name AS source_file", f"{in_utc('_metadata.file_modification_time')} AS landed_at")
+    origin = {"source_file": F.col("_metadata.file_name"), "landed_at": in_utc("_metadata.file_modification_time")}
     found = [
-        read_csv(lake.spark, lake.path(extract), entity.text_schema).selectExpr(*entity.columns, *origin)
+        read_csv(lake.spark, lake.path(extract), entity.text_schema).withColumns(origin)
         for extract in (f"bronze/{entity.name}", f"bronze/{entity.name}.csv")
         if lake.folder(extract).exists()
     ]
     records = lake.bronze_records(entity)
     if records.exists():
-        found.append(records.read().selectExpr(*entity.columns, "file_name AS source_file", "landed_at"))
+        found.append(records.read().select(*entity.columns, F.col("file_name").alias("source_file"), "landed_at"))
     if not found:
         raise FileNotFoundError(f"the lake at {lake.root} has no bronze {entity.name}")
     return reduce(DataFrame.union, found)
 
 
+def landed_between(raw: DataFrame, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
+    """The raw rows that landed from ``since`` on and before ``before``; either end may be open."""
+    if since:
+        raw = raw.where(F.col("landed_at") >= time_literal(since))
+    if before:
+        raw = raw.where(F.col("landed_at") < time_literal(before))
+    return raw
+
+
 def rebuild_silver(lake: Lake, entity: Entity) -> int:
     """Replace ``silver/<entity>`` with the cleaned bronze rows and return their number."""
     return lake.silver(entity).replace(clean(read_bronze(lake, entity), entity))
@@ -75,5 +98,5 @@ def absorb(lake: Lake, entity: Entity, raw: DataFrame) -> None:
 
     Keeping the first row by ``precedence`` depends on neither order nor repeats, so rows may safely come again.
     """
-    stored = nulls_last(f"previous.{name}" for name in entity.attributes)
-    lake.silver(entity).create().merge(clean(raw, entity), when=f"{nulls_last(entity.attributes)} < {stored}")
+    arriving, stored = nulls_last(entity.attributes), nulls_last(f"previous.{name}" for name in entity.attributes)
+    lake.silver(entity).create().merge(clean(raw, entity), when=arriving < stored)

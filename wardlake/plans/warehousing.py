@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, Entity
-from wardlake.functions.times import midnight
+from wardlake.functions.columns import or_zero
 from wardlake.plans import marts
 from wardlake.session import for_each
 from wardlake.sources.lake import Lake
@@ -32,16 +33,16 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     def totals(entity: Entity) -> DataFrame:
         texts = [name for name, data_type in entity.schema.items() if data_type == "string"]
-        null_cells = " + ".join(f"int({name} IS NULL)" for name in entity.columns)
-        text_length = " + ".join(f"coalesce(length({name}), 0L)" for name in texts)
-        return warehouse.read(entity.warehouse_table).selectExpr(
-            f"'{entity.warehouse_table}' AS table_name",
-            "count(*) AS row_count",
-            "count(DISTINCT patient_id) AS patient_count",
-            f"coalesce(sum({null_cells}), 0) AS null_cells",
-            f"coalesce(sum({text_length}), 0) AS text_length",
-            f"min({midnight(entity.time_column)}) AS earliest",
-            f"max({midnight(entity.time_column)}) AS latest",
+        null_cells = sum(F.isnull(name).cast("int") for name in entity.columns)
+        time = F.col(entity.time_column).cast("timestamp_ntz")
+        return warehouse.read(entity.warehouse_table).select(
+            F.lit(entity.warehouse_table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("patient_id").alias("patient_count"),
+            or_zero(F.sum(null_cells)).alias("null_cells"),
+            or_zero(F.sum(F.length(F.concat_ws("", *texts)))).alias("text_length"),
+            F.min(time).alias("earliest"),
+            F.max(time).alias("latest"),
         )
 
     return reduce(DataFrame.union, map(totals, ENTITIES))
@@ -58,13 +59,14 @@ def describe_staging_views(warehouse: Warehouse) -> DataFrame:
 
     def describe(entity: Entity) -> DataFrame:
         view = warehouse.read(entity.staging_view)
-        columns = ", ".join(
-            f"struct('{name}' AS column_name, {place} AS position, count(*) AS row_count, "
-            f"count({name}) AS filled_count)"
-            for place, name in enumerate(view.columns, 1)
+        counted = view.select(F.count("*").alias("row_count"), F.array(*map(F.count, view.columns)).alias("filled"))
+        return counted.select("row_count", F.posexplode("filled").alias("place", "filled_count")).select(
+            F.lit(entity.staging_view).alias("view_name"),
+            F.get(F.lit(view.columns), "place").alias("column_name"),
+            (F.col("place") + 1).alias("position"),
+            "row_count",
+            "filled_count",
         )
-        counted = view.selectExpr(f"array({columns}) AS columns")
-        return counted.selectExpr(f"'{entity.staging_view}' AS view_name", "inline(columns)")
 
     return reduce(DataFrame.union, map(describe, ENTITIES))
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from wardlake.entities import ENTITIES, Entity
+from wardlake.plans.gold import PATIENT_360
 from wardlake.plans.inputs import raw_rows, silver_rows
 from wardlake.plans.silver import write_bronze_extract
 from wardlake.plans.warehousing import load_rows
@@ -31,6 +32,15 @@ def silver_lake(spark: SparkSession, data_dir: str, entities: Sequence[Entity] =
     return lake
 
 
+def gold_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """The data folder itself if it is a lake with a gold patient table, or else a scratch lake built that far."""
+    lake = Lake(spark, data_dir)
+    if not PATIENT_360.table(lake).exists():
+        lake = silver_lake(spark, data_dir)
+        PATIENT_360.rebuild(lake)
+    return lake
+
+
 @contextmanager
 def loaded_warehouse(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Iterator[Warehouse]:
     """A scratch warehouse whose silver tables hold the cleaned rows."""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import literal
+from wardlake.functions.columns import or_zero, sum_where
 
 
 class QualityError(Exception):
@@ -18,92 +19,144 @@ class QualityError(Exception):
 
 @dataclass(frozen=True)
 class Expectation:
-    """Among the rows where ``applies`` holds, the share without ``fails`` must be at least ``mostly``.
+    """Of the rows that an expectation ``checks``, the share that it ``rejects`` may be ``1 - mostly`` at most."""
 
-    ``verdict`` replaces that rule with a condition of its own on the number of rows ``checked``.
-    """
-
-    kind: str
+    kind: ClassVar[str]
     column: str
-    applies: str = "true"
-    fails: str = "false"
-    mostly: float = 1.0
-    verdict: str | None = None
+    mostly: float = field(default=1.0, kw_only=True)
+
+    def checks(self) -> Column:
+        return F.isnotnull(self.column)
+
+    def rejects(self) -> Column:
+        """Which of the checked rows are unexpected."""
+        raise NotImplementedError
 
+    def holds(self, checked: Column, unexpected: Column) -> Column:
+        """The verdict, given the numbers of checked and of unexpected rows. Without any, there is no objection."""
+        return F.coalesce(F.try_divide(checked - unexpected, checked) >= self.mostly, F.lit(True))
 
-def not_null(column: str, mostly: float = 1.0) -> Expectation:
+
+@dataclass(frozen=True)
+class NotNull(Expectation):
     """The column has a value; '' is one."""
-    return Expectation("not_null", column, fails=f"{column} IS NULL", mostly=mostly)
 
+    kind = "not_null"
+
+    def checks(self) -> Column:
+        return F.lit(True)
 
-def unique(column: str, mostly: float = 1.0) -> Expectation:
+    def rejects(self) -> Column:
+        return F.isnull(self.column)
+
+
+@dataclass(frozen=True)
+class Unique(Expectation):
     """No other row has the same value. Nulls are not judged, and every row of a repeated value is unexpected."""
-    return Expectation("unique", column, f"{column} IS NOT NULL", "_copies > 1", mostly)
 
+    kind = "unique"
+
+    def rejects(self) -> Column:
+        return F.col("_copies") > 1
 
-def between(column: str, low: float | None, high: float | None, mostly: float = 1.0) -> Expectation:
+
+@dataclass(frozen=True)
+class Between(Expectation):
     """Values lie within inclusive bounds, of which either may be open."""
-    return Expectation("between", column, f"{column} IS NOT NULL", f"NOT ({_within(column, low, high)})", mostly)
 
+    kind = "between"
+    low: float | None
+    high: float | None
+
+    def rejects(self) -> Column:
+        return ~_is_within(F.col(self.column), self.low, self.high)
 
-def in_set(column: str, allowed: Sequence[str], mostly: float = 1.0) -> Expectation:
+
+@dataclass(frozen=True)
+class InSet(Expectation):
     """Values are among those allowed."""
-    fails = f"{column} NOT IN ({', '.join(map(literal, allowed))})" if allowed else "true"
-    return Expectation("in_set", column, f"{column} IS NOT NULL", fails, mostly)
 
+    kind = "in_set"
+    allowed: Sequence[str]
+
+    def rejects(self) -> Column:
+        return ~F.col(self.column).isin(list(self.allowed))
+
+
+@dataclass(frozen=True)
+class TimeOrder(Expectation):
+    """Where both times are known, the column's is not after that in ``end``."""
+
+    kind = "time_order"
+    end: str
+
+    def checks(self) -> Column:
+        return F.lit(True)
+
+    def rejects(self) -> Column:
+        return F.col(self.column) > F.col(self.end)
+
+
+@dataclass(frozen=True)
+class RowCount(Expectation):
+    """The table's size lies within inclusive bounds, of which either may be open."""
+
+    kind = "row_count"
+    column: str = field(default="*", init=False)
+    low: float | None = None
+    high: float | None = None
 
-def time_order(start: str, end: str) -> Expectation:
-    """Where both times are known, the start is not after the end."""
-    return Expectation("time_order", start, fails=f"{start} > {end}")
+    def checks(self) -> Column:
+        return F.lit(True)
 
+    def rejects(self) -> Column:
+        return F.lit(False)
 
-def row_count(low: float | None, high: float | None) -> Expectation:
-    """The table's size lies within inclusive bounds."""
-    return Expectation("row_count", "*", verdict=_within("checked", low, high))
+    def holds(self, checked: Column, unexpected: Column) -> Column:
+        return _is_within(checked, self.low, self.high)
 
 
-def _within(value: str, low: float | None, high: float | None) -> str:
-    limits = [f"{value} {sign} {literal(bound)}" for sign, bound in ((">=", low), ("<=", high)) if bound is not None]
-    return " AND ".join(limits) or "true"
+def _is_within(value: Column, low: float | None, high: float | None) -> Column:
+    return value.between(float("-inf") if low is None else low, float("inf") if high is None else high)
 
 
 def evaluate(rows: DataFrame, expectations: Mapping[int, Expectation]) -> DataFrame:
     """One result per numbered expectation.
 
     Columns: ``number``, ``kind``, ``column_name``, ``table_rows``, ``checked``, ``unexpected``, ``findings`` and
-    ``success``. ``findings`` is ``unexpected`` with each repeated value of a ``unique`` check counted once.
+    ``success``. ``findings`` is ``unexpected`` with each repeated value of a ``Unique`` check counted once.
     """
-    passes: dict[str | None, dict[int, Expectation]] = {}
+    by_row: dict[int, Expectation] = {}
+    by_value_of: dict[str, dict[int, Expectation]] = {}
     for number, expectation in expectations.items():
-        passes.setdefault(expectation.column if expectation.kind == "unique" else None, {})[number] = expectation
-    results = reduce(DataFrame.union, (_count(_with_copies(rows, by), group) for by, group in passes.items()))
-    own_verdicts = " ".join(f"WHEN number = {n} THEN {each.verdict}" for n, each in expectations.items() if each.verdict)
-    verdict = f"CASE {own_verdicts} WHEN checked = 0 THEN true ELSE (checked - unexpected) / checked >= mostly END"
-    return results.selectExpr("* EXCEPT (mostly)", f"{verdict} AS success")
+        group = by_value_of.setdefault(expectation.column, {}) if isinstance(expectation, Unique) else by_row
+        group[number] = expectation
 
+    passes = [(rows.groupBy(column).agg(F.count("*").alias("_copies")), group) for column, group in by_value_of.items()]
+    if by_row:
+        passes.append((rows.withColumn("_copies", F.lit(1)), by_row))
+    return reduce(DataFrame.union, (_results(counted, group) for counted, group in passes))
 
-def _with_copies(rows: DataFrame, column: str | None) -> DataFrame:
-    if column is None:
-        return rows.selectExpr("*", "1L AS _copies")
-    return rows.groupBy(column).agg(F.expr("count(*) AS _copies"))
 
+def _results(counted: DataFrame, expectations: Mapping[int, Expectation]) -> DataFrame:
+    """Judge in one aggregation rows that each stand for ``_copies`` rows of the table."""
+    copies = F.col("_copies")
 
-def _count(rows: DataFrame, expectations: Mapping[int, Expectation]) -> DataFrame:
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, _copies, 0)), 0)"
+    def result(number: int, expectation: Expectation) -> Column:
+        is_checked = expectation.checks()
+        is_unexpected = is_checked & expectation.rejects()
+        checked, unexpected = sum_where(is_checked, copies), sum_where(is_unexpected, copies)
+        labels = map(F.lit, (number, expectation.kind, expectation.column))
+        counts = or_zero(F.sum(copies)), checked, unexpected, F.count_if(is_unexpected)
+        return F.struct(*labels, *counts, expectation.holds(checked, unexpected))
 
-    results = (
-        f"struct({number}L AS number, '{each.kind}' AS kind, {literal(each.column)} AS column_name, "
-        f"{rows_where('true')} AS table_rows, {rows_where(each.applies)} AS checked, "
-        f"{rows_where(f'{each.applies} AND {each.fails}')} AS unexpected, "
-        f"count_if({each.applies} AND {each.fails}) AS findings, {literal(each.mostly)} AS mostly)"
-        for number, each in expectations.items()
-    )
-    return rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
+    results = counted.select(F.array(*(result(*each) for each in expectations.items())).alias("results"))
+    columns = ("number", "kind", "column_name", "table_rows", "checked", "unexpected", "findings", "success")
+    return results.select(F.inline("results")).toDF(*columns)
 
 
 def require(report: DataFrame, passed: str) -> None:
     """Raise unless a report's ``passed`` column is true on every row. A report has one row per check."""
-    failed = report.where(f"NOT {passed}").collect()
+    failed = report.where(~F.col(passed)).collect()
     if failed:
         raise QualityError("\n".join([f"failed checks: {len(failed)}", *(str(row.asDict()) for row in failed)]))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.entities import ENCOUNTERS, HIGH_HEART_RATE, OBSERVATIONS, Entity
-from wardlake.functions.expressions import exprs, labels_where
+from wardlake.entities import ENCOUNTERS, OBSERVATIONS, Entity
+from wardlake.functions.clinical import is_abnormal
+from wardlake.functions.columns import is_true, labels_where
 from wardlake.functions.times import hours_between, midnight
 from wardlake.operators.joins import salted_join
 from wardlake.operators.ordered import in_order, max_before
@@ -15,20 +17,27 @@ from wardlake.sources.scratch import checkpoint
 
 def abnormal_flag_disagreements(observations: DataFrame) -> DataFrame:
     """Observations whose delivered flag is missing or differs from the rule that only a high heart rate is abnormal."""
-    rule = f"(observation_code = 'heart_rate' AND observation_value > {HIGH_HEART_RATE}) IS TRUE AS rule_flag"
     shown = ("observation_id", "patient_id", "observation_code", "observation_value", "abnormal_flag")
-    return observations.selectExpr(*shown, rule).where("abnormal_flag IS DISTINCT FROM rule_flag")
+    judged = observations.select(*shown, is_abnormal().alias("rule_flag"))
+    return judged.where(~F.equal_null("abnormal_flag", "rule_flag"))
 
 
 def orphan_references(patients: DataFrame, encounters: DataFrame, observations: DataFrame) -> DataFrame:
-    """Ids that are referred to but do not exist, with the number and time span of the rows that refer to them."""
+    """Ids that are referred to but do not exist, with the number and time span of the rows that refer to them.
+
+    References are counted before they are looked up, so each id enters the join once.
+    """
 
     def orphans(entity: Entity, rows: DataFrame, column: str, referred: DataFrame) -> DataFrame:
-        time = entity.time_column
-        figures = exprs("count(*) AS orphan_rows", f"min({time}) AS first_time", f"max({time}) AS last_time")
-        references = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*figures)
-        return references.join(referred, column, "left_anti").selectExpr(
-            f"'{entity.name}.{column}' AS relation", f"{column} AS missing_id", "orphan_rows", "first_time", "last_time"
+        return (
+            rows.where(F.isnotnull(column))
+            .groupBy(F.lit(f"{entity.name}.{column}").alias("relation"), F.col(column).alias("missing_id"))
+            .agg(
+                F.count("*").alias("orphan_rows"),
+                F.min(entity.time_column).alias("first_time"),
+                F.max(entity.time_column).alias("last_time"),
+            )
+            .join(referred, F.col("missing_id") == F.col(column), "left_anti")
         )
 
     return (
@@ -43,11 +52,12 @@ def stay_time_violations(patients: DataFrame, encounters: DataFrame) -> DataFram
     stays = checkpoint(encounters.select("encounter_id", "patient_id", "admit_time", "discharge_time"))
 
     def problem(name: str, rows: DataFrame, early: str, late: str) -> DataFrame:
-        hours_off = f"{hours_between(early, late)} AS hours_off"
-        return rows.where(f"{early} < {late}").selectExpr("encounter_id", f"'{name}' AS problem", "patient_id", hours_off)
+        return rows.where(F.col(early) < F.col(late)).select(
+            "encounter_id", F.lit(name).alias("problem"), "patient_id", hours_between(early, late).alias("hours_off")
+        )
 
-    births = patients.selectExpr("patient_id", f"{midnight('birth_date')} AS born_at")
-    with_births = salted_join(stays.rows, births, ["patient_id"], ["encounter_id"])
+    births = patients.select("patient_id", midnight("birth_date").alias("born_at"))
+    with_births = salted_join(stays.rows, births, ["patient_id"], spread_by=["encounter_id"])
     in_sequence = in_order(stays, ["patient_id"], ["admit_time", "encounter_id"]).where("admit_time < discharge_time")
     occupied = in_sequence.scan(occupied_until=max_before("discharge_time")).rows
     return (
@@ -59,18 +69,18 @@ def stay_time_violations(patients: DataFrame, encounters: DataFrame) -> DataFram
 
 def observation_encounter_mismatches(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """Observations that name another patient than their encounter does, or lie outside its stay."""
-    readings = observations.select("observation_id", "encounter_id", "patient_id", "effective_time")
-    stays = encounters.selectExpr("encounter_id", "patient_id AS encounter_patient_id", "admit_time", "discharge_time")
+    readings = observations.where("encounter_id IS NOT NULL")
+    stays = encounters.withColumnRenamed("patient_id", "encounter_patient_id")
     return (
-        salted_join(readings.where("encounter_id IS NOT NULL"), stays, ["encounter_id"], ["observation_id"])
-        .selectExpr(
+        salted_join(readings, stays, ["encounter_id"], spread_by=["observation_id"])
+        .select(
             "observation_id",
             "encounter_id",
             "patient_id",
             "encounter_patient_id",
-            "patient_id != encounter_patient_id AS wrong_patient",
-            "(effective_time < admit_time) IS TRUE AS before_admit",
-            "(effective_time > discharge_time) IS TRUE AS after_discharge",
+            (F.col("patient_id") != F.col("encounter_patient_id")).alias("wrong_patient"),
+            is_true(F.col("effective_time") < F.col("admit_time")).alias("before_admit"),
+            is_true(F.col("effective_time") > F.col("discharge_time")).alias("after_discharge"),
         )
         .where("wrong_patient OR before_admit OR after_discharge")
     )
@@ -78,15 +88,20 @@ def observation_encounter_mismatches(encounters: DataFrame, observations: DataFr
 
 def resource_problems(documents: DataFrame) -> DataFrame:
     """One row per JSON document and way in which it falls short of a Patient resource."""
+
+    def lacks(name: str) -> Column:
+        return ~is_true(F.col(name) != "")
+
     shortcomings = labels_where(
-        no_id="coalesce(patient_id, '') = ''",
-        no_name="coalesce(given_name, '') = '' OR coalesce(family_name, '') = ''",
-        bad_gender="coalesce(gender, '') NOT IN ('male', 'female')",
-        bad_birth_date="birth_date IS NULL",
-        no_city="coalesce(city, '') = ''",
+        no_id=lacks("patient_id"),
+        no_name=lacks("given_name") | lacks("family_name"),
+        bad_gender=~is_true(F.col("gender").isin("male", "female")),
+        bad_birth_date=F.isnull("birth_date"),
+        no_city=lacks("city"),
+    )
+    problems = (
+        F.when(~F.col("is_object"), F.lit(["not_json"]))
+        .when(~F.col("resource_type").eqNullSafe("Patient"), F.lit(["not_patient"]))
+        .otherwise(shortcomings)
     )
-    problems = f"""CASE
-        WHEN NOT is_object THEN array('not_json')
-        WHEN resource_type IS DISTINCT FROM 'Patient' THEN array('not_patient')
-        ELSE {shortcomings} END"""
-    return read_documents(documents).selectExpr("document_id", f"explode({problems}) AS problem", "file_name")
+    return read_documents(documents).select("document_id", F.explode(problems).alias("problem"), "file_name")

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.entities import ENTITIES, Entity
 from wardlake.functions import csv_text
-from wardlake.functions.expressions import exprs, literal
+from wardlake.functions.columns import or_zero, sum_where
+from wardlake.functions.file_names import is_delivery_of
 from wardlake.functions.parsing import read_flag, read_number, read_time
-from wardlake.plans.deliveries import is_delivery_of
+from wardlake.plans.silver import typed_columns
 
 # The house format of each id: its prefix and the least number of digits.
 ID_FORMATS = {"patient_id": ("P", 6), "encounter_id": ("E", 7), "provider_id": ("DR", 4), "observation_id": ("O", 8)}
@@ -22,37 +23,35 @@ _INTEGER, _DOUBLE, _BOOLEAN, _DATE, _TIMESTAMP = 1, 2, 4, 8, 16
 _TYPE_NAMES = {_INTEGER: "integer", _DOUBLE: "double", _BOOLEAN: "boolean", _DATE: "date", _TIMESTAMP: "timestamp"}
 
 
+def _cells(raw: DataFrame, entity: Entity, *kept: str) -> DataFrame:
+    """One row per field. Columns go by their ``place``, which is cheaper to group by than their name."""
+    return raw.select(*kept, F.posexplode(F.array(*entity.columns)).alias("place", "value"))
+
+
+def _column_name(entity: Entity) -> Column:
+    return F.get(F.lit(entity.columns), "place").alias("column_name")
+
+
 def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
     """Nulls, blanks, padding, distinct values, and the longest and most common value of each column.
 
     One scan counts every column's values, and everything else is read off those counts.
     """
-    names = ", ".join(map(literal, entity.columns))
-    counts = raw.selectExpr(f"posexplode(array({', '.join(entity.columns)})) AS (place, value)").groupBy("place", "value")
-
-    def rows_where(condition: str) -> str:
-        return f"sum(IF({condition}, count, 0))"
-
     # A null counted zero times keeps the columns of an empty table in the result.
-    columns = raw.sparkSession.range(0, len(entity.columns), 1, 1).selectExpr("int(id)", "string(NULL)", "0L")
-    profile = (
-        counts.count()
-        .union(columns)
-        .groupBy("place")
-        .agg(
-            *exprs(
-                "sum(count) AS row_count",
-                f"{rows_where('value IS NULL')} AS null_count",
-                f"{rows_where('length(trim(value)) = 0')} AS blank_count",
-                f"{rows_where('length(trim(value)) > 0 AND trim(value) != value')} AS padded_count",
-                "count(value) AS distinct_count",
-                "max(length(value)) AS max_length",
-                "min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL).value AS top_value",
-                "max(IF(value IS NULL, 0, count)) AS top_count",
-            )
-        )
+    every_column = raw.sparkSession.range(0, len(entity.columns), 1, 1).selectExpr("int(id)", "string(NULL)", "0L")
+    counts = _cells(raw, entity).groupBy("place", "value").count().union(every_column)
+
+    value, count, trimmed = F.col("value"), F.col("count"), F.trim("value")
+    return counts.groupBy(_column_name(entity)).agg(
+        F.sum(count).alias("row_count"),
+        sum_where(value.isNull(), count).alias("null_count"),
+        sum_where(trimmed == "", count).alias("blank_count"),
+        sum_where((trimmed != "") & (trimmed != value), count).alias("padded_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+        F.min_by(value, F.when(value.isNotNull(), F.struct(-count, value))).alias("top_value"),
+        or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
     )
-    return profile.selectExpr(f"array({names})[place] AS column_name", "* EXCEPT (place)")
 
 
 def infer_column_types(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -60,28 +59,57 @@ def infer_column_types(raw: DataFrame, entity: Entity) -> DataFrame:
 
     A value maps to the set of types it fits, and a file's sets are intersected where the rows lie.
     """
-    fits = raw.selectExpr("source_file", *(f"{_fitting_types(name)} AS {name}" for name in entity.columns))
-    columns = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS value_count, bit_and({name}) AS fits)"
-        for name in entity.columns
+    common = F.bit_and("fits")
+    fitting = (F.when(common.bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items())
+    return (
+        _cells(raw, entity, "source_file")
+        .withColumn("value", F.trim("value"))
+        .withColumn("fits", _fitting_types(F.col("value")))
+        .groupBy("source_file", "place")
+        .agg(F.count("fits").alias("value_count"), F.coalesce(*fitting, F.lit("string")).alias("inferred_type"))
+        .select("source_file", _column_name(entity), "value_count", "inferred_type")
     )
-    narrowest = " ".join(f"WHEN fits & {bit} != 0 THEN '{name}'" for bit, name in _TYPE_NAMES.items())
+
+
+def _fitting_types(text: Column) -> Column:
+    """The bits of the types that trimmed text fits, or null for no text.
+
+    Most fields are ids and words. They start with a letter, so they need no pattern unless they could be a flag.
+    """
+    is_number, length = F.isnotnull(read_number(text)), F.octet_length(text)
+    is_flag = length.between(len("true"), len("false")) & F.isnotnull(read_flag(text))
     return (
-        fits.groupBy("source_file")
-        .agg(F.expr(f"array({columns}) AS columns"))
-        .selectExpr("source_file", "inline(columns)")
-        .selectExpr("* EXCEPT (fits)", f"CASE {narrowest} ELSE 'string' END AS inferred_type")
+        F.when(text >= "A", F.when(is_flag, _BOOLEAN).otherwise(0))
+        .when(F.isnotnull(read_time(text)), F.when(text.contains(":"), _TIMESTAMP).otherwise(_DATE | _TIMESTAMP))
+        .when(text.rlike(r"^[+-]?\d++\z"), F.when(is_number, _INTEGER | _DOUBLE).otherwise(_INTEGER))
+        .when(is_number, _DOUBLE)
+        .when(length > 0, 0)
     )
 
 
-def _fitting_types(column: str) -> str:
-    return rf"""CASE
-        WHEN {column} IS NULL OR trim({column}) = '' THEN NULL
-        WHEN trim({column}) >= 'A' THEN IF({read_flag(column)} IS NULL, 0, {_BOOLEAN})
-        WHEN {column} RLIKE r'^ *[+-]?\d++ *\z' THEN {_INTEGER} + IF({read_number(column)} IS NULL, 0, {_DOUBLE})
-        WHEN {read_number(column)} IS NOT NULL THEN {_DOUBLE}
-        WHEN {read_time(column)} IS NOT NULL THEN {_TIMESTAMP} + IF(contains({column}, ':'), 0, {_DATE})
-        ELSE 0 END"""
+def unreadable_values(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The text that cleaning silently turns into null, by column and pattern.
+
+    In a pattern each digit is a 9 and each run of letters an A, so a site that has switched to another date format
+    shows as one row with many occurrences.
+    """
+    lost = (
+        F.when(F.isnull(value) & (F.trim(name) != ""), F.struct(F.lit(name), F.trim(name)))
+        for name, value in typed_columns(entity).items()
+        if entity.schema[name] != "string"
+    )
+    pattern = F.regexp_replace(F.regexp_replace("text", "[A-Za-z]+", "A"), "[0-9]", "9")
+    return (
+        raw.select("source_file", "landed_at", F.inline(F.array(*lost)).alias("column_name", "text"))
+        .where("text IS NOT NULL")
+        .groupBy("column_name", pattern.alias("pattern"))
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("source_file").alias("files"),
+            F.min("text").alias("example"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
 
 
 def misformed_ids(raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -89,50 +117,52 @@ def misformed_ids(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 
     Proper ids are dropped in the scan, so only the rare others are shuffled.
     """
+    offence = {name: _if_misformed(name, *form) for name, form in ID_FORMATS.items()}
 
     def offenders(entity: Entity, rows: DataFrame) -> DataFrame:
-        found = ", ".join(
-            rf"IF({name} != '' AND {name} NOT RLIKE r'^ *{prefix}(?:\d{{{width}}}|[1-9]\d{{{width},}}) *\z', "
-            f"struct('{name}' AS id_column, trim({name}) AS found_id), NULL)"
-            for name, (prefix, width) in ID_FORMATS.items()
-            if name in entity.schema
-        )
-        return rows.selectExpr(f"inline(array({found}))").where("id_column IS NOT NULL")
+        found = F.array(*(offence[name] for name in entity.columns if name in offence))
+        return rows.select(F.inline(found).alias("id_column", "found_id")).where("id_column IS NOT NULL")
 
-    proper = " ".join(f"WHEN '{name}' THEN {_proper_id('bare', *form)}" for name, form in ID_FORMATS.items())
+    bare = F.regexp_replace("found_id", "[^A-Za-z0-9]", "")
+    proper = (F.when(F.col("id_column") == name, _proper_id(bare, *form)) for name, form in ID_FORMATS.items())
     return (
         reduce(DataFrame.union, (offenders(entity, rows) for entity, rows in raw.items()))
         .groupBy("id_column", "found_id")
-        .count()
-        .selectExpr("*", "regexp_replace(found_id, '[^A-Za-z0-9]', '') AS bare")
-        .selectExpr("id_column", "found_id", f"CASE id_column {proper} END AS proper_id", "count AS occurrences")
+        .agg(F.count("*").alias("occurrences"))
+        .select("id_column", "found_id", F.coalesce(*proper).alias("proper_id"), "occurrences")
     )
 
 
-def _proper_id(bare: str, prefix: str, width: int) -> str:
-    digits = f"regexp_replace({bare}, '^[A-Za-z]*0*', '')"
-    padded = f"concat('{prefix}', repeat('0', {width} - length({digits})), {digits})"
-    return f"IF({bare} RLIKE '^(?i:{prefix})?[0-9]+$', {padded}, NULL)"
+def _if_misformed(name: str, prefix: str, width: int) -> Column:
+    text = F.col(name)
+    is_proper = text.rlike(rf"^ *{prefix}(?:\d{{{width}}}|[1-9]\d{{{width},}}) *\z")
+    return F.when((text != "") & ~is_proper, F.struct(F.lit(name), F.trim(text)))
+
+
+def _proper_id(bare: Column, prefix: str, width: int) -> Column:
+    digits = F.regexp_replace(bare, "^[A-Za-z]*0*", "")
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0")
+    return F.when(bare.rlike(f"^(?i:{prefix})?[0-9]+$"), F.concat(F.lit(prefix), padded))
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """The landed CSV files whose header is not exactly their entity's, and how it differs."""
-    entity = " ".join(
-        f"WHEN {is_delivery_of(each)} THEN struct('{each.name}' AS name, "
-        f"array({', '.join(map(literal, each.columns))}) AS columns)"
+    layouts = (
+        F.when(is_delivery_of(each), F.struct(F.lit(each.name).alias("entity"), F.lit(each.columns).alias("columns")))
         for each in ENTITIES
     )
+    header, expected = F.col("header"), F.col("layout.columns")
     return (
-        files.selectExpr("*", f"CASE {entity} END AS expected")
-        .where("expected IS NOT NULL")
-        .selectExpr("*", f"{csv_text.header('file_text')} AS header")
-        .where("header != expected.columns")
-        .selectExpr(
+        files.withColumn("layout", F.coalesce(*layouts))
+        .where("layout IS NOT NULL")
+        .withColumn("header", csv_text.header("file_text"))
+        .where(header != expected)
+        .select(
             "file_id",
             "file_path",
-            "expected.name AS entity",
-            "array_join(array_except(expected.columns, header), ',') AS missing_columns",
-            "array_join(filter(header, name -> NOT array_contains(expected.columns, name)), ',') AS extra_columns",
-            "array_intersect(header, expected.columns) != array_intersect(expected.columns, header) AS reordered",
+            "layout.entity",
+            F.array_join(F.array_except(expected, header), ",").alias("missing_columns"),
+            F.array_join(F.filter(header, lambda name: ~F.array_contains(expected, name)), ",").alias("extra_columns"),
+            (F.array_intersect(header, expected) != F.array_intersect(expected, header)).alias("reordered"),
         )
     )

@@ -6,19 +6,21 @@ from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, Entity
 from wardlake.plans.inputs import dataset, raw_rows, raw_tables, silver_rows, silver_tables
 from wardlake.plans.warehousing import build_models
 from wardlake.plans.workspaces import loaded_warehouse
-from wardlake.quality import integrity, profiling, rejects, suites
+from wardlake.quality import gate, integrity, profiling, rejects, suites
 from wardlake.quality.stored_rules import run_stored_rules
 from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 
 
-def _per_entity(report: Callable[[Entity], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (report(each).selectExpr(f"'{each.name}' AS entity", "*") for each in ENTITIES))
+def _per_entity(spark: SparkSession, report: Callable[[Entity], DataFrame]) -> DataFrame:
+    reports = for_each(spark, ENTITIES, lambda entity: report(entity).select(F.lit(entity.name).alias("entity"), "*"))
+    return reduce(DataFrame.union, reports)
 
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,11 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         return suites.validate_silver(warehouse)
 
 
+def failing_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the silver records behind the validation's counts, so that the sites can correct them."""
+    return _per_entity(spark, lambda entity: suites.failing_rows(silver_rows(spark, data_dir, entity), entity))
+
+
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging views and both marts, then run their declared tests."""
     with loaded_warehouse(spark, data_dir) as warehouse:
@@ -41,12 +48,17 @@ def stored_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three raw sources."""
-    return _per_entity(lambda entity: profiling.column_profile(raw_rows(spark, data_dir, entity), entity))
+    return _per_entity(spark, lambda entity: profiling.column_profile(raw_rows(spark, data_dir, entity), entity))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, to show where an inferred schema would vary."""
-    return _per_entity(lambda entity: profiling.infer_column_types(raw_rows(spark, data_dir, entity), entity))
+    return _per_entity(spark, lambda entity: profiling.infer_column_types(raw_rows(spark, data_dir, entity), entity))
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by pattern the dates, times, numbers and flags that cleaning cannot read and turns into null."""
+    return _per_entity(spark, lambda entity: profiling.unreadable_values(raw_rows(spark, data_dir, entity), entity))
 
 
 def repair_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,26 +71,33 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.header_drift(dataset(spark, data_dir, "landing_files"))
 
 
-def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Quarantine every bronze row that cleaning discards, and list each with its origin and reason."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
 
     def store(entity: Entity) -> None:
         raw = raw_rows(spark, data_dir, entity, to_parse=False)
         rejects.quarantine(lake, entity).replace(rejects.rejected_rows(raw, entity))
 
     for_each(spark, ENTITIES, store)
-    return _per_entity(partial(rejects.quarantine_index, lake))
+    return _per_entity(spark, partial(rejects.quarantine_index, lake))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that were delivered with contradicting content."""
-    return _per_entity(lambda entity: rejects.conflicting_duplicates(raw_rows(spark, data_dir, entity), entity))
+    raw = raw_tables(spark, data_dir, to_parse=False)
+    return _per_entity(spark, lambda entity: rejects.conflicting_duplicates(raw[entity], entity))
+
+
+def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids for which cleaning kept another version than the one delivered last."""
+    raw = raw_tables(spark, data_dir, to_parse=False)
+    return _per_entity(spark, lambda entity: rejects.lost_corrections(raw[entity], entity))
 
 
-def gate_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_observation_deliveries(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Validate each delivered observation file by itself and publish only those that pass."""
-    return rejects.gate_deliveries(Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS))
+    return gate.gate_deliveries(lake or Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS))
 
 
 def abnormal_flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,50 @@
-"""What cleaning discards, and the gate that holds back bad deliveries whole."""
+"""What cleaning discards: the rows themselves, the contradictions among them, and the corrections that lose."""
 
 from __future__ import annotations
 
-from functools import partial
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from wardlake.entities import LINEAGE, OBSERVATIONS, PLAUSIBLE_VALUE, Entity
-from wardlake.functions.expressions import exprs, labels_where, nulls_last
-from wardlake.functions.parsing import read_as, read_text
+from wardlake.entities import LINEAGE, Entity
+from wardlake.functions.columns import is_true, labels_where, nulls_last
+from wardlake.functions.times import latest_first
 from wardlake.operators.joins import salted_join
-from wardlake.plans.silver import clean, parse
-from wardlake.session import run_together
+from wardlake.plans.silver import has_ids, parse, typed_columns
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import checkpoint, snapshot
 from wardlake.sources.table import Table
 
 
+def _with_repeated_id(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The raw rows that share their id, which is added as ``record_id``.
+
+    Most ids come once. Counting the id column alone spares their rows from being parsed and compared.
+    """
+    rows = raw.withColumn("record_id", typed_columns(entity)[entity.key])
+    repeated = snapshot(rows.groupBy("record_id").count().where("count > 1").drop("count")).rows
+    return rows.join(repeated, "record_id", "left_semi")
+
+
 def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every raw row that is not the source of a silver row, unchanged, with the ``reason``.
 
     The reasons are 'null_id', 'null_patient', 'repeat' and 'conflict'. Of several rows equal to the silver row,
     the one that landed first is its source.
     """
-    content = nulls_last(read_as(name, entity.schema[name]) for name in entity.attributes)
-    rows = raw.selectExpr("*", f"{read_text(entity.key)} AS record_id")
-    has_ids = f"{entity.key} != '' AND patient_id != ''"
-    incomplete = rows.where(f"({has_ids}) IS NOT TRUE").selectExpr(
-        *raw.columns, "IF(record_id IS NULL, 'null_id', 'null_patient') AS reason"
-    )
+    missing = F.when(F.col(entity.key) != "", "null_patient").otherwise("null_id")
+    incomplete = raw.where(~is_true(has_ids(entity))).withColumn("reason", missing)
 
-    # Most ids come once, so the whole rows are compared only for the few that a narrow count shows to be repeated.
-    complete = rows.where(has_ids)
-    repeated = snapshot(complete.groupBy("record_id").count().where("count > 1").drop("count")).rows
     # Copies may agree in every column. Their numbers tell them apart, and are fixed once they are stored.
-    contested = checkpoint(
-        complete.join(repeated, "record_id", "left_semi").selectExpr(
-            "*", f"{content} AS content", "monotonically_increasing_id() AS row_id"
-        )
-    ).rows
-    kept = contested.groupBy("record_id").agg(*exprs("min(struct(content, landed_at, source_file, row_id)) AS kept"))
+    identity = {"content": nulls_last(entity.attributes), "row_id": F.monotonically_increasing_id()}
+    repeated = _with_repeated_id(raw.where(has_ids(entity)), entity).withColumn("delivered", F.struct(*raw.columns))
+    contested = checkpoint(parse(repeated, entity).withColumns(identity).drop(*entity.columns)).rows
+    kept = contested.groupBy("record_id").agg(
+        F.min(F.struct("content", "landed_at", "source_file", "row_id")).alias("kept")
+    )
     surplus = (
-        salted_join(contested, kept, ["record_id"], ["row_id"])
+        salted_join(contested, kept, ["record_id"], spread_by=["row_id"])
         .where("row_id != kept.row_id")
-        .selectExpr(*raw.columns, "IF(content = kept.content, 'repeat', 'conflict') AS reason")
+        .select("delivered.*", F.when(F.col("content") == F.col("kept.content"), "repeat").otherwise("conflict"))
     )
     return incomplete.union(surplus)
 
@@ -55,61 +56,46 @@ def quarantine(lake: Lake, entity: Entity) -> Table:
 
 def quarantine_index(lake: Lake, entity: Entity) -> DataFrame:
     """The ids, origin and reason of each quarantined row."""
-    ids = (f"{read_text(entity.key)} AS record_id", f"{read_text('patient_id')} AS patient_id")
-    return quarantine(lake, entity).read().selectExpr(*ids, *LINEAGE, "reason")
+    typed = typed_columns(entity)
+    ids = typed[entity.key].alias("record_id"), typed["patient_id"].alias("patient_id")
+    return quarantine(lake, entity).read().select(*ids, *LINEAGE, "reason")
 
 
 def conflicting_duplicates(raw: DataFrame, entity: Entity) -> DataFrame:
     """The ids that were delivered with contradicting content, and the columns in dispute."""
-    versions = parse(raw.where(f"{entity.key} != ''"), entity).groupBy(*entity.columns).count()
-    differs = {
-        name: f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in entity.attributes
-    }
+
+    def differs(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | ~F.count(name).isin(0, F.count("*"))
+
+    versions = parse(_with_repeated_id(raw, entity), entity).groupBy("record_id", *entity.attributes).count()
+    in_dispute = labels_where(**{name: differs(name) for name in entity.attributes})
     return (
-        versions.groupBy(*exprs(f"{entity.key} AS record_id"))
+        versions.groupBy("record_id")
         .agg(
-            *exprs(
-                "sum(count) AS row_count",
-                "count(*) AS version_count",
-                f"array_join({labels_where(**differs)}, ',') AS differing_columns",
-            )
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.array_join(in_dispute, ",").alias("differing_columns"),
         )
         .where("version_count > 1")
     )
 
 
-def published_observations(lake: Lake) -> Table:
-    """The clean rows of the deliveries that passed the gate."""
-    return lake.table("silver/published_observations", {**OBSERVATIONS.schema, "source_file": "string"})
-
-
-def held_deliveries(lake: Lake) -> Table:
-    """All raw rows of the deliveries that did not pass the gate."""
-    return lake.table("quarantine/deliveries/observations", {**OBSERVATIONS.text_schema, **LINEAGE})
+def lost_corrections(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The ids whose silver row is not what was delivered last, and the columns in which it is out of date.
 
-
-def gate_deliveries(lake: Lake, raw: DataFrame, tolerated_percent: int = 1) -> DataFrame:
-    """Judge each observation file by itself, publish those that pass, hold back the others, and return the verdicts.
-
-    A file passes if cleaning leaves a row and at most ``tolerated_percent`` of its values are implausible.
+    Cleaning chooses by content, so that its result does not depend on arrival. This is the price of that rule.
     """
-    cleaned = checkpoint(clean(raw, OBSERVATIONS, within=["source_file"])).rows
-    verdicts = checkpoint(
-        cleaned.selectExpr("source_file", "true AS clean", "observation_value")
-        .union(raw.selectExpr("source_file", "false", "NULL"))
-        .groupBy("source_file")
+    row, content = F.struct(*entity.attributes), nulls_last(entity.attributes)
+    choices = (
+        parse(_with_repeated_id(raw.where(has_ids(entity)), entity), entity)
+        .groupBy("record_id")
         .agg(
-            *exprs(
-                "count_if(NOT clean) AS delivered_rows",
-                "count_if(clean) AS clean_rows",
-                "count(observation_value) AS values_checked",
-                f"count_if(NOT {PLAUSIBLE_VALUE}) AS out_of_range",
-            )
+            F.min_by(row, content).alias("kept"),
+            F.min_by(row, F.struct(latest_first("landed_at"), content)).alias("latest"),
+            F.max("landed_at").alias("corrected_at"),
         )
-        .selectExpr("*", f"clean_rows > 0 AND out_of_range * 100 <= values_checked * {tolerated_percent} AS accepted")
     )
-    passed = salted_join(cleaned, verdicts, ["source_file"], ["observation_id"]).where("accepted")
-    held = salted_join(raw, verdicts, ["source_file"], OBSERVATIONS.columns).where("NOT accepted")
-    writes = [partial(published_observations(lake).replace, passed), partial(held_deliveries(lake).replace, held)]
-    run_together(lake.spark, writes)
-    return verdicts.rows
+    outdated = labels_where(**{name: ~F.equal_null(f"kept.{name}", f"latest.{name}") for name in entity.attributes})
+    return choices.where("kept != latest").select(
+        "record_id", "corrected_at", F.array_join(outdated, ",").alias("outdated_columns")
+    )

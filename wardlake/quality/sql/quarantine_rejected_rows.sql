@@ -1,6 +1,6 @@
 -- uses: parsed_versions
 SELECT
-    * EXCLUDE (version),
+    * EXCLUDE (version, cells),
     CASE
         WHEN record_id IS NULL THEN 'null_id'
         WHEN patient_id IS NULL THEN 'null_patient'

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 
 from wardlake.entities import Entity
 from wardlake.plans.silver import parse
-from wardlake.quality.expectations import Expectation, between, evaluate, in_set, not_null, row_count, unique
+from wardlake.quality.expectations import Between, Expectation, InSet, NotNull, RowCount, Unique, evaluate
 
 # Rules become expressions of a query plan, so a table with more than this is refused rather than read.
 MAX_RULES = 10_000
@@ -29,13 +30,11 @@ def run_stored_rules(rules: DataFrame, raw: Mapping[Entity, DataFrame]) -> DataF
         if applicable:
             results = results.union(evaluate(parsed, applicable).select("number", "checked", "unexpected", "success"))
 
-    return rules.join(results, "rule_id", "left").selectExpr(
-        "rule_id",
-        "suite_name",
-        "checked",
-        "unexpected",
-        "success IS TRUE AS success",
-        "every(success IS TRUE) OVER (PARTITION BY suite_name) AS suite_success",
+    return (
+        rules.select("rule_id", "suite_name")
+        .join(results, "rule_id", "left")
+        .fillna(False, ["success"])
+        .withColumn("suite_success", F.bool_and("success").over(Window.partitionBy("suite_name")))
     )
 
 
@@ -44,13 +43,13 @@ def _compile(rule: Row, types: Mapping[str, str]) -> Expectation | None:
     column, mostly = rule.field_name, 1.0 if rule.mostly is None else rule.mostly
     match rule.rule_kind, types.get(column):
         case "row_count", _:
-            return row_count(rule.min_value, rule.max_value)
+            return RowCount(rule.min_value, rule.max_value)
         case "not_null", str():
-            return not_null(column, mostly)
+            return NotNull(column, mostly=mostly)
         case "unique", str():
-            return unique(column, mostly)
+            return Unique(column, mostly=mostly)
         case "between", "double":
-            return between(column, rule.min_value, rule.max_value, mostly)
+            return Between(column, rule.min_value, rule.max_value, mostly=mostly)
         case "in_set", "string":
-            return in_set(column, [value for value in rule.allowed_values or [] if value is not None], mostly)
+            return InSet(column, [value for value in rule.allowed_values or [] if value is not None], mostly=mostly)
     return None

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.entities import ENTITIES, PLAUSIBLE_MAX, PLAUSIBLE_MIN
-from wardlake.functions.expressions import literal
-from wardlake.quality.expectations import Expectation, between, evaluate, not_null, row_count, time_order, unique
+from wardlake.entities import ENTITIES, Entity
+from wardlake.functions.clinical import PLAUSIBLE_MAX, PLAUSIBLE_MIN
+from wardlake.quality.expectations import Between, Expectation, NotNull, RowCount, TimeOrder, Unique, evaluate
 from wardlake.sources.scratch import checkpoint
 from wardlake.sources.warehouse import Warehouse
 
@@ -18,33 +19,33 @@ Suites = Mapping[str, Sequence[Expectation]]
 
 def primary_key(column: str) -> list[Expectation]:
     """The column identifies a row."""
-    return [not_null(column), unique(column)]
+    return [NotNull(column), Unique(column)]
 
 
 SILVER_SUITES: Suites = {
-    "silver_patients": [*primary_key("patient_id"), row_count(1, 10_000_000)],
+    "silver_patients": [*primary_key("patient_id"), RowCount(1, 10_000_000)],
     "silver_encounters": [
         *primary_key("encounter_id"),
-        not_null("patient_id"),
-        not_null("provider_id"),
-        time_order("admit_time", "discharge_time"),
+        NotNull("patient_id"),
+        NotNull("provider_id"),
+        TimeOrder("admit_time", "discharge_time"),
     ],
     "silver_observations": [
         *primary_key("observation_id"),
-        not_null("patient_id"),
-        between("observation_value", PLAUSIBLE_MIN, PLAUSIBLE_MAX, mostly=0.99),
+        NotNull("patient_id"),
+        Between("observation_value", PLAUSIBLE_MIN, PLAUSIBLE_MAX, mostly=0.99),
     ],
 }
 
 MODEL_TESTS: Suites = {
     "stg_patients": primary_key("patient_id"),
-    "stg_encounters": [*primary_key("encounter_id"), not_null("patient_id")],
-    "stg_observations": [*primary_key("observation_id"), not_null("patient_id")],
+    "stg_encounters": [*primary_key("encounter_id"), NotNull("patient_id")],
+    "stg_observations": [*primary_key("observation_id"), NotNull("patient_id")],
     "patient_summary": primary_key("patient_id"),
     "provider_utilization": [
         *primary_key("provider_id"),
-        not_null("total_encounters"),
-        not_null("total_patients_served"),
+        NotNull("total_encounters"),
+        NotNull("total_patients_served"),
     ],
 }
 
@@ -52,7 +53,7 @@ MODEL_TESTS: Suites = {
 def run_suites(warehouse: Warehouse, suites: Suites) -> DataFrame:
     """The results of every suite on its table or view; a failure in one never keeps another from running."""
     reports = (
-        evaluate(warehouse.read(name), dict(enumerate(suite))).selectExpr(f"{literal(name)} AS table_name", "*")
+        evaluate(warehouse.read(name), dict(enumerate(suite))).withColumn("table_name", F.lit(name))
         for name, suite in suites.items()
     )
     return reduce(DataFrame.union, reports)
@@ -60,27 +61,44 @@ def run_suites(warehouse: Warehouse, suites: Suites) -> DataFrame:
 
 def validate_silver(warehouse: Warehouse, suites: Suites = SILVER_SUITES) -> DataFrame:
     """One row per expectation, with ``gate_passed`` true only if all of them hold."""
-    results = checkpoint(run_suites(warehouse, suites), passed="every(success)")
-    return results.rows.selectExpr(
+    results = checkpoint(run_suites(warehouse, suites), passed=F.bool_and("success"))
+    return results.rows.select(
         "table_name",
         "column_name",
-        "kind AS expectation",
-        "IF(kind = 'unique', table_rows, checked) AS total",
+        F.col("kind").alias("expectation"),
+        F.when(F.col("kind") == Unique.kind, F.col("table_rows")).otherwise(F.col("checked")).alias("total"),
         "unexpected",
         "success",
-        f"{results.metrics['passed']} AS gate_passed",
+        F.lit(results.metrics["passed"]).alias("gate_passed"),
     )
 
 
 def check_models(warehouse: Warehouse, tests: Suites = MODEL_TESTS) -> DataFrame:
     """One row per declared test of the staging views and marts."""
-    views = ", ".join(literal(entity.staging_view) for entity in ENTITIES)
-    return run_suites(warehouse, tests).selectExpr(
-        "table_name AS model_name",
+    is_view = F.col("table_name").isin([entity.staging_view for entity in ENTITIES])
+    return run_suites(warehouse, tests).select(
+        F.col("table_name").alias("model_name"),
         "column_name",
-        "kind AS test_name",
-        f"IF(table_name IN ({views}), 'view', 'table') AS materialized",
-        "table_rows AS model_rows",
-        "findings AS failures",
-        "success AS passed",
+        F.col("kind").alias("test_name"),
+        F.when(is_view, "view").otherwise("table").alias("materialized"),
+        F.col("table_rows").alias("model_rows"),
+        F.col("findings").alias("failures"),
+        F.col("success").alias("passed"),
     )
+
+
+def failing_rows(silver: DataFrame, entity: Entity, suites: Suites = SILVER_SUITES) -> DataFrame:
+    """One row per silver record and expectation that rejects it: the list from which the sites make corrections.
+
+    Only what a row shows by itself is judged, which takes one scan and no shuffle. Cleaning makes the ids unique.
+    """
+    objections = (
+        F.when(each.checks() & each.rejects(), F.struct(F.lit(each.column), F.lit(each.kind)))
+        for each in suites[entity.warehouse_table]
+        if not isinstance(each, Unique)
+    )
+    return silver.select(
+        F.col(entity.key).alias("record_id"),
+        "patient_id",
+        F.inline(F.array(*objections)).alias("column_name", "expectation"),
+    ).where("expectation IS NOT NULL")

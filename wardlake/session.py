@@ -15,12 +15,15 @@ T = TypeVar("T")
 
 MIN_SPLIT_ROWS = "spark.wardlake.minSplitRows"
 
-# Deliveries are small files, and the default opening cost would pack them into very few tasks.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Deliveries are small files, and the default opening cost would pack them into very few tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # Loops and micro-batches generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,10 +8,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.functions.times import from_epoch_micros, in_utc
+from wardlake.entities import ddl
+from wardlake.functions.times import in_utc
 from wardlake.session import shuffle_partitions
 
+# A file's text becomes one value, and Spark's values end at 2 GiB.
+MAX_FILE_BYTES = 1 << 30
+
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The top-level files as ``file_id, file_path, landed_at``, without opening any.
@@ -21,15 +26,17 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     file_system, path = _locate(folder)
     files = [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.is_file]
+    if oversized := [info.base_name for info in files if info.size > MAX_FILE_BYTES]:
+        raise ValueError(f"{oversized[0]} is too large for a delivery; split it, or put it into bronze as an extract")
     listing = pa.table(
         {
             "file_path": pa.array([info.base_name for info in files], pa.string()),
-            "modified": pa.array([info.mtime_ns // 1000 for info in files], pa.int64()),
+            "landed_at": pa.array([info.mtime_ns // 1000 for info in files], pa.timestamp("us")),
             "size": pa.array([info.size for info in files], pa.int64()),
         }
     )
-    return spark.createDataFrame(listing).selectExpr(
-        "xxhash64(file_path, modified, size) AS file_id", "file_path", f"{from_epoch_micros('modified')} AS landed_at"
+    return spark.createDataFrame(listing, "file_path string, landed_at timestamp_ntz, size bigint").select(
+        F.xxhash64("file_path", "landed_at", "size").alias("file_id"), "file_path", "landed_at"
     )
 
 
@@ -43,21 +50,20 @@ def with_file_text(listing: DataFrame, folder: str) -> DataFrame:
                 with file_system.open_input_stream(f"{path}/{name}", compression=None) as stream:
                     yield batch.take([row]).append_column("content", pa.array([stream.read()], pa.binary()))
 
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in listing.dtypes)
     return (
         listing.repartition(shuffle_partitions(listing.sparkSession), "file_id")
-        .mapInArrow(read_files, f"{columns}, content binary")
-        .selectExpr(*listing.columns, "CAST(content AS STRING) AS file_text")
+        .mapInArrow(read_files, ddl(dict(listing.dtypes, content="binary")))
+        .select(*listing.columns, F.col("content").cast("string").alias("file_text"))
     )
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON document per file, as ``document_id, file_name, landed_at, json_text``."""
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS document_id",
+    """A folder tree with one JSON document per file, as ``document_id, file_name, landed_at, json_text``."""
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("document_id"),
         "_metadata.file_name",
-        f"{in_utc('_metadata.file_modification_time')} AS landed_at",
-        "value AS json_text",
+        in_utc("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("json_text"),
     )
 
 

@@ -7,9 +7,9 @@ import uuid
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.functions.expressions import exprs
 from wardlake.sources.files import Folder
 
 _OWN_FOLDERS: dict[str, str] = {}
@@ -17,7 +17,10 @@ _OWN_FOLDERS: dict[str, str] = {}
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows cut from their lineage, with their number and other figures measured while they were written."""
+    """Rows cut from their lineage, with their number and other figures measured while they were written.
+
+    Operators take this in place of a DataFrame to learn that the rows are cheap to read again and how many they are.
+    """
 
     rows: DataFrame
     count: int
@@ -47,14 +50,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_OWN_FOLDERS[parent]}/{label}-{uuid.uuid4().hex}"
 
 
-def measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` also report their ``count`` and the given aggregates, at no extra pass."""
     observation = Observation()
-    aggregates = exprs("count(*) AS count", *(f"{sql} AS {name}" for name, sql in metrics.items()))
+    aggregates = (metric.alias(name) for name, metric in {"count": F.count("*"), **metrics}.items())
     return rows.observe(observation, *aggregates), observation
 
 
-def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
+def checkpoint(rows: DataFrame, **metrics: Column) -> Stored:
     """Compute ``rows`` once for several readers."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
@@ -66,7 +69,7 @@ def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
     return Stored(stored, figures["count"], figures)
 
 
-def snapshot(rows: DataFrame, **metrics: str) -> Stored:
+def snapshot(rows: DataFrame, **metrics: Column) -> Stored:
     """Like ``checkpoint``, but as Parquet, whose true size Spark checks when it plans a join.
 
     Loops need this: a checkpoint inherits the size estimate of its lineage, which multiplies with every join.

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.entities import Schema, ddl
+from wardlake.functions.columns import or_zero
 from wardlake.operators.joins import with_matches, without_matches
 from wardlake.sources.files import Folder
 from wardlake.sources.scratch import measured, snapshot
@@ -32,7 +33,11 @@ MAX_UPSERT_FOLDERS = 16
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of a table: folders whose rows add up, folders that override them by key, and the writer's note."""
+    """A state of a table.
+
+    The rows of the ``parts`` folders add up, and those of the ``upserts`` folders override them by key. ``written``
+    is the folder that this commit added. In the ``note`` a job keeps how far it has applied its input.
+    """
 
     number: int
     generation: str
@@ -68,7 +73,7 @@ class Table:
         commits: str | None = None,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._month = sorted_by and f"coalesce(year({sorted_by}) * 100 + month({sorted_by}), 0)"
+        self._sorted_by = sorted_by
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, commits or f"{path}/_commits")
         self._change_schema = {**schema, "previous": f"struct<{ddl(schema)}>", "_deleted": "boolean", "_commit": "int"}
@@ -99,14 +104,18 @@ class Table:
         # Plain Parquet from another tool is a new generation each time it is written.
         return Commit(0, f"plain-{self._folder.modified_millis('_SUCCESS')}", [""])
 
-    def read(self) -> DataFrame:
-        """The current rows. Later appends and upserts do not change what the result shows."""
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Later appends and upserts do not change what the result shows.
+
+        ``keep`` filters the rows, typically by a semi join. It runs before they meet the upserts, so that looking up
+        a few keys never shuffles the table.
+        """
         head = self.head()
-        rows = self._scan(head.parts, self.schema)
+        rows = keep(self._scan(head.parts, self.schema))
         if not head.upserts:
             return rows
         untouched = without_matches(rows, self._scan(head.upserts, self.schema), self.keys)
-        return untouched.union(self._latest_upserts(head).where("_deleted IS NULL").selectExpr(*self.schema))
+        return untouched.union(keep(self._latest_upserts(head).where("_deleted IS NULL").select(*self.schema)))
 
     def changes_since(self, cursor: str | None) -> DataFrame | None:
         """The rows written after a state, or None if the table does not descend from that state.
@@ -123,7 +132,7 @@ class Table:
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Overwrite the whole folder with plain Parquet and return the number of rows."""
-        observed, observation = measured(rows.selectExpr(*self.schema))
+        observed, observation = measured(rows.select(*self.schema))
         observed.write.mode("overwrite").parquet(self.path)
         self._publish(Commit(0, uuid.uuid4().hex, [""], note=note or {}))
         return observation.get["count"]
@@ -136,9 +145,9 @@ class Table:
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the distinct rows that have not been added before, so that offering rows twice is harmless."""
         head = self.head()
-        rows = rows.selectExpr(*self.schema).distinct()
+        rows = rows.select(*self.schema).distinct()
         if not head.is_blank:
-            offered = snapshot(rows, months=f"collect_set({self._month or 0})")
+            offered = snapshot(rows, months=F.collect_set(self._month()))
             if not offered.count:
                 return
             in_offered_months = F.col("_month").isNull() | F.col("_month").isin(offered.metrics["months"])
@@ -155,11 +164,11 @@ class Table:
         earlier = head.upserts
         if len(earlier) >= MAX_UPSERT_FOLDERS:
             earlier = [self.stage(self._latest_upserts(head).drop("previous"), self.next_folder(head))]
-        folder = self.stage(rows.selectExpr("*", f"{head.number + 1} AS _commit"), self.next_folder(head))
+        folder = self.stage(rows.withColumn("_commit", F.lit(head.number + 1)), self.next_folder(head))
         upserts = [*earlier, folder]
         self._publish(Commit(head.number + 1, head.generation, head.parts, upserts, folder, note or head.note))
 
-    def merge(self, rows: DataFrame, update: Mapping[str, str] | None = None, when: str = "true") -> None:
+    def merge(self, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | bool = True) -> None:
         """SQL's MERGE for one row per key: insert new keys, update the others, and write only what changes.
 
         ``update`` and ``when`` see the arriving row's columns and the stored row as the struct ``previous``.
@@ -169,15 +178,15 @@ class Table:
         if head.is_blank:
             self.append(rows)
             return
-        arriving = snapshot(rows.selectExpr(*self.schema))
+        arriving = snapshot(rows.select(*self.schema))
         if not arriving.count:
             return
-        whole_row = f"struct({', '.join(self.schema)})"
-        stored = self.read().join(arriving.rows, self.keys, "left_semi")
-        pairs = arriving.rows.join(stored.selectExpr(*self.keys, f"{whole_row} AS previous"), self.keys, "left")
-        updates = {name: F.expr(f"IF(previous IS NULL, {name}, {sql})") for name, sql in (update or {}).items()}
-        merged = pairs.where(f"previous IS NULL OR ({when})").withColumns(updates)
-        self.upsert(merged.where(f"NOT {whole_row} <=> previous"))
+        whole_row, is_new = F.struct(*self.schema), F.isnull("previous")
+        rivals = self.read(lambda stored: stored.join(arriving.rows, self.keys, "left_semi"))
+        pairs = arriving.rows.join(rivals.select(*self.keys, whole_row.alias("previous")), self.keys, "left")
+        updates = {name: F.when(is_new, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
+        merged = pairs.where(is_new | when).withColumns(updates)
+        self.upsert(merged.where(~F.equal_null(whole_row, "previous")))
 
     def compact(self) -> None:
         """Fold all changes into one folder, so that reads are a plain scan again. Older folders stay in place."""
@@ -193,9 +202,9 @@ class Table:
 
     def stage(self, rows: DataFrame, folder: str) -> str:
         """Write rows that no reader sees until a commit names their folder."""
-        rows = rows.selectExpr(*(name for name in self._change_schema if name in self.schema or name in rows.columns))
-        if self._month:
-            rows = rows.selectExpr("*", f"{self._month} AS _month").sortWithinPartitions("_month")
+        rows = rows.select(*(name for name in self._change_schema if name in self.schema or name in rows.columns))
+        if self._sorted_by:
+            rows = rows.withColumn("_month", self._month()).sortWithinPartitions("_month")
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
@@ -209,8 +218,11 @@ class Table:
         changes = self._scan(head.upserts, self._change_schema)
         if len(head.upserts) == 1:
             return changes
-        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _commit DESC)"
-        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+        return changes.withColumn("_age", age).where("_age = 1")
+
+    def _month(self) -> Column:
+        return or_zero(F.year(self._sorted_by) * 100 + F.month(self._sorted_by)) if self._sorted_by else F.lit(0)
 
     def _commit(self, number: int) -> Commit:
         return Commit(**json.loads(self._commits.read(f"{number}.json")))

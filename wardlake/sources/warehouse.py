@@ -11,8 +11,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wardlake.functions.expressions import literal
 from wardlake.sources.files import Folder
 from wardlake.sources.scratch import measured, scratch_path, snapshot
 
@@ -39,7 +39,7 @@ class CatalogWarehouse:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark, self.database, self.location = spark, database, Folder(spark, location).uri
         # Dropping a database deletes its own folder, so the tables lie beside that folder rather than in it.
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(self.location + '/_database')}")
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, f"{self.location}/_database"])
 
     @classmethod
     @contextmanager
@@ -49,29 +49,26 @@ class CatalogWarehouse:
         try:
             yield warehouse
         finally:
-            spark.sql(f"DROP DATABASE `{warehouse.database}` CASCADE")
+            spark.sql("DROP DATABASE IDENTIFIER(?) CASCADE", [warehouse.database])
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._registered(name))
 
     def load(self, name: str, rows: DataFrame) -> int:
-        table = self._qualified(name)
-        columns = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-        location = literal(f"{self.location}/{name}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}")
-        observed, observation = measured(rows)
-        self.spark.sql(f"INSERT OVERWRITE {table} BY NAME SELECT * FROM {{rows}}", rows=observed)
+        table = self._registered(name, rows.schema)
+        observed, observation = measured(rows.select(*self.spark.table(table).columns))
+        observed.write.insertInto(table, overwrite=True)
         return observation.get["count"]
 
     def create_view(self, name: str, table: str, columns: Sequence[str]) -> None:
         select = f"SELECT {', '.join(columns)} FROM {self._registered(table)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {select}")
 
-    def _registered(self, name: str) -> str:
-        """Without a metastore the catalog forgets its tables between applications, while their files remain."""
+    def _registered(self, name: str, schema: StructType | None = None) -> str:
+        """A table's name in the catalog, which without a metastore forgets it between applications."""
         table = self._qualified(name)
         if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet")
+            self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet", schema)
         return table
 
     def _qualified(self, name: str) -> str:

@@ -12,7 +12,7 @@ from wardlake.plans.gold import PATIENT_360
 from wardlake.plans.ingest import bronze_objects
 from wardlake.sources.datasets import stream_dataset
 from wardlake.sources.lake import Lake
-from wardlake.streaming import monitors, tables
+from wardlake.streaming import alerts, hourly, sessions, tables
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -47,20 +47,20 @@ def stream_patient_360(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep hourly counts and value ranges per vital sign, and set aside rows that come too late."""
     lake = lake or Lake.scratch(spark)
-    monitors.aggregate_hourly_vitals(lake, stream_dataset(spark, data_dir, "raw_observations"))
-    return monitors.hourly_vitals(lake).read()
+    hourly.aggregate_hourly_vitals(lake, stream_dataset(spark, data_dir, "raw_observations"))
+    return hourly.hourly_vitals(lake).read()
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Group each patient's arriving readings into sessions that end after half an hour of silence."""
     lake = lake or Lake.scratch(spark)
-    monitors.track_sessions(lake, stream_dataset(spark, data_dir, "raw_observations"))
-    return monitors.monitoring_sessions(lake).read()
+    sessions.track_sessions(lake, stream_dataset(spark, data_dir, "raw_observations"))
+    return sessions.monitoring_sessions(lake).read()
 
 
 def stream_abnormal_alerts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Alert providers to abnormal readings in the first day of a stay."""
     lake = lake or Lake.scratch(spark)
-    encounters, observations = (stream_dataset(spark, data_dir, name) for name in ("raw_encounters", "raw_observations"))
-    monitors.raise_alerts(lake, encounters, observations)
-    return monitors.alerts(lake).read()
+    encounters = stream_dataset(spark, data_dir, "raw_encounters")
+    alerts.raise_alerts(lake, encounters, stream_dataset(spark, data_dir, "raw_observations"))
+    return alerts.abnormal_alerts(lake).read()

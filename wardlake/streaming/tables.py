@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, Entity
-from wardlake.functions.expressions import exprs, nulls_last
+from wardlake.functions.columns import nulls_last
+from wardlake.functions.times import latest_first
 from wardlake.plans.gold import GoldTable
 from wardlake.plans.ingest import DEFAULT_SOURCE, ingest
 from wardlake.plans.silver import absorb, identified
@@ -44,15 +46,17 @@ def upsert_encounters(lake: Lake, raw: DataFrame) -> None:
     """Keep each encounter's last landed row; one that landed earlier never overwrites it, whenever it is read."""
     table, state = current_encounters(lake).create(), [*ENCOUNTERS.attributes, "landed_at"]
 
-    def rank(row: str = "") -> str:
-        age = f"TIMESTAMP_NTZ '1970-01-01' - {row}landed_at"
-        return nulls_last([age, *(row + name for name in ENCOUNTERS.attributes)])
+    def rank(row: str) -> Column:
+        return nulls_last([latest_first(f"{row}landed_at"), *(row + name for name in ENCOUNTERS.attributes)])
+
+    arriving_rank, stored_rank = rank(""), rank("previous.")
+    newest = F.min_by(F.struct(*state), arriving_rank).alias("state"), F.min("landed_at").alias("first_landed_at")
+    wins = arriving_rank < stored_rank
+    update = {name: F.when(wins, F.col(name)).otherwise(F.col(f"previous.{name}")) for name in state}
+    update["first_landed_at"] = F.least("first_landed_at", "previous.first_landed_at")
 
     def apply(rows: DataFrame) -> None:
-        newest = exprs(f"min_by(struct({', '.join(state)}), {rank()}) AS state", "min(landed_at) AS first_landed_at")
-        arriving = rows.groupBy("encounter_id").agg(*newest).select("encounter_id", "state.*", "first_landed_at")
-        update = {name: f"IF({rank()} < {rank('previous.')}, {name}, previous.{name})" for name in state}
-        table.merge(arriving, {**update, "first_landed_at": "least(first_landed_at, previous.first_landed_at)"})
+        table.merge(rows.groupBy("encounter_id").agg(*newest).select("*", "state.*"), update)
 
     drain(lake, current_encounters=each_batch(identified(raw.drop("source_file"), ENCOUNTERS), apply))
 
