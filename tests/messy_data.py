@@ -34,6 +34,8 @@ _ARROW_TYPES = {
 # This time does not exist in New York, the zone of the test session.
 _IN_CLOCK_CHANGE = datetime(2026, 3, 8, 2, 30)
 _BAD_TIMES = ["2026-02-30T01:00:00", "2026-03-01T25:00:00", "2026-03-01T24:00:00", "03/14/2026 08:05", "N/A", "2026"]
+_BIRTH_DATES = ["1980-02-29", "1980-02-29T10:00:00", "1996-03-08", "1996-03-09", "2026-03-09", "1950-01-01"]
+_VALUES = ["120", "121", "130.0", "1.3e2", "300", "150", "0", "36.25", "38.5", "98.69", "+98.87", ".35"]
 
 AWKWARD_TEXTS = [
     'say "hi"', "a,b", "two\nlines", "dos\r\nline", "lone\rreturn", "back\\slash", "ends\\", '\\"', '"', "#hash",
@@ -90,7 +92,8 @@ class MessyData:
     def _instant(self) -> datetime:
         start = self._pick(datetime(2026, 1, 1), _IN_CLOCK_CHANGE, datetime(2026, 5, 30))
         hours = self._pick(0, 0, 720, 1440) + self._pick(0, 0, 24, 48, 168) + self._pick(0, 0.5, 1, 3, 6, 12)
-        return self._hot(_IN_CLOCK_CHANGE, start + timedelta(hours=hours, microseconds=self._pick(0, 0, 0, 1, -1, 500000)))
+        microseconds = self._pick(0, 0, 0, 1, -1, 500000)
+        return self._hot(_IN_CLOCK_CHANGE, start + timedelta(hours=hours, microseconds=microseconds))
 
     def _spelled(self, time: datetime) -> str:
         return self._rarely(time.isoformat(self._pick("T", " ")), time.date().isoformat(), *_BAD_TIMES)
@@ -103,7 +106,7 @@ class MessyData:
         if entity is PATIENTS:
             given = self._pick("Ann", "ANN", "Anne", "Anna-Lena", "Bo", "Жора", "жора", "Жо\U0001f600а")
             family = self._pick("Stone", "stone", "Stoen", "Stein", "Marsh", "Marsch", "Oak", "Elm")
-            born = self._pick("1980-02-29", "1980-02-29T10:00:00", "1996-03-08", "1996-03-09", "2026-03-09", "1950-01-01")
+            born = self._pick(*_BIRTH_DATES)
             city = self._hot("Portham", self._pick(*AWKWARD_TEXTS))
             gender, system = self._pick("male", "female", "F"), self._pick("ehr_a", "ehr_b")
             fields = [patient, given, family, gender, self._rarely(born, *_BAD_TIMES), city, system]
@@ -112,14 +115,16 @@ class MessyData:
             left = admitted + timedelta(hours=self._pick(-1, 0, 0.5, 0.5, 1, 1, 6, 21.5, 24, self._rarely(48, 900)))
             kind = self._pick("inpatient", "inpatient", "outpatient", "emergency", "Emergency")
             unit = self._rarely(self._pick("ICU", "ER", "Lab"), *AWKWARD_TEXTS[:5])
-            fields = [encounter, patient, self._id("DR", 4, 12), kind, self._spelled(admitted), self._spelled(left), unit]
+            provider = self._id("DR", 4, 12)
+            fields = [encounter, patient, provider, kind, self._spelled(admitted), self._spelled(left), unit]
         else:
             vitals = (("heart_rate", "bpm"), ("spo2", "%"), ("resp_rate", "breaths/min"), ("temperature", "C"))
             code, unit = self._pick(*vitals, vitals[0], ("temperature", "f"))
-            usual = self._pick("120", "121", "130.0", "1.3e2", "300", "150", "0", "36.25", "38.5", "98.69", "+98.87", ".35")
+            usual = self._pick(*_VALUES)
             value = self._rarely(usual, "-1", "999", "NaN", "ERR", "37,5", "1e999", "1d", "Infinity", "0x1F", "7\t")
             flag = self._rarely(self._pick("True", "False", "TRUE", "false"), "yes", "1", "t")
-            fields = [self._id("O", 8, 2500), patient, encounter, code, value, unit, self._spelled(self._instant()), flag]
+            observation = self._id("O", 8, 2500)
+            fields = [observation, patient, encounter, code, value, unit, self._spelled(self._instant()), flag]
         return [self._rarely(field, None, None, "", "  ", f" {field}", f"{field}  ") for field in fields]
 
     def _file_name(self, entity: Entity) -> str:
@@ -148,7 +153,8 @@ class MessyData:
         name = self._file_name(entity)
         odd_names = (f"old/{name}", f"{name}.bak", name.upper(), ".csv", ".lock", "READY", "trailing.")
         content = self._pick(text.getvalue(), text.getvalue().removesuffix(line_end))
-        return file_id, self._pick(name, name, name, self._pick(*odd_names)), self._landed(), self._rarely(content, "", " \n")
+        path = self._pick(name, name, name, self._pick(*odd_names))
+        return file_id, path, self._landed(), self._rarely(content, "", " \n")
 
     def _document(self) -> str:
         patient_id, given, family, gender, born, city, _ = self._fields(PATIENTS)
@@ -164,7 +170,8 @@ class MessyData:
         }
         resource.pop(self._rarely("extra", *resource))
         text = json.dumps(resource, indent=self._pick(None, 2), ensure_ascii=self._pick(True, False))
-        return self._pick(*[text] * 12, f" {text}\n", self._pick("", "null", text[:-1], f"{text} x", text * 2, f"[{text}]"))
+        broken = self._pick("", "null", text[:-1], f"{text} x", text * 2, f"[{text}]")
+        return self._pick(*[text] * 12, f" {text}\n", broken)
 
     def _log_entry(self, entry_id: int) -> tuple:
         name = self._rarely(self._file_name(self._pick(*ENTITIES)), "manifest.json", "patients.csv")
@@ -190,4 +197,5 @@ class MessyData:
         bounds = self._pick(None, 0.0, 120.0), self._pick(None, 300.0, 1000.0)
         allowed = self._pick(None, [], ["male", "ICU", "bpm", "P000000", None], AWKWARD_TEXTS)
         mostly = self._pick(None, 0.0, 0.5, 0.95)
-        return rule_id, f"suite{rule_id % 40}", self._rarely(entity.name, "beds"), kind, column, *bounds, allowed, mostly
+        table = self._rarely(entity.name, "beds")
+        return rule_id, f"suite{rule_id % 40}", table, kind, column, *bounds, allowed, mostly

@@ -1,6 +1,7 @@
 -- uses: clean_encounters
 WITH peers AS (
-    SELECT encounter_type, hospital_unit, list_sort(list(date_diff('microsecond', admit_time, discharge_time))) AS lengths
+    SELECT
+        encounter_type, hospital_unit, list_sort(list(date_diff('microsecond', admit_time, discharge_time))) AS lengths
     FROM clean_encounters
     WHERE admit_time <= discharge_time
     GROUP BY ALL

@@ -1,6 +1,9 @@
 -- uses: clean_encounters
 WITH RECURSIVE stays AS MATERIALIZED (
-    SELECT patient_id, hospital_unit, row_number() OVER (PARTITION BY patient_id ORDER BY admit_time, encounter_id) AS place
+    SELECT
+        patient_id,
+        hospital_unit,
+        row_number() OVER (PARTITION BY patient_id ORDER BY admit_time, encounter_id) AS place
     FROM clean_encounters
     WHERE admit_time IS NOT NULL AND hospital_unit IS NOT NULL
 ),

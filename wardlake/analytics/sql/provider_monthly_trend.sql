@@ -9,7 +9,8 @@ WITH visits AS (
     WHERE provider_id IS NOT NULL AND admit_time IS NOT NULL
 ),
 months AS (
-    SELECT provider_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        provider_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM visits
     GROUP BY provider_id
 )

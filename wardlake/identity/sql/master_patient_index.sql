@@ -7,7 +7,8 @@ links AS MATERIALIZED (
     SELECT a.patient_id AS member_id, b.patient_id AS other_id
     FROM people AS a
     JOIN people AS b USING (birth_date)
-    WHERE IF(a.given_name = b.given_name, 1, 0) + IF(a.family_name = b.family_name, 1, 0) + IF(a.city = b.city, 1, 0) >= 2
+    WHERE IF(a.given_name = b.given_name, 1, 0) + IF(a.family_name = b.family_name, 1, 0)
+        + IF(a.city = b.city, 1, 0) >= 2
 ),
 reachable AS (
     SELECT patient_id, patient_id AS member_id FROM people

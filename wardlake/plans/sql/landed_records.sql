@@ -9,7 +9,9 @@ SELECT
 FROM (
     SELECT file_id, generate_subscripts(lines, 1) AS line, regexp_replace(unnest(lines), '\r?\n$', '') AS record
     FROM (
-        SELECT file_id, regexp_extract_all(regexp_replace(file_text, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\n])+\n?') AS lines
+        SELECT
+            file_id,
+            regexp_extract_all(regexp_replace(file_text, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\n])+\n?') AS lines
         FROM landing_files
     )
 )

@@ -6,7 +6,8 @@ WITH changes AS (
         trim(nullif(fields[list_position(header, 'provider_id')], ''), ' ') AS provider_id,
         trim(nullif(fields[list_position(header, 'encounter_type')], ''), ' ') AS encounter_type,
         try_cast(regexp_extract(fields[list_position(header, 'admit_time')], iso, 1) AS TIMESTAMP) AS admit_time,
-        try_cast(regexp_extract(fields[list_position(header, 'discharge_time')], iso, 1) AS TIMESTAMP) AS discharge_time,
+        try_cast(regexp_extract(fields[list_position(header, 'discharge_time')], iso, 1) AS TIMESTAMP)
+            AS discharge_time,
         trim(nullif(fields[list_position(header, 'hospital_unit')], ''), ' ') AS hospital_unit
     FROM (
         SELECT *, '^ *(\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?) *$' AS iso FROM delivered_records

@@ -23,7 +23,8 @@ SELECT
     file_id,
     file_path,
     entity,
-    coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(header, name)], ','), '') AS missing_columns,
+    coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(header, name)], ','), '')
+        AS missing_columns,
     coalesce(array_to_string([name FOR name IN header IF NOT list_contains(expected, name)], ','), '') AS extra_columns,
     places <> list_sort(places) AS reordered
 FROM headers

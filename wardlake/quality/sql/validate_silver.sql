@@ -20,8 +20,9 @@ results AS (
         column_name,
         expectation,
         coalesce(sum(copies), 0)::BIGINT AS total,
-        coalesce(sum(copies) FILTER (IF(value IS NULL, expectation = 'not_null', expectation = 'unique' AND copies > 1)), 0)
-            ::BIGINT AS unexpected,
+        coalesce(
+            sum(copies) FILTER (IF(value IS NULL, expectation = 'not_null', expectation = 'unique' AND copies > 1)), 0
+        )::BIGINT AS unexpected,
         unexpected = 0 AS success
     FROM column_checks
     LEFT JOIN cells USING (table_name, column_name)
