@@ -66,10 +66,10 @@ def test_a_daily_run_takes_only_new_and_changed_files(lake, landing):
 def test_a_failed_ingest_leaves_no_audit_rows_and_can_be_repeated(spark, lake, monkeypatch):
     files, stage = landed_files(spark, (1, "a.csv", "x\n1\n")), Table.stage
 
-    def lose_the_log(table, rows, folder):
+    def lose_the_log(table, rows, draft):
         if table.path.endswith("ingestion_log"):
             raise OSError("disk full")
-        return stage(table, rows, folder)
+        return stage(table, rows, draft)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Table, "stage", lose_the_log)

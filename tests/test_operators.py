@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
 from wardlake.operators import ordered
-from wardlake.operators.joins import salted_join, with_matches, without_matches
+from wardlake.operators.joins import salted_join, with_matches, with_repeated_key, without_matches
 from wardlake.operators.quantiles import distribution, nearest_rank, percentile
 from wardlake.operators.ranking import top_per_key
 from wardlake.operators.similarity import near_texts
@@ -99,6 +99,15 @@ def test_a_hot_key_is_joined_by_many_tasks(shuffling_spark):
     assert largest_task_share(salted_join(rows, counts, ["key"], spread_by=["id"])) < 0.1
 
 
+def test_the_exact_copies_of_a_hot_key_stay_spread_over_tasks(shuffling_spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN NULL ELSE id DIV 2 END AS key"
+    rows = shuffling_spark.range(0, 60_000, 1, 16).selectExpr(key)
+    copies = Counter(rows_of(rows))
+    repeated = with_repeated_key(rows, "key")
+    assert Counter(rows_of(repeated)) == {row: n for row, n in copies.items() if n > 1 and row != (None,)}
+    assert largest_task_share(repeated) < 0.1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(splitting_spark, how):
     left = frame(splitting_spark, EVENTS, skewed_events(3))

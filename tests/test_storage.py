@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import frame
-from wardlake.session import run_together
+from wardlake.session import run_together, shuffle_partitions, with_few_partitions
 from wardlake.sources import table as table_module
 from wardlake.sources.scratch import checkpoint, shared_folder, snapshot
 
@@ -50,16 +50,31 @@ def test_upserts_replace_and_remove_whole_keys(table, rows):
 
 
 def test_many_upserts_are_folded_without_losing_a_change(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(table_module, "MAX_REMOVAL_FOLDERS", 2)
     start = table.head().cursor
     table.upsert(rows(("c", 0)), dropping=rows(("b", 0)))
     for value in range(4):
         table.upsert(rows(("a", value)))
-    assert len(table.head().upserts) == 2
+    assert len(table.head().removals) == 1
     assert_same_rows(table.read(), [("a", 3), ("c", 0), (None, 3)])
     assert table.changes_since(start).count() == 5
 
 
+def test_a_removed_key_can_come_back(table, rows):
+    table.upsert(rows(), dropping=rows(("a", 0), ("b", 0)))
+    table.append(rows(("a", 5)))
+    table.merge(rows(("b", 6)))
+    assert_same_rows(table.read(), [("a", 5), ("b", 6), (None, 3)])
+
+
+def test_a_table_that_has_only_gained_keys_is_read_without_a_join(table, rows, capsys):
+    table.upsert(rows(("c", 4)), dropping=rows(("unknown", 0)))
+    table.merge(rows(("a", 1), ("d", 5)))
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+    assert table.read().count() == 5
+
+
 def test_a_merge_writes_only_what_changes(table, rows):
     start = table.head().cursor
     table.merge(rows(("a", 1), ("b", 20), ("c", 30)))
@@ -94,7 +109,7 @@ def test_compaction_keeps_the_rows_and_is_no_change(table, rows):
     table.upsert(rows(("a", 7)), dropping=rows(("b", 0)))
     before = table.head().cursor
     table.compact()
-    assert not table.head().upserts
+    assert len(table.head().parts) == 1 and not table.head().removals
     assert_same_rows(table.read(), [("a", 7), (None, 3)])
     assert table.changes_since(before).isEmpty()
 
@@ -110,11 +125,10 @@ def test_changes_are_unknown_across_a_rewrite_by_anyone(table, rows):
 
 
 def test_of_two_writers_the_second_is_refused(table, rows):
-    head = table.head()
-    staged = table.stage(rows(("late", 0)), table.next_folder(head))
+    draft = table.stage(rows(("late", 0)), table.head().successor())
     table.append(rows(("early", 0)))
     with pytest.raises(FileExistsError):
-        table.commit_appended(head, staged)
+        table.commit(draft)
 
 
 def test_rows_offered_again_are_not_added_again(spark, lake):
@@ -141,6 +155,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_narrowed_session_keeps_the_other_settings(splitting_spark):
+    narrowed = with_few_partitions(splitting_spark, 2)
+    assert (shuffle_partitions(narrowed), shuffle_partitions(splitting_spark)) == (2, 8)
+    assert narrowed.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+
+
 def test_a_failing_job_lets_those_beside_it_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -61,15 +61,15 @@ def test_batches_order_and_restarts_do_not_matter(restarted, messy_dir, name):
 
 @pytest.mark.parametrize("name", ["stream_monitoring_sessions", "stream_abnormal_alerts"])
 def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, lake, messy_dir, monkeypatch, name):
-    publish = Table._publish
+    commit = Table.commit
 
-    def lose_gold(table, commit):
-        if "/gold/" in table.path and not commit.is_blank:
+    def lose_gold(table, draft):
+        if "/gold/" in table.path and draft.parts:
             raise OSError("storage went away")
-        publish(table, commit)
+        commit(table, draft)
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="storage went away"):
-        patched.setattr(Table, "_publish", lose_gold)
+        patched.setattr(Table, "commit", lose_gold)
         QUERIES[name](spark, messy_dir, lake)
     assert_as_defined(QUERIES[name](spark, messy_dir, lake), messy_dir, name)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.catalog import QUERIES, options, purpose, run_query
 from wardlake.entities import ENTITIES, OBSERVATIONS, PATIENTS
+from wardlake.maintenance import compact_lake
 from wardlake.models import length_of_stay, readmission
 from wardlake.plans import backfill, deliveries, extracts, merges, resources, warehousing
 from wardlake.plans.full_run import run_bronze_to_gold
@@ -111,9 +112,7 @@ def export_csv(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the upserts of the silver and gold tables in, so that reading them is a plain scan again."""
-    lake = Lake(spark, args.lake)
-    tables = [*map(lake.silver, ENTITIES), *(table.table(lake) for table in GOLD_TABLES)]
-    for_each(spark, [table for table in tables if table.exists()], lambda table: table.compact())
+    compact_lake(Lake(spark, args.lake))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

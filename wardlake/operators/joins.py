@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import or_zero
 from wardlake.session import min_split_rows, shuffle_partitions
-from wardlake.sources.scratch import Stored
+from wardlake.sources.scratch import Stored, snapshot
 
 # A key of the smallest size worth splitting is expected this often in the sample that looks for hot keys.
 _SIGHTINGS = 8
@@ -59,6 +60,22 @@ def _hot_keys(rows: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:
     )
 
 
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their non-null key with another row. Only the key column is counted."""
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1")
+    repeated = snapshot(counts, total=or_zero(F.sum("count")), most=or_zero(F.max("count")))
+    spark = rows.sparkSession
+    one_task = max(min_split_rows(spark), repeated.metrics["total"] // shuffle_partitions(spark))
+    if repeated.metrics["most"] <= one_task:
+        return rows.join(repeated.rows, key, "left_semi")
+
+    # A hot key's rows may be exact copies, which no salt would spread, so they go around the shuffle.
+    # There are fewer such keys than shuffle partitions.
+    hot_keys = F.broadcast(repeated.rows.where(F.col("count") > one_task))
+    others = rows.join(hot_keys, key, "left_anti").join(repeated.rows, key, "left_semi")
+    return others.union(rows.join(hot_keys, key, "left_semi"))
+
+
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` are not in ``others``, with null equal to null."""
     return _null_safe_filter(rows, others, keys, "left_anti")

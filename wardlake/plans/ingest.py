@@ -35,7 +35,7 @@ def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> N
     registered already are skipped, so the job can be repeated, and a stream can hand it a batch twice.
     """
     registry, log = lake.create().file_registry(), lake.ingestion_log()
-    head = registry.head()
+    draft = registry.head().successor()
     new = _unregistered(lake, files.where(is_top_level()))
     data_records = F.greatest(F.size(csv_text.records("file_text")) - 1, F.lit(0))
     entries = new.select(
@@ -50,10 +50,9 @@ def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> N
         utc_now().alias("created_at"),
         day_of(utc_now()).alias("ingest_date"),
     )
-    folder = registry.next_folder(head)
-    staging = [partial(table.stage, entries, folder) for table in (registry, log)]
+    staging = [partial(table.stage, entries, draft) for table in (registry, log)]
     run_together(lake.spark, [partial(_store_newest, lake, new), *staging])
-    registry.commit_appended(head, folder)
+    registry.commit(draft)
 
 
 def _unregistered(lake: Lake, files: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wardlake.entities import LINEAGE, Entity
 from wardlake.functions.columns import is_true, labels_where, nulls_last
 from wardlake.functions.times import latest_first
-from wardlake.operators.joins import salted_join
+from wardlake.operators.joins import salted_join, with_repeated_key
 from wardlake.plans.silver import has_ids, parse, typed_columns
 from wardlake.sources.lake import Lake
-from wardlake.sources.scratch import checkpoint, snapshot
+from wardlake.sources.scratch import checkpoint
 from wardlake.sources.table import Table
 
 
@@ -20,9 +20,7 @@ def _with_repeated_id(raw: DataFrame, entity: Entity) -> DataFrame:
 
     Most ids come once. Counting the id column alone spares their rows from being parsed and compared.
     """
-    rows = raw.withColumn("record_id", typed_columns(entity)[entity.key])
-    repeated = snapshot(rows.groupBy("record_id").count().where("count > 1").drop("count")).rows
-    return rows.join(repeated, "record_id", "left_semi")
+    return with_repeated_key(raw.withColumn("record_id", typed_columns(entity)[entity.key]), "record_id")
 
 
 def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -37,12 +35,12 @@ def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     # Copies may agree in every column. Their numbers tell them apart, and are fixed once they are stored.
     identity = {"content": nulls_last(entity.attributes), "row_id": F.monotonically_increasing_id()}
     repeated = _with_repeated_id(raw.where(has_ids(entity)), entity).withColumn("delivered", F.struct(*raw.columns))
-    contested = checkpoint(parse(repeated, entity).withColumns(identity).drop(*entity.columns)).rows
-    kept = contested.groupBy("record_id").agg(
+    contested = checkpoint(parse(repeated, entity).withColumns(identity).drop(*entity.columns))
+    kept = contested.rows.groupBy("record_id").agg(
         F.min(F.struct("content", "landed_at", "source_file", "row_id")).alias("kept")
     )
     surplus = (
-        salted_join(contested, kept, ["record_id"], spread_by=["row_id"])
+        salted_join(contested.rows, contested.derive(kept), ["record_id"], spread_by=["row_id"])
         .where("row_id != kept.row_id")
         .select("delivered.*", F.when(F.col("content") == F.col("kept.content"), "repeat").otherwise("conflict"))
     )

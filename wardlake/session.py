@@ -37,6 +37,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """A copy of the session whose shuffles feed no more than so many tasks. The session itself is left as it is."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), at_most))
+    return copy
+
+
 def min_split_rows(spark: SparkSession) -> int:
     """The size below which a key is never worth splitting over several tasks."""
     return int(spark.conf.get(MIN_SPLIT_ROWS, "1000"))

@@ -1,8 +1,9 @@
 """A Parquet folder that takes appends and upserts without being rewritten.
 
-``replace`` writes ordinary Parquet into the folder. Later writes add a folder under ``_changes`` and then a
-numbered file under ``_commits`` that names the folders which now make up the table. Readers follow the last such
-file, so a job that stops midway leaves the table as it was. A table has one writer at a time.
+``replace`` writes ordinary Parquet into the folder. A later write adds its rows in a subfolder of ``_changes``, and
+the keys whose earlier rows it supersedes in another. It then adds a numbered file under ``_commits`` that names the
+folders which now make up the table. Readers follow the last such file, so a job that stops midway leaves the table
+as it was. A table has one writer at a time.
 
 This is the least that the merges and streams need where no table format is on Spark's class path. All rows are
 read, joined and written by Spark; only the folder names pass through here.
@@ -13,10 +14,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.entities import Schema, ddl
@@ -27,40 +28,42 @@ from wardlake.sources.scratch import measured, snapshot
 
 Note = Mapping[str, Any]
 
-# Once this many upserts have piled up they are folded into one, so that a long-running stream stays cheap to read.
-MAX_UPSERT_FOLDERS = 16
+# Once this many lists of superseded keys have piled up, they are folded into one.
+MAX_REMOVAL_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class Commit:
     """A state of a table.
 
-    The rows of the ``parts`` folders add up, and those of the ``upserts`` folders override them by key. ``written``
-    is the folder that this commit added. In the ``note`` a job keeps how far it has applied its input.
+    It holds the rows in the ``parts`` folders, except those whose key a later commit put into a ``removals`` folder.
+    ``written`` is the part that this commit added. In the ``note`` a job keeps how far it has applied its input.
     """
 
     number: int
     generation: str
     parts: list[str]
-    upserts: list[str] = field(default_factory=list)
+    removals: list[str] = field(default_factory=list)
     written: str | None = None
     note: Note = field(default_factory=dict)
 
-    @property
-    def is_blank(self) -> bool:
-        """Whether nothing has been written since the table was created."""
-        return not self.parts and not self.upserts
-
     @property
     def cursor(self) -> str:
         """Names this state, also across a ``replace``, which numbers the commits from 0 again."""
         return f"{self.generation}/{self.number}"
 
+    def successor(self, note: Note | None = None) -> Commit:
+        """The draft of the next state, with one more part."""
+        number = self.number + 1
+        part = f"_changes/{number}-{uuid.uuid4().hex}"
+        return replace(self, number=number, parts=[*self.parts, part], written=part, note=note or self.note)
+
 
 class Table:
     """A stored table. An upsert replaces all rows that share its ``keys``, which need not be unique.
 
     ``sorted_by`` names a time column; added rows are then sorted by its month, so that lookups skip other months.
+    Tables that name the same folder for their ``commits`` change together or not at all.
     """
 
     def __init__(
@@ -76,7 +79,6 @@ class Table:
         self._sorted_by = sorted_by
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, commits or f"{path}/_commits")
-        self._change_schema = {**schema, "previous": f"struct<{ddl(schema)}>", "_deleted": "boolean", "_commit": "int"}
 
     def exists(self) -> bool:
         return self._commits.holds("0.json") or self._folder.holds("_SUCCESS")
@@ -86,7 +88,7 @@ class Table:
         if not self.exists():
             if self._folder.exists() and not self._commits.exists():
                 raise FileNotFoundError(f"the last rebuild of {self.path} did not finish; run it again first")
-            self._publish(Commit(0, uuid.uuid4().hex, []))
+            self.commit(Commit(0, uuid.uuid4().hex, []))
         return self
 
     def head(self) -> Commit:
@@ -98,7 +100,7 @@ class Table:
             else:
                 step //= 2
         if self._commits.holds(f"{number}.json"):
-            return self._commit(number)
+            return self._state(number)
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.path}")
         # Plain Parquet from another tool is a new generation each time it is written.
@@ -107,15 +109,17 @@ class Table:
     def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. Later appends and upserts do not change what the result shows.
 
-        ``keep`` filters the rows, typically by a semi join. It runs before they meet the upserts, so that looking up
-        a few keys never shuffles the table.
+        ``keep`` filters the rows, typically by a semi join. It runs before superseded rows are taken out, so that
+        looking up a few keys never shuffles the table.
         """
         head = self.head()
-        rows = keep(self._scan(head.parts, self.schema))
-        if not head.upserts:
-            return rows
-        untouched = without_matches(rows, self._scan(head.upserts, self.schema), self.keys)
-        return untouched.union(keep(self._latest_upserts(head).where("_deleted IS NULL").select(*self.schema)))
+        if not head.removals:
+            return keep(self._scan(head.parts))
+        rows = keep(self._scan(head.parts, _commit="int"))
+        removed = self._scan(head.removals, _commit="int")
+        same_key = [rows[key].eqNullSafe(removed[key]) for key in self.keys]
+        is_older = or_zero(rows["_commit"]) < removed["_commit"]
+        return rows.join(removed, [*same_key, is_older], "left_anti").drop("_commit")
 
     def changes_since(self, cursor: str | None) -> DataFrame | None:
         """The rows written after a state, or None if the table does not descend from that state.
@@ -126,32 +130,30 @@ class Table:
         generation, _, number = (cursor or "").partition("/")
         if generation != head.generation:
             return None
-        written = [self._commit(n).written for n in range(int(number) + 1, head.number + 1)]
-        changes = self._scan([folder for folder in written if folder], self._change_schema)
-        return changes.where("_deleted IS NULL").drop("_deleted", "_commit")
+        written = [self._state(n).written for n in range(int(number) + 1, head.number + 1)]
+        return self._scan_changes([part for part in written if part])
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Overwrite the whole folder with plain Parquet and return the number of rows."""
         observed, observation = measured(rows.select(*self.schema))
         observed.write.mode("overwrite").parquet(self.path)
-        self._publish(Commit(0, uuid.uuid4().hex, [""], note=note or {}))
+        self.commit(Commit(0, uuid.uuid4().hex, [""], note=note or {}))
         return observation.get["count"]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are new."""
-        head = self.head()
-        self.commit_appended(head, self.stage(rows, self.next_folder(head)))
+        self.commit(self.stage(rows, self.head().successor()))
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the distinct rows that have not been added before, so that offering rows twice is harmless."""
         head = self.head()
         rows = rows.select(*self.schema).distinct()
-        if not head.is_blank:
+        if head.parts:
             offered = snapshot(rows, months=F.collect_set(self._month()))
             if not offered.count:
                 return
-            in_offered_months = F.col("_month").isNull() | F.col("_month").isin(offered.metrics["months"])
-            held = self._scan(head.parts, {**self.schema, "_month": "int"}).where(in_offered_months)
+            in_offered_months = F.isnull("_month") | F.col("_month").isin(offered.metrics["months"])
+            held = self._scan(head.parts, _month="int").where(in_offered_months)
             # The small side filters the table where it lies; only the rows already held are shuffled.
             rows = without_matches(offered.rows, with_matches(held, offered.rows, self.schema), self.schema)
         self.append(rows)
@@ -159,14 +161,13 @@ class Table:
     def upsert(self, rows: DataFrame, dropping: DataFrame | None = None, note: Note | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and remove those of keys found only in ``dropping``."""
         head = self.head()
-        if dropping is not None:
-            rows = rows.unionByName(dropping.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
-        earlier = head.upserts
-        if len(earlier) >= MAX_UPSERT_FOLDERS:
-            earlier = [self.stage(self._latest_upserts(head).drop("previous"), self.next_folder(head))]
-        folder = self.stage(rows.withColumn("_commit", F.lit(head.number + 1)), self.next_folder(head))
-        upserts = [*earlier, folder]
-        self._publish(Commit(head.number + 1, head.generation, head.parts, upserts, folder, note or head.note))
+        draft = self.stage(rows, head.successor(note))
+        if head.parts:
+            stored, offered = (self._scan(parts).select(*self.keys) for parts in (head.parts, [draft.written]))
+            if dropping is not None:
+                offered = offered.union(dropping.select(*self.keys))
+            draft = self._stage_removals(with_matches(stored.distinct(), offered.distinct(), self.keys), draft)
+        self.commit(draft)
 
     def merge(self, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | bool = True) -> None:
         """SQL's MERGE for one row per key: insert new keys, update the others, and write only what changes.
@@ -175,7 +176,7 @@ class Table:
         Columns that ``update`` leaves out take the arriving value.
         """
         head = self.head()
-        if head.is_blank:
+        if not head.parts:
             self.append(rows)
             return
         arriving = snapshot(rows.select(*self.schema))
@@ -185,54 +186,52 @@ class Table:
         rivals = self.read(lambda stored: stored.join(arriving.rows, self.keys, "left_semi"))
         pairs = arriving.rows.join(rivals.select(*self.keys, whole_row.alias("previous")), self.keys, "left")
         updates = {name: F.when(is_new, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
-        merged = pairs.where(is_new | when).withColumns(updates)
-        self.upsert(merged.where(~F.equal_null(whole_row, "previous")))
+        changed = pairs.where(is_new | when).withColumns(updates).where(~F.equal_null(whole_row, "previous"))
+        draft = self.stage(changed, head.successor())
+        self.commit(self._stage_removals(self._scan_changes([draft.written]).where(~is_new), draft))
 
     def compact(self) -> None:
-        """Fold all changes into one folder, so that reads are a plain scan again. Older folders stay in place."""
+        """Rewrite the current rows as one part, so that reads are a plain scan again. Older folders stay in place."""
         head = self.head()
-        if len(head.parts) + len(head.upserts) > 1:
-            folder = self.stage(self.read().hint("rebalance"), self.next_folder(head))
-            self._publish(Commit(head.number + 1, head.generation, [folder], note=head.note))
-
-    @staticmethod
-    def next_folder(head: Commit) -> str:
-        """A fresh name for the rows of the commit after ``head``."""
-        return f"_changes/{head.number + 1}-{uuid.uuid4().hex}"
-
-    def stage(self, rows: DataFrame, folder: str) -> str:
-        """Write rows that no reader sees until a commit names their folder."""
-        rows = rows.select(*(name for name in self._change_schema if name in self.schema or name in rows.columns))
+        if len(head.parts) > 1:
+            draft = self.stage(self.read().hint("rebalance"), head.successor())
+            self.commit(replace(draft, parts=[draft.written], removals=[], written=None))
+
+    def stage(self, rows: DataFrame, draft: Commit) -> Commit:
+        """Write the new part of a draft. No reader sees it until the draft is committed."""
+        columns = [*self.schema, "previous"] if "previous" in rows.columns else self.schema
+        rows = rows.select(*columns, F.lit(draft.number).alias("_commit"))
         if self._sorted_by:
             rows = rows.withColumn("_month", self._month()).sortWithinPartitions("_month")
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def commit_appended(self, head: Commit, folder: str) -> None:
-        """Show a staged folder, at once in all the tables that share this one's ``commits``."""
-        parts = [*head.parts, folder]
-        self._publish(Commit(head.number + 1, head.generation, parts, head.upserts, folder, head.note))
-
-    def _latest_upserts(self, head: Commit) -> DataFrame:
-        """For each upserted key, the rows and deletion marks of the last commit that touched it."""
-        changes = self._scan(head.upserts, self._change_schema)
-        if len(head.upserts) == 1:
-            return changes
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-        return changes.withColumn("_age", age).where("_age = 1")
+        rows.write.parquet(f"{self.path}/{draft.written}")
+        return draft
+
+    def commit(self, draft: Commit) -> None:
+        """Make a draft the current state. This fails if another writer has committed since the draft was made."""
+        self._commits.publish(f"{draft.number}.json", json.dumps(asdict(draft)))
+
+    def _stage_removals(self, displaced: DataFrame, draft: Commit) -> Commit:
+        """Have a draft supersede the earlier rows of some keys. Mere inserts leave no trace that readers pay for."""
+        keys = displaced.select(*self.keys, F.lit(draft.number).alias("_commit"))
+        kept, folder = draft.removals, f"{draft.written}-removals"
+        if len(kept) >= MAX_REMOVAL_FOLDERS:
+            earlier = self._scan(kept, _commit="int").select(*keys.columns)
+            kept, keys = [], keys.union(earlier).groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+        observed, observation = measured(keys)
+        observed.write.parquet(f"{self.path}/{folder}")
+        return replace(draft, removals=[*kept, folder]) if observation.get["count"] else draft
 
     def _month(self) -> Column:
         return or_zero(F.year(self._sorted_by) * 100 + F.month(self._sorted_by)) if self._sorted_by else F.lit(0)
 
-    def _commit(self, number: int) -> Commit:
+    def _state(self, number: int) -> Commit:
         return Commit(**json.loads(self._commits.read(f"{number}.json")))
 
-    def _publish(self, commit: Commit) -> None:
-        self._commits.publish(f"{commit.number}.json", json.dumps(asdict(commit)))
+    def _scan_changes(self, parts: Sequence[str]) -> DataFrame:
+        return self._scan(parts, previous=f"struct<{ddl(self.schema)}>")
 
-    def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
+    def _scan(self, folders: Sequence[str], **more_columns: str) -> DataFrame:
+        schema = {**self.schema, **more_columns}
         if not folders:
-            nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(ddl(schema)).parquet(*paths, recursiveFileLookup=True)
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{ddl(schema)}>>"))).limit(0)
+        return self.spark.read.schema(ddl(schema)).parquet(*(f"{self.path}/{folder}" for folder in folders))

@@ -28,10 +28,17 @@ def abnormal_alerts(lake: Lake) -> Table:
     return lake.table("gold/abnormal_alerts", schema, sorted_by="effective_time")
 
 
+def alert_inputs(lake: Lake) -> tuple[Table, Table]:
+    """The abnormal readings and the admissions seen so far, each waiting for a match from the other stream."""
+    return (
+        lake.table("silver/alert_readings", _READING, sorted_by="effective_time"),
+        lake.table("silver/alert_admissions", _ADMISSION, sorted_by="admit_time"),
+    )
+
+
 def raise_alerts(lake: Lake, raw_encounters: DataFrame, raw_observations: DataFrame) -> None:
     """Append each alert once, whichever of the reading and the admission arrives first and by whatever margin."""
-    seen_readings = lake.table("silver/alert_readings", _READING, sorted_by="effective_time").create()
-    seen_admissions = lake.table("silver/alert_admissions", _ADMISSION, sorted_by="admit_time").create()
+    seen_readings, seen_admissions = (table.create() for table in alert_inputs(lake))
     raised = abnormal_alerts(lake).create()
 
     def apply(rows: DataFrame) -> None:
@@ -52,7 +59,7 @@ def raise_alerts(lake: Lake, raw_encounters: DataFrame, raw_observations: DataFr
 
 def _earlier_rows(seen: Table, arriving: DataFrame) -> DataFrame:
     """What one stream has brought so far for the stays for which the other one brings something now."""
-    if seen.head().is_blank:
+    if not seen.head().parts:
         return seen.read()
     stays = checkpoint(arriving.select(*_STAY).distinct())
     return salted_join(seen.read(), stays, list(_STAY), "left_semi", spread_by=list(seen.schema))

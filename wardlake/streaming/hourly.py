@@ -12,6 +12,9 @@ from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 from wardlake.streaming.running import drain, each_batch
 
+# Every shuffle partition becomes a state store that each batch writes to, and hours and vital signs are few.
+STATE_PARTITIONS = 8
+
 
 def hourly_vitals(lake: Lake) -> Table:
     """Counts and value ranges per hour, vital sign and unit."""

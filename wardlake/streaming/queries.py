@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.entities import ENTITIES
 from wardlake.plans.gold import PATIENT_360
 from wardlake.plans.ingest import bronze_objects
+from wardlake.session import with_few_partitions
 from wardlake.sources.datasets import stream_dataset
 from wardlake.sources.lake import Lake
 from wardlake.streaming import alerts, hourly, sessions, tables
@@ -47,7 +48,8 @@ def stream_patient_360(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep hourly counts and value ranges per vital sign, and set aside rows that come too late."""
     lake = lake or Lake.scratch(spark)
-    hourly.aggregate_hourly_vitals(lake, stream_dataset(spark, data_dir, "raw_observations"))
+    readings = stream_dataset(with_few_partitions(spark, hourly.STATE_PARTITIONS), data_dir, "raw_observations")
+    hourly.aggregate_hourly_vitals(lake, readings)
     return hourly.hourly_vitals(lake).read()
 
 

@@ -26,10 +26,14 @@ def monitoring_sessions(lake: Lake) -> Table:
     return lake.table("gold/monitoring_sessions", schema, ["patient_id"])
 
 
+def session_readings(lake: Lake) -> Table:
+    """The readings seen so far, by which resends are recognised."""
+    return lake.table("silver/session_readings", OBSERVATIONS.schema, sorted_by="effective_time")
+
+
 def track_sessions(lake: Lake, raw: DataFrame, max_gap_minutes: int = 30) -> None:
     """Keep ``monitoring_sessions`` current. A late reading may extend a stored session or unite two."""
-    seen = lake.table("silver/session_readings", OBSERVATIONS.schema, sorted_by="effective_time").create()
-    sessions = monitoring_sessions(lake).create()
+    seen, sessions = session_readings(lake).create(), monitoring_sessions(lake).create()
 
     def apply(rows: DataFrame) -> None:
         seen.append_unseen(rows)
