@@ -36,6 +36,15 @@ def plus_hours(time: ColumnOrName, hours: Column | int) -> Column:
     return as_column(time) + F.make_dt_interval(hours=F.lit(hours).cast("int"))
 
 
+def follows_within(start: ColumnOrName, end: ColumnOrName, hours: int) -> Column:
+    """Whether ``end`` lies from 0 to ``hours`` after ``start``, both inclusive.
+
+    Each time is named only once, since a filter that Spark pushes below the parsing parses at every mention.
+    """
+    half = F.make_dt_interval(mins=F.lit(hours * 30))
+    return F.abs(as_column(end) - as_column(start) - half) <= half
+
+
 def latest_first(time: ColumnOrName) -> Column:
     """A value that is smallest for the latest time, for descending order inside a struct."""
     return time_literal(_EPOCH) - as_column(time)

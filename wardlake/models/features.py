@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,9 @@ AGE_FEATURES = ("age", "age_unknown")
 # Older ages come from stand-in birth dates.
 _OLDEST = 110
 
+# Room for the values of one categorical input. Fitting takes time cubic in the number of slots.
+_SLOTS_PER_CATEGORY = 128
+
 
 def with_age(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Add ``AGE_FEATURES``: the age at admission, or 0 and a flag where it is unknown or cannot be true."""
@@ -48,14 +51,17 @@ def fit_and_store(
 ) -> PipelineModel:
     """Fit an estimator to the ``label`` and store it at a new path, from which ``PipelineModel.load`` reads it.
 
-    Hashing the inputs needs no pass over the data and has a place for categories that training never saw.
+    Hashing the text inputs needs no pass over the data and has a place for categories that training never saw.
     Without any rows to learn from, as in a new lake, the model predicts ``neutral_label`` for everybody.
     """
     if rows.isEmpty():
         warnings.warn("there are no rows to learn from, so the model predicts a constant", stacklevel=2)
         neutral = rows.sparkSession.range(1).select(F.lit(neutral_label).alias("label"))
-        rows = rows.unionByName(neutral, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=512)
-    model = Pipeline(stages=[hasher, estimator]).fit(rows)
+        rows = rows.unionByName(neutral, allowMissingColumns=True).fillna(0)
+    texts = [name for name, data_type in rows.dtypes if name in inputs and data_type == "string"]
+    numbers = [name for name in inputs if name not in texts]
+    hasher = FeatureHasher(inputCols=texts, outputCol="categories", numFeatures=_SLOTS_PER_CATEGORY * len(texts))
+    assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
+    model = Pipeline(stages=[hasher, assembler, estimator]).fit(rows)
     model.save(path)
     return model

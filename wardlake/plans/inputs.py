@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.entities import ENTITIES, Entity
 from wardlake.plans.run_log import read_run_log
 from wardlake.plans.silver import clean, read_bronze
-from wardlake.sources.datasets import SCHEMAS, read_dataset, read_raw_dataset
+from wardlake.sources.datasets import SCHEMAS, read_dataset, spread_for_parsing
 from wardlake.sources.lake import Lake
 
 _KEPT_BY_A_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
@@ -36,8 +36,11 @@ def raw_rows(spark: SparkSession, data_dir: str, entity: Entity, to_parse: bool
 
     Pass ``to_parse=False`` where so little is done with each row that sharing out a small file would not pay.
     """
-    lake = Lake(spark, data_dir)
-    return read_bronze(lake, entity) if lake.exists() else read_raw_dataset(spark, data_dir, entity, to_parse)
+    lake, name = Lake(spark, data_dir), f"raw_{entity.name}"
+    if lake.exists():
+        return read_bronze(lake, entity)
+    rows = read_dataset(spark, data_dir, name)
+    return spread_for_parsing(rows, data_dir, name) if to_parse else rows
 
 
 def raw_tables(spark: SparkSession, data_dir: str, to_parse: bool = True) -> dict[Entity, DataFrame]:

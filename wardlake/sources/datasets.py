@@ -63,17 +63,16 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_raw_dataset(spark: SparkSession, data_dir: str, entity: Entity, to_parse: bool) -> DataFrame:
-    """An entity's delivered rows. Rows ``to_parse`` are shared among the cores if Spark would scan them on one."""
-    name = f"raw_{entity.name}"
-    rows = read_dataset(spark, data_dir, name)
-    if to_parse and (Folder(spark, data_dir).file_size(f"{name}.parquet") or 0) in _UNSPLIT_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return rows
-
-
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
     """A dataset as a stream of its files; a backlog is worked off in batches of about ``batch_bytes``."""
     # A file stream must be given a folder or a pattern, and the braces make a pattern of a single file's name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share the rows of a dataset among the cores if it is one file that Spark would scan on a single core."""
+    spark = rows.sparkSession
+    if (Folder(spark, data_dir).file_size(f"{name}.parquet") or 0) not in _UNSPLIT_FILE_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.entities import OBSERVATIONS
-from wardlake.functions.times import hour_of, hours_between
+from wardlake.functions.times import follows_within, hour_of
 from wardlake.plans.silver import identified
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
@@ -32,7 +32,7 @@ def aggregate_hourly_vitals(lake: Lake, raw: DataFrame, max_delay_hours: int = 1
     """
     readings = identified(raw, OBSERVATIONS)
     # A reading without a time is neither timely nor untimely.
-    is_timely = hours_between("effective_time", "landed_at").between(0, max_delay_hours)
+    is_timely = follows_within("effective_time", "landed_at", max_delay_hours)
     hours = (
         readings.where(is_timely)
         .groupBy(hour_of("effective_time").alias("hour_start"), "observation_code", "unit")

@@ -7,15 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.entities import ENTITIES
+from wardlake.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, Entity
 from wardlake.plans.gold import PATIENT_360
 from wardlake.plans.ingest import bronze_objects
 from wardlake.session import with_few_partitions
-from wardlake.sources.datasets import stream_dataset
+from wardlake.sources.datasets import spread_for_parsing, stream_dataset
 from wardlake.sources.lake import Lake
 from wardlake.streaming import alerts, hourly, sessions, tables
 
 
+def _raw_stream(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    name = f"raw_{entity.name}"
+    return spread_for_parsing(stream_dataset(spark, data_dir, name), data_dir, name)
+
+
 def stream_land_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land and register files as they arrive, and list the objects that bronze then holds."""
     lake = lake or Lake.scratch(spark)
@@ -26,21 +31,21 @@ def stream_land_files(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def stream_clean_observations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clean observations as they arrive and append each distinct record once."""
     lake = lake or Lake.scratch(spark)
-    tables.append_observations(lake, stream_dataset(spark, data_dir, "raw_observations"))
+    tables.append_observations(lake, _raw_stream(spark, data_dir, OBSERVATIONS))
     return tables.observation_records(lake).read()
 
 
 def stream_upsert_encounters(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep each encounter's newest state while admissions, discharges and corrections arrive."""
     lake = lake or Lake.scratch(spark)
-    tables.upsert_encounters(lake, stream_dataset(spark, data_dir, "raw_encounters"))
+    tables.upsert_encounters(lake, _raw_stream(spark, data_dir, ENCOUNTERS))
     return tables.current_encounters(lake).read()
 
 
 def stream_patient_360(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep silver and the gold patient table current while all three sources arrive."""
     lake = lake or Lake.scratch(spark)
-    streams = {entity: stream_dataset(spark, data_dir, f"raw_{entity.name}") for entity in ENTITIES}
+    streams = {entity: _raw_stream(spark, data_dir, entity) for entity in ENTITIES}
     tables.maintain_gold(lake, PATIENT_360, streams)
     return PATIENT_360.table(lake).read()
 
@@ -48,7 +53,7 @@ def stream_patient_360(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep hourly counts and value ranges per vital sign, and set aside rows that come too late."""
     lake = lake or Lake.scratch(spark)
-    readings = stream_dataset(with_few_partitions(spark, hourly.STATE_PARTITIONS), data_dir, "raw_observations")
+    readings = _raw_stream(with_few_partitions(spark, hourly.STATE_PARTITIONS), data_dir, OBSERVATIONS)
     hourly.aggregate_hourly_vitals(lake, readings)
     return hourly.hourly_vitals(lake).read()
 
@@ -56,13 +61,13 @@ def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None =
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Group each patient's arriving readings into sessions that end after half an hour of silence."""
     lake = lake or Lake.scratch(spark)
-    sessions.track_sessions(lake, stream_dataset(spark, data_dir, "raw_observations"))
+    sessions.track_sessions(lake, _raw_stream(spark, data_dir, OBSERVATIONS))
     return sessions.monitoring_sessions(lake).read()
 
 
 def stream_abnormal_alerts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Alert providers to abnormal readings in the first day of a stay."""
     lake = lake or Lake.scratch(spark)
-    encounters = stream_dataset(spark, data_dir, "raw_encounters")
-    alerts.raise_alerts(lake, encounters, stream_dataset(spark, data_dir, "raw_observations"))
+    encounters = _raw_stream(spark, data_dir, ENCOUNTERS)
+    alerts.raise_alerts(lake, encounters, _raw_stream(spark, data_dir, OBSERVATIONS))
     return alerts.abnormal_alerts(lake).read()
