@@ -92,6 +92,15 @@ def test_a_refresh_takes_in_a_file_whatever_its_modification_time(spark, lake, d
     assert_same_rows(unbalanced(), [])
 
 
+def test_a_refresh_withdraws_the_rows_of_a_file_that_came_again(lake, deliver):
+    assert wardlake("refresh", "--lake", lake.root) == 0
+    patients = lake.silver(PATIENTS).head()
+    deliver("", {OBSERVATIONS: ["O2,P2,,spo2,97,%,2026-03-02T07:00:00,False"]})
+    assert wardlake("refresh", "--lake", lake.root) == 0
+    assert_same_rows(gold_counts(lake), [("P1", 1, 0), ("P2", 0, 1)])
+    assert lake.silver(PATIENTS).head() == patients
+
+
 def test_corrections_reach_silver(lake, deliver, tmp_path):
     assert wardlake("clean", "--lake", lake.root) == wardlake("by-day", "--lake", lake.root) == 0
     deliver("_2", {ENCOUNTERS: ["E1,P1,DR9,,,,"], OBSERVATIONS: ["O1,P1,E1,heart_rate,103,bpm,2026-03-02,False"]})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
 from wardlake.operators import ordered
-from wardlake.operators.joins import salted_join, with_matches, with_repeated_key, without_matches
+from wardlake.operators.joins import salted_join, screen, with_matches, with_repeated_key, without_matches
 from wardlake.operators.quantiles import distribution, nearest_rank, percentile
 from wardlake.operators.ranking import top_per_key
 from wardlake.operators.similarity import near_texts
@@ -117,6 +117,12 @@ def test_salting_does_not_change_a_join(splitting_spark, how):
     assert_same_rows(salted_join(left, checkpoint(right), ["key"], how, spread_by=["id"]), expected)
 
 
+def test_a_screen_keeps_every_wanted_row_and_few_others(splitting_spark):
+    rows = splitting_spark.range(100_000).selectExpr("id", "nullif(string(id), '0') AS key")
+    passed = {row_id for row_id, _ in rows_of(screen(rows, checkpoint(rows.where("id % 50 = 0")), ["key"]))}
+    assert passed >= set(range(0, 100_000, 50)) and len(passed) < 4000
+
+
 def test_matching_treats_null_as_equal_to_null(spark):
     rows = frame(spark, "a int, b int", [(1, None), (1, 2), (None, None)])
     others = frame(spark, "a int, b int", [(1, None), (1, None)])

@@ -37,14 +37,14 @@ def forget_last_commit(lake):
 
 
 @pytest.fixture(scope="module")
-def restarted(request, spark, messy, tmp_path_factory):
+def restarted(request, splitting_spark, messy, tmp_path_factory):
     """The final rows of the selected streams after three deliveries, the second of which is processed twice."""
 
     def run(name, folder):
-        lake = Lake(spark, str(folder / "lake"))
+        lake = Lake(splitting_spark, str(folder / "lake"))
         for part in range(3):
             deliver(messy, folder, part, of=3)
-            result = QUERIES[name](spark, str(folder), lake)
+            result = QUERIES[name](splitting_spark, str(folder), lake)
             if part == 1:
                 forget_last_commit(lake)
         return result.toArrow()

@@ -1,4 +1,4 @@
-"""Joins for keys that may be null or may hold a large share of the rows."""
+"""Joins for keys that may be null or may hold a large share of the rows, and for lookups in very large tables."""
 
 from __future__ import annotations
 
@@ -17,6 +17,10 @@ _SIGHTINGS = 8
 # A counted side of up to this many minimum splits is broadcast: 100,000 narrow rows by default.
 _BROADCAST_SPLITS = 100
 
+# A screen has at most this many words of 64 bits, and is of no use once it holds more keys per word than this.
+_SCREEN_WORDS = 1 << 22
+_SCREEN_KEYS_PER_WORD = 32
+
 
 def salted_join(
     left: DataFrame, right: DataFrame | Stored, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
@@ -28,11 +32,13 @@ def salted_join(
     their rows are spread by a hash of ``spread_by`` (columns that tell a key's rows apart), and only their
     partners in ``right`` are copied. The sample decides the balance, never the result.
 
-    A ``right`` that has been stored and counted as small is broadcast instead.
+    A ``right`` that has been stored and counted as small is broadcast instead; a larger one screens a semi join.
     """
     if isinstance(right, Stored):
-        if right.count <= _BROADCAST_SPLITS * min_split_rows(left.sparkSession):
+        if _is_small(right):
             return left.join(F.broadcast(right.rows), list(keys), how)
+        if how == "left_semi":
+            left = screen(left, right, keys)
         right = right.rows
 
     key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*spread_by)
@@ -47,6 +53,10 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_small(side: Stored) -> bool:
+    return side.count <= _BROADCAST_SPLITS * min_split_rows(side.rows.sparkSession)
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:
     """Keys with more than ``1 / shares`` of a repeatable sample, of which there are fewer than ``shares``."""
     shares = 2 * shuffle_partitions(rows.sparkSession)
@@ -60,11 +70,28 @@ def _hot_keys(rows: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:
     )
 
 
+def screen(rows: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose ``keys`` are not among the ``wanted``; a join does the rest.
+
+    A day's ids are too many to broadcast, and joining on them would shuffle a table of years. A Bloom filter of them
+    has a fixed size and is effective up to about a hundred million. Spark builds one only behind a selective filter.
+    The keys must have the same types on both sides, and null matches null.
+    """
+    if _is_small(wanted) or wanted.count > _SCREEN_WORDS * _SCREEN_KEYS_PER_WORD:
+        return rows
+    word = F.pmod(F.xxhash64(*keys), F.lit(min(wanted.count // 2 + 1, _SCREEN_WORDS)))
+    # A shift looks only at the lowest six bits of its distance.
+    first, second = (F.call_function("shiftleft", F.expr("1L"), F.hash(F.lit(seed), *keys)) for seed in (1, 2))
+    bits = first.bitwiseOR(second)
+    words = wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+
+
 def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their non-null key with another row. Only the key column is counted."""
     counts = rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1")
     repeated = snapshot(counts, total=or_zero(F.sum("count")), most=or_zero(F.max("count")))
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, screen(rows, repeated, [key])
     one_task = max(min_split_rows(spark), repeated.metrics["total"] // shuffle_partitions(spark))
     if repeated.metrics["most"] <= one_task:
         return rows.join(repeated.rows, key, "left_semi")

@@ -14,7 +14,7 @@ from wardlake.entities import ENCOUNTERS, ENTITIES, PATIENTS, Entity, Schema
 from wardlake.functions.clinical import ENCOUNTER_TYPES
 from wardlake.operators.joins import salted_join
 from wardlake.plans import marts
-from wardlake.plans.silver import absorb, landed_between, read_bronze
+from wardlake.plans.silver import absorb, landed_between, rebuild_silver
 from wardlake.session import for_each, run_together
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import snapshot
@@ -80,13 +80,17 @@ class GoldTable:
         """Bring silver and this table up to date with the records that the lake has ingested since the last call.
 
         They are found by bronze's commits rather than by time, as a file can be dropped with an old modification time.
+        An entity is cleaned in full the first time, and whenever a file has come again and withdrawn its earlier rows.
         """
         applied = self._note(lake)
 
         def absorb_new(entity: Entity) -> tuple[str, str]:
             records, mark = lake.bronze_records(entity).create(), f"bronze_{entity.name}"
-            cursor, gained = records.head().cursor, records.changes_since(applied.get(mark))
-            absorb(lake, entity, read_bronze(lake, entity) if gained is None else gained)
+            cursor = records.head().cursor
+            if lake.silver(entity).exists() and records.has_only_grown_since(applied.get(mark)):
+                absorb(lake, entity, records.changes_since(applied[mark]))
+            else:
+                rebuild_silver(lake, entity)
             return mark, cursor
 
         self.refresh(lake, dict(for_each(lake.spark, self.inputs, absorb_new)))

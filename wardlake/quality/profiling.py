@@ -42,7 +42,7 @@ def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
     counts = _cells(raw, entity).groupBy("place", "value").count().union(every_column)
 
     value, count, trimmed = F.col("value"), F.col("count"), F.trim("value")
-    return counts.groupBy(_column_name(entity)).agg(
+    profile = counts.groupBy("place").agg(
         F.sum(count).alias("row_count"),
         sum_where(value.isNull(), count).alias("null_count"),
         sum_where(trimmed == "", count).alias("blank_count"),
@@ -52,6 +52,7 @@ def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
         F.min_by(value, F.when(value.isNotNull(), F.struct(-count, value))).alias("top_value"),
         or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
     )
+    return profile.select(_column_name(entity), "*").drop("place")
 
 
 def infer_column_types(raw: DataFrame, entity: Entity) -> DataFrame:

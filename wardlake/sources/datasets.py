@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.entities import ENTITIES, LINEAGE, Entity, Schema, ddl
+from wardlake.entities import ENTITIES, LINEAGE, Schema, ddl
 from wardlake.sources.files import Folder
 
 # Files of these sizes hold seconds of parsing, yet Spark gives them no more than a task or two.

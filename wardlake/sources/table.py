@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from wardlake.entities import Schema, ddl
 from wardlake.functions.columns import or_zero
-from wardlake.operators.joins import with_matches, without_matches
+from wardlake.operators.joins import screen, with_matches, without_matches
 from wardlake.sources.files import Folder
-from wardlake.sources.scratch import measured, snapshot
+from wardlake.sources.scratch import Stored, measured, snapshot
 
 Note = Mapping[str, Any]
 
@@ -99,12 +99,7 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if self._commits.holds(f"{number}.json"):
-            return self._state(number)
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        # Plain Parquet from another tool is a new generation each time it is written.
-        return Commit(0, f"plain-{self._folder.modified_millis('_SUCCESS')}", [""])
+        return self._state(number)
 
     def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. Later appends and upserts do not change what the result shows.
@@ -121,17 +116,22 @@ class Table:
         is_older = or_zero(rows["_commit"]) < removed["_commit"]
         return rows.join(removed, [*same_key, is_older], "left_anti").drop("_commit")
 
+    def lookup(self, wanted: Stored) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``."""
+        return self.read(lambda rows: screen(rows, wanted, self.keys).join(wanted.rows, self.keys, "left_semi"))
+
     def changes_since(self, cursor: str | None) -> DataFrame | None:
         """The rows written after a state, or None if the table does not descend from that state.
 
         Rows from ``merge`` hold the row they displaced in ``previous``.
         """
-        head = self.head()
-        generation, _, number = (cursor or "").partition("/")
-        if generation != head.generation:
-            return None
-        written = [self._state(n).written for n in range(int(number) + 1, head.number + 1)]
-        return self._scan_changes([part for part in written if part])
+        states = self._states_from(cursor)
+        return self._scan_changes([state.written for state in states[1:] if state.written]) if states else None
+
+    def has_only_grown_since(self, cursor: str | None) -> bool:
+        """Whether the table descends from a state, and no row has been superseded since."""
+        states = self._states_from(cursor)
+        return bool(states) and all(set(state.removals) <= set(states[0].removals) for state in states)
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Overwrite the whole folder with plain Parquet and return the number of rows."""
@@ -153,7 +153,7 @@ class Table:
             if not offered.count:
                 return
             in_offered_months = F.isnull("_month") | F.col("_month").isin(offered.metrics["months"])
-            held = self._scan(head.parts, _month="int").where(in_offered_months)
+            held = screen(self._scan(head.parts, _month="int").where(in_offered_months), offered, self.schema)
             # The small side filters the table where it lies; only the rows already held are shuffled.
             rows = without_matches(offered.rows, with_matches(held, offered.rows, self.schema), self.schema)
         self.append(rows)
@@ -183,8 +183,8 @@ class Table:
         if not arriving.count:
             return
         whole_row, is_new = F.struct(*self.schema), F.isnull("previous")
-        rivals = self.read(lambda stored: stored.join(arriving.rows, self.keys, "left_semi"))
-        pairs = arriving.rows.join(rivals.select(*self.keys, whole_row.alias("previous")), self.keys, "left")
+        rivals = self.lookup(arriving).select(*self.keys, whole_row.alias("previous"))
+        pairs = arriving.rows.join(rivals, self.keys, "left")
         updates = {name: F.when(is_new, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
         changed = pairs.where(is_new | when).withColumns(updates).where(~F.equal_null(whole_row, "previous"))
         draft = self.stage(changed, head.successor())
@@ -225,7 +225,18 @@ class Table:
         return or_zero(F.year(self._sorted_by) * 100 + F.month(self._sorted_by)) if self._sorted_by else F.lit(0)
 
     def _state(self, number: int) -> Commit:
-        return Commit(**json.loads(self._commits.read(f"{number}.json")))
+        if self._commits.holds(f"{number}.json"):
+            return Commit(**json.loads(self._commits.read(f"{number}.json")))
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        # Plain Parquet from another tool is a new generation each time it is written.
+        return Commit(0, f"plain-{self._folder.modified_millis('_SUCCESS')}", [""])
+
+    def _states_from(self, cursor: str | None) -> list[Commit]:
+        """The state that a cursor names and all later ones; none if the table does not descend from it."""
+        head = self.head()
+        generation, _, first = (cursor or "").partition("/")
+        return [self._state(n) for n in range(int(first), head.number + 1)] if generation == head.generation else []
 
     def _scan_changes(self, parts: Sequence[str]) -> DataFrame:
         return self._scan(parts, previous=f"struct<{ddl(self.schema)}>")

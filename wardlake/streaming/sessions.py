@@ -41,8 +41,8 @@ def track_sessions(lake: Lake, raw: DataFrame, max_gap_minutes: int = 30) -> Non
         if fresh is None:
             pieces = _pieces(seen.read(), max_gap_minutes)
         else:
-            new = snapshot(_pieces(fresh, max_gap_minutes)).rows
-            pieces = new.unionByName(sessions.read(lambda stored: stored.join(new, "patient_id", "left_semi")))
+            new = snapshot(_pieces(fresh, max_gap_minutes))
+            pieces = new.rows.unionByName(sessions.lookup(new))
         sessions.upsert(_join_pieces(pieces, max_gap_minutes), note={"readings": seen.head().cursor})
 
     readings = identified(raw.select(*OBSERVATIONS.columns), OBSERVATIONS)

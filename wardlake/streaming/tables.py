@@ -14,7 +14,7 @@ from wardlake.functions.times import latest_first
 from wardlake.plans.gold import GoldTable
 from wardlake.plans.ingest import DEFAULT_SOURCE, ingest
 from wardlake.plans.silver import absorb, identified
-from wardlake.session import run_together
+from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 from wardlake.streaming.running import drain, each_batch
@@ -63,12 +63,11 @@ def upsert_encounters(lake: Lake, raw: DataFrame) -> None:
 
 def maintain_gold(lake: Lake, gold: GoldTable, raw: Mapping[Entity, DataFrame]) -> None:
     """Fold the arriving raw rows into silver, and refresh the gold rows that they touch."""
-    tagged = (raw[entity].selectExpr(f"'{entity.name}' AS entity", *entity.columns) for entity in gold.inputs)
+    tagged = (raw[entity].select(F.lit(entity.name).alias("entity"), *entity.columns) for entity in gold.inputs)
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def apply(rows: DataFrame) -> None:
-        merges = [partial(absorb, lake, entity, rows.where(f"entity = '{entity.name}'")) for entity in gold.inputs]
-        run_together(lake.spark, merges)
+        for_each(lake.spark, gold.inputs, lambda each: absorb(lake, each, rows.where(F.col("entity") == each.name)))
         gold.refresh(lake)
 
     gold.table(lake).create()
