@@ -135,6 +135,11 @@ def test_an_unknown_option_is_refused(spark, small_dir):
         wardlake("query", "chart_review_sample", "--data", small_dir, "--set", "sead", 1)
 
 
+def test_a_query_is_described_with_its_options(capsys):
+    assert wardlake("list", "exposure_tracing") == 0
+    assert "--set max_hops (default: 3)" in capsys.readouterr().out
+
+
 def test_the_queries_are_listed_without_starting_spark():
     listed = subprocess.check_output([sys.executable, "-m", "wardlake", "list"], cwd=Path(__file__).parents[1])
     assert [line.split()[0] for line in listed.decode().splitlines()] == list(QUERIES)

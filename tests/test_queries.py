@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_as_defined
-from wardlake.catalog import QUERIES, purpose
+from wardlake.catalog import QUERIES, description, purpose
 from wardlake.definitions import is_defined
 
 pytestmark = pytest.mark.filterwarnings("ignore:there are no rows to learn from")
@@ -44,5 +44,5 @@ def test_query(outcomes, folders, name, data):
         assert slow_operator not in plan
 
 
-def test_every_query_states_its_purpose():
-    assert all(purpose(name).endswith(".") for name in QUERIES)
+def test_every_query_states_its_purpose_and_describes_its_result():
+    assert all(purpose(name).endswith(".") and description(name) != purpose(name) for name in QUERIES)

@@ -11,162 +11,288 @@ from wardlake.sources.lake import Lake
 
 
 def standardize_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring all temperature readings to degrees Celsius with one decimal."""
+    """Bring all temperature readings to degrees Celsius with one decimal.
+
+    Some sites report Fahrenheit, which would distort any mean. There is one row per temperature reading; ``celsius``
+    is null for a unit other than C or F in either case.
+    """
     return vitals.standardize_temperatures(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def encounter_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the four vital signs of each encounter in one row."""
+    """Summarize the four vital signs of each encounter in one row.
+
+    Every encounter gets its readings and abnormal readings, its mean heart and breathing rate, its lowest oxygen
+    saturation and its highest temperature in Celsius. Implausible values are counted but not summarized.
+    """
     return vitals.encounter_vitals(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS))
 
 
 def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each patient's two most recent readings of each vital sign."""
+    """Show each patient's two most recent readings of each vital sign.
+
+    This is what a ward overview needs: the present value and the direction it moves in. There is one row per patient
+    and vital sign; of readings at one time, the greater id counts as the later.
+    """
     return vitals.latest_vitals(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def vitals_rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set every reading against the same patient's readings in the 24 hours before."""
+    """Set every reading against the same patient's readings in the 24 hours before.
+
+    A value that is normal for one patient is alarming for another. Each plausible reading gets the count and mean of
+    the earlier ones with the same code and unit; readings at its own instant are not among them.
+    """
     return series.vitals_rolling_baseline(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def sustained_high_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spells in which a patient's heart rate stays high."""
+    """Find the spells in which a patient's heart rate stays high.
+
+    One high reading is often noise. A spell is three or more in a row above 120, each within six hours of the one
+    before, and is reported with its times and its peak.
+    """
     return series.sustained_high_heart_rate(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def early_warning_scores(spark: SparkSession, data_dir: str, alert_score: int = 5) -> DataFrame:
-    """Find the encounters whose four vital signs together point to a patient getting worse."""
+    """Find the encounters whose four vital signs together point to a patient getting worse.
+
+    Each vital sign earns up to three points by how far it is from normal. Every monitored encounter gets its highest
+    and last total, and the time at which the total first reached ``alert_score``.
+    """
     return series.early_warning_scores(silver_rows(spark, data_dir, OBSERVATIONS), alert_score)
 
 
 def attribute_unlinked_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign observations without a known encounter to the stay their patient was in."""
+    """Assign observations without a known encounter to the stay their patient was in.
+
+    Each such observation gets the number of its patient's completed stays that include its time. It is matched only
+    if there is exactly one, since a guess would put it into the wrong chart.
+    """
     return vitals.attribute_unlinked_observations(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS))
 
 
 def hourly_heart_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample each encounter's heart rate to whole hours."""
+    """Resample each encounter's heart rate to whole hours.
+
+    Charts and models want evenly spaced values. An hour with readings has their mean. Between two such hours the last
+    mean is repeated for up to four hours, marked by ``hours_stale``; the rest of a gap stays empty.
+    """
     return series.hourly_heart_rate_series(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def abnormal_rate_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the share of abnormal readings by vital sign, gender and age."""
+    """Report the share of abnormal readings by vital sign, gender and age.
+
+    Age is in decades at the time of the reading. The share refers to the readings that have a flag, and readings of
+    unknown patients are left out.
+    """
     return vitals.abnormal_rate_by_demographics(*silver_tables(spark, data_dir, PATIENTS, OBSERVATIONS))
 
 
 def length_of_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report exact percentiles of the length of stay by type and unit."""
+    """Report exact percentiles of the length of stay by type and unit.
+
+    A few very long stays pull the mean up, so bed planning needs the median and the tail. Only completed stays count,
+    and percentiles are interpolated.
+    """
     return stays.length_of_stay_percentiles(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def estimate_missing_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give open stays an expected discharge time."""
+    """Give open stays an expected discharge time.
+
+    The estimate is the admission plus the median completed stay of the same type and unit, rounded up to whole hours.
+    ``peer_count`` says how many stays it rests on; without any it is null.
+    """
     return stays.estimate_missing_discharges(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the inpatient stays that are followed by another within 30 days."""
+    """Mark the inpatient stays that are followed by another within 30 days.
+
+    The usual measure of whether patients were sent home too early. Each completed inpatient stay gets the patient's
+    first inpatient admission after its discharge, if that comes within 720 hours.
+    """
     return stays.readmissions(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def index_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split inpatient stays into index admissions and their readmissions."""
+    """Split inpatient stays into index admissions and their readmissions.
+
+    In a readmission rate, a readmission must not count as a fresh case too. A stay admitted up to 30 days after an
+    index stay's discharge belongs to that stay; the first one after that starts anew.
+    """
     return stays.index_admissions(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge overlapping and back-to-back encounters into episodes of care."""
+    """Merge overlapping and back-to-back encounters into episodes of care.
+
+    A transfer makes two encounters of one illness. A patient's completed stays form one episode until there are more
+    than six hours without care. Each episode has its span, encounters and providers.
+    """
     return stays.care_episodes(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def frequent_emergency_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the patients with three or more emergency visits within 30 days."""
+    """Find the patients with three or more emergency visits within 30 days.
+
+    They are candidates for care outside the emergency room. Each comes with the most visits in any such period, the
+    start of the first period with that many, and their visits in all.
+    """
     return stays.frequent_emergency_patients(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def unit_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each unit's daily admissions, discharges and occupancy."""
+    """Report each unit's daily admissions, discharges and occupancy.
+
+    Staffing and bed planning need both the count at midnight and the day's peak. Every day from a unit's first
+    admission to its last discharge has a row. Open stays are left out.
+    """
     return census.unit_daily_census(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def utilization_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report encounters, patients and mean stay by month, type and unit, with all subtotals."""
+    """Report encounters, patients and mean stay by month, type and unit, with all subtotals.
+
+    Distinct patients cannot be added up afterwards, so every subtotal is computed here. ``total_level`` tells a
+    dimension that is summed over from one that is null in the data.
+    """
     return utilization.utilization_cube(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def provider_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each provider's workload month by month."""
+    """Report each provider's workload month by month.
+
+    Every month from a provider's first admission to their last has a row, idle ones included, with the patients seen
+    for the first time, the change from the month before and the running total.
+    """
     return utilization.provider_monthly_trend(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def top_providers_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten busiest providers of each unit and month."""
+    """List the ten busiest providers of each unit and month.
+
+    Their share of the unit's encounters shows where care depends on a few people. Ties go to the smaller id.
+    """
     return utilization.top_providers_per_unit(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def primary_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each patient to the provider they see most."""
+    """Attribute each patient to the provider they see most.
+
+    Every silver patient has a row. ``continuity`` is that provider's share of the patient's encounters; a low one
+    means fragmented care.
+    """
     return utilization.primary_provider(*silver_tables(spark, data_dir, PATIENTS, ENCOUNTERS))
 
 
 def cohort_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many of each month's new patients come back in later months."""
+    """Report how many of each month's new patients come back in later months.
+
+    A cohort is the patients whose first admission falls in one month. There is a row for each later month in which
+    any of them is admitted, with their share of the cohort.
+    """
     return utilization.cohort_return_rates(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def chart_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable sample of five encounters per provider for manual review."""
+    """Draw a repeatable sample of five encounters per provider for manual review.
+
+    Each of a provider's encounters is equally likely, and the same seed draws the same sample. Multiplying findings
+    by ``weight`` gives estimates for all encounters.
+    """
     return utilization.chart_review_sample(silver_rows(spark, data_dir, ENCOUNTERS), seed=seed)
 
 
 def patient_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each patient's events into one numbered timeline."""
+    """Merge each patient's events into one numbered timeline.
+
+    There is one row per admission, observation and discharge that has a time, with its position and the seconds since
+    the event before. At one instant, admissions come first and discharges last.
+    """
     return flow.patient_timelines(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS))
 
 
 def unit_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how patients flow from unit to unit."""
+    """Report how patients flow from unit to unit.
+
+    Any two consecutive encounters of a patient are a move. Each pair of units gets its moves, their share of all that
+    leave the first unit, and the mean hours between discharge and the next admission.
+    """
     return flow.unit_transitions(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def frequent_care_paths(spark: SparkSession, data_dir: str, max_length: int = 4) -> DataFrame:
-    """Mine the sequences of units that many patients pass through."""
+    """Mine the sequences of units that many patients pass through.
+
+    A patient follows a path if its units occur in that order among their encounters, whatever lies between. Paths of
+    two to ``max_length`` units that at least 1% of the patients follow are reported.
+    """
     return flow.frequent_care_paths(silver_rows(spark, data_dir, ENCOUNTERS), max_length=max_length)
 
 
 def exposure_tracing(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
-    """Trace who was exposed to a feverish patient, directly or through others."""
+    """Trace who was exposed to a feverish patient, directly or through others.
+
+    Infection control uses this to decide whom to test. Exposure passes during overlapping stays with one provider in
+    one unit, and only forward in time. Each patient reached has the fewest hops and the earliest time.
+    """
     return exposure.exposure_tracing(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS), max_hops=max_hops)
 
 
 def provider_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank providers by how central they are in the handoff network."""
+    """Rank providers by how central they are in the handoff network.
+
+    A handoff is a patient going on to another provider. A score above 1 marks a provider whom patients tend to reach,
+    directly or through other central providers.
+    """
     return networks.provider_handoff_rank(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def provider_communities(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Group providers into informal care networks."""
+    """Group providers into informal care networks.
+
+    Providers in one network hand patients mostly to one another. Every provider gets a network, its size, and how
+    many of their handoffs stay inside; one without handoffs is a network alone.
+    """
     return networks.provider_communities(silver_rows(spark, data_dir, ENCOUNTERS), seed=seed)
 
 
 def approx_rolling_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each unit's distinct patients in the 30 days up to every day."""
+    """Estimate each unit's distinct patients in the 30 days up to every day.
+
+    There is one row per unit and day with an admission. The encounter count is exact, and the patient count is
+    typically within 1%.
+    """
     return estimates.rolling_active_patients(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
 def approx_vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each vital sign's median and central 95% range."""
+    """Estimate each vital sign's median and central 95% range.
+
+    They are reference ranges drawn from the data itself, per code and unit, in one pass and with bounded memory.
+    """
     return estimates.vital_quantiles(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def approx_patients_served(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store a sketch of the patients per provider and month, and estimate all totals from the stored sketches."""
+    """Store a sketch of the patients per provider and month, and estimate all totals from the stored sketches.
+
+    Sketches can be merged where distinct counts cannot, so no total needs the encounters again. A null provider or
+    month stands for all of them. Estimates are typically within 1%.
+    """
     sketches = estimates.provider_month_sketches(lake or Lake.scratch(spark))
     sketches.replace(estimates.sketch_provider_months(silver_rows(spark, data_dir, ENCOUNTERS)))
     return estimates.patients_served(sketches.read())
 
 
 def heavy_hitter_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the patient ids that take an outsized share of the raw observation feed."""
+    """Spot the patient ids that take an outsized share of the raw observation feed.
+
+    Such ids are placeholders or stuck monitors rather than people, and distort every figure per patient. Those with
+    at least 0.1% of the rows are listed.
+    """
     return estimates.heavy_hitter_patients(raw_rows(spark, data_dir, OBSERVATIONS, to_parse=False))

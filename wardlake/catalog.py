@@ -25,9 +25,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def description(name: str) -> str:
+    """What a query returns and why."""
+    return inspect.getdoc(QUERIES[name])
+
+
 def purpose(name: str) -> str:
     """What a query is for, in one line."""
-    return inspect.getdoc(QUERIES[name]).splitlines()[0]
+    return description(name).splitlines()[0]
 
 
 def options(name: str) -> dict[str, object]:

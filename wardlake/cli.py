@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.catalog import QUERIES, options, purpose, run_query
+from wardlake.catalog import QUERIES, description, options, purpose, run_query
 from wardlake.entities import ENTITIES, OBSERVATIONS, PATIENTS
 from wardlake.maintenance import compact_lake
 from wardlake.models import length_of_stay, readmission
@@ -136,6 +136,13 @@ def score(spark: SparkSession, args: Namespace) -> None:
     _deliver(scored, args.output)
 
 
+def _listing(name: str | None) -> str:
+    if name is None:
+        return "\n".join(f"{each:33} {purpose(each)}" for each in QUERIES)
+    settings = (f"\n  --set {option} (default: {default})" for option, default in options(name).items())
+    return description(name) + "".join(settings)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -169,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="wardlake", description="A clinical lakehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries and their options.")
+    command = commands.add_parser("list", help="List the queries, or describe one with its options.")
+    command.add_argument("name", nargs="?", choices=QUERIES, metavar="name")
 
     def add(job: Callable[..., None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
@@ -229,8 +237,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a quality check failed."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name in QUERIES:
-            print(f"{name:33} {purpose(name)}", *(f"[{option}]" for option in options(name)))
+        print(_listing(args.name))
         return 0
     try:
         args.job(SparkSession.getActiveSession() or start_session(f"wardlake {args.command}"), args)

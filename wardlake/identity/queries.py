@@ -13,36 +13,61 @@ from wardlake.sources.lake import Lake
 
 
 def patient_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store every version of each patient's demographics with the period in which it was current."""
+    """Store every version of each patient's demographics with the period in which it was current.
+
+    Silver has one row per patient and so forgets moves and changes of name. Here a version starts when a delivery
+    differs from the one before it, and ends when the next one lands.
+    """
     table = history.history_table(lake or Lake.scratch(spark))
     table.replace(history.patient_history(raw_rows(spark, data_dir, PATIENTS)))
     return table.read()
 
 
 def encounters_with_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each encounter the patient's demographics as they stood at admission."""
+    """Attach to each encounter the patient's demographics as they stood at admission.
+
+    Reports by city should use where the patient lived then, not now. Every encounter appears once; the demographics
+    are null if it has no admission time or an unknown patient.
+    """
     versions = history.patient_history(raw_rows(spark, data_dir, PATIENTS))
     return history.encounters_with_patient_as_of(silver_rows(spark, data_dir, ENCOUNTERS), versions)
 
 
 def duplicate_patient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of patient ids that are probably one person, despite typing errors."""
+    """Find the pairs of patient ids that are probably one person, despite typing errors.
+
+    This is a worklist for the registration desk. A pair shares its birth date and one name, and the other name is at
+    most two edits apart, ignoring case. No pair is left out, however common the name or date.
+    """
     return duplicates.duplicate_patient_pairs(silver_rows(spark, data_dir, PATIENTS))
 
 
 def master_patient_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all ids of one person a single master id."""
+    """Give all ids of one person a single master id.
+
+    Registrations belong together if they share a birth date and two of given name, family name and city, directly or
+    through others. Every silver patient gets the smallest id of that group and its size.
+    """
     return duplicates.master_patient_index(silver_rows(spark, data_dir, PATIENTS))
 
 
 def person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the patient mart per person, across all the ids under which they were registered."""
+    """Add up the patient mart per person, across all the ids under which they were registered.
+
+    A person with two ids looks like two light users of care. There is one row per master id; more than one
+    ``registrations_in_use`` means that the person's chart is split.
+    """
     patients, encounters, observations = silver_tables(spark, data_dir, *ENTITIES)
     summary = patient_summary(patients, encounters, observations)
     return duplicates.person_summary(duplicates.master_patient_index(patients), summary)
 
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how strongly each field indicates one person, and score the likely duplicates."""
+    """Learn how strongly each field indicates one person, and score the likely duplicates.
+
+    Unlike the fixed rules, this weighs the evidence, so it also finds people with a wrong or missing birth date. Each
+    pair with a probability of at least one half shows how every field compared. Registrations that agree with one
+    another are each paired with the first of them.
+    """
     pairs, _ = probabilistic_linkage(silver_rows(spark, data_dir, PATIENTS))
     return pairs

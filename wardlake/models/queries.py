@@ -21,7 +21,11 @@ def readmission_risk_model(
     known_before: datetime = datetime(2026, 6, 1),
     model_path: str | None = None,
 ) -> DataFrame:
-    """Learn the risk of readmission from earlier discharges, store the model, and score the later ones too."""
+    """Learn the risk of readmission from earlier discharges, store the model, and score the later ones too.
+
+    The risk picks out the patients who should get follow-up care. Stays discharged before ``train_before`` teach the
+    model; those up to ``known_before``, whose outcome is known too, test it.
+    """
     features = readmission.discharge_features(*silver_tables(spark, data_dir, *ENTITIES))
     return readmission.backtest(features, model_path or scratch_path(spark, "model"), train_before, known_before)
 
@@ -29,22 +33,37 @@ def readmission_risk_model(
 def length_of_stay_model(
     spark: SparkSession, data_dir: str, train_before: datetime = datetime(2026, 5, 1), model_path: str | None = None
 ) -> DataFrame:
-    """Learn to predict the length of a stay at admission, store the model, and predict all finished stays."""
+    """Learn to predict the length of a stay at admission, store the model, and predict all finished stays.
+
+    Beds can then be planned from the moment of admission. Stays discharged before ``train_before`` teach the model,
+    from their type, unit, time and the patient's age; the later ones test it.
+    """
     features = length_of_stay.admission_features(*silver_tables(spark, data_dir, PATIENTS, ENCOUNTERS))
     return length_of_stay.backtest(features, model_path or scratch_path(spark, "model"), train_before)
 
 
 def patient_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Cluster the patients into five segments by their use of care and their abnormal readings."""
+    """Cluster the patients into five segments by their use of care and their abnormal readings.
+
+    Every patient gets a segment from 0, the lightest use of care, to 4, the heaviest, for aiming care programmes.
+    """
     return segments.patient_segments(patient_summary(*silver_tables(spark, data_dir, *ENTITIES)), seed=seed)
 
 
 def admissions_forecast(spark: SparkSession, data_dir: str, start: date = date(2026, 6, 1)) -> DataFrame:
-    """Forecast each unit's daily admissions two weeks ahead, beside what happened."""
+    """Forecast each unit's daily admissions two weeks ahead, beside what happened.
+
+    The forecast uses only the admissions before ``start``. The mean of the last 28 days is shown as the baseline that
+    it has to beat.
+    """
     return forecast.admissions_forecast(silver_rows(spark, data_dir, ENCOUNTERS), start)
 
 
 def vital_outlier_scores(spark: SparkSession, data_dir: str, threshold: float = outliers.OUTLIER_SCORE) -> DataFrame:
-    """Learn the usual joint pattern of the four vital signs, and score how unusual each encounter is."""
+    """Learn the usual joint pattern of the four vital signs, and score how unusual each encounter is.
+
+    Values that are each normal can be odd in combination. Encounters with all four vital signs get their squared
+    Mahalanobis distance from the mean, and are outliers above ``threshold``.
+    """
     vitals = encounter_vitals(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS))
     return outliers.vital_outlier_scores(vitals, threshold)

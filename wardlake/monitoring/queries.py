@@ -11,41 +11,73 @@ from wardlake.plans.workspaces import gold_lake
 
 
 def reconcile_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each file's logged row count with the rows that bronze holds."""
+    """Compare each file's logged row count with the rows that bronze holds.
+
+    This finds files that were cut short, loaded twice or never logged. There is one row per CSV file known to either
+    side, judged by its latest successful log entry.
+    """
     log = dataset(spark, data_dir, "ingestion_log")
     return reconciliation.reconcile_ingestion_log(log, raw_tables(spark, data_dir, to_parse=False).values())
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row on its way through silver to the gold patient table."""
+    """Account for every bronze row on its way through silver to the gold patient table.
+
+    One row per entity. It is ``balanced`` if rows without ids, surplus versions and rows of unknown patients explain
+    the whole difference between the layers. On a lake, false means a stale or damaged table.
+    """
     return reconciliation.reconcile_layers(raw_tables(spark, data_dir, to_parse=False), gold_lake(spark, data_dir))
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a feed brought no new file, and the feeds that are still silent."""
+    """Find the days on which a feed brought no new file, and the feeds that are still silent.
+
+    A feed is one site's files of one entity, and is due every day from its first delivery on. There is one row per
+    unbroken run of missing days; it is ``ongoing`` if it lasts until the end of the log.
+    """
     return feeds.delivery_gaps(dataset(spark, data_dir, "ingestion_log"))
 
 
 def delivery_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each feed's daily volume against its own recent deliveries."""
+    """Judge each feed's daily volume against its own recent deliveries.
+
+    A day is a 'spike' or a 'drop' if its rows differ more than threefold from the median of the feed's last seven
+    delivery days. A file counts only on the day it was first logged.
+    """
     return feeds.delivery_volume_anomalies(dataset(spark, data_dir, "ingestion_log"))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long observations take to reach bronze."""
+    """Measure how long observations take to reach bronze.
+
+    It tells how long a day's results have to stay open. Per landing day there are the first arrivals, those over 48
+    hours late or dated in the future, and the exact median, 95th percentile and maximum of the delay.
+    """
     return feeds.arrival_lateness(raw_rows(spark, data_dir, OBSERVATIONS))
 
 
 def vital_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each vital sign's distribution moves from month to month."""
+    """Measure how far each vital sign's distribution moves from month to month.
+
+    A new device or a changed source shows here before any range check fails. The distance is 0 for equal
+    distributions and 1 for disjoint ones, per vital sign, unit and month that follows a month with readings.
+    """
     return feeds.vital_distribution_drift(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def job_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the run log per job."""
+    """Summarize the run log per job.
+
+    Each job gets its runs by outcome, the records and durations of the successful ones, its latest status, and the
+    first line of its latest error.
+    """
     return jobs.job_run_health(dataset(spark, data_dir, "job_runs"))
 
 
 def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each job's streaks of failed runs and the time it took to recover."""
+    """Find each job's streaks of failed runs and the time it took to recover.
+
+    Runs that are still going neither extend nor end a streak. Where no success has followed yet, the recovery time is
+    null and the outage is still on.
+    """
     return jobs.job_outages(dataset(spark, data_dir, "job_runs"))

@@ -28,31 +28,54 @@ REFRESH_CUTOFF = datetime(2026, 6, 24)
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str, source_name: str = ingest.DEFAULT_SOURCE) -> DataFrame:
-    """Copy the landed files to bronze, register each one and log its row count."""
+    """Copy the landed files to bronze, register each one and log its row count.
+
+    This is the audit trail that later shows what arrived and when. There is one row per top-level file. A CSV file is
+    logged with its data records and any other file as one row. When a name is delivered twice, both deliveries are
+    registered, and ``in_bronze`` marks the newer one.
+    """
     lake = Lake.scratch(spark)
     ingest.ingest(lake, dataset(spark, data_dir, "landing_files"), source_name)
     return ingest.ingested_files(lake)
 
 
 def read_landed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read landed observation files into bronze by their own headers, and set malformed records aside."""
+    """Read landed observation files into bronze by their own headers, and set malformed records aside.
+
+    Sites reorder, add and drop columns, so fields are matched by name. There is one row per record in the newest
+    delivery of each file name, still untrimmed. A record with more or fewer fields than its header is quarantined,
+    since its values may have slipped into the wrong columns.
+    """
     lake = Lake.scratch(spark)
     deliveries.store_records(lake, OBSERVATIONS, dataset(spark, data_dir, "landing_files"))
     return deliveries.stored_records(lake, OBSERVATIONS)
 
 
 def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the bronze patients into silver."""
+    """Clean the bronze patients into silver.
+
+    The raw rows are staged as bronze CSV and go through the same job as in a lake. One row per patient id remains,
+    trimmed, with the birth date typed or null.
+    """
     return _cleaned(spark, data_dir, PATIENTS)
 
 
 def clean_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the bronze encounters into silver."""
+    """Clean the bronze encounters into silver.
+
+    The raw rows are staged as bronze CSV and go through the same job as in a lake. One row per encounter id remains,
+    provided it names a patient. Doubtful rows, such as reversed stays, stay for the quality reports to find.
+    """
     return _cleaned(spark, data_dir, ENCOUNTERS)
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the bronze observations into silver."""
+    """Clean the bronze observations into silver.
+
+    The raw rows are staged as bronze CSV and go through the same job as in a lake. One row per observation id
+    remains, provided it names a patient. Device faults such as 999 are numbers and stay; text such as 'ERR' becomes
+    null.
+    """
     return _cleaned(spark, data_dir, OBSERVATIONS)
 
 
@@ -63,28 +86,44 @@ def _cleaned(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def load_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the silver folders into the warehouse and return the control totals of what it then holds."""
+    """Load the silver folders into the warehouse and return the control totals of what it then holds.
+
+    The totals, one row per table, are read back from the warehouse: rows, distinct patients, null cells, characters
+    and the span of times. A load that loses rows, cuts text or shifts times changes at least one of them.
+    """
     with CatalogWarehouse.scratch(spark) as warehouse:
         warehousing.load_silver(silver_lake(spark, data_dir), warehouse)
         return warehousing.control_totals(warehouse)
 
 
 def patient_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold patient table from the silver folders."""
+    """Build the gold patient table from the silver folders.
+
+    One row per silver patient: the demographics, how many encounters and observations carry the patient's id, and the
+    mean of all their observation values. Patients without care appear with zeros.
+    """
     lake = silver_lake(spark, data_dir)
     PATIENT_360.rebuild(lake)
     return PATIENT_360.table(lake).read()
 
 
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging views and report what each of them exposes."""
+    """Publish the staging views and report what each of them exposes.
+
+    The marts read these views rather than the tables, so a table can change behind a stable set of columns. The
+    report has one row per view and column, with its position and how many rows fill it.
+    """
     with loaded_warehouse(spark, data_dir) as warehouse:
         warehousing.publish_staging_views(warehouse)
         return warehousing.describe_staging_views(warehouse)
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the patient mart in the warehouse."""
+    """Build the patient mart in the warehouse.
+
+    The analysts' table with one row per patient. It has the columns of ``patient_360`` and adds the first and last
+    admission and the number of readings that their sender flagged as abnormal.
+    """
     with loaded_warehouse(spark, data_dir) as warehouse:
         warehousing.publish_staging_views(warehouse)
         warehousing.build_patient_summary(warehouse)
@@ -92,7 +131,11 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the provider mart in the warehouse."""
+    """Build the provider mart in the warehouse.
+
+    The analysts' table with one row per provider: encounters in all and by type, exact distinct patients, and the
+    mean stay in hours. Encounters without a provider are left out.
+    """
     with loaded_warehouse(spark, data_dir, [ENCOUNTERS]) as warehouse:
         warehousing.publish_staging_views(warehouse, [ENCOUNTERS])
         warehousing.build_provider_utilization(warehouse)
@@ -100,7 +143,11 @@ def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from the bronze CSV sources to the gold patient table."""
+    """Run everything from the bronze CSV sources to the gold patient table.
+
+    The three cleanings run side by side, then the warehouse is loaded, then gold is rebuilt. The result is the stored
+    ``patient_360``.
+    """
     lake = bronze_lake(spark, data_dir)
     with CatalogWarehouse.scratch(spark) as warehouse:
         run_bronze_to_gold(lake, warehouse)
@@ -108,7 +155,11 @@ def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: stop a run in the middle of its warehouse load, resume it, and return the run log."""
+    """A restart drill: stop a run in the middle of its warehouse load, resume it, and return the run log.
+
+    It shows, before a real outage does, that a restart repeats no finished work. The log has a row per attempt and
+    started task, with the rows that the task wrote or its error.
+    """
     lake = bronze_lake(spark, data_dir)
     with CatalogWarehouse.scratch(spark) as warehouse:
         run_restart_drill(lake, warehouse, "drill")
@@ -116,7 +167,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every silver patient as a nested JSON resource, and read the documents back."""
+    """Write every silver patient as a nested JSON resource, and read the documents back.
+
+    The documents have the shape of an FHIR Patient, which other clinical systems can take in. Each has one name and
+    one address; the source system is internal and stays out.
+    """
     path = scratch_path(spark, "resources")
     resources.export_resources(silver_rows(spark, data_dir, PATIENTS), path)
     exported = resources.read_exported_resources(spark, path)
@@ -124,20 +179,32 @@ def export_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three silver tables as CSV extracts, and read the encounters back."""
+    """Write the three silver tables as CSV extracts, and read the encounters back.
+
+    The extracts have the layout that the sites deliver, so they can feed another lake or a tool that reads only CSV.
+    The format cannot tell null from empty text, and both come back as null.
+    """
     folder = scratch_path(spark, "extracts")
     extracts.export_extracts(spark, partial(silver_rows, spark, data_dir), folder)
     return extracts.read_extract(spark, folder, ENCOUNTERS)
 
 
 def flatten_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the received Patient documents to patient rows."""
+    """Flatten the received Patient documents to patient rows.
+
+    One row per sound Patient document with an id, from its first name and first address. A member of the wrong shape
+    nulls only its own columns. ``validate_patient_resources`` explains the documents that give no row.
+    """
     flat = resources.flatten_resources(dataset(spark, data_dir, "patient_documents"))
     return flat.select("document_id", "patient_id", *resources.DEMOGRAPHICS)
 
 
 def upsert_file_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the file registry to one row per object and merge the landed files into it."""
+    """Compact the file registry to one row per object and merge the landed files into it.
+
+    Older ingests registered a file again on every run, so the registry overstates what arrived. Here each object has
+    its first and last sighting and the number of distinct times at which it was seen.
+    """
     lake = Lake.scratch(spark)
     registrations, files = (dataset(spark, data_dir, name) for name in ("raw_file_registry", "landing_files"))
     merges.upsert_object_registry(lake, registrations, files)
@@ -145,7 +212,11 @@ def upsert_file_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_landed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed encounter files into silver, and mark what that changed."""
+    """Merge the landed encounter files into silver, and mark what that changed.
+
+    Stays are delivered open, then closed, then corrected, so the last well-formed record of an id replaces its whole
+    silver row. The result is the merged table, each row marked as inserted, updated or unchanged.
+    """
     lake = silver_lake(spark, data_dir, [ENCOUNTERS])
     before = lake.silver(ENCOUNTERS).head().cursor
     merges.upsert_deliveries(lake, ENCOUNTERS, dataset(spark, data_dir, "landing_files"))
@@ -153,7 +224,11 @@ def upsert_landed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the received Patient documents into silver, and mark what that changed."""
+    """Merge the received Patient documents into silver, and mark what that changed.
+
+    Documents are often partial. Each id's latest one overwrites the values that it has and leaves the others as they
+    are. The result is the merged table, each row marked as inserted, updated or unchanged.
+    """
     lake = silver_lake(spark, data_dir, [PATIENTS])
     before = lake.silver(PATIENTS).head().cursor
     merges.merge_resources(lake, dataset(spark, data_dir, "patient_documents"))
@@ -161,13 +236,21 @@ def merge_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_patient_summary(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
-    """Build the patient mart as of the cutoff, apply what landed later, and show the old counts beside the new."""
+    """Build the patient mart as of the cutoff, apply what landed later, and show the old counts beside the new.
+
+    Only patients whose rows changed are recomputed and written, including those from whom a correction took a row.
+    The outcome equals a full rebuild. The old counts are null for patients who are new.
+    """
     old = ("total_encounters AS previous_encounters", "total_observations AS previous_observations")
     return _refreshed(spark, data_dir, PATIENT_SUMMARY, cutoff, old)
 
 
 def refresh_provider_utilization(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
-    """Build the provider mart as of the cutoff, apply what landed later, and show the old counts beside the new."""
+    """Build the provider mart as of the cutoff, apply what landed later, and show the old counts beside the new.
+
+    Only providers whose encounters changed are recomputed, which keeps their distinct patients and mean stay exact.
+    One who is left without encounters is removed. The outcome equals a full rebuild.
+    """
     old = ("total_encounters AS previous_encounters", "total_patients_served AS previous_patients_served")
     return _refreshed(spark, data_dir, PROVIDER_UTILIZATION, cutoff, old)
 
@@ -181,7 +264,11 @@ def _refreshed(spark: SparkSession, data_dir: str, mart: GoldTable, cutoff: date
 
 
 def backfill_late_observations(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
-    """Store the observations by day as of the cutoff, fold in what landed later, and report the rewritten days."""
+    """Store the observations by day as of the cutoff, fold in what landed later, and report the rewritten days.
+
+    Readings can land weeks after they were taken. Each day whose rows change is listed with the rows it gained and
+    lost, which tells downstream jobs what to redo. Readings without a time count as a day of their own.
+    """
     lake, raw = Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS)
     backfill.store_by_day(lake, landed_between(raw, before=cutoff))
     return backfill.backfill(lake, landed_between(raw, since=cutoff))

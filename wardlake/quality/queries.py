@@ -24,55 +24,94 @@ def _per_entity(spark: SparkSession, report: Callable[[Entity], DataFrame]) -> D
 
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the expectations on the warehouse's silver tables and report each, whether or not they hold."""
+    """Run the expectations on the warehouse's silver tables and report each, whether or not they hold.
+
+    The suites check ids, required columns, the number of patients, the order of a stay's times and the range of the
+    values. ``gate_passed`` is the same on every row; the ``validate`` command fails when it is false.
+    """
     with loaded_warehouse(spark, data_dir) as warehouse:
         return suites.validate_silver(warehouse)
 
 
 def failing_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the silver records behind the validation's counts, so that the sites can correct them."""
+    """List the silver records behind the validation's counts, so that the sites can correct them.
+
+    One row per record and expectation that rejects it, also where the expectation as a whole tolerates that.
+    """
     return _per_entity(spark, lambda entity: suites.failing_rows(silver_rows(spark, data_dir, entity), entity))
 
 
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging views and both marts, then run their declared tests."""
+    """Build the staging views and both marts, then run their declared tests.
+
+    One row per declared test. ``failures`` counts the null rows of a not-null test and the repeated values of a
+    uniqueness test. The ``models`` command fails if there are any.
+    """
     with loaded_warehouse(spark, data_dir) as warehouse:
         build_models(spark, warehouse)
         return suites.check_models(warehouse)
 
 
 def stored_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the suites stored in ``quality_rules`` on the bronze rows, before cleaning drops any."""
+    """Run the suites stored in ``quality_rules`` on the bronze rows, before cleaning drops any.
+
+    Data stewards add rules as rows, without a release. There is one row per rule, with its verdict and that of its
+    suite. A rule that cannot be applied, for instance to an unknown column, fails rather than passing unnoticed.
+    """
     return run_stored_rules(dataset(spark, data_dir, "quality_rules"), raw_tables(spark, data_dir))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the three raw sources."""
+    """Profile every column of the three raw sources.
+
+    A first look at how dirty a feed is. Values are taken exactly as delivered, and each of the columns gets its
+    nulls, blanks, padded and distinct values, its longest length and its most common value.
+    """
     return _per_entity(spark, lambda entity: profiling.column_profile(raw_rows(spark, data_dir, entity), entity))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered file's column types, to show where an inferred schema would vary."""
+    """Infer each delivered file's column types, to show where an inferred schema would vary.
+
+    One row per file and column, with the narrowest type that fits all of its values. A single 'ERR' makes a numeric
+    column text, which is why the jobs declare their schemas instead.
+    """
     return _per_entity(spark, lambda entity: profiling.infer_column_types(raw_rows(spark, data_dir, entity), entity))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by pattern the dates, times, numbers and flags that cleaning cannot read and turns into null."""
+    """Show by pattern the dates, times, numbers and flags that cleaning cannot read and turns into null.
+
+    Cleaning never fails on bad text, so a site's change of format would otherwise go unnoticed. Each pattern comes
+    with its occurrences, the files affected, an example, and when it was last seen.
+    """
     return _per_entity(spark, lambda entity: profiling.unreadable_values(raw_rows(spark, data_dir, entity), entity))
 
 
 def repair_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the ids that break the house format to their proper form."""
+    """Map the ids that break the house format to their proper form.
+
+    Ids are compared exactly, so 'p123' and 'P000123' are two patients until one is mapped to the other. There is one
+    row per id column and offending spelling; ``proper_id`` is null where no safe repair exists.
+    """
     return profiling.misformed_ids(raw_tables(spark, data_dir, to_parse=False))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the landed CSV files whose header departs from their entity's schema."""
+    """Report the landed CSV files whose header departs from their entity's schema.
+
+    A renamed column does not fail the ingest; it just arrives as nulls. Each such delivery is listed with the columns
+    it lacks, those it adds, and whether the rest are in another order.
+    """
     return profiling.header_drift(dataset(spark, data_dir, "landing_files"))
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Quarantine every bronze row that cleaning discards, and list each with its origin and reason."""
+    """Quarantine every bronze row that cleaning discards, and list each with its origin and reason.
+
+    A row is rejected for lacking its id or its patient, for repeating the row that was kept, or for conflicting with
+    it. Rejected and silver rows together are exactly the raw rows.
+    """
     lake = lake or Lake.scratch(spark)
 
     def store(entity: Entity) -> None:
@@ -84,42 +123,74 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, lake: Lake | No
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that were delivered with contradicting content."""
+    """List the ids that were delivered with contradicting content.
+
+    Rows are compared after trimming and typing, so a mere resend or another spelling of a time is no conflict. Each
+    id comes with its rows, its distinct versions and the columns in which those differ.
+    """
     raw = raw_tables(spark, data_dir, to_parse=False)
     return _per_entity(spark, lambda entity: rejects.conflicting_duplicates(raw[entity], entity))
 
 
 def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids for which cleaning kept another version than the one delivered last."""
+    """List the ids for which cleaning kept another version than the one delivered last.
+
+    Each comes with the time of that last delivery and the columns in which silver differs from it. Many rows here
+    mean that the entity should be kept with ``merge-deliveries``.
+    """
     raw = raw_tables(spark, data_dir, to_parse=False)
     return _per_entity(spark, lambda entity: rejects.lost_corrections(raw[entity], entity))
 
 
 def gate_observation_deliveries(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Validate each delivered observation file by itself and publish only those that pass."""
+    """Validate each delivered observation file by itself and publish only those that pass.
+
+    Device faults come in bunches, and a check on the whole table would dilute them. A file passes if cleaning leaves
+    a row and at most 1% of its values are implausible. The result is the verdict on each file.
+    """
     return gate.gate_deliveries(lake or Lake.scratch(spark), raw_rows(spark, data_dir, OBSERVATIONS))
 
 
 def abnormal_flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the observations whose delivered flag disagrees with the abnormal-value rule."""
+    """List the observations whose delivered flag disagrees with the abnormal-value rule.
+
+    The marts count the flag as delivered, so a wrong or missing one skews them. By the rule a reading is abnormal
+    exactly if it is a heart rate above 120.
+    """
     return integrity.abnormal_flag_disagreements(silver_rows(spark, data_dir, OBSERVATIONS))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the patient and encounter ids that silver rows refer to in vain."""
+    """Find the patient and encounter ids that silver rows refer to in vain.
+
+    The patient marts leave out such rows without a word. There is one row per relation and missing id, with the
+    number and time span of the rows that refer to it.
+    """
     return integrity.orphan_references(*silver_tables(spark, data_dir, *ENTITIES))
 
 
 def stay_time_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the encounters whose times cannot be right."""
+    """List the encounters whose times cannot be right.
+
+    One row per encounter and problem: 'reversed', 'before_birth', or 'overlap' with an earlier stay of the same
+    patient. ``hours_off`` says by how much, which tells a typing error from a transfer recorded loosely.
+    """
     return integrity.stay_time_violations(*silver_tables(spark, data_dir, PATIENTS, ENCOUNTERS))
 
 
 def observation_encounter_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the observations that contradict their encounter."""
+    """List the observations that contradict their encounter.
+
+    A reading that names another patient than its encounter, or was taken outside the stay, may be in the wrong chart.
+    Readings whose encounter is unknown are left to ``orphan_references``.
+    """
     return integrity.observation_encounter_mismatches(*silver_tables(spark, data_dir, ENCOUNTERS, OBSERVATIONS))
 
 
 def validate_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every received JSON document against the shape of a Patient resource."""
+    """Check every received JSON document against the shape of a Patient resource.
+
+    One row per document and problem. Text that is no JSON object or no Patient has only that problem; other documents
+    are checked for an id, both names, gender, birth date and city.
+    """
     return integrity.resource_problems(dataset(spark, data_dir, "patient_documents"))

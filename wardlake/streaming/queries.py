@@ -22,28 +22,44 @@ def _raw_stream(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Land and register files as they arrive, and list the objects that bronze then holds."""
+    """Land and register files as they arrive, and list the objects that bronze then holds.
+
+    Each file is registered once, however often the job runs. There is one row per name, with its deliveries and the
+    facts of the newest; an older file that arrives later replaces nothing.
+    """
     lake = lake or Lake.scratch(spark)
     tables.land_files(lake, stream_dataset(spark, data_dir, "landing_files"))
     return bronze_objects(lake)
 
 
 def stream_clean_observations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Clean observations as they arrive and append each distinct record once."""
+    """Clean observations as they arrive and append each distinct record once.
+
+    Downstream readers get a table that only grows. A resend is recognised however late it comes, while a correction
+    is a new record, so an id can appear more than once.
+    """
     lake = lake or Lake.scratch(spark)
     tables.append_observations(lake, _raw_stream(spark, data_dir, OBSERVATIONS))
     return tables.observation_records(lake).read()
 
 
 def stream_upsert_encounters(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep each encounter's newest state while admissions, discharges and corrections arrive."""
+    """Keep each encounter's newest state while admissions, discharges and corrections arrive.
+
+    Unlike cleaning, this lets the row that landed last win, which is what a live bed board needs. Each encounter also
+    shows when it was first heard of.
+    """
     lake = lake or Lake.scratch(spark)
     tables.upsert_encounters(lake, _raw_stream(spark, data_dir, ENCOUNTERS))
     return tables.current_encounters(lake).read()
 
 
 def stream_patient_360(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep silver and the gold patient table current while all three sources arrive."""
+    """Keep silver and the gold patient table current while all three sources arrive.
+
+    After every batch the gold table equals a full rebuild of all that has arrived. Rows that come before their
+    patient count once the patient is there, and a corrected row is taken from its old patient.
+    """
     lake = lake or Lake.scratch(spark)
     streams = {entity: _raw_stream(spark, data_dir, entity) for entity in ENTITIES}
     tables.maintain_gold(lake, PATIENT_360, streams)
@@ -51,7 +67,11 @@ def stream_patient_360(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep hourly counts and value ranges per vital sign, and set aside rows that come too late."""
+    """Keep hourly counts and value ranges per vital sign, and set aside rows that come too late.
+
+    A reading counts if it lands within a week after it was taken; later and future-dated ones go to quarantine. Rows
+    count as delivered, so resends count again.
+    """
     lake = lake or Lake.scratch(spark)
     readings = _raw_stream(with_few_partitions(spark, hourly.STATE_PARTITIONS), data_dir, OBSERVATIONS)
     hourly.aggregate_hourly_vitals(lake, readings)
@@ -59,14 +79,22 @@ def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Group each patient's arriving readings into sessions that end after half an hour of silence."""
+    """Group each patient's arriving readings into sessions that end after half an hour of silence.
+
+    Sessions show when a patient was actually being watched. Resends count once, and a late reading can extend a
+    stored session or unite two.
+    """
     lake = lake or Lake.scratch(spark)
     sessions.track_sessions(lake, _raw_stream(spark, data_dir, OBSERVATIONS))
     return sessions.monitoring_sessions(lake).read()
 
 
 def stream_abnormal_alerts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Alert providers to abnormal readings in the first day of a stay."""
+    """Alert providers to abnormal readings in the first day of a stay.
+
+    A flagged reading alerts the provider of any delivered version of its encounter, if it was taken within 24 hours
+    of that version's admission. Either stream may be ahead, and no alert is raised twice.
+    """
     lake = lake or Lake.scratch(spark)
     encounters = _raw_stream(spark, data_dir, ENCOUNTERS)
     alerts.raise_alerts(lake, encounters, _raw_stream(spark, data_dir, OBSERVATIONS))
