@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.frames import landed_files
 from wardlake.entities import OBSERVATIONS, PATIENTS
 from wardlake.plans import deliveries, ingest
 from wardlake.plans.silver import read_bronze
 from wardlake.sources.lake import AREAS
+from wardlake.sources.landing import MAX_FILE_BYTES
 from wardlake.sources.table import Table
 
 
@@ -80,6 +82,23 @@ def test_a_failed_ingest_leaves_no_audit_rows_and_can_be_repeated(spark, lake, m
     assert_same_rows(logged(lake), [("a.csv", "csv", 1, True)])
 
 
+def test_the_records_of_one_large_file_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = "\n".join(["patient_id", *map(str, range(1, 40_001))])
+    records = deliveries.read_records(landed_files(session, (1, "patients.csv", text)), PATIENTS)
+    rows = rows_of(records.selectExpr("record_number", "patient_id", "spark_partition_id()"))
+    assert sorted(row[:2] for row in rows) == [(number, str(number)) for number in range(1, 40_001)]
+    assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
+
+
+def test_a_file_too_large_for_one_value_fails_the_ingest(lake, landing):
+    with (landing / "patients.csv").open("wb") as sparse:
+        sparse.truncate(MAX_FILE_BYTES + 1)
+    with pytest.raises(ValueError, match="patients.csv is too large"):
+        ingest.ingest_folder(lake, str(landing))
+
+
 def test_a_file_landed_again_replaces_only_its_own_records(spark, lake):
     header = "observation_id,patient_id\n"
     first = [(1, "observations_a.csv", f"{header}O1,P1\nO2\n"), (2, "observations_b.csv", f"{header}O3,P1\nO4,P1,x\n")]

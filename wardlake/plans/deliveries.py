@@ -17,6 +17,9 @@ from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import checkpoint
 from wardlake.sources.table import Note
 
+# One task has to find where a file's records end. From then on a large file is handled in chunks by many.
+_RECORDS_PER_CHUNK = 1000
+
 
 def read_records(files: DataFrame, entity: Entity) -> DataFrame:
     """One row per record in the newest delivery of each file name, with the entity's columns as untrimmed text.
@@ -33,6 +36,7 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
         .withColumns({"places": places, "width": F.size("header")})
         .select("*", F.posexplode(csv_text.records("file_text")).alias("line", "record"))
         .where("line > 0")
+        .repartition("file_id", F.floor(F.col("line") / _RECORDS_PER_CHUNK))
         .withColumn("fields", csv_text.fields("record"))
     )
 

@@ -14,7 +14,7 @@ from wardlake.operators.ranking import first_per_key
 from wardlake.session import run_together
 from wardlake.sources.lake import Lake
 from wardlake.sources.landing import list_landing_folder, with_file_text
-from wardlake.sources.scratch import snapshot
+from wardlake.sources.scratch import checkpoint, snapshot
 
 # The source that files are registered under unless another is named.
 DEFAULT_SOURCE = "synthetic_generator"
@@ -22,10 +22,9 @@ DEFAULT_SOURCE = "synthetic_generator"
 
 def ingest_folder(lake: Lake, folder: str, source_name: str = DEFAULT_SOURCE) -> None:
     """Ingest a landing folder. Only files that are not registered yet are opened, and each of them once."""
-    unregistered = _unregistered(lake.create(), list_landing_folder(lake.spark, folder))
-    files = snapshot(with_file_text(unregistered, folder))
-    if files.count:
-        ingest(lake, files.rows, source_name)
+    new = checkpoint(_unregistered(lake.create(), list_landing_folder(lake.spark, folder)))
+    if new.count:
+        ingest(lake, snapshot(with_file_text(new, folder)).rows, source_name)
 
 
 def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> None:

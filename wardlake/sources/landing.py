@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardlake.entities import ddl
 from wardlake.functions.times import in_utc
 from wardlake.session import shuffle_partitions
+from wardlake.sources.scratch import Stored
 
 # A file's text becomes one value, and Spark's values end at 2 GiB.
 MAX_FILE_BYTES = 1 << 30
@@ -40,7 +41,7 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_file_text(listing: DataFrame, folder: str) -> DataFrame:
+def with_file_text(listing: Stored, folder: str) -> DataFrame:
     """Add ``file_text`` to listed files. The executors read them, and each task holds one file at a time."""
     file_system, path = _locate(folder)
 
@@ -50,10 +51,11 @@ def with_file_text(listing: DataFrame, folder: str) -> DataFrame:
                 with file_system.open_input_stream(f"{path}/{name}", compression=None) as stream:
                     yield batch.take([row]).append_column("content", pa.array([stream.read()], pa.binary()))
 
+    files = listing.rows
     return (
-        listing.repartition(shuffle_partitions(listing.sparkSession), "file_id")
-        .mapInArrow(read_files, ddl(dict(listing.dtypes, content="binary")))
-        .select(*listing.columns, F.col("content").cast("string").alias("file_text"))
+        files.repartition(min(listing.count, shuffle_partitions(files.sparkSession)))
+        .mapInArrow(read_files, ddl(dict(files.dtypes, content="binary")))
+        .select(*files.columns, F.col("content").cast("string").alias("file_text"))
     )
 
 

@@ -55,6 +55,7 @@ class CatalogWarehouse:
         return self.spark.table(self._registered(name))
 
     def load(self, name: str, rows: DataFrame) -> int:
+        Folder(self.spark, f"{self.location}/{name}").create()
         table = self._registered(name, rows.schema)
         observed, observation = measured(rows.select(*self.spark.table(table).columns))
         observed.write.insertInto(table, overwrite=True)
