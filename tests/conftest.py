@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy_data import MessyData, write_dataset
-from wardlake.session import MIN_SPLIT_ROWS, start_session
+from wardlake.session import MAX_BROADCAST_ROWS, MIN_SPLIT_ROWS, start_session
 from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.lake import Lake
 
@@ -45,6 +45,7 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small inputs like large ones: it splits hot keys and broadcasts next to nothing."""
     session = spark.newSession()
     session.conf.set(MIN_SPLIT_ROWS, "1")
+    session.conf.set(MAX_BROADCAST_ROWS, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

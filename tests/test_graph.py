@@ -12,7 +12,8 @@ import pytest
 from tests.compare import assert_same_rows, defined_rows, records_of, rows_of
 from tests.frames import frame
 from wardlake.analytics.queries import provider_communities, provider_handoff_rank
-from wardlake.operators.graph import communities, connected_components, follow_chains
+from wardlake.operators.graph import communities, connected_components, follow_chains, page_rank
+from wardlake.session import MAX_BROADCAST_ROWS, MIN_SPLIT_ROWS
 from wardlake.sources.scratch import snapshot
 
 
@@ -59,7 +60,26 @@ def test_handoff_rank_is_within_a_thousandth_of_the_exact_solution(request, spar
     np.testing.assert_allclose([row[3] for row in ranked], exact, rtol=1e-3)
 
 
-def test_communities_recover_cliques_that_single_edges_join(spark):
+@pytest.fixture
+def never_broadcasting(spark):
+    session = spark.newSession()
+    for key, value in {MIN_SPLIT_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+        session.conf.set(key, value)
+    return session
+
+
+def test_a_hub_is_ranked_rightly_where_the_scores_cannot_be_broadcast(never_broadcasting):
+    leaves = 50
+    nodes = snapshot(never_broadcasting.range(leaves + 1).selectExpr("id AS node", "sign(id) AS out_weight"))
+    edges = nodes.rows.where("node > 0").selectExpr("node AS source", "0L AS target", "1 AS weight")
+    shares = np.array([1 + 0.85 * leaves, *[1] * leaves])
+    scores = [score for _, score in sorted(rows_of(page_rank(nodes, edges)))]
+    np.testing.assert_allclose(scores, shares / shares.mean(), rtol=1e-3)
+
+
+@pytest.mark.parametrize("session", ["spark", "never_broadcasting"])
+def test_communities_recover_cliques_that_single_edges_join(request, session):
+    spark = request.getfixturevalue(session)
     cliques = [range(start, start + 6) for start in range(0, 24, 6)]
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 6, 1), (7, 12, 1), (13, 18, 1)]
     degrees = [(node, sum(weight for *ends, weight in edges if node in ends)) for node in [*range(24), 99]]

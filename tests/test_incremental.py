@@ -15,6 +15,7 @@ from wardlake.plans.gold import PATIENT_SUMMARY, PROVIDER_UTILIZATION, GoldTable
 from wardlake.plans.inputs import dataset, raw_rows, raw_tables
 from wardlake.plans.silver import absorb
 from wardlake.plans.workspaces import silver_lake
+from wardlake.sources.lake import Lake
 
 CUTOFF = datetime(2026, 6, 24)
 
@@ -80,8 +81,10 @@ def test_a_backfill_rewrites_only_the_days_that_change(spark, lake):
     assert_same_rows(stored, [("O1", date(2026, 1, 1)), ("O2", date(2026, 1, 3)), ("O3", date(2026, 1, 3))])
 
 
-def test_a_backfilled_table_equals_a_full_cleaning(spark, lake, messy_dir):
-    delivered = raw_rows(spark, messy_dir, OBSERVATIONS)
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_backfilled_table_equals_a_full_cleaning(request, session, messy_dir, tmp_path):
+    lake = Lake(request.getfixturevalue(session), str(tmp_path))
+    delivered = raw_rows(lake.spark, messy_dir, OBSERVATIONS)
     backfill.store_by_day(lake, delivered.where("landed_at < '2026-03-08'"))
     backfill.backfill(lake, delivered.where("landed_at >= '2026-03-08'"))
     assert_as_defined(backfill.read_by_day(lake).drop("effective_date"), messy_dir, "clean_observations")

@@ -155,9 +155,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_a_narrowed_session_keeps_the_other_settings(splitting_spark):
-    narrowed = with_few_partitions(splitting_spark, 2)
-    assert (shuffle_partitions(narrowed), shuffle_partitions(splitting_spark)) == (2, 8)
+def test_a_narrowed_session_keeps_the_other_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # This is what a second getOrCreate does with a setting of the whole application.
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "2g")
+    narrowed = with_few_partitions(session, 2)
+    assert (shuffle_partitions(narrowed), shuffle_partitions(session)) == (2, 8)
     assert narrowed.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
 
 

@@ -39,7 +39,7 @@ def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each feed's daily volume against its own recent deliveries.
+    """Compare each feed's daily volume with its own recent deliveries.
 
     A day is a 'spike' or a 'drop' if its rows differ more than threefold from the median of the feed's last seven
     delivery days. A file counts only on the day it was first logged.

@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import or_zero
-from wardlake.session import min_split_rows, shuffle_partitions
+from wardlake.session import max_broadcast_rows, min_split_rows, shuffle_partitions
 from wardlake.sources.scratch import Stored, snapshot
 
 # A key of the smallest size worth splitting is expected this often in the sample that looks for hot keys.
 _SIGHTINGS = 8
 
-# A counted side of up to this many minimum splits is broadcast: 100,000 narrow rows by default.
-_BROADCAST_SPLITS = 100
-
 # A screen has at most this many words of 64 bits, and is of no use once it holds more keys per word than this.
 _SCREEN_WORDS = 1 << 22
 _SCREEN_KEYS_PER_WORD = 32
@@ -54,7 +51,7 @@ def salted_join(
 
 
 def _is_small(side: Stored) -> bool:
-    return side.count <= _BROADCAST_SPLITS * min_split_rows(side.rows.sparkSession)
+    return side.count <= max_broadcast_rows(side.rows.sparkSession)
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:

@@ -242,7 +242,8 @@ class Table:
         return self._scan(parts, previous=f"struct<{ddl(self.schema)}>")
 
     def _scan(self, folders: Sequence[str], **more_columns: str) -> DataFrame:
-        schema = {**self.schema, **more_columns}
+        schema = ddl({**self.schema, **more_columns})
         if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{ddl(schema)}>>"))).limit(0)
-        return self.spark.read.schema(ddl(schema)).parquet(*(f"{self.path}/{folder}" for folder in folders))
+            # The limit tells the optimizer that there are no rows, so it drops any join with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
