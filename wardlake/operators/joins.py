@@ -50,6 +50,11 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup(left: DataFrame, right: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on keys of which none is hot. ``left`` is not shuffled if ``right`` has been counted as small."""
+    return left.join(F.broadcast(right.rows) if _is_small(right) else right.rows, list(keys), how)
+
+
 def _is_small(side: Stored) -> bool:
     return side.count <= max_broadcast_rows(side.rows.sparkSession)
 
