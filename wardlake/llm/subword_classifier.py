@@ -2,8 +2,8 @@
 
 Words, pairs of words and the character n-grams of each word are hashed to rows of an embedding table. A document is
 the mean of its rows, and a softmax layer turns that into class probabilities. Both layers are learned by stochastic
-gradient descent: tasks train on shards of the examples from one starting point, and their models are averaged
-(Zinkevich et al., 2010).
+gradient descent. Each task learns some dimensions of the table from a shard of the examples. Set side by side, they
+form one model whose logits are the mean of the tasks' logits.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ class _Features(NamedTuple):
 class Settings:
     """The shape of the model and its training.
 
-    At most ``max_examples`` labelled documents are learned from, chosen by a seeded hash of their ids. Each task takes
-    ``steps`` steps on about ``shard_examples`` of them, while the learning rate falls linearly to zero.
+    At most ``max_examples`` labelled documents are learned from, chosen by a seeded hash of their ids. Each task learns
+    its ``dimensions`` in ``steps`` steps on about ``shard_examples`` of them, while the rates fall linearly to zero.
     """
 
     buckets: int = 1 << 17
@@ -56,7 +56,8 @@ class Settings:
     max_examples: int = 8192
     shard_examples: int = 2048
     steps: int = 16_000
-    learning_rate: float = 0.2
+    embedding_rate: float = 32.0
+    output_rate: float = 0.1
     seed: int = 0
 
     def features(self, texts: pa.Array) -> _Features:
@@ -98,13 +99,15 @@ class Settings:
                 yield rows, (counts / len(bag)).astype(np.float32)
 
     def untrained(self) -> SubwordClassifier:
-        output = np.random.default_rng(self.seed).normal(0, self.dimensions**-0.5, (self.dimensions, self.classes))
+        """The starting point. The table is zero, so that a feature which training never meets has no say."""
+        output = np.random.default_rng(self.seed).normal(size=(self.dimensions, self.classes))
+        output -= output.mean(axis=1, keepdims=True)
         return SubwordClassifier(self, np.zeros((self.buckets, self.dimensions), np.float32), output.astype(np.float32))
 
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """A fitted model, whose size is fixed by its settings."""
+    """A fitted model, whose size is bounded by its settings."""
 
     settings: Settings
     embeddings: np.ndarray
@@ -149,10 +152,11 @@ def train_classifier(
     examples = lookup(texts, sample, ["doc_id"]).groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     shards = parts_for(sample.count, settings.shard_examples)
     dealt = examples.withColumn("shard", part_of(shards, "doc_id").cast("int")).repartitionById(shards, F.col("shard"))
-    models = map_groups(dealt, "shard", partial(_train_shard, settings), "shard long, weights binary").collect()
-    weights = sum(np.frombuffer(model.weights, np.float32) for model in sorted(models)) / len(models)
-    table, output = np.split(weights, [settings.buckets * settings.dimensions])
-    return SubwordClassifier(settings, table.reshape(settings.buckets, -1), output.reshape(settings.dimensions, -1))
+    trained = map_groups(dealt, "shard", partial(_train_shard, settings), "shard int, embeddings binary, output binary")
+    parts = sorted(trained.collect())
+    embeddings = np.hstack([np.frombuffer(part.embeddings, np.float32).reshape(settings.buckets, -1) for part in parts])
+    output = np.vstack([np.frombuffer(part.output, np.float32).reshape(-1, settings.classes) for part in parts])
+    return SubwordClassifier(settings, embeddings, output / len(parts))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -172,12 +176,14 @@ def _train_shard(settings: Settings, shard: pa.Table) -> Columns:
         hidden = shares @ vectors
         error = _softmax(hidden @ output)
         error[labels[example]] -= 1
-        error *= settings.learning_rate * (1 - step / settings.steps)
-        # The step is scaled so that the mean moves equally far for a short and a long text.
-        vectors -= np.dot(shares[:, None], (output @ error / (shares @ shares))[None, :])
+        error *= 1 - step / settings.steps
+        # Each layer's step is divided by the size of its factors. The logits then move equally far for a short and a
+        # long text, and never further than the learning rates, so training cannot diverge.
+        pull = output @ error * (settings.embedding_rate / (shares @ shares * np.vdot(output, output)))
+        vectors -= np.dot(shares[:, None], pull[None, :])
         table_rows.put(rows, vectors.view(table_rows.dtype))
-        output -= np.outer(hidden, error)
-    return {"shard": shard["shard"][:1], "weights": [embeddings.tobytes() + output.tobytes()]}
+        output -= np.outer(hidden, error * (settings.output_rate / (1 + hidden @ hidden)))
+    return {"shard": shard["shard"][:1], "embeddings": [embeddings.tobytes()], "output": [output.tobytes()]}
 
 
 def _probabilities(settings: Settings, logits: np.ndarray, texts: pa.Array) -> np.ndarray:
