@@ -66,7 +66,8 @@ def test_without_examples_all_labels_are_equally_likely(spark):
 def test_held_out_labels_and_partitions_do_not_change_the_model(spark, small_dir):
     docs, labels = read_table(spark, small_dir, "documents"), read_table(spark, small_dir, "labels")
     flipped = labels.withColumn("quality", F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
-    assert np.array_equal(quality_model(docs, labels).embeddings, quality_model(docs.repartition(5), flipped).embeddings)
+    one, other = quality_model(docs, labels), quality_model(docs.repartition(5), flipped)
+    assert np.array_equal(one.embeddings, other.embeddings)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):

@@ -52,10 +52,11 @@ def test_the_host_outvotes_a_page_whose_article_is_short(splitting_spark):
     articles = [prose(rng, words) for words in [80] * 12 + [3, 0]]
 
     def page(number: int, article: str) -> str:
-        body = f"<div class='p-{number} zz'><p>{article}</p>{notice}</div>" if number % 2 else f"<section>{article}</section>"
-        return f"<div class=qq><p>{prose(rng, 30)}</p></div>{body}"
+        templates = f"<section>{article}</section>", f"<div class='p-{number} zz'><p>{article}</p>{notice}</div>"
+        return f"<div class=qq><p>{prose(rng, 30)}</p></div>{templates[number % 2]}"
 
-    rows = [(at, f"https://{'WWW.' * (at % 3 == 0)}a.example:80/{at}", page(at, text)) for at, text in enumerate(articles)]
+    hosts = "a.example", "WWW.A.example", "a.example:8080"
+    rows = [(at, f"https://{hosts[at % 3]}/{at}", page(at, text)) for at, text in enumerate(articles)]
     # Copies of one odd page vote once, however many they are.
     rows += [(12, "https://a.example/again", rows[12][2])] * 40
     result = extract_main_text(documents(splitting_spark, rows, PAGES)).select("page_id", "text", "by_consensus")
@@ -65,7 +66,7 @@ def test_the_host_outvotes_a_page_whose_article_is_short(splitting_spark):
 
 def test_odd_pages(spark):
     book = prose(random.Random(20), 300_000)
-    rows = [(1, None, "<p>🙂é"), (None, "no url", None), (2, "http://a/", ""), (2, "http://a/", ""), (3, "", f"<p>{book}")]
+    rows = [(1, None, "<p>🙂é"), (None, "no url", None), *[(2, "http://a/", "")] * 2, (3, "", f"<p>{book}")]
     expected = [(1, None, "🙂é", 2), (None, "no url", "", 0), *[(2, "http://a/", "", 0)] * 2, (3, "", book, len(book))]
     assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).drop("path", "by_consensus"), expected)
     assert extract_main_text(documents(spark, [], PAGES)).count() == 0

@@ -41,10 +41,11 @@ def test_a_huge_budget_is_met_exactly_and_favours_no_length():
 def test_the_excess_is_shared_until_no_target_is_above_its_ceiling(splitting_spark):
     # Of 1,500 words, Z (weight 5) stops at 20 and null (5) at 480. Then a (2) stops at 600, which leaves é (1) 400.
     sources = [name for name, size in {"Z": 10, "a": 300, "é": 450, None: 240}.items() for _ in range(size // 5)]
-    plan = training_mix(documents(splitting_spark, [(at, "a b c d e", name) for at, name in enumerate(sources)], SOURCED))
+    rows = [(at, "a b c d e", name) for at, name in enumerate(sources)]
+    plan = training_mix(documents(splitting_spark, rows, SOURCED))
     totals = plan.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.max("copies"))
-    expected = [("Z", 10, 20.0, 20, 2), ("a", 300, 600.0, 600, 2), ("é", 450, 400.0, 400, 1), (None, 240, 480.0, 480, 2)]
-    assert_same_rows(totals, expected)
+    at_ceiling = [("Z", 10, 20.0, 20, 2), ("a", 300, 600.0, 600, 2), (None, 240, 480.0, 480, 2)]
+    assert_same_rows(totals, [*at_ceiling, ("é", 450, 400.0, 400, 1)])
 
 
 def test_the_choice_follows_the_seed_and_not_the_partitions(spark, splitting_spark):
@@ -78,7 +79,8 @@ def test_no_documents(spark):
 
 def test_the_query_meets_every_target(spark, medium_dir):
     plan, taken = records_of(source_mix(spark, medium_dir)), Counter()
-    assert {row.doc_id: row.size for row in plan} == {at: len(words_of(text)) for at, text in texts_of(medium_dir).items()}
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in texts_of(medium_dir).items()}
+    assert {row.doc_id: row.size for row in plan} == sizes
     for row in plan:
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source, row.target] += row.taken

@@ -40,7 +40,8 @@ def test_one_document_of_each_group_stays(steps):
 
 def test_repeats_are_cut_from_the_texts(steps):
     before, after = steps["suffix_array_dedup"]
-    expected, sources = repeated_bytes({row.doc_id: row.text for row in before}, 100), {r.doc_id: r.source for r in before}
+    expected = repeated_bytes({row.doc_id: row.text for row in before}, 100)
+    sources = {row.doc_id: row.source for row in before}
     assert {row.doc_id for row in after} == {doc_id for doc_id, (_, kept) in expected.items() if kept}
     assert any(runs for runs, _ in expected.values())
     for row in after:
@@ -62,7 +63,7 @@ def test_a_run_equals_its_stages(spark, small_dir, steps):
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, small_dir, name, stage):
-    rows = [*enumerate(ODD_TEXTS, 5000), (None, "no id"), (5003, "again", "en", "web", 5), (5003, "again", "en", "web", 5)]
+    rows = [*enumerate(ODD_TEXTS, 5000), (None, "no id"), *[(5003, "again", "en", "web", 5)] * 2]
     result = stage(spark, documents(spark, rows, DOCUMENTS), small_dir)
     assert name == "best_fit_packing" or result.columns == DOCUMENT_COLUMNS
     assert {row.doc_id for row in records_of(result)} >= set(range(5000, 5000 + len(ODD_TEXTS)))

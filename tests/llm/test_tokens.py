@@ -172,8 +172,8 @@ def test_odd_sections(spark):
 def test_a_word_takes_the_space_from_the_field_before(spark):
     docs = documents(spark, [(1, "one", None, "two three")], "doc_id long, title string, note string, body string")
     text, sections = joined_fields(" ", "title", "note", "body")
-    result = attribute_tokens(docs.withColumn("text", text), sections, BYTES).select("section", "n_tokens", "n_crossing")
-    assert_same_rows(result, [("title", 2, 0), ("note", 0, 0), ("body", 3, 1)])
+    result = attribute_tokens(docs.withColumn("text", text), sections, BYTES)
+    assert_same_rows(result.drop("doc_id", "start", "end"), [("title", 2, 0), ("note", 0, 0), ("body", 3, 1)])
 
 
 def test_the_sections_of_the_query_add_up_to_their_documents(spark, small_dir):

@@ -107,7 +107,8 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
         return rows
     single = salted_join(rows, repeated, [key], "left_anti", spread_by=rows.columns)
     rivals = salted_join(rows, repeated, [key], "left_semi", spread_by=rows.columns)
-    return single.unionByName(first_per_key(rivals, [key], [F.desc(name) for name in rows.columns])).select(rows.columns)
+    greatest = first_per_key(rivals, [key], [F.desc(name) for name in rows.columns])
+    return single.unionByName(greatest).select(rows.columns)
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:

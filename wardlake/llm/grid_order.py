@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     precision = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
-    rows = vectors.select(vectors[id_col].cast("long").alias("vec_id"), vectors[vector_col].cast(precision).alias("vector"))
+    rows = vectors.select(vectors[id_col].cast("long"), vectors[vector_col].cast(precision)).toDF("vec_id", "vector")
     rows = one_row_per_id(rows, "vec_id")
     usable = all_finite("vector") & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("digest", F.when(usable, F.struct(F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))))
@@ -71,13 +71,15 @@ def near_duplicate_vectors(
     epsilon = (2 - 2 * threshold + _SLACK) ** 0.5
     blocks = _in_grid_order(points, _principal_axes(points, grid_dimensions), epsilon, block_rows)
     pairs = _close_blocks(blocks, parts_for(points.count, block_rows), grid_dimensions, epsilon)
-    seats = pairs.rows.select(F.struct("a", "b").alias("tile"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    either_block = F.explode(F.array_distinct(F.array("a", "b"))).alias("block")
+    seats = pairs.rows.select(F.struct("a", "b").alias("tile"), either_block)
     tiles = lookup(blocks, pairs.derive(seats, 2), ["block"])
     join = partial(_join_tile, threshold, epsilon)
     found = snapshot(map_groups(tiles, "tile", join, "node long, root long, links long")).rows
 
+    components = smallest_reachable(found.select("node", "root").distinct())
     outcomes = (
-        lookup(points.rows.drop("vector"), smallest_reachable(found.select("node", "root").distinct()), ["node"], "left")
+        lookup(points.rows.drop("vector"), components, ["node"], "left")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumns({"links": or_zero("links") + F.col("copies") - 1, "component": F.coalesce("component", "node")})
     )
@@ -143,7 +145,8 @@ def _in_grid_order(points: Stored, axes: np.ndarray, epsilon: float, block_rows:
         return as_lists(coordinates.ravel(), np.arange(len(vectors) + 1) * axes.shape[1])
 
     located = points.rows.drop("digest").withColumn("coordinates", F.arrow_udf(project, "array<double>")("vector"))
-    located = located.withColumns({"grid": F.lit(0), "cell": F.transform("coordinates", lambda x: F.floor(x / epsilon))})
+    cell = F.transform("coordinates", lambda x: F.floor(x / epsilon))
+    located = located.withColumns({"grid": F.lit(0), "cell": cell})
     ordered = in_order(snapshot(located), ["grid"], ["cell", "coordinates", "node"]).scan(place=position()).rows
     return snapshot(ordered.drop("grid", "cell").withColumn("block", F.floor((F.col("place") - 1) / block_rows))).rows
 

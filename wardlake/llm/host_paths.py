@@ -54,7 +54,8 @@ def extract_main_text(
     )
     ballot = "host string, path string, page long, checksum long, vote boolean, named boolean"
     ballots = map_batches(pages.where("host != ''").select("host", "html"), _ballots, ballot, "html")
-    advised = salted_join(pages, _consensus(ballots, min_votes, min_share), ["host"], "left", spread_by=["page_id", "url"])
+    consensus = _consensus(ballots, min_votes, min_share)
+    advised = salted_join(pages, consensus, ["host"], "left", spread_by=["page_id", "url"])
     result = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
     return map_batches(advised, _extract, result, "html")
 

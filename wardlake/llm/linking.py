@@ -53,7 +53,9 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, linker: Linker,
     group's main component, then meet all blocks of the group. Nodes without links are not in the result.
     """
     sizes = members.groupBy("group").agg(
-        F.count("*").alias("nodes"), F.min("node").alias("anchor"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
+        F.count("*").alias("nodes"),
+        F.min("node").alias("anchor"),
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
     )
     groups = snapshot(sizes.where("nodes > 1"), divided=F.count_if(F.col("blocks") > 1))
     placed = salted_join(members, groups, ["group"], spread_by=["node"])
@@ -61,7 +63,8 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, linker: Linker,
     blocks = F.col("blocks")
     every_block, own_block = F.sequence(F.lit(0), blocks - 1), F.array(part_of(blocks, "node"))
     seats = placed.withColumn("tile", F.explode(F.when(F.expr("node = anchor"), every_block).otherwise(own_block)))
-    components = smallest_reachable(_link_tiles(seats.withColumn("component", F.col("node")), payloads, linker, block_weight))
+    seats = seats.withColumn("component", F.col("node"))
+    components = smallest_reachable(_link_tiles(seats, payloads, linker, block_weight))
     if not groups.metrics["divided"]:
         return components
 

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import ColumnOrName, as_column, or_zero, sum_where
@@ -59,7 +59,8 @@ def plan_mix(
 
     lengths = sized.rows.groupBy("origin", "size").count()
     sources = snapshot(sized.rows.groupBy("origin").agg(F.sum("size").alias("source_size")))
-    targets = _targets(snapshot(_weighted(sources, weights), total=or_zero(F.sum("source_size"))), budget_share, max_epochs)
+    sources = snapshot(_weighted(sources, weights), total=or_zero(F.sum("source_size")))
+    targets = _targets(sources, budget_share, max_epochs)
     # A source of n words has fewer than the square root of 2n different lengths, however hot it is.
     problems = salted_join(lengths, targets, ["origin"], spread_by=["size"])
     schema = "origin struct<name: string>, size long, source_size long, target double, epochs long, quota long"

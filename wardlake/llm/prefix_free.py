@@ -166,7 +166,8 @@ class Parser:
 
     def _spans(self, entries: np.ndarray, rows: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         spans, triggers = np.empty(len(near), SPAN), entries["trigger"][rows]
-        spans["doc_id"], spans["start"], spans["end"] = entries["doc_id"][rows], triggers - far, triggers - near + self.depth
+        spans["doc_id"] = entries["doc_id"][rows]
+        spans["start"], spans["end"] = triggers - far, triggers - near + self.depth
         return spans
 
 

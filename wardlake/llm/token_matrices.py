@@ -78,13 +78,14 @@ def as_matrix(sequences: pa.Table | pa.RecordBatch, column: str = "input_ids") -
 
 def unpack_documents(packed: DataFrame) -> DataFrame:
     """``doc_id, ids``: undo the packing of documents whose ids were unique."""
-    segments = map_batches(packed.drop("position_ids"), _segments, "doc_id long, piece int, ids array<int>", "input_ids")
+    schema = "doc_id long, piece int, ids array<int>"
+    segments = map_batches(packed.drop("position_ids"), _segments, schema, "input_ids")
     in_order = F.sort_array(F.collect_list(F.struct("piece", "ids")))
     return segments.groupBy("doc_id").agg(F.flatten(in_order["ids"]).alias("ids"))
 
 
 class GapTree:
-    """A segment tree over the gaps 0 to ``capacity``, whose nodes hold the widest gap that a sequence has below them."""
+    """A segment tree over the gaps 0 to ``capacity``, whose nodes hold the widest gap on offer below them."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
