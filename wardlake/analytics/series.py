@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.clinical import VITAL_UNITS, is_abnormal, is_plausible, is_reading_of
+from wardlake.functions.clinical import VITAL_UNITS, in_celsius, is_abnormal, is_plausible, is_reading_of
 from wardlake.functions.columns import is_true, or_zero
 from wardlake.functions.times import hour_of, hours_between, plus_hours
 from wardlake.operators.ordered import in_order, last_known, previous
@@ -21,6 +21,8 @@ WARNING_BANDS = {
     "temperature": [(35, 3), (36, 1), (38, 0), (39, 1), (math.inf, 2)],
     "resp_rate": [(8, 3), (11, 1), (20, 0), (24, 2), (math.inf, 3)],
 }
+# A single vital sign with so many points calls for attention whatever the total.
+RED_POINTS = 3
 
 
 def _timed_readings(observations: DataFrame) -> DataFrame:
@@ -101,11 +103,12 @@ def hourly_heart_rate_series(observations: DataFrame, max_stale_hours: int = 4)
 
 
 def early_warning_scores(observations: DataFrame, alert_score: int = 5, valid_hours: int = 4) -> DataFrame:
-    """Per encounter, its highest and its last early warning score, and when that first reached ``alert_score``.
+    """Per encounter, its highest and its last early warning score, and when it first needed attention.
 
     The score is taken whenever something is measured. It adds up the points of each vital sign's latest reading of
     the past ``valid_hours``; of several readings at one time the worst counts. Blood pressure, consciousness and
-    oxygen therapy are not delivered, so this is a lower bound of the full score.
+    oxygen therapy are not delivered, so this is a lower bound of the full score. Temperatures are first brought to
+    degrees Celsius. An alert takes a total of ``alert_score``, or a single reading in a red band.
     """
     assessments = (
         _timed_readings(observations)
@@ -119,7 +122,7 @@ def early_warning_scores(observations: DataFrame, alert_score: int = 5, valid_ho
         f"latest_{code}": last_known(F.when(F.isnotnull(code), F.struct(F.col(code).alias("points"), valid_until)))
         for code in WARNING_BANDS
     }
-    time, score = F.col("effective_time"), F.col("score")
+    time, score, is_red = F.col("effective_time"), F.col("score"), F.greatest(*WARNING_BANDS) == RED_POINTS
     valid_points = (F.when(time <= F.col(f"{name}.until"), F.col(f"{name}.points")).otherwise(0) for name in latest)
     return (
         in_order(assessments, ["encounter_id"], ["effective_time"])
@@ -130,11 +133,14 @@ def early_warning_scores(observations: DataFrame, alert_score: int = 5, valid_ho
             F.count("*").alias("assessments"),
             F.max(score).alias("peak_score"),
             F.max_by(score, time).alias("last_score"),
-            F.min(F.when(score >= alert_score, time)).alias("first_alert_at"),
+            F.min(F.when((score >= alert_score) | is_red, time)).alias("first_alert_at"),
         )
     )
 
 
 def _warning_points(code: str) -> Column:
-    in_band = (F.when(F.col("observation_value") <= limit, points) for limit, points in WARNING_BANDS[code])
-    return F.when(is_reading_of(code, VITAL_UNITS[code]), F.coalesce(*in_band))
+    value = F.when(F.col("unit") == VITAL_UNITS[code], F.col("observation_value"))
+    if code == "temperature":
+        value = in_celsius()
+    in_band = (F.when(value <= limit, points) for limit, points in WARNING_BANDS[code])
+    return F.when(is_reading_of(code), F.coalesce(*in_band))

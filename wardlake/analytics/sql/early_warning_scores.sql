@@ -1,15 +1,17 @@
--- uses: clean_observations
+-- uses: clean_observations, standardize_temperatures
 WITH readings AS (
-    SELECT encounter_id, effective_time, observation_code, max(CASE observation_code || ' in ' || unit
+    SELECT encounter_id, effective_time, observation_code,
+    max(CASE observation_code || ' in ' || IF(celsius IS NULL, unit, 'C')
         WHEN 'heart_rate in bpm' THEN CASE
             WHEN x > 130 OR x <= 40 THEN 3 WHEN x > 110 THEN 2 WHEN x > 90 OR x <= 50 THEN 1 ELSE 0 END
         WHEN 'spo2 in %' THEN CASE WHEN x > 95 THEN 0 WHEN x > 93 THEN 1 WHEN x > 91 THEN 2 ELSE 3 END
         WHEN 'temperature in C' THEN CASE
-            WHEN x <= 35 THEN 3 WHEN x > 39 THEN 2 WHEN x > 38 OR x <= 36 THEN 1 ELSE 0 END
+            WHEN celsius <= 35 THEN 3 WHEN celsius > 39 THEN 2 WHEN celsius > 38 OR celsius <= 36 THEN 1 ELSE 0 END
         WHEN 'resp_rate in breaths/min' THEN CASE
             WHEN x > 24 OR x <= 8 THEN 3 WHEN x > 20 THEN 2 WHEN x <= 11 THEN 1 ELSE 0 END
     END) AS points
     FROM (SELECT *, observation_value AS x FROM clean_observations)
+    LEFT JOIN (SELECT observation_id, celsius FROM standardize_temperatures) USING (observation_id)
     WHERE encounter_id IS NOT NULL AND effective_time IS NOT NULL AND x > 0 AND x <= 300
     GROUP BY ALL
     HAVING points IS NOT NULL

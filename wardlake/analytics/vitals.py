@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.clinical import is_completed_stay, is_plausible, is_reading_of
-from wardlake.functions.times import age_in_years
+from wardlake.functions.clinical import in_celsius, is_completed_stay, is_plausible, is_reading_of
+from wardlake.functions.times import age_decade
 from wardlake.operators.joins import salted_join
 from wardlake.operators.ordered import max_before, running_sum
 from wardlake.operators.ranking import top_per_key
@@ -15,21 +15,9 @@ from wardlake.sources.scratch import checkpoint
 
 
 def standardize_temperatures(observations: DataFrame) -> DataFrame:
-    """Temperature readings in degrees Celsius with one decimal, halves going to the even digit.
-
-    The conversion is done in decimals: in binary, 98.69 F falls just short of the half that it is.
-    """
-
-    def celsius(value: Column) -> Column:
-        return (
-            F.when(F.col("unit").isin("C", "c"), F.bround(value, 1).cast("double"))
-            .when(F.col("unit").isin("F", "f"), F.bround((value - 32) * 5 / 9, 1).cast("double"))
-        )
-
-    value = F.col("observation_value")
-    converted = F.coalesce(celsius(value.try_cast("decimal(31, 18)")), celsius(value))
+    """Temperature readings with their value in degrees Celsius."""
     return observations.where(is_reading_of("temperature")).select(
-        "observation_id", "patient_id", "observation_value", "unit", converted.alias("celsius")
+        "observation_id", "patient_id", "observation_value", "unit", in_celsius().alias("celsius")
     )
 
 
@@ -108,7 +96,7 @@ def attribute_unlinked_observations(encounters: DataFrame, observations: DataFra
 def abnormal_rate_by_demographics(patients: DataFrame, observations: DataFrame) -> DataFrame:
     """The share of readings flagged abnormal, by vital sign, gender and decade of age at the time."""
     people = checkpoint(patients.select("patient_id", "gender", "birth_date"))
-    decade = (age_in_years("birth_date", "effective_time") / 10).cast("int") * 10
+    decade = age_decade("birth_date", "effective_time")
     return (
         salted_join(observations, people, ["patient_id"], spread_by=["observation_id"])
         .groupBy("observation_code", "gender", decade.alias("age_decade"))

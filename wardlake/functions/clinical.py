@@ -28,6 +28,22 @@ def is_reading_of(code: str, unit: str | None = None) -> Column:
     return has_code if unit is None else has_code & (F.col("unit") == unit)
 
 
+def in_celsius() -> Column:
+    """A temperature in C or F as degrees Celsius with one decimal, halves going to the even digit.
+
+    The conversion is done in decimals: in binary, 98.69 F falls just short of the half that it is.
+    """
+
+    def celsius(value: Column) -> Column:
+        return (
+            F.when(F.col("unit").isin("C", "c"), F.bround(value, 1).cast("double"))
+            .when(F.col("unit").isin("F", "f"), F.bround((value - 32) * 5 / 9, 1).cast("double"))
+        )
+
+    value = F.col("observation_value")
+    return F.coalesce(celsius(value.try_cast("decimal(31, 18)")), celsius(value))
+
+
 def is_abnormal() -> Column:
     """The rule by which senders are meant to set ``abnormal_flag``: only a high heart rate is abnormal."""
     return is_true(is_reading_of("heart_rate") & (F.col("observation_value") > HIGH_HEART_RATE))

@@ -84,3 +84,8 @@ def age_in_years(birth_date: ColumnOrName, time: ColumnOrName) -> Column:
     born, day = as_column(birth_date), day_of(time)
     birthday_ahead = F.month(day) * 100 + F.day(day) < F.month(born) * 100 + F.day(born)
     return F.when(born <= day, F.year(day) - F.year(born) - birthday_ahead.cast("int"))
+
+
+def age_decade(birth_date: ColumnOrName, time: ColumnOrName) -> Column:
+    """``age_in_years`` rounded down to a multiple of ten."""
+    return (age_in_years(birth_date, time) / 10).cast("int") * 10
