@@ -6,6 +6,8 @@ import random
 import string
 from datetime import date, timedelta
 
+import pytest
+
 from tests.compare import assert_same_rows, records_of
 from tests.frames import frame
 from wardlake.entities import PATIENTS
@@ -52,6 +54,19 @@ def test_linkage_finds_the_planted_duplicates_without_labels(spark):
     assert all(weights[different] < 0 for weights in model.weights.values())
 
 
+@pytest.mark.parametrize("namesake_prefix", ["Y", "ZZ"])
+def test_namesakes_do_not_hide_a_true_pair_and_are_not_all_compared(spark, namesake_prefix):
+    def registered(patient_id, born):
+        return patient_id, "Ann", "Stone", "female", born, "Elmby", "ehr_a"
+
+    pair = [registered("Z2", date(1988, 5, 1)), registered("Z3", date(1988, 5, 2))]
+    namesakes = [registered(f"{namesake_prefix}{n}", date(1900, 1, 1) + timedelta(days=97 * n)) for n in range(300)]
+    scored, _ = probabilistic_linkage(frame(spark, PATIENTS.schema, registrations() + pair + namesakes), 0)
+    outcomes = {(row.patient_id_a, row.patient_id_b): row for row in records_of(scored)}
+    assert outcomes["Z2", "Z3"].birth_date_agreement == "close" and outcomes["Z2", "Z3"].match_probability > 0.5
+    assert len(outcomes) < 5 * len(namesakes)
+
+
 def born_on_the_stand_in_date(spark, count, family_name):
     return spark.range(count).selectExpr(
         "format_string('P%06d', id) AS patient_id",

@@ -8,13 +8,14 @@ both kinds of pair to counts of at most 4^5 patterns of outcomes, and only those
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.identity.duplicates import comparable, links_to_first, name_blocks
+from wardlake.identity.duplicates import comparable, links_to_first
 from wardlake.operators.joins import salted_join
 from wardlake.operators.similarity import near_texts
 from wardlake.session import run_together
@@ -27,9 +28,9 @@ _DIFFERENT, _CLOSE, _EQUAL, _UNKNOWN = range(len(OUTCOMES))
 
 _IDENTIFYING = ("given_name", "family_name", "birth_date", "city")
 
-# About this many random pairs are drawn where the table allows, from hash buckets of this size.
-_STRANGER_PAIRS = 250_000
-_BUCKET_SIZE = 1000
+# Each person is compared with so many strangers, from a hash bucket of about this size.
+_STRANGERS, _BUCKET_SIZE = 8, 1000
+_MAX_STEPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,29 +65,59 @@ def probabilistic_linkage(patients: DataFrame, min_probability: float = 0.5) ->
 def _candidates(people: Stored) -> DataFrame:
     """Pairs ``a, b`` that agree in three of names, birth date and city, or differ by a typing error in one name.
 
-    Registrations that agree are each paired with the first of them, which links the group without all its pairs.
+    Registrations that are equal in all compared fields score alike, so the first of them stands for the others, which
+    are paired with it alone. Where three fields agree, every pair that is close in the fourth is found by its
+    signatures, however many namesakes there are. The other pairs of such a group share one pattern of outcomes, so
+    they are scored against its first member, and its first of the same gender.
     """
+    profile = F.struct(*CLOSE_EDITS).alias("profile")
+    profiles = checkpoint(people.rows.groupBy(profile).agg(F.min("patient_id").alias("first_id")))
+    distinct = profiles.rows.selectExpr("first_id AS patient_id", "profile.*")
+
+    def copies() -> DataFrame:
+        profiled = people.rows.select("patient_id", profile)
+        alike = salted_join(profiled, profiles.rows, ["profile"], spread_by=["patient_id"])
+        return alike.where("first_id != patient_id").select("first_id", "patient_id")
 
     def agreeing() -> DataFrame:
-        return links_to_first(people.rows, [_IDENTIFYING, *combinations(_IDENTIFYING, 3)])
+        rules = [_IDENTIFYING, *combinations(_IDENTIFYING, 3)]
+        return links_to_first(distinct, [*rules, *((*rule, "gender") for rule in rules[1:])])
 
     def mistyped() -> DataFrame:
-        spellings = name_blocks(people.rows).groupBy("block", "text").agg(F.min("patient_id").alias("id"))
-        return near_texts(checkpoint(spellings).rows).select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
+        spellings = _blocks(distinct).groupBy("block", "text").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        near = near_texts(checkpoint(spellings).rows, F.col("block.edits"))
+        both = near.withColumn("one", F.explode("a.ids")).withColumn("other", F.explode("b.ids"))
+        return both.select(F.least("one", "other"), F.greatest("one", "other"))
 
-    exact, near = run_together(people.rows.sparkSession, [agreeing, mistyped])
-    pairs = exact.union(near).distinct().toDF("id_a", "id_b")
+    found = run_together(people.rows.sparkSession, [copies, agreeing, mistyped])
+    pairs = checkpoint(reduce(DataFrame.union, found).distinct().toDF("id_a", "id_b")).rows
     for side in ("a", "b"):
-        records = people.derive(people.rows.select(F.col("patient_id").alias(f"id_{side}"), F.struct("*").alias(side)))
+        records = people.rows.select(F.col("patient_id").alias(f"id_{side}"), F.struct("*").alias(side))
         pairs = salted_join(pairs, records, [f"id_{side}"], spread_by=["id_a", "id_b"])
     return pairs
 
 
+def _blocks(people: DataFrame) -> DataFrame:
+    """``block, text, id``: the fields that must agree, one that may be mistyped, and its first bearer by gender."""
+    searches = [(loose, set(_IDENTIFYING) - {loose}) for loose in _IDENTIFYING]
+    searches += [(loose, set(_IDENTIFYING) - {loose, "city"}) for loose in ("given_name", "family_name")]
+
+    def entry(loose: str, fixed: set[str]) -> Column:
+        edits, values = F.lit(CLOSE_EDITS[loose]).alias("edits"), F.array(*sorted(fixed)).alias("fixed")
+        return F.struct(F.struct(F.lit(loose).alias("loose"), edits, values).alias("block"), F.col(loose).alias("text"))
+
+    return (
+        people.select("patient_id", "gender", F.inline(F.array(*(entry(*search) for search in searches))))
+        .where(F.isnotnull("text") & ~F.exists("block.fixed", F.isnull))
+        .groupBy("block", "text", "gender")
+        .agg(F.min("patient_id").alias("id"))
+    )
+
+
 def _strangers(people: Stored) -> DataFrame:
-    """Random pairs: each person with the next few of their hash bucket. A large table needs only one each."""
-    partners = min(max(_STRANGER_PAIRS // max(people.count, 1), 1), 16)
+    """Random pairs: each person with the next few of their hash bucket."""
     bucket = F.pmod(F.xxhash64("patient_id"), F.lit(people.count // _BUCKET_SIZE + 1))
-    next_few = Window.partitionBy(bucket).orderBy(F.hash("patient_id"), "patient_id").rowsBetween(1, partners)
+    next_few = Window.partitionBy(bucket).orderBy(F.hash("patient_id"), "patient_id").rowsBetween(1, _STRANGERS)
     return (
         people.rows.select("patient_id", F.struct("*").alias("a"))
         .withColumn("others", F.collect_list("a").over(next_few))
@@ -128,11 +159,11 @@ def _fit(
     """Pairs that are no candidates count as different people, so the prior refers to all pairs."""
     patterns, counts = candidates
     by_chance, matches = _outcome_shares(*strangers), counts / 2
-    for _ in range(500):
+    for _ in range(_MAX_STEPS):
         weights = np.pad(np.log2(_outcome_shares(patterns, matches) / by_chance), ((0, 0), (0, 1)))
         prior = np.log2((matches.sum() + 0.5) / (all_pairs - matches.sum() + 0.5))
         evidence = weights[np.arange(len(CLOSE_EDITS)), patterns].sum(axis=1)
         before, matches = matches, counts / (1 + np.exp2(-(evidence + prior)))
         if np.allclose(before, matches, rtol=1e-9):
-            break
-    return LinkageModel(dict(zip(CLOSE_EDITS, weights.tolist())), float(prior))
+            return LinkageModel(dict(zip(CLOSE_EDITS, weights.tolist())), float(prior))
+    raise RuntimeError("the linkage weights did not converge")
