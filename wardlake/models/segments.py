@@ -15,14 +15,17 @@ from wardlake.sources.scratch import checkpoint
 
 COUNTS = ("total_encounters", "total_observations", "abnormal_observation_count")
 
-_PATIENTS_PER_PARTITION = 10_000_000
+_MAX_STEPS = 10_000
 
 
-def patient_segments(summary: DataFrame, segments: int = 5, seed: int = 0, starts: int = 4) -> DataFrame:
+def patient_segments(
+    summary: DataFrame, segments: int = 5, seed: int = 0, starts: int = 4, partitions: int = 8
+) -> DataFrame:
     """Cluster the rows of ``patient_summary`` on the standardized logarithms of their three counts.
 
     Many patients share the same counts, so the clustering runs on the distinct points, weighted. The best of
-    several starts is kept, and segments are numbered from the lightest use of care to the heaviest.
+    several starts is kept, and segments are numbered from the lightest use of care to the heaviest. The result
+    depends on the seed and the number of ``partitions``, but not on the cluster or the layout of the input.
     """
     logarithms = [F.log1p(name) for name in COUNTS]
     # Rounding hides the last bits, which depend on the order in which tasks finish.
@@ -38,14 +41,17 @@ def patient_segments(summary: DataFrame, segments: int = 5, seed: int = 0, start
     standardized = (or_zero(F.try_divide(value - mean, F.lit(spread))) for value, mean, spread in scales)
     features = array_to_vector(F.array(*standardized))
     # The seeded starts are drawn by position, so the points are laid out in a way that only they determine.
-    points = patients.rows.groupBy(*COUNTS).count().repartition(patients.count // _PATIENTS_PER_PARTITION + 1, *COUNTS)
+    points = patients.rows.groupBy(*COUNTS).count().repartition(partitions, *COUNTS)
     points = checkpoint(points.sortWithinPartitions(*COUNTS)).rows.withColumn("features", features)
 
-    attempts = [KMeans(k=segments, weightCol="count", maxIter=60, seed=seed * starts + i) for i in range(starts)]
+    seeds = range(seed * starts, (seed + 1) * starts)
+    attempts = [KMeans(k=segments, weightCol="count", maxIter=_MAX_STEPS, seed=each) for each in seeds]
     # Distinct points drawn at random always give as many centres as asked for; the default start may give fewer.
     attempts[0].setInitMode("random")
     models = run_together(summary.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    if best.summary.numIter == _MAX_STEPS:
+        raise RuntimeError("the segments did not converge")
 
     centres = best.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from wardlake.operators.joins import salted_join
 from wardlake.sources.scratch import Stored, snapshot
 
+# The greatest share of the nodes that may change their community in one pass.
+_MOVING_SHARE = 0.9
+
 
 def connected_components(edges: DataFrame) -> Stored:
     """``node, component`` for every node on an edge ``a, b`` between different nodes; the label is some member.
@@ -103,12 +106,12 @@ def page_rank(
         scores, base = state.rows, state.metrics["base"]
 
 
-def communities(nodes: Stored, edges: DataFrame, seed: int = 0, max_passes: int = 30) -> Stored:
+def communities(nodes: Stored, edges: DataFrame, seed: int = 0) -> Stored:
     """``node, community`` for ``node, degree`` and undirected edges ``source, target, weight`` without loops.
 
-    Nodes keep moving to the neighbouring community that raises modularity most (Barber and Clark, 2009), until
-    fewer than one in a thousand would. All move at once; to break the cycles that this can cause, a random tenth
-    sits out each pass, and of two lone nodes only the greater joins the smaller.
+    Nodes keep moving to the neighbouring community that raises modularity most (Barber and Clark, 2009), until no
+    single move would raise it. Many move at once, which can undo their gains. Such a pass is discarded and tried with
+    half as many, down to the one node that gains most. So modularity only ever rises, and the loop ends.
     """
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
     # A weightless loop makes every node's own community one of its options.
@@ -116,16 +119,29 @@ def communities(nodes: Stored, edges: DataFrame, seed: int = 0, max_passes: int
     degrees = nodes.derive(nodes.rows.select("node", "degree"))
     links = snapshot(salted_join(with_loops, degrees, ["node"], spread_by=["other"]), total=F.sum("weight"))
 
-    state = nodes.derive(nodes.rows.selectExpr("node", "degree", "node AS community"))
-    for number in range(max_passes):
-        state = snapshot(_move_nodes(links, state, F.lit(f"{seed}/{number}")), restless=F.count_if("restless"))
-        if state.metrics["restless"] * 1000 < max(state.count, 1):
-            break
+    def assessed(rows: DataFrame, community: Column) -> Stored:
+        options = _best_moves(links, nodes.derive(rows.select("node", "degree", community.alias("community"))))
+        keenest = F.max_by("node", F.when(F.col("advantage") > 0, F.struct("advantage", "node")))
+        return snapshot(options, modularity=F.sum("standing"), keenest=keenest)
+
+    state, share, passes = assessed(nodes.rows, F.col("node")), _MOVING_SHARE, 0
+    while state.metrics["keenest"] is not None:
+        passes += 1
+        drawn = F.abs(F.xxhash64("node", F.lit(f"{seed}/{passes}")) / 2.0**63) < share
+        moves = (drawn & ~F.col("awaits_partner")) | (F.col("node") == state.metrics["keenest"])
+        trial = assessed(state.rows, F.when(moves, F.col("better")).otherwise(F.col("community")))
+        if trial.metrics["modularity"] > state.metrics["modularity"]:
+            state, share = trial, min(1.5 * share, _MOVING_SHARE)
+        else:
+            share /= 2
     return state.derive(state.rows.select("node", "community"))
 
 
-def _move_nodes(links: Stored, state: Stored, dice: Column) -> DataFrame:
-    """One pass: each node's next community, and whether it was ``restless``, that is, had a better one than its own."""
+def _best_moves(links: Stored, state: Stored) -> DataFrame:
+    """Each node's ``standing`` in its community, a ``better`` one (or else the same), and the ``advantage`` of that.
+
+    The standings add up to modularity but for a constant and a factor. They are whole numbers, so sums are exact.
+    """
     labels = state.derive(state.rows.selectExpr("node AS other", "community"))
     ties = (
         salted_join(links.rows, labels, ["other"], spread_by=["node"])
@@ -134,18 +150,22 @@ def _move_nodes(links: Stored, state: Stored, dice: Column) -> DataFrame:
     )
     sizes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("members"))
 
-    own, degree = F.col("own"), F.col("degree")
+    own, degree, exact = F.col("own"), F.col("degree"), "decimal(16, 0)"
     volume_of_others = F.col("volume") - F.when(own, degree).otherwise(0)
-    gain = F.col("weight") - degree / (links.metrics["total"] or 1) * volume_of_others
-    option = F.struct(gain, "own", F.xxhash64(dice, "community"), "community", "members")
+    gain = F.col("weight").cast(exact) * (links.metrics["total"] or 0) - degree.cast(exact) * volume_of_others
+    option = F.struct(gain.alias("gain"), "own", F.xxhash64("community"), "community", "members")
     choices = (
         salted_join(ties, state.derive(sizes), ["community"], spread_by=["node"])
         .groupBy("node", "degree")
         .agg(F.max(option).alias("best"), F.max(F.when(own, option)).alias("home"))
     )
-
-    best, home = F.col("best.community"), F.col("home.community")
-    sits_out = F.xxhash64("node", dice) % 10 == 0
-    awaits_partner = (F.greatest("best.members", "home.members") == 1) & (best > home)
-    community = F.when(sits_out | awaits_partner, home).otherwise(best)
-    return choices.select("node", "degree", community.alias("community"), (best != home).alias("restless"))
+    return choices.selectExpr(
+        "node",
+        "degree",
+        "home.community",
+        "home.gain AS standing",
+        "best.community AS better",
+        "best.gain - home.gain AS advantage",
+        # Two lone nodes would only swap places, so the greater joins the smaller.
+        "greatest(best.members, home.members) = 1 AND best.community > home.community AS awaits_partner",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -10,25 +11,25 @@ from pyspark.sql import functions as F
 from wardlake.entities import Entity
 from wardlake.plans.silver import parse
 from wardlake.quality.expectations import Between, Expectation, InSet, NotNull, RowCount, Unique, evaluate
-
-# Rules become expressions of a query plan, so a table with more than this is refused rather than read.
-MAX_RULES = 10_000
-
-
-def run_stored_rules(rules: DataFrame, raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Judge the parsed bronze rows by every rule. A rule that cannot be applied fails, with null counts."""
-    stored = rules.take(MAX_RULES + 1)
-    if len(stored) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; run the suites in several parts")
-
-    results = rules.where("false").selectExpr("rule_id", "0L AS checked", "0L AS unexpected", "false AS success")
-    for entity, rows in raw.items():
-        parsed = parse(rows, entity)
-        types = dict(parsed.dtypes)
-        compiled = {rule.rule_id: _compile(rule, types) for rule in stored if rule.entity == entity.name}
-        applicable = {rule_id: expectation for rule_id, expectation in compiled.items() if expectation}
-        if applicable:
-            results = results.union(evaluate(parsed, applicable).select("number", "checked", "unexpected", "success"))
+from wardlake.sources.scratch import checkpoint
+
+
+def run_stored_rules(rules: DataFrame, raw: Mapping[Entity, DataFrame], rules_per_pass: int = 200) -> DataFrame:
+    """Judge the parsed bronze rows by every rule. A rule that cannot be applied fails, with null counts.
+
+    Rules become expressions of a query plan, so they are fetched and evaluated ``rules_per_pass`` at a time.
+    """
+    none = rules.where("false").selectExpr("rule_id", "0L AS checked", "0L AS unexpected", "false AS success")
+    results, stored = none, rules.toLocalIterator()
+    while batch := list(islice(stored, rules_per_pass)):
+        found = none
+        for entity, rows in raw.items():
+            parsed = parse(rows, entity)
+            types = dict(parsed.dtypes)
+            compiled = {rule.rule_id: _compile(rule, types) for rule in batch if rule.entity == entity.name}
+            if applicable := {rule_id: expectation for rule_id, expectation in compiled.items() if expectation}:
+                found = found.union(evaluate(parsed, applicable).select("number", "checked", "unexpected", "success"))
+        results = results.union(checkpoint(found).rows)
 
     return (
         rules.select("rule_id", "suite_name")
