@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wardlake.analytics.stays import BY_ADMISSION, STAY
 from wardlake.functions.times import hours_between, seconds_between
 from wardlake.operators.joins import salted_join
-from wardlake.operators.ordered import following, in_order, position, previous
+from wardlake.operators.ordered import in_order, position, previous
+from wardlake.operators.sweep import first_after
 from wardlake.sources.scratch import Stored, checkpoint, snapshot
 
 # The order of a patient's events at one and the same time.
@@ -62,21 +63,25 @@ def frequent_care_paths(encounters: DataFrame, max_length: int = 4, min_percent:
     stays = encounters.dropna(subset=["admit_time", "hospital_unit"]).select(
         "patient_id", F.array("hospital_unit").alias("step"), F.struct(*BY_ADMISSION).alias("stay")
     )
-    in_unit = in_order(stays, ["patient_id", "step"], ["stay"])
-    visits = checkpoint(in_unit.scan(last_stay=previous("stay"), returns=following(F.lit(True))).rows).rows
-    progress = visits.where("last_stay IS NULL").selectExpr("patient_id", "step AS path", "stay AS reached")
+    visits = checkpoint(stays)
+    spans = visits.rows.groupBy("patient_id", "step").agg(F.min("stay").alias("reached"), F.max("stay").alias("last"))
+    units = snapshot(spans).rows
+    progress = units.selectExpr("patient_id", "step AS path", "reached")
     population = progress.select("patient_id").distinct().count()
 
     def frequent_among(rows: DataFrame) -> Stored:
         return checkpoint(rows.groupBy("path").count().where(F.col("count") * 100 >= population * min_percent))
 
     levels = [frequent_among(progress)]
-    frequent_units = levels[0].derive(levels[0].rows.selectExpr("path AS step"))
-    visits = salted_join(visits, frequent_units, ["step"], "left_semi", spread_by=["stay"])
     for length in range(2, max_length + 1):
         promising = salted_join(progress, levels[-1], ["path"], "left_semi", spread_by=["patient_id"])
-        progress = _extend(promising, visits, final=length == max_length)
-        levels.append(frequent_among(progress))
+        longer = snapshot(_extensions(promising, units))
+        levels.append(frequent_among(longer.rows))
+        if length < max_length:
+            probes = longer.rows.selectExpr("patient_id", "step", "reached AS instant", "path AS id")
+            events = visits.rows.selectExpr("patient_id", "step", "stay AS instant", "step AS id", "stay AS payload")
+            found = first_after(Stored(probes, max(longer.count, visits.count), {}), events, ["patient_id", "step"])
+            progress = snapshot(found.selectExpr("patient_id", "id AS path", "found AS reached")).rows
 
     paths = reduce(DataFrame.union, (level.rows for level in levels))
     return paths.where("size(path) > 1").select(
@@ -86,11 +91,17 @@ def frequent_care_paths(encounters: DataFrame, max_length: int = 4, min_percent:
     )
 
 
-def _extend(progress: DataFrame, visits: DataFrame, final: bool) -> DataFrame:
-    """Continue each path by the patient's next stay in each unit. For a last step it is enough that there is one."""
-    candidates = visits.where("returns IS NULL") if final else visits
-    later = salted_join(candidates, progress, ["patient_id"], spread_by=["stay"]).where("stay > reached")
-    longer = ("patient_id", F.concat("path", "step").alias("path"), F.col("stay").alias("reached"))
-    if final:
-        return later.select(*longer)
-    return snapshot(later.where("last_stay IS NULL OR last_stay <= reached").select(*longer)).rows
+def _extensions(promising: DataFrame, units: DataFrame) -> DataFrame:
+    """The paths of one ``step`` more that a patient follows, and the stay that had been ``reached`` before that step.
+
+    A path can be frequent only if it is so both without its last and without its first unit. So a patient's frequent
+    paths are matched with one another (Zaki, 2001), and never with the patient's stays.
+    """
+    shorter, step = F.size("path") - 1, F.slice("path", -1, 1).alias("step")
+    beginnings = promising.withColumn("middle", F.slice("path", 2, shorter))
+    endings = promising.select("patient_id", F.slice("path", 1, shorter).alias("middle"), step)
+    return (
+        beginnings.join(endings.join(units.drop("reached"), ["patient_id", "step"]), ["patient_id", "middle"])
+        .where("last > reached")
+        .select("patient_id", "step", F.concat("path", "step").alias("path"), "reached")
+    )
