@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.compare import assert_as_defined, assert_same_rows
 from tests.frames import frame
@@ -20,8 +21,18 @@ SEEN = datetime(2026, 3, 8, 2, 30, 0, 123456)
 
 
 @pytest.fixture
-def relational(spark):
-    return JdbcWarehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"numPartitions": "1"})
+def url():
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def relational(spark, url):
+    return JdbcWarehouse(spark, url, {"numPartitions": "1"})
+
+
+@pytest.fixture
+def atomic(spark, url):
+    return JdbcWarehouse(spark, url, {"numPartitions": "1"}, atomic=True)
 
 
 @pytest.fixture
@@ -30,7 +41,7 @@ def catalog(spark):
         yield warehouse
 
 
-@pytest.fixture(params=["catalog", "relational"])
+@pytest.fixture(params=["catalog", "relational", "atomic"])
 def warehouse(request):
     return request.getfixturevalue(request.param)
 
@@ -56,6 +67,15 @@ def test_hostile_rows_and_the_marts_survive_a_relational_warehouse(spark, messy_
     assert_as_defined(relational.read("patient_summary"), messy_dir, "patient_summary")
 
 
+@pytest.mark.parametrize("key", ["nullif(id, 7)", "concat('O', chr(39), nullif(id, 7))"])
+def test_a_relational_table_is_read_by_several_tasks(spark, url, relational, key):
+    rows = spark.range(100).selectExpr(f"{key} AS name", "id")
+    relational.load("names", rows)
+    read = JdbcWarehouse(spark, url, rows_per_task=25).read("names")
+    assert_same_rows(read, rows)
+    assert_same_rows(read.groupBy(F.spark_partition_id()).count().select("count"), [(26,), (25,), (25,), (24,)])
+
+
 def test_a_failed_relational_load_leaves_the_old_rows(spark, relational):
     relational.load("numbers", spark.range(2))
     with pytest.raises(Exception, match="stopped"):
@@ -77,10 +97,10 @@ def test_rows_that_a_retried_task_wrote_twice_are_loaded_once(spark, relational,
     assert_same_rows(relational.read("numbers"), [(0,), (1,), (2,)])
 
 
-def test_a_new_catalog_finds_the_tables_of_an_earlier_application(spark, catalog):
+def test_a_new_catalog_finds_the_tables_and_views_of_an_earlier_application(spark, catalog):
     catalog.load("visits", frame(spark, VISITS, [(1, SEEN)]))
+    catalog.create_view("visit_ids", "visits", ["visit_id"])
     later = CatalogWarehouse(spark, "later_application", catalog.location)
-    later.create_view("visit_ids", "visits", ["visit_id"])
     assert_same_rows(later.read("visit_ids"), [(1,)])
 
 

@@ -21,11 +21,6 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes of a file in this folder; None for a subfolder or a name that it does not hold."""
-        child = self._locate(name)
-        return self._fs.getFileStatus(child).getLen() if self._fs.isFile(child) else None
-
     def modified_millis(self, name: str) -> int:
         return self._fs.getFileStatus(self._locate(name)).getModificationTime()
 
@@ -46,15 +41,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, content: str | bytes) -> None:
-        """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._locate(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write(self, name: str, content: str | bytes) -> None:
+        """Create or overwrite a small file."""
+        stream = self._fs.create(self._locate(name), True)
         try:
             stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._locate(name)):
+
+    def publish(self, name: str, content: str | bytes) -> None:
+        """Add a file that appears whole or not at all. An existing file is never replaced."""
+        draft = f".{uuid.uuid4().hex}.draft"
+        self.write(draft, content)
+        if self.holds(name) or not self._fs.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     @cached_property

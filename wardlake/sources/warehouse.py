@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +40,7 @@ class CatalogWarehouse:
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark, self.database, self.location = spark, database, Folder(spark, location).uri
+        self._views = Folder(spark, f"{self.location}/_views")
         # Dropping a database deletes its own folder, so the tables lie beside that folder rather than in it.
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, f"{self.location}/_database"])
 
@@ -62,13 +65,22 @@ class CatalogWarehouse:
         return observation.get["count"]
 
     def create_view(self, name: str, table: str, columns: Sequence[str]) -> None:
+        """The definition is also kept beside the tables, where a later application without a metastore finds it."""
+        self._define_view(name, table, columns)
+        self._views.write(f"{name}.json", json.dumps({"table": table, "columns": list(columns)}))
+
+    def _define_view(self, name: str, table: str, columns: Sequence[str]) -> None:
         select = f"SELECT {', '.join(columns)} FROM {self._registered(table)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {select}")
 
     def _registered(self, name: str, schema: StructType | None = None) -> str:
-        """A table's name in the catalog, which without a metastore forgets it between applications."""
+        """A table's or view's name in the catalog, which without a metastore forgets it between applications."""
         table = self._qualified(name)
-        if not self.spark.catalog.tableExists(table):
+        if self.spark.catalog.tableExists(table):
+            return table
+        if self._views.holds(f"{name}.json"):
+            self._define_view(name, **json.loads(self._views.read(f"{name}.json")))
+        else:
             self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet", schema)
         return table
 
@@ -80,7 +92,9 @@ class JdbcWarehouse:
     """Tables and views in a relational database.
 
     ``options`` are Spark's JDBC options, credentials included. ``table_options`` adds more for single tables,
-    such as ``createTableColumnTypes``, or ``partitionColumn`` and its bounds for a parallel read.
+    such as ``createTableColumnTypes``. A table is read in ranges of its first column, with ``rows_per_task`` rows each,
+    over at most ``numPartitions`` connections. Finding the ranges takes standard SQL's OFFSET and FETCH; for a database
+    without them, give ``partitionColumn`` and its bounds. ``atomic`` chooses how tables are loaded.
     """
 
     def __init__(
@@ -89,37 +103,49 @@ class JdbcWarehouse:
         url: str,
         options: Mapping[str, str] | None = None,
         table_options: Mapping[str, Mapping[str, str]] | None = None,
+        atomic: bool = False,
+        rows_per_task: int = 100_000,
     ):
-        self.spark, self._url = spark, url
+        self.spark, self._url, self._atomic, self._rows_per_task = spark, url, atomic, rows_per_task
         self._options, self._table_options = options or {}, table_options or {}
 
     def read(self, name: str) -> DataFrame:
-        return self._read(self._options_for(name))
+        options = self._options_for(name)
+        whole = self._read(options)
+        ranges = [] if "partitionColumn" in options else self._ranges(name, whole, int(options["numPartitions"]))
+        return self.spark.read.jdbc(self._url, name, predicates=ranges, properties=options) if ranges else whole
 
     def load(self, name: str, rows: DataFrame) -> int:
-        """The executors fill a side table, whose rows then replace the table's in one transaction.
+        """Truncate the table and have the executors refill it. The rows are computed before the old ones go.
 
-        Readers therefore never see half a load, and a failed one leaves the old rows in place.
+        An ``atomic`` warehouse fills a side table instead, whose rows then replace the table's in one transaction.
+        That writes every row twice, but readers never see half a load.
         """
-        options, side_table = self._options_for(name), f"{name}_loading"
-        side_options = {**options, "dbtable": side_table}
-        stored = snapshot(rows)
-        stored.rows.write.format("jdbc").options(**side_options).mode("overwrite").save()
-        stored.rows.where("false").write.format("jdbc").options(**options).mode("ignore").save()
+        stored, options, side_table = snapshot(rows), self._options_for(name), f"{name}_loading"
+
+        def write(some: DataFrame, table: str, mode: str) -> None:
+            some.write.format("jdbc").options(**{**options, "dbtable": table}).mode(mode).save()
 
+        write(stored.rows.where("false"), name, "ignore")
+        if not self._atomic:
+            with self._transaction() as statement:
+                statement.execute(f"TRUNCATE TABLE {name}")
+            write(stored.rows, name, "append")
         # An executor that is lost just after its transaction commits has its rows written again.
-        select = "SELECT" if self._read(side_options).count() == stored.count else "SELECT DISTINCT"
-        with self._transaction() as statement:
-            columns = _quoted(statement, rows.columns)
-            statement.execute(f"DELETE FROM {name}")
-            statement.execute(f"INSERT INTO {name} ({columns}) {select} {columns} FROM {side_table}")
-            statement.execute(f"DROP TABLE {side_table}")
+        if self._atomic or self._count(name) != stored.count:
+            write(stored.rows, side_table, "overwrite")
+            select = "SELECT" if self._count(side_table) == stored.count else "SELECT DISTINCT"
+            with self._transaction() as statement:
+                columns = _quoted(statement, rows.columns)
+                statement.execute(f"DELETE FROM {name}")
+                statement.execute(f"INSERT INTO {name} ({columns}) {select} {columns} FROM {side_table}")
+                statement.execute(f"DROP TABLE {side_table}")
         return stored.count
 
     def create_view(self, name: str, table: str, columns: Sequence[str]) -> None:
         """A view that has these columns already is kept, since not every database can replace one."""
         try:
-            shown = self.read(name).columns
+            shown = self._read(self._options_for(name)).columns
         except (Py4JJavaError, PySparkException):
             shown = None
         if shown != list(columns):
@@ -127,8 +153,29 @@ class JdbcWarehouse:
                 create = "CREATE VIEW" if shown is None else "CREATE OR REPLACE VIEW"
                 statement.execute(f"{create} {name} AS SELECT {_quoted(statement, columns)} FROM {table}")
 
+    def _count(self, name: str) -> int:
+        with self._transaction() as statement:
+            return int(_first_value(statement, f"SELECT COUNT(*) FROM {name}"))
+
+    def _ranges(self, name: str, table: DataFrame, connections: int) -> list[str]:
+        """Conditions that each row meets exactly one of. The database finds the cuts, so they follow its collation."""
+        (first, data_type), count = table.dtypes[0], self._count(name)
+        parts = min(connections, -(-count // self._rows_per_task))
+        with self._transaction() as statement:
+            column = _quoted(statement, [first])
+            described = statement.executeQuery(f"SELECT {column} FROM {name} WHERE 1 = 0").getMetaData()
+            if described.getColumnTypeName(1) == "CLOB":
+                column = f"CAST({column} AS VARCHAR(255))"
+            in_order = f"SELECT {column} FROM {name} WHERE {column} IS NOT NULL ORDER BY 1"
+            offsets = (count * part // parts for part in range(1, parts))
+            values = [_first_value(statement, f"{in_order} OFFSET {n} ROWS FETCH FIRST 1 ROWS ONLY") for n in offsets]
+        quote = "" if data_type in ("int", "bigint") else "'"
+        cuts = [quote + value.replace("'", "''") + quote for value in dict.fromkeys(values) if value is not None]
+        between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"] if cuts else []
+
     def _options_for(self, table: str) -> dict[str, str]:
-        defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", "numPartitions": "16"}
         return {**defaults, **self._options, **self._table_options.get(table, {}), "url": self._url, "dbtable": table}
 
     def _read(self, options: Mapping[str, str]) -> DataFrame:
@@ -151,6 +198,11 @@ class JdbcWarehouse:
             connection.close()
 
 
+def _first_value(statement: JavaObject, query: str) -> str | None:
+    result = statement.executeQuery(query)
+    return result.getString(1) if result.next() else None
+
+
 def _quoted(statement: JavaObject, columns: Sequence[str]) -> str:
     """Spark quotes the columns that it creates, which makes their case matter."""
     quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
