@@ -11,11 +11,13 @@ from tests.compare import assert_as_defined, assert_same_rows
 from tests.frames import raw
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS
 from wardlake.plans import backfill, merges
-from wardlake.plans.gold import PATIENT_SUMMARY, PROVIDER_UTILIZATION, GoldTable
+from wardlake.plans.gold import PATIENT_SUMMARY, PROVIDER_UTILIZATION
 from wardlake.plans.inputs import dataset, raw_rows, raw_tables
 from wardlake.plans.silver import absorb
+from wardlake.plans.tallies import Tally
 from wardlake.plans.workspaces import silver_lake
 from wardlake.sources.lake import Lake
+from wardlake.sources.table import Table
 
 CUTOFF = datetime(2026, 6, 24)
 
@@ -23,11 +25,11 @@ CUTOFF = datetime(2026, 6, 24)
 def test_merging_the_same_deliveries_and_documents_again_changes_nothing(spark, messy_dir):
     lake = silver_lake(spark, messy_dir, [PATIENTS, ENCOUNTERS])
     for repeated in (False, True):
-        cursors = {entity: lake.silver(entity).head().cursor for entity in (PATIENTS, ENCOUNTERS)}
+        stamps = {entity: lake.silver(entity).head().stamp for entity in (PATIENTS, ENCOUNTERS)}
         merges.upsert_deliveries(lake, ENCOUNTERS, dataset(spark, messy_dir, "landing_files"))
         merges.merge_resources(lake, dataset(spark, messy_dir, "patient_documents"))
-        for entity, cursor in cursors.items():
-            assert lake.silver(entity).changes_since(cursor).isEmpty() == repeated
+        for entity, stamp in stamps.items():
+            assert (lake.silver(entity).head().stamp == stamp) == repeated
 
 
 def test_the_object_registry_counts_a_sighting_once(spark, lake, messy_dir):
@@ -37,25 +39,60 @@ def test_the_object_registry_counts_a_sighting_once(spark, lake, messy_dir):
     assert_as_defined(merges.object_registry(lake).read(), messy_dir, "upsert_file_registry")
 
 
-def test_a_refresh_rewrites_only_the_providers_that_a_correction_touches(spark, lake):
-    absorb(lake, ENCOUNTERS, raw(spark, ENCOUNTERS, ("E1", "P1", "DR1"), ("E2", "P1", "DR2"), ("E3", "P1", "DR3")))
-    PROVIDER_UTILIZATION.refresh(lake)
-    mart = PROVIDER_UTILIZATION.table(lake)
-    before = mart.head().cursor
+def refresh(mart, lake, **rows):
+    mart.refresh(lake, lambda entity: absorb(lake, entity, raw(lake.spark, entity, *rows.get(entity.name, ()))))
+    return mart.table(lake).read()
 
-    absorb(lake, ENCOUNTERS, raw(spark, ENCOUNTERS, ("E2", "P1", "DR1"), ("E3", "P1", "DR3")))
-    PROVIDER_UTILIZATION.refresh(lake)
 
+def forbid_history(monkeypatch):
+    """Fail any job that reads the stored encounters or observations other than to merge ids into them."""
+    read = Table.read
+
+    def guarded(table, *partitions):
+        assert not table.path.endswith(("silver/encounters", "silver/observations"))
+        return read(table, *partitions)
+
+    monkeypatch.setattr(Table, "read", guarded)
+
+
+def test_a_correction_moves_an_encounter_between_providers_without_a_recount(lake, monkeypatch):
+    refresh(PROVIDER_UTILIZATION, lake, encounters=[("E1", "P1", "DR1"), ("E2", "P1", "DR2"), ("E3", "P1", "DR3")])
+    forbid_history(monkeypatch)
+    mart = refresh(PROVIDER_UTILIZATION, lake, encounters=[("E2", "P1", "DR1"), ("E3", "P1", "DR3")])
     figures = ("provider_id", "total_encounters", "total_patients_served")
-    assert_same_rows(mart.changes_since(before).select(*figures), [("DR1", 2, 1)])
-    assert_same_rows(mart.read().select(*figures), [("DR1", 2, 1), ("DR3", 1, 1)])
+    assert_same_rows(mart.select(*figures), [("DR1", 2, 1), ("DR3", 1, 1)])
+
+
+def test_a_new_reading_of_the_placeholder_does_not_aggregate_its_history(lake, monkeypatch):
+    history = [(f"O{number}", "P000000", None, None, "70") for number in range(999)]
+    refresh(PATIENT_SUMMARY, lake, patients=[("P000000",)], encounters=[("E1", "P000000")], observations=history)
+    forbid_history(monkeypatch)
+    mart = refresh(PATIENT_SUMMARY, lake, observations=[("O999", "P000000", None, None, "170")])
+    assert_same_rows(mart.select("total_observations", "avg_observation_value"), [(1000, 70.1)])
+
+
+def test_a_withdrawn_first_admission_and_a_withdrawn_huge_value_are_counted_again(lake):
+    stays = [(f"E{day}", patient, None, None, f"2026-01-0{day}") for day, patient in enumerate(["P2", "P2", "P3"], 1)]
+    readings = [("O1", "P2", None, None, "1e300"), ("O2", "P2", None, None, "70")]
+    refresh(PATIENT_SUMMARY, lake, patients=[("P2",), ("P3",)], encounters=stays, observations=readings)
+    mart = refresh(PATIENT_SUMMARY, lake, encounters=[("E1", "P1"), ("E3", "P1")], observations=[("O1", "P1")])
+    figures = mart.select("patient_id", "total_encounters", "first_admit_time", "avg_observation_value")
+    assert_same_rows(figures, [("P2", 1, datetime(2026, 1, 2), 70.0), ("P3", 0, None, None)])
+
+
+def test_rows_that_appear_with_an_old_landing_time_are_not_skipped(spark, lake):
+    known = raw(spark, ENCOUNTERS, ("E1", "P1", "DR1"))
+    backdated = raw(spark, ENCOUNTERS, ("E2", "P2", "DR1"), landed_at=datetime(2020, 1, 1))
+    for rows in (known, known.union(backdated)):
+        PROVIDER_UTILIZATION.apply_landed(lake, {ENCOUNTERS: rows})
+    assert_same_rows(PROVIDER_UTILIZATION.table(lake).read().select("total_encounters"), [(2,)])
 
 
 def test_a_refresh_that_stops_after_silver_counts_nothing_twice(spark, lake, messy_dir, monkeypatch):
     delivered = raw_tables(spark, messy_dir)
     PATIENT_SUMMARY.apply_landed(lake, delivered, before=CUTOFF)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(GoldTable, "refresh", lambda *_: 1 / 0)
+        patched.setattr(Tally, "follow", lambda *_: 1 / 0)
         PATIENT_SUMMARY.apply_landed(lake, delivered)
     for _ in range(2):
         PATIENT_SUMMARY.apply_landed(lake, delivered)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import landed_files
+from tests.frames import frame, landed_files
 from wardlake.entities import OBSERVATIONS, PATIENTS
+from wardlake.functions import csv_text
 from wardlake.plans import deliveries, ingest
 from wardlake.plans.silver import read_bronze
 from wardlake.sources.lake import AREAS
-from wardlake.sources.landing import MAX_FILE_BYTES
+from wardlake.sources.landing import record_ends
 from wardlake.sources.table import Table
 
 
@@ -42,7 +45,8 @@ def test_every_top_level_file_is_stored_registered_and_counted(lake, landing):
     ingest.ingest_folder(lake, str(landing))
 
     assert all(lake.folder(area).exists() for area in AREAS)
-    assert_same_rows(lake.bronze_files().read().select("file_path", "file_text"), texts.items())
+    for name, object_path in rows_of(ingest.ingested_files(lake).select("file_name", "object_path")):
+        assert Path(lake.path(object_path)).read_bytes() == texts[name].encode()
     facts = [("csv", 2), ("csv", 0), ("csv", 0), ("", 1), ("json", 1)]
     assert_same_rows(logged(lake), [(name, *fact, True) for name, fact in zip(texts, facts)])
 
@@ -68,10 +72,10 @@ def test_a_daily_run_takes_only_new_and_changed_files(lake, landing):
 def test_a_failed_ingest_leaves_no_audit_rows_and_can_be_repeated(spark, lake, monkeypatch):
     files, stage = landed_files(spark, (1, "a.csv", "x\n1\n")), Table.stage
 
-    def lose_the_log(table, rows, draft):
+    def lose_the_log(table, rows, folder):
         if table.path.endswith("ingestion_log"):
             raise OSError("disk full")
-        return stage(table, rows, draft)
+        return stage(table, rows, folder)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Table, "stage", lose_the_log)
@@ -92,11 +96,30 @@ def test_the_records_of_one_large_file_are_shared_among_tasks(spark):
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
 
 
-def test_a_file_too_large_for_one_value_fails_the_ingest(lake, landing):
-    with (landing / "patients.csv").open("wb") as sparse:
-        sparse.truncate(MAX_FILE_BYTES + 1)
-    with pytest.raises(ValueError, match="patients.csv is too large"):
-        ingest.ingest_folder(lake, str(landing))
+def test_files_of_any_size_and_type_land_and_are_read_in_chunks(lake, landing):
+    cities = {f"P{number}": f'a,\n"{number}"' for number in range(200)}
+    lines = [f'{patient},"{city.replace(chr(34), 2 * chr(34))}"' for patient, city in cities.items()]
+    contents = {"patients.csv": "\r\n".join(["patient_id,city", *lines]).encode(), "big.gz": os.urandom(100_000)}
+    for name, content in {**contents, "patients": b"named like a folder of the lake"}.items():
+        (landing / name).write_bytes(content)
+
+    assert ingest.ingest_folder(lake, str(landing), chunk_bytes=101) == 3
+    deliveries.unpack_bronze_files(lake, [PATIENTS])
+
+    assert all(Path(lake.root, "bronze", name).read_bytes() == content for name, content in contents.items())
+    assert_same_rows(logged(lake).select("row_count"), [(200,), (1,), (1,)])
+    assert max(len(text) for (text,) in rows_of(deliveries.bronze_texts(lake).select("file_text"))) < 150
+    assert_same_rows(read_bronze(lake, PATIENTS).select("patient_id", "city"), cities.items())
+    numbered = lake.bronze_records(PATIENTS).read().select("record_number", "patient_id")
+    assert_same_rows(numbered, enumerate(cities, 1))
+
+
+def test_records_are_counted_alike_in_a_stream_and_in_a_text(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(["a", ",", '"', '""', "\n", "\r\n", "\r", " "], k=25)) for _ in range(2000)]
+    for text, records in rows_of(frame(spark, "text string", zip(texts)).select("text", csv_text.records("text"))):
+        blocks = [text[start : start + 3].encode() for start in range(0, len(text), 3)]
+        assert len(list(record_ends(blocks))) == len(records)
 
 
 def test_a_file_landed_again_replaces_only_its_own_records(spark, lake):

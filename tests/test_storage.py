@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import frame
-from wardlake.session import run_together, shuffle_partitions, with_few_partitions
-from wardlake.sources import table as table_module
+from wardlake.functions.partitions import IDS_PER_RANGE, by_id_range, by_month
+from wardlake.session import run_together
 from wardlake.sources.scratch import checkpoint, shared_folder, snapshot
+from wardlake.sources.table import Table
 
 SCHEMA = {"key": "string", "value": "int"}
 
@@ -25,7 +26,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(lake, rows):
-    stored = lake.table("numbers", SCHEMA, ["key"])
+    stored = lake.table("100% numbers é", SCHEMA, ["key"])
     stored.replace(rows(("a", 1), ("b", 2), (None, 3)))
     return stored
 
@@ -49,15 +50,23 @@ def test_upserts_replace_and_remove_whole_keys(table, rows):
     assert_same_rows(earlier, [("a", 1), ("b", 2), (None, 3)])
 
 
-def test_many_upserts_are_folded_without_losing_a_change(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_REMOVAL_FOLDERS", 2)
-    start = table.head().cursor
-    table.upsert(rows(("c", 0)), dropping=rows(("b", 0)))
-    for value in range(4):
-        table.upsert(rows(("a", value)))
-    assert len(table.head().removals) == 1
-    assert_same_rows(table.read(), [("a", 3), ("c", 0), (None, 3)])
-    assert table.changes_since(start).count() == 5
+def test_a_small_merge_reads_and_writes_only_its_partitions(lake, rows):
+    table = lake.table("ranges", SCHEMA, ["key"], by_id_range("key")).create()
+    keys = [f"E{number * IDS_PER_RANGE}" for number in range(3)]
+    table.merge(rows(*((key, 0) for key in keys)))
+    others = {Path(table.path, name): b"" for name in table.head().files if "part=1/" not in name}
+    assert len(others) == 2
+
+    def swap_contents():
+        for path, content in others.items():
+            others[path] = path.read_bytes()
+            path.write_bytes(content)
+
+    # The other partitions are unreadable during the merge.
+    swap_contents()
+    table.merge(rows((keys[1], 7)))
+    swap_contents()
+    assert_same_rows(table.read(), zip(keys, (0, 7, 0)))
 
 
 def test_a_removed_key_can_come_back(table, rows):
@@ -67,18 +76,17 @@ def test_a_removed_key_can_come_back(table, rows):
     assert_same_rows(table.read(), [("a", 5), ("b", 6), (None, 3)])
 
 
-def test_a_table_that_has_only_gained_keys_is_read_without_a_join(table, rows, capsys):
-    table.upsert(rows(("c", 4)), dropping=rows(("unknown", 0)))
-    table.merge(rows(("a", 1), ("d", 5)))
+def test_a_changed_table_is_read_without_a_join(table, rows, capsys):
+    table.upsert(rows(("c", 4)), dropping=rows(("b", 0)))
+    table.merge(rows(("a", 7), ("d", 5)))
     table.read().explain()
     assert "Join" not in capsys.readouterr().out
-    assert table.read().count() == 5
+    assert table.read().count() == 4
 
 
-def test_a_merge_writes_only_what_changes(table, rows):
-    start = table.head().cursor
-    table.merge(rows(("a", 1), ("b", 20), ("c", 30)))
-    assert_same_rows(table.changes_since(start).selectExpr("key", "previous.value"), [("b", 2), ("c", None)])
+def test_a_merge_reports_only_what_changes(table, rows):
+    change = table.merge(rows(("a", 1), ("b", 20), ("c", 30)))
+    assert_same_rows(change.rows.selectExpr("key", "previous.value"), [("b", 2), ("c", None)])
     assert_same_rows(table.read(), [("a", 1), ("b", 20), ("c", 30), (None, 3)])
 
 
@@ -105,35 +113,52 @@ def test_a_stopped_rebuild_is_not_mistaken_for_an_empty_table(spark, table):
         table.create()
 
 
-def test_compaction_keeps_the_rows_and_is_no_change(table, rows):
-    table.upsert(rows(("a", 7)), dropping=rows(("b", 0)))
-    before = table.head().cursor
+def test_compaction_shows_a_plain_reader_the_current_rows_and_is_no_change(spark, table, rows):
+    table.upsert(rows(("a", 7)), dropping=rows(("b", 0)), note={"applied": 1})
+    before = table.head()
     table.compact()
-    assert len(table.head().parts) == 1 and not table.head().removals
-    assert_same_rows(table.read(), [("a", 7), (None, 3)])
-    assert table.changes_since(before).isEmpty()
+    for reader in (table.read(), spark.read.parquet(table.path)):
+        assert_same_rows(reader, [("a", 7), (None, 3)])
+    assert (table.head().stamp, table.note()) == (before.stamp, before.note)
+    assert not Path(table.path, "_changes").exists()
 
 
-def test_changes_are_unknown_across_a_rewrite_by_anyone(table, rows):
-    cursors = [table.head().cursor]
+def test_a_stopped_compaction_is_finished_by_the_next(spark, table, rows, monkeypatch):
+    table.upsert(rows(("a", 7)))
+    write = Table._write
+
+    def stop_in_own_folder(target, some, *where, **how):
+        return write(target, failing_rows(spark) if target == table else some, *where, **how)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(Table, "_write", stop_in_own_folder)
+        table.compact()
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        table.create()
+    table.compact()
+    assert_same_rows(table.read(), [("a", 7), ("b", 2), (None, 3)])
+
+
+def test_a_rewrite_by_anyone_changes_the_stamp(table, rows):
+    stamps = {table.head().stamp}
     table.replace(rows(("a", 1)))
     for _ in range(2):
-        cursors.append(table.head().cursor)
+        stamps.add(table.head().stamp)
         rows(("a", 2)).write.mode("overwrite").parquet(table.path)
-    assert [table.changes_since(cursor) for cursor in cursors] == [None] * 3
+    assert len(stamps | {table.head().stamp}) == 4
     assert_same_rows(table.read(), [("a", 2)])
 
 
 def test_of_two_writers_the_second_is_refused(table, rows):
-    draft = table.stage(rows(("late", 0)), table.head().successor())
+    outdated = table.head()
     table.append(rows(("early", 0)))
     with pytest.raises(FileExistsError):
-        table.commit(draft)
+        table.switch(outdated, [])
 
 
 def test_rows_offered_again_are_not_added_again(spark, lake):
     schema = {"key": "string", "at": "timestamp_ntz"}
-    table = lake.table("events", schema, sorted_by="at").create()
+    table = lake.table("events", schema, partition=by_month("at")).create()
     events = [("a", datetime(2026, 1, 1)), ("a", datetime(1970, 1, 1)), (None, None), ("b", datetime(2026, 1, 1))]
     for batch in (events[:3] * 2, events[1:], [], events):
         table.append_unseen(frame(spark, schema, batch))
@@ -155,16 +180,6 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_a_narrowed_session_keeps_the_other_settings(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    # This is what a second getOrCreate does with a setting of the whole application.
-    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "2g")
-    narrowed = with_few_partitions(session, 2)
-    assert (shuffle_partitions(narrowed), shuffle_partitions(session)) == (2, 8)
-    assert narrowed.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
-
-
 def test_a_failing_job_lets_those_beside_it_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_as_defined, assert_same_rows
 from tests.messy_data import write_dataset
@@ -15,6 +16,7 @@ from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 from wardlake.streaming import queries
+from wardlake.streaming.sessions import monitoring_sessions
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 SOURCES = ("raw_observations", "raw_encounters", "raw_patients", "landing_files")
@@ -59,19 +61,70 @@ def test_batches_order_and_restarts_do_not_matter(restarted, messy_dir, name):
     assert_as_defined(restarted[name].result(), messy_dir, name)
 
 
-@pytest.mark.parametrize("name", ["stream_monitoring_sessions", "stream_abnormal_alerts"])
-def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, lake, messy_dir, monkeypatch, name):
-    commit = Table.commit
+@pytest.fixture(scope="module")
+def interrupted(request, spark, messy, tmp_path_factory):
+    """The final rows of the selected streams, and their stops in each of two batches.
+
+    In each batch, every table has one write fail after its data is out, and after that one switch.
+    """
+    failures, write, publish = {}, Table._write, Table._publish
 
-    def lose_gold(table, draft):
-        if "/gold/" in table.path and draft.parts:
+    def fail_once(table, step):
+        (struck,) = (struck for root, struck in list(failures.items()) if table.path.startswith(root))
+        if (table.path, step) not in struck:
+            struck.add((table.path, step))
             raise OSError("storage went away")
-        commit(table, draft)
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="storage went away"):
-        patched.setattr(Table, "commit", lose_gold)
-        QUERIES[name](spark, messy_dir, lake)
-    assert_as_defined(QUERIES[name](spark, messy_dir, lake), messy_dir, name)
+    def failing_write(table, rows, folder, partitioned):
+        count = write(table, rows, folder, partitioned)
+        Path(table.path, folder, "_SUCCESS").unlink()
+        fail_once(table, "write")
+        return count
+
+    def failing_publish(table, version):
+        if version.files:
+            fail_once(table, "switch")
+        publish(table, version)
+
+    def run(name, folder):
+        lake, stops = Lake(spark, str(folder / "lake")), [0, 0]
+        for part in range(2):
+            deliver(messy, folder, part, of=2)
+            failures[lake.root], result = set(), None
+            while result is None:
+                try:
+                    result = QUERIES[name](spark, str(folder), lake)
+                except StreamingQueryException as error:
+                    assert "storage went away" in str(error)
+                    stops[part] += 1
+        return result.toArrow(), stops
+
+    names = [item.callspec.params["name"] for item in request.session.items if "interrupted" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(max_workers=len(names)) as pool:
+        patched.setattr(Table, "_write", failing_write)
+        patched.setattr(Table, "_publish", failing_publish)
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_plain_restart_mends_every_failed_write_and_switch(interrupted, messy_dir, name):
+    result, stops = interrupted[name].result()
+    assert min(stops) >= 2
+    assert_as_defined(result, messy_dir, name)
+
+
+def test_a_late_reading_unites_sessions_across_months_and_leaves_distant_ones_alone(spark, lake, tmp_path):
+    def arrive(part, *times):
+        rows = [(time, "P1", None, "spo2", "97", "%", time, "False", "a.csv", datetime(2026, 7, 1)) for time in times]
+        write_dataset(tmp_path, "raw_observations", rows, part=part)
+        return queries.stream_monitoring_sessions(spark, str(tmp_path), lake).select("session_start", "readings")
+
+    arrive("1", "2026-01-05T10:00:00", "2026-03-31T23:30:00", "2026-04-01T00:30:00")
+    (january,) = (name for name in monitoring_sessions(lake).head().files if "part=202601" in name)
+    arrive("2", "2026-04-01T00:00:00")
+    sessions = arrive("3", "2026-04-01T01:00:00")
+    assert_same_rows(sessions, [(datetime(2026, 1, 5, 10), 1), (datetime(2026, 3, 31, 23, 30), 4)])
+    assert january in monitoring_sessions(lake).head().files
 
 
 def test_a_run_without_new_files_adds_nothing(spark, lake, messy_dir):

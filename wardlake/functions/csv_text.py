@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import ColumnOrName
 
 # A quoted part, in which anything may occur, and then whatever comes before the next comma or line end.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BLANK_LINES = r"(?: *+\r?\n)*+"
-_RECORD = rf"\G(?:\A\uFEFF)?+{_BLANK_LINES}(?! *+\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+QUOTED, UNQUOTED = r'"(?:[^"]++|"")*+"', r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf"(?:{QUOTED})?+{UNQUOTED}"
+BLANK_LINES = r"(?: *+\r?\n)*+"
+_RECORD = rf"\G(?:\A\uFEFF)?+{BLANK_LINES}(?! *+\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def records(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlake.entities import Entity
+from wardlake.entities import ENTITIES, Entity
 
 
 def is_top_level() -> Column:
@@ -29,6 +29,13 @@ def object_path() -> Column:
     return F.concat(F.lit("bronze/"), "file_path")
 
 
+def stored_name() -> Column:
+    """Where the file lies in bronze: under its own name, unless no file can have that or a folder there has it."""
+    path, taken = F.col("file_path"), ["", ".", "..", "_tables", *(entity.name for entity in ENTITIES)]
+    unusable = path.isin(taken) | path.contains("\0") | (F.octet_length(path) > 255)
+    return F.when(unusable, F.sha2(path, 256)).otherwise(path)
+
+
 def newest_first() -> list[Column]:
     """The order in which deliveries take precedence over one another."""
     return [F.desc("landed_at"), F.desc("file_id")]

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from wardlake.entities import ENTITIES
 from wardlake.plans.gold import GOLD_TABLES
+from wardlake.plans.ingest import compact_audit
+from wardlake.plans.merges import object_registry
+from wardlake.plans.tallies import CASES, READINGS, VISITS, WORKLOAD
+from wardlake.quality.gate import held_deliveries, published_observations
 from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
@@ -12,9 +16,15 @@ from wardlake.streaming import alerts, hourly, sessions, tables
 
 def compact_lake(lake: Lake) -> None:
     """Compact the tables that merges and streams have added to. No job may write to the lake meanwhile."""
+    by_entity = lake.bronze_records, lake.malformed_records, lake.silver, lake.corrections
     candidates = [
-        *map(lake.silver, ENTITIES),
+        lake.bronze_files(),
+        *(table(entity) for table in by_entity for entity in ENTITIES),
+        *(tally.table(lake) for tally in (VISITS, READINGS, CASES, WORKLOAD)),
         *(gold.table(lake) for gold in GOLD_TABLES),
+        object_registry(lake),
+        published_observations(lake),
+        held_deliveries(lake),
         tables.observation_records(lake),
         tables.current_encounters(lake),
         hourly.hourly_vitals(lake),
@@ -23,4 +33,5 @@ def compact_lake(lake: Lake) -> None:
         *alerts.alert_inputs(lake),
         alerts.abnormal_alerts(lake),
     ]
-    for_each(lake.spark, [table for table in candidates if table.exists()], Table.compact)
+    for_each(lake.spark, candidates, Table.compact)
+    compact_audit(lake)

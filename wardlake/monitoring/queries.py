@@ -17,7 +17,7 @@ def reconcile_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     side, judged by its latest successful log entry.
     """
     log = dataset(spark, data_dir, "ingestion_log")
-    return reconciliation.reconcile_ingestion_log(log, raw_tables(spark, data_dir, to_parse=False).values())
+    return reconciliation.reconcile_ingestion_log(log, raw_tables(spark, data_dir).values())
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per entity. It is ``balanced`` if rows without ids, surplus versions and rows of unknown patients explain
     the whole difference between the layers. On a lake, false means a stale or damaged table.
     """
-    return reconciliation.reconcile_layers(raw_tables(spark, data_dir, to_parse=False), gold_lake(spark, data_dir))
+    return reconciliation.reconcile_layers(raw_tables(spark, data_dir), gold_lake(spark, data_dir))
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.entities import OBSERVATIONS, ddl
+from wardlake.functions.partitions import by_id_range
 from wardlake.functions.times import day_of
-from wardlake.operators.joins import screen, without_matches
+from wardlake.operators.joins import without_matches
 from wardlake.plans.silver import clean, precedence
 from wardlake.sources.lake import Lake
-from wardlake.sources.scratch import Stored, checkpoint, snapshot
+from wardlake.sources.scratch import checkpoint, snapshot
 
 _FOLDER = "silver/observations_by_day"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,7 +35,7 @@ def backfill(lake: Lake, raw: DataFrame) -> DataFrame:
     """
     stored, day_name = read_by_day(lake), F.coalesce(F.col("effective_date").cast("string"), F.lit(_NULL_PARTITION))
     # The calendar bounds the list of days, and naming them lets Spark skip the folders of all others.
-    moves = snapshot(_moves(stored, snapshot(_dated(raw))), days=F.collect_set(day_name))
+    moves = snapshot(_moves(stored, _dated(raw)), days=F.collect_set(day_name))
     before = stored.where(day_name.isin(moves.metrics["days"]))
     emptied = F.collect_list(F.when(F.col("rows_after") == 0, day_name))
     report = checkpoint(_day_counts(before, moves.rows), emptied=emptied)
@@ -52,12 +53,15 @@ def _dated(raw: DataFrame) -> DataFrame:
     return clean(raw, OBSERVATIONS).withColumn("effective_date", day_of("effective_time"))
 
 
-def _moves(stored: DataFrame, arriving: Stored) -> DataFrame:
+def _moves(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The arriving rows that win their id, marked as ``added``, and the stored rows that lose theirs.
 
     Both sides are clean, so an id has one row on each at most. On a tie the stored row stays and nothing moves.
     """
-    rivals = screen(stored, arriving, ["observation_id"]).join(arriving.rows, "observation_id", "left_semi")
+    id_range = by_id_range("observation_id")()
+    arriving = snapshot(cleaned, ranges=F.collect_set(id_range))
+    # Only the ranges of ids that have arrived enter the shuffle.
+    rivals = stored.where(id_range.isin(arriving.metrics["ranges"])).join(arriving.rows, "observation_id", "left_semi")
     contest = Window.partitionBy("observation_id").orderBy(*precedence(OBSERVATIONS), "added")
     return (
         rivals.withColumn("added", F.lit(False))

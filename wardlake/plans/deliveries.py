@@ -14,29 +14,30 @@ from wardlake.functions.times import day_of, utc_now
 from wardlake.operators.ranking import first_per_key
 from wardlake.session import for_each
 from wardlake.sources.lake import Lake
+from wardlake.sources.landing import read_chunks
 from wardlake.sources.scratch import checkpoint
-from wardlake.sources.table import Note
 
-# One task has to find where a file's records end. From then on a large file is handled in chunks by many.
-_RECORDS_PER_CHUNK = 1000
+# One task finds where the records of a text end. They are then split into fields by many, so many at a time.
+_RECORDS_PER_RUN = 1000
 
 
 def read_records(files: DataFrame, entity: Entity) -> DataFrame:
     """One row per record in the newest delivery of each file name, with the entity's columns as untrimmed text.
 
     A column that the header or the record lacks is null. ``well_formed`` says whether the record has as many
-    fields as its header.
+    fields as its header. The files are whole texts, or the chunks that ``bronze_texts`` gives.
     """
     deliveries = files.where(is_delivery_of(entity))
-    newest = first_per_key(deliveries.drop("file_text"), ["file_path"], newest_first())
+    if "records_before" not in files.columns:
+        newest = first_per_key(deliveries.drop("file_text"), ["file_path"], newest_first())
+        deliveries = deliveries.join(newest, "file_id", "left_semi").withColumn("records_before", F.lit(0))
     places = F.array(*(F.array_position("header", name) for name in entity.columns)).cast("array<int>")
     records = (
-        deliveries.join(newest, "file_id", "left_semi")
-        .withColumn("header", csv_text.header("file_text"))
+        deliveries.withColumn("header", csv_text.header("file_text"))
         .withColumns({"places": places, "width": F.size("header")})
         .select("*", F.posexplode(csv_text.records("file_text")).alias("line", "record"))
         .where("line > 0")
-        .repartition("file_id", F.floor(F.col("line") / _RECORDS_PER_CHUNK))
+        .repartition("file_id", "records_before", F.floor(F.col("line") / _RECORDS_PER_RUN))
         .withColumn("fields", csv_text.fields("record"))
     )
 
@@ -47,36 +48,53 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
         F.col("file_path").alias("file_name"),
         "file_id",
         "landed_at",
-        F.col("line").cast("bigint").alias("record_number"),
+        (F.col("records_before") + F.col("line")).cast("bigint").alias("record_number"),
         *(field(number).alias(name) for number, name in enumerate(entity.columns)),
         (F.size("fields") == F.col("width")).alias("well_formed"),
     )
 
 
-def store_records(lake: Lake, entity: Entity, files: DataFrame, note: Note | None = None) -> None:
+def bronze_texts(lake: Lake, chosen: Column | bool = True) -> DataFrame:
+    """The files in bronze that meet a condition, in chunks of bounded size. A file that is no CSV has no text."""
+    return read_chunks(lake.bronze_files().read().where(F.lit(chosen)), lake.folder("bronze").uri)
+
+
+def store_records(lake: Lake, entity: Entity, files: DataFrame) -> None:
     """Put well-formed records into bronze and the others into quarantine, in place of those of the same files."""
-    names = files.where(is_delivery_of(entity)).select(F.col("file_path").alias("file_name")).distinct()
-    records = checkpoint(read_records(files, entity).withColumn("ingest_date", day_of(utc_now()))).rows
-    lake.malformed_records(entity).create().upsert(records.where("NOT well_formed"), dropping=names)
-    lake.bronze_records(entity).create().upsert(records.where("well_formed"), dropping=names, note=note)
+    _store(lake, entity, read_records(files, entity), files.where(is_delivery_of(entity)))
+
+
+def restore_records(lake: Lake, entity: Entity, raw: DataFrame) -> None:
+    """Start bronze from archived rows, which keep their ``source_file`` so that a file landed again replaces them."""
+    origin = {"file_name": F.col("source_file"), "record_number": F.lit(None), "ingest_date": day_of("landed_at")}
+    lake.bronze_records(entity).replace(raw.withColumns({**origin, "batch": F.lit(0)}))
 
 
 def unpack_bronze_files(lake: Lake, entities: Sequence[Entity]) -> None:
     """Store the records of the files that bronze has gained since this job last finished."""
     files = lake.bronze_files()
-    cursor = files.head().cursor
+    latest = files.note().get("batch", 0)
 
     def unpack(entity: Entity) -> None:
-        unpacked = lake.bronze_records(entity).create().head().note.get("files")
-        if unpacked != cursor:
-            gained = files.changes_since(unpacked)
-            store_records(lake, entity, files.read() if gained is None else gained.drop("previous"), {"files": cursor})
+        unpacked = lake.bronze_records(entity).create().note().get("files", 0)
+        if unpacked != latest:
+            gained = F.col("batch") > unpacked
+            records = read_records(bronze_texts(lake, gained & is_delivery_of(entity)), entity)
+            _store(lake, entity, records, files.read().where(gained), files=latest)
 
     for_each(lake.spark, entities, unpack)
 
 
+def _store(lake: Lake, entity: Entity, records: DataFrame, replaced: DataFrame, **note: int) -> None:
+    accepted, names = lake.bronze_records(entity).create(), replaced.select(F.col("file_path").alias("file_name"))
+    batch = accepted.note().get("batch", 0) + 1
+    records = checkpoint(records.withColumns({"ingest_date": day_of(utc_now()), "batch": F.lit(batch)})).rows
+    lake.malformed_records(entity).create().upsert(records.where("NOT well_formed"), dropping=names)
+    accepted.upsert(records.where("well_formed"), dropping=names, note={**note, "batch": batch})
+
+
 def stored_records(lake: Lake, entity: Entity) -> DataFrame:
     """The records in bronze and in quarantine, told apart by ``well_formed``."""
     accepted = lake.bronze_records(entity).read().withColumn("well_formed", F.lit(True))
     malformed = lake.malformed_records(entity).read().withColumn("well_formed", F.lit(False))
-    return accepted.union(malformed).drop("landed_at", "ingest_date")
+    return accepted.union(malformed).drop("landed_at", "ingest_date", "batch")

@@ -12,95 +12,103 @@ from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, PATIENTS, Entity, Schema
 from wardlake.functions.clinical import ENCOUNTER_TYPES
-from wardlake.operators.joins import salted_join
+from wardlake.functions.partitions import by_id_range
+from wardlake.functions.times import time_literal
 from wardlake.plans import marts
-from wardlake.plans.silver import absorb, landed_between, rebuild_silver
-from wardlake.session import for_each, run_together
+from wardlake.plans.silver import absorb, absorb_bronze, landed_between
+from wardlake.plans.tallies import READINGS, VISITS, WORKLOAD, Tally
+from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import snapshot
-from wardlake.sources.table import Note, Table
+from wardlake.sources.table import Change, Note, Table
 
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A table with one row per ``key``, which ``build`` derives from the silver rows that carry that key."""
+    """A table with one row per ``key``.
+
+    ``build`` derives it from the silver rows of the ``inputs``. ``assemble`` derives the same from the ``tallies``,
+    which come after the silver rows of any input that has none.
+    """
 
     name: str
     key: str
     schema: Schema
     inputs: Sequence[Entity]
     build: Callable[..., DataFrame]
+    tallies: Sequence[Tally]
+    assemble: Callable[..., DataFrame]
 
     def table(self, lake: Lake) -> Table:
-        return lake.table(f"gold/{self.name}", self.schema, [self.key])
+        return lake.table(f"gold/{self.name}", self.schema, [self.key], by_id_range(self.key))
 
-    def rebuild(self, lake: Lake, note: Note | None = None) -> int:
+    def rebuild(self, lake: Lake) -> int:
         """Replace the table from the silver folders and return its number of rows."""
-        note = {**(note or {}), **self._cursors(lake)}
-        return self.table(lake).replace(self.build(*(lake.silver(entity).read() for entity in self.inputs)), note)
+        stamps = self._stamps(lake)
+        return self.table(lake).replace(self.build(*(lake.silver(entity).read() for entity in self.inputs)), stamps)
 
-    def refresh(self, lake: Lake, note: Note | None = None) -> None:
-        """Recompute only the keys that silver's changes since the last build or refresh touch.
+    def refresh(self, lake: Lake, update_silver: Callable[[Entity], Change]) -> None:
+        """Update each silver table and its tally, and then rewrite the rows whose keys that has touched.
 
-        A corrected row touches both its new key and the one it was taken from. How far silver has been applied is
-        committed together with the rows, so a refresh that is stopped or repeated counts nothing twice.
+        A corrected row touches both its new key and the one it was taken from. Each table records, together with its
+        rows, the state of silver that it shows. One that has missed a change is derived in full, so a refresh that is
+        stopped or repeated neither loses a row nor counts one twice.
         """
-        applied = self._note(lake)
-        note = {**applied, **(note or {}), **self._cursors(lake)}
-        if note == applied:
-            return
-        changes = [lake.silver(entity).changes_since(applied.get(entity.name)) for entity in self.inputs]
-        if any(rows is None for rows in changes):
-            self.rebuild(lake, note)
-            return
-        both_keys = F.explode(F.array_compact(F.array(self.key, f"previous.{self.key}"))).alias(self.key)
-        touched = snapshot(reduce(DataFrame.union, (rows.select(both_keys) for rows in changes)).distinct())
-
-        def touched_rows(entity: Entity) -> DataFrame:
-            return lake.silver(entity).read(
-                lambda rows: salted_join(rows, touched, [self.key], "left_semi", spread_by=[entity.key])
-            )
-
-        self.table(lake).upsert(self.build(*map(touched_rows, self.inputs)), dropping=touched.rows, note=note)
 
-    def apply_landed(self, lake: Lake, raw: Mapping[Entity, DataFrame], before: datetime | None = None) -> None:
-        """Bring silver and this table up to date with the raw rows that have landed since the last call.
+        def advance(entity: Entity) -> Change:
+            change = update_silver(entity)
+            for tally in self.tallies:
+                if tally.entity is entity:
+                    tally.follow(lake, change)
+            return change
+
+        changes = for_each(lake.spark, self.inputs, advance)
+        table, stamps = self.table(lake), self._stamps(lake)
+        shown = [table.note().get(entity.name) for entity in self.inputs]
+        pending = [(stamp, change) for stamp, change in zip(shown, changes) if stamp != change.after]
+        tallied = [tally.entity for tally in self.tallies]
+        sources = [lake.silver(entity) for entity in self.inputs if entity not in tallied]
+        sources += [tally.table(lake) for tally in self.tallies]
+        if any(stamp != change.before or change.rows is None for stamp, change in pending):
+            table.replace(self.assemble(*(source.read() for source in sources)), stamps)
+        elif pending:
+            both_keys = F.explode(F.array_compact(F.array(self.key, f"previous.{self.key}"))).alias(self.key)
+            keys = reduce(DataFrame.union, (change.rows.select(both_keys) for _, change in pending))
+            touched = snapshot(keys.distinct(), ranges=F.collect_set(table.partition()))
+            # All the sources are partitioned like this table.
+            nearby = (source.read(touched.metrics["ranges"]) for source in sources)
+            rows = (some.join(touched.rows, self.key, "left_semi") for some in nearby)
+            table.upsert(self.assemble(*rows), dropping=touched.rows, note=stamps)
 
-        Rows at the stored mark itself are read again, which is harmless and catches late files of that instant.
-        """
-        mark = self._note(lake).get("landed_through")
-        since = datetime.fromisoformat(mark) if mark else None
-        landed = {entity: landed_between(raw[entity], since, before) for entity in self.inputs}
-        times = reduce(DataFrame.union, (rows.select("landed_at") for rows in landed.values()))
-        merges = [partial(absorb, lake, entity, rows) for entity, rows in landed.items()]
-        (latest,), *_ = run_together(lake.spark, [times.select(F.max("landed_at")).first, *merges])
-        self.refresh(lake, {"landed_through": latest.isoformat() if latest else mark})
+    def apply_landed(self, lake: Lake, raw: Mapping[Entity, DataFrame], before: datetime | None = None) -> None:
+        """Bring silver and this table up to date with the raw rows that have been added since the last call."""
+        self.refresh(lake, lambda entity: _absorb_landed(lake, entity, landed_between(raw[entity], before=before)))
 
     def apply_bronze(self, lake: Lake) -> None:
-        """Bring silver and this table up to date with the records that the lake has ingested since the last call.
+        """Bring silver and this table up to date with the records that the lake has ingested since the last call."""
+        self.refresh(lake, partial(absorb_bronze, lake))
 
-        They are found by bronze's commits rather than by time, as a file can be dropped with an old modification time.
-        An entity is cleaned in full the first time, and whenever a file has come again and withdrawn its earlier rows.
-        """
-        applied = self._note(lake)
+    def _stamps(self, lake: Lake) -> Note:
+        return {entity.name: lake.silver(entity).head().stamp for entity in self.inputs}
+
+
+def _absorb_landed(lake: Lake, entity: Entity, raw: DataFrame) -> Change:
+    """Take the rows after the stored mark; or all, which is harmless, if those up to it are no longer as many."""
+    applied = lake.silver(entity).note()
+    is_old = F.col("landed_at") <= time_literal(datetime.fromisoformat(applied.get("landed_through", "0001-01-01")))
+    old_rows, all_rows, latest = raw.agg(F.count_if(is_old), F.count("*"), F.max("landed_at")).first()
+    mark = {"landed_through": latest.isoformat(), "landed_rows": all_rows} if latest else None
+    return absorb(lake, entity, raw.where(~is_old) if old_rows == applied.get("landed_rows") else raw, mark)
 
-        def absorb_new(entity: Entity) -> tuple[str, str]:
-            records, mark = lake.bronze_records(entity).create(), f"bronze_{entity.name}"
-            cursor = records.head().cursor
-            if lake.silver(entity).exists() and records.has_only_grown_since(applied.get(mark)):
-                absorb(lake, entity, records.changes_since(applied[mark]))
-            else:
-                rebuild_silver(lake, entity)
-            return mark, cursor
 
-        self.refresh(lake, dict(for_each(lake.spark, self.inputs, absorb_new)))
+def _patient_rows(patients: DataFrame, visits: DataFrame, readings: DataFrame) -> DataFrame:
+    means = readings.withColumn("avg_observation_value", F.try_divide("value_sum", "value_count"))
+    return marts.with_totals(patients, visits, means)
 
-    def _note(self, lake: Lake) -> Note:
-        table = self.table(lake)
-        return table.head().note if table.exists() else {}
 
-    def _cursors(self, lake: Lake) -> Note:
-        return {entity.name: lake.silver(entity).head().cursor for entity in self.inputs}
+def _provider_rows(workload: DataFrame) -> DataFrame:
+    hours = F.try_divide(F.col("stay_seconds").cast("double") / 3600, "stay_count")
+    return workload.where("total_encounters > 0").withColumn("avg_length_of_stay_hours", hours)
 
 
 PATIENT_360 = GoldTable(
@@ -114,6 +122,8 @@ PATIENT_360 = GoldTable(
     },
     ENTITIES,
     marts.patient_360,
+    [VISITS, READINGS],
+    _patient_rows,
 )
 
 PATIENT_SUMMARY = GoldTable(
@@ -130,6 +140,8 @@ PATIENT_SUMMARY = GoldTable(
     },
     ENTITIES,
     marts.patient_summary,
+    [VISITS, READINGS],
+    _patient_rows,
 )
 
 PROVIDER_UTILIZATION = GoldTable(
@@ -144,6 +156,8 @@ PROVIDER_UTILIZATION = GoldTable(
     },
     [ENCOUNTERS],
     marts.provider_utilization,
+    [WORKLOAD],
+    _provider_rows,
 )
 
 GOLD_TABLES = (PATIENT_360, PATIENT_SUMMARY, PROVIDER_UTILIZATION)

@@ -2,69 +2,86 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions import csv_text
 from wardlake.functions.file_names import file_format, is_top_level, newest_first, object_path
 from wardlake.functions.times import day_of, utc_now
 from wardlake.operators.ranking import first_per_key
-from wardlake.session import run_together
+from wardlake.session import for_each, run_together, shuffle_partitions
 from wardlake.sources.lake import Lake
-from wardlake.sources.landing import list_landing_folder, with_file_text
+from wardlake.sources.landing import CHUNK_BYTES, land, list_landing_folder
 from wardlake.sources.scratch import checkpoint, snapshot
 
 # The source that files are registered under unless another is named.
 DEFAULT_SOURCE = "synthetic_generator"
 
 
-def ingest_folder(lake: Lake, folder: str, source_name: str = DEFAULT_SOURCE) -> None:
-    """Ingest a landing folder. Only files that are not registered yet are opened, and each of them once."""
-    new = checkpoint(_unregistered(lake.create(), list_landing_folder(lake.spark, folder)))
-    if new.count:
-        ingest(lake, snapshot(with_file_text(new, folder)).rows, source_name)
+def ingest_folder(lake: Lake, folder: str, source_name: str = DEFAULT_SOURCE, chunk_bytes: int = CHUNK_BYTES) -> int:
+    """``ingest`` for a landing folder. Only files that are not registered yet are opened, whatever their size."""
+    new = _new_files(lake.create(), checkpoint(list_landing_folder(lake.spark, folder)).rows)
+    # A row here stands for a whole file, which Spark cannot know when it sizes the tasks.
+    spread = new.repartition(shuffle_partitions(lake.spark), F.hash("file_id"))
+    return _register(lake, land(spread, lake.folder("bronze").uri, folder, chunk_bytes), source_name)
 
 
-def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> None:
-    """Store the top-level files in bronze, then register them and log their row counts.
+def ingest(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE) -> int:
+    """Put the top-level files at ``bronze/<name>``, register them, log their row counts, and return their number.
 
-    Registry and log rows appear in one commit, after the files have landed, or not at all. Files that are
-    registered already are skipped, so the job can be repeated, and a stream can hand it a batch twice.
+    Registry and log rows appear together, after the files have landed, or not at all. Files that are registered
+    already are skipped, so the job can be repeated, and a stream can hand it a batch twice.
     """
-    registry, log = lake.create().file_registry(), lake.ingestion_log()
-    draft = registry.head().successor()
-    new = _unregistered(lake, files.where(is_top_level()))
-    data_records = F.greatest(F.size(csv_text.records("file_text")) - 1, F.lit(0))
-    entries = new.select(
-        F.col("file_id").alias("id"),
-        F.lit(source_name).alias("source_name"),
-        F.col("file_path").alias("file_name"),
-        object_path().alias("object_path"),
-        file_format().alias("file_format"),
-        F.when(file_format() == "csv", data_records).otherwise(1).alias("row_count"),
-        F.lit("INGESTED").alias("status"),
-        "landed_at",
-        utc_now().alias("created_at"),
-        day_of(utc_now()).alias("ingest_date"),
+    return _register(lake, land(_new_files(lake.create(), files), lake.folder("bronze").uri), source_name)
+
+
+def compact_audit(lake: Lake) -> None:
+    """Gather the folders that the registry and the log have gained, one for each ingest."""
+    tables, folder = (lake.file_registry(), lake.ingestion_log()), _new_folder()
+    if tables[0].exists() and len((head := tables[0].head()).files) > 1:
+        for_each(lake.spark, tables, lambda table: table.stage(table.read().hint("rebalance"), folder))
+        tables[0].switch(head, [folder])
+
+
+def _new_folder() -> str:
+    return f"_changes/{uuid.uuid4().hex}"
+
+
+def _new_files(lake: Lake, files: DataFrame) -> DataFrame:
+    """The unregistered files, marked if they are the ``newest`` of their name. That is decided without their texts."""
+    new = files.where(is_top_level()).join(lake.file_registry().read(), F.col("file_id") == F.col("id"), "left_anti")
+    stamp = ("file_path", "file_id", "landed_at")
+    arriving = new.select(*stamp, F.lit(True).alias("newest"))
+    held = lake.bronze_files().read().select(*stamp, F.lit(False).alias("newest"))
+    winners = first_per_key(arriving.union(held), ["file_path"], [*newest_first(), "newest"]).where("newest")
+    return new.join(winners.select("file_id", "newest"), "file_id", "left")
+
+
+def _register(lake: Lake, landing: DataFrame, source_name: str) -> int:
+    registry, log, bronze = lake.file_registry(), lake.ingestion_log(), lake.bronze_files()
+    head, folder, batch = registry.head(), _new_folder(), bronze.note().get("batch", 0) + 1
+    landed = snapshot(landing)
+    if not landed.count:
+        return 0
+    entries = landed.rows.withColumns(
+        {
+            "id": F.col("file_id"),
+            "source_name": F.lit(source_name),
+            "file_name": F.col("file_path"),
+            "object_path": object_path(),
+            "file_format": file_format(),
+            "status": F.lit("INGESTED"),
+            "created_at": utc_now(),
+            "ingest_date": day_of(utc_now()),
+            "batch": F.lit(batch),
+        }
     )
-    staging = [partial(table.stage, entries, draft) for table in (registry, log)]
-    run_together(lake.spark, [partial(_store_newest, lake, new), *staging])
-    registry.commit(draft)
-
-
-def _unregistered(lake: Lake, files: DataFrame) -> DataFrame:
-    return files.join(lake.file_registry().read(), F.col("file_id") == F.col("id"), "left_anti")
-
-
-def _store_newest(lake: Lake, files: DataFrame) -> None:
-    """Upsert the files that are newer than any of their name. They are chosen by id, so no text is sorted."""
-    bronze, stamp = lake.bronze_files(), ("file_path", "file_id", "landed_at")
-    arriving = files.select(*stamp, F.lit(True).alias("arriving"))
-    held = bronze.read().select(*stamp, F.lit(False).alias("arriving"))
-    newest = first_per_key(arriving.union(held), ["file_path"], [*newest_first(), "arriving"]).where("arriving")
-    bronze.upsert(files.join(newest, "file_id", "left_semi"))
+    staging = [partial(table.stage, entries, folder) for table in (registry, log)]
+    run_together(lake.spark, [partial(bronze.upsert, entries.where("newest"), note={"batch": batch}), *staging])
+    registry.switch(head, [*head.files, folder])
+    return landed.count
 
 
 def ingested_files(lake: Lake) -> DataFrame:
@@ -76,7 +93,7 @@ def ingested_files(lake: Lake) -> DataFrame:
 def bronze_objects(lake: Lake) -> DataFrame:
     """Every object in bronze with the number of deliveries under its name, and the facts of the one held."""
     deliveries = lake.file_registry().read().groupBy("object_path").agg(F.count("*").alias("deliveries"))
-    held = lake.bronze_files().read().withColumn("size_bytes", F.octet_length("file_text").cast("bigint"))
+    held = lake.bronze_files().read().select("file_id", "landed_at", "size_bytes")
     return (
         held.join(_audit_trail(lake), "file_id")
         .join(deliveries, "object_path")
@@ -92,6 +109,6 @@ def _audit_trail(lake: Lake) -> DataFrame:
         "file_name",
         "object_path",
         "file_format",
-        F.col("row_count").cast("bigint"),
+        "row_count",
         "status",
     )

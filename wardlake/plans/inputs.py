@@ -10,13 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENTITIES, Entity
+from wardlake.plans.deliveries import bronze_texts
 from wardlake.plans.run_log import read_run_log
 from wardlake.plans.silver import clean, read_bronze
-from wardlake.sources.datasets import SCHEMAS, read_dataset, spread_for_parsing
+from wardlake.sources.datasets import read_dataset
 from wardlake.sources.lake import Lake
 
 _KEPT_BY_A_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
-    "landing_files": lambda lake: lake.bronze_files().read(),
+    "landing_files": bronze_texts,
     "ingestion_log": lambda lake: lake.ingestion_log().read(),
     "raw_file_registry": lambda lake: lake.file_registry().read(),
     "job_runs": read_run_log,
@@ -24,28 +25,22 @@ _KEPT_BY_A_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
 
 
 def dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Landed files, documents, audit rows or quality rules, with the columns declared in ``SCHEMAS``."""
+    """Landed files, documents, audit rows or quality rules, with at least the columns declared in ``SCHEMAS``."""
     lake = Lake(spark, data_dir)
     if name in _KEPT_BY_A_LAKE and lake.exists():
-        return _KEPT_BY_A_LAKE[name](lake).select(*SCHEMAS[name])
+        return _KEPT_BY_A_LAKE[name](lake)
     return read_dataset(spark, data_dir, name)
 
 
-def raw_rows(spark: SparkSession, data_dir: str, entity: Entity, to_parse: bool = True) -> DataFrame:
-    """Every delivered row of an entity as text, with the file and time it arrived in.
-
-    Pass ``to_parse=False`` where so little is done with each row that sharing out a small file would not pay.
-    """
-    lake, name = Lake(spark, data_dir), f"raw_{entity.name}"
-    if lake.exists():
-        return read_bronze(lake, entity)
-    rows = read_dataset(spark, data_dir, name)
-    return spread_for_parsing(rows, data_dir, name) if to_parse else rows
+def raw_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """Every delivered row of an entity as text, with the file and time it arrived in."""
+    lake = Lake(spark, data_dir)
+    return read_bronze(lake, entity) if lake.exists() else read_dataset(spark, data_dir, f"raw_{entity.name}")
 
 
-def raw_tables(spark: SparkSession, data_dir: str, to_parse: bool = True) -> dict[Entity, DataFrame]:
+def raw_tables(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
     """``raw_rows`` of all three entities."""
-    return {entity: raw_rows(spark, data_dir, entity, to_parse) for entity in ENTITIES}
+    return {entity: raw_rows(spark, data_dir, entity) for entity in ENTITIES}
 
 
 def silver_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -28,6 +28,11 @@ def patient_summary(patients: DataFrame, encounters: DataFrame, observations: Da
         F.avg("observation_value").alias("avg_observation_value"),
         F.count_if("abnormal_flag").alias("abnormal_observation_count"),
     )
+    return with_totals(patients, visits, readings)
+
+
+def with_totals(patients: DataFrame, visits: DataFrame, readings: DataFrame) -> DataFrame:
+    """The patients beside their totals, which count 0 where there are none."""
     joined = patients.join(visits, "patient_id", "left").join(readings, "patient_id", "left")
     return joined.fillna(0, ["total_encounters", "total_observations", "abnormal_observation_count"])
 

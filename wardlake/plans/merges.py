@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.entities import PATIENTS, Entity
 from wardlake.functions.file_names import is_top_level, newest_first, object_path
-from wardlake.operators.joins import salted_join
+from wardlake.functions.partitions import by_delivery_month
 from wardlake.operators.ranking import first_per_key
 from wardlake.plans.deliveries import read_records
 from wardlake.plans.resources import flatten_resources
 from wardlake.plans.silver import identified
 from wardlake.sources.lake import Lake
-from wardlake.sources.scratch import checkpoint
-from wardlake.sources.table import Table
+from wardlake.sources.table import Change, Table
 
 
-def upsert_deliveries(lake: Lake, entity: Entity, files: DataFrame) -> None:
+def upsert_deliveries(lake: Lake, entity: Entity, files: DataFrame) -> Change:
     """Insert or overwrite silver rows from landed CSV files; the last record delivered for an id wins."""
     changes = identified(read_records(files, entity).where("well_formed"), entity)
     last = first_per_key(changes, [entity.key], [*newest_first(), F.desc("record_number")])
-    lake.silver(entity).create().merge(last)
+    return _correct(lake, entity, last)
 
 
-def merge_resources(lake: Lake, documents: DataFrame) -> None:
+def merge_resources(lake: Lake, documents: DataFrame) -> Change:
     """Upsert silver patients from each id's latest JSON resource. What a document leaves out stays as it is."""
     latest = first_per_key(flatten_resources(documents), ["patient_id"], [F.desc("landed_at"), F.desc("document_id")])
     patients = latest.withColumn("source_system", F.lit(None).cast("string"))
     keep_known = {name: F.coalesce(name, f"previous.{name}") for name in PATIENTS.attributes}
-    lake.silver(PATIENTS).create().merge(patients, update=keep_known)
+    return _correct(lake, PATIENTS, patients, keep_known)
+
+
+def _correct(lake: Lake, entity: Entity, rows: DataFrame, update: Mapping[str, Column] | None = None) -> Change:
+    """Merge into silver. The changed rows are first recorded as corrections, so that no later cleaning undoes them."""
+    silver = lake.silver(entity).create()
+    changed = silver.compare(rows.select(*entity.columns), update)
+    lake.corrections(entity).create().upsert(changed.rows)
+    return silver.apply(changed)
 
 
-def with_change_labels(table: Table, cursor: str) -> DataFrame:
-    """A table's rows, each marked 'inserted', 'updated' or 'unchanged' by the merges since an earlier state."""
-    label = F.when(F.bool_or(F.isnull("previous")), "inserted").otherwise("updated")
-    changed = table.changes_since(cursor).groupBy(*table.keys).agg(label.alias("change"))
-    return table.read().join(changed, table.keys, "left").fillna("unchanged", ["change"])
+def with_change_labels(table: Table, change: Change) -> DataFrame:
+    """A table's rows, each marked 'inserted', 'updated' or 'unchanged' by a merge."""
+    label = F.when(F.isnull("previous"), "inserted").otherwise("updated")
+    changed = change.rows.select(*table.keys, label.alias("change"))
+    return table.read().join(changed, list(table.keys), "left").fillna("unchanged", ["change"])
 
 
 def object_registry(lake: Lake) -> Table:
@@ -48,7 +57,7 @@ def object_registry(lake: Lake) -> Table:
         "times_seen": "bigint",
         "change": "string",
     }
-    return lake.table("audit/object_registry", schema, ["object_path"])
+    return lake.table("audit/object_registry", schema, ["object_path"], by_delivery_month("object_path"))
 
 
 def upsert_object_registry(lake: Lake, registrations: DataFrame, files: DataFrame) -> None:
@@ -58,15 +67,12 @@ def upsert_object_registry(lake: Lake, registrations: DataFrame, files: DataFram
     objects known from landed files only ('inserted') from those also registered ('updated') or only registered.
     """
     schema = {"object_path": "string", "seen_at": "timestamp_ntz", "landed": "boolean"}
-    sightings, registry = lake.table("audit/object_sightings", schema).create(), object_registry(lake).create()
+    sightings = lake.table("audit/object_sightings", schema, ["object_path"], by_delivery_month("object_path")).create()
     registered = registrations.select("object_path", "created_at", F.lit(False))
     landed = files.where(is_top_level()).select(object_path(), "landed_at", F.lit(True))
-    sightings.append_unseen(registered.union(landed).toDF(*schema))
+    new = sightings.unseen(registered.union(landed).toDF(*schema)).rows
 
-    relevant, added = sightings.read(), sightings.changes_since(registry.head().note.get("sightings"))
-    if added is not None:
-        touched = checkpoint(added.select("object_path").distinct())
-        relevant = salted_join(relevant, touched, ["object_path"], "left_semi", spread_by=["seen_at"])
+    relevant = sightings.lookup(new).union(new)
     change = F.when(F.bool_and("landed"), "inserted").when(F.bool_or("landed"), "updated").otherwise("unchanged")
     objects = relevant.groupBy("object_path").agg(
         F.min("seen_at").alias("first_seen_at"),
@@ -74,4 +80,5 @@ def upsert_object_registry(lake: Lake, registrations: DataFrame, files: DataFram
         F.count_distinct("seen_at").alias("times_seen"),
         change.alias("change"),
     )
-    registry.upsert(objects, note={"sightings": sightings.head().cursor})
+    object_registry(lake).create().upsert(objects)
+    sightings.append(new)

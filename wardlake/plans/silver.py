@@ -13,9 +13,12 @@ from wardlake.entities import Entity
 from wardlake.functions.columns import nulls_last
 from wardlake.functions.parsing import read_as
 from wardlake.functions.times import in_utc, time_literal
+from wardlake.operators.joins import without_matches
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.csv_files import read_csv, write_csv
 from wardlake.sources.lake import Lake
+from wardlake.sources.scratch import snapshot
+from wardlake.sources.table import Change, Note
 
 
 @cache
@@ -67,9 +70,9 @@ def read_bronze(lake: Lake, entity: Entity) -> DataFrame:
     """
     origin = {"source_file": F.col("_metadata.file_name"), "landed_at": in_utc("_metadata.file_modification_time")}
     found = [
-        read_csv(lake.spark, lake.path(extract), entity.text_schema).withColumns(origin)
-        for extract in (f"bronze/{entity.name}", f"bronze/{entity.name}.csv")
-        if lake.folder(extract).exists()
+        read_csv(lake.spark, lake.path(f"bronze/{extract}"), entity.text_schema).withColumns(origin)
+        for extract in (entity.name, f"{entity.name}.csv")
+        if lake.folder(f"bronze/{extract}").exists() and not _was_ingested(lake, extract)
     ]
     records = lake.bronze_records(entity)
     if records.exists():
@@ -79,6 +82,11 @@ def read_bronze(lake: Lake, entity: Entity) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _was_ingested(lake: Lake, name: str) -> bool:
+    files = lake.bronze_files()
+    return name.endswith(".csv") and files.has_rows() and not files.read().where(F.col("file_path") == name).isEmpty()
+
+
 def landed_between(raw: DataFrame, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
     """The raw rows that landed from ``since`` on and before ``before``; either end may be open."""
     if since:
@@ -89,14 +97,42 @@ def landed_between(raw: DataFrame, since: datetime | None = None, before: dateti
 
 
 def rebuild_silver(lake: Lake, entity: Entity) -> int:
-    """Replace ``silver/<entity>`` with the cleaned bronze rows and return their number."""
-    return lake.silver(entity).replace(clean(read_bronze(lake, entity), entity))
+    """Replace ``silver/<entity>`` with the cleaned bronze rows and the merged corrections, and return their number."""
+    mark, rows = _bronze_mark(lake, entity), clean(read_bronze(lake, entity), entity)
+    if lake.corrections(entity).has_rows():
+        corrected = lake.corrections(entity).read()
+        rows = rows.join(corrected, entity.key, "left_anti").unionByName(corrected)
+    return lake.silver(entity).replace(rows, mark)
 
 
-def absorb(lake: Lake, entity: Entity, raw: DataFrame) -> None:
-    """Fold more raw rows into a silver table, which then equals a full cleaning of everything it has been given.
+def absorb(lake: Lake, entity: Entity, raw: DataFrame, note: Note | None = None) -> Change:
+    """Fold more raw rows into a silver table, which then equals a rebuild from everything it has been given.
 
     Keeping the first row by ``precedence`` depends on neither order nor repeats, so rows may safely come again.
     """
+    rows = clean(raw, entity)
+    if lake.corrections(entity).has_rows():
+        rows = snapshot(rows).rows
+        rows = without_matches(rows, lake.corrections(entity).lookup(rows), [entity.key])
     arriving, stored = nulls_last(entity.attributes), nulls_last(f"previous.{name}" for name in entity.attributes)
-    lake.silver(entity).create().merge(clean(raw, entity), when=arriving < stored)
+    return lake.silver(entity).create().merge(rows, when=arriving < stored, note=note)
+
+
+def absorb_bronze(lake: Lake, entity: Entity) -> Change:
+    """Fold in the records that the lake has ingested since the last call.
+
+    They are found by their batch rather than by time, as a file can be dropped with an old modification time. The
+    entity is cleaned in full the first time, and whenever a file has come again and withdrawn its earlier rows.
+    """
+    records, silver = lake.bronze_records(entity).create(), lake.silver(entity)
+    applied, mark = silver.note(), _bronze_mark(lake, entity)
+    if applied.get("lineage") != mark["lineage"]:
+        rebuild_silver(lake, entity)
+    elif applied["batch"] != mark["batch"]:
+        return absorb(lake, entity, records.read().where(F.col("batch") > applied["batch"]), mark)
+    return Change(None, silver.head().stamp)
+
+
+def _bronze_mark(lake: Lake, entity: Entity) -> Note:
+    records = lake.bronze_records(entity)
+    return {"lineage": records.head().lineage, "batch": records.note().get("batch", 0)} if records.exists() else {}

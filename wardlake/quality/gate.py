@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.entities import LINEAGE, OBSERVATIONS
 from wardlake.functions.clinical import is_plausible
+from wardlake.functions.partitions import by_delivery_month
 from wardlake.operators.joins import salted_join
 from wardlake.plans.silver import clean
 from wardlake.session import run_together
@@ -19,18 +20,21 @@ from wardlake.sources.table import Table
 
 def published_observations(lake: Lake) -> Table:
     """The clean rows of the deliveries that passed the gate."""
-    return lake.table("silver/published_observations", {**OBSERVATIONS.schema, "source_file": "string"})
+    schema = {**OBSERVATIONS.schema, "source_file": "string"}
+    return lake.table("silver/published_observations", schema, ["source_file"], by_delivery_month("source_file"))
 
 
 def held_deliveries(lake: Lake) -> Table:
     """All raw rows of the deliveries that did not pass the gate."""
-    return lake.table("quarantine/deliveries/observations", {**OBSERVATIONS.text_schema, **LINEAGE})
+    schema = {**OBSERVATIONS.text_schema, **LINEAGE}
+    return lake.table("quarantine/deliveries/observations", schema, ["source_file"], by_delivery_month("source_file"))
 
 
 def gate_deliveries(lake: Lake, raw: DataFrame, tolerated_percent: int = 1) -> DataFrame:
     """Judge each observation file, publish those that pass, hold back the others, and return the verdicts.
 
-    A file passes if cleaning leaves a row and at most ``tolerated_percent`` of its values are implausible.
+    A file passes if cleaning leaves a row and at most ``tolerated_percent`` of its values are implausible. Earlier
+    deliveries stay where they are, except that a file which is judged again replaces its rows in both tables.
     """
     cleaned = checkpoint(clean(raw, OBSERVATIONS, within=["source_file"])).rows
     is_tolerable = F.col("out_of_range") * 100 <= F.col("values_checked") * tolerated_percent
@@ -51,6 +55,6 @@ def gate_deliveries(lake: Lake, raw: DataFrame, tolerated_percent: int = 1) -> D
     failed = checkpoint(verdicts.where("NOT accepted").select("source_file"))
     passed = salted_join(cleaned, failed, ["source_file"], "left_anti", spread_by=["observation_id"])
     held = salted_join(raw, failed, ["source_file"], "left_semi", spread_by=OBSERVATIONS.columns)
-    writes = [partial(published_observations(lake).replace, passed), partial(held_deliveries(lake).replace, held)]
-    run_together(lake.spark, writes)
+    outcomes = (published_observations(lake), passed), (held_deliveries(lake), held)
+    run_together(lake.spark, [partial(table.create().upsert, rows, dropping=verdicts) for table, rows in outcomes])
     return verdicts

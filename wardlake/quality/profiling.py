@@ -166,4 +166,6 @@ def header_drift(files: DataFrame) -> DataFrame:
             F.array_join(F.filter(header, lambda name: ~F.array_contains(expected, name)), ",").alias("extra_columns"),
             (F.array_intersect(header, expected) != F.array_intersect(expected, header)).alias("reordered"),
         )
+        # The chunks of a large file all have its header.
+        .distinct()
     )

@@ -94,7 +94,7 @@ def repair_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids are compared exactly, so 'p123' and 'P000123' are two patients until one is mapped to the other. There is one
     row per id column and offending spelling; ``proper_id`` is null where no safe repair exists.
     """
-    return profiling.misformed_ids(raw_tables(spark, data_dir, to_parse=False))
+    return profiling.misformed_ids(raw_tables(spark, data_dir))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, lake: Lake | No
     lake = lake or Lake.scratch(spark)
 
     def store(entity: Entity) -> None:
-        raw = raw_rows(spark, data_dir, entity, to_parse=False)
+        raw = raw_rows(spark, data_dir, entity)
         rejects.quarantine(lake, entity).replace(rejects.rejected_rows(raw, entity))
 
     for_each(spark, ENTITIES, store)
@@ -128,7 +128,7 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are compared after trimming and typing, so a mere resend or another spelling of a time is no conflict. Each
     id comes with its rows, its distinct versions and the columns in which those differ.
     """
-    raw = raw_tables(spark, data_dir, to_parse=False)
+    raw = raw_tables(spark, data_dir)
     return _per_entity(spark, lambda entity: rejects.conflicting_duplicates(raw[entity], entity))
 
 
@@ -138,7 +138,7 @@ def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     Each comes with the time of that last delivery and the columns in which silver differs from it. Many rows here
     mean that the entity should be kept with ``merge-deliveries``.
     """
-    raw = raw_tables(spark, data_dir, to_parse=False)
+    raw = raw_tables(spark, data_dir)
     return _per_entity(spark, lambda entity: rejects.lost_corrections(raw[entity], entity))
 
 

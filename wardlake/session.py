@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 S = TypeVar("S")
@@ -17,6 +15,7 @@ T = TypeVar("T")
 
 MIN_SPLIT_ROWS = "spark.wardlake.minSplitRows"
 MAX_BROADCAST_ROWS = "spark.wardlake.maxBroadcastRows"
+CSV_LINE_BREAKS = "spark.wardlake.csvLineBreaks"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,17 +39,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
-    """A copy of the session whose shuffles feed no more than so many tasks. The session itself is left as it is."""
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        # A session can list settings of the whole application, which need no copying and refuse it.
-        with suppress(AnalysisException):
-            copy.conf.set(key, value)
-    copy.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), at_most))
-    return copy
-
-
 def min_split_rows(spark: SparkSession) -> int:
     """The size below which a key is never worth splitting over several tasks."""
     return int(spark.conf.get(MIN_SPLIT_ROWS, "1000"))
@@ -61,6 +49,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "100000"))
 
 
+def csv_line_breaks(spark: SparkSession) -> bool:
+    """Whether CSV extracts may have line breaks inside quotes, which keeps Spark from splitting a file."""
+    return spark.conf.get(CSV_LINE_BREAKS, "true").lower() == "true"
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import Schema, ddl
+from wardlake.session import csv_line_breaks
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -12,9 +13,11 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read CSV files under a declared schema, or infer one at the price of a second scan.
 
-    A header that departs from the schema fails the read rather than filling the wrong columns.
+    A header that departs from the schema fails the read rather than filling the wrong columns. A file that may have
+    line breaks inside quotes is read by one task. Where files have none, set ``spark.wardlake.csvLineBreaks`` to false,
+    and Spark splits them among all cores.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=csv_line_breaks(spark), enforceSchema=False)
     return reader.csv(path, inferSchema=True) if schema is None else reader.schema(ddl(schema)).csv(path)
 
 

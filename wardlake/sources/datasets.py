@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENTITIES, LINEAGE, Schema, ddl
-from wardlake.sources.files import Folder
-
-# Files of these sizes hold seconds of parsing, yet Spark gives them no more than a task or two.
-_UNSPLIT_FILE_BYTES = range(2 << 20, 12 << 20)
 
 SCHEMAS: dict[str, Schema] = {
     **{f"raw_{entity.name}": {**entity.text_schema, **LINEAGE} for entity in ENTITIES},
@@ -68,11 +64,3 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: i
     # A file stream must be given a folder or a pattern, and the braces make a pattern of a single file's name.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
-def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Share the rows of a dataset among the cores if it is one file that Spark would scan on a single core."""
-    spark = rows.sparkSession
-    if (Folder(spark, data_dir).file_size(f"{name}.parquet") or 0) not in _UNSPLIT_FILE_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from wardlake.entities import Entity, Schema
+from wardlake.functions.partitions import by_delivery_month, by_id_range
 from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.files import Folder
+from wardlake.sources.landing import DRAFTS, LANDED_FILE
 from wardlake.sources.scratch import scratch_path
 from wardlake.sources.table import Table
 
@@ -34,8 +36,10 @@ class Lake:
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, self.path(name))
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str] = (), sorted_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema, keys, sorted_by)
+    def table(
+        self, name: str, schema: Schema, keys: Sequence[str] = (), partition: Callable[[], Column] | None = None
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, keys, partition)
 
     def exists(self) -> bool:
         """Whether anything has been landed below the root."""
@@ -45,28 +49,34 @@ class Lake:
         """Make whichever areas and audit tables are missing."""
         self.file_registry().create()
         self.bronze_files().create()
-        for name in (*AREAS, "audit/raw_file_registry", "audit/ingestion_log", "audit/job_runs"):
+        audit = ("audit/raw_file_registry", "audit/ingestion_log", "audit/job_runs")
+        for name in (*AREAS, *audit, f"bronze/{DRAFTS}"):
             self.folder(name).create()
         return self
 
     def bronze_files(self) -> Table:
-        """The unchanged text of the newest delivery of each file name."""
-        return self.table("bronze/files", SCHEMAS["landing_files"], ["file_path"])
+        """What each file in bronze holds, and the ``batch`` of the ingest that put it there."""
+        schema = {**LANDED_FILE, "batch": "bigint"}
+        return self.table("bronze/_tables/files", schema, ["file_path"], by_delivery_month("file_path"))
 
     def bronze_records(self, entity: Entity) -> Table:
         """The well-formed records of the delivered files."""
-        return self.table(f"bronze/records/{entity.name}", _record_schema(entity), ["file_name"])
+        return self._records(f"bronze/_tables/{entity.name}", entity)
 
     def malformed_records(self, entity: Entity) -> Table:
         """Records with more or fewer fields than their file's header."""
-        return self.table(f"quarantine/malformed/{entity.name}", _record_schema(entity), ["file_name"])
+        return self._records(f"quarantine/malformed/{entity.name}", entity)
 
     def silver(self, entity: Entity) -> Table:
         """One typed row per id."""
-        return self.table(f"silver/{entity.name}", entity.schema, [entity.key])
+        return self.table(f"silver/{entity.name}", entity.schema, [entity.key], by_id_range(entity.key))
+
+    def corrections(self, entity: Entity) -> Table:
+        """The silver rows that a merge has decided. Cleaning leaves their ids alone, and a rebuild keeps them."""
+        return self.table(f"silver/corrections/{entity.name}", entity.schema, [entity.key], by_id_range(entity.key))
 
     def file_registry(self) -> Table:
-        """One row per delivered file. It shares its commits with the ingestion log, so the two never disagree."""
+        """One row per delivered file. It shares its versions with the ingestion log, so the two never disagree."""
         return self._ingest_audit("raw_file_registry")
 
     def ingestion_log(self) -> Table:
@@ -74,9 +84,11 @@ class Lake:
         return self._ingest_audit("ingestion_log")
 
     def _ingest_audit(self, name: str) -> Table:
-        return Table(self.spark, self.path(f"audit/{name}"), SCHEMAS[name], commits=self.path("audit/_commits"))
-
-
-def _record_schema(entity: Entity) -> Schema:
-    origin = {"file_name": "string", "record_number": "bigint", "landed_at": "timestamp_ntz", "ingest_date": "date"}
-    return {**origin, **entity.text_schema}
+        # A delivered file can have more records than an int holds.
+        schema = {column: "bigint" if kind == "int" else kind for column, kind in SCHEMAS[name].items()}
+        return Table(self.spark, self.path(f"audit/{name}"), schema, versions_path=self.path("audit/_versions"))
+
+    def _records(self, name: str, entity: Entity) -> Table:
+        origin = {"file_name": "string", "record_number": "bigint", "landed_at": "timestamp_ntz"}
+        schema = {**origin, "ingest_date": "date", "batch": "bigint", **entity.text_schema}
+        return self.table(name, schema, ["file_name"], by_delivery_month("file_name"))

@@ -1,61 +1,120 @@
-"""Folders into which the care sites drop their files."""
+"""Folders into which the care sites drop their files, and the copies of those files in bronze.
+
+Spark's file sources skip hidden and empty files and cannot name the files that they write, so executors reach these
+folders through Arrow. They work on streams, and never hold more than a part of a file.
+"""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+import uuid
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlake.entities import ddl
+from wardlake.functions.csv_text import BLANK_LINES, QUOTED, UNQUOTED
+from wardlake.functions.file_names import file_format, stored_name
 from wardlake.functions.times import in_utc
 from wardlake.session import shuffle_partitions
-from wardlake.sources.scratch import Stored
+from wardlake.sources.shipping import ship_library
+
+_IDENTITY = {"file_id": "bigint", "file_path": "string", "landed_at": "timestamp_ntz"}
+
+# What is known of a landed file. A CSV file is divided into chunks of whole records, which tasks can read separately.
+LANDED_FILE = {
+    **_IDENTITY,
+    "size_bytes": "bigint",
+    "row_count": "bigint",
+    "header_bytes": "bigint",
+    "chunks": "array<struct<start: bigint, end: bigint, records_before: bigint>>",
+}
+
+# Copies are made in this folder of bronze, and get their names once they are whole.
+DRAFTS = "_tables/drafts"
+
+CHUNK_BYTES = 16 << 20
+# A quote that is still open after so many bytes is taken for an ordinary character, and a line that long is ended.
+_LONGEST_RECORD = 256 << 20
 
-# A file's text becomes one value, and Spark's values end at 2 GiB.
-MAX_FILE_BYTES = 1 << 30
+
+def _record_pattern(field: str, line_end: str) -> re.Pattern[bytes]:
+    return re.compile(rf"{BLANK_LINES}(?! *+\Z){field}(?:,{field})*+{line_end}".encode())
+
+
+_FINISHED_RECORD = _record_pattern(rf'(?:{QUOTED}|(?!")){UNQUOTED}', r"\r?\n")
+_LAST_RECORDS = _record_pattern(rf"(?:{QUOTED})?+{UNQUOTED}", r"(?:\r?\n|\Z)")
 
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The top-level files as ``file_id, file_path, landed_at``, without opening any.
 
-    Spark's file sources skip hidden and empty files, which the audit trail must show, so the folder is reached
-    through Arrow. A file keeps its id for as long as its name, time and size stay the same.
+    A file keeps its id for as long as its name, time and size stay the same.
     """
     file_system, path = _locate(folder)
-    files = [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.is_file]
-    if oversized := [info.base_name for info in files if info.size > MAX_FILE_BYTES]:
-        raise ValueError(f"{oversized[0]} is too large for a delivery; split it, or put it into bronze as an extract")
-    listing = pa.table(
-        {
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = [info for info in file_system.get_file_info(fs.FileSelector(path)) if info.is_file]
+        columns = {
             "file_path": pa.array([info.base_name for info in files], pa.string()),
             "landed_at": pa.array([info.mtime_ns // 1000 for info in files], pa.timestamp("us")),
             "size": pa.array([info.size for info in files], pa.int64()),
         }
-    )
-    return spark.createDataFrame(listing, "file_path string, landed_at timestamp_ntz, size bigint").select(
-        F.xxhash64("file_path", "landed_at", "size").alias("file_id"), "file_path", "landed_at"
-    )
+        yield from pa.table(columns).to_batches(10_000)
 
+    schema = "file_path string, landed_at timestamp_ntz, size bigint"
+    listed = spark.range(1, numPartitions=1).mapInArrow(listing, schema)
+    return listed.select(F.xxhash64("file_path", "landed_at", "size").alias("file_id"), "file_path", "landed_at")
 
-def with_file_text(listing: Stored, folder: str) -> DataFrame:
-    """Add ``file_text`` to listed files. The executors read them, and each task holds one file at a time."""
-    file_system, path = _locate(folder)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def land(files: DataFrame, bronze: str, folder: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Measure files as in ``LANDED_FILE``, and copy those marked ``newest`` into ``bronze`` byte for byte.
+
+    They are read from ``folder``, or else from their ``file_text``. A copy appears whole or not at all, so a task can
+    be run again. A CSV file counts its records after the header, and any other file counts 1.
+    """
+    ship_library(files.sparkSession)
+    schema = StructType.fromDDL(ddl({**LANDED_FILE, "newest": "boolean"}))
+    land_one = partial(_land_one, _locate(folder) if folder else None, _locate(bronze), chunk_bytes)
+
+    def land_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(land_one, batch.to_pylist())), to_arrow_schema(schema))
+
+    content = F.lit(None) if folder else F.col("file_text")
+    details = {"stored_name": stored_name(), "is_csv": file_format() == "csv", "content": content.cast("binary")}
+    return files.withColumns(details).select(*_IDENTITY, "newest", *details).mapInArrow(land_all, schema)
+
+
+def read_chunks(landed: DataFrame, bronze: str) -> DataFrame:
+    """A row for each chunk of the files: its ``file_text`` under the file's header, and the ``records_before`` it."""
+    ship_library(landed.sparkSession)
+    place = _locate(bronze)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, name in enumerate(batch["file_path"].to_pylist()):
-                with file_system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                    yield batch.take([row]).append_column("content", pa.array([stream.read()], pa.binary()))
+            for row, chunk in enumerate(batch.to_pylist()):
+                with place.open(chunk["stored_name"]) as source:
+                    header = source.read_at(chunk["header_bytes"] if chunk["start"] else 0, 0)
+                    content = header + source.read_at(chunk["end"] - chunk["start"], chunk["start"])
+                yield batch.take([row]).append_column("content", pa.array([content], pa.binary()))
 
-    files = listing.rows
+    chunks = landed.select(*_IDENTITY, stored_name().alias("stored_name"), "header_bytes", F.inline("chunks"))
     return (
-        files.repartition(min(listing.count, shuffle_partitions(files.sparkSession)))
-        .mapInArrow(read_files, ddl(dict(files.dtypes, content="binary")))
-        .select(*files.columns, F.col("content").cast("string").alias("file_text"))
+        chunks.repartition(shuffle_partitions(landed.sparkSession), "file_id", "start")
+        .mapInArrow(read, ddl(dict(chunks.dtypes, content="binary")))
+        .select(*_IDENTITY, F.col("content").cast("string").alias("file_text"), "records_before")
     )
 
 
@@ -69,7 +128,61 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if ":/" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+def record_ends(blocks: Iterable[bytes]) -> Iterator[int]:
+    """The offset after each record of CSV that arrives in blocks, by the same rules as ``csv_text.records``."""
+    offset, tail = 0, b""
+    for block in chain(blocks, [b""]):
+        text = tail + block
+        pattern = _FINISHED_RECORD if block and len(tail) < _LONGEST_RECORD else _LAST_RECORDS
+        position = len(BOM_UTF8) if not offset and text.startswith(BOM_UTF8) else 0
+        while match := pattern.match(text, position):
+            position = match.end()
+            yield offset + position
+        offset, tail = offset + position, text[position:]
+
+
+def _land_one(landing: _Place | None, bronze: _Place, chunk_bytes: int, file: dict) -> dict:
+    draft = f"{DRAFTS}/{uuid.uuid4().hex}"
+    with ExitStack() as streams:
+        source = streams.enter_context(landing.open(file["file_path"]) if landing else pa.BufferReader(file["content"]))
+        copy = streams.enter_context(bronze.create(draft) if file["newest"] else pa.MockOutputStream())
+
+        def blocks() -> Iterator[bytes]:
+            while block := source.read(chunk_bytes):
+                copy.write(block)
+                if file["is_csv"]:
+                    yield block
+
+        records, header_bytes, chunks = 0, 0, [{"start": 0, "records_before": 0}]
+        for records, end in enumerate(record_ends(blocks())):
+            header_bytes = header_bytes or end
+            if end - chunks[-1]["start"] >= chunk_bytes:
+                chunks[-1]["end"] = end
+                chunks.append({"start": end, "records_before": records})
+        size = source.tell()
+    if file["newest"]:
+        bronze.rename(draft, file["stored_name"])
+    chunks[-1]["end"], row_count = (size, records) if file["is_csv"] else (0, 1)
+    return {**file, "size_bytes": size, "row_count": row_count, "header_bytes": header_bytes, "chunks": chunks}
+
+
+class _Place(NamedTuple):
+    """A folder as executors reach it."""
+
+    file_system: fs.FileSystem
+    path: str
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self.file_system.open_input_file(f"{self.path}/{name}")
+
+    def create(self, name: str) -> pa.NativeFile:
+        return self.file_system.open_output_stream(f"{self.path}/{name}", compression=None)
+
+    def rename(self, name: str, new_name: str) -> None:
+        self.file_system.move(f"{self.path}/{name}", f"{self.path}/{new_name}")
+
+
+def _locate(folder: str) -> _Place:
+    if folder.startswith("file:") or ":/" not in folder:
+        return _Place(fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file:")))
+    return _Place(*fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1)))

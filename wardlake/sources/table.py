@@ -1,249 +1,270 @@
-"""A Parquet folder that takes appends and upserts without being rewritten.
+"""Partitioned Parquet whose files are exchanged by an atomic switch.
 
-``replace`` writes ordinary Parquet into the folder. A later write adds its rows in a subfolder of ``_changes``, and
-the keys whose earlier rows it supersedes in another. It then adds a numbered file under ``_commits`` that names the
-folders which now make up the table. Readers follow the last such file, so a job that stops midway leaves the table
-as it was. A table has one writer at a time.
-
-This is the least that the merges and streams need where no table format is on Spark's class path. All rows are
-read, joined and written by Spark; only the folder names pass through here.
+``replace`` writes ordinary Parquet into the table's folder. A later write looks only at the partitions of the keys
+that it brings, rewrites only the files that hold one of them, and puts the new files below ``_changes``. A numbered
+file in ``_versions`` then lists the files that make up the table. Reading is a plain scan of the last such list, so a
+job that stops midway leaves the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.entities import Schema, ddl
-from wardlake.functions.columns import or_zero
-from wardlake.operators.joins import screen, with_matches, without_matches
+from wardlake.operators.joins import with_matches, without_matches
 from wardlake.sources.files import Folder
 from wardlake.sources.scratch import Stored, measured, snapshot
 
 Note = Mapping[str, Any]
 
-# Once this many lists of superseded keys have piled up, they are folded into one.
-MAX_REMOVAL_FOLDERS = 16
+
+def _unique() -> str:
+    return uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
-class Commit:
-    """A state of a table.
+class Version:
+    """A state of a table. In the ``note`` a job keeps how far it has applied its input.
 
-    It holds the rows in the ``parts`` folders, except those whose key a later commit put into a ``removals`` folder.
-    ``written`` is the part that this commit added. In the ``note`` a job keeps how far it has applied its input.
+    The ``stamp`` changes whenever the rows do, and the ``lineage`` only when some are withdrawn.
     """
 
-    number: int
-    generation: str
-    parts: list[str]
-    removals: list[str] = field(default_factory=list)
-    written: str | None = None
+    files: list[str]
     note: Note = field(default_factory=dict)
+    number: int = 0
+    stamp: str = field(default_factory=_unique)
+    lineage: str = field(default_factory=_unique)
 
-    @property
-    def cursor(self) -> str:
-        """Names this state, also across a ``replace``, which numbers the commits from 0 again."""
-        return f"{self.generation}/{self.number}"
 
-    def successor(self, note: Note | None = None) -> Commit:
-        """The draft of the next state, with one more part."""
-        number = self.number + 1
-        part = f"_changes/{number}-{uuid.uuid4().hex}"
-        return replace(self, number=number, parts=[*self.parts, part], written=part, note=note or self.note)
+@dataclass(frozen=True)
+class Change:
+    """The step between two stamps: the ``rows`` written, each with the ``previous`` one, or None if that is unknown."""
 
+    before: str | None
+    after: str
+    rows: DataFrame | None = None
 
-class Table:
-    """A stored table. An upsert replaces all rows that share its ``keys``, which need not be unique.
 
-    ``sorted_by`` names a time column; added rows are then sorted by its month, so that lookups skip other months.
-    Tables that name the same folder for their ``commits`` change together or not at all.
-    """
+@dataclass(frozen=True)
+class Table:
+    """A stored table, whose ``keys`` need not be unique. ``partition`` is a number that follows from the keys."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str] = (),
-        sorted_by: str | None = None,
-        commits: str | None = None,
-    ):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._sorted_by = sorted_by
-        self._folder = Folder(spark, path)
-        self._commits = Folder(spark, commits or f"{path}/_commits")
+    spark: SparkSession
+    path: str
+    schema: Schema
+    keys: Sequence[str] = ()
+    partition: Callable[[], Column] | None = None
+    versions_path: str | None = None
 
     def exists(self) -> bool:
-        return self._commits.holds("0.json") or self._folder.holds("_SUCCESS")
+        return self._versions.holds("0.json") or self._folder.holds("_SUCCESS")
 
     def create(self) -> Table:
-        """Make an empty table unless there is one. The remains of a failed ``replace`` are not mistaken for none."""
+        """Make an empty table unless there is one. The remains of a failed rewrite are not mistaken for none."""
         if not self.exists():
-            if self._folder.exists() and not self._commits.exists():
-                raise FileNotFoundError(f"the last rebuild of {self.path} did not finish; run it again first")
-            self.commit(Commit(0, uuid.uuid4().hex, []))
+            if (self._folder.exists() and not self._versions.exists()) or self._spare.has_rows():
+                raise FileNotFoundError(f"the last rebuild or compaction of {self.path} did not finish; run it again")
+            self._publish(Version([]))
         return self
 
-    def head(self) -> Commit:
-        """The current state. Commits are numbered without gaps, so doubling steps find the last one."""
+    def has_rows(self) -> bool:
+        return self.exists() and bool(self.head().files)
+
+    def note(self) -> Note:
+        """The current note, which is empty if there is no table."""
+        return self.head().note if self.exists() else {}
+
+    def head(self) -> Version:
+        """The current version. Versions are numbered without gaps, so doubling steps find the last one."""
         number, step = 0, 1
         while step:
-            if self._commits.holds(f"{number + step}.json"):
+            if self._versions.holds(f"{number + step}.json"):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return self._state(number)
-
-    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. Later appends and upserts do not change what the result shows.
-
-        ``keep`` filters the rows, typically by a semi join. It runs before superseded rows are taken out, so that
-        looking up a few keys never shuffles the table.
-        """
-        head = self.head()
-        if not head.removals:
-            return keep(self._scan(head.parts))
-        rows = keep(self._scan(head.parts, _commit="int"))
-        removed = self._scan(head.removals, _commit="int")
-        same_key = [rows[key].eqNullSafe(removed[key]) for key in self.keys]
-        is_older = or_zero(rows["_commit"]) < removed["_commit"]
-        return rows.join(removed, [*same_key, is_older], "left_anti").drop("_commit")
-
-    def lookup(self, wanted: Stored) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        return self.read(lambda rows: screen(rows, wanted, self.keys).join(wanted.rows, self.keys, "left_semi"))
-
-    def changes_since(self, cursor: str | None) -> DataFrame | None:
-        """The rows written after a state, or None if the table does not descend from that state.
-
-        Rows from ``merge`` hold the row they displaced in ``previous``.
-        """
-        states = self._states_from(cursor)
-        return self._scan_changes([state.written for state in states[1:] if state.written]) if states else None
-
-    def has_only_grown_since(self, cursor: str | None) -> bool:
-        """Whether the table descends from a state, and no row has been superseded since."""
-        states = self._states_from(cursor)
-        return bool(states) and all(set(state.removals) <= set(states[0].removals) for state in states)
-
-    def replace(self, rows: DataFrame, note: Note | None = None) -> int:
+        if self._versions.holds(f"{number}.json"):
+            return Version(**json.loads(self._versions.read(f"{number}.json")))
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        written_by_another_tool = str(self._folder.modified_millis("_SUCCESS"))
+        return Version(self._files_in(""), stamp=written_by_another_tool, lineage=written_by_another_tool)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or at least those of some partitions. Later merges do not change what the result shows."""
+        return self._scan(self._files_of(self.head(), partitions))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``, which is read twice."""
+        return with_matches(self.read(wanted.agg(self._partitions()).first()[0]), wanted, self.keys)
+
+    def unseen(self, rows: DataFrame) -> Stored:
+        """The distinct rows that the table does not hold yet."""
+        offered = snapshot(rows.select(*self.schema).distinct(), partitions=self._partitions())
+        if not self.has_rows():
+            return offered
+        # The offered rows first narrow the stored ones where they lie, so that those need not be shuffled.
+        held = with_matches(self.read(offered.metrics["partitions"]), offered.rows, self.schema)
+        return snapshot(without_matches(offered.rows, held, self.schema))
+
+    def replace(self, rows: DataFrame, note: Note | None = None, partitioned: bool = False) -> int:
         """Overwrite the whole folder with plain Parquet and return the number of rows."""
-        observed, observation = measured(rows.select(*self.schema))
-        observed.write.mode("overwrite").parquet(self.path)
-        self.commit(Commit(0, uuid.uuid4().hex, [""], note=note or {}))
-        return observation.get["count"]
+        count = self._write(rows, "", partitioned)
+        self._publish(Version(self._files_in("") if count else [], note or {}))
+        return count
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, note: Note | None = None) -> None:
         """Add rows whose keys are new."""
-        self.commit(self.stage(rows, self.head().successor()))
+        self._exchange(self.head(), [], rows, rows, note)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the distinct rows that have not been added before, so that offering rows twice is harmless."""
-        head = self.head()
-        rows = rows.select(*self.schema).distinct()
-        if head.parts:
-            offered = snapshot(rows, months=F.collect_set(self._month()))
-            if not offered.count:
-                return
-            in_offered_months = F.isnull("_month") | F.col("_month").isin(offered.metrics["months"])
-            held = screen(self._scan(head.parts, _month="int").where(in_offered_months), offered, self.schema)
-            # The small side filters the table where it lies; only the rows already held are shuffled.
-            rows = without_matches(offered.rows, with_matches(held, offered.rows, self.schema), self.schema)
-        self.append(rows)
+        self.append(self.unseen(rows).rows if self.has_rows() else rows.select(*self.schema).distinct())
 
     def upsert(self, rows: DataFrame, dropping: DataFrame | None = None, note: Note | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, and remove those of keys found only in ``dropping``."""
         head = self.head()
-        draft = self.stage(rows, head.successor(note))
-        if head.parts:
-            stored, offered = (self._scan(parts).select(*self.keys) for parts in (head.parts, [draft.written]))
-            if dropping is not None:
-                offered = offered.union(dropping.select(*self.keys))
-            draft = self._stage_removals(with_matches(stored.distinct(), offered.distinct(), self.keys), draft)
-        self.commit(draft)
+        if not head.files:
+            self.append(rows, note)
+            return
+        rows = snapshot(rows.select(*self.schema)).rows
+        named = rows.select(*self.keys)
+        if dropping is not None:
+            named = named.union(dropping.select(*self.keys))
+        keys = snapshot(named.distinct(), partitions=self._partitions())
+        holders = with_matches(self._with_origin(head, keys), keys.rows, self.keys).agg(F.collect_set("_file"))
+        self._exchange(head, holders.first()[0], keys.rows, rows, note)
+
+    def compare(
+        self, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | bool = True, **metrics: Column
+    ) -> Stored:
+        """The first half of ``merge``: the rows that it would write, each with the ``previous`` one."""
+        arriving = snapshot(rows, partitions=self._partitions())
+        whole_row, is_new = F.struct(*self.schema), F.isnull("previous")
+        held = with_matches(self._with_origin(self.head(), arriving), arriving.rows, self.keys)
+        same_key = [F.equal_null(key, f"previous.{key}") for key in self.keys]
+        pairs = arriving.rows.join(held.select(whole_row.alias("previous"), "_file"), same_key, "left")
+        updates = {name: F.when(is_new, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
+        changed = pairs.where(is_new | when).withColumns(updates).where(~F.equal_null(whole_row, "previous"))
+        return snapshot(changed, files=F.collect_set("_file"), **metrics)
+
+    def apply(self, changed: Stored, note: Note | None = None) -> Change:
+        """The second half of ``merge``: write what ``compare`` has found."""
+        head = self.head()
+        after = self._exchange(head, changed.metrics["files"], changed.rows, changed.rows, note)
+        return Change(head.stamp, after, changed.rows.select(*self.schema, "previous"))
 
-    def merge(self, rows: DataFrame, update: Mapping[str, Column] | None = None, when: Column | bool = True) -> None:
-        """SQL's MERGE for one row per key: insert new keys, update the others, and write only what changes.
+    def merge(
+        self,
+        rows: DataFrame,
+        update: Mapping[str, Column] | None = None,
+        when: Column | bool = True,
+        note: Note | None = None,
+    ) -> Change:
+        """SQL's MERGE for one row per key: insert the new keys and update the others.
 
         ``update`` and ``when`` see the arriving row's columns and the stored row as the struct ``previous``.
         Columns that ``update`` leaves out take the arriving value.
         """
         head = self.head()
-        if not head.parts:
-            self.append(rows)
-            return
-        arriving = snapshot(rows.select(*self.schema))
-        if not arriving.count:
-            return
-        whole_row, is_new = F.struct(*self.schema), F.isnull("previous")
-        rivals = self.lookup(arriving).select(*self.keys, whole_row.alias("previous"))
-        pairs = arriving.rows.join(rivals, self.keys, "left")
-        updates = {name: F.when(is_new, F.col(name)).otherwise(value) for name, value in (update or {}).items()}
-        changed = pairs.where(is_new | when).withColumns(updates).where(~F.equal_null(whole_row, "previous"))
-        draft = self.stage(changed, head.successor())
-        self.commit(self._stage_removals(self._scan_changes([draft.written]).where(~is_new), draft))
+        if head.files:
+            return self.apply(self.compare(rows.select(*self.schema), update, when), note)
+        after, nothing = self._exchange(head, [], rows, rows, note), F.lit(None).cast(f"struct<{ddl(self.schema)}>")
+        return Change(head.stamp, after, self.read().withColumn("previous", nothing))
 
     def compact(self) -> None:
-        """Rewrite the current rows as one part, so that reads are a plain scan again. Older folders stay in place."""
-        head = self.head()
-        if len(head.parts) > 1:
-            draft = self.stage(self.read().hint("rebalance"), head.successor())
-            self.commit(replace(draft, parts=[draft.written], removals=[], written=None))
-
-    def stage(self, rows: DataFrame, draft: Commit) -> Commit:
-        """Write the new part of a draft. No reader sees it until the draft is committed."""
-        columns = [*self.schema, "previous"] if "previous" in rows.columns else self.schema
-        rows = rows.select(*columns, F.lit(draft.number).alias("_commit"))
-        if self._sorted_by:
-            rows = rows.withColumn("_month", self._month()).sortWithinPartitions("_month")
-        rows.write.parquet(f"{self.path}/{draft.written}")
-        return draft
-
-    def commit(self, draft: Commit) -> None:
-        """Make a draft the current state. This fails if another writer has committed since the draft was made."""
-        self._commits.publish(f"{draft.number}.json", json.dumps(asdict(draft)))
-
-    def _stage_removals(self, displaced: DataFrame, draft: Commit) -> Commit:
-        """Have a draft supersede the earlier rows of some keys. Mere inserts leave no trace that readers pay for."""
-        keys = displaced.select(*self.keys, F.lit(draft.number).alias("_commit"))
-        kept, folder = draft.removals, f"{draft.written}-removals"
-        if len(kept) >= MAX_REMOVAL_FOLDERS:
-            earlier = self._scan(kept, _commit="int").select(*keys.columns)
-            kept, keys = [], keys.union(earlier).groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-        observed, observation = measured(keys)
-        observed.write.parquet(f"{self.path}/{folder}")
-        return replace(draft, removals=[*kept, folder]) if observation.get["count"] else draft
-
-    def _month(self) -> Column:
-        return or_zero(F.year(self._sorted_by) * 100 + F.month(self._sorted_by)) if self._sorted_by else F.lit(0)
-
-    def _state(self, number: int) -> Commit:
-        if self._commits.holds(f"{number}.json"):
-            return Commit(**json.loads(self._commits.read(f"{number}.json")))
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        # Plain Parquet from another tool is a new generation each time it is written.
-        return Commit(0, f"plain-{self._folder.modified_millis('_SUCCESS')}", [""])
+        """Leave the current rows as the plain folder, for any Parquet reader, and free the space of all others.
 
-    def _states_from(self, cursor: str | None) -> list[Commit]:
-        """The state that a cursor names and all later ones; none if the table does not descend from it."""
-        head = self.head()
-        generation, _, first = (cursor or "").partition("/")
-        return [self._state(n) for n in range(int(first), head.number + 1)] if generation == head.generation else []
-
-    def _scan_changes(self, parts: Sequence[str]) -> DataFrame:
-        return self._scan(parts, previous=f"struct<{ddl(self.schema)}>")
-
-    def _scan(self, folders: Sequence[str], **more_columns: str) -> DataFrame:
-        schema = ddl({**self.schema, **more_columns})
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops any join with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        The rows wait in a spare table meanwhile, from which a stopped compaction is finished by the next one.
+        """
+        spare = self._spare
+        if self.exists() and self.head().number:
+            spare._become(self)
+        elif self.exists() or not spare.has_rows():
+            return
+        self._become(spare)
+        spare.replace(self._scan([]))
+
+    def stage(self, rows: DataFrame, folder: str) -> None:
+        """Write a subfolder that no reader sees before a ``switch`` names it."""
+        self._write(rows, folder, partitioned=False)
+
+    def switch(self, head: Version, files: list[str]) -> None:
+        """Follow a version by another, for all tables that share the versions. Fails if another writer was faster."""
+        self._publish(replace(head, files=files, number=head.number + 1, stamp=_unique()))
+
+    def _exchange(self, head: Version, uris: Iterable[str], keys: DataFrame, rows: DataFrame, note: Note | None) -> str:
+        """Rewrite some files without ``keys`` and with ``rows``, switch to the result, and return its stamp."""
+        retired, folder = set(map(self._name_of, uris)), f"_changes/{_unique()}"
+        kept = without_matches(self._scan(sorted(retired)), keys, self.keys) if retired else self._scan([])
+        written = self._write(kept.unionByName(rows.select(*self.schema)), folder, partitioned=True)
+        files = [name for name in head.files if name not in retired] + (self._files_in(folder) if written else [])
+        stamp, lineage = head.stamp if files == head.files else _unique(), _unique() if retired else head.lineage
+        version = Version(files, {**head.note, **(note or {})}, head.number, stamp, lineage)
+        if version != head:
+            self._publish(replace(version, number=head.number + 1))
+        return stamp
+
+    def _become(self, other: Table) -> None:
+        count = self._write(other.read() if self.partition else other.read().hint("rebalance"), "", partitioned=True)
+        self._publish(replace(other.head(), files=self._files_in("") if count else [], number=0))
+
+    def _write(self, rows: DataFrame, folder: str, partitioned: bool) -> int:
+        rows, by = rows.select(*(F.col(name).cast(kind) for name, kind in self.schema.items())), []
+        if partitioned and self.partition:
+            # Rebalancing gives a small partition one file, and shares a large one among many tasks.
+            rows, by = rows.withColumn("part", self.partition()).hint("rebalance", "part"), ["part"]
+        observed, observation = measured(rows)
+        writer = observed.write.partitionBy(*by).option("partitionOverwriteMode", "static")
+        writer.mode("error" if folder else "overwrite").parquet(f"{self.path}/{folder}")
+        return observation.get["count"]
+
+    def _publish(self, version: Version) -> None:
+        self._versions.publish(f"{version.number}.json", json.dumps(asdict(version)))
+
+    def _partitions(self) -> Column:
+        return F.collect_set(self.partition() if self.partition else F.lit(0))
+
+    def _files_of(self, version: Version, partitions: Collection[int] | None) -> list[str]:
+        """The files of some partitions, and those that were written without any."""
+        found = ((name, re.search(r"(?:^|/)part=(-?\d+)/", name)) for name in version.files)
+        return [name for name, part in found if partitions is None or not part or int(part[1]) in partitions]
+
+    def _with_origin(self, version: Version, arriving: Stored) -> DataFrame:
+        files = self._files_of(version, set(arriving.metrics["partitions"]))
+        return self._scan(files).withColumn("_file", F.col("_metadata.file_path") if files else F.lit(""))
+
+    def _files_in(self, folder: str) -> list[str]:
+        return sorted(map(self._name_of, self._scan([folder]).inputFiles()))
+
+    def _name_of(self, uri: str) -> str:
+        """A file's path below the table's folder."""
+        return unquote("/".join(re.split("/+", uri)[len(re.split("/+", self._folder.uri)) :]))
+
+    def _scan(self, files: Sequence[str]) -> DataFrame:
+        if not files:
+            columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items())
+            # The filter tells the optimizer that there are no rows, so it drops any join with them.
+            return self.spark.range(0).where("false").select(*columns)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.path}/{name}" for name in files))
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _versions(self) -> Folder:
+        return Folder(self.spark, self.versions_path or f"{self.path}/_versions")
+
+    @property
+    def _spare(self) -> Table:
+        return replace(self, path=f"{self.path}.spare")

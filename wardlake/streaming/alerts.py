@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS
+from wardlake.functions.partitions import by_month, month_number
 from wardlake.functions.times import day_of, plus_hours
 from wardlake.operators.joins import salted_join
 from wardlake.plans.silver import identified
 from wardlake.session import run_together
 from wardlake.sources.lake import Lake
-from wardlake.sources.scratch import checkpoint, snapshot
+from wardlake.sources.scratch import snapshot
 from wardlake.sources.table import Table
 from wardlake.streaming.running import drain, each_batch
 
@@ -25,14 +26,14 @@ _ADMISSION = {**_STAY, "provider_id": "string", "admit_time": "timestamp_ntz"}
 def abnormal_alerts(lake: Lake) -> Table:
     """One row per abnormal reading in the first day of a stay and provider to be told."""
     schema = {"observation_id": "string", **_STAY, "provider_id": "string", "effective_time": "timestamp_ntz"}
-    return lake.table("gold/abnormal_alerts", schema, sorted_by="effective_time")
+    return lake.table("gold/abnormal_alerts", schema, partition=by_month("effective_time"))
 
 
 def alert_inputs(lake: Lake) -> tuple[Table, Table]:
     """The abnormal readings and the admissions seen so far, each waiting for a match from the other stream."""
     return (
-        lake.table("silver/alert_readings", _READING, sorted_by="effective_time"),
-        lake.table("silver/alert_admissions", _ADMISSION, sorted_by="admit_time"),
+        lake.table("silver/alert_readings", _READING, partition=by_month("effective_time")),
+        lake.table("silver/alert_admissions", _ADMISSION, partition=by_month("admit_time")),
     )
 
 
@@ -46,8 +47,8 @@ def raise_alerts(lake: Lake, raw_encounters: DataFrame, raw_observations: DataFr
         readings = batch.where("effective_time IS NOT NULL").select(*_READING)
         admissions = batch.where("admit_time IS NOT NULL").select(*_ADMISSION)
         matches = _match(
-            readings.unionByName(_earlier_rows(seen_readings, admissions)),
-            admissions.unionByName(_earlier_rows(seen_admissions, readings)),
+            readings.unionByName(_earlier_rows(seen_readings, "effective_time", admissions, "admit_time", 1)),
+            admissions.unionByName(_earlier_rows(seen_admissions, "admit_time", readings, "effective_time", -1)),
         )
         additions = ((raised, matches), (seen_readings, readings), (seen_admissions, admissions))
         run_together(lake.spark, [partial(table.append_unseen, new) for table, new in additions])
@@ -57,12 +58,14 @@ def raise_alerts(lake: Lake, raw_encounters: DataFrame, raw_observations: DataFr
     drain(lake, abnormal_alerts=each_batch(abnormal.unionByName(attended, allowMissingColumns=True), apply))
 
 
-def _earlier_rows(seen: Table, arriving: DataFrame) -> DataFrame:
-    """What one stream has brought so far for the stays for which the other one brings something now."""
-    if not seen.head().parts:
+def _earlier_rows(seen: Table, seen_time: str, arriving: DataFrame, time: str, other_day: int) -> DataFrame:
+    """What one stream has brought for the stays that the other brings now, on the same day or one next to it."""
+    if not seen.has_rows():
         return seen.read()
-    stays = checkpoint(arriving.select(*_STAY).distinct())
-    return salted_join(seen.read(), stays, list(_STAY), "left_semi", spread_by=list(seen.schema))
+    days = F.explode(F.array(day_of(time), F.date_add(day_of(time), other_day))).alias("day")
+    wanted = snapshot(arriving.select(*_STAY, days).distinct(), months=F.collect_set(month_number("day")))
+    dated = seen.read(wanted.metrics["months"]).withColumn("day", day_of(seen_time))
+    return salted_join(dated, wanted, [*_STAY, "day"], "left_semi", spread_by=list(seen.schema)).drop("day")
 
 
 def _match(readings: DataFrame, admissions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Hourly figures per vital sign, as a stateful aggregation over the observation stream."""
+"""Hourly figures per vital sign, to which each batch of the observation stream adds its own."""
 
 from __future__ import annotations
 
@@ -6,47 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.entities import OBSERVATIONS
+from wardlake.functions.columns import or_zero
+from wardlake.functions.partitions import by_month
 from wardlake.functions.times import follows_within, hour_of
 from wardlake.plans.silver import identified
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
-from wardlake.streaming.running import drain, each_batch
-
-# Every shuffle partition becomes a state store that each batch writes to, and hours and vital signs are few.
-STATE_PARTITIONS = 8
+from wardlake.streaming.running import drain
 
 
 def hourly_vitals(lake: Lake) -> Table:
     """Counts and value ranges per hour, vital sign and unit."""
     keys = {"hour_start": "timestamp_ntz", "observation_code": "string", "unit": "string"}
-    counts = {"readings": "bigint", "abnormal_readings": "bigint"}
-    values = {"min_value": "double", "avg_value": "double", "max_value": "double"}
-    return lake.table("gold/hourly_vitals", {**keys, **counts, **values}, list(keys))
+    counts = {"readings": "bigint", "abnormal_readings": "bigint", "value_count": "bigint"}
+    values = {"min_value": "double", "avg_value": "double", "max_value": "double", "value_sum": "double"}
+    return lake.table("gold/hourly_vitals", {**keys, **counts, **values}, list(keys), by_month("hour_start"))
 
 
 def aggregate_hourly_vitals(lake: Lake, raw: DataFrame, max_delay_hours: int = 168) -> None:
     """Keep ``hourly_vitals`` current, and send late and future-dated rows to ``quarantine/untimely_observations``.
 
     Lateness is judged per row against its own landing time. A watermark would judge it against the other rows,
-    and one future-dated reading would make all the rest late. The state is one row per hour and vital sign.
+    and one future-dated reading would make all the rest late. The table notes the last batch that it has taken in.
     """
     readings = identified(raw, OBSERVATIONS)
     # A reading without a time is neither timely nor untimely.
     is_timely = follows_within("effective_time", "landed_at", max_delay_hours)
-    hours = (
-        readings.where(is_timely)
-        .groupBy(hour_of("effective_time").alias("hour_start"), "observation_code", "unit")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if("abnormal_flag").alias("abnormal_readings"),
-            F.min("observation_value").alias("min_value"),
-            F.avg("observation_value").alias("avg_value"),
-            F.max("observation_value").alias("max_value"),
-        )
-    )
+    table = hourly_vitals(lake).create()
+    sums = ("readings", "abnormal_readings", "value_count", "value_sum")
+    update = {name: F.col(name) + F.col(f"previous.{name}") for name in sums}
+    update["avg_value"] = F.try_divide(update["value_sum"], update["value_count"])
+    update["min_value"] = F.least("min_value", "previous.min_value")
+    update["max_value"] = F.greatest("max_value", "previous.max_value")
+
+    def add(rows: DataFrame, batch: int) -> None:
+        if batch != table.note().get("batch"):
+            table.merge(_hours(rows), update, note={"batch": batch})
+
     untimely = readings.where(~is_timely).writeStream.format("parquet")
     drain(
         lake,
-        hourly_vitals=each_batch(hours, hourly_vitals(lake).create().upsert).outputMode("update"),
+        hourly_vitals=readings.where(is_timely).writeStream.foreachBatch(add),
         untimely_observations=untimely.option("path", lake.path("quarantine/untimely_observations")),
     )
+
+
+def _hours(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(hour_of("effective_time").alias("hour_start"), "observation_code", "unit").agg(
+        F.count("*").alias("readings"),
+        F.count_if("abnormal_flag").alias("abnormal_readings"),
+        F.count("observation_value").alias("value_count"),
+        F.min("observation_value").alias("min_value"),
+        F.avg("observation_value").alias("avg_value"),
+        F.max("observation_value").alias("max_value"),
+        or_zero(F.sum("observation_value")).alias("value_sum"),
+    )

@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, Entity
 from wardlake.plans.gold import PATIENT_360
 from wardlake.plans.ingest import bronze_objects
-from wardlake.session import with_few_partitions
-from wardlake.sources.datasets import spread_for_parsing, stream_dataset
+from wardlake.sources.datasets import stream_dataset
 from wardlake.sources.lake import Lake
 from wardlake.streaming import alerts, hourly, sessions, tables
 
 
 def _raw_stream(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    name = f"raw_{entity.name}"
-    return spread_for_parsing(stream_dataset(spark, data_dir, name), data_dir, name)
+    return stream_dataset(spark, data_dir, f"raw_{entity.name}")
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -73,9 +71,8 @@ def stream_hourly_vitals(spark: SparkSession, data_dir: str, lake: Lake | None =
     count as delivered, so resends count again.
     """
     lake = lake or Lake.scratch(spark)
-    readings = _raw_stream(with_few_partitions(spark, hourly.STATE_PARTITIONS), data_dir, OBSERVATIONS)
-    hourly.aggregate_hourly_vitals(lake, readings)
-    return hourly.hourly_vitals(lake).read()
+    hourly.aggregate_hourly_vitals(lake, _raw_stream(spark, data_dir, OBSERVATIONS))
+    return hourly.hourly_vitals(lake).read().drop("value_count", "value_sum")
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ are joined with the pieces that new readings form, so a reading counts however l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlake.entities import OBSERVATIONS
 from wardlake.functions.columns import is_true
+from wardlake.functions.partitions import by_month, month_number
 from wardlake.functions.times import day_of, seconds_between
 from wardlake.plans.silver import identified
 from wardlake.sources.lake import Lake
@@ -18,17 +19,24 @@ from wardlake.sources.scratch import snapshot
 from wardlake.sources.table import Table
 from wardlake.streaming.running import drain, each_batch
 
+_SEVERAL_MONTHS = -1
+
 
 def monitoring_sessions(lake: Lake) -> Table:
-    """One row per session, stored by patient."""
+    """One row per session, stored by month. The few that reach over several months are stored together."""
     times = {"session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
     schema = {"patient_id": "string", **times, "readings": "bigint", "abnormal_readings": "bigint"}
-    return lake.table("gold/monitoring_sessions", schema, ["patient_id"])
+    return lake.table("gold/monitoring_sessions", schema, ["patient_id", *times], _partition)
+
+
+def _partition() -> Column:
+    first, last = month_number("session_start"), month_number("session_end")
+    return F.when(first == last, first).otherwise(_SEVERAL_MONTHS)
 
 
 def session_readings(lake: Lake) -> Table:
     """The readings seen so far, by which resends are recognised."""
-    return lake.table("silver/session_readings", OBSERVATIONS.schema, sorted_by="effective_time")
+    return lake.table("silver/session_readings", OBSERVATIONS.schema, partition=by_month("effective_time"))
 
 
 def track_sessions(lake: Lake, raw: DataFrame, max_gap_minutes: int = 30) -> None:
@@ -36,19 +44,33 @@ def track_sessions(lake: Lake, raw: DataFrame, max_gap_minutes: int = 30) -> Non
     seen, sessions = session_readings(lake).create(), monitoring_sessions(lake).create()
 
     def apply(rows: DataFrame) -> None:
-        seen.append_unseen(rows)
-        fresh = seen.changes_since(sessions.head().note.get("readings"))
-        if fresh is None:
-            pieces = _pieces(seen.read(), max_gap_minutes)
-        else:
-            new = snapshot(_pieces(fresh, max_gap_minutes))
-            pieces = new.rows.unionByName(sessions.lookup(new))
-        sessions.upsert(_join_pieces(pieces, max_gap_minutes), note={"readings": seen.head().cursor})
+        fresh, seen_so_far = seen.unseen(rows), seen.head().stamp
+        if not fresh.count:
+            return
+        # After a stop between the two tables Spark replays the same batch, which the note then shows as counted.
+        if sessions.note().get("counted_after") != seen_so_far:
+            new = snapshot(_pieces(fresh.rows, max_gap_minutes)).rows
+            neighbours = _sessions_near(sessions, new, max_gap_minutes)
+            united = _join_pieces(new.unionByName(neighbours), max_gap_minutes)
+            sessions.upsert(united, dropping=neighbours, note={"counted_after": seen_so_far})
+        seen.append(fresh.rows)
 
     readings = identified(raw.select(*OBSERVATIONS.columns), OBSERVATIONS)
     drain(lake, monitoring_sessions=each_batch(readings, apply))
 
 
+def _sessions_near(sessions: Table, pieces: DataFrame, minutes: int) -> DataFrame:
+    """The stored sessions that a patient has on the days which their new pieces come within the gap of."""
+    if not sessions.has_rows():
+        return sessions.read()
+    start, end, gap = F.col("session_start"), F.col("session_end"), F.make_dt_interval(mins=F.lit(minutes))
+    reached = pieces.select("patient_id", F.explode(F.sequence(day_of(start - gap), day_of(end + gap))).alias("day"))
+    days = snapshot(reached.distinct(), months=F.collect_set(month_number("day")))
+    stored = sessions.read({*days.metrics["months"], _SEVERAL_MONTHS})
+    daily = stored.withColumn("day", F.explode(F.sequence(day_of(start), day_of(end))))
+    return snapshot(daily.join(days.rows, ["patient_id", "day"], "left_semi").drop("day").distinct()).rows
+
+
 def _pieces(readings: DataFrame, minutes: int) -> DataFrame:
     """Readings in one slot of the gap's length always share a session, so the busiest patient has one row per slot."""
     singles = readings.where("effective_time IS NOT NULL").select(

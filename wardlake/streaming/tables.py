@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, Entity
 from wardlake.functions.columns import nulls_last
+from wardlake.functions.partitions import by_id_range, by_month
 from wardlake.functions.times import latest_first
 from wardlake.plans.gold import GoldTable
 from wardlake.plans.ingest import DEFAULT_SOURCE, ingest
 from wardlake.plans.silver import absorb, identified
-from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 from wardlake.streaming.running import drain, each_batch
@@ -27,7 +27,7 @@ def land_files(lake: Lake, files: DataFrame, source_name: str = DEFAULT_SOURCE)
 
 def observation_records(lake: Lake) -> Table:
     """Every distinct observation record, corrections included. Rows are only ever added."""
-    return lake.table("silver/observation_records", OBSERVATIONS.schema, sorted_by="effective_time")
+    return lake.table("silver/observation_records", OBSERVATIONS.schema, partition=by_month("effective_time"))
 
 
 def append_observations(lake: Lake, raw: DataFrame) -> None:
@@ -39,7 +39,7 @@ def append_observations(lake: Lake, raw: DataFrame) -> None:
 def current_encounters(lake: Lake) -> Table:
     """Each encounter's newest state, with when that and its first state landed."""
     schema = {**ENCOUNTERS.schema, "landed_at": "timestamp_ntz", "first_landed_at": "timestamp_ntz"}
-    return lake.table("silver/current_encounters", schema, ["encounter_id"])
+    return lake.table("silver/current_encounters", schema, ["encounter_id"], by_id_range("encounter_id"))
 
 
 def upsert_encounters(lake: Lake, raw: DataFrame) -> None:
@@ -67,8 +67,8 @@ def maintain_gold(lake: Lake, gold: GoldTable, raw: Mapping[Entity, DataFrame])
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def apply(rows: DataFrame) -> None:
-        for_each(lake.spark, gold.inputs, lambda each: absorb(lake, each, rows.where(F.col("entity") == each.name)))
-        gold.refresh(lake)
+        gold.refresh(lake, lambda entity: absorb(lake, entity, rows.where(F.col("entity") == entity.name)))
 
-    gold.table(lake).create()
+    # A gold table that a stop has left unfinished is derived again when Spark replays the batch.
     drain(lake, **{gold.name: each_batch(arrivals, apply)})
+    gold.table(lake).create()
