@@ -70,6 +70,15 @@ def test_from_the_landing_folder_to_tested_marts_and_exports(spark, lake, delive
     assert_same_rows(spark.read.parquet(str(tmp_path / "health")).select("last_status"), [("SUCCESS",)] * 5)
 
 
+def test_the_daily_job_builds_the_marts_even_if_a_check_then_fails(spark, lake, deliver, warehouse, tmp_path):
+    arguments = "daily", "--lake", lake.root, "--landing", tmp_path / "landing", *warehouse
+    assert wardlake(*arguments) == 0
+    (tmp_path / "landing" / "encounters_2.csv").write_text("encounter_id,patient_id\nE2,P2")
+    assert wardlake(*arguments) == 1
+    mart = spark.table(f"{tmp_path.name}.patient_summary")
+    assert_same_rows(mart.select("patient_id", "total_encounters"), [("P1", 1), ("P2", 1)])
+
+
 def test_a_failed_expectation_fails_the_command(lake, deliver, warehouse, capsys):
     deliver("_2", {ENCOUNTERS: ["E2,P2,DR1,inpatient,2026-03-02,2026-03-01,ICU"]})
     assert wardlake("clean", "--lake", lake.root) == 0
@@ -94,14 +103,14 @@ def test_a_refresh_takes_in_a_file_whatever_its_modification_time(spark, lake, d
 
 def test_a_refresh_withdraws_the_rows_of_a_file_that_came_again(lake, deliver):
     assert wardlake("refresh", "--lake", lake.root) == 0
-    patients = lake.silver(PATIENTS).head()
+    patients = lake.silver(PATIENTS).head().files
     deliver("", {OBSERVATIONS: ["O2,P2,,spo2,97,%,2026-03-02T07:00:00,False"]})
     assert wardlake("refresh", "--lake", lake.root) == 0
     assert_same_rows(gold_counts(lake), [("P1", 1, 0), ("P2", 0, 1)])
-    assert lake.silver(PATIENTS).head() == patients
+    assert lake.silver(PATIENTS).head().files == patients
 
 
-def test_corrections_reach_silver(lake, deliver, tmp_path):
+def test_corrections_reach_silver_and_stay_there(spark, lake, deliver, warehouse, tmp_path):
     assert wardlake("clean", "--lake", lake.root) == wardlake("by-day", "--lake", lake.root) == 0
     deliver("_2", {ENCOUNTERS: ["E1,P1,DR9,,,,"], OBSERVATIONS: ["O1,P1,E1,heart_rate,103,bpm,2026-03-02,False"]})
     (tmp_path / "P2.json").write_text('{"resourceType": "Patient", "id": "P2", "address": [{"city": "Oakton"}]}')
@@ -110,10 +119,23 @@ def test_corrections_reach_silver(lake, deliver, tmp_path):
     assert wardlake("merge-resources", "--lake", lake.root, "--documents", tmp_path) == 0
     assert wardlake("by-day", "--lake", lake.root, "--since", "2000-01-01") == 0
 
-    assert_same_rows(lake.silver(ENCOUNTERS).read().select("provider_id"), [("DR9",)])
-    assert_same_rows(lake.silver(PATIENTS).read().select("given_name", "city"), [("Ann", "Portham"), ("Bo", "Oakton")])
     assert_same_rows(read_by_day(lake).select("observation_value"), [(103.0,)])
 
+    def assert_corrected(read=lambda table: table.read()):
+        assert_same_rows(read(lake.silver(ENCOUNTERS)).select("provider_id"), [("DR9",)])
+        patients = read(lake.silver(PATIENTS)).select("given_name", "city")
+        assert_same_rows(patients, [("Ann", "Portham"), ("Bo", "Oakton")])
+
+    assert_corrected()
+    assert wardlake("compact", "--lake", lake.root) == 0
+    assert_corrected(lambda table: spark.read.parquet(table.path))
+    assert wardlake("refresh", "--lake", lake.root) == 0
+    assert_corrected()
+    deliver("_3", {ENCOUNTERS: ["E1,P1,DR0,,,,"]})
+    for command in (["refresh"], ["run", *warehouse]):
+        assert wardlake(*command, "--lake", lake.root) == 0
+        assert_corrected()
+
 
 def test_a_trained_model_scores_another_lake(spark, lake, deliver, small_dir, tmp_path):
     model, scores = tmp_path / "model", tmp_path / "scores"

@@ -59,7 +59,7 @@ def early_warning_scores(spark: SparkSession, data_dir: str, alert_score: int =
     """Find the encounters whose four vital signs together point to a patient getting worse.
 
     Each vital sign earns up to three points by how far it is from normal. Every monitored encounter gets its highest
-    and last total, and the time at which the total first reached ``alert_score``.
+    and last total, and the time at which the total first reached ``alert_score`` or one sign earned three points.
     """
     return series.early_warning_scores(silver_rows(spark, data_dir, OBSERVATIONS), alert_score)
 
@@ -127,6 +127,15 @@ def index_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.index_admissions(silver_rows(spark, data_dir, ENCOUNTERS))
 
 
+def case_mix_adjusted_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each provider's lengths of stay and readmissions with what their kind of patients would suggest.
+
+    Raw means would blame those who treat the old and the very ill. So each completed stay is expected to go like the
+    average stay of its type, unit and decade of age, and a ratio above 1 means more than expected.
+    """
+    return stays.case_mix_adjusted_outcomes(*silver_tables(spark, data_dir, PATIENTS, ENCOUNTERS))
+
+
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping and back-to-back encounters into episodes of care.
 
@@ -295,4 +304,4 @@ def heavy_hitter_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     Such ids are placeholders or stuck monitors rather than people, and distort every figure per patient. Those with
     at least 0.1% of the rows are listed.
     """
-    return estimates.heavy_hitter_patients(raw_rows(spark, data_dir, OBSERVATIONS, to_parse=False))
+    return estimates.heavy_hitter_patients(raw_rows(spark, data_dir, OBSERVATIONS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import READMISSION_HOURS, is_completed_stay, is_inpatient, stay_hours
 from wardlake.functions.columns import is_true, or_zero
-from wardlake.functions.times import hours_between, plus_hours, seconds_between
+from wardlake.functions.times import age_decade, hours_between, plus_hours, seconds_between
 from wardlake.operators.graph import follow_chains
 from wardlake.operators.joins import salted_join
 from wardlake.operators.ordered import in_order, last_known, max_before, running_sum
@@ -135,3 +135,33 @@ def frequent_emergency_patients(encounters: DataFrame, min_visits: int = 3, hour
         )
         .where(F.col("peak_visits") >= min_visits)
     )
+
+
+def case_mix_adjusted_outcomes(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each provider's hours and readmissions, beside those expected from stays of the same type, unit and age."""
+    encounters = checkpoint(encounters).rows
+    readmitted = readmissions(encounters).where("readmitted").select("encounter_id", "readmitted")
+    stays = encounters.where(F.isnotnull("provider_id") & is_completed_stay())
+    births = checkpoint(patients.select("patient_id", "birth_date"))
+    # Inside a struct a null type, unit or age matches another null.
+    peers = F.struct("encounter_type", "hospital_unit", age_decade("birth_date", "admit_time")).alias("peers")
+    cells = checkpoint(
+        salted_join(stays, births, ["patient_id"], "left", spread_by=["encounter_id"])
+        .join(readmitted, "encounter_id", "left")
+        .groupBy("provider_id", peers)
+        .agg(
+            F.count("*").alias("stays"),
+            F.sum(stay_hours()).alias("hours"),
+            F.count("readmitted").alias("readmissions"),
+        )
+    )
+    outcomes = {"hours": "hours_ratio", "readmissions": "readmission_ratio"}
+    means = ((F.sum(name) / F.sum("stays")).alias(f"mean_{name}") for name in outcomes)
+    norms = cells.rows.groupBy("peers").agg(*means)
+    figures = [F.sum("stays").alias("stays")]
+    for name, ratio in outcomes.items():
+        observed, expected = F.sum(name), F.sum(F.col("stays") * F.col(f"mean_{name}"))
+        figures += [observed.alias(f"observed_{name}"), expected.alias(f"expected_{name}")]
+        figures += [F.try_divide(observed, expected).alias(ratio)]
+    compared = salted_join(cells.rows, cells.derive(norms), ["peers"], spread_by=["provider_id"])
+    return compared.groupBy("provider_id").agg(*figures)

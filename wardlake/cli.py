@@ -8,16 +8,21 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.catalog import QUERIES, description, options, purpose, run_query
 from wardlake.entities import ENTITIES, OBSERVATIONS, PATIENTS
+from wardlake.functions.file_names import is_delivery_of
+from wardlake.functions.times import time_literal
 from wardlake.maintenance import compact_lake
 from wardlake.models import length_of_stay, readmission
 from wardlake.plans import backfill, deliveries, extracts, merges, resources, warehousing
+from wardlake.plans.daily import run_daily
 from wardlake.plans.full_run import run_bronze_to_gold
 from wardlake.plans.gold import GOLD_TABLES, PATIENT_360
 from wardlake.plans.ingest import DEFAULT_SOURCE, ingest_folder
@@ -69,6 +74,15 @@ def run(spark: SparkSession, args: Namespace) -> None:
     run_bronze_to_gold(Lake(spark, args.lake), _warehouse(spark, args), args.run_name)
 
 
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Ingest, rebuild every layer up to the marts, run all checks, and fail if one does."""
+    lake = Lake(spark, args.lake)
+    checks = run_daily(lake, _warehouse(spark, args), partial(ingest_folder, lake, args.landing, args.source_name))
+    for report in checks:
+        report.show(_ROWS_SHOWN, truncate=False)
+    checks.require()
+
+
 def models(spark: SparkSession, args: Namespace) -> None:
     """Build the staging views and marts, test them, and fail if a test does."""
     warehouse = _warehouse(spark, args)
@@ -83,8 +97,9 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 def merge_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Overwrite silver rows with the last record delivered for their id."""
-    lake = Lake(spark, args.lake)
-    merges.upsert_deliveries(lake, _ENTITIES[args.entity], landed_between(lake.bronze_files().read(), args.since))
+    lake, entity = Lake(spark, args.lake), _ENTITIES[args.entity]
+    chosen = is_delivery_of(entity) & (F.col("landed_at") >= time_literal(args.since or datetime.min))
+    merges.upsert_deliveries(lake, entity, deliveries.bronze_texts(lake, chosen))
 
 
 def by_day(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +126,7 @@ def export_csv(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the upserts of the silver and gold tables in, so that reading them is a plain scan again."""
+    """Rewrite the tables that have changed as plain Parquet folders, and free the space of superseded rows."""
     compact_lake(Lake(spark, args.lake))
 
 
@@ -185,9 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    command = add(ingest, lake)
-    command.add_argument("--landing", required=True, help="the folder in which files are dropped")
-    command.add_argument("--source-name", default=DEFAULT_SOURCE, help="recorded in the registry and the log")
+    for command in (add(daily, lake, warehouse), add(ingest, lake)):
+        command.add_argument("--landing", required=True, help="the folder in which files are dropped")
+        command.add_argument("--source-name", default=DEFAULT_SOURCE, help="recorded in the registry and the log")
 
     command = add(clean, lake)
     command.add_argument("--entity", action="append", choices=_ENTITIES, help="may be repeated; default: all")

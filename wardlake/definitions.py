@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, kept in each package's ``sql`` folder.
 
 They are written for DuckDB over views named after the input datasets, and for clarity rather than speed. The tests
-hold the Spark jobs against them. A line ``-- uses: a, b`` makes other definitions available as tables.
+hold the Spark jobs against them. A line ``-- uses: a, b`` makes other definitions available as tables, and
+``a as b`` has one stand in for the table ``b`` from there on.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ def definition(name: str) -> str:
     """One self-contained statement: the named definition after all those that it uses."""
     texts: dict[str, str] = {}
 
-    def include(current: str) -> None:
+    def include(current: str, alias: str | None = None) -> None:
         text = _FILES[current].read_text(encoding="utf-8")
         for uses in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
             for used in uses.split(", "):
-                include(used)
-        texts.setdefault(current, text)
+                include(*used.split(" as "))
+        texts.setdefault(alias or current, text)
 
     include(name)
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in texts.items())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.entities import ENCOUNTERS, ENTITIES, PATIENTS
-from wardlake.identity import duplicates, history
+from wardlake.identity import duplicates, history, release
 from wardlake.identity.linkage import probabilistic_linkage
 from wardlake.plans.inputs import raw_rows, silver_rows, silver_tables
 from wardlake.plans.marts import patient_summary
@@ -66,8 +66,21 @@ def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFra
     """Learn how strongly each field indicates one person, and score the likely duplicates.
 
     Unlike the fixed rules, this weighs the evidence, so it also finds people with a wrong or missing birth date. Each
-    pair with a probability of at least one half shows how every field compared. Registrations that agree with one
-    another are each paired with the first of them.
+    pair with a probability of at least one half shows how every field compared. Registrations that are equal in all
+    these fields are each paired with the first of them.
     """
     pairs, _ = probabilistic_linkage(silver_rows(spark, data_dir, PATIENTS))
     return pairs
+
+
+def pseudonymized_research_extract(
+    spark: SparkSession, data_dir: str, secret: str = "study-1", lake: Lake | None = None
+) -> DataFrame:
+    """Release silver for research under pseudonyms, and return the released encounters with their patients' values.
+
+    The three released tables still join, and the intervals within a patient's care stay exact. Names are gone, and rare
+    demographics are suppressed. The default ``secret`` is public, so a real release must be given one of its own.
+    """
+    lake = lake or Lake.scratch(spark)
+    release.publish(lake, *silver_tables(spark, data_dir, *ENTITIES), secret=secret)
+    return release.encounter_overview(lake)

@@ -10,16 +10,19 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, Entity
 from wardlake.plans import backfill, deliveries, extracts, ingest, merges, resources, warehousing
+from wardlake.plans.daily import run_daily
 from wardlake.plans.drill import run_restart_drill
 from wardlake.plans.full_run import run_bronze_to_gold
 from wardlake.plans.gold import PATIENT_360, PATIENT_SUMMARY, PROVIDER_UTILIZATION, GoldTable
-from wardlake.plans.inputs import dataset, raw_rows, silver_rows
+from wardlake.plans.inputs import dataset, raw_rows, raw_tables, silver_rows
 from wardlake.plans.run_log import read_run_log
 from wardlake.plans.silver import landed_between, rebuild_silver
 from wardlake.plans.workspaces import bronze_lake, loaded_warehouse, silver_lake
+from wardlake.session import for_each
 from wardlake.sources.lake import Lake
 from wardlake.sources.scratch import scratch_path
 from wardlake.sources.warehouse import CatalogWarehouse
@@ -154,6 +157,20 @@ def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return PATIENT_360.table(lake).read()
 
 
+def landing_to_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job from the landed files to the tested marts, and return the patient mart.
+
+    Bronze starts with the raw rows, and a landed file replaces those that came under its name. ``gate_passed`` is the
+    verdict of the expectations on silver; the mart is returned either way.
+    """
+    lake, raw = Lake.scratch(spark), raw_tables(spark, data_dir)
+    for_each(spark, raw, lambda entity: deliveries.restore_records(lake, entity, raw[entity]))
+    with CatalogWarehouse.scratch(spark) as warehouse:
+        checks = run_daily(lake, warehouse, partial(ingest.ingest, lake, dataset(spark, data_dir, "landing_files")))
+        passed = checks.expectations.first().gate_passed
+        return warehouse.read("patient_summary").withColumn("gate_passed", F.lit(passed))
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a run in the middle of its warehouse load, resume it, and return the run log.
 
@@ -218,9 +235,8 @@ def upsert_landed_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     silver row. The result is the merged table, each row marked as inserted, updated or unchanged.
     """
     lake = silver_lake(spark, data_dir, [ENCOUNTERS])
-    before = lake.silver(ENCOUNTERS).head().cursor
-    merges.upsert_deliveries(lake, ENCOUNTERS, dataset(spark, data_dir, "landing_files"))
-    return merges.with_change_labels(lake.silver(ENCOUNTERS), before)
+    change = merges.upsert_deliveries(lake, ENCOUNTERS, dataset(spark, data_dir, "landing_files"))
+    return merges.with_change_labels(lake.silver(ENCOUNTERS), change)
 
 
 def merge_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,15 +246,14 @@ def merge_patient_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     are. The result is the merged table, each row marked as inserted, updated or unchanged.
     """
     lake = silver_lake(spark, data_dir, [PATIENTS])
-    before = lake.silver(PATIENTS).head().cursor
-    merges.merge_resources(lake, dataset(spark, data_dir, "patient_documents"))
-    return merges.with_change_labels(lake.silver(PATIENTS), before)
+    change = merges.merge_resources(lake, dataset(spark, data_dir, "patient_documents"))
+    return merges.with_change_labels(lake.silver(PATIENTS), change)
 
 
 def refresh_patient_summary(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
     """Build the patient mart as of the cutoff, apply what landed later, and show the old counts beside the new.
 
-    Only patients whose rows changed are recomputed and written, including those from whom a correction took a row.
+    New rows are added to running totals and displaced ones subtracted, and only the patients concerned are written.
     The outcome equals a full rebuild. The old counts are null for patients who are new.
     """
     old = ("total_encounters AS previous_encounters", "total_observations AS previous_observations")
@@ -248,8 +263,8 @@ def refresh_patient_summary(spark: SparkSession, data_dir: str, cutoff: datetime
 def refresh_provider_utilization(spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF) -> DataFrame:
     """Build the provider mart as of the cutoff, apply what landed later, and show the old counts beside the new.
 
-    Only providers whose encounters changed are recomputed, which keeps their distinct patients and mean stay exact.
-    One who is left without encounters is removed. The outcome equals a full rebuild.
+    Running totals per provider and patient keep the distinct patients and the mean stay exact without a recount.
+    A provider who is left without encounters is removed. The outcome equals a full rebuild.
     """
     old = ("total_encounters AS previous_encounters", "total_patients_served AS previous_patients_served")
     return _refreshed(spark, data_dir, PROVIDER_UTILIZATION, cutoff, old)

@@ -82,7 +82,7 @@ def build_provider_utilization(warehouse: Warehouse) -> int:
     return warehouse.load("provider_utilization", marts.provider_utilization(warehouse.read(ENCOUNTERS.staging_view)))
 
 
-def build_models(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Publish the staging views, then rebuild both marts."""
+def build_models(spark: SparkSession, warehouse: Warehouse) -> int:
+    """Publish the staging views, then rebuild both marts and return the rows that they have together."""
     publish_staging_views(warehouse)
-    for_each(spark, (build_patient_summary, build_provider_utilization), lambda build: build(warehouse))
+    return sum(for_each(spark, (build_patient_summary, build_provider_utilization), lambda build: build(warehouse)))
