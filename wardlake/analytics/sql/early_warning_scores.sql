@@ -28,6 +28,8 @@ SELECT
     count(*) AS assessments,
     max(score) AS peak_score,
     arg_max(score, effective_time) AS last_score,
-    min(effective_time) FILTER (score >= 5) AS first_alert_at
+    min(effective_time) FILTER (score >= 5 OR red) AS first_alert_at
 FROM (SELECT encounter_id, effective_time, sum(points)::INT AS score FROM valid_points GROUP BY ALL)
+JOIN (SELECT encounter_id, effective_time, bool_or(points = 3) AS red FROM readings GROUP BY ALL)
+    USING (encounter_id, effective_time)
 GROUP BY encounter_id
