@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.frames import frame
 from wardlake.functions.partitions import IDS_PER_RANGE, by_id_range, by_month
-from wardlake.session import run_together
-from wardlake.sources.scratch import checkpoint, shared_folder, snapshot
+from wardlake.session import CSV_LINE_BREAKS, run_together
+from wardlake.sources.csv_files import read_csv
+from wardlake.sources.scratch import checkpoint, shared_folder, short_lived_snapshots, snapshot
 from wardlake.sources.table import Table
 
 SCHEMA = {"key": "string", "value": "int"}
@@ -174,6 +175,25 @@ def test_intermediate_results_go_to_the_shared_folder(spark, store):
     assert set(folder.glob("*/*")) - before
 
 
+def test_short_lived_snapshots_go_and_others_stay(spark):
+    lasting = snapshot(spark.range(3))
+    with short_lived_snapshots(spark):
+        (passing,) = run_together(spark, [lambda: snapshot(lasting.rows)])
+        files = [Path(uri.removeprefix("file://")) for uri in passing.rows.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and lasting.rows.count() == 3
+
+
+def test_a_csv_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(["key,value", *(f"k,{number}" for number in range(1000))]))
+    session = spark.newSession()
+    session.conf.set(CSV_LINE_BREAKS, "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    read = read_csv(session, str(tmp_path), SCHEMA)
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(read, [("k", number) for number in range(1000)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -34,6 +36,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return self._fs.makeQualified(child).toString()
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """The path of a new, uniquely named subfolder that goes away when the block ends."""
+        child = self._locate(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        try:
+            yield self._fs.makeQualified(child).toString()
+        finally:
+            self._fs.delete(child, True)
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

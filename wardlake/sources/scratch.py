@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from wardlake.sources.files import Folder
 
 _OWN_FOLDERS: dict[str, str] = {}
+_SHORT_LIVED: ContextVar[str | None] = ContextVar("short_lived", default=None)
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+    spark.sparkContext.setCheckpointDir(Folder(spark, tempfile.gettempdir()).create_temporary_child("wardlake"))
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -50,6 +54,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_OWN_FOLDERS[parent]}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Keep the snapshots taken inside the block in a folder of their own, which goes when the block ends.
+
+    This is for a step of a long application that stores its result elsewhere.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_child("wardlake") as folder:
+        token = _SHORT_LIVED.set(folder)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED.reset(token)
+
+
 def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` also report their ``count`` and the given aggregates, at no extra pass."""
     observation = Observation()
@@ -75,7 +93,7 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Stored:
     Loops need this: a checkpoint inherits the size estimate of its lineage, which multiplies with every join.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "snapshot")
+    path = f"{_SHORT_LIVED.get()}/{uuid.uuid4().hex}" if _SHORT_LIVED.get() else scratch_path(spark, "snapshot")
     observed, observation = measured(rows, **metrics)
     observed.write.parquet(path)
     figures = observation.get

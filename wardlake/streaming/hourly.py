@@ -12,7 +12,7 @@ from wardlake.functions.times import follows_within, hour_of
 from wardlake.plans.silver import identified
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
-from wardlake.streaming.running import drain
+from wardlake.streaming.running import drain, each_numbered_batch
 
 
 def hourly_vitals(lake: Lake) -> Table:
@@ -46,7 +46,7 @@ def aggregate_hourly_vitals(lake: Lake, raw: DataFrame, max_delay_hours: int = 1
     untimely = readings.where(~is_timely).writeStream.format("parquet")
     drain(
         lake,
-        hourly_vitals=readings.where(is_timely).writeStream.foreachBatch(add),
+        hourly_vitals=each_numbered_batch(readings.where(is_timely), add),
         untimely_observations=untimely.option("path", lake.path("quarantine/untimely_observations")),
     )
 

@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.sources.lake import Lake
+from wardlake.sources.scratch import short_lived_snapshots
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands every micro-batch to ``apply``."""
-    return stream.writeStream.foreachBatch(lambda rows, _: apply(rows))
+    return each_numbered_batch(stream, lambda rows, _: apply(rows))
+
+
+def each_numbered_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """``each_batch`` with the batch's number, which a replay repeats. A batch leaves no snapshots behind."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        with short_lived_snapshots(rows.sparkSession):
+            apply(rows, number)
+
+    return stream.writeStream.foreachBatch(run)
 
 
 def drain(lake: Lake, **writers: DataStreamWriter) -> None:
