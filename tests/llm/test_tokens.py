@@ -24,7 +24,7 @@ from wardlake.llm.token_matrices import as_matrix, best_fit, pack_token_matrices
 
 WORDS, BYTES = tokenizer_file(queries.WORD_TOKENIZER), tokenizer_file(queries.BYTE_TOKENIZER)
 TOKENIZERS = {path: Tokenizer.from_file(path) for path in (WORDS, BYTES)}
-TRICKY = [*"aZé à.,!'s\n\t\r1ΣİJ́̌ \u0085 　\x1c\x7f🙂漢", "  ", "<|endoftext|>", "the", "'ll"]
+TRICKY = [*"aZé à.,!'s\n\t\r1ΣİJ́̌ \u0085 　\x1c\x7f🙂漢", "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "The", "É×", "'ll"]
 SECTIONED = "doc_id long, text string, parts array<struct<name: string, start: int, end: int>>"
 
 
@@ -39,16 +39,18 @@ def odd_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("path", [WORDS, BYTES])
+@pytest.mark.parametrize("with_offsets", [False, True])
 @given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY), max_size=40).map("".join), min_size=1))
 @settings(max_examples=300, deadline=None, database=None)
-def test_encoding_by_word_equals_encoding_the_whole_text(path, texts):
-    encoder = Encoder(TOKENIZERS[path], with_offsets=True)
+def test_encoding_by_word_equals_encoding_the_whole_text(path, with_offsets, texts):
+    encoder = Encoder(TOKENIZERS[path], with_offsets)
     assert encoder.by_word
     for _ in ("with an empty cache", "from the cache"):
         tokens = encoder.encode(pa.array(texts, pa.string()))
         for text, (start, end) in zip(texts, pairwise(tokens.bounds)):
             assert tokens.ids[start:end].tolist() == encoding(path, text).ids
-            assert list(zip(tokens.starts[start:end], tokens.ends[start:end])) == encoding(path, text).offsets
+            if with_offsets:
+                assert list(zip(tokens.starts[start:end], tokens.ends[start:end])) == encoding(path, text).offsets
 
 
 def test_a_tokenizer_that_joins_words_gets_whole_texts():

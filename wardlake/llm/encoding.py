@@ -8,20 +8,22 @@ the whole text. A tokenizer that does join across such places is given whole tex
 from __future__ import annotations
 
 import os
-from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, whitespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardlake.llm.arrays import as_binary, bounds_of, flat_bytes, is_space, owners, portions
 
-# The cache has two generations of this many fragments, none of them longer than this.
-_CACHED_FRAGMENTS = 400_000
-_CACHED_BYTES = 48
-_BYTES_PER_CALL = 1 << 16
+# The cache starts afresh when its fragments and tokens exceed so many bytes.
+_CACHE_BYTES, _CACHE_SLOTS = 48 << 20, 1 << 22
+_BYTES_PER_CALL = 1 << 12
 
 # Marks that are cut from the word before them, so that the cache holds the word only once.
 _MARKS = b".,;:!?#$%&*"
@@ -33,6 +35,9 @@ _SPACE, _MARK = is_space(_BYTES), np.isin(_BYTES, list(_MARKS))
 _LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
 _WIDE_SPACE = np.isin(_BYTES, _WIDE_SPACE_BYTES)
 
+# In UTF-8, a word of letters up to U+00FF with the white space before it. No other character can combine with it.
+_PLAIN_WORD = r"^[\t-\r ]*(?:[A-Za-z]|\xC3[\x80-\xBF])+$"
+
 # Has every kind of place at which texts are cut.
 _PROBE = "It's one of the  12 cafés é à\nin town.\n\nWell,\r\n\tsaid;x:y!z?a#b$c%d&e*f ... (no) \n "
 
@@ -68,6 +73,31 @@ def encoder_for(path: str, with_offsets: bool = False) -> Encoder:
     return Encoder(Tokenizer.from_file(path), with_offsets)
 
 
+class _Cache:
+    """Remembers a function of binary values. It is asked for many at once, and keeps no Python object for any."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
+        self._function = function
+        self._clear()
+
+    def get(self, keys: pa.Array) -> pa.Array:
+        slots = np.fromiter(map(hash, keys.to_numpy(zero_copy_only=False)), np.int64, len(keys)) % _CACHE_SLOTS
+        places = self._places[slots]
+        absent = pc.not_equal(self._keys.take(places), keys).to_numpy(zero_copy_only=False)
+        new = keys.filter(absent)
+        self._values = pa.concat_arrays([self._values, self._function(new)])
+        places[absent] = self._places[slots[absent]] = len(self._keys) + np.arange(len(new))
+        self._keys = pa.concat_arrays([self._keys, new])
+        values = self._values.take(places)
+        if self._keys.nbytes + self._values.nbytes > _CACHE_BYTES:
+            self._clear()
+        return values
+
+    def _clear(self) -> None:
+        self._places, self._keys = np.zeros(_CACHE_SLOTS, np.int32), pa.array([b""], pa.large_binary())
+        self._values = self._function(self._keys)
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens, truncating or padding. A null text is empty."""
 
@@ -75,9 +105,10 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._with_offsets = tokenizer, with_offsets
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._cache = _Cache(self._pack)
         self.by_word = self._respects_word_ends()
+        self._folds = self.by_word and not with_offsets and self._ignores_case_and_space()
 
     def encode(self, texts: pa.Array) -> Tokens:
         data, text_bounds = flat_bytes(texts)
@@ -85,8 +116,11 @@ class Encoder:
         edges[text_bounds] = True
         cuts = np.flatnonzero(edges)
         fragments = as_binary(data, cuts).dictionary_encode()
-        known = pa.array(self._recall(fragments.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        packed, packed_bounds = flat_bytes(known.take(fragments.indices))
+        distinct, places = fragments.dictionary, fragments.indices
+        if self._folds:
+            distinct = _folded(distinct).dictionary_encode()
+            distinct, places = distinct.dictionary, distinct.indices.take(places)
+        packed, packed_bounds = flat_bytes(self._cache.get(distinct).take(places))
 
         fields = 3 if self._with_offsets else 1
         tokens, token_bounds = packed.view(np.int32).reshape(-1, fields), packed_bounds // (4 * fields)
@@ -108,40 +142,42 @@ class Encoder:
         lengths = np.minimum(totals[rows] - numbers * capacity, capacity)
         return Pieces(rows, numbers, lengths, np.insert(tokens.ids, tokens.bounds[1:], end_id))
 
-    def _recall(self, fragments: list[bytes]) -> list[bytes]:
-        """The packed tokens of distinct fragments."""
-        if len(self._recent) > _CACHED_FRAGMENTS:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, fragments))
-        absent = [place for place, tokens in enumerate(found) if tokens is None]
-        for place in absent:
-            found[place] = self._older.pop(fragments[place], None)
-        new = [place for place in absent if found[place] is None]
-        for some in portions(np.array([len(fragments[place]) for place in new], np.int64), _BYTES_PER_CALL):
-            texts = [fragments[place].decode(errors="replace") for place in new[some]]
-            for place, tokens in zip(new[some], self._pack(texts)):
-                found[place] = tokens
-        self._recent.update((fragments[at], found[at]) for at in absent if len(fragments[at]) <= _CACHED_BYTES)
-        return found
-
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        if not self._with_offsets:
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [array("i", encoding.ids).tobytes() for encoding in encodings]
-        return [
-            array("i", [n for token, span in zip(encoding.ids, encoding.offsets) for n in (token, *span)]).tobytes()
-            for encoding in self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        ]
+    def _pack(self, fragments: pa.Array) -> pa.Array:
+        """The tokens of each fragment as 32-bit integers: the id, and then its two offsets if those are wanted."""
+        texts = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
+        encode = self._tokenizer.encode_batch if self._with_offsets else self._tokenizer.encode_batch_fast
+        counts, ids, offsets = [], [], []
+        for some in portions(pc.binary_length(fragments).to_numpy(), _BYTES_PER_CALL):
+            for encoding in encode(texts[some], add_special_tokens=False):
+                counts.append(len(encoding))
+                ids += encoding.ids
+                if self._with_offsets:
+                    offsets += chain.from_iterable(encoding.offsets)
+        fields = np.array([ids, offsets[::2], offsets[1::2]] if self._with_offsets else [ids], np.int32)
+        return as_binary(fields.T.ravel(), bounds_of(np.array(counts, np.int64)) * len(fields))
 
     def _respects_word_ends(self) -> bool:
         """Whether a text that is cut up gives the same words and tokens as the whole."""
-        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values()), "."])
+        probe = " ".join([_PROBE, *self._added, "."])
         data = np.frombuffer(probe.encode(), np.uint8)
         fragments = [part.tobytes().decode() for part in np.split(data, np.flatnonzero(_word_ends(data)))]
         complete, *parts = self._tokenizer.encode_batch([probe, *fragments], add_special_tokens=False)
         same_words = len(set(complete.word_ids)) == sum(len(set(part.word_ids)) for part in parts)
         return same_words and complete.ids == [token for part in parts for token in part.ids]
 
+    def _ignores_case_and_space(self) -> bool:
+        """Whether all spellings of a plain word give the same tokens, so that they can share a place in the cache."""
+        spellings = [f"{space}{ascii_uppercase}é" for space in whitespace] + [f"{ascii_lowercase}é"]
+        encodings = self._tokenizer.encode_batch(spellings, add_special_tokens=False)
+        no_word_is_special = not any(content.strip().isalpha() or content.isspace() for content in self._added)
+        return no_word_is_special and len({tuple(encoding.ids) for encoding in encodings}) == 1
+
+
+def _folded(fragments: pa.Array) -> pa.Array:
+    """Plain words without their white space and with A-Z lowered; other fragments as they are."""
+    folded = pc.ascii_lower(pc.ascii_ltrim_whitespace(fragments.view(pa.large_string()))).view(pa.large_binary())
+    return pc.if_else(pc.match_substring_regex(fragments, _PLAIN_WORD), folded, fragments)
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The places where white space begins, or a mark follows a letter, as a mask that includes the very end."""
