@@ -13,9 +13,11 @@ Hashes only decide what meets where. Whether two suffixes agree is always decide
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,19 +66,23 @@ def remove_repeats(
     carried = [] if carry is None else [carry.alias("carried")]
     texts = one_row_per_id(id_and_text(docs, id_col, text_col, *carried), "doc_id")
     parts = max(shuffle_partitions(docs.sparkSession), parts_for(text_bytes(texts), chunk_bytes))
-    chunks = texts.withColumn("chunk", part_of(parts, "doc_id")).repartition(parts, "chunk")
+    own_chunk = part_of(parts, "doc_id").cast("int")
 
-    tally = "chunk long, keys array<long>, counts array<long>"
-    counted = map_groups(chunks, "chunk", partial(_count_triggers, parser, parts), f"shard long, {tally}")
-    repeated = map_groups(counted, "shard", _repeated_triggers, tally)
+    def by(key: str, rows: DataFrame) -> DataFrame:
+        """One chunk or shard to a task. Hashing their numbers would give some tasks several and others none."""
+        return rows.repartitionById(parts, F.col(key))
+
+    chunks, tally = by("chunk", texts.withColumn("chunk", own_chunk)), "chunk int, keys array<long>, counts array<long>"
+    counted = map_groups(chunks, "chunk", partial(_count_triggers, parser, parts), f"shard int, {tally}")
+    repeated = map_groups(by("shard", counted), "shard", _repeated_triggers, tally)
     send = partial(_send_phrases, parser, parts, hot_count)
-    sent = map_cogroups(chunks, repeated, "chunk", send, "shard long, entries binary, spans binary")
-    spans = map_groups(sent, "shard", partial(_sort_shard, parser), "doc_id long, start int, end int")
+    sent = map_cogroups(chunks, by("chunk", repeated), "chunk", send, "shard int, entries binary, spans binary")
+    spans = map_groups(by("shard", sent), "shard", partial(_sort_shard, parser), "doc_id long, start int, end int")
 
     schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
     if carried:
         schema.add("carried", texts.schema["carried"].dataType)
-    addressed = spans.withColumn("chunk", part_of(parts, "doc_id"))
+    addressed = by("chunk", spans.withColumn("chunk", own_chunk))
     return map_cogroups(chunks, addressed, "chunk", partial(_cut, whole_characters), schema)
 
 
@@ -140,11 +146,15 @@ def _send_phrases(parser: Parser, parts: int, hot_count: int, chunk: pa.Table, t
     shards, order, cells = _by_address(entries["key"] % parts)
     riding = [b""] * len(shards)
     riding[triggers["chunk"][0].as_py() % len(shards)] = united(np.concatenate(spans)).tobytes()
-    return {"shard": shards, "entries": as_binary(entries.take(order), cells), "spans": riding}
+    # Entries overlap, so they are the largest shuffle. Spark's default codec finds little in such short snippets.
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(entries.take(order[start:end]).tobytes()) for start, end in pairwise(cells.tolist())]
+    return {"shard": shards, "entries": packed, "spans": riding}
 
 
 def _sort_shard(parser: Parser, shard: pa.Table) -> Columns:
-    entries = flat_bytes(shard["entries"])[0].view(parser.entry)
+    unpacked = map(zstandard.ZstdDecompressor().decompress, shard["entries"].to_pylist())
+    entries = np.frombuffer(b"".join(unpacked), parser.entry)
     entries, copies = parser.without_copies(entries.take(np.lexsort((entries["trigger"], entries["doc_id"]))))
     found = [flat_bytes(shard["spans"])[0].view(SPAN), copies]
 
