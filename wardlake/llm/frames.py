@@ -26,9 +26,17 @@ Columns = Mapping[str, Any]
 _TEXT_BYTES = 3 << 20
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows that hold a few megabytes of text together. A text is never cut."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), _TEXT_BYTES)
+def text_portions(texts: pa.Array, limit: int = _TEXT_BYTES) -> Iterator[slice]:
+    """Consecutive rows that hold about ``limit`` bytes of text together. A text is never cut."""
+    for portion in portions(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), limit):
+        yield portion
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep the peak of every step they ran."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_batches(
@@ -50,7 +58,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     struct, target = _prepare(rows, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.table(function(group), target)
+        return _result(function(group), target)
 
     return rows.groupBy(key).applyInArrow(apply, struct)
 
@@ -62,11 +70,16 @@ def map_cogroups(
     struct, target = _prepare(left, schema)
 
     def apply(one: pa.Table, other: pa.Table) -> pa.Table:
-        return pa.table(function(one, other), target)
+        return _result(function(one, other), target)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, struct)
 
 
+def _result(columns: Columns, schema: pa.Schema) -> pa.Table:
+    _release_memory()
+    return pa.table(columns, schema)
+
+
 def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, pa.Schema]:
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

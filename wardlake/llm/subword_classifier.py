@@ -31,6 +31,9 @@ from wardlake.sources.shipping import ship_library
 _STUTTER, _EVERY_TEXT, _RESERVED = 0, 1, 2
 _EVERY_TEXT_COUNT = 128
 
+# Features take far more room than their text.
+_PORTION_BYTES = 1 << 20
+
 
 class _Features(NamedTuple):
     """The table rows of some texts: for each word its pair with the word before, and the subwords of the vocabulary."""
@@ -89,7 +92,7 @@ class Settings:
 
     def bags(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its distinct table rows, and their shares of the mean."""
-        for portion in text_portions(texts):
+        for portion in text_portions(texts, _PORTION_BYTES):
             words, pairs, subwords, bounds = self.features(texts[portion])
             for start, end in pairwise(words.bounds.tolist()):
                 codes = words.codes[start:end]
@@ -121,7 +124,8 @@ class SubwordClassifier:
         settings, logits = self.settings, spark.sparkContext.broadcast((self.embeddings @ self.output).T.copy())
 
         def score(texts: pa.Array) -> pa.Array:
-            scores = [_probabilities(settings, logits.value, texts[some])[label] for some in text_portions(texts)]
+            parts = (texts[portion] for portion in text_portions(texts, _PORTION_BYTES))
+            scores = [_probabilities(settings, logits.value, part)[label] for part in parts]
             return pa.array(np.concatenate(scores))
 
         return F.arrow_udf(score, "double")(as_column(text).cast("string"))
