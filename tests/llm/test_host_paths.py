@@ -64,6 +64,24 @@ def test_the_host_outvotes_a_page_whose_article_is_short(splitting_spark):
     assert_same_rows(result, [(page_id, articles[page_id], True) for page_id, _, _ in rows])
 
 
+def test_templates_whose_names_say_nothing(spark):
+    menu, advert = "<a href=/>one</a> <a href=/>two</a>", "<div class=u5>{other} <a href=/>{other}</a></div>"
+    templates = {
+        "cryptic": f"{menu}<div class=c2><h1>{{title}}</h1>{{body}}{advert}</div><div class=c3>{{talk}}",
+        "table": f"<table><tr><td>{menu}<td><h1>{{title}}</h1>{{body}}<p class=n>{{notice}}<td>{{talk}}</table>",
+        "split": "<div class=w><h1>{title}</h1><div class=b>{body}</div><ol class=r><li>{talk}</ol></div>",
+    }
+    rng, rows, expected = random.Random(21), [], []
+    for page_id, (host, template) in enumerate(list(templates.items()) * 20):
+        title, *blocks = (prose(rng, rng.randint(5, 60)) for _ in range(rng.randint(2, 12)))
+        body, talk = "".join(f"<p>{block}</p>" for block in blocks), f"<p>{prose(rng, rng.randint(5, 150))}"
+        notice = rng.choice(["Mind the rules.", "Thanks for reading."])
+        page = template.format(title=title, body=body, talk=talk, other=prose(rng, 4), notice=notice)
+        rows.append((page_id, f"http://{host}.example/{page_id}", page))
+        expected.append((page_id, "\n".join([title, *blocks])))
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("page_id", "text"), expected)
+
+
 def test_odd_pages(spark):
     book = prose(random.Random(20), 300_000)
     rows = [(1, None, "<p>🙂é"), (None, "no url", None), *[(2, "http://a/", "")] * 2, (3, "", f"<p>{book}")]

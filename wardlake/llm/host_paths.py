@@ -7,7 +7,7 @@ their host's winning paths.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import replace
 
 import pyarrow as pa
@@ -22,6 +22,9 @@ from wardlake.sources.scratch import Stored, snapshot
 
 _ROOT = Outline(None).root.path
 
+# A fixture rotates through at most so many texts, or mostly has more than this share of its text in links.
+_FEW_TEXTS, _LINK_SHARE = 8, 0.4
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -36,7 +39,7 @@ def extract_main_text(
 
     The text is the article's blocks in page order, one to a line, with character references decoded and white space
     collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out,
-    and so is a container that has the same text on all of the many pages of the host that hold it.
+    and so are the host's *fixtures*: parts of many pages that always show one of a few texts, or are largely links.
 
     A path wins with at least ``min_votes`` and ``min_share`` of its host's pages, where copies of a page vote once. A
     page that holds several winners takes the one that wins most often where it occurs, and the first by name on a
@@ -52,7 +55,7 @@ def extract_main_text(
         host_of(url).alias("host"),
         pages[html_col].cast("string").cast("binary").alias("html"),
     )
-    ballot = "host string, path string, page long, checksum long, vote boolean, named boolean"
+    ballot = "host string, path string, page long, checksum long, link_share double, vote boolean, named boolean"
     ballots = map_batches(pages.where("host != ''").select("host", "html"), _ballots, ballot, "html")
     consensus = _consensus(ballots, min_votes, min_share)
     advised = salted_join(pages, consensus, ["host"], "left", spread_by=["page_id", "url"])
@@ -69,18 +72,21 @@ def host_of(url: Column) -> Column:
 def _consensus(ballots: DataFrame, min_votes: int, min_share: float) -> Stored:
     """For each host its ``winners``, best first, and its ``fixtures``. The count is that of all these paths."""
     once_per_page = ballots.groupBy("host", "path", "page").agg(
-        *(F.max(name).alias(name) for name in ("checksum", "vote", "named"))
+        *(F.max(name).alias(name) for name in ("checksum", "link_share", "vote", "named"))
     )
+    texts = F.approx_count_distinct("checksum")
+    repeats_itself = texts.between(1, _FEW_TEXTS) & (F.count("checksum") >= min_votes * texts)
+    full_of_links = 2 * F.count_if(F.col("link_share") > _LINK_SHARE) > F.count("checksum")
     tallies = once_per_page.groupBy("host", "path").agg(
         F.count("*").alias("pages"),
         F.count_if("vote").alias("votes"),
-        ((F.min("checksum") == F.max("checksum")) & ~F.bool_or("named")).alias("constant"),
+        ((repeats_itself | full_of_links) & ~F.bool_or("named")).alias("stock"),
     )
     tallies = snapshot(tallies.where(F.col("pages") >= min_votes))
     hosts = tallies.derive(tallies.rows.where(F.col("path") == _ROOT).selectExpr("host", "pages AS host_pages"))
 
     votes, pages, host_pages = F.col("votes"), F.col("pages"), F.col("host_pages")
-    is_fixture = F.col("constant") & (2 * pages >= host_pages)
+    is_fixture = F.col("stock") & (pages >= min_share * host_pages)
     wins = ~is_fixture & (votes >= min_votes) & (votes >= min_share * host_pages)
     standing = F.struct(-votes / pages, -votes, "path")
     verdicts = (
@@ -101,20 +107,19 @@ def _outline(html: bytes | None) -> Outline:
 
 
 def _ballots(pages: pa.RecordBatch) -> Columns:
-    """One row for each path of each page. A container that is named as an article is never taken for a fixture."""
+    """One row for each path of each page. A container that is ``named`` as an article is never taken for a fixture."""
     rows = []
     for page in pages.to_pylist():
-        outline, checksums, named = _outline(page["html"]), Counter(), {_ROOT}
-        for container in outline.containers:
-            checksums[container.path] += container.checksum
-            if container.appeal > 1:
-                named.add(container.path)
+        outline, by_path = _outline(page["html"]), defaultdict(list)
+        for part in outline.parts:
+            by_path[part.path].append(part)
         best = outline.best()
-        rows += [
-            (page["host"], path, outline.root.checksum, checksum, path == best.path and best.score > 0, path in named)
-            for path, checksum in checksums.items()
-        ]
-    return dict(zip(("host", "path", "page", "checksum", "vote", "named"), zip(*rows)))
+        for path, parts in by_path.items():
+            checksum = sum(part.checksum for part in parts) or None
+            link_share = sum(part.link_characters for part in parts) / (sum(part.characters for part in parts) or 1)
+            vote, named = best in parts and best.score > 0, path == _ROOT or any(part.appeal > 1 for part in parts)
+            rows.append((page["host"], path, outline.root.checksum, checksum, link_share, vote, named))
+    return dict(zip(("host", "path", "page", "checksum", "link_share", "vote", "named"), zip(*rows)))
 
 
 def _extract(pages: pa.RecordBatch) -> Columns:

@@ -19,6 +19,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr
     legend li menu ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
+_DISTANCING = _CONTAINERS | {"dl", "ol", "ul"}
 _ENDED_BY = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr td th"}
 
 # The tags, and the words in a class, id or role, that commonly mark a page's furniture or its article.
@@ -39,7 +40,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-cookies" describe the page and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category|layout)[-_]\S*")
+# A number as in "post-4711". One that is part of a word, as in "col2", tends to name a place in the template.
+_SERIAL_NUMBER = re.compile(r"(?<![^\W_])\d+(?![^\W_])|\d{5,}")
 
 # A path has the innermost few containers, so that deep nesting cannot make it long.
 _PATH_STEPS, _STEP_CHARACTERS = 6, 80
@@ -61,6 +64,7 @@ class Element:
     links: int = 0
     credit: float = 0.0
     checksum: int = 0
+    cells: int = 0
 
     @property
     def is_menu(self) -> bool:
@@ -70,17 +74,21 @@ class Element:
     @property
     def score(self) -> float:
         """How much it looks like the article. Inside furniture, only what calls itself one has a small chance."""
-        return self.credit * self.appeal * ((0.1 if self.appeal >= 2 else 0) if self.in_furniture else 1)
+        return self.credit * ((self.appeal - 1) ** 3 / 25 if self.in_furniture else self.appeal)
 
 
 class Outline:
-    """The blocks of a page in order, and the containers that could hold its article."""
+    """The blocks of a page in order.
+
+    Its ``parts`` are the elements with a path of their own, and of these the ``containers`` could hold the article.
+    """
 
     def __init__(self, html: str | None):
         self.root = Element("body", None)
         self._elements, self._open, self._open_tags = [self.root], [self.root], Counter()
+        self.parts = [self.root]
         self._blocks: list[tuple[Element, str]] = []
-        self._holders, self._parts, self._muted = [self.root], [], 0
+        self._holders, self._run, self._muted = [self.root], [], 0
         pieces = _TOKEN.split(html or "")
         self._text(pieces[0])
         for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
@@ -93,19 +101,23 @@ class Outline:
         while len(self._open) > 1:
             self._pop()
         self._flush()
-        self.containers = [self.root, *(one for one in self._elements if one.tag in _CONTAINERS and not one.furniture)]
+        self.containers = [self.root, *(part for part in self.parts if part.tag in _CONTAINERS)]
 
     def best(self, excluded: Collection[str] = ()) -> Element:
         """The container with the highest score, and the outermost of equals."""
         return max((one for one in self.containers if one.path not in excluded), key=lambda one: one.score)
 
     def text_under(self, path: str, excluded: Collection[str] = ()) -> str:
-        """The blocks in the containers with a path, without the furniture, menus and excluded paths inside them."""
-        chosen, inside = {one for one in self.containers if one.path == path}, set()
-        if "." not in path.rpartition(">")[2]:
-            # Containers without a class may serve any purpose, so they must be able to stand beside the best of them.
-            most = max(one.credit for one in chosen)
-            chosen = {one for one in chosen if one.credit >= min(most, most / 4)}
+        """The blocks in the containers with a path, without the furniture, menus and excluded paths inside them.
+
+        A headline right beside such a container belongs to it.
+        """
+        matches = [one for one in self.containers if one.path == path]
+        best, step = max(matches, key=lambda one: one.score), path.rpartition(">")[2]
+        # Containers with the very same class are parts of one article. Others only look alike.
+        chosen, inside = set(matches) if "." in step and "*" not in step else {best}, set()
+        headlines = (part for part in self.parts if part.tag == "h1" and part.path not in excluded)
+        chosen.update(part for part in headlines if part.parent is best.parent)
         for element in self._elements:
             unwanted = element.furniture or element.is_menu or element.path in excluded
             if element in chosen or (element.parent in inside and not unwanted):
@@ -125,7 +137,11 @@ class Outline:
             return
         parent = self._open[-1]
         step, furniture, appeal = _describe(tag, attributes, parent.in_article)
-        path = ">".join([*parent.path.split(">"), step][-_PATH_STEPS:]) if tag in _CONTAINERS else parent.path
+        if step == "td":
+            parent.cells += 1
+            step = f"td:{parent.cells}"
+        is_part = tag in _CONTAINERS or tag == "h1" or (tag in _BLOCKS and step != tag)
+        path = ">".join([*parent.path.split(">"), step][-_PATH_STEPS:]) if is_part else parent.path
         in_furniture, in_article = parent.in_furniture or parent.furniture, parent.in_article or tag == "article"
         element = Element(tag, parent, path, furniture, in_furniture, in_article, appeal, links=int(tag == "a"))
         self._open.append(element)
@@ -135,8 +151,8 @@ class Outline:
             self._holders.append(element)
         else:
             self._muted += furniture
-        if tag == "h1" and parent is not self.root and not parent.in_article:
-            parent.appeal = max(parent.appeal, 3.0)
+        if is_part and not furniture:
+            self.parts.append(element)
 
     def _end(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -158,37 +174,36 @@ class Outline:
             parent.link_characters += element.link_characters
             parent.links += element.links
             parent.checksum += element.checksum
-            parent.credit += element.credit / (2 if element.tag in _CONTAINERS and not parent.in_article else 1)
+            parent.credit += element.credit / (2 if element.tag in _DISTANCING and not parent.in_article else 1)
         return element
 
     def _text(self, text: str) -> None:
         if not self._muted:
-            self._parts.append(text := unescape(text))
+            self._run.append(text := unescape(text))
             if self._open_tags["a"]:
                 holder, length = self._holders[-1], len(text.strip())
                 holder.link_characters += length
                 holder.credit -= length
 
     def _flush(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
+        if self._run and (text := " ".join("".join(self._run).split())):
             holder = self._holders[-1]
             self._blocks.append((holder, text))
             holder.characters += len(text)
             holder.credit += len(text)
             holder.checksum += zlib.crc32(text.encode())
-        self._parts.clear()
+        self._run.clear()
 
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, float]:
     """An element's step in a path, whether it is furniture, and the factor by which its name raises its score.
 
-    The step is the tag with its sorted classes, or else its id, and any word with a digit in it is generalised.
+    The step is the tag with its sorted classes, or else its id, in which serial numbers are generalised.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = _DESCRIPTIVE_CLASS.sub("", values.get("class", ""))
-    labels = classes or values.get("id", "")
-    # The id of a heading or a section is usually made from its title, and says nothing about its purpose.
+    # The id of a heading or an anchor is usually made from its title, and says nothing about its purpose.
     own_id = "" if tag[1:].isdigit() or tag in ("a", "span") else values.get("id", "")
     naming = f"{classes} {own_id} {values.get('role', '')} {values.get('itemprop', '')}"
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", re.sub(r"\w*\d[a-zA-Z]\w*|\d+", " ", naming))}
@@ -198,5 +213,5 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, f
     marked = not in_article if is_header else tag in _FURNITURE_TAGS
     furniture = bool(hidden or marked or (words & _FURNITURE_WORDS and tag != "main"))
     appeal = 3.0 if tag == "article" else 2.0 if tag == "main" else 1.25 if words & _ARTICLE_WORDS else 1.0
-    step = ".".join([tag, *sorted(set(re.sub(r"[a-zA-Z]*\d[a-zA-Z\d]*|>", "*", labels).split()))])
+    step = ".".join([tag, *sorted(set(_SERIAL_NUMBER.sub("*", classes or own_id).replace(">", "").split()))])
     return step[:_STEP_CHARACTERS], furniture, 1.0 if in_article else appeal
