@@ -13,7 +13,7 @@ from tests.compare import records_of, rows_of
 from tests.frames import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardlake.llm.queries import is_held_out, quality_model, quality_scores, read_table
-from wardlake.llm.subword_classifier import Settings, train_classifier
+from wardlake.llm.subword_classifier import Settings, SubwordClassifier, train_classifier
 
 QUICK = Settings(classes=3, steps=3000, shard_examples=200)
 LABELS = "doc_id long, label int"
@@ -49,6 +49,13 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
         assert scores[doc_id] == pytest.approx(powers[1] / powers.sum(), abs=1e-4)
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = SubwordClassifier.load(spark, str(tmp_path / "model"))
+    scores = documents(spark, enumerate(ODD_TEXTS)).select(model.probability("text"), loaded.probability("text"))
+    assert all(one == other for one, other in scores.collect())
+
+
 def test_a_word_has_its_character_ngrams():
     features = Settings(ngram_sizes=(3, 4)).features(pa.array(["café cafés a"]))
     first, second, _ = np.split(features.subwords, features.subword_bounds[1:-1])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, texts_of, words_of
+from wardlake.llm.__main__ import main
 from wardlake.llm.mixing import apply_mix, bounded_knapsack, fit_budget, plan_mix
 from wardlake.llm.queries import source_mix, training_mix
 
@@ -77,6 +78,11 @@ def test_no_documents(spark):
     assert training_mix(documents(spark, [], SOURCED)).count() == 0
 
 
+def test_the_command_line_writes_the_plan(spark, small_dir, tmp_path):
+    main(["source_mix", "--data", small_dir, "--output", str(tmp_path / "plan")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "plan")), source_mix(spark, small_dir))
+
+
 def test_the_query_meets_every_target(spark, medium_dir):
     plan, taken = records_of(source_mix(spark, medium_dir)), Counter()
     sizes = {doc_id: len(words_of(text)) for doc_id, text in texts_of(medium_dir).items()}

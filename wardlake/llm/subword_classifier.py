@@ -8,15 +8,16 @@ form one model whose logits are the mean of the tasks' logits.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import ColumnOrName, as_column
@@ -130,6 +131,16 @@ class SubwordClassifier:
 
         return F.arrow_udf(score, "double")(as_column(text).cast("string"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder."""
+        fields = {"embeddings": [self.embeddings.tobytes()], "output": [self.output.tobytes()]}
+        spark.createDataFrame(pa.table({"settings": [json.dumps(asdict(self.settings))], **fields})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SubwordClassifier:
+        stored = spark.read.parquet(path).first()
+        return _assembled(Settings(**json.loads(stored.settings)), [stored])
+
 
 def train_classifier(
     docs: DataFrame,
@@ -157,7 +168,10 @@ def train_classifier(
     shards = parts_for(sample.count, settings.shard_examples)
     dealt = examples.withColumn("shard", part_of(shards, "doc_id").cast("int")).repartitionById(shards, F.col("shard"))
     trained = map_groups(dealt, "shard", partial(_train_shard, settings), "shard int, embeddings binary, output binary")
-    parts = sorted(trained.collect())
+    return _assembled(settings, sorted(trained.collect()))
+
+
+def _assembled(settings: Settings, parts: list[Row]) -> SubwordClassifier:
     embeddings = np.hstack([np.frombuffer(part.embeddings, np.float32).reshape(settings.buckets, -1) for part in parts])
     output = np.vstack([np.frombuffer(part.output, np.float32).reshape(-1, settings.classes) for part in parts])
     return SubwordClassifier(settings, embeddings, output / len(parts))
