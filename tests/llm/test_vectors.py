@@ -58,6 +58,11 @@ def test_search_on_odd_vectors(spark):
     assert_same_rows(top_matches(vectors, vectors, "vec_id", skip_own_id=True), expected)
 
 
+def test_a_huge_document_counts_as_long_as_its_scores_fit(spark):
+    docs, queries = (documents(spark, [(1, {0: weight})], WEIGHTS) for weight in (10**15 + 1, -1001))
+    assert_same_rows(top_matches(docs, queries), [(1, 1, 1, -1001 * (10**15 + 1))])
+
+
 def test_search_without_documents_or_queries(spark):
     some, none = documents(spark, [(1, {1: 1, 2: None})], WEIGHTS), documents(spark, [], WEIGHTS)
     assert [top_matches(*tables).count() for tables in ((some, none), (none, some), (some, some))] == [0, 0, 1]

@@ -57,10 +57,10 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    precision = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    precision = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.select(vectors[id_col].cast("long"), vectors[vector_col].cast(precision)).toDF("vec_id", "vector")
     rows = one_row_per_id(rows, "vec_id")
-    usable = all_finite("vector") & F.exists("vector", lambda x: x != 0)
+    usable = _all_finite("vector") & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("digest", F.when(usable, F.struct(F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))))
     sets = rows.where("digest IS NOT NULL").groupBy("digest")
     points = snapshot(
@@ -93,7 +93,7 @@ def near_duplicate_vectors(
     )
 
 
-def all_finite(vector: str) -> Column:
+def _all_finite(vector: str) -> Column:
     """Whether a vector is not null and has only finite components."""
     return F.isnotnull(vector) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
 

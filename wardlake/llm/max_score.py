@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import or_zero
 from wardlake.llm.arrays import flat_lists, owners, run_bounds
 from wardlake.llm.frames import Columns, map_cogroups, one_row_per_id, part_of, parts_for
 from wardlake.operators.ranking import top_per_key
 from wardlake.sources.scratch import Stored, snapshot
 
-# By the Cauchy-Schwarz inequality, no score between vectors whose squared length is below this overflows.
-_MAX_SQUARED_LENGTH = 2.0**61
-_NO_THRESHOLD = -(1 << 62)
+# By the Cauchy-Schwarz inequality, a score stays below this if the product of the two vectors' norms does.
+_SCORE_LIMIT = 1 << 62
 
 # A shard is searched in segments of growing size, so that a small first one yields a threshold for the others.
 _FIRST_SEGMENT, _GROWTH = 256, 8
@@ -57,11 +57,13 @@ def top_matches(
     excludes the document that has the query's id. The documents are cut into shards and the queries into blocks of
     about so many postings. Each block searches each shard, and the shards' results are merged.
 
-    A null weight is 0. Rows take no part if their id or their map is null, or if their weights are so large that a
-    score might not fit in 64 bits. Of rows that share an id the greatest counts. Other columns are ignored, and
-    without documents or queries there are no rows.
+    A null weight is 0. Rows take no part if their id or their map is null; nor do those with a norm of 2^31 or more,
+    if a score might otherwise not fit in 64 bits. Of rows that share an id the greatest counts. Other columns are
+    ignored, and without documents or queries there are no rows.
     """
     corpus, asked = (_postings(rows, id_col, weights_col) for rows in (documents, queries))
+    if corpus.metrics["norm"] * asked.metrics["norm"] >= _SCORE_LIMIT:
+        corpus, asked = (side.derive(side.rows.where(F.col("norm") < _SCORE_LIMIT**0.5)) for side in (corpus, asked))
     shards = parts_for(corpus.metrics["postings"], shard_postings)
     blocks = parts_for(asked.metrics["postings"], block_postings)
     shard, block_start = part_of(shards, "id"), part_of(blocks, "id") * shards
@@ -77,9 +79,9 @@ def _postings(rows: DataFrame, id_col: str, weights_col: str) -> Stored:
     weights = F.map_filter(rows[weights_col].cast("map<long, long>"), lambda _, weight: weight != 0)
     rows = rows.select(rows[id_col].cast("long").alias("id"), weights.alias("weights"))
     rows = rows.select("id", F.map_keys("weights").alias("terms"), F.map_values("weights").alias("weights"))
-    squared_length = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
-    usable = one_row_per_id(rows, "id").where(squared_length < _MAX_SQUARED_LENGTH)
-    return snapshot(usable, postings=F.sum(F.size("terms") + 1))
+    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2)))
+    usable = one_row_per_id(rows, "id").where("terms IS NOT NULL").withColumn("norm", norm)
+    return snapshot(usable, postings=F.sum(F.size("terms") + 1), norm=or_zero(F.max("norm")))
 
 
 class Segment:
@@ -140,7 +142,7 @@ def _search_shard(k: int, skip_own_id: bool, documents: pa.Table, queries: pa.Ta
     for query_id, (start, end) in zip(queries["id"].to_pylist(), pairwise(bounds.tolist())):
         ids = scores = np.zeros(0, np.int64)
         for segment in segments:
-            threshold = int(scores[-1]) if len(scores) == k else _NO_THRESHOLD
+            threshold = int(scores[-1]) if len(scores) == k else -_SCORE_LIMIT
             new_ids, new_scores = segment.competitive(terms[start:end], weights[start:end], threshold)
             allowed = new_ids != query_id if skip_own_id else slice(None)
             ids, scores = np.append(ids, new_ids[allowed]), np.append(scores, new_scores[allowed])
