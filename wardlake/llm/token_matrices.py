@@ -27,6 +27,7 @@ from wardlake.llm.frames import (
     parts_for,
     text_bytes,
 )
+from wardlake.sources.scratch import snapshot
 
 _SEQUENCE = """
     sequence_id long, n_tokens int, dtype string, input_ids binary, position_ids binary,
@@ -61,6 +62,9 @@ def pack_token_matrices(
     texts = id_and_text(docs, id_col, text_col)
     cut = partial(_cut, tokenizer_path, capacity, end_id, dtype)
     pieces = map_batches(texts, cut, "doc_id long, piece int, copy long, length long, ids binary", "text")
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # The salts of repeated ids depend on the order of the rows, which a task that is run again need not repeat.
+        pieces = snapshot(pieces).rows
     dealt = pieces.withColumn("shard", part_of(parts_for(text_bytes(texts), shard_bytes), "doc_id", "piece", "copy"))
     return map_groups(dealt, "shard", partial(_pack_shard, capacity, pad_id, dtype), _SEQUENCE)
 
