@@ -18,7 +18,7 @@ from wardlake.llm.queries import MIN_QUALITY, WORD_TOKENIZER, quality_model, rea
 from wardlake.llm.repeats import remove_repeats
 from wardlake.llm.sum_of_squares import pack_documents
 from wardlake.operators.joins import lookup
-from wardlake.sources.scratch import snapshot
+from wardlake.sources.scratch import scratch_path, short_lived_snapshots, snapshot
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,6 +71,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the place of each piece in its sequence."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir)).rows
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with short_lived_snapshots(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
