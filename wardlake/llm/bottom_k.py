@@ -184,6 +184,8 @@ def _link_by_estimate(sketch_size: int, quorum: int, sketches: pa.Array, roots:
     wasted = np.where(sizes == sketch_size, (~common & (common.cumsum(1) < quorum)).sum(1), 0)
 
     for strip in _strips(len(sizes)):
+        if not roots.any():
+            break
         enough = overlaps[strip] * sketch_size >= quorum * np.maximum(sizes[strip, None], sizes)
         a, b = _open_pairs(enough & (wasted[strip, None] + wasted <= sketch_size - quorum), strip, roots)
         both = np.sort(np.hstack([matrix[a], matrix[b]]), axis=1)

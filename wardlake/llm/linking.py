@@ -21,6 +21,8 @@ from wardlake.sources.scratch import Stored, snapshot
 # Takes the payloads of a tile's nodes and each node's first known relative, and returns the latter after linking.
 Linker = Callable[[pa.Array, np.ndarray], np.ndarray]
 
+_SMALLEST_BLOCK = 32
+
 
 def smallest_reachable(links: DataFrame, links_per_task: int = 1_000_000) -> Stored:
     """``node, component`` for every node on one of the ``links``; a component is named after its smallest node.
@@ -48,14 +50,17 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, linker: Linker,
     """The components that arise if ``linker`` is applied to every two nodes that share a group.
 
     ``members`` are ``group, node, weight`` and cheap to read again; ``payloads`` are ``node, payload``. A group is cut
-    into blocks of about ``block_weight``. Each block is first linked by itself, together with the group's smallest
+    into blocks of up to ``block_weight``. Each block is first linked by itself, together with the group's smallest
     node, which settles any number of near copies in linear work. Only the strays, which that leaves outside their
     group's main component, then meet all blocks of the group. Nodes without links are not in the result.
     """
+    # The first pass costs no more with small blocks, so there none need exceed a task's share of the work.
+    one_task = parts_for(members.agg(F.sum("weight")).first()[0], shuffle_partitions(members.sparkSession))
+    first_weight = min(block_weight, max(one_task // 2, _SMALLEST_BLOCK))
     sizes = members.groupBy("group").agg(
         F.count("*").alias("nodes"),
         F.min("node").alias("anchor"),
-        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        F.ceil(F.sum("weight") / first_weight).alias("blocks"),
     )
     groups = snapshot(sizes.where("nodes > 1"), divided=F.count_if(F.col("blocks") > 1))
     placed = salted_join(members, groups, ["group"], spread_by=["node"])
@@ -101,8 +106,10 @@ def _link_tiles(seats: DataFrame, payloads: DataFrame, linker: Linker, block_wei
     tiles = seats.select(F.xxhash64("group", "tile").alias("tile"), "node", "component", "weight")
     stored = snapshot(tiles, weight=F.sum("weight"))
     packs = max(shuffle_partitions(seats.sparkSession), parts_for(stored.metrics["weight"], 2 * block_weight))
-    loaded = lookup(payloads, stored, ["node"]).drop("weight").withColumn("pack", part_of(packs, "tile"))
-    return map_groups(loaded, "pack", partial(_link_pack, linker), "a long, b long").distinct()
+    loaded = lookup(payloads, stored, ["node"]).withColumn("pack", part_of(packs, "tile").cast("int"))
+    # Copies compress to almost nothing, so Spark must not size these tasks by their bytes.
+    dealt = loaded.repartitionById(packs, F.col("pack"))
+    return map_groups(dealt, "pack", partial(_link_pack, linker), "a long, b long").distinct()
 
 
 def _link_pack(linker: Linker, pack: pa.Table) -> Columns:
@@ -112,6 +119,7 @@ def _link_pack(linker: Linker, pack: pa.Table) -> Columns:
     known = np.repeat(relatives[:-1], np.diff(relatives))
     roots = known.copy()
     for start, end in pairwise(run_bounds(tiles).tolist()):
-        roots[start:end] = start + linker(payloads[start:end], known[start:end] - start)
+        if known[end - 1] > start:
+            roots[start:end] = start + linker(payloads[start:end], known[start:end] - start)
     news = (roots != known) & (known == np.arange(len(known)))
     return {"a": nodes[news], "b": nodes[roots[news]]}
