@@ -93,7 +93,12 @@ def parts_for(total: int | None, each: int) -> int:
 
 def part_of(parts: int | Column, *by: ColumnOrName) -> Column:
     """Deal rows to parts by a hash, which a task that is run again repeats exactly."""
-    return F.pmod(F.xxhash64(*by), F.lit(parts))
+    return F.pmod(F.xxhash64(*by), F.lit(parts)).cast("int")
+
+
+def one_to_a_task(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Give each numbered part a task of its own. Hashing the numbers would give some tasks several and others none."""
+    return rows.repartitionById(parts, F.col(key))
 
 
 def copy_numbers(ids: pa.Array) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import merged, run_bounds, whole
-from wardlake.llm.frames import Columns, map_groups, part_of, parts_for
+from wardlake.llm.frames import Columns, map_groups, one_to_a_task, part_of, parts_for
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import lookup, salted_join
 from wardlake.session import shuffle_partitions
@@ -106,9 +106,9 @@ def _link_tiles(seats: DataFrame, payloads: DataFrame, linker: Linker, block_wei
     tiles = seats.select(F.xxhash64("group", "tile").alias("tile"), "node", "component", "weight")
     stored = snapshot(tiles, weight=F.sum("weight"))
     packs = max(shuffle_partitions(seats.sparkSession), parts_for(stored.metrics["weight"], 2 * block_weight))
-    loaded = lookup(payloads, stored, ["node"]).withColumn("pack", part_of(packs, "tile").cast("int"))
+    loaded = lookup(payloads, stored, ["node"]).withColumn("pack", part_of(packs, "tile"))
     # Copies compress to almost nothing, so Spark must not size these tasks by their bytes.
-    dealt = loaded.repartitionById(packs, F.col("pack"))
+    dealt = one_to_a_task(loaded, "pack", packs)
     return map_groups(dealt, "pack", partial(_link_pack, linker), "a long, b long").distinct()
 
 

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, flat_lists, portions, run_bounds
@@ -29,6 +28,7 @@ from wardlake.llm.frames import (
     map_cogroups,
     map_groups,
     one_row_per_id,
+    one_to_a_task,
     part_of,
     parts_for,
     text_bytes,
@@ -66,23 +66,20 @@ def remove_repeats(
     carried = [] if carry is None else [carry.alias("carried")]
     texts = one_row_per_id(id_and_text(docs, id_col, text_col, *carried), "doc_id")
     parts = max(shuffle_partitions(docs.sparkSession), parts_for(text_bytes(texts), chunk_bytes))
-    own_chunk = part_of(parts, "doc_id").cast("int")
+    to_chunks, to_shards = (partial(one_to_a_task, key=key, parts=parts) for key in ("chunk", "shard"))
+    chunks = to_chunks(texts.withColumn("chunk", part_of(parts, "doc_id")))
 
-    def by(key: str, rows: DataFrame) -> DataFrame:
-        """One chunk or shard to a task. Hashing their numbers would give some tasks several and others none."""
-        return rows.repartitionById(parts, F.col(key))
-
-    chunks, tally = by("chunk", texts.withColumn("chunk", own_chunk)), "chunk int, keys array<long>, counts array<long>"
+    tally = "chunk int, keys array<long>, counts array<long>"
     counted = map_groups(chunks, "chunk", partial(_count_triggers, parser, parts), f"shard int, {tally}")
-    repeated = map_groups(by("shard", counted), "shard", _repeated_triggers, tally)
+    repeated = map_groups(to_shards(counted), "shard", _repeated_triggers, tally)
     send = partial(_send_phrases, parser, parts, hot_count)
-    sent = map_cogroups(chunks, by("chunk", repeated), "chunk", send, "shard int, entries binary, spans binary")
-    spans = map_groups(by("shard", sent), "shard", partial(_sort_shard, parser), "doc_id long, start int, end int")
+    sent = map_cogroups(chunks, to_chunks(repeated), "chunk", send, "shard int, entries binary, spans binary")
+    spans = map_groups(to_shards(sent), "shard", partial(_sort_shard, parser), "doc_id long, start int, end int")
 
     schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
     if carried:
         schema.add("carried", texts.schema["carried"].dataType)
-    addressed = by("chunk", spans.withColumn("chunk", own_chunk))
+    addressed = to_chunks(spans.withColumn("chunk", part_of(parts, "doc_id")))
     return map_cogroups(chunks, addressed, "chunk", partial(_cut, whole_characters), schema)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.columns import ColumnOrName, as_column
 from wardlake.llm.arrays import Words, bounds_of, mixed, owners, ranges, split_words, whole
-from wardlake.llm.frames import Columns, id_and_text, map_groups, part_of, parts_for, text_portions
+from wardlake.llm.frames import Columns, id_and_text, map_groups, one_to_a_task, part_of, parts_for, text_portions
 from wardlake.operators.joins import lookup
 from wardlake.sources.scratch import snapshot
 from wardlake.sources.shipping import ship_library
@@ -166,7 +166,7 @@ def train_classifier(
 
     examples = lookup(texts, sample, ["doc_id"]).groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     shards = parts_for(sample.count, settings.shard_examples)
-    dealt = examples.withColumn("shard", part_of(shards, "doc_id").cast("int")).repartitionById(shards, F.col("shard"))
+    dealt = one_to_a_task(examples.withColumn("shard", part_of(shards, "doc_id")), "shard", shards)
     trained = map_groups(dealt, "shard", partial(_train_shard, settings), "shard int, embeddings binary, output binary")
     return _assembled(settings, sorted(trained.collect()))
 
