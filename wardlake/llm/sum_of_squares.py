@@ -99,5 +99,5 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int, batch: pa.RecordBatch)
 def _pack_shard(capacity: int, shard: pa.Table) -> Columns:
     shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in _IDENTITY)])
     sequences, offsets = sum_of_squares(shard["length"].to_numpy(), capacity)
-    numbers = (shard["shard"].to_numpy() << 32) + sequences
+    numbers = (shard["shard"][0].as_py() << 32) + sequences
     return {**dict(zip(shard.column_names, shard.columns)), "sequence_id": numbers, "offset": offsets}
