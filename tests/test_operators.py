@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
 from wardlake.operators import ordered
-from wardlake.operators.joins import salted_join, with_matches, with_repeated_key, without_matches
+from wardlake.operators.joins import lookup, salted_join, with_matches, with_repeated_key, without_matches
 from wardlake.operators.quantiles import distribution, nearest_rank, percentile
 from wardlake.operators.ranking import top_per_key
 from wardlake.operators.similarity import near_texts
@@ -117,6 +117,14 @@ def test_salting_does_not_change_a_join(splitting_spark, how):
     assert_same_rows(salted_join(left, checkpoint(right), ["key"], how, spread_by=["id"]), expected)
 
 
+def test_a_few_rows_with_long_texts_are_not_broadcast(splitting_spark):
+    def plan(characters):
+        notes = splitting_spark.range(50).selectExpr("id", f"struct(repeat(string(id), {characters})) AS note")
+        return lookup(splitting_spark.range(9), checkpoint(notes), ["id"])._jdf.queryExecution().sparkPlan().toString()
+
+    assert "Broadcast" in plan(10) and "Broadcast" not in plan(500_000)
+
+
 def test_matching_treats_null_as_equal_to_null(spark):
     rows = frame(spark, "a int, b int", [(1, None), (1, 2), (None, None)])
     others = frame(spark, "a int, b int", [(1, None), (1, None)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_as_defined
 from wardlake.catalog import QUERIES, description, purpose
@@ -13,6 +14,13 @@ from wardlake.definitions import is_defined
 pytestmark = pytest.mark.filterwarnings("ignore:there are no rows to learn from")
 
 
+def check_plan(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_operator not in plan
+    return rows
+
+
 @pytest.fixture(scope="module")
 def folders(small_dir, messy_dir, empty_dir):
     return {"realistic": small_dir, "hostile": messy_dir, "empty": empty_dir}
@@ -24,24 +32,28 @@ def outcomes(request, spark, splitting_spark, folders):
 
     def run(name, data):
         result = QUERIES[name](splitting_spark if data == "hostile" else spark, folders[data])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return check_plan(result).toArrow()
+
+    def observe_checked(rows, *metrics):
+        return observe(check_plan(rows) if rows.sparkSession is splitting_spark else rows, *metrics)
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    pool, observe = ThreadPoolExecutor(max_workers=6), DataFrame.observe
+    with pytest.MonkeyPatch.context() as patched:
+        # Whatever a query stores on its way is observed, so this sees the plans behind a result that is a bare scan.
+        patched.setattr(DataFrame, "observe", observe_checked)
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["realistic", "hostile", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, folders, name, data):
-    result, plan = outcomes[name, data].result()
+    result = outcomes[name, data].result()
     if is_defined(name):
         assert_as_defined(result, folders[data], name)
     elif data != "hostile":
         assert (result.num_rows == 0) == (data == "empty")
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
 
 
 def test_every_query_states_its_purpose_and_describes_its_result():

@@ -197,6 +197,15 @@ def test_misformed_ids_and_drifting_headers(run):
     assert_same_rows(drift, [(1, "patients.csv", "patients", "city", "City", True)])
 
 
+def test_one_misfit_changes_an_inferred_type_and_a_spelling_is_no_conflict(run):
+    files = {"integer": ["70", " -1 "], "double": ["70", "70.0"], "string": ["70", "ERR"]}
+    rows = [reading(name, 0, value, file=name) for name, values in files.items() for value in values]
+    inferred = run("infer_csv_column_types", *rows).where("column_name = 'observation_value'")
+    assert_same_rows(inferred.select("source_file", "inferred_type"), zip(files, files))
+    conflicts = [("observations", name, 2, 2, "observation_value") for name in ("integer", "string")]
+    assert_same_rows(run("conflicting_duplicates", *rows), conflicts)
+
+
 def test_rejected_rows_keep_their_raw_fields(run, lake):
     reasons = {
         reading(None, 0, 70): "null_id",

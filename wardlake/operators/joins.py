@@ -14,6 +14,8 @@ from wardlake.sources.scratch import Stored, snapshot
 # A key of the smallest size worth splitting is expected this often in the sample that looks for hot keys.
 _SIGHTINGS = 8
 
+_MAX_BROADCAST_TEXT = 32 << 20
+
 
 def salted_join(
     left: DataFrame, right: DataFrame | Stored, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
@@ -50,7 +52,8 @@ def lookup(left: DataFrame, right: Stored, keys: Sequence[str], how: str = "inne
 
 
 def _is_small(side: Stored) -> bool:
-    return side.count <= max_broadcast_rows(side.rows.sparkSession)
+    few_rows = side.count <= max_broadcast_rows(side.rows.sparkSession)
+    return few_rows and (side.metrics.get("text_bytes") or 0) <= _MAX_BROADCAST_TEXT
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from wardlake.sources.files import Folder
 
@@ -75,13 +76,26 @@ def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *aggregates), observation
 
 
+def _text_bytes(rows: DataFrame) -> Column:
+    """The bytes in all strings, also inside structs, which are what can make a few rows large."""
+
+    def sizes(value: DataFrame | Column, data_type: DataType) -> Iterator[Column]:
+        if isinstance(data_type, StringType | BinaryType):
+            yield F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(data_type, StructType):
+            for member in data_type:
+                yield from sizes(value[member.name], member.dataType)
+
+    return F.sum(sum(sizes(rows, rows.schema), F.lit(0).cast("long")))
+
+
 def checkpoint(rows: DataFrame, **metrics: Column) -> Stored:
     """Compute ``rows`` once for several readers."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    observed, observation = measured(rows, **metrics)
+    observed, observation = measured(rows, text_bytes=_text_bytes(rows), **metrics)
     stored = observed.checkpoint()
     figures = observation.get
     return Stored(stored, figures["count"], figures)
@@ -94,7 +108,7 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Stored:
     """
     spark = rows.sparkSession
     path = f"{_SHORT_LIVED.get()}/{uuid.uuid4().hex}" if _SHORT_LIVED.get() else scratch_path(spark, "snapshot")
-    observed, observation = measured(rows, **metrics)
+    observed, observation = measured(rows, text_bytes=_text_bytes(rows), **metrics)
     observed.write.parquet(path)
     figures = observation.get
     return Stored(spark.read.schema(rows.schema).parquet(path), figures["count"], figures)
