@@ -83,10 +83,19 @@ def test_join_equals_comparing_all_pairs(splitting_spark, dimensions, threshold,
     matrix[600:800] = matrix[0]
     matrix[800:900] = 7 * matrix[1] + rng.normal(size=(100, dimensions)) * 0.01
     vectors = documents(splitting_spark, enumerate(matrix.tolist()), EMBEDDINGS)
-    result = near_duplicate_vectors(vectors, threshold=threshold, block_rows=block_rows)
+    result = near_duplicate_vectors(vectors, threshold=threshold, block_values=block_rows * dimensions)
     assert_same_rows(result, links_of_all(matrix, threshold))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_its_pairs(monkeypatch):
+    matrix = 1 + np.random.default_rng(22).normal(size=(5000, 8)) * 0.01
+    points = {"node": range(5000), "place": range(5000), "block": [0] * 5000, "copies": [2] * 5000}
+    monkeypatch.delattr(grid_order, "_links")
+    tile = pa.table({**points, "vector": matrix.tolist(), "coordinates": [[0.0]] * 5000})
+    found = grid_order._join_tile(0.9, 0.2**0.5, tile)
+    assert (set(found["links"]), set(found["root"]), len(found["node"])) == ({9998}, {0}, 5000)
+
+
 def test_distant_blocks_never_meet(spark):
     points = spark.range(300).select(F.col("id").alias("block"), F.array(F.col("id") / 10).alias("coordinates"))
     pairs = grid_order._close_blocks(points, 300, 1, epsilon=0.15)

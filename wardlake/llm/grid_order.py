@@ -12,6 +12,7 @@ little if the vectors are spread evenly over many dimensions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +28,7 @@ from wardlake.llm.frames import Columns, map_batches, map_groups, one_row_per_id
 from wardlake.llm.linking import smallest_reachable
 from wardlake.operators.joins import lookup, salted_join
 from wardlake.operators.ordered import in_order, position
+from wardlake.session import shuffle_partitions
 from wardlake.sources.scratch import Stored, snapshot
 
 _FANOUT = 16
@@ -44,12 +46,13 @@ def near_duplicate_vectors(
     *,
     threshold: float = 0.9,
     grid_dimensions: int = 8,
-    block_rows: int = 4096,
+    block_values: int = 1 << 21,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: each vector's group of near duplicates, named by its smallest id.
 
     Every two vectors whose cosine in double precision reaches ``threshold`` are linked. ``n_links`` counts a vector's
-    direct links, and ``kept`` marks the first vector of each connected group. Equal vectors are joined only once.
+    direct links, and ``kept`` marks the first vector of each connected group. Equal vectors are joined only once. A
+    block has at most ``block_values`` components, and a task holds two.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do two
     vectors of different lengths. Rows without an id are left out, and rows that share an id are one with the greatest
@@ -69,6 +72,9 @@ def near_duplicate_vectors(
     )
 
     epsilon = (2 - 2 * threshold + _SLACK) ** 0.5
+    # A block is copied once for each block near it, so blocks are as large as memory and the number of tasks allow.
+    busy_rows = parts_for(points.count, math.isqrt(4 * shuffle_partitions(vectors.sparkSession)))
+    block_rows = min(parts_for(block_values, points.metrics["length"] or 1), busy_rows)
     blocks = _in_grid_order(points, _principal_axes(points, grid_dimensions), epsilon, block_rows)
     pairs = _close_blocks(blocks, parts_for(points.count, block_rows), grid_dimensions, epsilon)
     either_block = F.explode(F.array_distinct(F.array("a", "b"))).alias("block")
@@ -199,21 +205,33 @@ class _Interval(NamedTuple):
         own, theirs = self.coordinates, other.coordinates
         return np.linalg.norm(np.maximum(own.min(0) - theirs.max(0), theirs.min(0) - own.max(0)).clip(0))
 
+    def is_within(self, other: _Interval, distance: float) -> bool:
+        """Whether the triangle inequality puts all these points within a distance of all those."""
+        if np.linalg.norm(self.units[0] - other.units[-1]) > distance:
+            return False
+        centre = self.units.mean(axis=0)
+        return sum(np.linalg.norm(side.units - centre, axis=1).max() for side in (self, other)) < distance
 
-def _close_leaves(one: _Interval, other: _Interval, epsilon: float) -> Iterator[tuple[_Interval, _Interval]]:
-    """Short intervals that cover each pair of points once, unless that pair is provably more than epsilon apart."""
+
+def _close_intervals(one: _Interval, other: _Interval, epsilon: float) -> Iterator[tuple[_Interval, _Interval, bool]]:
+    """Intervals that cover each pair of points once, unless that pair is provably more than epsilon apart.
+
+    They are either short, or marked as provably all linked, as in a large group of near copies.
+    """
     if not len(one.rows) or not len(other.rows) or one.distance_to(other) > epsilon:
         return
-    if max(len(one.rows), len(other.rows)) <= _LEAF_ROWS:
-        yield one, other
+    if one.is_within(other, epsilon - 2 * _SLACK**0.5):
+        yield one, other, True
+    elif max(len(one.rows), len(other.rows)) <= _LEAF_ROWS:
+        yield one, other, False
     elif one is other:
         front, back = one.halves()
         for pair in ((front, front), (front, back), (back, back)):
-            yield from _close_leaves(*pair, epsilon)
+            yield from _close_intervals(*pair, epsilon)
     else:
         longer, shorter = (one, other) if len(one.rows) > len(other.rows) else (other, one)
         for half in longer.halves():
-            yield from _close_leaves(half, shorter, epsilon)
+            yield from _close_intervals(half, shorter, epsilon)
 
 
 def _links(one: _Interval, other: _Interval, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -236,9 +254,15 @@ def _join_tile(threshold: float, epsilon: float, tile: pa.Table) -> Columns:
     for rows, vectors in _matrices(tile["vector"]):
         points, in_front = _Interval(rows, coordinates[rows], vectors, _unit(vectors)), blocks[rows] == blocks[0]
         sides = (points, points) if blocks[0] == blocks[-1] else (points.part(in_front), points.part(~in_front))
-        for leaves in _close_leaves(*sides, epsilon):
-            a, b = _links(*leaves, threshold)
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
+        for one, other, all_linked in _close_intervals(*sides, epsilon):
+            if all_linked:
+                links[one.rows] += copies[other.rows].sum()
+                links[other.rows] += -copies[one.rows] if one is other else copies[one.rows].sum()
+                a = np.concatenate([one.rows, other.rows])
+                b = np.full_like(a, a[0])
+            else:
+                a, b = _links(one, other, threshold)
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
             roots = merged(roots, a, b)
     return {"node": nodes[links > 0], "root": nodes[roots[links > 0]], "links": links[links > 0]}
