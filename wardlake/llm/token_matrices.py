@@ -23,6 +23,7 @@ from wardlake.llm.frames import (
     id_and_text,
     map_batches,
     map_groups,
+    one_to_a_task,
     part_of,
     parts_for,
     text_bytes,
@@ -65,7 +66,8 @@ def pack_token_matrices(
     if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
         # The salts of repeated ids depend on the order of the rows, which a task that is run again need not repeat.
         pieces = snapshot(pieces).rows
-    dealt = pieces.withColumn("shard", part_of(parts_for(text_bytes(texts), shard_bytes), "doc_id", "piece", "copy"))
+    shards = parts_for(text_bytes(texts), shard_bytes)
+    dealt = one_to_a_task(pieces.withColumn("shard", part_of(shards, "doc_id", "piece", "copy")), "shard", shards)
     return map_groups(dealt, "shard", partial(_pack_shard, capacity, pad_id, dtype), _SEQUENCE)
 
 
