@@ -66,7 +66,7 @@ def top_matches(
         corpus, asked = (side.derive(side.rows.where(F.col("norm") < _SCORE_LIMIT**0.5)) for side in (corpus, asked))
     shards = parts_for(corpus.metrics["postings"], shard_postings)
     blocks = parts_for(asked.metrics["postings"], block_postings)
-    shard, block_start = part_of(shards, "id"), part_of(blocks, "id") * shards
+    shard, block_start = part_of(shards, "id"), part_of(blocks, "id").cast("long") * shards
     indexed = corpus.rows.withColumn("tile", F.explode(F.sequence(shard, F.lit(blocks * shards - 1), F.lit(shards))))
     searching = asked.rows.withColumn("tile", F.explode(F.sequence(block_start, block_start + shards - 1)))
     search = partial(_search_shard, k, skip_own_id)
