@@ -56,7 +56,9 @@ def _new_files(lake: Lake, files: DataFrame) -> DataFrame:
     arriving = new.select(*stamp, F.lit(True).alias("newest"))
     held = lake.bronze_files().read().select(*stamp, F.lit(False).alias("newest"))
     winners = first_per_key(arriving.union(held), ["file_path"], [*newest_first(), "newest"]).where("newest")
-    return new.join(winners.select("file_id", "newest"), "file_id", "left")
+    # Landing costs by the file, and thousands of small ones fit in one input split. The join reuses this shuffle.
+    spread = new.repartition(shuffle_partitions(lake.spark), "file_id")
+    return spread.join(winners.select("file_id", "newest"), "file_id", "left")
 
 
 def _register(lake: Lake, landing: DataFrame, source_name: str) -> int:
