@@ -40,8 +40,15 @@ def article_of(page: str) -> str:
         (f"<table><tr><td><a>one</a><br><a>two</a><td><p>a<p>{LONG}<tr><td>legal</table>", f"a\n{LONG.strip()}"),
         (f"<nav>{LONG}</nav><div role=contentinfo><div>{LONG}</div></div>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<form><nav>x</nav><div class=c2><h1>a</h1><p>b<p>c</div></form>", "a\nb\nc"),
+        ("<div class='story comments-open'><h1>a</h1><p>b<p>c</div><div class=footer>d</div>", "a\nb\nc"),
+        ("<div class=modal><h1>x</h1><p>y<p>z</div><div class=c2><p>abc</div>", "abc"),
+        ("<div><h1>a</h1><p>bb<p>cc</div><div><p>a bit longer</div>", "a\nbb\ncc"),
+        ("<div class=c2><p>a</div><div>" + f"<div class=c4><b>Kim</b><div><p>{LONG}</div></div>" * 3, "a"),
+        ("<pre><code>a <span class=comment># b</span></code></pre>", "a # b"),
+        ("<p>a<button><div>x</div></button><p>b<object>x</object><canvas>x</canvas>", "a\nb"),
     ],
-    ids=range(13),
+    ids=range(20),
 )
 def test_a_single_page(page, text):
     assert article_of(page) == text
@@ -82,6 +89,38 @@ def test_templates_whose_names_say_nothing(spark):
     assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("page_id", "text"), expected)
 
 
+def test_text_that_outweighs_the_article_stays_out(spark):
+    rng, rows, expected = random.Random(23), [], []
+    templates = {
+        "thread-inside": "<div class=a1><h1>{title}</h1>{body}<div class=a2><h3>{other}</h3>{thread}</div></div>",
+        "thread-beside": "<div class=b1><h2>{title}</h2>{body}</div><div class=b2>{thread}</div>",
+        "rare-box": "<div class=c1><h2>{title}</h2>{body}</div>{rare}",
+        "terms": f"<div class=d1><p>{LONG * 20}</div><div class=d2><h2>{{title}}</h2>{{body}}</div><p>{{other}}",
+        "misnamed": "<div class='sidebar-left'><div class='text ad-free'><h1>{title}</h1>{body}</div></div>",
+        "sections": "<div class=f1><div class=f2><h1>{title}</h1></div><div class=f3>{sections}</div></div>",
+    }
+    for page_id, (host, template) in enumerate(list(templates.items()) * 20):
+        title, *blocks = prose(rng, 5), *(prose(rng, rng.randint(20, 60)) for _ in range(rng.randint(1, 6)))
+        first, *rest = (f"<p>{block}</p>" for block in blocks)
+        talk = (f"<div class=z><b>{prose(rng, 2)}</b><p>{prose(rng, 300)}</div>" for _ in range(rng.randint(1, 5)))
+        page = template.format(
+            title=title,
+            body=first + "".join(rest),
+            sections=f"<section>{first}</section><section>{''.join(rest)}</section>",
+            thread="".join(talk),
+            rare=f"<div class=c2><p>{prose(rng, 2000)}</div>" if page_id % 5 == 0 else "",
+            other=prose(rng, 3),
+        )
+        rows.append((page_id, f"http://{host}.example/{page_id}", page))
+        expected.append((page_id, "\n".join([title, *blocks])))
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("page_id", "text"), expected)
+
+
+def test_one_article_between_changing_adverts_keeps_its_headline(spark):
+    rows = [(at, "http://a/", f"<div class=u>offer {at}</div><article><h1>a</h1><p>{LONG}") for at in range(6)]
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("text"), [(f"a\n{LONG.strip()}",)] * 6)
+
+
 def test_odd_pages(spark):
     book = prose(random.Random(20), 300_000)
     rows = [(1, None, "<p>🙂é"), (None, "no url", None), *[(2, "http://a/", "")] * 2, (3, "", f"<p>{book}")]

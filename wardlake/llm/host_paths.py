@@ -7,13 +7,13 @@ their host's winning paths.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.entities import ddl
 from wardlake.functions.columns import or_zero
 from wardlake.llm.frames import Columns, map_batches
 from wardlake.llm.html_outline import Outline
@@ -24,6 +24,18 @@ _ROOT = Outline(None).root.path
 
 # A fixture rotates through at most so many texts, or mostly has more than this share of its text in links.
 _FEW_TEXTS, _LINK_SHARE = 8, 0.4
+# Reader comments open with a byline on at least this share of the pages that have them.
+_SIGNED_SHARE = 0.9
+
+_MARKS = {
+    "checksum": "long",
+    "link_share": "double",
+    "vote": "boolean",
+    "named": "boolean",
+    "signed": "boolean",
+    "thread": "boolean",
+}
+_BALLOT = {"host": "string", "path": "string", "page": "long", **_MARKS}
 
 
 def extract_main_text(
@@ -39,11 +51,12 @@ def extract_main_text(
 
     The text is the article's blocks in page order, one to a line, with character references decoded and white space
     collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out,
-    and so are the host's *fixtures*: parts of many pages that always show one of a few texts, or are largely links.
+    and so are the host's *fixtures*: parts of many pages that always show one of a few texts, are largely links, or
+    come in runs that each open with a byline, as reader comments do under any name.
 
     A path wins with at least ``min_votes`` and ``min_share`` of its host's pages, where copies of a page vote once. A
-    page that holds several winners takes the one that wins most often where it occurs, and the first by name on a
-    tie. A page that holds none, or whose url has no host, takes its own best container.
+    page that holds several winners prefers one with a headline and paragraphs, then the one with most votes, then the
+    first by name. A page that holds none, or whose url has no host, takes its own best container.
 
     Null or empty html gives an empty text, and long pages are read in full. Every row gives one row, also if its id
     is null or repeated. Other columns are ignored, and no rows give no rows.
@@ -55,8 +68,7 @@ def extract_main_text(
         host_of(url).alias("host"),
         pages[html_col].cast("string").cast("binary").alias("html"),
     )
-    ballot = "host string, path string, page long, checksum long, link_share double, vote boolean, named boolean"
-    ballots = map_batches(pages.where("host != ''").select("host", "html"), _ballots, ballot, "html")
+    ballots = map_batches(pages.where("host != ''").select("host", "html"), _ballots, ddl(_BALLOT), "html")
     consensus = _consensus(ballots, min_votes, min_share)
     advised = salted_join(pages, consensus, ["host"], "left", spread_by=["page_id", "url"])
     result = "page_id long, url string, text string, n_chars long, path string, by_consensus boolean"
@@ -71,16 +83,15 @@ def host_of(url: Column) -> Column:
 
 def _consensus(ballots: DataFrame, min_votes: int, min_share: float) -> Stored:
     """For each host its ``winners``, best first, and its ``fixtures``. The count is that of all these paths."""
-    once_per_page = ballots.groupBy("host", "path", "page").agg(
-        *(F.max(name).alias(name) for name in ("checksum", "link_share", "vote", "named"))
-    )
+    once_per_page = ballots.groupBy("host", "path", "page").agg(*(F.max(name).alias(name) for name in _MARKS))
     texts = F.approx_count_distinct("checksum")
     repeats_itself = texts.between(1, _FEW_TEXTS) & (F.count("checksum") >= min_votes * texts)
     full_of_links = 2 * F.count_if(F.col("link_share") > _LINK_SHARE) > F.count("checksum")
+    comments = (F.count_if("thread") >= min_votes) & (F.count_if("signed") >= _SIGNED_SHARE * F.count("*"))
     tallies = once_per_page.groupBy("host", "path").agg(
         F.count("*").alias("pages"),
         F.count_if("vote").alias("votes"),
-        ((repeats_itself | full_of_links) & ~F.bool_or("named")).alias("stock"),
+        (comments | ((repeats_itself | full_of_links) & ~F.bool_or("named"))).alias("stock"),
     )
     tallies = snapshot(tallies.where(F.col("pages") >= min_votes))
     hosts = tallies.derive(tallies.rows.where(F.col("path") == _ROOT).selectExpr("host", "pages AS host_pages"))
@@ -88,7 +99,7 @@ def _consensus(ballots: DataFrame, min_votes: int, min_share: float) -> Stored:
     votes, pages, host_pages = F.col("votes"), F.col("pages"), F.col("host_pages")
     is_fixture = F.col("stock") & (pages >= min_share * host_pages)
     wins = ~is_fixture & (votes >= min_votes) & (votes >= min_share * host_pages)
-    standing = F.struct(-votes / pages, -votes, "path")
+    standing = F.struct(-votes, "path")
     verdicts = (
         salted_join(tallies.rows, hosts, ["host"], spread_by=["path"])
         .where(wins | is_fixture)
@@ -107,19 +118,19 @@ def _outline(html: bytes | None) -> Outline:
 
 
 def _ballots(pages: pa.RecordBatch) -> Columns:
-    """One row for each path of each page. A container that is ``named`` as an article is never taken for a fixture."""
+    """One row for each path of each page. What is ``named`` as an article, or is its headline, may repeat itself."""
     rows = []
     for page in pages.to_pylist():
-        outline, by_path = _outline(page["html"]), defaultdict(list)
-        for part in outline.parts:
-            by_path[part.path].append(part)
+        outline = _outline(page["html"])
         best = outline.best()
-        for path, parts in by_path.items():
+        for path, parts in outline.parts.items():
             checksum = sum(part.checksum for part in parts) or None
             link_share = sum(part.link_characters for part in parts) / (sum(part.characters for part in parts) or 1)
-            vote, named = best in parts and best.score > 0, path == _ROOT or any(part.appeal > 1 for part in parts)
-            rows.append((page["host"], path, outline.root.checksum, checksum, link_share, vote, named))
-    return dict(zip(("host", "path", "page", "checksum", "link_share", "vote", "named"), zip(*rows)))
+            vote = best in parts and best.characters > best.link_characters
+            named = path == _ROOT or any(part.appeal > 1 or (part.tag == "h1" and part.in_article) for part in parts)
+            marks = checksum, link_share, vote, named, all(part.signed for part in parts), path in outline.threads
+            rows.append((page["host"], path, outline.root.checksum + best.checksum, *marks))
+    return dict(zip(_BALLOT, zip(*rows)))
 
 
 def _extract(pages: pa.RecordBatch) -> Columns:
@@ -127,7 +138,10 @@ def _extract(pages: pa.RecordBatch) -> Columns:
     for page in pages.to_pylist():
         outline, fixtures = _outline(page["html"]), set(page["fixtures"] or ())
         present = {container.path for container in outline.containers}
-        winner = next((path for path in page["winners"] or () if path in present), None)
+        headed = {container.path for container in outline.containers if container.is_headed}
+        winner = next((path for paths in (headed, present) for path in page["winners"] or () if path in paths), None)
+        if winner is None:
+            fixtures |= outline.threads
         path = winner or outline.best(fixtures).path
         text = outline.text_under(path, fixtures)
         rows.append((page["page_id"], page["url"], text, len(text), path, winner is not None))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -23,7 +23,9 @@ _DISTANCING = _CONTAINERS | {"dl", "ol", "ul"}
 _ENDED_BY = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr td th"}
 
 # The tags, and the words in a class, id or role, that commonly mark a page's furniture or its article.
-_FURNITURE_TAGS = frozenset("aside audio button dialog footer form header menu nav select svg video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer masthead menu
@@ -46,6 +48,8 @@ _SERIAL_NUMBER = re.compile(r"(?<![^\W_])\d+(?![^\W_])|\d{5,}")
 
 # A path has the innermost few containers, so that deep nesting cannot make it long.
 _PATH_STEPS, _STEP_CHARACTERS = 6, 80
+# Reader comments are so many parts of one kind or more, each of which opens with a line no longer than this.
+_THREAD_PARTS, _BYLINE_CHARACTERS = 3, 48
 
 
 @dataclass(slots=True, eq=False)
@@ -55,6 +59,7 @@ class Element:
     tag: str
     parent: Element | None
     path: str = "body"
+    is_part: bool = True
     furniture: bool = False
     in_furniture: bool = False
     in_article: bool = False
@@ -62,9 +67,14 @@ class Element:
     characters: int = 0
     link_characters: int = 0
     links: int = 0
-    credit: float = 0.0
     checksum: int = 0
+    # These concern the element itself: its text outside links, its children, and where its blocks begin.
+    prose: int = 0
     cells: int = 0
+    headlines: int = 0
+    paragraphs: int = 0
+    first_block: int = 0
+    signed: bool = False
 
     @property
     def is_menu(self) -> bool:
@@ -72,21 +82,29 @@ class Element:
         return self.links > 1 and self.link_characters > 0.8 * self.characters and self.tag != "p"
 
     @property
-    def score(self) -> float:
-        """How much it looks like the article. Inside furniture, only what calls itself one has a small chance."""
-        return self.credit * ((self.appeal - 1) ** 3 / 25 if self.in_furniture else self.appeal)
+    def is_headed(self) -> bool:
+        """Whether it has the shape of an article, a headline and paragraphs, whatever it is called."""
+        return self.headlines > 0 and self.paragraphs > 1
+
+    @property
+    def factor(self) -> float:
+        """What its text counts for. In furniture, only what has an article's name or shape has a small chance."""
+        appeal = 3.0 if self.is_headed and not self.in_article else 1.0 if self.furniture else self.appeal
+        return (appeal - 1) ** 3 / 25 if self.furniture or self.in_furniture else appeal
 
 
 class Outline:
     """The blocks of a page in order.
 
-    Its ``parts`` are the elements with a path of their own, and of these the ``containers`` could hold the article.
+    Its ``parts`` are the elements with a path of their own, by that path, and of these the ``containers`` could hold
+    the article. A part is *signed* if it comes after a paragraph and opens with a short line, as a reader's comment
+    does with a name. ``threads`` are the paths of several parts that are all signed.
     """
 
     def __init__(self, html: str | None):
         self.root = Element("body", None)
         self._elements, self._open, self._open_tags = [self.root], [self.root], Counter()
-        self.parts = [self.root]
+        self._first_paragraph: int | None = None
         self._blocks: list[tuple[Element, str]] = []
         self._holders, self._run, self._muted = [self.root], [], 0
         pieces = _TOKEN.split(html or "")
@@ -101,35 +119,78 @@ class Outline:
         while len(self._open) > 1:
             self._pop()
         self._flush()
-        self.containers = [self.root, *(part for part in self.parts if part.tag in _CONTAINERS)]
+        self.containers = [self.root, *(one for one in self._elements if one.tag in _CONTAINERS)]
+        self.parts: dict[str, list[Element]] = defaultdict(list)
+        for element in self._elements:
+            if element.is_part and (element.is_headed or not element.furniture):
+                self.parts[element.path].append(element)
+        repeated = (parts for parts in self.parts.values() if len(parts) >= _THREAD_PARTS)
+        self.threads = {parts[0].path for parts in repeated if all(part.signed for part in parts)}
+
+    def scores(self, excluded: Collection[str] = ()) -> dict[Element, float]:
+        """How much each container looks like the article, if threads and the excluded paths count for nothing.
+
+        An element is credited with its prose, and passes its credit on to its parent, by half if that is a step away.
+        """
+        credit = {self.root: float(self.root.prose)}
+        for element in self._elements:
+            if element.parent in credit and element.path not in self.threads:
+                credit[element] = float(element.prose)
+        for element in reversed(credit):
+            if (parent := element.parent) and not element.furniture and element.path not in excluded:
+                credit[parent] += credit[element] / (2 if element.tag in _DISTANCING and not parent.in_article else 1)
+        return {one: credit.get(one, 0.0) * one.factor * (one.path not in excluded) for one in self.containers}
 
     def best(self, excluded: Collection[str] = ()) -> Element:
         """The container with the highest score, and the outermost of equals."""
-        return max((one for one in self.containers if one.path not in excluded), key=lambda one: one.score)
+        scores = self.scores(excluded)
+        return max(scores, key=lambda one: scores[one] if one.factor else float("-inf"))
 
     def text_under(self, path: str, excluded: Collection[str] = ()) -> str:
         """The blocks in the containers with a path, without the furniture, menus and excluded paths inside them.
 
-        A headline right beside such a container belongs to it.
+        A headline right beside such a container belongs to it, also one in a wrapper of its own.
         """
         matches = [one for one in self.containers if one.path == path]
-        best, step = max(matches, key=lambda one: one.score), path.rpartition(">")[2]
-        # Containers with the very same class are parts of one article. Others only look alike.
-        chosen, inside = set(matches) if "." in step and "*" not in step else {best}, set()
-        headlines = (part for part in self.parts if part.tag == "h1" and part.path not in excluded)
-        chosen.update(part for part in headlines if part.parent is best.parent)
+        matches = [one for one in matches if not one.furniture] or matches
+        best = max(matches, key=self.scores(excluded).get) if len(matches) > 1 else matches[0]
+        step = path.rpartition(">")[2]
+        # Containers with the very same class are parts of one article, as are the sections of a container that has no
+        # headline in any of them. Others only look alike.
+        in_sections = step == "section" and best.parent is not self.root and not any(one.headlines for one in matches)
+        chosen, inside = set(matches) if in_sections or ("." in step and "*" not in step) else {best}, set()
+        around = {best.parent, best.parent.parent} if in_sections else {best.parent}
+        chosen.update(headline for headline in self._headlines_in(around) if headline.path not in excluded)
+        boxes = self._comment_boxes(excluded)
         for element in self._elements:
-            unwanted = element.furniture or element.is_menu or element.path in excluded
+            unwanted = element.furniture or element.is_menu or element.path in excluded or element in boxes
             if element in chosen or (element.parent in inside and not unwanted):
                 inside.add(element)
         return "\n".join(text for holder, text in self._blocks if holder in inside)
 
+    def _headlines_in(self, parents: Collection[Element | None]) -> Iterator[Element]:
+        for element in self._elements:
+            if element.tag == "h1" and not element.furniture:
+                wrapper = element.parent
+                holds_no_more = wrapper.characters == element.characters and not wrapper.furniture
+                if wrapper in parents or (holds_no_more and wrapper.parent in parents):
+                    yield element
+
+    def _comment_boxes(self, excluded: Collection[str]) -> set[Element]:
+        """The elements that hold excluded comments and no more than a caption besides."""
+        held: Counter[Element] = Counter()
+        for path in excluded:
+            for part in self.parts.get(path, ()):
+                if part.signed:
+                    held[part.parent] += part.characters
+        return {box for box, characters in held.items() if box.characters - characters <= _BYLINE_CHARACTERS}
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _FORMATTING:
             return
         if tag in _BLOCKS:
             self._flush()
-            if tag != "br":
+            if tag != "br" and not self._open_tags["button"]:
                 self._end("p")
         while tag in _ENDED_BY and self._open[-1].tag in _ENDED_BY[tag].split():
             self._pop()
@@ -137,13 +198,17 @@ class Outline:
             return
         parent = self._open[-1]
         step, furniture, appeal = _describe(tag, attributes, parent.in_article)
+        if tag == "span" and (self._open_tags["code"] or self._open_tags["pre"]):
+            # In a listing, a class such as "comment" names the syntax.
+            furniture = False
         if step == "td":
             parent.cells += 1
             step = f"td:{parent.cells}"
         is_part = tag in _CONTAINERS or tag == "h1" or (tag in _BLOCKS and step != tag)
         path = ">".join([*parent.path.split(">"), step][-_PATH_STEPS:]) if is_part else parent.path
         in_furniture, in_article = parent.in_furniture or parent.furniture, parent.in_article or tag == "article"
-        element = Element(tag, parent, path, furniture, in_furniture, in_article, appeal, links=int(tag == "a"))
+        element = Element(tag, parent, path, is_part, furniture, in_furniture, in_article, appeal)
+        element.links, element.first_block = int(tag == "a"), len(self._blocks)
         self._open.append(element)
         self._open_tags[tag] += 1
         self._elements.append(element)
@@ -151,8 +216,6 @@ class Outline:
             self._holders.append(element)
         else:
             self._muted += furniture
-        if is_part and not furniture:
-            self.parts.append(element)
 
     def _end(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -160,12 +223,13 @@ class Outline:
                 pass
 
     def _pop(self) -> Element:
-        """Close the innermost element and credit its parent, by half if that is a step away from the text."""
+        """Close the innermost element and add its figures to its parent's."""
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         if element.tag in _BLOCKS:
             self._flush()
             self._holders.pop()
+            element.signed = element.is_part and self._opens_with_byline(element)
         else:
             self._muted -= element.furniture
         if not element.furniture:
@@ -174,23 +238,32 @@ class Outline:
             parent.link_characters += element.link_characters
             parent.links += element.links
             parent.checksum += element.checksum
-            parent.credit += element.credit / (2 if element.tag in _DISTANCING and not parent.in_article else 1)
+            parent.headlines += element.tag == "h1"
+            parent.paragraphs += element.tag == "p"
         return element
 
+    def _opens_with_byline(self, element: Element) -> bool:
+        if self._first_paragraph is None or not self._first_paragraph < element.first_block < len(self._blocks) - 1:
+            return False
+        holder, line = self._blocks[element.first_block]
+        return len(line) <= _BYLINE_CHARACTERS and (holder is element or holder.tag in ("div", "p", "header", "footer"))
+
     def _text(self, text: str) -> None:
         if not self._muted:
             self._run.append(text := unescape(text))
             if self._open_tags["a"]:
                 holder, length = self._holders[-1], len(text.strip())
                 holder.link_characters += length
-                holder.credit -= length
+                holder.prose -= length
 
     def _flush(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             holder = self._holders[-1]
+            if self._first_paragraph is None and holder.tag == "p" and not (holder.furniture or holder.in_furniture):
+                self._first_paragraph = len(self._blocks)
             self._blocks.append((holder, text))
             holder.characters += len(text)
-            holder.credit += len(text)
+            holder.prose += len(text)
             holder.checksum += zlib.crc32(text.encode())
         self._run.clear()
 
