@@ -96,6 +96,17 @@ def test_a_large_group_of_near_copies_is_counted_without_its_pairs(monkeypatch):
     assert (set(found["links"]), set(found["root"]), len(found["node"])) == ({9998}, {0}, 5000)
 
 
+def test_cosines_at_the_threshold_are_decided_in_double_precision():
+    rng = np.random.default_rng(24)
+    axes = np.linalg.qr(rng.normal(size=(600, 64, 2)))[0]
+    cosines = 0.9 + np.resize([1e-11, -1e-11], (600, 1))
+    matrix = np.vstack([axes[..., 0], cosines * axes[..., 0] + np.sqrt(1 - cosines**2) * axes[..., 1]])
+    points = {"node": range(1200), "place": range(1200), "block": [0] * 600 + [1] * 600, "copies": [1] * 1200}
+    tile = pa.table({**points, "vector": matrix.tolist(), "coordinates": [[0.0]] * 1200})
+    found = grid_order._join_tile(0.9, 0.2**0.5, tile)
+    assert found["node"].tolist() == list(range(0, 1200, 2)) and set(found["links"]) == {1}
+
+
 def test_distant_blocks_never_meet(spark):
     points = spark.range(300).select(F.col("id").alias("block"), F.array(F.col("id") / 10).alias("coordinates"))
     pairs = grid_order._close_blocks(points, 300, 1, epsilon=0.15)

@@ -186,12 +186,13 @@ def _close_blocks(blocks: DataFrame, count: int, dimensions: int, epsilon: float
 
 
 class _Interval(NamedTuple):
-    """Consecutive points of a tile."""
+    """Consecutive points of a tile. ``singles`` are the unit vectors in single precision."""
 
     rows: np.ndarray
     coordinates: np.ndarray
     vectors: np.ndarray
     units: np.ndarray
+    singles: np.ndarray
 
     def part(self, chosen: slice | np.ndarray) -> _Interval:
         return _Interval(*(column[chosen] for column in self))
@@ -202,8 +203,8 @@ class _Interval(NamedTuple):
 
     def distance_to(self, other: _Interval) -> float:
         """The distance between the bounding boxes, which no two points can fall below."""
-        own, theirs = self.coordinates, other.coordinates
-        return np.linalg.norm(np.maximum(own.min(0) - theirs.max(0), theirs.min(0) - own.max(0)).clip(0))
+        own, theirs = self.coordinates.T.copy(), other.coordinates.T.copy()
+        return np.linalg.norm(np.maximum(own.min(1) - theirs.max(1), theirs.min(1) - own.max(1)).clip(0))
 
     def is_within(self, other: _Interval, distance: float) -> bool:
         """Whether the triangle inequality puts all these points within a distance of all those."""
@@ -235,13 +236,16 @@ def _close_intervals(one: _Interval, other: _Interval, epsilon: float) -> Iterat
 
 
 def _links(one: _Interval, other: _Interval, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The linked rows. Single precision, with a margin for its worst rounding, only rules out points without any."""
+    margin, is_square = (one.singles.shape[1] + 4) * 2.0**-23, one is other
+    one = one.part((one.singles @ other.singles.T).max(axis=1) >= threshold - margin)
     cosines = one.units @ other.units.T
     a, b = np.divmod(np.flatnonzero(cosines >= threshold - _SLACK), len(other.rows))
     linked = cosines[a, b] >= threshold + _SLACK
     x, y = one.vectors[a[~linked]], other.vectors[b[~linked]]
     linked[~linked] = (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)) >= threshold
-    if one is other:
-        linked &= a < b
+    if is_square:
+        linked &= one.rows[a] < other.rows[b]
     return one.rows[a[linked]], other.rows[b[linked]]
 
 
@@ -252,7 +256,8 @@ def _join_tile(threshold: float, epsilon: float, tile: pa.Table) -> Columns:
     coordinates = flat_lists(tile["coordinates"])[0].reshape(len(tile), -1)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for rows, vectors in _matrices(tile["vector"]):
-        points, in_front = _Interval(rows, coordinates[rows], vectors, _unit(vectors)), blocks[rows] == blocks[0]
+        units, in_front = _unit(vectors), blocks[rows] == blocks[0]
+        points = _Interval(rows, coordinates[rows], vectors, units, units.astype(np.float32))
         sides = (points, points) if blocks[0] == blocks[-1] else (points.part(in_front), points.part(~in_front))
         for one, other, all_linked in _close_intervals(*sides, epsilon):
             if all_linked:
@@ -264,5 +269,6 @@ def _join_tile(threshold: float, epsilon: float, tile: pa.Table) -> Columns:
                 a, b = _links(one, other, threshold)
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
-            roots = merged(roots, a, b)
+            if len(a):
+                roots = merged(roots, a, b)
     return {"node": nodes[links > 0], "root": nodes[roots[links > 0]], "links": links[links > 0]}
