@@ -54,6 +54,24 @@ def test_a_single_page(page, text):
     assert article_of(page) == text
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class=v>one<br>two<br>three</div>",
+        "<table><tr><td>one<p>two<p>three</table>",
+        "<div class=v><div class=subTitle>one</div><p>two<p>three</div>",
+        "<div class=v><h2>one</h2><p>two<p>three</div>",
+        "<ul class=v><li>one<li>two<li>three</ul>",
+    ],
+)
+def test_repeated_parts_of_an_article_are_no_thread(part):
+    assert not Outline(f"<div><h1>a</h1><p>b</p>{part * 4}</div>").threads
+
+
+def test_a_thread_cannot_follow_the_headline_at_once():
+    assert not Outline("<p>a</p><h1>b</h1>" + f"<div class=v><p>one<p>{LONG}</div>" * 4).threads
+
+
 def test_the_host_outvotes_a_page_whose_article_is_short(splitting_spark):
     rng, notice = random.Random(19), "<div class=k9>The same words on every page.</div>"
     articles = [prose(rng, words) for words in [80] * 12 + [3, 0]]

@@ -43,6 +43,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-cookies" describe the page and not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category|layout)[-_]\S*")
+# A path that ends in a class such as "section-title".
+_SUBHEADING = re.compile(r"(?:title|heading|headline|subhead|caption|question)[^>]*\Z", re.IGNORECASE)
 # A number as in "post-4711". One that is part of a word, as in "col2", tends to name a place in the template.
 _SERIAL_NUMBER = re.compile(r"(?<![^\W_])\d+(?![^\W_])|\d{5,}")
 
@@ -97,8 +99,8 @@ class Outline:
     """The blocks of a page in order.
 
     Its ``parts`` are the elements with a path of their own, by that path, and of these the ``containers`` could hold
-    the article. A part is *signed* if it comes after a paragraph and opens with a short line, as a reader's comment
-    does with a name. ``threads`` are the paths of several parts that are all signed.
+    the article. A part is *signed* if it comes after the headline and a paragraph, and opens with a short line, as a
+    reader's comment does with a name. ``threads`` are the paths of several parts that are all signed.
     """
 
     def __init__(self, html: str | None):
@@ -243,10 +245,15 @@ class Outline:
         return element
 
     def _opens_with_byline(self, element: Element) -> bool:
+        """The short first line of a table cell or a verse is none, and neither is a subheading."""
         if self._first_paragraph is None or not self._first_paragraph < element.first_block < len(self._blocks) - 1:
             return False
-        holder, line = self._blocks[element.first_block]
-        return len(line) <= _BYLINE_CHARACTERS and (holder is element or holder.tag in ("div", "p", "header", "footer"))
+        opening = self._blocks[element.first_block : element.first_block + 3]
+        holder = opening[0][0]
+        short = [owner is holder and len(line) <= _BYLINE_CHARACTERS for owner, line in opening]
+        if not short[0] or sum(short) == 3 or element.tag == "td" or _SUBHEADING.search(holder.path):
+            return False
+        return holder is element or holder.tag in ("div", "p", "header", "footer")
 
     def _text(self, text: str) -> None:
         if not self._muted:
@@ -259,7 +266,9 @@ class Outline:
     def _flush(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             holder = self._holders[-1]
-            if self._first_paragraph is None and holder.tag == "p" and not (holder.furniture or holder.in_furniture):
+            if holder.tag == "h1":
+                self._first_paragraph = None
+            elif self._first_paragraph is None and holder.tag == "p" and not (holder.furniture or holder.in_furniture):
                 self._first_paragraph = len(self._blocks)
             self._blocks.append((holder, text))
             holder.characters += len(text)
