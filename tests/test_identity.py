@@ -67,6 +67,14 @@ def test_namesakes_do_not_hide_a_true_pair_and_are_not_all_compared(spark, names
     assert len(outcomes) < 5 * len(namesakes)
 
 
+def test_a_registration_without_a_birth_date_is_scored_against_every_namesake(spark):
+    born = {"Z1": date(1950, 3, 9), "Z2": date(1988, 5, 1), "Z3": None, "Z4": date(2001, 11, 20)}
+    namesakes = [(patient_id, "Ann", "Stone", "female", day, "Elmby", "ehr_a") for patient_id, day in born.items()]
+    scored, _ = probabilistic_linkage(frame(spark, PATIENTS.schema, registrations() + namesakes), 0)
+    undated = scored.where("birth_date_agreement = 'unknown'").select("patient_id_a", "patient_id_b")
+    assert_same_rows(undated, [("Z1", "Z3"), ("Z2", "Z3"), ("Z3", "Z4")])
+
+
 def born_on_the_stand_in_date(spark, count, family_name):
     return spark.range(count).selectExpr(
         "format_string('P%06d', id) AS patient_id",

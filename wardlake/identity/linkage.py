@@ -67,8 +67,9 @@ def _candidates(people: Stored) -> DataFrame:
 
     Registrations that are equal in all compared fields score alike, so the first of them stands for the others, which
     are paired with it alone. Where three fields agree, every pair that is close in the fourth is found by its
-    signatures, however many namesakes there are. The other pairs of such a group share one pattern of outcomes, so
-    they are scored against its first member, and its first of the same gender.
+    signatures, however many namesakes there are, and a registration that lacks the fourth meets all of them. The other
+    pairs of such a group share one pattern of outcomes, so they are scored against its first member, and its first of
+    the same gender.
     """
     profile = F.struct(*CLOSE_EDITS).alias("profile")
     profiles = checkpoint(people.rows.groupBy(profile).agg(F.min("patient_id").alias("first_id")))
@@ -89,7 +90,7 @@ def _candidates(people: Stored) -> DataFrame:
         both = near.withColumn("one", F.explode("a.ids")).withColumn("other", F.explode("b.ids"))
         return both.select(F.least("one", "other"), F.greatest("one", "other"))
 
-    found = run_together(people.rows.sparkSession, [copies, agreeing, mistyped])
+    found = run_together(people.rows.sparkSession, [copies, agreeing, mistyped, lambda: _with_a_gap(distinct)])
     pairs = checkpoint(reduce(DataFrame.union, found).distinct().toDF("id_a", "id_b")).rows
     for side in ("a", "b"):
         records = people.rows.select(F.col("patient_id").alias(f"id_{side}"), F.struct("*").alias(side))
@@ -97,6 +98,23 @@ def _candidates(people: Stored) -> DataFrame:
     return pairs
 
 
+def _with_a_gap(distinct: DataFrame) -> DataFrame:
+    """The ids of all pairs that agree in three identifying fields while one of the two lacks the fourth.
+
+    Those who lack it differ only in gender, so a group has at most three of them, and the work is linear.
+    """
+
+    def entry(loose: str) -> Column:
+        fixed = F.array(*(name for name in _IDENTIFYING if name != loose))
+        return F.struct(F.lit(loose).alias("loose"), fixed.alias("fixed"), F.isnull(loose).alias("lacks"))
+
+    members = distinct.select("patient_id", F.inline(F.array(*map(entry, _IDENTIFYING))))
+    members = members.where(~F.exists("fixed", F.isnull))
+    lacking = members.where("lacks").select("loose", "fixed", F.col("patient_id").alias("other"))
+    pairs = salted_join(members, lacking, ["loose", "fixed"], spread_by=["patient_id"]).where("patient_id != other")
+    return pairs.select(F.least("patient_id", "other"), F.greatest("patient_id", "other"))
+
+
 def _blocks(people: DataFrame) -> DataFrame:
     """``block, text, id``: the fields that must agree, one that may be mistyped, and its first bearer by gender."""
     searches = [(loose, set(_IDENTIFYING) - {loose}) for loose in _IDENTIFYING]
