@@ -45,10 +45,28 @@ def test_search_equals_scoring_all_documents(spark, lowest, shard_postings):
 def test_a_weak_common_term_is_only_probed():
     terms = [[0, 1] if doc_id % 500 == 0 else [0] for doc_id in range(5000)]
     segment = Segment(pa.table({"id": range(5000), "terms": terms, "weights": [[1, 50][: len(row)] for row in terms]}))
-    ids, scores = segment.competitive(np.array([0, 1]), np.array([1, 1]), threshold=40)
+    _, ids, scores = segment.competitive(pa.table({"terms": [[0, 1]], "weights": [[1, 1]]}), np.array([40]))
     assert (ids.tolist(), set(scores), segment.postings_read) == (list(range(0, 5000, 500)), {51}, 20)
 
 
+@pytest.mark.parametrize("largest", [3, 1000, 1 << 28])
+def test_dense_search_is_exact_with_many_copies_and_beyond_double_precision(spark, largest):
+    matrix = np.random.default_rng(3).integers(-largest, largest, (3000, 12))
+    matrix[::3] = matrix[0]
+    docs = {doc_id: dict(enumerate(vector)) for doc_id, vector in enumerate(matrix.tolist())}
+    queries = {doc_id: docs[doc_id] for doc_id in range(0, 3000, 100)}
+    tables = (documents(spark, rows.items(), WEIGHTS) for rows in (docs, queries))
+    assert_same_rows(top_matches(*tables), best_of_all(docs, queries, 10))
+
+
+def test_bounds_may_add_up_to_more_than_64_bits():
+    weights = [[(1 << 33) - 1000 + doc_id] for doc_id in range(64)]
+    segment = Segment(pa.table({"id": range(64), "terms": [[term] for term in range(64)], "weights": weights}))
+    queries = pa.table({"terms": [list(range(64))] * 2, "weights": [[1 << 26] * 64] * 2})
+    hits = segment.competitive(queries, np.array([weights[62][0] << 26, weights[63][0] << 26]))
+    assert (hits.queries.tolist(), hits.ids.tolist()) == ([0, 0, 1], [62, 63, 63])
+
+
 def test_search_on_odd_vectors(spark):
     rows = [(1, [1.0, -0.0005]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (3, []), (4, [1e30, 0.0]), (None, [9.0, 9.0])]
     rows += [(5, [1e9, 0.0]), *enumerate(BROKEN, 10)]

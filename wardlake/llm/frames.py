@@ -64,7 +64,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, function: Callable[..., Columns], schema: str | StructType
+    left: DataFrame, right: DataFrame, key: str | list[str], function: Callable[..., Columns], schema: str | StructType
 ) -> DataFrame:
     """``map_groups`` for the rows of two tables that share a key."""
     struct, target = _prepare(left, schema)

@@ -5,14 +5,15 @@ learned sparse impacts as well as dense vectors, whose terms are their dimension
 
 Each term can add at most a known amount to a score. The weakest terms that cannot together reach the k-th best score
 so far are *non-essential*: a document has to earn its chance on the others. So only the essential posting lists are
-traversed, and the rest are probed for the documents that can still make it.
+traversed, and the rest are probed for the documents that can still make it. Many queries take these steps together,
+each with its own split and threshold.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import or_zero
-from wardlake.llm.arrays import flat_lists, owners, run_bounds
-from wardlake.llm.frames import Columns, map_cogroups, one_row_per_id, part_of, parts_for
+from wardlake.llm.arrays import bounds_of, flat_lists, owners, portions, ranges, run_bounds
+from wardlake.llm.frames import Columns, map_cogroups, one_row_per_id, one_to_a_task, part_of, parts_for
 from wardlake.operators.ranking import top_per_key
+from wardlake.session import shuffle_partitions
 from wardlake.sources.scratch import Stored, snapshot
 
 # By the Cauchy-Schwarz inequality, a score stays below this if the product of the two vectors' norms does.
 _SCORE_LIMIT = 1 << 62
 
 # A shard is searched in segments of growing size, so that a small first one yields a threshold for the others.
-_FIRST_SEGMENT, _GROWTH = 256, 8
+_FIRST_SEGMENT, _GROWTH = 64, 4
+# The scores, or the postings, that are held at a time.
+_CELLS = 1 << 19
+# A list with at least this share of a segment's documents is traversed as a row of a matrix.
+_DENSE_SHARE = 0.25
 
 
 def quantized(vector: Column, scale: int = 1024) -> Column:
@@ -47,15 +53,15 @@ def top_matches(
     *,
     k: int = 10,
     skip_own_id: bool = False,
-    shard_postings: int = 1 << 19,
-    block_postings: int = 1 << 17,
+    shard_postings: int = 1 << 21,
+    block_postings: int = 1 << 20,
 ) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` highest scores of each query, with ties to the smaller id.
 
     Both tables have an id and a map from integer terms to integer weights. Every document is a candidate, also one
     that shares no term with the query and so scores 0; with fewer than ``k`` a query gets them all. ``skip_own_id``
     excludes the document that has the query's id. The documents are cut into shards and the queries into blocks of
-    about so many postings. Each block searches each shard, and the shards' results are merged.
+    up to about so many postings. Each block searches each shard, and the shards' results are merged.
 
     A null weight is 0. Rows take no part if their id or their map is null; nor do those with a norm of 2^31 or more,
     if a score might otherwise not fit in 64 bits. Of rows that share an id the greatest counts. Other columns are
@@ -64,13 +70,16 @@ def top_matches(
     corpus, asked = (_postings(rows, id_col, weights_col) for rows in (documents, queries))
     if corpus.metrics["norm"] * asked.metrics["norm"] >= _SCORE_LIMIT:
         corpus, asked = (side.derive(side.rows.where(F.col("norm") < _SCORE_LIMIT**0.5)) for side in (corpus, asked))
-    shards = parts_for(corpus.metrics["postings"], shard_postings)
-    blocks = parts_for(asked.metrics["postings"], block_postings)
+    tasks, blocks = shuffle_partitions(documents.sparkSession), parts_for(asked.metrics["postings"], block_postings)
+    shards = max(parts_for(corpus.metrics["postings"], shard_postings), tasks // blocks)
     shard, block_start = part_of(shards, "id"), part_of(blocks, "id").cast("long") * shards
     indexed = corpus.rows.withColumn("tile", F.explode(F.sequence(shard, F.lit(blocks * shards - 1), F.lit(shards))))
     searching = asked.rows.withColumn("tile", F.explode(F.sequence(block_start, block_start + shards - 1)))
+    # A tile costs the product of its sides, so Spark must not size these tasks by their bytes.
+    task = (F.col("tile") % tasks).cast("int")
+    sides = (one_to_a_task(side.withColumn("task", task), "task", tasks) for side in (indexed, searching))
     search = partial(_search_shard, k, skip_own_id)
-    found = map_cogroups(indexed, searching, "tile", search, "query_id long, doc_id long, score long")
+    found = map_cogroups(*sides, ["task", "tile"], search, "query_id long, doc_id long, score long")
     best = top_per_key(found, ["query_id"], [F.desc("score"), "doc_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "doc_id", "score")
 
@@ -84,6 +93,32 @@ def _postings(rows: DataFrame, id_col: str, weights_col: str) -> Stored:
     return snapshot(usable, postings=F.sum(F.size("terms") + 1), norm=or_zero(F.max("norm")))
 
 
+class Hits(NamedTuple):
+    """Scored documents, each for the query with some row number."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def part(self, chosen: np.ndarray) -> Hits:
+        return Hits(*(column[chosen] for column in self))
+
+
+_NO_HITS = Hits(*np.zeros((3, 0), np.int64))
+
+
+class _Terms(NamedTuple):
+    """Query terms by query, weakest first. A ``ceiling`` is the most that a term and all weaker ones can add."""
+
+    queries: np.ndarray
+    lists: np.ndarray
+    weights: np.ndarray
+    ceilings: np.ndarray
+
+    def part(self, chosen: slice | np.ndarray) -> _Terms:
+        return _Terms(*(column[chosen] for column in self))
+
+
 class Segment:
     """The inverted index of some documents: for each term its documents in order, their weights, and the extremes."""
 
@@ -92,63 +127,110 @@ class Segment:
         terms, bounds = flat_lists(documents["terms"])
         order = np.argsort(terms, kind="stable")
         self._documents, self._weights = owners(bounds)[order], flat_lists(documents["weights"])[0][order]
-        self._bounds = run_bounds(terms[order])
-        self._terms = terms[order[self._bounds[:-1]]]
-        self._lowest = np.minimum.reduceat(self._weights, self._bounds[:-1])
-        self._highest = np.maximum.reduceat(self._weights, self._bounds[:-1])
-        self.postings_read = 0
-
-    def competitive(self, terms: np.ndarray, weights: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the documents that score at least ``threshold``."""
-        lists, ceilings = self._lists_by_bound(terms, weights)
-        non_essential = max(bisect_left(ceilings, threshold) - 1, 0)
-
-        scores = np.zeros(len(self.ids), np.int64)
-        for weight, start, end in lists[non_essential:]:
-            scores[self._documents[start:end]] += weight * self._weights[start:end]
-            self.postings_read += end - start
-        candidates = np.flatnonzero(scores >= threshold - ceilings[non_essential])
-        scores = scores[candidates]
-
-        while non_essential and len(candidates):
-            non_essential -= 1
-            weight, start, end = lists[non_essential]
-            places = start + self._documents[start : end - 1].searchsorted(candidates)
-            scores += weight * self._weights[places] * (self._documents[places] == candidates)
-            self.postings_read += len(places)
-            hopeful = scores >= threshold - ceilings[non_essential]
-            candidates, scores = candidates[hopeful], scores[hopeful]
-        return self.ids[candidates], scores
-
-    def _lists_by_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[list[list[int]], list[int]]:
-        """The query's ``weight, start, end`` of each posting list, weakest first, and the most that the first n add."""
-        places = np.searchsorted(self._terms, terms)
-        known = places < np.searchsorted(self._terms, terms, "right")
-        places, weights = places[known], weights[known]
-        bounds = np.maximum(weights * self._lowest[places], weights * self._highest[places]).clip(0)
-        order = np.argsort(bounds)
-        lists = np.column_stack([weights, self._bounds[places], self._bounds[places + 1]])
-        return lists[order].tolist(), list(accumulate(bounds[order].tolist(), initial=0))
+        list_bounds = run_bounds(terms[order])
+        self._starts, self._lengths, lists = list_bounds[:-1], np.diff(list_bounds), owners(list_bounds)
+        self._terms, self._keys = terms[order[self._starts]], lists * len(self.ids) + self._documents
+        self._lowest = np.minimum.reduceat(self._weights, self._starts)
+        self._highest = np.maximum.reduceat(self._weights, self._starts)
+
+        self._is_dense = self._lengths >= _DENSE_SHARE * len(self.ids)
+        self._rows, dense = np.cumsum(self._is_dense) - 1, self._is_dense[lists]
+        self._matrix = np.zeros((self._is_dense.sum(), len(self.ids)))
+        self._matrix[self._rows[lists[dense]], self._documents[dense]] = self._weights[dense]
+        self._heaviest = np.abs(self._matrix).max(initial=0)
+        self.cells_per_query, self.postings_read = max(self._matrix.shape), 0
+
+    def competitive(self, queries: pa.Table, thresholds: np.ndarray) -> Hits:
+        """The documents that score at least a query's threshold."""
+        terms = self._terms_by_bound(queries)
+        # A probe costs far more than a step of a traversal. Non-essential terms therefore stay below a quarter of
+        # the threshold, so that only documents which earn the rest of it are probed.
+        essential = _running_sums(terms.ceilings >= thresholds[terms.queries] // 4, terms.queries) > 0
+        return self._probe(terms.part(~essential), self._traverse(terms.part(essential), len(queries)), thresholds)
+
+    def _terms_by_bound(self, queries: pa.Table) -> _Terms:
+        """The terms that have a list here. Ceilings past the first that exceeds every score may have overflowed."""
+        (terms, bounds), (weights, _) = flat_lists(queries["terms"]), flat_lists(queries["weights"])
+        lists = np.searchsorted(self._terms, terms)
+        known = lists < np.searchsorted(self._terms, terms, "right")
+        asking, lists, weights = owners(bounds)[known], lists[known], weights[known]
+        gains = np.maximum(weights * self._lowest[lists], weights * self._highest[lists]).clip(0)
+        order = np.lexsort((gains, asking))
+        return _Terms(asking, lists[order], weights[order], _running_sums(gains[order], asking))
+
+    def _traverse(self, terms: _Terms, queries: int) -> np.ndarray:
+        """What the terms' whole lists add, with a row for each query and a column for each document."""
+        self.postings_read += int(self._lengths[terms.lists].sum())
+        # Doubles hold integers exactly up to 2^53. A query that might come near that is added up in integers alone.
+        is_exact = np.bincount(terms.queries, np.abs(terms.weights), queries) * self._heaviest < 2.0**52
+        in_matrix = self._is_dense[terms.lists] & is_exact[terms.queries]
+        dense, sparse, factors = terms.part(in_matrix), terms.part(~in_matrix), np.zeros((queries, len(self._matrix)))
+        factors[dense.queries, self._rows[dense.lists]] = dense.weights
+        scores = (factors @ self._matrix).astype(np.int64)
+        for some in map(sparse.part, portions(self._lengths[sparse.lists], _CELLS)):
+            lengths = self._lengths[some.lists]
+            postings = ranges(self._starts[some.lists], lengths)
+            cells = np.repeat(some.queries * len(self.ids), lengths) + self._documents[postings]
+            np.add.at(scores.ravel(), cells, np.repeat(some.weights, lengths) * self._weights[postings])
+        return scores
+
+    def _probe(self, terms: _Terms, earned: np.ndarray, thresholds: np.ndarray) -> Hits:
+        """Add the terms to the ``earned`` scores, strongest first, while a document can reach its threshold."""
+        bounds = np.searchsorted(terms.queries, np.arange(len(thresholds) + 1))
+        ceilings = np.append(0, terms.ceilings)
+
+        def needed(queries: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return thresholds[queries] - ceilings[ends] * (ends > bounds[queries])
+
+        cells = np.flatnonzero(earned >= needed(np.arange(len(thresholds)), bounds[1:])[:, None])
+        hopeful, finished = Hits(*np.divmod(cells, len(self.ids)), earned.ravel()[cells]), []
+        ends = bounds[hopeful.queries + 1]
+        while len(ends):
+            unfinished = ends > bounds[hopeful.queries]
+            finished.append(hopeful.part(~unfinished))
+            (queries, documents, scores), ends = hopeful.part(unfinished), ends[unfinished] - 1
+            keys = terms.lists[ends] * len(self.ids) + documents
+            postings = self._keys[:-1].searchsorted(keys)
+            scores += terms.weights[ends] * self._weights[postings] * (self._keys[postings] == keys)
+            self.postings_read += len(postings)
+            in_reach = scores >= needed(queries, ends)
+            hopeful, ends = Hits(queries, documents, scores).part(in_reach), ends[in_reach]
+        queries, documents, scores = _joined(*finished)
+        return Hits(queries, self.ids[documents], scores)
+
+
+def _running_sums(values: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The sum of each value and those before it in its run of ``queries``."""
+    sums, bounds = bounds_of(values), run_bounds(queries)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+
+
+def _joined(*parts: Hits) -> Hits:
+    return Hits(*map(np.concatenate, zip(_NO_HITS, *parts)))
+
+
+def _best_hits(k: int, skip_own_id: bool, segments: list[Segment], queries: pa.Table) -> Hits:
+    """Segments come in the order of ids, so a later document has to beat the k-th best score, not just equal it."""
+    best, thresholds = _NO_HITS, np.full(len(queries), -_SCORE_LIMIT)
+    for segment in segments:
+        hits = _joined(best, segment.competitive(queries, thresholds))
+        if skip_own_id:
+            hits = hits.part(hits.ids != queries["id"].to_numpy()[hits.queries])
+        hits = hits.part(np.lexsort((hits.ids, -hits.scores, hits.queries)))
+        ranks = _running_sums(np.ones_like(hits.ids), hits.queries)
+        best, last = hits.part(ranks <= k), hits.part(ranks == k)
+        thresholds[last.queries] = last.scores + 1
+    return best
 
 
 def _search_shard(k: int, skip_own_id: bool, documents: pa.Table, queries: pa.Table) -> Columns:
-    cuts = [0, max(_FIRST_SEGMENT, k + 1)]
+    documents, cuts = documents.sort_by("id"), [0]
     while cuts[-1] < len(documents):
-        cuts.append(cuts[-1] * _GROWTH)
+        cuts.append(max(cuts[-1] * _GROWTH, _FIRST_SEGMENT, k + 1))
     segments = [Segment(documents[start:end]) for start, end in pairwise(cuts)]
-    (terms, bounds), (weights, _) = flat_lists(queries["terms"]), flat_lists(queries["weights"])
-
-    found: dict[str, list[int]] = {"query_id": [], "doc_id": [], "score": []}
-    for query_id, (start, end) in zip(queries["id"].to_pylist(), pairwise(bounds.tolist())):
-        ids = scores = np.zeros(0, np.int64)
-        for segment in segments:
-            threshold = int(scores[-1]) if len(scores) == k else -_SCORE_LIMIT
-            new_ids, new_scores = segment.competitive(terms[start:end], weights[start:end], threshold)
-            allowed = new_ids != query_id if skip_own_id else slice(None)
-            ids, scores = np.append(ids, new_ids[allowed]), np.append(scores, new_scores[allowed])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-        found["query_id"] += [query_id] * len(ids)
-        found["doc_id"] += ids.tolist()
-        found["score"] += scores.tolist()
-    return found
+    step, parts = parts_for(_CELLS, max((segment.cells_per_query for segment in segments), default=1)), []
+    for first in range(0, len(queries), step):
+        hits = _best_hits(k, skip_own_id, segments, queries[first : first + step])
+        parts.append(hits._replace(queries=hits.queries + first))
+    found = _joined(*parts)
+    return {"query_id": queries["id"].take(found.queries), "doc_id": found.ids, "score": found.scores}
