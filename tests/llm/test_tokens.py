@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -138,6 +139,19 @@ def test_matrices_hold_a_repeated_row_each_time(spark):
     assert (sequence.doc_ids, sequence.cu_seqlens) == ([1, 1, 1], [0, 2, 4, 6])
 
 
+@pytest.mark.parametrize(
+    "pack", [partial(pack_documents, shard_pieces=400), partial(pack_token_matrices, shard_bytes=400 * 70)]
+)
+def test_copies_of_a_row_are_spread_over_the_shards_in_whatever_order_they_come(spark, pack):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(doc_id if doc_id % 2 else None, "a b c") for doc_id in range(3200)]
+    forwards, backwards = (pack(documents(session, rows[::step]), WORDS, capacity=4).toArrow() for step in (1, -1))
+    by_shard = Counter(number >> 32 for number in forwards["sequence_id"].to_pylist())
+    assert by_shard.total() == len(rows) and max(by_shard.values()) < 600
+    assert forwards.sort_by("sequence_id") == backwards.sort_by("sequence_id")
+
+
 def test_the_matrix_query_loses_no_token_and_wastes_little(spark, medium_dir):
     packed, end = queries.token_matrices(spark, medium_dir), queries.WORD_END_OF_TEXT
     expected = {doc_id: [*encoding(WORDS, text).ids, end] for doc_id, text in texts_of(medium_dir).items()}

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from wardlake.functions.columns import ColumnOrName, or_zero
 from wardlake.llm.arrays import portions
 from wardlake.operators.joins import salted_join
+from wardlake.operators.ordered import in_order, position
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.scratch import snapshot
 from wardlake.sources.shipping import ship_library
@@ -24,6 +25,8 @@ Columns = Mapping[str, Any]
 
 # Array code needs some tens of bytes for each byte of text, so it is given this much at a time.
 _TEXT_BYTES = 3 << 20
+# Up to so many rows of one id are packed in the same shard.
+_LOT_ROWS = 16
 
 
 def text_portions(texts: pa.Array, limit: int = _TEXT_BYTES) -> Iterator[slice]:
@@ -101,12 +104,19 @@ def one_to_a_task(rows: DataFrame, key: str, parts: int) -> DataFrame:
     return rows.repartitionById(parts, F.col(key))
 
 
-def copy_numbers(ids: pa.Array) -> np.ndarray:
-    """How often each id has occurred before in its batch: a salt that spreads a repeated id and is 0 for the others."""
-    codes = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    order, numbers = np.argsort(codes, kind="stable"), np.empty(len(codes), np.int64)
-    numbers[order] = np.arange(len(codes)) - np.searchsorted(codes[order], codes[order])
-    return numbers
+def dealt_to_shards(pieces: DataFrame, ids: DataFrame, content: str, shards: int) -> DataFrame:
+    """Add a ``shard`` to the pieces of documents, with a task for each. ``ids`` has the ``doc_id`` of every document.
+
+    A piece goes by its ``doc_id`` and ``piece`` number. Where many share those, they are lined up by ``content`` and
+    go in small lots, so a shard stays bounded even if most rows are copies of one. The order of the rows has no say.
+    """
+    columns, lot = pieces.columns, F.lit(0).cast("long")
+    if not ids.groupBy("doc_id").count().where(F.col("count") > _LOT_ROWS).isEmpty():
+        stored = snapshot(pieces.withColumns({"digest": F.xxhash64(content), "row": F.monotonically_increasing_id()}))
+        pieces = in_order(stored, ["doc_id", "piece"], ["digest", "row"]).scan(place=position()).rows
+        lot = F.floor((F.col("place") - 1) / _LOT_ROWS)
+    shard = part_of(shards, "doc_id", "piece", lot).alias("shard")
+    return one_to_a_task(pieces.select(*columns, shard), "shard", shards)
 
 
 def text_bytes(rows: DataFrame, per_row: int = 64) -> int:

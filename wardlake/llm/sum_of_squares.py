@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wardlake.llm.arrays import as_lists, bounds_of
 from wardlake.llm.encoding import encoder_for
-from wardlake.llm.frames import Columns, copy_numbers, id_and_text, map_batches, map_groups, part_of, parts_for
+from wardlake.llm.frames import Columns, dealt_to_shards, id_and_text, map_batches, map_groups, parts_for
 from wardlake.sources.scratch import snapshot
 
 _IDENTITY = ["doc_id", "piece", "ids_crc32"]
@@ -45,8 +45,9 @@ def pack_documents(
     """
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     cut = partial(_cut, tokenizer_path, capacity, end_id)
-    pieces = snapshot(map_batches(id_and_text(docs, id_col, text_col), cut, f"{fields}, copy long", "text"))
-    dealt = pieces.rows.withColumn("shard", part_of(parts_for(pieces.count, shard_pieces), *_IDENTITY, "copy"))
+    pieces = snapshot(map_batches(id_and_text(docs, id_col, text_col), cut, fields, "text"))
+    shards = parts_for(pieces.count, shard_pieces)
+    dealt = dealt_to_shards(pieces.rows, pieces.rows.where("piece = 0"), "ids_crc32", shards)
     return map_groups(dealt, "shard", partial(_pack_shard, capacity), f"{fields}, sequence_id long, offset long")
 
 
@@ -92,7 +93,6 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int, batch: pa.RecordBatch)
         "length": pieces.lengths,
         "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())],
         "ids": as_lists(pieces.ids, bounds),
-        "copy": copy_numbers(batch["doc_id"])[pieces.rows],
     }
 
 

@@ -17,18 +17,7 @@ from tokenizers import Tokenizer
 
 from wardlake.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, flat_lists, owners, run_bounds, whole
 from wardlake.llm.encoding import encoder_for
-from wardlake.llm.frames import (
-    Columns,
-    copy_numbers,
-    id_and_text,
-    map_batches,
-    map_groups,
-    one_to_a_task,
-    part_of,
-    parts_for,
-    text_bytes,
-)
-from wardlake.sources.scratch import snapshot
+from wardlake.llm.frames import Columns, dealt_to_shards, id_and_text, map_batches, map_groups, parts_for, text_bytes
 
 _SEQUENCE = """
     sequence_id long, n_tokens int, dtype string, input_ids binary, position_ids binary,
@@ -62,12 +51,8 @@ def pack_token_matrices(
     dtype = "<u2" if largest < 1 << 16 else "<u4"
     texts = id_and_text(docs, id_col, text_col)
     cut = partial(_cut, tokenizer_path, capacity, end_id, dtype)
-    pieces = map_batches(texts, cut, "doc_id long, piece int, copy long, length long, ids binary", "text")
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        # The salts of repeated ids depend on the order of the rows, which a task that is run again need not repeat.
-        pieces = snapshot(pieces).rows
-    shards = parts_for(text_bytes(texts), shard_bytes)
-    dealt = one_to_a_task(pieces.withColumn("shard", part_of(shards, "doc_id", "piece", "copy")), "shard", shards)
+    pieces = map_batches(texts, cut, "doc_id long, piece int, length long, ids binary", "text")
+    dealt = dealt_to_shards(pieces, texts, "ids", parts_for(text_bytes(texts), shard_bytes))
     return map_groups(dealt, "shard", partial(_pack_shard, capacity, pad_id, dtype), _SEQUENCE)
 
 
@@ -137,7 +122,6 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int, dtype: str, batch: pa.
     return {
         "doc_id": batch["doc_id"].take(pieces.rows),
         "piece": pieces.numbers,
-        "copy": copy_numbers(batch["doc_id"])[pieces.rows],
         "length": pieces.lengths,
         "ids": as_binary(pieces.ids.astype(dtype), bounds_of(pieces.lengths)),
     }
