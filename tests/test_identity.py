@@ -75,6 +75,15 @@ def test_a_registration_without_a_birth_date_is_scored_against_every_namesake(sp
     assert_same_rows(undated, [("Z1", "Z3"), ("Z2", "Z3"), ("Z3", "Z4")])
 
 
+def test_a_mistyped_name_meets_every_bearer_of_the_right_one_wherever_they_live(spark):
+    chain = [("Z1", "Annika", "Elmby"), ("Z2", "Annika", "Portham"), ("Z3", "Anika", "Oakford"), ("Z4", "Anika", None)]
+    rows = [(patient_id, name, "Stone", "female", date(1988, 5, 1), city, "ehr_a") for patient_id, name, city in chain]
+    scored, _ = probabilistic_linkage(frame(spark, PATIENTS.schema, registrations() + rows), 0)
+    mistyped = scored.where("given_name_agreement = 'close' AND patient_id_a LIKE 'Z%'")
+    expected = [("Z1", "Z3"), ("Z1", "Z4"), ("Z2", "Z3"), ("Z2", "Z4")]
+    assert_same_rows(mistyped.select("patient_id_a", "patient_id_b"), expected)
+
+
 def born_on_the_stand_in_date(spark, count, family_name):
     return spark.range(count).selectExpr(
         "format_string('P%06d', id) AS patient_id",

@@ -31,6 +31,8 @@ _IDENTIFYING = ("given_name", "family_name", "birth_date", "city")
 # Each person is compared with so many strangers, from a hash bucket of about this size.
 _STRANGERS, _BUCKET_SIZE = 8, 1000
 _MAX_STEPS = 100_000
+# The bearers of one spelling are paired tile by tile, so that very many namesakes occupy many tasks.
+_TILES = 256
 
 
 @dataclass(frozen=True)
@@ -84,13 +86,8 @@ def _candidates(people: Stored) -> DataFrame:
         rules = [_IDENTIFYING, *combinations(_IDENTIFYING, 3)]
         return links_to_first(distinct, [*rules, *((*rule, "gender") for rule in rules[1:])])
 
-    def mistyped() -> DataFrame:
-        spellings = _blocks(distinct).groupBy("block", "text").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        near = near_texts(checkpoint(spellings).rows, F.col("block.edits"))
-        both = near.withColumn("one", F.explode("a.ids")).withColumn("other", F.explode("b.ids"))
-        return both.select(F.least("one", "other"), F.greatest("one", "other"))
-
-    found = run_together(people.rows.sparkSession, [copies, agreeing, mistyped, lambda: _with_a_gap(distinct)])
+    searches = [copies, agreeing, lambda: _mistyped(distinct), lambda: _with_a_gap(distinct)]
+    found = run_together(people.rows.sparkSession, searches)
     pairs = checkpoint(reduce(DataFrame.union, found).distinct().toDF("id_a", "id_b")).rows
     for side in ("a", "b"):
         records = people.rows.select(F.col("patient_id").alias(f"id_{side}"), F.struct("*").alias(side))
@@ -98,6 +95,18 @@ def _candidates(people: Stored) -> DataFrame:
     return pairs
 
 
+def _mistyped(distinct: DataFrame) -> DataFrame:
+    """The ids of all pairs with close spellings in one block. Spellings are matched first, and then their bearers."""
+    bearers = checkpoint(_blocks(distinct).withColumn("tile", F.pmod(F.hash("id"), F.lit(_TILES)))).rows
+    spellings = bearers.groupBy("block", "text").agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+    pairs = near_texts(checkpoint(spellings).rows, F.col("block.edits"))
+    for side in ("a", "b"):
+        tiles = pairs.select("*", f"{side}.text", F.explode(f"{side}.tiles").alias("tile")).drop(side)
+        ids = bearers.withColumnRenamed("id", side).hint("merge")
+        pairs = tiles.join(ids, ["block", "text", "tile"]).drop("text", "tile")
+    return pairs.select(F.least("a", "b"), F.greatest("a", "b"))
+
+
 def _with_a_gap(distinct: DataFrame) -> DataFrame:
     """The ids of all pairs that agree in three identifying fields while one of the two lacks the fourth.
 
@@ -116,20 +125,17 @@ def _with_a_gap(distinct: DataFrame) -> DataFrame:
 
 
 def _blocks(people: DataFrame) -> DataFrame:
-    """``block, text, id``: the fields that must agree, one that may be mistyped, and its first bearer by gender."""
-    searches = [(loose, set(_IDENTIFYING) - {loose}) for loose in _IDENTIFYING]
+    """``block, text, id``: the fields that must agree, one that may be mistyped, and each of its bearers."""
+    searches = [(loose, set(_IDENTIFYING) - {loose}) for loose in ("birth_date", "city")]
     searches += [(loose, set(_IDENTIFYING) - {loose, "city"}) for loose in ("given_name", "family_name")]
 
     def entry(loose: str, fixed: set[str]) -> Column:
         edits, values = F.lit(CLOSE_EDITS[loose]).alias("edits"), F.array(*sorted(fixed)).alias("fixed")
         return F.struct(F.struct(F.lit(loose).alias("loose"), edits, values).alias("block"), F.col(loose).alias("text"))
 
-    return (
-        people.select("patient_id", "gender", F.inline(F.array(*(entry(*search) for search in searches))))
-        .where(F.isnotnull("text") & ~F.exists("block.fixed", F.isnull))
-        .groupBy("block", "text", "gender")
-        .agg(F.min("patient_id").alias("id"))
-    )
+    entries = F.inline(F.array(*(entry(*search) for search in searches)))
+    bearers = people.select(F.col("patient_id").alias("id"), entries)
+    return bearers.where(F.isnotnull("text") & ~F.exists("block.fixed", F.isnull))
 
 
 def _strangers(people: Stored) -> DataFrame:
