@@ -5,14 +5,17 @@ from __future__ import annotations
 import random
 import string
 from datetime import date, timedelta
+from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
-from tests.compare import assert_same_rows, records_of
+from tests.compare import assert_same_rows, records_of, rows_of
 from tests.frames import frame
 from wardlake.entities import PATIENTS
+from wardlake.identity import linkage
 from wardlake.identity.duplicates import duplicate_patient_pairs, master_patient_index
-from wardlake.identity.linkage import OUTCOMES, probabilistic_linkage
+from wardlake.identity.linkage import OUTCOMES, every_pair, probabilistic_linkage
 
 
 def registrations(people=1500, registered_twice=200):
@@ -84,6 +87,43 @@ def test_a_mistyped_name_meets_every_bearer_of_the_right_one_wherever_they_live(
     assert_same_rows(mistyped.select("patient_id_a", "patient_id_b"), expected)
 
 
+def test_later_members_of_a_group_are_scored_against_each_other(spark):
+    cities = {"Z1": "Elmby", "Z2": "Portham", "Z3": "Oakford", "Z4": "Westwick"}
+    moves = [(at, "Ann", "Stone", "female", date(1988, 5, 1), city, "ehr_a") for at, city in cities.items()]
+    scored, _ = probabilistic_linkage(frame(spark, PATIENTS.schema, registrations() + moves))
+    pairs = scored.where("patient_id_a LIKE 'Z%'").select("patient_id_a", "patient_id_b")
+    assert_same_rows(pairs, list(combinations(cities, 2)))
+
+
+def test_a_crowd_given_by_membership_has_the_links_and_the_model_of_all_its_pairs(spark):
+    genders, start = ["female", "male", None], date(1900, 1, 1)
+    crowd = [
+        (f"Z{n:02}", "Ann", "Stone", genders[n % 3], start + timedelta(days=5 * (n // 3 + n // 20)), "Elmby", "ehr_a")
+        for n in range(60)
+    ]
+    patients = frame(spark, PATIENTS.schema, registrations() + crowd)
+    links, model = probabilistic_linkage(patients, 0)
+    pairs, model_of_pairs = probabilistic_linkage(patients, 0, crowd_size=100)
+
+    ids = [patient_id for patient_id, *_ in crowd]
+    in_crowd = pairs.where("patient_id_a LIKE 'Z%'").select("patient_id_a", "patient_id_b")
+    assert_same_rows(in_crowd, list(combinations(ids, 2)))
+    assert_same_rows(links.where("group_a IS NOT NULL").select("patient_id_a"), list(zip(ids * len(genders))))
+    assert_same_rows(every_pair(links, patients), rows_of(pairs.drop("group_a", "group_b")))
+    assert model == model_of_pairs
+
+
+def test_the_weights_are_learned_from_exactly_the_scored_pairs(spark, monkeypatch):
+    places = [("female", "Elmby"), ("female", "Elmby"), (None, "Elmby"), (None, "Elmby"), ("male", "Elmby")]
+    places += [("female", "Elmbi"), ("female", "Portham"), (None, "Oakford"), ("male", None)]
+    rows = [(f"Z{n}", "Ann", "Stone", gender, date(1988, 5, 1), city) for n, (gender, city) in enumerate(places)]
+    monkeypatch.setattr(linkage, "_fit", fit := Mock(wraps=linkage._fit))
+    scored, _ = probabilistic_linkage(frame(spark, PATIENTS.schema, registrations() + rows), 0)
+    patterns, counts = fit.call_args.args[0]
+    learned = [(*(OUTCOMES[at] for at in pattern), int(count)) for pattern, count in zip(patterns, counts)]
+    assert_same_rows(scored.groupBy(*(f"{name}_agreement" for name in linkage.CLOSE_EDITS)).count(), learned)
+
+
 def born_on_the_stand_in_date(spark, count, family_name):
     return spark.range(count).selectExpr(
         "format_string('P%06d', id) AS patient_id",

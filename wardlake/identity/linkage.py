@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.identity.duplicates import comparable, links_to_first
+from wardlake.identity.duplicates import comparable
 from wardlake.operators.joins import salted_join
 from wardlake.operators.similarity import near_texts
 from wardlake.session import run_together
@@ -27,6 +27,7 @@ OUTCOMES = ["different", "close", "equal", "unknown"]
 _DIFFERENT, _CLOSE, _EQUAL, _UNKNOWN = range(len(OUTCOMES))
 
 _IDENTIFYING = ("given_name", "family_name", "birth_date", "city")
+_NO_GENDER = "unknown"
 
 # Each person is compared with so many strangers, from a hash bucket of about this size.
 _STRANGERS, _BUCKET_SIZE = 8, 1000
@@ -34,6 +35,9 @@ _MAX_STEPS = 100_000
 # The bearers of one spelling are paired tile by tile, so that very many namesakes occupy many tasks.
 _TILES = 256
 
+# The number of pairs with each pattern of outcomes.
+_Counts = dict[tuple[int, ...], int]
+
 
 @dataclass(frozen=True)
 class LinkageModel:
@@ -43,58 +47,175 @@ class LinkageModel:
     prior_weight: float
 
 
-def probabilistic_linkage(patients: DataFrame, min_probability: float = 0.5) -> tuple[DataFrame, LinkageModel]:
-    """The likely duplicates with the outcome of each comparison, their weight and probability; and the model."""
-    gender = F.when(F.lower("gender").isin("m", "male"), "m").when(F.lower("gender").isin("f", "female"), "f")
-    as_text = {"gender": gender, "birth_date": F.col("birth_date").cast("string")}
-    people = checkpoint(comparable(patients).withColumns(as_text))
+def probabilistic_linkage(
+    patients: DataFrame, min_probability: float = 0.5, crowd_size: int = 32
+) -> tuple[DataFrame, LinkageModel]:
+    """The likely duplicates with the outcome of each comparison, their weight and probability; and the model.
+
+    A row is a pair, unless it has a ``group_a``. Where ``crowd_size`` or more distinct registrations agree in three
+    identifying fields, their pairs that differ in the fourth are given by membership, in one group for each gender:
+    ``patient_id_a`` belongs to ``group_a``, and has the row's score with every member of ``group_b`` whose fourth field
+    is neither equal nor close. ``every_pair`` spells those out. The links and the model are the same for any size.
+    """
+    people = checkpoint(_as_compared(patients))
+    profiles = checkpoint(people.rows.groupBy(_profile()).agg(F.min("patient_id").alias("first_id")))
+    groups, members = _groups(_distinct(profiles))
+    crowded = F.col("size") >= crowd_size
     candidates, strangers = run_together(
         patients.sparkSession,
-        [lambda: checkpoint(_compare(_candidates(people))).rows, lambda: _pattern_counts(_compare(_strangers(people)))],
+        [
+            lambda: checkpoint(_compare(_candidates(people, profiles, members.where(~crowded)))).rows,
+            lambda: _pattern_counts(_compare(_strangers(people))),
+        ],
     )
-    model = _fit(_pattern_counts(candidates), strangers, people.count * (people.count - 1) / 2)
+    counts = _counts_with_groups(candidates, groups)
+    model = _fit(_as_arrays(counts), _as_arrays(strangers), people.count * (people.count - 1) / 2)
 
+    pairs = candidates.withColumns({f"source_system_{side}": F.col(f"{side}.source_system") for side in "ab"})
+    links = pairs.drop("a", "b").unionByName(_memberships(members.where(crowded), people), allowMissingColumns=True)
     evidence = sum(F.get(F.lit(model.weights[name]), name) for name in CLOSE_EDITS)
-    scored = candidates.select(
-        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("patient_id", "source_system") for side in "ab"),
+    scored = links.select(
+        *(f"{name}_{side}" for name in ("patient_id", "source_system") for side in "ab"),
         *(F.get(F.lit(OUTCOMES), name).alias(f"{name}_agreement") for name in CLOSE_EDITS),
         evidence.alias("match_weight"),
         (1 / (1 + F.pow(2.0, -(evidence + model.prior_weight)))).alias("match_probability"),
+        "group_a",
+        "group_b",
     )
     return scored.where(F.col("match_probability") >= min_probability), model
 
 
-def _candidates(people: Stored) -> DataFrame:
+def every_pair(links: DataFrame, patients: DataFrame) -> DataFrame:
+    """The links that ``probabilistic_linkage`` found among ``patients`` as pairs, which is quadratic in a crowd."""
+    members, columns = checkpoint(links.where("group_a IS NOT NULL")).rows, links.drop("group_a", "group_b").columns
+    partners = members.select("patient_id_a", "source_system_a", "group_a", "group_b")
+    partners = partners.toDF("patient_id_b", "source_system_b", "group_b", "group_a")
+    members = members.drop("patient_id_b", "source_system_b")
+    pairs = salted_join(members, partners, ["group_a", "group_b"], spread_by=["patient_id_a"])
+    pairs = checkpoint(pairs.where("patient_id_a < patient_id_b")).rows
+    as_stated = [F.get(F.lit(OUTCOMES), name) == F.col(f"{name}_agreement") for name in CLOSE_EDITS]
+    differing = reduce(DataFrame.where, as_stated, _compare(_with_records(pairs, _as_compared(patients))))
+    return links.where("group_a IS NULL").select(columns).union(differing.select(columns))
+
+
+def _as_compared(patients: DataFrame) -> DataFrame:
+    gender = F.when(F.lower("gender").isin("m", "male"), "m").when(F.lower("gender").isin("f", "female"), "f")
+    return comparable(patients).withColumns({"gender": gender, "birth_date": F.col("birth_date").cast("string")})
+
+
+def _profile() -> Column:
+    return F.struct(*CLOSE_EDITS).alias("profile")
+
+
+def _distinct(profiles: Stored) -> DataFrame:
+    return profiles.rows.selectExpr("first_id AS patient_id", "profile.*")
+
+
+def _candidates(people: Stored, profiles: Stored, members: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that agree in three of names, birth date and city, or differ by a typing error in one name.
 
     Registrations that are equal in all compared fields score alike, so the first of them stands for the others, which
-    are paired with it alone. Where three fields agree, every pair that is close in the fourth is found by its
-    signatures, however many namesakes there are, and a registration that lacks the fourth meets all of them. The other
-    pairs of such a group share one pattern of outcomes, so they are scored against its first member, and its first of
-    the same gender.
+    are paired with it alone. Where three fields agree, every pair that is equal or close in the fourth is found,
+    however many namesakes there are, and a registration that lacks the fourth meets all of them. Pairs that differ in
+    it are listed for the groups of ``members``.
     """
-    profile = F.struct(*CLOSE_EDITS).alias("profile")
-    profiles = checkpoint(people.rows.groupBy(profile).agg(F.min("patient_id").alias("first_id")))
-    distinct = profiles.rows.selectExpr("first_id AS patient_id", "profile.*")
+    distinct = _distinct(profiles)
 
     def copies() -> DataFrame:
-        profiled = people.rows.select("patient_id", profile)
+        profiled = people.rows.select("patient_id", _profile())
         alike = salted_join(profiled, profiles.rows, ["profile"], spread_by=["patient_id"])
         return alike.where("first_id != patient_id").select("first_id", "patient_id")
 
-    def agreeing() -> DataFrame:
-        rules = [_IDENTIFYING, *combinations(_IDENTIFYING, 3)]
-        return links_to_first(distinct, [*rules, *((*rule, "gender") for rule in rules[1:])])
+    found = run_together(people.rows.sparkSession, [copies, lambda: _mistyped(distinct), lambda: _with_a_gap(distinct)])
+    found += [_pairs_within(distinct, list(_IDENTIFYING)), _pairs_within(members, ["group"])]
+    pairs = checkpoint(reduce(DataFrame.union, found).distinct().toDF("patient_id_a", "patient_id_b")).rows
+    return _with_records(pairs, people.rows)
+
 
-    searches = [copies, agreeing, lambda: _mistyped(distinct), lambda: _with_a_gap(distinct)]
-    found = run_together(people.rows.sparkSession, searches)
-    pairs = checkpoint(reduce(DataFrame.union, found).distinct().toDF("id_a", "id_b")).rows
+def _with_records(pairs: DataFrame, people: DataFrame) -> DataFrame:
     for side in ("a", "b"):
-        records = people.rows.select(F.col("patient_id").alias(f"id_{side}"), F.struct("*").alias(side))
-        pairs = salted_join(pairs, records, [f"id_{side}"], spread_by=["id_a", "id_b"])
+        records = people.select(F.col("patient_id").alias(f"patient_id_{side}"), F.struct("*").alias(side))
+        pairs = salted_join(pairs, records, [f"patient_id_{side}"], spread_by=["patient_id_a", "patient_id_b"])
     return pairs
 
 
+def _pairs_within(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ids of all pairs that agree in ``keys``, which only a few rows may share."""
+    one, other = (rows.select(*keys, F.col("patient_id").alias(side)) for side in "ab")
+    return one.join(other, keys).where("a < b").select("a", "b")
+
+
+def _by_three_fields(distinct: DataFrame) -> DataFrame:
+    """A row for any three known identifying fields, as ``fixed``, and whether the ``loose`` fourth one ``lacks``."""
+
+    def entry(loose: str) -> Column:
+        fixed = F.array(*(name for name in _IDENTIFYING if name != loose))
+        return F.struct(F.lit(loose).alias("loose"), fixed.alias("fixed"), F.isnull(loose).alias("lacks"))
+
+    rows = distinct.select("patient_id", "gender", F.inline(F.array(*map(entry, _IDENTIFYING))))
+    return rows.where(~F.exists("fixed", F.isnull))
+
+
+def _groups(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups that agree in three identifying fields and have the fourth, with their sizes; and their members."""
+    rows = _by_three_fields(distinct).where("NOT lacks").fillna(_NO_GENDER, ["gender"])
+    genders = ["f", "m", _NO_GENDER]
+    sizes = F.array(*(F.count_if(F.col("gender") == gender) for gender in genders))
+    counted = rows.groupBy("loose", "fixed").agg(
+        F.concat_ws(":", "loose", F.min("patient_id")).alias("group"),
+        F.count("*").alias("size"),
+        F.map_from_arrays(F.lit(genders), sizes).alias("sizes"),
+    )
+    groups = checkpoint(counted.where("size > 1"))
+    return groups.rows, checkpoint(salted_join(rows, groups, ["loose", "fixed"], spread_by=["patient_id"])).rows
+
+
+def _counts_with_groups(candidates: DataFrame, groups: DataFrame) -> _Counts:
+    """The patterns of the candidates and of all pairs in the groups, whether those are listed or not.
+
+    The pairs of a group that are neither equal nor close in its fourth field differ in it. Copies are no members.
+    """
+
+    def pairs_of(size: Column) -> Column:
+        return F.shiftright(size * (size - 1), 1)
+
+    women, men = F.col("sizes")["f"], F.col("sizes")["m"]
+    by_gender = {
+        _EQUAL: pairs_of(women) + pairs_of(men),
+        _DIFFERENT: women * men,
+        _UNKNOWN: pairs_of(F.col("size")) - pairs_of(women + men),
+    }
+    is_copy = F.equal_null(*(F.struct(*(f"{side}.{name}" for name in CLOSE_EDITS)) for side in "ab"))
+    counts, listed = _pattern_counts(candidates), _pattern_counts(candidates.where(~is_copy))
+    for loose, *totals in groups.groupBy("loose").agg(*map(F.sum, by_gender.values())).collect():
+        for gender, total in zip(by_gender, totals):
+            different, close, equal = (
+                tuple({loose: outcome, "gender": gender}.get(name, _EQUAL) for name in CLOSE_EDITS)
+                for outcome in (_DIFFERENT, _CLOSE, _EQUAL)
+            )
+            counts[different] = total - listed.get(close, 0) - listed.get(equal, 0)
+    return counts
+
+
+def _memberships(members: DataFrame, people: Stored) -> DataFrame:
+    """A row for each member and each gender among the others of its group, with the outcomes of the differing pairs."""
+    own, other = F.col("own"), F.col("other")
+    gender = F.when((own == _NO_GENDER) | (other == _NO_GENDER), _UNKNOWN).when(own == other, _EQUAL)
+    return (
+        members.join(people.rows.select("patient_id", "source_system"), "patient_id")
+        .withColumnRenamed("gender", "own")
+        .select("*", F.explode("sizes").alias("other", "bearers"))
+        .where(F.col("bearers") > (own == other).cast("int"))
+        .select(
+            *(F.col(name).alias(f"{name}_a") for name in ("patient_id", "source_system")),
+            *(F.when(F.col("loose") == name, _DIFFERENT).otherwise(_EQUAL).alias(name) for name in _IDENTIFYING),
+            gender.otherwise(_DIFFERENT).alias("gender"),
+            F.concat_ws(":", "group", own).alias("group_a"),
+            F.concat_ws(":", "group", other).alias("group_b"),
+        )
+    )
+
+
 def _mistyped(distinct: DataFrame) -> DataFrame:
     """The ids of all pairs with close spellings in one block. Spellings are matched first, and then their bearers."""
     bearers = checkpoint(_blocks(distinct).withColumn("tile", F.pmod(F.hash("id"), F.lit(_TILES)))).rows
@@ -112,13 +233,7 @@ def _with_a_gap(distinct: DataFrame) -> DataFrame:
 
     Those who lack it differ only in gender, so a group has at most three of them, and the work is linear.
     """
-
-    def entry(loose: str) -> Column:
-        fixed = F.array(*(name for name in _IDENTIFYING if name != loose))
-        return F.struct(F.lit(loose).alias("loose"), fixed.alias("fixed"), F.isnull(loose).alias("lacks"))
-
-    members = distinct.select("patient_id", F.inline(F.array(*map(entry, _IDENTIFYING))))
-    members = members.where(~F.exists("fixed", F.isnull))
+    members = _by_three_fields(distinct)
     lacking = members.where("lacks").select("loose", "fixed", F.col("patient_id").alias("other"))
     pairs = salted_join(members, lacking, ["loose", "fixed"], spread_by=["patient_id"]).where("patient_id != other")
     return pairs.select(F.least("patient_id", "other"), F.greatest("patient_id", "other"))
@@ -165,8 +280,12 @@ def _compare(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = sorted(compared.groupBy(*CLOSE_EDITS).count().collect())
+def _pattern_counts(compared: DataFrame) -> _Counts:
+    return {row[:-1]: row[-1] for row in compared.groupBy(*CLOSE_EDITS).count().collect()}
+
+
+def _as_arrays(counts: _Counts) -> tuple[np.ndarray, np.ndarray]:
+    rows = sorted((*pattern, count) for pattern, count in counts.items() if count)
     table = np.array(rows, dtype=np.int64).reshape(-1, len(CLOSE_EDITS) + 1)
     return table[:, :-1], table[:, -1]
 

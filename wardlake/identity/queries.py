@@ -67,7 +67,9 @@ def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFra
 
     Unlike the fixed rules, this weighs the evidence, so it also finds people with a wrong or missing birth date. Each
     pair with a probability of at least one half shows how every field compared. Registrations that are equal in all
-    these fields are each paired with the first of them.
+    these fields are each paired with the first of them. A crowd of 32 or more that agree in three of names, birth date
+    and city is given by membership: such a row has no ``patient_id_b``, and links its member of ``group_a`` to all of
+    ``group_b`` who differ in the fourth field.
     """
     pairs, _ = probabilistic_linkage(silver_rows(spark, data_dir, PATIENTS))
     return pairs
