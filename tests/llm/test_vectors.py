@@ -71,8 +71,11 @@ def test_search_on_odd_vectors(spark):
     rows = [(1, [1.0, -0.0005]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (3, []), (4, [1e30, 0.0]), (None, [9.0, 9.0])]
     rows += [(5, [1e9, 0.0]), *enumerate(BROKEN, 10)]
     vectors = documents(spark, rows, EMBEDDINGS).withColumn("weights", quantized(F.col("embedding")))
-    score = 1024 * 512 - 1024
-    expected = [(1, 1, 2, score), (1, 2, 3, 0), (2, 1, 1, score), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
+    score, huge = 1024 * 512 - 1024, 1024 * 10**9
+    expected = [(1, 1, 5, 1024 * huge), (1, 2, 2, score), (1, 3, 3, 0)]
+    expected += [(2, 1, 5, 512 * huge), (2, 2, 1, score), (2, 3, 3, 0)]
+    expected += [(3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0), (3, 4, 5, 0), (4, 1, 3, 0)]
+    expected += [(5, 1, 1, 1024 * huge), (5, 2, 2, 512 * huge), (5, 3, 3, 0)]
     assert_same_rows(top_matches(vectors, vectors, "vec_id", skip_own_id=True), expected)
 
 
@@ -81,6 +84,15 @@ def test_a_huge_document_counts_as_long_as_its_scores_fit(spark):
     assert_same_rows(top_matches(docs, queries), [(1, 1, 1, -1001 * (10**15 + 1))])
 
 
+def test_only_a_pair_whose_own_score_exceeds_64_bits_is_left_out(spark):
+    most = (1 << 63) - 1
+    docs = {1: {0: most}, 2: {0: most, 1: 1}, 3: {0: most, 1: 1 - most}, 4: {0: -most, 1: -1}, 5: {1: 3}}
+    queries = {1: {0: 1, 1: 1}, 2: {0: 1 << 40, 1: 1 << 40}}
+    tables = (documents(spark, rows.items(), WEIGHTS) for rows in (docs, queries))
+    expected = [(1, 1, 1, most), (1, 2, 5, 3), (1, 3, 3, 1), (1, 4, 4, -most - 1)]
+    assert_same_rows(top_matches(*tables), [*expected, (2, 1, 5, 3 << 40), (2, 2, 3, 1 << 40)])
+
+
 def test_search_without_documents_or_queries(spark):
     some, none = documents(spark, [(1, {1: 1, 2: None})], WEIGHTS), documents(spark, [], WEIGHTS)
     assert [top_matches(*tables).count() for tables in ((some, none), (none, some), (some, some))] == [0, 0, 1]

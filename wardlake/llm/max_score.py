@@ -11,7 +11,9 @@ each with its own split and threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from heapq import nsmallest
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from wardlake.functions.columns import or_zero
 from wardlake.llm.arrays import bounds_of, flat_lists, owners, portions, ranges, run_bounds
 from wardlake.llm.frames import Columns, map_cogroups, one_row_per_id, one_to_a_task, part_of, parts_for
 from wardlake.operators.ranking import top_per_key
@@ -39,10 +41,17 @@ _DENSE_SHARE = 0.25
 
 
 def quantized(vector: Column, scale: int = 1024) -> Column:
-    """A vector as the map from each dimension to ``floor(scale * x)``; null if a component is null or not finite."""
-    in_range = F.forall(vector, lambda x: F.abs(x.cast("double")) * scale < 2.0**62)
-    entries = F.transform(vector, lambda x, dimension: F.struct(dimension, F.floor(x.cast("double") * scale)))
-    return F.when(in_range, F.map_from_entries(entries))
+    """A vector as the map from each dimension to ``floor(scale * x)``; null if one of those is null or not finite.
+
+    The whole numbers are held as doubles, which loses no digit of them and has room for those beyond 64 bits.
+    """
+
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double") * scale) < float("inf"))
+    entries = F.transform(vector, lambda x, dimension: F.struct(dimension, floor(x.cast("double") * scale)))
+    return F.when(is_finite, F.map_from_entries(entries))
 
 
 def top_matches(
@@ -63,13 +72,11 @@ def top_matches(
     excludes the document that has the query's id. The documents are cut into shards and the queries into blocks of
     up to about so many postings. Each block searches each shard, and the shards' results are merged.
 
-    A null weight is 0. Rows take no part if their id or their map is null; nor do those with a norm of 2^31 or more,
-    if a score might otherwise not fit in 64 bits. Of rows that share an id the greatest counts. Other columns are
-    ignored, and without documents or queries there are no rows.
+    A null weight is 0. Rows take no part if their id or their map is null. Weights may be of any size, as doubles if
+    need be; a pair is left out only if its own score does not fit in 64 bits. Of rows that share an id the greatest
+    counts. Other columns are ignored, and without documents or queries there are no rows.
     """
     corpus, asked = (_postings(rows, id_col, weights_col) for rows in (documents, queries))
-    if corpus.metrics["norm"] * asked.metrics["norm"] >= _SCORE_LIMIT:
-        corpus, asked = (side.derive(side.rows.where(F.col("norm") < _SCORE_LIMIT**0.5)) for side in (corpus, asked))
     tasks, blocks = shuffle_partitions(documents.sparkSession), parts_for(asked.metrics["postings"], block_postings)
     shards = max(parts_for(corpus.metrics["postings"], shard_postings), tasks // blocks)
     shard, block_start = part_of(shards, "id"), part_of(blocks, "id").cast("long") * shards
@@ -85,12 +92,14 @@ def top_matches(
 
 
 def _postings(rows: DataFrame, id_col: str, weights_col: str) -> Stored:
-    weights = F.map_filter(rows[weights_col].cast("map<long, long>"), lambda _, weight: weight != 0)
+    given = rows.select(rows[weights_col]).schema[0].dataType.valueType
+    kind = "double" if isinstance(given, DoubleType | FloatType) else "long"
+    weights = F.map_filter(rows[weights_col].cast(f"map<long, {kind}>"), lambda _, weight: weight != 0)
     rows = rows.select(rows[id_col].cast("long").alias("id"), weights.alias("weights"))
     rows = rows.select("id", F.map_keys("weights").alias("terms"), F.map_values("weights").alias("weights"))
     norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2)))
     usable = one_row_per_id(rows, "id").where("terms IS NOT NULL").withColumn("norm", norm)
-    return snapshot(usable, postings=F.sum(F.size("terms") + 1), norm=or_zero(F.max("norm")))
+    return snapshot(usable, postings=F.sum(F.size("terms") + 1))
 
 
 class Hits(NamedTuple):
@@ -224,6 +233,47 @@ def _best_hits(k: int, skip_own_id: bool, segments: list[Segment], queries: pa.T
 
 
 def _search_shard(k: int, skip_own_id: bool, documents: pa.Table, queries: pa.Table) -> Columns:
+    """The best hits among the pairs that are safe in 64 bits, and the best among the others."""
+    one, other = (float(side["norm"].to_numpy().max(initial=1)) for side in (documents, queries))
+    limit = np.inf if one * other < _SCORE_LIMIT else _SCORE_LIMIT**0.5
+    huge_documents, huge_queries = (side["norm"].to_numpy() >= limit for side in (documents, queries))
+    ordinary = queries.filter(~huge_queries)
+    found = _joined(
+        _search_index(k, skip_own_id, _in_64_bits(documents.filter(~huge_documents)), _in_64_bits(ordinary)),
+        _search_unbounded(k, skip_own_id, documents.filter(huge_documents), ordinary),
+        _search_unbounded(k, skip_own_id, documents, queries.filter(huge_queries)),
+    )
+    return {"query_id": found.queries, "doc_id": found.ids, "score": found.scores}
+
+
+def _in_64_bits(rows: pa.Table) -> pa.Table:
+    weights = rows["weights"].cast(pa.list_(pa.int64()), safe=False)
+    return pa.table({"id": rows["id"], "terms": rows["terms"], "weights": weights})
+
+
+def _search_unbounded(k: int, skip_own_id: bool, documents: pa.Table, queries: pa.Table) -> Hits:
+    """The best hits by the id of their query, from scoring every pair in integers that cannot overflow."""
+    if not len(documents) or not len(queries):
+        return _NO_HITS
+
+    def vectors(rows: pa.Table) -> Iterator[tuple[int, dict[int, int]]]:
+        for batch in rows.to_batches(1024):
+            yield from ((row["id"], dict(zip(row["terms"], map(int, row["weights"])))) for row in batch.to_pylist())
+
+    corpus, best = dict(vectors(documents)), []
+    for query_id, query in vectors(queries):
+        scores = (
+            (sum(weight * document.get(term, 0) for term, weight in query.items()), doc_id)
+            for doc_id, document in corpus.items()
+            if not (skip_own_id and doc_id == query_id)
+        )
+        fitting = ((-score, doc_id) for score, doc_id in scores if -(1 << 63) <= score < 1 << 63)
+        best += [(query_id, doc_id, -negated) for negated, doc_id in nsmallest(k, fitting)]
+    return Hits(*np.array(best, np.int64).reshape(-1, 3).T)
+
+
+def _search_index(k: int, skip_own_id: bool, documents: pa.Table, queries: pa.Table) -> Hits:
+    """The best hits by the id of their query, by MaxScore."""
     documents, cuts = documents.sort_by("id"), [0]
     while cuts[-1] < len(documents):
         cuts.append(max(cuts[-1] * _GROWTH, _FIRST_SEGMENT, k + 1))
@@ -233,4 +283,4 @@ def _search_shard(k: int, skip_own_id: bool, documents: pa.Table, queries: pa.Ta
         hits = _best_hits(k, skip_own_id, segments, queries[first : first + step])
         parts.append(hits._replace(queries=hits.queries + first))
     found = _joined(*parts)
-    return {"query_id": queries["id"].take(found.queries), "doc_id": found.ids, "score": found.scores}
+    return found._replace(queries=queries["id"].to_numpy()[found.queries])
