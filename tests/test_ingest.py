@@ -8,15 +8,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame, landed_files
+from tests.frames import LANDED, frame, landed_files
 from wardlake.entities import OBSERVATIONS, PATIENTS
 from wardlake.functions import csv_text
 from wardlake.plans import deliveries, ingest
 from wardlake.plans.silver import read_bronze
+from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.lake import AREAS
-from wardlake.sources.landing import record_ends
+from wardlake.sources.landing import _readings, land, read_chunks
 from wardlake.sources.table import Table
 
 
@@ -114,12 +116,37 @@ def test_files_of_any_size_and_type_land_and_are_read_in_chunks(lake, landing):
     assert_same_rows(numbered, enumerate(cities, 1))
 
 
-def test_records_are_counted_alike_in_a_stream_and_in_a_text(spark):
+@pytest.mark.parametrize("chunk_bytes", [3, 11, 1000])
+def test_records_are_counted_alike_in_a_stream_and_in_a_text(spark, lake, chunk_bytes):
     draw = random.Random(1)
     texts = ["".join(draw.choices(["a", ",", '"', '""', "\n", "\r\n", "\r", " "], k=25)) for _ in range(2000)]
-    for text, records in rows_of(frame(spark, "text string", zip(texts)).select("text", csv_text.records("text"))):
-        blocks = [text[start : start + 3].encode() for start in range(0, len(text), 3)]
-        assert len(list(record_ends(blocks))) == len(records)
+    texts += ["\ufeff" + text.replace("a", "Å") for text in texts[:200]]
+    files = frame(spark, SCHEMAS["landing_files"], [(at, f"{at}.csv", LANDED, text) for at, text in enumerate(texts)])
+    records, bronze = csv_text.records("file_text"), lake.create().folder("bronze").uri
+    expected = dict(rows_of(files.select("file_id", records)))
+
+    landed = land(files.withColumn("newest", F.lit(True)), bronze, chunk_bytes=chunk_bytes).checkpoint()
+
+    assert_same_rows(landed.select("file_id", "row_count"), [(at, len(found[1:])) for at, found in expected.items()])
+    read = {at: found[:1] for at, found in expected.items()}
+    for at, before, found in sorted(rows_of(read_chunks(landed, bronze).select("file_id", "records_before", records))):
+        assert (found[:1], before) == (expected[at][:1], len(read[at][1:]))
+        read[at] += found[1:]
+    assert read == expected
+
+
+def test_the_records_of_one_large_file_are_counted_by_many_tasks(spark, lake, landing, monkeypatch):
+    (landing / "patients.csv").write_text("patient_id,city\n" + 'P1,"two\nlines"\n' * 20_000)
+    shares = []
+
+    def watched(pieces):
+        shares.extend(rows_of(pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("content")))))
+        return _readings(pieces)
+
+    monkeypatch.setattr("wardlake.sources.landing._readings", watched)
+    ingest.ingest_folder(lake, str(landing), chunk_bytes=1000)
+    assert_same_rows(logged(lake), [("patients.csv", "csv", 20_000, True)])
+    assert max(size for _, size in shares) < (landing / "patients.csv").stat().st_size / 3
 
 
 def test_a_file_landed_again_replaces_only_its_own_records(spark, lake):

@@ -7,23 +7,22 @@ folders through Arrow. They work on streams, and never hold more than a part of
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlake.entities import ddl
+from wardlake.functions.columns import is_true
 from wardlake.functions.csv_text import BLANK_LINES, QUOTED, UNQUOTED
 from wardlake.functions.file_names import file_format, stored_name
 from wardlake.functions.times import in_utc
@@ -41,6 +40,9 @@ LANDED_FILE = {
     "chunks": "array<struct<start: bigint, end: bigint, records_before: bigint>>",
 }
 
+# Whole lines of a CSV file. Every file has a last piece, if only an empty one, which gives its size.
+_PIECE = {**_IDENTITY, "newest": "boolean", "size_bytes": "bigint", "start": "bigint", "content": "binary"}
+
 # Copies are made in this folder of bronze, and get their names once they are whole.
 DRAFTS = "_tables/drafts"
 
@@ -48,13 +50,12 @@ CHUNK_BYTES = 16 << 20
 # A quote that is still open after so many bytes is taken for an ordinary character, and a line that long is ended.
 _LONGEST_RECORD = 256 << 20
 
-
-def _record_pattern(field: str, line_end: str) -> re.Pattern[bytes]:
-    return re.compile(rf"{BLANK_LINES}(?! *+\Z){field}(?:,{field})*+{line_end}".encode())
-
-
-_FINISHED_RECORD = _record_pattern(rf'(?:{QUOTED}|(?!")){UNQUOTED}', r"\r?\n")
-_LAST_RECORDS = _record_pattern(rf"(?:{QUOTED})?+{UNQUOTED}", r"(?:\r?\n|\Z)")
+_RECORD_START, _ANY_FIELD = rf"\G{BLANK_LINES}(?! *+\z)", rf"(?:{QUOTED})?+{UNQUOTED}"
+# A record with its line end and no open quote. Going from quote to quote is faster than going from field to field.
+_FINISHED_RECORD = rf'{_RECORD_START}(?:{QUOTED}|(?!"))(?:[^"\n]++|(?<=,){QUOTED}|(?<!,)")*+\n'
+_LAST_RECORDS = rf"{_RECORD_START}{_ANY_FIELD}(?:,{_ANY_FIELD})*+(?:\r?\n|\z)"
+# Stands for a counted record. No single byte decodes to it.
+_TALLY = "\u0100"
 
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,16 +86,24 @@ def land(files: DataFrame, bronze: str, folder: str | None = None, chunk_bytes:
     be run again. A CSV file counts its records after the header, and any other file counts 1.
     """
     ship_library(files.sparkSession)
-    schema = StructType.fromDDL(ddl({**LANDED_FILE, "newest": "boolean"}))
+    schema = StructType.fromDDL(ddl(_PIECE))
     land_one = partial(_land_one, _locate(folder) if folder else None, _locate(bronze), chunk_bytes)
 
     def land_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(land_one, batch.to_pylist())), to_arrow_schema(schema))
+            held, held_bytes = [], 0
+            for piece in (piece for file in batch.to_pylist() for piece in land_one(file)):
+                if held and held_bytes + len(piece["content"]) > CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, to_arrow_schema(schema))
+                    held, held_bytes = [], 0
+                held.append(piece)
+                held_bytes += len(piece["content"])
+            yield pa.RecordBatch.from_pylist(held, to_arrow_schema(schema))
 
     content = F.lit(None) if folder else F.col("file_text")
     details = {"stored_name": stored_name(), "is_csv": file_format() == "csv", "content": content.cast("binary")}
-    return files.withColumns(details).select(*_IDENTITY, "newest", *details).mapInArrow(land_all, schema)
+    pieces = files.withColumns(details).select(*_IDENTITY, "newest", *details).mapInArrow(land_all, schema)
+    return _measured(_readings(pieces.repartition(shuffle_partitions(files.sparkSession), "file_id", "start")))
 
 
 def read_chunks(landed: DataFrame, bronze: str) -> DataFrame:
@@ -128,42 +137,94 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def record_ends(blocks: Iterable[bytes]) -> Iterator[int]:
-    """The offset after each record of CSV that arrives in blocks, by the same rules as ``csv_text.records``."""
-    offset, tail = 0, b""
-    for block in chain(blocks, [b""]):
-        text = tail + block
-        pattern = _FINISHED_RECORD if block and len(tail) < _LONGEST_RECORD else _LAST_RECORDS
-        position = len(BOM_UTF8) if not offset and text.startswith(BOM_UTF8) else 0
-        while match := pattern.match(text, position):
-            position = match.end()
-            yield offset + position
-        offset, tail = offset + position, text[position:]
-
-
-def _land_one(landing: _Place | None, bronze: _Place, chunk_bytes: int, file: dict) -> dict:
-    draft = f"{DRAFTS}/{uuid.uuid4().hex}"
+def _land_one(landing: _Place | None, bronze: _Place, chunk_bytes: int, file: dict) -> Iterator[dict]:
+    draft, start, tail = f"{DRAFTS}/{uuid.uuid4().hex}", 0, b""
     with ExitStack() as streams:
         source = streams.enter_context(landing.open(file["file_path"]) if landing else pa.BufferReader(file["content"]))
         copy = streams.enter_context(bronze.create(draft) if file["newest"] else pa.MockOutputStream())
-
-        def blocks() -> Iterator[bytes]:
-            while block := source.read(chunk_bytes):
-                copy.write(block)
-                if file["is_csv"]:
-                    yield block
-
-        records, header_bytes, chunks = 0, 0, [{"start": 0, "records_before": 0}]
-        for records, end in enumerate(record_ends(blocks())):
-            header_bytes = header_bytes or end
-            if end - chunks[-1]["start"] >= chunk_bytes:
-                chunks[-1]["end"] = end
-                chunks.append({"start": end, "records_before": records})
+        while block := source.read(chunk_bytes):
+            copy.write(block)
+            if file["is_csv"]:
+                if cut := tail.rfind(b"\n") + 1 or (len(tail) if len(tail) >= _LONGEST_RECORD else 0):
+                    yield {**file, "start": start, "content": tail[:cut]}
+                start, tail = start + cut, tail[cut:] + block
         size = source.tell()
     if file["newest"]:
         bronze.rename(draft, file["stored_name"])
-    chunks[-1]["end"], row_count = (size, records) if file["is_csv"] else (0, 1)
-    return {**file, "size_bytes": size, "row_count": row_count, "header_bytes": header_bytes, "chunks": chunks}
+    yield {**file, "size_bytes": size, "start": start, "content": tail}
+
+
+def _readings(pieces: DataFrame) -> DataFrame:
+    """Count the records of each piece on its own, by the same rules as ``csv_text.records``.
+
+    Whether a later piece starts inside a ``quoted`` field is not known yet, so it is read both ways. The rest after
+    its ``finished`` records either goes on in the next piece, or else holds ``rest_records`` more.
+    """
+    # In this encoding a character is a byte, so lengths are offsets.
+    text, is_first = F.decode("content", "ISO-8859-1"), F.col("start") == 0
+    has_mark = is_first & F.startswith("content", F.lit(BOM_UTF8))
+    ways = pieces.withColumn("quoted", F.explode(F.when(is_first, F.lit([False])).otherwise(F.lit([False, True]))))
+    as_read = F.when(F.col("quoted"), F.concat(F.lit('"'), text))
+    as_read = as_read.when(has_mark, F.substr(text, F.lit(len(BOM_UTF8) + 1))).otherwise(text)
+    facts = {
+        "finished": F.length("tallied") - F.length("rest"),
+        "first_end": F.col("end") - F.length("text") + F.length(F.regexp_extract("text", _LAST_RECORDS, 0)),
+        "rest_start": F.col("end") - F.length("rest"),
+        "rest_records": F.regexp_count("rest", F.lit(_LAST_RECORDS)),
+        "ends_open": F.col("rest").contains('"') & F.col("rest").endswith("\n"),
+        "closes": F.col("quoted") & F.col("text").rlike(rf"\A{QUOTED}"),
+    }
+    return (
+        ways.withColumns({"text": as_read, "end": F.col("start") + F.octet_length("content")})
+        .withColumn("tallied", F.regexp_replace("text", _FINISHED_RECORD, _TALLY))
+        .withColumn("rest", F.ltrim("tallied", F.lit(_TALLY)))
+        .withColumns(facts)
+        .drop("content", "text", "tallied", "rest")
+    )
+
+
+def _measured(readings: DataFrame) -> DataFrame:
+    """Add up each file, taking of every piece the reading that starts as the piece before it ends."""
+    later = Window.partitionBy("file_id").orderBy(-F.col("start")).rangeBetween(Window.unboundedPreceding, -1)
+    closing = F.min(F.when(F.col("closes"), F.col("start"))).over(later)
+    goes_on = F.col("ends_open") & is_true(closing - F.col("end") < _LONGEST_RECORD)
+    records = F.col("finished") + F.when(F.col("goes_on"), 0).otherwise(F.col("rest_records"))
+    last_end = F.when(F.col("goes_on"), F.col("rest_start")).otherwise(F.col("end")).alias("last_end")
+    step = F.struct("start", "end", "quoted", "goes_on", "first_end", last_end, records.alias("records"))
+
+    def state(end: Column, quoted: Column, records: Column, header_bytes: Column, cuts: Column) -> Column:
+        members = {"end": end, "quoted": quoted, "records": records, "header_bytes": header_bytes, "cuts": cuts}
+        return F.struct(*(value.alias(name) for name, value in members.items()))
+
+    def cut(start: Column, records_before: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), records_before.alias("records_before")))
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        total, is_cut = so_far.records + piece.records, (piece.records > 0) & (piece.last_end < F.col("end"))
+        header_bytes = F.when((so_far.records == 0) & (total > 0), piece.first_end).otherwise(so_far.header_bytes)
+        cuts = F.when(is_cut, F.concat(so_far.cuts, cut(piece.last_end, total - 1))).otherwise(so_far.cuts)
+        follows = (piece.start == so_far.end) & (piece.quoted == so_far.quoted)
+        return F.when(follows, state(piece.end, piece.goes_on, total, header_bytes, cuts)).otherwise(so_far)
+
+    def chunk(at: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("whole.cuts", number + 1).start, "end")
+        return F.struct(at.start.alias("start"), end.alias("end"), at.records_before.alias("records_before"))
+
+    zero = F.lit(0).cast("bigint")
+    whole = F.aggregate(F.sort_array("steps"), state(zero, F.lit(False), zero, zero, cut(zero, zero)), advance)
+    facts = {
+        "row_count": F.when(file_format() == "csv", F.greatest(F.col("whole.records") - 1, zero)).otherwise(1),
+        "header_bytes": F.col("whole.header_bytes"),
+        "chunks": F.transform("whole.cuts", chunk),
+    }
+    return (
+        readings.withColumn("goes_on", goes_on)
+        .groupBy(*_IDENTITY, "newest")
+        .agg(F.max("size_bytes").alias("size_bytes"), F.max("end").alias("end"), F.collect_list(step).alias("steps"))
+        .withColumn("whole", whole)
+        .withColumns(facts)
+        .select(*LANDED_FILE, "newest")
+    )
 
 
 class _Place(NamedTuple):
