@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from wardlake.functions.columns import or_zero, sum_where
 from wardlake.functions.file_names import is_delivery_of
 from wardlake.functions.parsing import read_flag, read_number, read_time
 from wardlake.plans.silver import typed_columns
+from wardlake.session import shuffle_partitions
 
 # The house format of each id: its prefix and the least number of digits.
 ID_FORMATS = {"patient_id": ("P", 6), "encounter_id": ("E", 7), "provider_id": ("DR", 4), "observation_id": ("O", 8)}
@@ -22,6 +24,9 @@ ID_FORMATS = {"patient_id": ("P", 6), "encounter_id": ("E", 7), "provider_id": (
 _INTEGER, _DOUBLE, _BOOLEAN, _DATE, _TIMESTAMP = 1, 2, 4, 8, 16
 _TYPE_NAMES = {_INTEGER: "integer", _DOUBLE: "double", _BOOLEAN: "boolean", _DATE: "date", _TIMESTAMP: "timestamp"}
 
+# A task holds its share of the distinct values in memory, which is about this many if no two fields are equal.
+_FIELDS_PER_TASK = 2_000_000
+
 
 def _cells(raw: DataFrame, entity: Entity, *kept: str) -> DataFrame:
     """One row per field. Columns go by their ``place``, which is cheaper to group by than their name."""
@@ -32,6 +37,25 @@ def _column_name(entity: Entity) -> Column:
     return F.get(F.lit(entity.columns), "place").alias("column_name")
 
 
+def _value_counts(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The ``count`` of each ``value`` in each column, by tasks whose memory does not grow with the table.
+
+    A compressed input split can hold tens of millions of distinct values, so the scan counts one batch at a time.
+    The tasks that add up those counts are as many as the number of rows calls for.
+    """
+
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, column in enumerate(batch.columns):
+                values, counts = column.value_counts().flatten()
+                places = pa.repeat(pa.scalar(place, pa.int32()), len(values))
+                yield pa.record_batch({"place": places, "value": values, "count": counts})
+
+    tasks = max(shuffle_partitions(raw.sparkSession), -(-raw.count() * len(entity.columns) // _FIELDS_PER_TASK))
+    by_batch = raw.select(*entity.columns).mapInArrow(count_each, "place int, value string, count bigint")
+    return by_batch.repartition(tasks, "place", "value").groupBy("place", "value").agg(F.sum("count").alias("count"))
+
+
 def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
     """Nulls, blanks, padding, distinct values, and the longest and most common value of each column.
 
@@ -39,7 +63,7 @@ def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
     """
     # A null counted zero times keeps the columns of an empty table in the result.
     every_column = raw.sparkSession.range(0, len(entity.columns), 1, 1).selectExpr("int(id)", "string(NULL)", "0L")
-    counts = _cells(raw, entity).groupBy("place", "value").count().union(every_column)
+    counts = _value_counts(raw, entity).union(every_column)
 
     value, count, trimmed = F.col("value"), F.col("count"), F.trim("value")
     profile = counts.groupBy("place").agg(
