@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,25 @@ def publish(
 
 
 def encounter_overview(lake: Lake) -> DataFrame:
-    """Each released encounter with its patient's demographics, its number of readings and the time of the last."""
+    """Each released encounter with its patient's demographics, its number of readings and the time of the last.
+
+    Pseudonyms are most of a row and a shuffle cannot compress them, so they travel as bytes, at half their length.
+    They also travel only once: the shuffle that takes an encounter to its patient takes its readings there too.
+    """
     stay = ["encounter_key", "patient_key"]
-    patients, encounters, observations = (released(lake, each).read() for each in (PATIENTS, ENCOUNTERS, OBSERVATIONS))
+    tables = (released(lake, each).read() for each in (PATIENTS, ENCOUNTERS, OBSERVATIONS))
+    patients, encounters, observations = (_recode_keys(rows, F.unhex) for rows in tables)
     last_observed = F.max("effective_time").alias("last_observed")
-    readings = observations.groupBy(*stay).agg(F.count("*").alias("count"), last_observed)
-    return (
-        salted_join(encounters, patients, ["patient_key"], spread_by=["encounter_key"])
-        .join(readings, stay, "left")
-        .select(*encounters.columns, *_DEMOGRAPHICS, or_zero("count").alias("observations"), "last_observed")
-    )
+    readings = observations.dropna(subset=stay).groupBy(*stay).agg(F.count("*").alias("count"), last_observed)
+    both = encounters.withColumn("is_stay", F.lit(True)).unionByName(readings, allowMissingColumns=True)
+    figures = {name: F.max(name) for name in ("count", "last_observed")}
+    joined = salted_join(both, patients, ["patient_key"], spread_by=["encounter_key"], per_group=figures)
+    stays = _recode_keys(joined.where("is_stay"), lambda key: F.lower(F.hex(key)))
+    return stays.select(*encounters.columns, *_DEMOGRAPHICS, or_zero("count").alias("observations"), "last_observed")
+
+
+def _recode_keys(rows: DataFrame, recode: Callable[[str], Column]) -> DataFrame:
+    return rows.withColumns({name: recode(name) for name in rows.columns if name.endswith("_key")})
 
 
 def _key_name(column: str) -> str:
