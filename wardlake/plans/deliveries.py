@@ -90,7 +90,8 @@ def _store(lake: Lake, entity: Entity, records: DataFrame, replaced: DataFrame,
     batch = accepted.note().get("batch", 0) + 1
     records = checkpoint(records.withColumns({"ingest_date": day_of(utc_now()), "batch": F.lit(batch)})).rows
     lake.malformed_records(entity).create().upsert(records.where("NOT well_formed"), dropping=names)
-    accepted.upsert(records.where("well_formed"), dropping=names, note={**note, "batch": batch})
+    # A restored archive can be far larger than a day's files, so laying it out by month is left to compaction.
+    accepted.upsert(records.where("well_formed"), dropping=names, note={**note, "batch": batch}, regroup=False)
 
 
 def stored_records(lake: Lake, entity: Entity) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlake.sources.files import Folder
+from wardlake.sources.files import PARQUET_CODEC, Folder
 from wardlake.sources.scratch import measured, scratch_path, snapshot
 
 
@@ -81,7 +81,8 @@ class CatalogWarehouse:
         if self._views.holds(f"{name}.json"):
             self._define_view(name, **json.loads(self._views.read(f"{name}.json")))
         else:
-            self.spark.catalog.createTable(table, f"{self.location}/{name}", "parquet", schema)
+            path = f"{self.location}/{name}"
+            self.spark.catalog.createTable(table, path, "parquet", schema, compression=PARQUET_CODEC)
         return table
 
     def _qualified(self, name: str) -> str:
