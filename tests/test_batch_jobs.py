@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -56,6 +57,20 @@ def test_a_second_cleaning_replaces_the_first(spark, lake):
     assert_same_rows(spark.read.parquet(lake.path("silver/patients")).select("patient_id"), [("007",)])
 
 
+def test_a_bronze_extract_is_cut_into_compressed_files_without_a_shuffle(spark, lake):
+    others = (f"'a,\\nb' AS {name}" for name in PATIENTS.attributes)
+    write_bronze_extract(lake, PATIENTS, spark.range(0, 120_000, 1, 1).selectExpr("string(id) AS patient_id", *others))
+    files = []
+    for part in sorted(Path(lake.path("bronze/patients")).glob("part-*")):
+        with gzip.open(part, "rt", encoding="utf-8", newline="") as text:
+            header, *records = csv.reader(text)
+        assert header == PATIENTS.columns
+        files.append(records)
+    assert list(map(len, files)) == [100_000, 20_000]
+    assert files[0] + files[1] == [[str(number), *["a,\nb"] * 6] for number in range(120_000)]
+    assert rebuild_silver(lake, PATIENTS) == 120_000
+
+
 def test_an_extract_with_another_header_is_refused(lake):
     extract = Path(lake.path("bronze/patients.csv"))
     extract.parent.mkdir(parents=True)
