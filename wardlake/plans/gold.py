@@ -44,6 +44,7 @@ class GoldTable:
 
     def rebuild(self, lake: Lake) -> int:
         """Replace the table from the silver folders and return its number of rows."""
+        lake = lake.sized_for(*(lake.silver(entity).path for entity in self.inputs))
         stamps = self._stamps(lake)
         return self.table(lake).replace(self.build(*(lake.silver(entity).read() for entity in self.inputs)), stamps)
 
